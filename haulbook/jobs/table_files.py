@@ -7,11 +7,11 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.operators.joins import spread
-from haulbook.plans.checks import check_table
+from haulbook.operators.sizing import spread
+from haulbook.plans.checks import apply_defaults, check_table
 from haulbook.session import side_by_side
 from haulbook.sources.database import Database
-from haulbook.sources.schemas import BILLING_TABLES, LOADS, TableSpec
+from haulbook.sources.schemas import BILLING_TABLES, TableSpec
 from haulbook.sources.scratch import materialize
 from haulbook.sources.stored import StoredTable, new_edition
 from haulbook.sources.text_files import FORMATS, MISFIT, read_text, write_text
@@ -31,8 +31,7 @@ def dump_tables(database: Database, output: str, formats: Sequence[str] = FORMAT
 
         def dump(target: tuple[str, TableSpec]) -> None:
             file_format, spec = target
-            rows = database.read(spec)
-            write_text(spread(rows) if spec is LOADS else rows, f"{folder}/{file_format}/{spec.name}", file_format)
+            write_text(spread(database.read(spec), spec.id_column), f"{folder}/{file_format}/{spec.name}", file_format)
 
         side_by_side(database.spark, dump, product(formats, BILLING_TABLES))
     return folder
@@ -59,3 +58,13 @@ def load_tables(spark: SparkSession, folder: str, file_format: str, report: str)
     problems = StoredTable(spark, report)
     problems.replace(reduce(DataFrame.union, findings))
     return LoadedTables(tables, problems.read())
+
+
+def restore_tables(database: Database, folder: str, file_format: str, report: str) -> None:
+    """Replace the database's tables with a dump's, unless loading it finds any problem."""
+    loaded = load_tables(database.spark, folder, file_format, report)
+    if not loaded.problems.isEmpty():
+        raise ValueError(f"The files at {folder} were not restored. Their problems are listed at {report}.")
+    for spec, rows in loaded.tables.items():
+        table = database.open(spec)
+        table.replace(apply_defaults(rows, table.spec))

@@ -5,7 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import lookup, spread
+from haulbook.operators.joins import lookup
+from haulbook.operators.sizing import spread
 
 ANCHOR_WIDTHS = (0, 1, 2, 4, 8, 12, 16)
 """Texts are indexed by their pieces of these widths. The empty piece serves the empty fragment."""
@@ -19,7 +20,7 @@ def containment_join(fragments: DataFrame, texts: DataFrame, inside: Mapping[str
     columns is rarest in `texts`, so a value that a third of them share is only ever searched when
     the row offers nothing better. A null fragment matches nothing.
     """
-    index = _pieces(spread(texts), inside.values())
+    index = _pieces(spread(texts, text_id, growth=100), inside.values())
     offers = _anchors(fragments.dropna(subset=list(inside)), inside)
 
     wanted = lookup(

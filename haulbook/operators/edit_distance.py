@@ -9,7 +9,7 @@ from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
-from haulbook.operators.joins import spread
+from haulbook.operators.sizing import spread
 
 SEGMENTS = {1: 12, 2: 8}
 """Segments per text for each supported distance: more give fewer false pairs, and more keys."""
@@ -51,7 +51,7 @@ def _remainders(texts: DataFrame, edits: int, length_changes: tuple[int, ...]) -
         for start, end, shift in zip(starts, ends, shifts, strict=True)
     ]
     return (
-        spread(texts.select("text").distinct())
+        spread(texts.select("text").distinct(), "text", growth=50)
         .selectExpr("text", f"{choices(product(length_changes, repeat=edits))} AS grown")
         .selectExpr("*", f"bigint(length(text) - ({shifts[-1]})) AS original")
         .where("original >= 0")

@@ -12,31 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.operators.sizing import fits_broadcast, is_plain_scan
 from haulbook.sources.scratch import materialize
 
 BUCKETS_PER_PARTITION = 64
 """Keys are counted in hash buckets, so the count has a fixed size however many keys there are."""
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that `rows` is computed from, taken from file listings."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
-
-
-def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
-    """Whether `rows`, which has at most `growth` rows per row of its inputs, may be broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) * growth <= limit
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input that is about to be expanded or parsed."""
-    if fits_broadcast(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A table and how to join it.
@@ -55,9 +37,7 @@ class Lookup:
 
     def materialized(self) -> "Lookup":
         """The same lookup over a written table, for repeated use or to learn its true size."""
-        if self.table._jdf.queryExecution().analyzed().nodeName() in ("LogicalRelation", "LocalRelation"):
-            return replace(self, growth=1)
-        return replace(self, table=materialize(self.table), growth=1)
+        return replace(self, table=self.table if is_plain_scan(self.table) else materialize(self.table), growth=1)
 
 
 def lookup(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.text import jaccard, trigrams
-from haulbook.operators.joins import Lookup, lookup_all, spread
+from haulbook.operators.joins import Lookup, lookup_all
+from haulbook.operators.sizing import spread
 from haulbook.sources.scratch import materialize
 
 LONG_NAME = 64
@@ -32,7 +33,7 @@ def similar_names(left: DataFrame, right: DataFrame | None, threshold: float) ->
     ordered = materialize(_rarest_first(names))
 
     def side(name: str) -> DataFrame:
-        return _signatures(spread(ordered.where(f"on_{name}")), threshold).selectExpr(
+        return _signatures(spread(ordered.where(f"on_{name}"), "name_id", growth=20), threshold).selectExpr(
             "signature", f"name_id AS {name}_id", f"size AS {name}_size", f"at_most AS {name}_at_most"
         )
 

@@ -20,6 +20,14 @@ from haulbook.sources.scratch import materialize
 PRICE_GROUP = ("price_table", "pick_up", "drop_off", "company_name", "driver_name")
 """Price rows compete for the same loads when they agree in these."""
 
+REPEATING_ROWS = {
+    "driver_twins": "driver_id",
+    "surcharge_overlap": "fsc_id",
+    "driver_fee_overlap": "driver_fee_id",
+    "company_fee_overlap": "company_fee_id",
+}
+"""The ways in which a load gets more than one line, and the id that then differs between its lines."""
+
 TOO_HEAVY_FACTOR = 3
 
 
@@ -83,6 +91,43 @@ def reconcile_payouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def held_payouts(lines: DataFrame) -> DataFrame:
+    """Per company, the lines that cannot be paid for want of a price or of a fee agreement, and their dates."""
+    return aggregate(
+        lines.where("final_total IS NULL"),
+        ["company_name", "if(subtotal IS NULL, 'no_price', 'no_fee') AS cause"],
+        "count(*) AS line_count",
+        TONS_SUM,
+        "CAST(sum(subtotal + fsc_amount) AS decimal(28,2)) AS gross_held",
+        "min(delivery_date) AS first_delivery",
+        "max(delivery_date) AS last_delivery",
+    )
+
+
+def double_billing_causes(lines: DataFrame) -> DataFrame:
+    """The clashing registry, surcharge or fee rows that repeat loads, with the payout made again through each.
+
+    `lines` are `priced_lines`. A clash is named by the lowest and highest id that apply to a load, and
+    a load with several clashes counts under each.
+    """
+    loads = aggregate(
+        lines,
+        ["load_id"],
+        "count(*) - 1 AS extra_lines",
+        "sum(final_total) - max(final_total) AS paid_again",
+        *(f"{end}({source}) AS {end}_{source}" for source in REPEATING_ROWS.values() for end in ("min", "max")),
+    ).where("extra_lines > 0")
+    causes = ", ".join(f"'{cause}', min_{source}, max_{source}" for cause, source in REPEATING_ROWS.items())
+    clashes = loads.selectExpr("*", f"stack({len(REPEATING_ROWS)}, {causes}) AS (cause, first_id, last_id)")
+    return aggregate(
+        clashes.where("first_id < last_id"),
+        ["cause", "first_id", "last_id"],
+        "count(*) AS loads",
+        "sum(extra_lines) AS extra_lines",
+        "CAST(sum(paid_again) AS decimal(28,2)) AS paid_again",
+    )
+
+
 def ledger_control_totals(loads: DataFrame, book: PriceBook) -> DataFrame:
     """Per delivery month, the ledger's loads split into dropped by pricing, held without a payout, and payable."""
     per_load = aggregate(

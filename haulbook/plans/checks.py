@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.aggregates import aggregate
 from haulbook.functions.dates import utc_date
 from haulbook.operators.joins import lookup
-from haulbook.sources.schemas import REQUIRED_TICKET_FIELDS, TICKET_FIELDS, TableSpec
+from haulbook.sources.schemas import DRIVERS, LOADS, REQUIRED_TICKET_FIELDS, TICKET_FIELDS, TableSpec
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -73,6 +73,27 @@ def check_foreign_key(tables: Mapping[TableSpec, DataFrame], drivers: DataFrame)
     return lookup(mentions, drivers.selectExpr("driver_name AS value"), ["value"], "left_anti", spread_by="row_id")
 
 
+def constraint_report(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """One row per constraint of the billing tables, kept or not, with its violations and the first offender."""
+    constraint = ["table_name", "column_name", "reason"]
+    found = [check_foreign_key({LOADS: tables[LOADS]}, tables[DRIVERS])]
+    declared = []
+    for spec, rows in tables.items():
+        found.append(check_table(rows, spec))
+        rules = {"null": spec.required, "not_allowed": spec.choices, "repeated": spec.unique}
+        rules["unregistered"] = ["driver_name"] if spec is LOADS else []
+        listed = [f"'{spec.name}', '{name}', '{reason}'" for reason, names in rules.items() for name in names]
+        stacked = f"stack({len(listed)}, {', '.join(listed)}) AS ({', '.join(constraint)})"
+        declared.append(rows.selectExpr("count(*) AS table_rows").selectExpr("table_rows", stacked))
+    return aggregate(
+        reduce(DataFrame.union, declared).unionByName(reduce(DataFrame.union, found), allowMissingColumns=True),
+        constraint,
+        "max(table_rows) AS table_rows",
+        "count_if(table_rows IS NULL) AS violations",
+        "min(row_id) AS first_id",
+    )
+
+
 def unregistered_names(violations: DataFrame, drivers: DataFrame) -> DataFrame:
     """Sum up `check_foreign_key` per table and name, and say which names are wrong only in their case."""
     names = aggregate(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.aggregates import TONS_SUM, aggregate
 from haulbook.operators.components import connected_components
 from haulbook.operators.edit_distance import near_texts
-from haulbook.operators.joins import Lookup, lookup, lookup_all
+from haulbook.operators.joins import lookup
 from haulbook.plans.reports import BY_LANE
 from haulbook.sources.scratch import materialize
 
@@ -29,13 +29,17 @@ def suggest_lanes(loads: DataFrame, rates: DataFrame, max_distance: int = 2) ->
     sites = f"explode(array({', '.join(SITES)})) AS text"
     near = materialize(near_texts(unrated.selectExpr(sites), rated.selectExpr(sites), max_distance))
 
-    distance = "pick_up_edits + drop_off_edits"
-    respellings = [Lookup(near.toDF(site, f"suggested_{site}", f"{site}_edits"), [site], "inner") for site in SITES]
-    respelled = lookup_all(unrated, respellings, ", ".join(SITES)).where(f"{distance} <= {max_distance}")
+    pick_ups, drop_offs = (near.toDF(site, f"suggested_{site}", f"{site}_edits") for site in SITES)
+    # Each drop-off is offered only to the pick-ups that leave enough edits for it.
+    drop_offs = drop_offs.selectExpr("*", f"explode(sequence(0, {max_distance} - drop_off_edits)) AS pick_up_edits")
+    respelled = lookup(unrated, pick_ups, ["pick_up"], "inner", spread_by="drop_off")
+    respelled = lookup(
+        respelled, drop_offs, ["drop_off", "pick_up_edits"], "inner", spread_by="pick_up", growth=max_distance + 1
+    )
     nearest = aggregate(
         lookup(respelled, rated.toDF(*SUGGESTED), SUGGESTED, "left_semi", spread_by=", ".join(SITES)),
         SITES,
-        f"min(struct({distance} AS distance, {', '.join(SUGGESTED)})) AS nearest",
+        f"min(struct(pick_up_edits + drop_off_edits AS distance, {', '.join(SUGGESTED)})) AS nearest",
     )
     return lookup(unrated, nearest, SITES).selectExpr(
         *unrated.columns, *(f"nearest.{name}" for name in (*SUGGESTED, "distance"))

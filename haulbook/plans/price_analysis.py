@@ -138,14 +138,12 @@ def fuel_surcharge_by_period(loads: DataFrame, fsc_rates: DataFrame, book: Price
     )
 
 
-def repricing_adjustments(loads: DataFrame, before: PriceBook, after: PriceBook) -> DataFrame:
-    """The loads whose lines or payout differ between two price books, with the back pay or clawback."""
-    described = ["load_id", "company_name", "driver_name", "statement_date"]
-    old = priced_lines(loads, before).selectExpr(*described, "final_total", "false AS is_after")
-    new = priced_lines(loads, after).selectExpr(*described, "final_total", "true AS is_after")
+def _differences(loads: DataFrame, before: PriceBook, after: PriceBook, by: list[str]) -> DataFrame:
+    old = priced_lines(loads, before).selectExpr(*by, "final_total", "false AS is_after")
+    new = priced_lines(loads, after).selectExpr(*by, "final_total", "true AS is_after")
     compared = aggregate(
         old.union(new),
-        described,
+        by,
         "count_if(NOT is_after) AS lines_before",
         "count_if(is_after) AS lines_after",
         "sum(final_total) FILTER (WHERE NOT is_after) AS payout_before",
@@ -154,3 +152,13 @@ def repricing_adjustments(loads: DataFrame, before: PriceBook, after: PriceBook)
     return compared.where("lines_before != lines_after OR payout_before IS DISTINCT FROM payout_after").selectExpr(
         "*", "CAST(coalesce(payout_after, 0) - coalesce(payout_before, 0) AS decimal(28,2)) AS adjustment"
     )
+
+
+def repricing_adjustments(loads: DataFrame, before: PriceBook, after: PriceBook) -> DataFrame:
+    """The loads whose lines or payout differ between two price books, with the back pay or clawback."""
+    return _differences(loads, before, after, by=["load_id", "company_name", "driver_name", "statement_date"])
+
+
+def recipient_changes(loads: DataFrame, before: PriceBook, after: PriceBook) -> DataFrame:
+    """The recipients whose lines or payout differ between two price books, with the amount that moves."""
+    return _differences(loads, before, after, by=["statement_recipient"])

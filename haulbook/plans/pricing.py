@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from haulbook.operators.intervals import CALENDAR_SLOTS, by_calendar_slot, calendar_slot, flatten_intervals
 from haulbook.operators.joins import Lookup, lookup_all
+from haulbook.operators.sizing import spread
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import DRIVERS, LOADS, PRICE_TABLES
 
@@ -138,9 +139,9 @@ def subtotal_under(terms: str) -> Column:
     return F.expr(cents(f"if({terms}.rate_type = 'flat', 1, tons) * {terms}.rate_per_ton"))
 
 
-def attach_rate(loads: DataFrame, rates: DataFrame, spread_by: str = "load_id") -> DataFrame:
+def attach_rate(loads: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the lane, the `contract` and `generic` terms in force, and the winning `terms`; null if none."""
-    offered = lookup_all(loads.selectExpr("*", *LANE_KEYS), rate_lookups(rates), spread_by)
+    offered = lookup_all(loads.selectExpr("*", *LANE_KEYS), rate_lookups(rates), "load_id")
     return _choose_terms(offered)
 
 
@@ -154,7 +155,7 @@ def price_all_loads(loads: DataFrame, book: PriceBook) -> DataFrame:
 
 def match_prices(loads: DataFrame, book: PriceBook) -> DataFrame:
     """One row per load and combination of the registry, surcharge and fee rows that apply to it."""
-    keyed = loads.selectExpr("*", *LANE_KEYS, "lower(driver_name) AS payee")
+    keyed = spread(loads, "load_id").selectExpr("*", *LANE_KEYS, "lower(driver_name) AS payee")
     keyed = keyed.withColumn("calendar_slot", calendar_slot("delivery_date"))
     return _choose_terms(lookup_all(keyed, book.lookups, "load_id"))
 

@@ -101,9 +101,9 @@ def stale_statements(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """
     entries = materialize(
         lines.dropna(subset=["statement_recipient", "statement_date"]).selectExpr(
-            "statement_recipient AS recipient", "statement_date", "created_at AS moment", "1 AS entry", "final_total"
+            "statement_recipient AS recipient", "statement_date", "created_at AS moment", "load_id", "final_total"
         )
-    )
+    ).withColumn("entry", F.lit(1))
     days = aggregate(entries, DAY, "count(*) AS day_lines", "max(moment) AS last_entry")
     windowed = check_requests(requests).where("NOT bad_dates AND first_day IS NOT NULL")
     asked = lookup(windowed, days, ["recipient"], "inner", spread_by="request_id", where=_IN_WINDOW).selectExpr(
@@ -112,7 +112,7 @@ def stale_statements(requests: DataFrame, lines: DataFrame) -> DataFrame:
     time_line = running_totals(
         entries.where("moment IS NOT NULL").unionByName(asked, allowMissingColumns=True),
         DAY,
-        [F.desc("moment"), F.desc_nulls_last("request_id"), "final_total"],
+        [F.desc("moment"), F.desc_nulls_last("request_id"), "load_id"],
         {"late_lines": "entry", "late_payout": "final_total"},
     )
     return aggregate(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from haulbook.functions.aggregates import aggregate
 from haulbook.functions.dates import utc_date, utc_hour
 from haulbook.functions.labels import all_labels, first_label
-from haulbook.operators.joins import lookup, spread
+from haulbook.operators.joins import lookup
 from haulbook.operators.json_rows import parse_json_rows
+from haulbook.operators.sizing import spread
 from haulbook.plans.names import resolve_names
 from haulbook.sources.schemas import REQUIRED_TICKET_FIELDS, TICKET_FIELDS, UNKNOWN
 from haulbook.sources.scratch import materialize
@@ -30,7 +31,7 @@ def parse_tickets(payloads: DataFrame) -> DataFrame:
     `problems` lists the fields that do not parse, or is `payload` for text that is no JSON object.
     The `payload` itself is kept only where the ticket will be rejected, for the quarantine.
     """
-    parsed = parse_json_rows(spread(payloads), "payload", TICKET_FIELDS).withColumns(
+    parsed = parse_json_rows(spread(payloads, "submission_id", growth=3), "payload", TICKET_FIELDS).withColumns(
         {
             "problems": F.expr("if(is_object, nullif(array_join(unparsed, ','), ''), 'payload')"),
             "missing": missing_field(),

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.plans import audits, lanes, review
-from haulbook.plans.pricing import PriceBook
+from haulbook.plans import audits, checks, lanes, review
+from haulbook.plans.pricing import PriceBook, priced_lines
 from haulbook.queries.pricing import statements
 from haulbook.sources.database import Database, read_tables
-from haulbook.sources.schemas import DRIVERS, LOADS, PRICE_TABLES, RATES
+from haulbook.sources.schemas import BILLING_TABLES, DRIVERS, LOADS, PRICE_TABLES, RATES
 
 
 def unpriced_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,22 @@ def reconcile_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_payouts(statements(spark, data_dir))
 
 
+def held_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money held per company because a price or a fee agreement is missing, and the dates to cover."""
+    return audits.held_payouts(statements(spark, data_dir))
+
+
+def double_billing_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry, surcharge and fee rows that make loads appear twice, and what each clash costs."""
+    database = Database(spark, data_dir)
+    return audits.double_billing_causes(priced_lines(database.read(LOADS), PriceBook.read(database)))
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared constraint of the five billing tables, with the number of its violations."""
+    return checks.constraint_report({spec: Database(spark, data_dir).read(spec) for spec in BILLING_TABLES})
+
+
 def ledger_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly proof that every load is payable, held, or dropped by pricing."""
     database = Database(spark, data_dir)

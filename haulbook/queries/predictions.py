@@ -45,6 +45,11 @@ def estimate_unbilled_revenue(spark: SparkSession, data_dir: str, output: str |
     return publish_predictions(estimates, lambda _: model.errors, output or scratch_folder(spark))
 
 
+def unbilled_accruals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amount to accrue per delivery month for the loads that have no rate, with a cautious range."""
+    return unbilled.monthly_accruals(estimate_unbilled_revenue(spark, data_dir))
+
+
 def score_suspicious_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All loads ranked for audit by how unusual their weight, timing, lane and number are for the driver."""
     return suspicion.score_suspicious_tickets(*read_tables(spark, data_dir, LOADS, DRIVERS))

@@ -10,7 +10,16 @@ from haulbook.jobs.statements_view import StatementsView
 from haulbook.plans import edits, price_analysis
 from haulbook.plans.pricing import PriceBook, read_statements
 from haulbook.sources.database import Database, read_tables
-from haulbook.sources.schemas import DRIVERS, FSC_RATES, LOADS, PRICE_EDITS, PRICE_TABLES, RATES, RAW_TICKETS
+from haulbook.sources.schemas import (
+    DRIVER_EDITS,
+    DRIVERS,
+    FSC_RATES,
+    LOADS,
+    PRICE_EDITS,
+    PRICE_TABLES,
+    RATES,
+    RAW_TICKETS,
+)
 from haulbook.sources.scratch import materialize
 
 _MONTHLY_PAYOUTS = """
@@ -85,3 +94,10 @@ def repricing_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = materialize(edits.apply_price_edits(prices, checked))
     after = PriceBook.of(database.read(DRIVERS), *(edits.unstack_price_table(merged, spec) for spec in PRICE_TABLES))
     return price_analysis.repricing_adjustments(database.read(LOADS), PriceBook.read(database), after)
+
+
+def recipient_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pay for booked loads that merging the pending registry edits would move between recipients, or repeat."""
+    loads, drivers, driver_edits, *prices = read_tables(spark, data_dir, LOADS, DRIVERS, DRIVER_EDITS, *PRICE_TABLES)
+    edited = materialize(edits.apply_driver_edits(drivers, materialize(edits.check_driver_edits(driver_edits))))
+    return price_analysis.recipient_changes(loads, PriceBook.of(drivers, *prices), PriceBook.of(edited, *prices))

@@ -1,8 +1,10 @@
 """Queries that replay a table through a streaming job and return what the job has stored at the end."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.plans.pricing import PriceBook
 from haulbook.sources.database import Database
@@ -13,12 +15,11 @@ from haulbook.streaming import intake, monitoring, price_edits, pricing
 from haulbook.streaming.replay import replay
 
 
-def _final_output(source: Database, feed: TableSpec, job, **arguments) -> DataFrame:
+def _final_output(source: Database, feed: TableSpec, job: Callable[..., StreamingQuery], **arguments) -> DataFrame:
     """Replay a feed through a job that keeps an `output` table, and read that table."""
-    output = StoredTable(source.spark, scratch_folder(source.spark))
+    output = scratch_folder(source.spark)
     replay(source.read(feed), feed, partial(job, output=output, **arguments))
-    output.refresh()
-    return output.read()
+    return StoredTable(source.spark, output).read()
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import fits_broadcast, lookup
+from haulbook.operators.joins import lookup
+from haulbook.operators.sizing import fits_broadcast
 from haulbook.sources.paths import SharedPath
 from haulbook.sources.schemas import TableSpec
 
@@ -84,6 +85,14 @@ class StoredTable:
         """Read only the files of one `folder_by` value."""
         return self._scan([path for path in self._files() if path.split("/")[-2] == f"folder={value}"])
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of earlier versions and failed writes, for a retention policy to clear away."""
+        folders = SharedPath(self.spark, f"{self.location}/data").children()
+        in_use = {part for path in self.version.paths for part in path.split("/")}
+        names = {folder: folder.rsplit("/", 1)[1] for folder in folders}
+        # A folder with a higher number than this version's may be a write in progress.
+        return [folder for folder, name in names.items() if name not in in_use and int(name[:10]) <= self.version.number]
+
     def start_from(self, paths: Sequence[str], progress: Progress | None = None) -> None:
         """Begin as a copy of existing Parquet data, sharing its files. Does nothing once begun."""
         if not self.version.number:

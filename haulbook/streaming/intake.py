@@ -34,17 +34,18 @@ def stream_ingest(tickets: DataFrame, checkpoint: str, database: Database, every
     return for_each_batch(tickets, checkpoint, lambda batch: intake.admit(batch.rows), every)
 
 
-def stream_dedup(tickets: DataFrame, checkpoint: str, output: StoredTable, every: str | None = None) -> StreamingQuery:
+def stream_dedup(tickets: DataFrame, checkpoint: str, output: str, every: str | None = None) -> StreamingQuery:
     """Append the first ticket of each number to `output`, for consumers that have no ledger to ask."""
+    emitted = StoredTable(tickets.sparkSession, output)
     firsts = first_arrivals(tickets.where("ticket_number IS NOT NULL"), "ticket_number")
-    return for_each_batch(firsts, checkpoint, lambda batch: batch.append_to(output, batch.rows), every)
+    return for_each_batch(firsts, checkpoint, lambda batch: batch.append_to(emitted, batch.rows), every)
 
 
 def stream_balances(
     payloads: DataFrame,
     checkpoint: str,
     database: Database,
-    output: StoredTable,
+    output: str,
     exempt_companies: Sequence[str] = HOUSE_COMPANIES,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -54,7 +55,7 @@ def stream_balances(
     include, and take in all later ones. A stop between the two writes is thus made good on restart.
     """
     intake = Intake.of(database, TICKET_PAYLOADS)
-    balances = StoredTable(database.spark, output.location, BALANCES)
+    balances = StoredTable(database.spark, output, BALANCES)
     if not balances.version.number:
         balances.start_from([], {_LAST_LOAD: last_id(intake.ledger.read(), "load_id")})
 

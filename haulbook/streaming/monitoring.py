@@ -15,14 +15,15 @@ BURST_GAP_SECONDS = 600
 
 
 def stream_feed_health(
-    tickets: DataFrame, checkpoint: str, drivers: DataFrame, output: StoredTable, every: str | None = None
+    tickets: DataFrame, checkpoint: str, drivers: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep hourly counts of all, incomplete, unmatched and overdue tickets. No hour ever closes."""
+    hours = StoredTable(tickets.sparkSession, output)
     combine = [f"sum({name}) AS {name}" for name in ("tickets", "incomplete", "unmatched", "overdue")]
 
     def handle(batch: MicroBatch) -> None:
-        if not batch.is_in(output):
-            add_totals(output, feed_health(batch.rows, drivers), ["hour_start"], combine, batch.progress)
+        if not batch.is_in(hours):
+            add_totals(hours, feed_health(batch.rows, drivers), ["hour_start"], combine, batch.progress)
 
     return for_each_batch(tickets, checkpoint, handle, every)
 
@@ -30,7 +31,7 @@ def stream_feed_health(
 def stream_retry_bursts(
     payloads: DataFrame,
     checkpoint: str,
-    output: StoredTable,
+    output: str,
     gap_seconds: int = BURST_GAP_SECONDS,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -39,7 +40,8 @@ def stream_retry_bursts(
     A late submission can join two old bursts, so none is ever closed. Submissions are stored as
     counts per time slot beside the checkpoint, and a number's bursts are rebuilt whenever it recurs.
     """
-    slots = StoredTable(output.spark, f"{checkpoint}/slots")
+    bursts = StoredTable(payloads.sparkSession, output)
+    slots = StoredTable(payloads.sparkSession, f"{checkpoint}/slots")
     numbered = payloads.select(
         "submission_id", "received_at", F.inline(F.array(json_members("payload", ["ticket_number"])))
     ).where("ticket_number != ''")
@@ -48,8 +50,7 @@ def stream_retry_bursts(
         batch.append_to(slots, _slots(batch.rows, gap_seconds).withColumn("batch", F.lit(batch.number)))
         touched = slots.read().where(f"batch = {batch.number}").select("ticket_number").distinct()
         history = lookup(slots.read(), touched, ["ticket_number"], "left_semi", spread_by="slot, batch")
-        output.refresh()
-        output.merge(touched, _bursts(history, gap_seconds))
+        bursts.merge(touched, _bursts(history, gap_seconds))
 
     return for_each_batch(first_arrivals(numbered, "submission_id"), checkpoint, handle, every)
 

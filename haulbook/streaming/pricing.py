@@ -14,21 +14,21 @@ from haulbook.streaming.batches import MicroBatch, add_totals, for_each_batch
 
 
 def stream_statements(
-    loads: DataFrame, checkpoint: str, book: PriceBook, output: StoredTable, every: str | None = None
+    loads: DataFrame, checkpoint: str, book: PriceBook, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the statement lines of arriving loads to `output`, each priced by its delivery date."""
-    book = book.materialized()
-    return for_each_batch(loads, checkpoint, lambda batch: batch.append_to(output, statements(batch.rows, book)), every)
+    book, lines = book.materialized(), StoredTable(loads.sparkSession, output)
+    return for_each_batch(loads, checkpoint, lambda batch: batch.append_to(lines, statements(batch.rows, book)), every)
 
 
 def stream_scorecards(
-    loads: DataFrame, checkpoint: str, book: PriceBook, output: StoredTable, every: str | None = None
+    loads: DataFrame, checkpoint: str, book: PriceBook, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the scorecard, month and route panels in `output` current. No month ever closes."""
-    book = book.materialized()
+    book, panels = book.materialized(), StoredTable(loads.sparkSession, output)
 
     def handle(batch: MicroBatch) -> None:
-        if not batch.is_in(output):
-            add_totals(output, panel_totals(statements(batch.rows, book)), PANEL_KEYS, ROLLED_UP_TOTALS, batch.progress)
+        if not batch.is_in(panels):
+            add_totals(panels, panel_totals(statements(batch.rows, book)), PANEL_KEYS, ROLLED_UP_TOTALS, batch.progress)
 
     return for_each_batch(loads, checkpoint, handle, every)

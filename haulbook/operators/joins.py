@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from haulbook.operators.sizing import fits_broadcast, is_plain_scan
 from haulbook.sources.scratch import materialize
 
-BUCKETS_PER_PARTITION = 64
+BUCKETS_PER_PARTITION = 256
 """Keys are counted in hash buckets, so the count has a fixed size however many keys there are."""
 
+PARTS_PER_PARTITION = 8
+"""A hot key is cut into parts this much smaller than a partition, since several may hash to the same one."""
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -91,10 +94,10 @@ def _salted_join(rows: DataFrame, step: Lookup, spread_by: str, counted: DataFra
     keys = ", ".join(f"CAST({key} AS {key_types[key]})" for key in step.on)
     bucket = f"pmod(xxhash64({keys}), {BUCKETS_PER_PARTITION * partitions}) AS _bucket"
 
-    parts = _parts_per_hot_bucket(counted.selectExpr(bucket), 2 * partitions)
+    parts = _parts_per_hot_bucket(counted.selectExpr(bucket), PARTS_PER_PARTITION * partitions)
     if not parts:
         return _join(rows, step)
-    # At most two rows per shuffle partition.
+    # At most PARTS_PER_PARTITION rows per shuffle partition.
     hot = F.broadcast(spark.createDataFrame(pa.table({"_bucket": list(parts), "_parts": list(parts.values())})))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 AMOUNTS = ("subtotal", "fsc_amount", "dispatch_fee_total", "final_total")
 
-AMOUNT_SUMS = tuple(f"CAST(sum({amount}) AS decimal(28,2)) AS {amount}" for amount in AMOUNTS)
-"""Each amount is summed on its own and skips its own nulls. The type holds for sums of sums too."""
 
-TONS_SUM = "CAST(sum(tons) AS decimal(20,2)) AS tons"
+def exact_sum(column: str, digits: int = 28) -> str:
+    """SQL for the sum of a two-place decimal, under the column's own name.
+
+    It is added up in whole hundredths, which is as exact as Spark's wide decimals and much faster.
+    """
+    return f"CAST(sum(bigint({column} * 100)) * 0.01 AS decimal({digits},2)) AS {column}"
+
+
+AMOUNT_SUMS = tuple(map(exact_sum, AMOUNTS))
+"""Each amount is summed on its own and skips its own nulls, so the four need not add up."""
+
+TONS_SUM = exact_sum("tons", digits=20)
 
 
 def aggregate(rows: DataFrame, by: Sequence[Column | str], *measures: Column | str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 STROKED_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "Ø": "O", "Ł": "L", "Đ": "D"}
 LIGATURES = {"ß": "ss", "æ": "ae", "œ": "oe", "ẞ": "SS", "Æ": "AE", "Œ": "OE"}
 
+_NOT_ASCII_ALPHANUMERIC = r"\P{Alnum}"
+
 
 def _base_letters() -> dict[str, str]:
     """Every accented Latin letter with its base letter. The last of them is the Angstrom sign."""
@@ -35,12 +37,12 @@ def fold_accents(text: Column) -> Column:
 
 def name_key(column: str, fold: bool = False) -> Column:
     """A name's ASCII letters and digits. Accented letters are deleted, unless they are folded first."""
-    return F.regexp_replace(fold_accents(F.col(column)) if fold else column, "[^A-Za-z0-9]+", "")
+    return F.regexp_replace(fold_accents(F.col(column)) if fold else column, _NOT_ASCII_ALPHANUMERIC, "")
 
 
 def words(column: str) -> Column:
     """The runs of letters and digits in a name, folded and lower-cased, as an array."""
-    spaced = F.regexp_replace(fold_accents(F.col(column)), "[^A-Za-z0-9]+", " ")
+    spaced = F.regexp_replace(fold_accents(F.col(column)), _NOT_ASCII_ALPHANUMERIC, " ")
     return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 

@@ -1,7 +1,7 @@
 """Connected components by repeated contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour, or itself, with the lowest hash. That shrinks any graph
-by a constant factor, so even a long chain needs only logarithmically many passes. A node's
+In each pass every node joins the neighbour, or itself, with the lowest hash. Each new hash shrinks any
+graph by a constant factor, so even a long chain needs only logarithmically many passes. A node's
 neighbours are only ever aggregated, never gathered, so hubs are harmless.
 """
 
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from haulbook.operators.joins import Lookup, lookup, lookup_all
 from haulbook.sources.scratch import materialize
 
+PASSES_PER_HASH = 3
+"""Keeping a hash lets a hub gather all its neighbours in the next pass; changing it keeps chains shrinking."""
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of a graph, given as two columns of linked nodes, with a `component`.
@@ -20,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _simple_edges(links.toDF("a", "b"))
     passes = []
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
+        leaders = materialize(_leaders(edges, seed=len(passes) // PASSES_PER_HASH))
         passes.append(leaders)
         ends = [Lookup(leaders.toDF(end, f"{end}_leader"), [end], "inner") for end in ("a", "b")]
         edges = _simple_edges(lookup_all(edges, ends, "a, b").selectExpr("a_leader AS a", "b_leader AS b"))

@@ -15,13 +15,13 @@ ANCHOR_WIDTHS = (0, 1, 2, 4, 8, 12, 16)
 def containment_join(fragments: DataFrame, texts: DataFrame, inside: Mapping[str, str], text_id: str) -> DataFrame:
     """Pair rows for which every `fragment column: text column` of `inside` is a containment.
 
-    The rows of `fragments` must be distinct. Each is joined on one anchor, a piece that every
-    matching text must have, and then tested in full. It uses the anchor of whichever of its
-    columns is rarest in `texts`, so a value that a third of them share is only ever searched when
-    the row offers nothing better. A null fragment matches nothing.
+    The rows of `fragments` must be distinct and have no nulls. Each is joined on one anchor, a piece
+    that every matching text must have, and then tested in full. It uses the anchor of whichever of
+    its columns is rarest in `texts`, so a value that a third of them share is only searched when the
+    row offers nothing better.
     """
     index = _pieces(spread(texts, text_id, growth=100), inside.values())
-    offers = _anchors(fragments.dropna(subset=list(inside)), inside)
+    offers = _anchors(fragments, inside)
 
     wanted = lookup(
         index.select("anchor", text_id),
@@ -42,14 +42,14 @@ def containment_join(fragments: DataFrame, texts: DataFrame, inside: Mapping[str
 
 
 def _pieces(texts: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Each row once per distinct piece of each column, as `anchor`."""
+    """Each row once per distinct piece of each column, hashed as `anchor`."""
     return (
         texts.selectExpr("*", f"posexplode(array({', '.join(columns)})) AS (_field, _text)")
         .selectExpr("*", f"explode(array{ANCHOR_WIDTHS}) AS _width")
         .where("_width <= length(_text)")
         .selectExpr("*", "explode(sequence(1, if(_width = 0, 1, length(_text) - _width + 1))) AS _at")
         .where("instr(_text, substring(_text, _at, _width)) = _at")
-        .selectExpr(*texts.columns, "concat(_field, ':', substring(_text, _at, _width)) AS anchor")
+        .selectExpr(*texts.columns, "xxhash64(_field, substring(_text, _at, _width)) AS anchor")
     )
 
 
@@ -58,5 +58,5 @@ def _anchors(fragments: DataFrame, columns: Iterable[str]) -> DataFrame:
     widest = " ".join(f"WHEN length(_text) >= {width} THEN {width}" for width in reversed(ANCHOR_WIDTHS))
     fields = fragments.selectExpr("*", f"posexplode(array({', '.join(columns)})) AS (_field, _text)")
     return fields.selectExpr(
-        *fragments.columns, f"concat(_field, ':', substring(_text, 1, CASE {widest} END)) AS anchor"
+        *fragments.columns, f"xxhash64(_field, substring(_text, 1, CASE {widest} END)) AS anchor"
     )

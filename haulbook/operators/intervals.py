@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import lookup
+from haulbook.operators.sizing import spread
 
 HOLDS_A_DAY = "start_date <= end_date"
 
@@ -93,7 +94,8 @@ def overlaps(intervals: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
     held = intervals.where(HOLDS_A_DAY).select(*keys, item, "start_date", "end_date")
     starts = held.selectExpr(*keys, "start_date AS overlap_start").distinct()
     holds_start = "overlap_start BETWEEN start_date AND end_date"
-    reaching = lookup(held, starts, keys, "inner", spread_by=item, where=holds_start, null_safe=True)
+    searching = spread(held, item, growth=20)
+    reaching = lookup(searching, starts, keys, "inner", spread_by=item, where=holds_start, null_safe=True)
 
     later = held.selectExpr(*keys, "start_date AS overlap_start", f"{item} AS other", "end_date AS other_end")
     once = f"start_date < overlap_start OR {item} < other"

@@ -1,6 +1,7 @@
 """Decisions that depend on how large a DataFrame's inputs are. None of them runs a Spark job."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BYTES_WORTH_A_TASK = 512 * 1024
 
@@ -30,9 +31,12 @@ def spread(rows: DataFrame, by: str, growth: int = 1) -> DataFrame:
         return rows
     size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size * growth // BYTES_WORTH_A_TASK)
-    if tasks <= max(1, size // _settings(rows).filesMaxPartitionBytes()) or tasks <= len(rows.inputFiles()):
+    if tasks <= max(1, size // _settings(rows).filesMaxPartitionBytes()):
         return rows
-    return rows.repartition(tasks, by)
+    if growth == 1:
+        return rows if tasks <= len(rows.inputFiles()) else rows.repartition(tasks, by)
+    # Spark would drop a repartition on a key that the rows are already grouped by.
+    return rows.repartition(tasks, F.xxhash64(by))
 
 
 def _settings(rows: DataFrame):

@@ -14,6 +14,7 @@ from haulbook.functions.labels import first_label
 from haulbook.operators.joins import Lookup, lookup, lookup_all
 from haulbook.operators.json_rows import parse_json_rows
 from haulbook.operators.numbering import assign_ids, number_rows
+from haulbook.operators.sizing import spread
 from haulbook.plans.checks import apply_defaults, choice_tests, null_tests
 from haulbook.sources.schemas import DRIVERS, PRICE_TABLES, UNKNOWN, TableSpec
 
@@ -50,7 +51,7 @@ def last_id(rows: DataFrame, column: str) -> int:
 
 def check_driver_edits(edits: DataFrame) -> DataFrame:
     """Add the typed registry columns of each edit, and its first `problem` or null."""
-    parsed = parse_json_rows(edits, "row_json", DRIVER_FIELDS, DRIVERS.defaults)
+    parsed = parse_json_rows(spread(edits, "edit_id", growth=3), "row_json", DRIVER_FIELDS, DRIVERS.defaults)
     faults = {"json": "NOT is_object"} | {name: _is_faulty(DRIVERS, name) for name in DRIVER_FIELDS}
     return parsed.withColumn("problem", first_label(faults)).drop("is_object", "unparsed")
 
@@ -117,7 +118,7 @@ def check_price_edits(edits: DataFrame) -> DataFrame:
     delete = f"price_table IN ({tables}) AND edit_type = 'delete' AND row_id IS NOT NULL"
     types = {name: kind for spec in PRICE_TABLES for name, kind in spec.columns.items() if name != spec.id_column}
     defaults = {name: default for spec in PRICE_TABLES for name, default in spec.defaults.items()}
-    offered = edits.selectExpr("*", f"if({upsert}, row_json, NULL) AS new_row")
+    offered = spread(edits, "edit_id", growth=3).selectExpr("*", f"if({upsert}, row_json, NULL) AS new_row")
     parsed = parse_json_rows(offered, "new_row", types, defaults)
 
     values, faults = [], {"target": f"({upsert} OR {delete}) IS NOT TRUE", "json": f"{upsert} AND NOT is_object"}

@@ -17,12 +17,14 @@ from haulbook.sources.scratch import materialize
 
 TYPED_KEYS = ("driver_key", "company_key")
 
+_NO_NAME = "?"
+"""The key of a null name. No registry key contains it, whereas all contain the empty key."""
+
 
 def normalize_names(tickets: DataFrame) -> DataFrame:
     """Add the typed `driver_key`, which keeps its case for the exact-match test, and `company_key`."""
-    return tickets.withColumns(
-        {"driver_key": name_key("driver_name", fold=True), "company_key": F.lower(name_key("company_name", fold=True))}
-    )
+    keys = name_key("driver_name", fold=True), F.lower(name_key("company_name", fold=True))
+    return tickets.withColumns({name: F.coalesce(key, F.lit(_NO_NAME)) for name, key in zip(TYPED_KEYS, keys)})
 
 
 def _candidates(typed: DataFrame, drivers: DataFrame, fold_registry: bool = False) -> DataFrame:

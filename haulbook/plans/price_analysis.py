@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.aggregates import aggregate
 from haulbook.operators.intervals import calendar_slot, covered_runs
 from haulbook.operators.joins import lookup, lookup_all
+from haulbook.operators.sizing import spread
 from haulbook.plans.pricing import (
     IN_FORCE,
     LANE,
@@ -27,7 +28,7 @@ _OFFERING_COMPANIES = "explode(array_distinct(array(company_name, NULL))) AS com
 
 def rate_candidates(loads: DataFrame, rates: DataFrame) -> DataFrame:
     """Each `load_id` with the `terms` of every rate that could price it."""
-    asking = loads.selectExpr("load_id", "delivery_date", *LANE_KEYS, _OFFERING_COMPANIES)
+    asking = spread(loads, "load_id").selectExpr("load_id", "delivery_date", *LANE_KEYS, _OFFERING_COMPANIES)
     offers = lane_rates(rates).selectExpr(*RATE_GROUP, *VALID_DATES, "terms")
     pairs = lookup(asking, offers, RATE_GROUP, "inner", spread_by="load_id", where=IN_FORCE, null_safe=True)
     return pairs.selectExpr("load_id", "company_name IS NOT NULL AS is_contract", "terms")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.aggregates import aggregate
+from haulbook.functions.aggregates import aggregate, exact_sum
 from haulbook.functions.dates import period_label
 from haulbook.functions.parsing import parse_iso_date
 from haulbook.operators.joins import lookup
@@ -65,7 +65,7 @@ def answer_requests(requests: DataFrame, lines: DataFrame, truck_prefix: str = T
     wanted = aggregate(checked.where("NOT bad_dates"), WINDOW, "min(request_id) AS statement_id")
     lines = lines.withColumnRenamed("statement_recipient", "recipient")
 
-    sums = [f"CAST(sum({amount}) AS decimal(28,2)) AS {amount}" for amount in ("subtotal", "fsc_amount")]
+    sums = exact_sum("subtotal"), exact_sum("fsc_amount")
     days = aggregate(lines, DAY, "count(*) AS line_count", *sums)
     covered = materialize(lookup(wanted, days, ["recipient"], "inner", spread_by="statement_id", where=_IN_WINDOW))
 

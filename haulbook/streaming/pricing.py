@@ -7,7 +7,7 @@ do not follow later edits.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.plans.pricing import PriceBook, statements
+from haulbook.plans.pricing import PriceBook, priced_lines, statements
 from haulbook.plans.reports import PANEL_KEYS, ROLLED_UP_TOTALS, panel_totals
 from haulbook.sources.stored import StoredTable
 from haulbook.streaming.batches import MicroBatch, add_totals, for_each_batch
@@ -29,6 +29,9 @@ def stream_scorecards(
 
     def handle(batch: MicroBatch) -> None:
         if not batch.is_in(panels):
-            add_totals(panels, panel_totals(statements(batch.rows, book)), PANEL_KEYS, ROLLED_UP_TOTALS, batch.progress)
+            totals = panel_totals(priced_lines(batch.rows, book))
+            add_totals(panels, totals, PANEL_KEYS, ROLLED_UP_TOTALS, batch.progress)
 
-    return for_each_batch(loads, checkpoint, handle, every)
+    # Spark cannot prune a stream's columns by what the batch function goes on to use.
+    needed = loads.select("load_id", "company_name", "driver_name", "delivery_date", "pick_up", "drop_off", "tons")
+    return for_each_batch(needed, checkpoint, handle, every)

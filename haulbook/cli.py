@@ -57,6 +57,9 @@ class Run:
     def feed(self, spec: schemas.TableSpec, location: str) -> DataFrame:
         return scan_table(self.database.spark, spec, location)
 
+    def loads(self) -> DataFrame:
+        return self.database.read(schemas.LOADS)
+
     def book(self) -> PriceBook:
         return PriceBook.read(self.database, self.exempt_companies)
 
@@ -71,7 +74,7 @@ class Run:
 
     def reprice(self, priced_table: str | None, changed: DataFrame) -> None:
         if priced_table:
-            PricedTable(self.database.spark, priced_table).refresh(self.database.read(schemas.LOADS), self.book(), changed)
+            PricedTable(self.database.spark, priced_table).refresh(self.loads(), self.book(), changed)
 
 
 @command
@@ -125,7 +128,7 @@ def rematch(run: Run) -> None:
 @command
 def price(run: Run, output: str) -> None:
     """Store the whole priced ledger, filed by delivery month."""
-    PricedTable(run.database.spark, output).rebuild(run.database.read(schemas.LOADS), run.book())
+    PricedTable(run.database.spark, output).rebuild(run.loads(), run.book())
 
 
 @command
@@ -138,14 +141,14 @@ def statement(
     truck_prefix: str = TRUCK_PREFIX,
 ) -> None:
     """Write one recipient's statement as CSV, and print its folder."""
-    statement_files.generate_statement(run.lines(), output, recipient, start, end, truck_prefix)
+    statement_files.generate_statement(run.loads(), run.book(), output, recipient, start, end, truck_prefix)
     print(current_edition(run.database.spark, output))
 
 
 @command
 def export(run: Run, output: str, start: str | None = None, end: str | None = None, truck_prefix: str = TRUCK_PREFIX) -> None:
     """Write all recipients' statements as CSV, and print their folder."""
-    statement_files.export_statements(run.lines(), output, start, end, truck_prefix)
+    statement_files.export_statements(run.loads(), run.book(), output, start, end, truck_prefix)
     print(current_edition(run.database.spark, output))
 
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.aggregates import AMOUNTS
+from haulbook.plans.pricing import PriceBook, statements
 from haulbook.plans.requests import Answers, answer_requests
 from haulbook.plans.statements import (
     LINE_COLUMNS,
@@ -33,7 +34,8 @@ type Layout = Mapping[str, Mapping[str, str]]
 
 
 def generate_statement(
-    lines: DataFrame,
+    loads: DataFrame,
+    book: PriceBook,
     output: str,
     recipient: str | None,
     start: Bound = None,
@@ -44,24 +46,30 @@ def generate_statement(
 
     A recipient without lines gets three empty parts.
     """
-    numbered = statement_lines(filter_statement(lines, recipient, start, end), truck_prefix)
+    numbered = statement_lines(filter_statement(loads, book, recipient, start, end), truck_prefix)
     summary = statement_totals(numbered)
     _publish({"header": summary, "lines": numbered.orderBy("line_no"), "totals": summary}, STATEMENT_PARTS, output)
-    return read_parts(lines.sparkSession, STATEMENT_PARTS, output)
+    return read_parts(loads.sparkSession, STATEMENT_PARTS, output)
 
 
 def export_statements(
-    lines: DataFrame, output: str, start: Bound = None, end: Bound = None, truck_prefix: str = TRUCK_PREFIX
+    loads: DataFrame,
+    book: PriceBook,
+    output: str,
+    start: Bound = None,
+    end: Bound = None,
+    truck_prefix: str = TRUCK_PREFIX,
 ) -> dict[str, DataFrame]:
     """Write all recipients' `lines` and a `manifest` of their headers and totals, and return them as read back.
 
     Taken in order of name, the files hold each recipient's lines together and in order; a long
     statement continues in the next file. Names stay inside the files, since not all are safe as paths.
     """
-    numbered = statement_lines(within_window(lines, start, end).where("statement_recipient IS NOT NULL"), truck_prefix)
+    lines = statements(within_window(loads, start, end), book)
+    numbered = statement_lines(lines.where("statement_recipient IS NOT NULL"), truck_prefix)
     parts = {"lines": numbered.orderBy("statement_recipient", "line_no"), "manifest": statement_totals(numbered)}
     _publish(parts, EXPORT_PARTS, output)
-    return read_parts(lines.sparkSession, EXPORT_PARTS, output)
+    return read_parts(loads.sparkSession, EXPORT_PARTS, output)
 
 
 def answer_statement_requests(

@@ -1,34 +1,29 @@
-"""Joins of many rows to a lookup table whose size is not known in advance.
+"""Joins of many rows to lookup tables whose size is not known in advance.
 
-The table is broadcast when it is measured to be within `spark.sql.autoBroadcastJoinThreshold`.
-Beyond that both sides are shuffled, and keys that hold too many rows for one task are salted.
-Measuring a large table runs Spark jobs while the plan is being built.
+A table is broadcast when it is measured to be within `spark.sql.autoBroadcastJoinThreshold`. Beyond
+that both sides are shuffled, and keys that hold too many rows for one task are salted. Tables whose
+keys nest share one shuffle of the rows. For large tables, building the plan runs Spark jobs.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.operators.salting import SALT, HotKeys
 from haulbook.operators.sizing import fits_broadcast, is_plain_scan
 from haulbook.sources.scratch import materialize
 
-BUCKETS_PER_PARTITION = 256
-"""Keys are counted in hash buckets, so the count has a fixed size however many keys there are."""
 
-PARTS_PER_PARTITION = 8
-"""A hot key is cut into parts this much smaller than a partition, since several may hash to the same one."""
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Lookup:
-    """A table and how to join it.
+    """A table and how to join it: as a left, inner, semi or anti join.
 
     `on` names key columns that both sides have, and `where` is a further SQL condition. Columns of
-    the table that start with an underscore serve that condition only and are not returned.
-    `growth` bounds the table's rows per row of its inputs.
+    the table that start with an underscore serve that condition only and are dropped after it.
+    `growth` bounds the table's rows per row of its inputs; materialize a table that has no such bound.
     """
 
     table: DataFrame
@@ -38,10 +33,19 @@ class Lookup:
     null_safe: bool = False
     growth: int = 1
 
+    @cached_property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.table, self.growth)
+
     def materialized(self) -> "Lookup":
-        """The same lookup over a written table, for repeated use or to learn its true size."""
+        """The same lookup over a written table, for repeated use."""
         return replace(self, table=self.table if is_plain_scan(self.table) else materialize(self.table), growth=1)
 
+    def measured(self) -> "Lookup":
+        """A copy sized against the current limit. A table from large inputs may be small, so it is written to see."""
+        fresh = replace(self)
+        return fresh if fresh.is_small else fresh.materialized()
+
 
 def lookup(
     rows: DataFrame,
@@ -54,64 +58,87 @@ def lookup(
     null_safe: bool = False,
     growth: int = 1,
 ) -> DataFrame:
-    """Join one table to `rows` as a left, inner, semi or anti join. See `lookup_all`."""
+    """Join one table to `rows`. See `Lookup` and `lookup_all` for the arguments."""
     return lookup_all(rows, [Lookup(table, on, how, where, null_safe, growth)], spread_by)
 
 
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], spread_by: str | None = None) -> DataFrame:
-    """Join several tables in turn, each on columns that `rows` has from the start.
+    """Join several tables, in no fixed order, each on columns that `rows` has from the start.
 
-    `spread_by` lists, as SQL, columns that tell apart the rows of one key. A hot key is split by
-    their hash, which sends a row to the same place when a lost task is repeated. Leave it out when
-    no key can repeat much in `rows`.
+    `spread_by` lists, as SQL, columns that tell apart the rows of one key; a hot key is split by
+    them. Leave it out when no key can repeat much in `rows`.
     """
+    steps = [step.measured() for step in lookups]
+    can_salt = spread_by is not None and not rows.isStreaming
+    large = [step for step in steps if can_salt and not step.is_small]
+
     joined = rows
-    for step in lookups:
-        small = fits_broadcast(step.table, step.growth)
-        if not small:
-            step = step.materialized()
-            small = fits_broadcast(step.table)
-        if small or spread_by is None or rows.isStreaming:
-            joined = _join(joined, step, broadcast=small)
+    for family in _families(large):
+        joined = _join_family(joined, family, spread_by, counted=rows)
+    return reduce(_join_by_size, (step for step in steps if step not in large), joined)
+
+
+def _families(steps: Sequence[Lookup]) -> list[list[Lookup]]:
+    """Group lookups behind a first one whose keys include theirs."""
+    families: list[list[Lookup]] = []
+    for step in sorted(steps, key=lambda step: -len(step.on)):
+        for family in families:
+            if set(step.on) <= set(family[0].on):
+                family.append(step)
+                break
         else:
-            joined = _salted_join(joined, step, spread_by, counted=rows)
-    return joined
-
-
-def _join(rows: DataFrame, step: Lookup, broadcast: bool = False) -> DataFrame:
-    table = step.table.withColumnsRenamed({key: f"_on_{key}" for key in step.on})
-    equals = "<=>" if step.null_safe else "="
-    tests = [f"{key} {equals} _on_{key}" for key in step.on] + ([f"({step.where})"] if step.where else [])
-    joined = rows.join(F.broadcast(table) if broadcast else table, F.expr(" AND ".join(tests)), step.how)
-    return joined.drop(*(name for name in table.columns if name.startswith("_")))
-
-
-def _salted_join(rows: DataFrame, step: Lookup, spread_by: str, counted: DataFrame) -> DataFrame:
-    """Split each hot key in proportion to its rows, and repeat its table rows for every part."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key_types = dict(rows.dtypes)
-    keys = ", ".join(f"CAST({key} AS {key_types[key]})" for key in step.on)
-    bucket = f"pmod(xxhash64({keys}), {BUCKETS_PER_PARTITION * partitions}) AS _bucket"
-
-    parts = _parts_per_hot_bucket(counted.selectExpr(bucket), PARTS_PER_PARTITION * partitions)
-    if not parts:
-        return _join(rows, step)
-    # At most PARTS_PER_PARTITION rows per shuffle partition.
-    hot = F.broadcast(spark.createDataFrame(pa.table({"_bucket": list(parts), "_parts": list(parts.values())})))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.selectExpr("*", bucket).join(hot, "_bucket", "left").selectExpr(*side.columns, salt)
-
-    split = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_parts, 1)) AS _salt")
-    repeated = salted(step.table, "explode(sequence(0L, coalesce(_parts, 1) - 1)) AS _salt")
-    return _join(split, replace(step, table=repeated, on=[*step.on, "_salt"])).drop("_salt")
-
-
-def _parts_per_hot_bucket(buckets: DataFrame, shares: int) -> dict[int, int]:
-    """For each bucket with more than one share of the rows, the number of shares that it holds."""
-    sizes = buckets.groupBy("_bucket").count().rollup("_bucket").agg(F.expr("sum(count) AS size"))
-    # Fewer than `shares` buckets can exceed a share, so these rows hold them all and the total.
-    largest = dict(sizes.orderBy(F.desc("size")).take(shares + 1))
-    total = largest.pop(None, 0)
-    return {bucket: -(-size * shares // total) for bucket, size in largest.items() if size * shares > total}
+            families.append([step])
+    return families
+
+
+def _join_family(rows: DataFrame, family: Sequence[Lookup], spread_by: str, counted: DataFrame) -> DataFrame:
+    """Join large tables with at most one shuffle of `rows`. `counted` is a cheaper source of the same keys."""
+    keys = family[0].on
+    if len(family) == 1 and not fits_broadcast(counted):
+        return _join_salted(rows, family, spread_by, HotKeys.among(counted, keys))
+
+    counts = materialize(counted.groupBy(*keys).count())
+    present = counts.drop("count")
+    if fits_broadcast(present):
+        family = [_cut_down(step, present) for step in family]
+    if large := [_restated(step, present) for step in family if not step.is_small]:
+        rows = _join_salted(rows, large, spread_by, HotKeys.among(counts, keys, "count"))
+    return reduce(_join_by_size, (step for step in family if step.is_small), rows)
+
+
+def _cut_down(step: Lookup, present: DataFrame) -> Lookup:
+    """Keep only the table rows for a few `present` keys, as of a micro-batch. They may fit a broadcast."""
+    needed = Lookup(present.select(*step.on), step.on, "left_semi", null_safe=True)
+    return replace(step, table=_join_by_size(step.table, needed)).materialized()
+
+
+def _restated(step: Lookup, present: DataFrame) -> Lookup:
+    """Key a table by all columns of `present`: Spark keeps a partitioning only between joins on equal keys."""
+    keys = present.columns
+    if set(step.on) == set(keys):
+        table = step.table if step.null_safe else step.table.dropna(subset=keys)
+    else:
+        pairing = replace(step, how="inner", where=None)
+        table = _join_salted(present, [pairing], ", ".join(keys), HotKeys.among(present, step.on))
+    return replace(step, table=table, on=keys, null_safe=True)
+
+
+def _join_salted(rows: DataFrame, steps: Sequence[Lookup], spread_by: str, hot: HotKeys) -> DataFrame:
+    # The hint stops Spark from broadcasting on an estimate, which ignores rows that explode.
+    salted = (replace(step, table=hot.repeat(step.table).hint("merge"), on=[*step.on, SALT]) for step in steps)
+    return reduce(_join, salted, hot.split(rows, spread_by)).drop(SALT)
+
+
+def _join_by_size(rows: DataFrame, step: Lookup) -> DataFrame:
+    return _join(rows, replace(step, table=F.broadcast(step.table)) if step.is_small else step)
+
+
+def _join(rows: DataFrame, step: Lookup) -> DataFrame:
+    twins = {key: f"_on_{key}" for key in step.on}
+    table = step.table.withColumnsRenamed(twins)
+    tests = [f"{key} {'<=>' if step.null_safe else '='} {twin}" for key, twin in twins.items()]
+    spent = list(twins.values())
+    if step.where:
+        tests.append(f"({step.where})")
+        spent = [name for name in table.columns if name.startswith("_")]
+    return rows.join(table, F.expr(" AND ".join(tests)), step.how).drop(*spent)

@@ -195,7 +195,7 @@ def duplicate_load_groups(loads: DataFrame) -> DataFrame:
         .selectExpr("load_id", "posexplode(array(ticket_key, ticket_image_url)) AS (kind, trait)")
         .where("trait != ''")
     )
-    shared = aggregate(traits, ["kind", "trait"], "min(load_id) AS first_id", "count(*) AS _loads").where("_loads > 1")
+    shared = aggregate(traits, ["kind", "trait"], "min(load_id) AS first_id", "count(*) AS loads").where("loads > 1")
     links = lookup(traits, shared, ["kind", "trait"], "inner", spread_by="load_id", growth=2)
     components = connected_components(links.select("load_id", "first_id")).toDF("load_id", "component")
 

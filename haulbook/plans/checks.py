@@ -127,7 +127,7 @@ def clashing_ticket_numbers(loads: DataFrame, tickets: DataFrame) -> DataFrame:
     version = ["ticket_number", "delivery_date", "pick_up", "drop_off", "tons"]
     rows = tickets.select(*version, "ingest_seq").unionByName(loads.select(*version), allowMissingColumns=True)
     # Most numbers occur once. Finding the others first keeps their wide rows out of the shuffle.
-    repeated = aggregate(rows, ["ticket_number"], "count(*) AS _copies").where("_copies > 1")
+    repeated = aggregate(rows, ["ticket_number"], "count(*) AS copies").where("copies > 1").drop("copies")
     versions = aggregate(
         lookup(rows, repeated, ["ticket_number"], "left_semi", spread_by="ingest_seq, delivery_date, tons"),
         version,

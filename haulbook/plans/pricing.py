@@ -1,8 +1,8 @@
 """Pricing loads from dated lane rates, the fuel surcharge (FSC) index and dispatch fees.
 
 The choice between overlapping rates is made on the rate table, before any load is read. Pricing is
-then a row of lookups: the ledger is scanned once, filters reach that scan, and it is not shuffled
-while the price tables are small enough to broadcast.
+then a row of lookups, with no window over the ledger. They need no shuffle while the price tables are
+small enough to broadcast, and two beyond that: one by company and driver, one by company and lane.
 
 Overlapping surcharge or fee rows are not chosen between: the load gets a line for each.
 """
@@ -26,6 +26,7 @@ LANE = ("lane_from", "lane_to")
 LANE_KEYS = ("lower(pick_up) AS lane_from", "lower(drop_off) AS lane_to")
 """Lanes are compared without case. Spaces, punctuation and accents count."""
 
+PAYEE_KEY = "lower(driver_name) AS payee"
 IN_FORCE = "delivery_date BETWEEN _from AND _to"
 VALID_DATES = ("start_date AS _from", "end_date AS _to")
 
@@ -79,7 +80,7 @@ def rate_lookups(rates: DataFrame) -> list[Lookup]:
 
 def driver_lookup(drivers: DataFrame) -> Lookup:
     """Lookup of every registry row with the load's driver name, in any case."""
-    return Lookup(drivers.selectExpr("lower(driver_name) AS payee", "driver_id", "statement_type"), ["payee"])
+    return Lookup(drivers.selectExpr(PAYEE_KEY, "driver_id", "statement_type"), ["payee"])
 
 
 def surcharge_lookup(fsc_rates: DataFrame) -> Lookup:
@@ -90,15 +91,17 @@ def surcharge_lookup(fsc_rates: DataFrame) -> Lookup:
 
 def fee_lookups(dispatch_rates: DataFrame) -> list[Lookup]:
     """Lookups of the fees agreed for the driver within the company, and for the whole company."""
-    levels = (
-        ("driver_fee", "driver_name IS NOT NULL", ("company_name", "driver_name")),
-        ("company_fee", "driver_name IS NULL", ("company_name",)),
-    )
-    lookups = []
-    for name, level, keys in levels:
-        fee = f"id AS {name}_id", f"fee_percentage AS {name}"
-        lookups.append(Lookup(dispatch_rates.where(level).selectExpr(*keys, *VALID_DATES, *fee), keys, where=IN_FORCE))
-    return lookups
+    fees = dispatch_rates.selectExpr("*", PAYEE_KEY)
+
+    def level(name: str, rows: DataFrame, *keys: str) -> Lookup:
+        agreed = rows.selectExpr(*keys, *VALID_DATES, f"id AS {name}_id", f"fee_percentage AS {name}")
+        return Lookup(agreed, keys, where=IN_FORCE)
+
+    # The payee follows from the driver's name. As a key it lets the registry lookup share this one's shuffle.
+    return [
+        level("driver_fee", fees.where("driver_name IS NOT NULL"), "company_name", "driver_name", "payee"),
+        level("company_fee", fees.where("driver_name IS NULL"), "company_name"),
+    ]
 
 
 @dataclass(frozen=True)
@@ -126,7 +129,8 @@ class PriceBook:
 
     def materialized(self) -> "PriceBook":
         """The same book with its derived tables computed once, for pricing many batches."""
-        return replace(self, lookups=[step.materialized() if step.growth > 1 else step for step in self.lookups])
+        lookups = [step.materialized() if step.growth > 1 else step.measured() for step in self.lookups]
+        return replace(self, lookups=lookups)
 
 
 def cents(amount: str) -> str:
@@ -155,7 +159,7 @@ def price_all_loads(loads: DataFrame, book: PriceBook) -> DataFrame:
 
 def match_prices(loads: DataFrame, book: PriceBook) -> DataFrame:
     """One row per load and combination of the registry, surcharge and fee rows that apply to it."""
-    keyed = spread(loads, "load_id").selectExpr("*", *LANE_KEYS, "lower(driver_name) AS payee")
+    keyed = spread(loads, "load_id").selectExpr("*", *LANE_KEYS, PAYEE_KEY)
     keyed = keyed.withColumn("calendar_slot", calendar_slot("delivery_date"))
     return _choose_terms(lookup_all(keyed, book.lookups, "load_id"))
 
@@ -200,9 +204,16 @@ def statements(loads: DataFrame, book: PriceBook) -> DataFrame:
     return priced_lines(loads, book).selectExpr(*STATEMENT_COLUMNS)
 
 
+def ledger_and_book(
+    database: Database, exempt_companies: Sequence[str] = HOUSE_COMPANIES
+) -> tuple[DataFrame, PriceBook]:
+    """A database's loads and the book that prices them."""
+    return database.read(LOADS), PriceBook.read(database, exempt_companies)
+
+
 def read_statements(database: Database, exempt_companies: Sequence[str] = HOUSE_COMPANIES) -> DataFrame:
     """The statement lines of a database's whole ledger."""
-    return statements(database.read(LOADS), PriceBook.read(database, exempt_companies))
+    return statements(*ledger_and_book(database, exempt_companies))
 
 
 def _choose_terms(offered: DataFrame) -> DataFrame:

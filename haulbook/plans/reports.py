@@ -28,16 +28,16 @@ DATE_COLUMNS = ("statement_date", "delivery_date")
 
 
 def dashboard_filter(
-    lines: DataFrame,
+    rows: DataFrame,
     companies: Sequence[str] | None = None,
     start: Bound = None,
     end: Bound = None,
     date_column: str = "statement_date",
 ) -> DataFrame:
-    """Apply the dashboard's controls. The window rule is the statement's, so screen and print agree."""
+    """Apply the dashboard's controls to loads or lines. Statements share its window rule, so both agree."""
     if date_column not in DATE_COLUMNS:
         raise ValueError(f"The date column must be one of {DATE_COLUMNS}.")
-    chosen = lines if companies is None else lines.where(F.col("company_name").isin(list(companies)))
+    chosen = rows if companies is None else rows.where(F.col("company_name").isin(list(companies)))
     return within_window(chosen, start, end, date_column)
 
 

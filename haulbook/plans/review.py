@@ -50,8 +50,8 @@ def suggest_matches(loads: DataFrame, drivers: DataFrame, threshold: float = 0.5
     registry = (
         drivers.where(f"driver_name != '{UNKNOWN}'")
         .select("driver_id", "driver_name", word_set("driver_name").alias("words"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY words ORDER BY driver_id) AS _place")
-        .where(f"_place <= {top}")
+        .selectExpr("*", "row_number() OVER (PARTITION BY words ORDER BY driver_id) AS place")
+        .where(f"place <= {top}")
     )
     similar = materialize(similar_names(typed, registry, threshold))
     offers = lookup(

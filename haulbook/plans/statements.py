@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.aggregates import AMOUNT_SUMS, AMOUNTS, aggregate
 from haulbook.functions.dates import period_label
 from haulbook.operators.numbering import number_rows
+from haulbook.plans.pricing import PriceBook, statements
 
 UNNAMED_RECIPIENT = "Unknown Company"
 """Stands in for a missing recipient. It is not the `Unknown` company of unmatched tickets."""
@@ -35,20 +36,21 @@ LINE_COLUMNS = {
 type Bound = date | str | None
 
 
-def within_window(lines: DataFrame, start: Bound, end: Bound, date_column: str = "statement_date") -> DataFrame:
-    """Keep the lines dated from `start` through `end`. A window needs both bounds; a lone one is ignored."""
+def within_window(rows: DataFrame, start: Bound, end: Bound, date_column: str = "statement_date") -> DataFrame:
+    """Keep the loads or lines dated from `start` through `end`. A window needs both bounds; a lone one is ignored."""
     if not (start and end):
-        return lines
+        return rows
     first, last = (date.fromisoformat(str(bound)) for bound in (start, end))
-    return lines.where(F.col(date_column).between(first, last))
+    return rows.where(F.col(date_column).between(first, last))
 
 
-def filter_statement(lines: DataFrame, recipient: str | None, start: Bound = None, end: Bound = None) -> DataFrame:
-    """One recipient's lines in an accounting window."""
+def filter_statement(
+    loads: DataFrame, book: PriceBook, recipient: str | None, start: Bound = None, end: Bound = None
+) -> DataFrame:
+    """One recipient's lines in an accounting window. Only the loads that could be theirs are read and priced."""
     name = F.lit(recipient or UNNAMED_RECIPIENT)
-    # The first test follows from the second, but only it can be pushed down to the ledger's files.
-    could_be_paid = (F.col("company_name") == name) | (F.col("driver_name") == name)
-    return within_window(lines.where(could_be_paid).where(F.col("statement_recipient") == name), start, end)
+    could_be_theirs = loads.where((F.col("company_name") == name) | (F.col("driver_name") == name))
+    return statements(within_window(could_be_theirs, start, end), book).where(F.col("statement_recipient") == name)
 
 
 def statement_lines(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.plans import audits, checks, lanes, review
-from haulbook.plans.pricing import PriceBook, priced_lines
+from haulbook.plans.pricing import ledger_and_book, priced_lines
 from haulbook.queries.pricing import statements
 from haulbook.sources.database import Database, read_tables
 from haulbook.sources.schemas import BILLING_TABLES, DRIVERS, LOADS, PRICE_TABLES, RATES
@@ -39,8 +39,7 @@ def held_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_billing_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry, surcharge and fee rows that make loads appear twice, and what each clash costs."""
-    database = Database(spark, data_dir)
-    return audits.double_billing_causes(priced_lines(database.read(LOADS), PriceBook.read(database)))
+    return audits.double_billing_causes(priced_lines(*ledger_and_book(Database(spark, data_dir))))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +49,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly proof that every load is payable, held, or dropped by pricing."""
-    database = Database(spark, data_dir)
-    return audits.ledger_control_totals(database.read(LOADS), PriceBook.read(database))
+    return audits.ledger_control_totals(*ledger_and_book(Database(spark, data_dir)))
 
 
 def registry_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from haulbook.functions.aggregates import aggregate
 from haulbook.jobs.intake import ingest_feed
 from haulbook.jobs.statements_view import StatementsView
 from haulbook.plans import edits, price_analysis
-from haulbook.plans.pricing import PriceBook, read_statements
+from haulbook.plans.pricing import PriceBook, ledger_and_book, read_statements
 from haulbook.sources.database import Database, read_tables
 from haulbook.sources.schemas import (
     DRIVER_EDITS,
@@ -60,8 +60,7 @@ def rank_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry and price rows behind each statement line, for settling disputes."""
-    database = Database(spark, data_dir)
-    return price_analysis.price_lineage(database.read(LOADS), PriceBook.read(database))
+    return price_analysis.price_lineage(*ledger_and_book(Database(spark, data_dir)))
 
 
 def fuel_surcharge_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

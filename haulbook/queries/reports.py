@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.jobs import dashboard
-from haulbook.plans import lanes, reports, sketches
+from haulbook.plans import lanes, pricing, reports, sketches
 from haulbook.plans.statements import Bound
 from haulbook.queries.pricing import statements
-from haulbook.sources.database import read_tables
+from haulbook.sources.database import Database, read_tables
 from haulbook.sources.schemas import DRIVERS, LOADS
 from haulbook.sources.scratch import scratch_folder
 
@@ -27,8 +27,9 @@ def dashboard_filter(
     date_column: str = "statement_date",
 ) -> DataFrame:
     """The totals per recipient and statement date under the dashboard's company and date filters."""
-    chosen = reports.dashboard_filter(statements(spark, data_dir), companies, start, end, date_column)
-    return reports.action_rows(chosen)
+    loads, book = pricing.ledger_and_book(Database(spark, data_dir))
+    chosen = reports.dashboard_filter(loads, companies, start, end, date_column)
+    return reports.action_rows(pricing.statements(chosen, book))
 
 
 def scorecards(spark: SparkSession, data_dir: str) -> DataFrame:

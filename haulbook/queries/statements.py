@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from haulbook.jobs import statement_files
 from haulbook.plans import requests
 from haulbook.plans import statements as rules
-from haulbook.plans.pricing import PriceBook, priced_lines
+from haulbook.plans.pricing import ledger_and_book, priced_lines
 from haulbook.plans.statements import TRUCK_PREFIX, Bound
 from haulbook.queries.pricing import statements
 from haulbook.sources.database import Database, read_tables
-from haulbook.sources.schemas import LOADS, STATEMENT_REQUESTS
+from haulbook.sources.schemas import STATEMENT_REQUESTS
 from haulbook.sources.scratch import scratch_folder
 
 
@@ -24,8 +24,9 @@ def generate_statement(
     output: str | None = None,
 ) -> DataFrame:
     """Write one recipient's statement, and return its lines with the header and totals repeated on each."""
-    lines = statements(spark, data_dir)
-    parts = statement_files.generate_statement(lines, output or scratch_folder(spark), recipient, start, end, truck_prefix)
+    loads, book = ledger_and_book(Database(spark, data_dir))
+    output = output or scratch_folder(spark)
+    parts = statement_files.generate_statement(loads, book, output, recipient, start, end, truck_prefix)
     repeated = {
         "title": parts["header"].select("title"),
         "period": parts["header"].select("period"),
@@ -44,8 +45,9 @@ def export_statements(
     output: str | None = None,
 ) -> DataFrame:
     """Write all recipients' statements for a window as CSV, and return the lines as read back."""
-    lines = statements(spark, data_dir)
-    return statement_files.export_statements(lines, output or scratch_folder(spark), start, end, truck_prefix)["lines"]
+    loads, book = ledger_and_book(Database(spark, data_dir))
+    output = output or scratch_folder(spark)
+    return statement_files.export_statements(loads, book, output, start, end, truck_prefix)["lines"]
 
 
 def answer_statement_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -69,7 +71,7 @@ def year_to_date_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested statements that must be reissued because tickets entered their window afterwards."""
     database = Database(spark, data_dir)
-    lines = priced_lines(database.read(LOADS), PriceBook.read(database))
+    lines = priced_lines(*ledger_and_book(database))
     return requests.stale_statements(database.read(STATEMENT_REQUESTS), lines)
 
 

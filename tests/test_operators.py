@@ -54,6 +54,16 @@ def test_salted_lookup_splits_the_hot_key(spark, at_scale):
     assert max(per_task.values()) < 30_000 / 4
 
 
+def test_few_rows_cut_a_large_table_down_to_a_broadcast(spark, capsys):
+    rows = frame(spark, "id bigint, key bigint", [(1, 7), (2, 7), (3, None), (4, -1)])
+    table = spark.range(50_000).selectExpr("id AS key", "md5(string(id)) AS filler", "2 * id AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        found = lookup(rows, table, ["key"], spread_by="id")
+        found.explain()
+        assert rows_of(found, "id", "value") == [(1, 14), (2, 14), (3, None), (4, None)]
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_broadcast_needs_a_measured_size_within_the_limit(spark):
     table = spark.range(1000)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):

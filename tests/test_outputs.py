@@ -11,7 +11,7 @@ from haulbook.jobs import statement_files
 from haulbook.jobs.dashboard import read_panel, refresh_dashboard
 from haulbook.jobs.statements_view import StatementsView
 from haulbook.jobs.table_files import dump_tables, load_tables, restore_tables
-from haulbook.plans.pricing import STATEMENT_COLUMNS, read_statements
+from haulbook.plans.pricing import STATEMENT_COLUMNS, ledger_and_book, read_statements
 from haulbook.plans.reports import dashboard_filter
 from haulbook.plans.statements import filter_statement
 from haulbook.sources.schemas import BILLING_TABLES, LEDGER, LOADS, RATES, STATEMENT_REQUESTS
@@ -28,6 +28,11 @@ def lines(database):
     return materialize(read_statements(database))
 
 
+@pytest.fixture
+def ledger(database):
+    return ledger_and_book(database)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
@@ -41,8 +46,8 @@ def add_loads(database, *rows) -> None:
     database.stored(LOADS).append(frame(database.spark, LEDGER, rows))
 
 
-def test_statement_has_header_numbered_lines_and_totals(lines, output):
-    parts = statement_files.generate_statement(lines, output, RIDGE, truck_prefix="R-")
+def test_statement_has_header_numbered_lines_and_totals(ledger, output):
+    parts = statement_files.generate_statement(*ledger, output, RIDGE, truck_prefix="R-")
     assert rows_of(parts["header"]) == [(RIDGE, "RIDGE HAULERS, LLC", "03/16/2025 to 04/06/2025")]
     assert rows_of(parts["lines"], "line_no", "load_id", "truck", "fsc_fraction") == [
         (1, 6, "R-11", "0.0000"),
@@ -53,22 +58,22 @@ def test_statement_has_header_numbered_lines_and_totals(lines, output):
     assert rows_of(parts["totals"]) == [(4, "960.71", "31.34", "79.36", "912.68")]
 
 
-def test_missing_recipient_is_not_the_unknown_queue(lines, output):
-    parts = statement_files.generate_statement(lines, output, recipient="")
+def test_missing_recipient_is_not_the_unknown_queue(ledger, output):
+    parts = statement_files.generate_statement(*ledger, output, recipient="")
     assert [part.count() for part in parts.values()] == [0, 0, 0]
 
 
-def test_a_window_needs_both_bounds_on_screen_and_in_print(lines):
-    assert values_of(filter_statement(lines, RIDGE, "2025-03-01", "2025-03-16"), "load_id") == [6, 8]
-    assert values_of(filter_statement(lines, RIDGE, "2025-04-01", ""), "load_id") == [1, 6, 7, 8]
+def test_a_window_needs_both_bounds_on_screen_and_in_print(ledger, lines):
+    assert values_of(filter_statement(*ledger, RIDGE, "2025-03-01", "2025-03-16"), "load_id") == [6, 8]
+    assert values_of(filter_statement(*ledger, RIDGE, "2025-04-01", ""), "load_id") == [1, 6, 7, 8]
     assert values_of(dashboard_filter(lines, [RIDGE], None, "2025-03-01"), "load_id") == [1, 2, 6, 7, 8, 9]
     assert values_of(dashboard_filter(lines, None, "2025-03-31", "2025-03-31", "delivery_date"), "load_id") == [1]
     with pytest.raises(ValueError):
-        filter_statement(lines, RIDGE, "2025-02-30", "2025-03-16")
+        filter_statement(*ledger, RIDGE, "2025-02-30", "2025-03-16")
 
 
-def test_export_files_are_in_order_and_replace_the_earlier_export(spark, lines, output, at_scale):
-    statement_files.export_statements(lines, output)
+def test_export_files_are_in_order_and_replace_the_earlier_export(spark, ledger, output, at_scale):
+    statement_files.export_statements(*ledger, output)
     printed = []
     for path in sorted(local(current_edition(spark, output)).glob("lines/*.csv")):
         with path.open(newline="") as file:
@@ -77,10 +82,10 @@ def test_export_files_are_in_order_and_replace_the_earlier_export(spark, lines,
     assert printed == sorted(printed)
 
     with stopped_before_commit("output"):
-        statement_files.export_statements(lines, output, "2025-04-01", "2025-04-30")
+        statement_files.export_statements(*ledger, output, "2025-04-01", "2025-04-30")
     assert statement_files.read_parts(spark, statement_files.EXPORT_PARTS, output)["lines"].count() == 9
 
-    april = statement_files.export_statements(lines, output, "2025-04-01", "2025-04-30")
+    april = statement_files.export_statements(*ledger, output, "2025-04-01", "2025-04-30")
     assert values_of(april["lines"], "load_id") == [1, 7]
     manifest = rows_of(april["manifest"], "title", "period", "line_count", "subtotal")
     assert manifest == [("RIDGE HAULERS, LLC", "04/06/2025 to 04/06/2025", 2, "470.71")]

@@ -2,14 +2,16 @@ import random
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+from haulbook.operators.sizing import input_bytes
 from haulbook.plans import audits, reports
-from haulbook.plans.pricing import STATEMENT_COLUMNS, PriceBook, read_statements, statements
+from haulbook.plans.pricing import STATEMENT_COLUMNS, PriceBook, ledger_and_book, statements, surcharge_lookup
 from haulbook.plans.statements import filter_statement
+from haulbook.sources.database import Database
 from haulbook.sources.schemas import DISPATCH_RATES, DRIVERS, FSC_RATES, LOADS, RATES
 from haulbook.streaming.batches import read_inbox
 from tests import fleet
 from tests.fleet import RIDGE
-from tests.support import frame, rows_of, values_of, write_table
+from tests.support import frame, rows_of, settings, values_of, write_table
 
 MONEY = "rate", "subtotal", "active_dispatch_rate", "active_fsc_rate", "fsc_amount", "dispatch_fee_total", "final_total"
 
@@ -92,7 +94,7 @@ def test_scorecards_and_audits_of_the_example(spark):
 
 
 def test_ledger_is_scanned_once_filtered_and_not_shuffled(database, capsys):
-    filter_statement(read_statements(database), RIDGE, "2025-03-01", "2025-03-31").explain("formatted")
+    filter_statement(*ledger_and_book(database), RIDGE, "2025-03-01", "2025-03-31").explain("formatted")
     plan = capsys.readouterr().out
     (ledger_scan,) = [node for node in plan.split("\n\n") if "loads.parquet" in node]
     assert "GreaterThanOrEqual(statement_date,2025-03-01)" in ledger_scan
@@ -103,6 +105,22 @@ def test_ledger_is_scanned_once_filtered_and_not_shuffled(database, capsys):
     assert not re.search("NestedLoop|Cartesian|Python", plan)
 
 
+def test_ledger_is_shuffled_twice_when_only_the_fuel_index_fits_a_broadcast(spark, data_dir, capsys):
+    database = Database(spark, data_dir)
+    fuel_index = surcharge_lookup(database.read(FSC_RATES).where("id < 3")).materialized()
+    *growing, _ = PriceBook.read(database).lookups
+    prices = PriceBook([*growing, fuel_index])
+    expected = rows_of(statements(database.read(LOADS), prices))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(input_bytes(fuel_index.table))}):
+        lines = statements(database.read(LOADS), prices)
+        lines.explain()
+        assert rows_of(lines) == expected
+    plan = capsys.readouterr().out
+    path_to_ledger = plan[: plan.index("FileScan parquet")]
+    assert (path_to_ledger.count("SortMergeJoin"), path_to_ledger.count("Exchange")) == (5, 2)
+
+
 def test_a_stream_can_be_priced_without_a_batch_sink(spark, tmp_path):
     write_table(tmp_path / "inbox", LOADS, fleet.LOAD_ROWS)
     lines = statements(read_inbox(spark, LOADS, str(tmp_path / "inbox")), book(spark))

@@ -72,10 +72,6 @@ class Run:
         else:
             rows.show(truncate=40)
 
-    def reprice(self, priced_table: str | None, changed: DataFrame) -> None:
-        if priced_table:
-            PricedTable(self.database.spark, priced_table).refresh(self.loads(), self.book(), changed)
-
 
 @command
 def create(run: Run, source: str | None = None) -> None:
@@ -116,7 +112,9 @@ def merge_prices(run: Run, feed: str) -> None:
 @command
 def correct_loads(run: Run, feed: str, priced_table: str | None = None) -> None:
     """Merge the office's fixes into the ledger, and into a priced table if one is given."""
-    run.reprice(priced_table, upkeep.apply_load_corrections(run.database, run.feed(schemas.LOAD_CORRECTIONS, feed)))
+    changed = upkeep.apply_load_corrections(run.database, run.feed(schemas.LOAD_CORRECTIONS, feed))
+    if priced_table:
+        PricedTable(run.database.spark, priced_table).refresh(run.loads(), run.book(), changed)
 
 
 @command
@@ -146,7 +144,9 @@ def statement(
 
 
 @command
-def export(run: Run, output: str, start: str | None = None, end: str | None = None, truck_prefix: str = TRUCK_PREFIX) -> None:
+def export(
+    run: Run, output: str, start: str | None = None, end: str | None = None, truck_prefix: str = TRUCK_PREFIX
+) -> None:
     """Write all recipients' statements as CSV, and print their folder."""
     statement_files.export_statements(run.loads(), run.book(), output, start, end, truck_prefix)
     print(current_edition(run.database.spark, output))

@@ -1,4 +1,4 @@
-"""Grouping with SQL expressions, and the sums that every report shares."""
+"""Grouping and stacking with SQL expressions, and the sums that every report shares."""
 
 from collections.abc import Sequence
 
@@ -29,3 +29,8 @@ def aggregate(rows: DataFrame, by: Sequence[Column | str], *measures: Column | s
         return [F.expr(item) if isinstance(item, str) else item for item in items]
 
     return rows.groupBy(*columns(by)).agg(*columns(measures))
+
+
+def stack(columns: Sequence[str], *rows: str) -> str:
+    """SQL that makes several rows of one. Each of `rows` lists its values for `columns`, separated by commas."""
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({', '.join(columns)})"

@@ -3,20 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.plans.reports import PANEL_KEYS, PANELS, dashboard_panels
-from haulbook.sources.stored import StoredTable
+from haulbook.session import side_by_side
+from haulbook.sources.scratch import materialize
+from haulbook.sources.stored import current_edition, new_edition
 
 
 def refresh_dashboard(lines: DataFrame, output: str) -> DataFrame:
-    """Replace the panels at `output`, each a Parquet table in a folder of its own, and return them all.
+    """Replace the tables at `output` with one for each panel, and return the rows of all of them.
 
-    They come from one pass over the lines and change in one commit, so they always agree.
+    They come from one pass over the lines and are published together, so they always agree.
     """
-    panels = StoredTable(lines.sparkSession, output, folder_by="panel")
-    panels.replace(dashboard_panels(lines))
-    return panels.read()
+    spark = lines.sparkSession
+    panels = materialize(dashboard_panels(lines))
+    with new_edition(spark, output) as folder:
+
+        def write(panel: str) -> None:
+            unused = [name for name in PANEL_KEYS if name not in PANELS[panel]]
+            panels.where(f"panel = '{panel}'").drop(*unused).write.parquet(f"{folder}/{panel}")
+
+        side_by_side(spark, write, PANELS)
+    return panels
 
 
 def read_panel(spark: SparkSession, output: str, panel: str) -> DataFrame:
-    """One panel's table, without the columns that only other panels are grouped by."""
-    unused = [name for name in PANEL_KEYS if name not in PANELS[panel]]
-    return StoredTable(spark, output).read_folder(panel).drop(*unused)
+    """The current table of one panel."""
+    return spark.read.parquet(f"{current_edition(spark, output)}/{panel}")

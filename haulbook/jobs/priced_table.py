@@ -13,7 +13,7 @@ class PricedTable:
     """The priced ledger at `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, folder_by="trunc(delivery_date, 'month')")
+        self.table = StoredTable(spark, location, partition_by=("delivery_month", "trunc(delivery_date, 'month')"))
 
     def rebuild(self, loads: DataFrame, book: PriceBook) -> None:
         """Price the whole ledger. Needed at first, and after prices or the registry change."""
@@ -29,4 +29,4 @@ class PricedTable:
 
     def read_month(self, day: date) -> DataFrame:
         """The lines delivered in the month of `day`. No other month's files are opened."""
-        return self.table.read_folder(day.replace(day=1).isoformat())
+        return self.table.read_partition(day.replace(day=1).isoformat())

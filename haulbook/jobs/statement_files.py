@@ -30,7 +30,7 @@ _TOTALS = {"line_count": "bigint", **dict.fromkeys(AMOUNTS, "decimal(28,2)")}
 STATEMENT_PARTS = {"header": _HEADER, "lines": LINE_COLUMNS, "totals": _TOTALS}
 EXPORT_PARTS = {"lines": {"statement_recipient": "string", **LINE_COLUMNS}, "manifest": _HEADER | _TOTALS}
 
-type Layout = Mapping[str, Mapping[str, str]]
+Layout = Mapping[str, Mapping[str, str]]
 
 
 def generate_statement(

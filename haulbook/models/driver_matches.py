@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.aggregates import aggregate
+from haulbook.functions.aggregates import aggregate, stack
 from haulbook.functions.text import jaccard, trigrams, word_set, words
 from haulbook.operators.joins import Lookup, lookup, lookup_all
 from haulbook.plans.pricing import LANE, LANE_KEYS
@@ -51,7 +51,8 @@ def learn_driver_matches(loads: DataFrame, drivers: DataFrame, corrections: Data
     is_later = F.col("delivery_date") >= first_day
     queue = lookup(unknown_loads(loads), office_decisions(corrections, drivers), ["load_id"])
     typed = _describe(queue.selectExpr("*", *LANE_KEYS), "raw_driver_name", "raw_company_name")
-    typed = materialize(typed.select("load_id", "delivery_date", "label_driver_id", "person", "firm", "truck_number", *LANE))
+    clue_parts = "person", "firm", "truck_number", *LANE
+    typed = materialize(typed.select("load_id", "delivery_date", "label_driver_id", *clue_parts))
     candidates = materialize(_candidates(typed, loads, drivers))
 
     chance = _fit(candidates.where(~is_later).where("label_driver_id IS NOT NULL"))
@@ -75,7 +76,8 @@ def match_accuracy(predictions: DataFrame) -> DataFrame:
 
 def _describe(rows: DataFrame, driver_name: str, company_name: str) -> DataFrame:
     """Add `person` and `firm`. A company is known by its first word, since drivers tend to leave off the rest."""
-    return rows.withColumns({"person": F.nullif(word_set(driver_name), F.lit("")), "firm": F.get(words(company_name), 0)})
+    person = F.nullif(word_set(driver_name), F.lit(""))
+    return rows.withColumns({"person": person, "firm": F.get(words(company_name), 0)})
 
 
 def _clues(rows: DataFrame, *kept: str) -> DataFrame:
@@ -85,7 +87,7 @@ def _clues(rows: DataFrame, *kept: str) -> DataFrame:
         known = [f"{part} IS NOT NULL" for part in parts] + ([] if "word" in parts else ["coalesce(nth, 0) = 0"])
         options.append(f"'{kind}', if({' AND '.join(known)}, xxhash64('{kind}', {', '.join(parts)}), NULL)")
     by_word = rows.selectExpr("*", "posexplode_outer(split(person, ' ')) AS (nth, word)")
-    return by_word.selectExpr(*kept, f"stack({len(CLUES)}, {', '.join(options)}) AS (kind, clue)").dropna(subset="clue")
+    return by_word.selectExpr(*kept, stack(["kind", "clue"], *options)).dropna(subset="clue")
 
 
 def _candidates(typed: DataFrame, loads: DataFrame, drivers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from statistics import fmean
 
 from pyspark.sql import DataFrame
 
-from haulbook.functions.aggregates import aggregate
+from haulbook.functions.aggregates import aggregate, stack
 from haulbook.plans.reports import BY_LANE
 from haulbook.sources.scratch import materialize
 
@@ -70,12 +70,12 @@ def forecast_lane_loads(loads: DataFrame, first_week: date, weeks: int = 4, min_
         f"{share(best_pace, 0)} AS share",
         *(f"{loads_in(ahead, ahead)} AS actual_{ahead}" for ahead in range(weeks)),
     )
-    coming = ", ".join(
+    coming = (
         f"DATE '{first_week}' + {7 * ahead}, actual_{ahead}, baseline, share * {network_forecast(volume, ahead)}D"
         for ahead in range(weeks)
     )
     return lanes.where(f"history >= {min_loads}").selectExpr(
-        "pick_up", "drop_off", f"stack({weeks}, {coming}) AS (week_start, actual_loads, baseline_loads, forecast_loads)"
+        "pick_up", "drop_off", stack(["week_start", "actual_loads", "baseline_loads", "forecast_loads"], *coming)
     )
 
 

@@ -1,7 +1,7 @@
 """Ranking loads for audit by how unlike their driver's other loads they are.
 
 Each trait of a load gets a probability from the driver's other loads, blended with the fleet's so that
-new drivers are judged fairly. That is turned into the share of all loads that are at least as unusual in
+new drivers are treated fairly. That is turned into the share of all loads that are at least as unusual in
 the trait, which puts traits on one scale. The score adds up their negative logarithms (Fisher's method).
 """
 
@@ -13,16 +13,19 @@ from haulbook.functions.dates import utc_date
 from haulbook.functions.labels import first_label
 from haulbook.operators.joins import Lookup, lookup_all
 from haulbook.operators.numbering import number_rows
+from haulbook.operators.sizing import spread
 from haulbook.sources.scratch import materialize
 
+# The pattern of capitals, small letters, digits and marks in a number: `AB-123` becomes `A-9`.
+_LETTER_PATTERN = "regexp_replace(regexp_replace(ticket_number, '[A-Z]+', 'A'), '[a-z]+', 'a')"
+
 TRAITS = {
-    # Steps of about 15 % in weight, and one class for weights that are not positive.
-    "weight": "coalesce(round(ln(tons) / 0.15), -999)",
+    # Weight in steps of about 15 %.
+    "weight": "sign(tons), int(round(ln(abs(tons)) / 0.15))",
     # Days from delivery to entry, in classes that double in width.
-    "timing": "sign(delay) * ceil(log2(abs(delay) + 1))",
+    "timing": "sign(delay), ceil(log2(abs(delay) + 1))",
     "lane": "lower(pick_up), lower(drop_off)",
-    # The pattern of capitals, small letters, digits and marks: `AB-123` becomes `A-9`.
-    "number": "regexp_replace(regexp_replace(regexp_replace(ticket_number, '[A-Z]+', 'A'), '[a-z]+', 'a'), '[0-9]+', '9')",
+    "number": f"regexp_replace({_LETTER_PATTERN}, '[0-9]+', '9')",
 }
 FLEET_WEIGHT = 5
 """The fleet's habits count as this many of the driver's own loads."""
@@ -30,10 +33,9 @@ FLEET_WEIGHT = 5
 
 def score_suspicious_tickets(loads: DataFrame, drivers: DataFrame) -> DataFrame:
     """Every load with a score per trait, their sum, the `main_reason`, and its `audit_rank` from 1."""
-    delayed = loads.withColumn("delay", F.datediff(utc_date("created_at"), "delivery_date"))
-    classed = delayed.selectExpr(
-        "load_id", "ticket_number", "driver_name", *(f"xxhash64({parts}) AS {name}" for name, parts in TRAITS.items())
-    )
+    delayed = spread(loads, "load_id").withColumn("delay", F.datediff(utc_date("created_at"), "delivery_date"))
+    classes = [f"xxhash64({parts}) AS {name}" for name, parts in TRAITS.items()]
+    classed = materialize(delayed.selectExpr("load_id", "ticket_number", "driver_name", *classes))
     rarity = materialize(_rarity(classed))
     scores = [f"{name}_score" for name in TRAITS]
     lookups = [

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.aggregates import aggregate
+from haulbook.functions.aggregates import aggregate, exact_sum, stack
 from haulbook.functions.labels import first_label
 from haulbook.operators.joins import Lookup, lookup, lookup_all
 from haulbook.plans.lanes import suggest_lanes
@@ -48,11 +48,11 @@ class PriceModel:
             "sites": _site_price(network, own_lane_left_out=True),
             "network": _literal(network),
         }
-        stacked = ", ".join(f"'{basis}', price - ({guess})" for basis, guess in guesses.items())
+        misses = (f"'{basis}', price - ({guess})" for basis, guess in guesses.items())
         trial = lookup_all(months, evidence, ", ".join(months.columns))
         tail = (1 - coverage) / 2
         errors = aggregate(
-            trial.selectExpr(f"stack({len(guesses)}, {stacked}) AS (basis, error)"),
+            trial.selectExpr(stack(["basis", "error"], *misses)),
             ["basis"],
             "count(error) AS lane_months",
             "expm1(approx_percentile(abs(error), 0.5)) AS median_relative_error",
@@ -116,4 +116,4 @@ def estimate_unbilled_loads(loads: DataFrame, rates: DataFrame, book: PriceBook,
 def monthly_accruals(estimates: DataFrame) -> DataFrame:
     """The estimates summed per delivery month. The range is cautious: it lets all loads err the same way."""
     amounts = "estimated_subtotal", "low_subtotal", "high_subtotal", "estimated_payout"
-    return aggregate(estimates, ["delivery_month"], "count(*) AS loads", *(f"sum({name}) AS {name}" for name in amounts))
+    return aggregate(estimates, ["delivery_month"], "count(*) AS loads", *map(exact_sum, amounts))

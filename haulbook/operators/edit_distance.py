@@ -5,6 +5,7 @@ others by a few places. So two near texts agree on everything outside some `d` s
 joined on a hash of that remainder. The number of keys per text does not depend on its length.
 """
 
+from collections.abc import Iterable
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
@@ -34,11 +35,16 @@ def near_texts(left: DataFrame, right: DataFrame, max_distance: int) -> DataFram
 
 
 def _remainders(texts: DataFrame, edits: int, length_changes: tuple[int, ...]) -> DataFrame:
-    """Hash each text without `edits` segments, for every choice of them and of how each changed length."""
+    """Hash each text without `edits` of its segments.
+
+    There is a hash for each choice of the `spoiled` segments and of how much each has `grown`. The
+    segments are cut as in a text of the `original` length, before those edits.
+    """
     segments = SEGMENTS[edits]
 
-    def choices(options) -> str:
-        return f"explode(array({', '.join(f'array({", ".join(map(str, option))})' for option in options)}))"
+    def each_of(options: Iterable[tuple[int, ...]]) -> str:
+        arrays = (f"array({', '.join(map(str, option))})" for option in options)
+        return f"explode(array({', '.join(arrays)}))"
 
     def cut(segment: str) -> str:
         return f"int(({segment}) * original DIV {segments})"
@@ -52,9 +58,9 @@ def _remainders(texts: DataFrame, edits: int, length_changes: tuple[int, ...]) -
     ]
     return (
         spread(texts.select("text").distinct(), "text", growth=50)
-        .selectExpr("text", f"{choices(product(length_changes, repeat=edits))} AS grown")
+        .selectExpr("text", f"{each_of(product(length_changes, repeat=edits))} AS grown")
         .selectExpr("*", f"bigint(length(text) - ({shifts[-1]})) AS original")
         .where("original >= 0")
-        .selectExpr("*", f"{choices(combinations(range(segments), edits))} AS spoiled")
+        .selectExpr("*", f"{each_of(combinations(range(segments), edits))} AS spoiled")
         .selectExpr("text", f"xxhash64(original, spoiled, {', '.join(kept)}) AS remainder")
     )

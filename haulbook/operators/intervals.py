@@ -40,19 +40,27 @@ def by_calendar_slot(intervals: DataFrame) -> DataFrame:
 def flatten_intervals(intervals: DataFrame, keys: Sequence[str], claim: str) -> DataFrame:
     """Cut each group's intervals into pieces that do not overlap, each with the greatest `claim` on it.
 
-    A group is cut wherever one of its intervals starts or ends, which gives at most two pieces per interval.
+    A group is cut wherever one of its intervals starts or ends, which gives at most two pieces per
+    interval. Those that start together first settle among themselves which holds which days. A piece
+    then gets at most one claim per start date, however many intervals the group has.
     """
     strongest = F.expr(f"max({claim}) AS {claim}")
-    distinct = intervals.where(HOLDS_A_DAY).groupBy(*keys, "start_date", "end_date").agg(strongest)
-    group = f"(PARTITION BY {', '.join(keys)})"
-    cut_days = f"array_union(collect_set(start_date) OVER {group}, collect_set(end_date + 1) OVER {group})"
-    covered = "sequence(array_position(cuts, start_date), array_position(cuts, end_date + 1) - 1)"
-    return (
-        distinct.selectExpr("*", f"sort_array({cut_days}) AS cuts")
-        .selectExpr(*keys, claim, "cuts", f"explode({covered}) AS piece")
-        .selectExpr(*keys, claim, "cuts[piece - 1] AS start_date", "cuts[piece] - 1 AS end_date")
+    group = f"PARTITION BY {', '.join(keys)}"
+    stronger = f"{group}, start_date ORDER BY {claim} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    settled = (
+        intervals.where(HOLDS_A_DAY)
         .groupBy(*keys, "start_date", "end_date")
         .agg(strongest)
+        .repartition(*keys)
+        .selectExpr("*", f"coalesce(max(end_date) OVER ({stronger}) + 1, start_date) AS opens", "end_date + 1 AS closes")
+        .where("opens < closes")
+    )
+    cuts = f"sort_array(array_union(collect_set(opens) OVER ({group}), collect_set(closes) OVER ({group})))"
+    return (
+        settled.selectExpr("*", f"{cuts} AS cuts")
+        .selectExpr("*", "explode(sequence(array_position(cuts, opens), array_position(cuts, closes) - 1)) AS piece")
+        .groupBy(*keys, F.expr("cuts[piece - 1] AS start_date"), F.expr("cuts[piece] - 1 AS end_date"))
+        .agg(strongest)
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from haulbook.operators.joins import lookup
 from haulbook.sources.scratch import materialize
 
-type Order = Sequence[Column | str]
+Order = Sequence[Column | str]
 
 
 def _sorted_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.aggregates import TONS_SUM, aggregate
+from haulbook.functions.aggregates import TONS_SUM, aggregate, stack
 from haulbook.functions.labels import all_labels, first_label
 from haulbook.functions.text import name_key
 from haulbook.operators.components import connected_components
@@ -79,13 +79,14 @@ def reconcile_payouts(lines: DataFrame) -> DataFrame:
         "CAST(sum(final_total) - max(final_total) AS decimal(28,2)) AS paid_again",
         "CAST(sum(off_by) AS decimal(28,2)) AS off_by",
     )
-    issues = (
+    issues = stack(
+        ["issue", "line_count", "amount"],
         "'null_payout', unpaid_lines, NULL",
         "'repeated', if(all_lines > 1, all_lines, 0), paid_again",
         "'rounding', off_lines, off_by",
     )
     return (
-        loads.selectExpr("load_id", "ticket_number", f"stack(3, {', '.join(issues)}) AS (issue, line_count, amount)")
+        loads.selectExpr("load_id", "ticket_number", issues)
         .where("line_count > 0")
         .selectExpr("load_id", "issue", "ticket_number", "line_count", "amount")
     )
@@ -117,8 +118,8 @@ def double_billing_causes(lines: DataFrame) -> DataFrame:
         "sum(final_total) - max(final_total) AS paid_again",
         *(f"{end}({source}) AS {end}_{source}" for source in REPEATING_ROWS.values() for end in ("min", "max")),
     ).where("extra_lines > 0")
-    causes = ", ".join(f"'{cause}', min_{source}, max_{source}" for cause, source in REPEATING_ROWS.items())
-    clashes = loads.selectExpr("*", f"stack({len(REPEATING_ROWS)}, {causes}) AS (cause, first_id, last_id)")
+    causes = (f"'{cause}', min_{source}, max_{source}" for cause, source in REPEATING_ROWS.items())
+    clashes = loads.selectExpr("*", stack(["cause", "first_id", "last_id"], *causes))
     return aggregate(
         clashes.where("first_id < last_id"),
         ["cause", "first_id", "last_id"],

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.aggregates import aggregate
+from haulbook.functions.aggregates import aggregate, stack
 from haulbook.functions.dates import utc_date
 from haulbook.operators.joins import lookup
 from haulbook.sources.schemas import DRIVERS, LOADS, REQUIRED_TICKET_FIELDS, TICKET_FIELDS, TableSpec
@@ -34,10 +34,10 @@ def choice_tests(spec: TableSpec) -> dict[str, str]:
 def _cells(rows: DataFrame, spec: TableSpec, tests: Mapping[str, str], reason: str) -> DataFrame:
     """One violation for each cell that meets its column's condition."""
     tests = tests or {spec.id_column: "false"}
-    cells = ", ".join(f"'{name}', string({name}), {test}" for name, test in tests.items())
+    cells = (f"'{name}', string({name}), {test}" for name, test in tests.items())
     return (
         rows.where(" OR ".join(tests.values()))
-        .selectExpr(f"{spec.id_column} AS row_id", f"stack({len(tests)}, {cells}) AS (column_name, value, hit)")
+        .selectExpr(f"{spec.id_column} AS row_id", stack(["column_name", "value", "hit"], *cells))
         .where("hit")
         .selectExpr(f"'{spec.name}' AS table_name", "row_id", "column_name", "value", f"'{reason}' AS reason")
     )
@@ -83,8 +83,7 @@ def constraint_report(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
         rules = {"null": spec.required, "not_allowed": spec.choices, "repeated": spec.unique}
         rules["unregistered"] = ["driver_name"] if spec is LOADS else []
         listed = [f"'{spec.name}', '{name}', '{reason}'" for reason, names in rules.items() for name in names]
-        stacked = f"stack({len(listed)}, {', '.join(listed)}) AS ({', '.join(constraint)})"
-        declared.append(rows.selectExpr("count(*) AS table_rows").selectExpr("table_rows", stacked))
+        declared.append(rows.selectExpr("count(*) AS table_rows").selectExpr("table_rows", stack(constraint, *listed)))
     return aggregate(
         reduce(DataFrame.union, declared).unionByName(reduce(DataFrame.union, found), allowMissingColumns=True),
         constraint,
@@ -118,8 +117,8 @@ def feed_completeness(tickets: DataFrame) -> DataFrame:
         ]
         stacked.append(f"'{name}', {required}, tickets, {name}_nulls, {name}_empties, {name}_first")
     daily = aggregate(tickets, [utc_date("submitted_at").alias("submitted_on")], "count(*) AS tickets", *measures)
-    profile = "(column_name, required, tickets, null_rows, empty_rows, first_violation)"
-    return daily.selectExpr("submitted_on", f"stack({len(stacked)}, {', '.join(stacked)}) AS {profile}")
+    profile = ["column_name", "required", "tickets", "null_rows", "empty_rows", "first_violation"]
+    return daily.selectExpr("submitted_on", stack(profile, *stacked))
 
 
 def clashing_ticket_numbers(loads: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -161,7 +161,10 @@ def check_load_corrections(corrections: DataFrame, loads: DataFrame, drivers: Da
     named = corrections.select("load_id").distinct()
     found = lookup(loads.select("load_id"), named, ["load_id"], "left_semi").selectExpr("*", "true AS has_load")
     registered = drivers.selectExpr("driver_name", "true AS has_driver").distinct()
-    faults = {"unknown_load": "has_load IS NULL", "unregistered_driver": "driver_name IS NOT NULL AND has_driver IS NULL"}
+    faults = {
+        "unknown_load": "has_load IS NULL",
+        "unregistered_driver": "driver_name IS NOT NULL AND has_driver IS NULL",
+    }
     joined = lookup_all(corrections, [Lookup(found, ["load_id"]), Lookup(registered, ["driver_name"])], "correction_id")
     return joined.withColumn("reason", first_label(faults)).drop("has_load", "has_driver")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.aggregates import TONS_SUM, aggregate
+from haulbook.functions.aggregates import TONS_SUM, aggregate, stack
 from haulbook.operators.components import connected_components
 from haulbook.operators.edit_distance import near_texts
 from haulbook.operators.joins import lookup
@@ -56,7 +56,7 @@ def haul_regions(loads: DataFrame) -> DataFrame:
     components = connected_components(lanes.select(*SITES)).toDF("site", "component")
 
     # A lane's traffic is counted at its pick-up only, so that a region counts it once.
-    ends = lanes.selectExpr("stack(2, pick_up, loads, tons, drop_off, NULL, NULL) AS (site, loads, tons)")
+    ends = lanes.selectExpr(stack(["site", "loads", "tons"], "pick_up, loads, tons", "drop_off, NULL, NULL"))
     sites = aggregate(ends, ["site"], "sum(loads) AS loads", TONS_SUM)
     members = materialize(lookup(sites, components, ["site"]).withColumn("component", F.coalesce("component", "site")))
     regions = aggregate(

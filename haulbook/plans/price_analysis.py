@@ -1,7 +1,6 @@
 """Explaining prices: which rows produced a line, which rates matter, and what a change costs."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from haulbook.functions.aggregates import aggregate
 from haulbook.operators.intervals import calendar_slot, covered_runs

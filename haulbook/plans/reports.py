@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.aggregates import AMOUNT_SUMS, AMOUNTS, TONS_SUM, aggregate
+from haulbook.functions.aggregates import AMOUNT_SUMS, AMOUNTS, TONS_SUM, aggregate, stack
 from haulbook.functions.dates import utc_date
 from haulbook.operators.numbering import rank_rows
 from haulbook.operators.quantiles import cumulate, lower_quantile
@@ -48,26 +48,26 @@ def action_rows(lines: DataFrame) -> DataFrame:
 
 def scorecards(lines: DataFrame) -> DataFrame:
     """The executive counters, as one row."""
-    return aggregate(lines, [], "count(*) AS loads", "count(DISTINCT load_id) AS distinct_loads", TONS_SUM, *AMOUNT_SUMS)
+    counts = "count(*) AS loads", "count(DISTINCT load_id) AS distinct_loads"
+    return aggregate(lines, [], *counts, TONS_SUM, *AMOUNT_SUMS)
 
 
 def panel_totals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """All three panels from one pass over the lines. The scorecard is summed from the months."""
-    measures = ["tons", *AMOUNTS]
-    keys = f"({', '.join(PANEL_KEYS)})"
-    month_and_route = "'month', trunc(delivery_date, 'month'), NULL, NULL, 'route', NULL, lower(pick_up), lower(drop_off)"
-    detailed = aggregate(
-        lines.selectExpr(*per, *measures, f"stack(2, {month_and_route}) AS {keys}"), [*per, *PANEL_KEYS], *TOTALS
-    )
-    with_scorecard = f"{', '.join(PANEL_KEYS)}, if(panel = 'month', 'scorecard', NULL), NULL, NULL, NULL"
-    stacked = detailed.selectExpr(*per, "loads", *measures, f"stack(2, {with_scorecard}) AS {keys}")
-    return aggregate(stacked.where("panel IS NOT NULL"), [*per, *PANEL_KEYS], *ROLLED_UP_TOTALS)
+    keys, measures = [*per, *PANEL_KEYS], ["tons", *AMOUNTS]
+    month = "'month', trunc(delivery_date, 'month'), NULL, NULL"
+    route = "'route', NULL, lower(pick_up), lower(drop_off)"
+    detailed = aggregate(lines.selectExpr(*per, *measures, stack(PANEL_KEYS, month, route)), keys, *TOTALS)
+
+    itself, scorecard = ", ".join(PANEL_KEYS), "if(panel = 'month', 'scorecard', NULL), NULL, NULL, NULL"
+    stacked = detailed.selectExpr(*per, "loads", *measures, stack(PANEL_KEYS, itself, scorecard))
+    return aggregate(stacked.where("panel IS NOT NULL"), keys, *ROLLED_UP_TOTALS)
 
 
 def _also_overall(by_company: DataFrame) -> DataFrame:
     """Repeat each row without its company, and tell the two apart by `all_companies`."""
     others = [name for name in by_company.columns if name != "company_name"]
-    return by_company.selectExpr("stack(2, false, company_name, true, NULL) AS (all_companies, company_name)", *others)
+    return by_company.selectExpr(stack(["all_companies", "company_name"], "false, company_name", "true, NULL"), *others)
 
 
 def dashboard_panels(lines: DataFrame) -> DataFrame:
@@ -161,10 +161,13 @@ def revenue_pools(lines: DataFrame) -> DataFrame:
 
 def profit_margin(lines: DataFrame) -> DataFrame:
     """The dispatch fee as a share of subtotal plus surcharge, by company, material and month."""
-    groups = "'company', company_name, 'material', lower(material), 'month', date_format(delivery_date, 'yyyy-MM')"
-    charged = lines.where("dispatch_fee_total IS NOT NULL").selectExpr(
-        f"stack(3, {groups}) AS (dimension, dimension_value)", "dispatch_fee_total", "subtotal", "fsc_amount"
+    groups = stack(
+        ["dimension", "dimension_value"],
+        "'company', company_name",
+        "'material', lower(material)",
+        "'month', date_format(delivery_date, 'yyyy-MM')",
     )
+    charged = lines.where("dispatch_fee_total IS NOT NULL").selectExpr("*", groups)
     return aggregate(
         charged,
         ["dimension", "dimension_value"],

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.aggregates import aggregate, exact_sum
+from haulbook.functions.aggregates import aggregate, exact_sum, stack
 from haulbook.functions.dates import period_label
 from haulbook.functions.parsing import parse_iso_date
 from haulbook.operators.joins import lookup
@@ -96,21 +96,23 @@ def answer_requests(requests: DataFrame, lines: DataFrame, truck_prefix: str = T
 def stale_statements(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """The windowed requests whose statement gained lines afterwards. `lines` must have `created_at`.
 
-    Each day's entries and the requests that cover the day are laid on one time line, latest first.
-    A running total then gives every request what was entered after it.
+    Each day's late entries and the requests that cover the day are laid on one time line, latest
+    first. A running total then gives every request what was entered after it.
     """
     entries = materialize(
         lines.dropna(subset=["statement_recipient", "statement_date"]).selectExpr(
             "statement_recipient AS recipient", "statement_date", "created_at AS moment", "load_id", "final_total"
         )
-    ).withColumn("entry", F.lit(1))
+    )
     days = aggregate(entries, DAY, "count(*) AS day_lines", "max(moment) AS last_entry")
     windowed = check_requests(requests).where("NOT bad_dates AND first_day IS NOT NULL")
     asked = lookup(windowed, days, ["recipient"], "inner", spread_by="request_id", where=_IN_WINDOW).selectExpr(
         *DAY, "requested_at AS moment", "request_id", "day_lines", "last_entry"
     )
+    first_asked = aggregate(asked, DAY, "min(moment) AS _first_asked")
+    late = lookup(entries, first_asked, DAY, "left_semi", spread_by="load_id", where="moment > _first_asked")
     time_line = running_totals(
-        entries.where("moment IS NOT NULL").unionByName(asked, allowMissingColumns=True),
+        late.selectExpr("*", "1 AS entry").unionByName(asked, allowMissingColumns=True),
         DAY,
         [F.desc("moment"), F.desc_nulls_last("request_id"), "load_id"],
         {"late_lines": "entry", "late_payout": "final_total"},
@@ -132,10 +134,11 @@ def statement_coverage(requests: DataFrame, lines: DataFrame) -> DataFrame:
     null date, which sorts first, so it also covers lines without a statement date.
     """
     windows = check_requests(requests).where("NOT bad_dates AND (first_day > last_day) IS NOT TRUE")
+    edges = stack(["statement_date", "step"], "first_day, 1", "last_day + 1, -1")
     steps = (
         windows.select(*WINDOW)
         .distinct()
-        .selectExpr("recipient AS statement_recipient", "stack(2, first_day, 1, last_day + 1, -1) AS (statement_date, step)")
+        .selectExpr("recipient AS statement_recipient", edges)
         .where("step = 1 OR statement_date IS NOT NULL")
     )
     paid = lines.where("statement_recipient IS NOT NULL").select("statement_recipient", "statement_date", "final_total")

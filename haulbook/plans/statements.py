@@ -33,7 +33,7 @@ LINE_COLUMNS = {
 }
 """A statement line as it is printed."""
 
-type Bound = date | str | None
+Bound = date | str | None
 
 
 def within_window(rows: DataFrame, start: Bound, end: Bound, date_column: str = "statement_date") -> DataFrame:

@@ -1,14 +1,15 @@
 """Queries that price the ledger and explain the prices."""
 
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.aggregates import aggregate
-from haulbook.jobs.intake import ingest_feed
+from haulbook.jobs.intake import Intake
 from haulbook.jobs.statements_view import StatementsView
 from haulbook.plans import edits, price_analysis
-from haulbook.plans.pricing import PriceBook, ledger_and_book, read_statements
+from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, ledger_and_book, read_statements
 from haulbook.sources.database import Database, read_tables
 from haulbook.sources.schemas import (
     DRIVER_EDITS,
@@ -30,18 +31,20 @@ _MONTHLY_PAYOUTS = """
 """
 
 
-def statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def statements(spark: SparkSession, data_dir: str, exempt_companies: Sequence[str] = HOUSE_COMPANIES) -> DataFrame:
     """Every load priced from the rate, fuel surcharge and dispatch fee of its delivery date, and who is paid."""
-    return read_statements(Database(spark, data_dir))
+    return read_statements(Database(spark, data_dir), exempt_companies)
 
 
 def publish_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly lines and payouts as the published SQL view shows them before and after booking the typed tickets."""
     source = Database(spark, data_dir)
     database = source.sandbox()
+    # Intake gets a registry of its own, so that only the ledger changes under the view.
+    intake = Intake(source.sandbox().stored(DRIVERS), database.stored(LOADS), database.quarantine(RAW_TICKETS))
     with closing(StatementsView(database)) as view:
         before = materialize(view.sql(_MONTHLY_PAYOUTS, view=view.name, is_after=False))
-        ingest_feed(database, RAW_TICKETS, source.location(RAW_TICKETS))
+        intake.admit(source.read(RAW_TICKETS))
         after = view.sql(_MONTHLY_PAYOUTS, view=view.name, is_after=True)
     return aggregate(
         before.union(after),

@@ -5,7 +5,8 @@ WITH cells AS (
         FROM raw_tickets
     ) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (ingest_seq, submitted_on))))
 ), marked AS (
-    SELECT *, column_name IN ('delivery_date', 'truck_number', 'ticket_number', 'pick_up', 'drop_off', 'tons') AS required
+    SELECT *,
+           column_name IN ('delivery_date', 'truck_number', 'ticket_number', 'pick_up', 'drop_off', 'tons') AS required
     FROM cells
 )
 SELECT submitted_on, column_name, required, count(*) AS tickets,

@@ -1,6 +1,7 @@
 WITH fixes AS (
     SELECT load_id, count(*) AS corrections,
-           arg_max(COLUMNS(['company_name', 'driver_name', 'pick_up', 'drop_off', 'tons', 'statement_date']), correction_id)
+           arg_max(COLUMNS(['company_name', 'driver_name', 'pick_up', 'drop_off', 'tons', 'statement_date']),
+                   correction_id)
     FROM load_corrections
     WHERE driver_name IS NULL OR driver_name IN (SELECT driver_name FROM drivers)
     GROUP BY load_id

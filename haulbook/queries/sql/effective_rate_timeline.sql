@@ -5,7 +5,8 @@ WITH lane_rates AS (
     SELECT DISTINCT rivals, unnest([start_date - 1, start_date, end_date, end_date + 1]) AS day FROM lane_rates
 ), winners AS (
     SELECT days.rivals, day, arg_max(rate_id, (start_date, rate_id)) AS rate_id
-    FROM days LEFT JOIN lane_rates ON days.rivals IS NOT DISTINCT FROM lane_rates.rivals AND day BETWEEN start_date AND end_date
+    FROM days
+    LEFT JOIN lane_rates ON days.rivals IS NOT DISTINCT FROM lane_rates.rivals AND day BETWEEN start_date AND end_date
     GROUP BY ALL
 ), runs AS (
     SELECT *, row_number() OVER (PARTITION BY rivals ORDER BY day)

@@ -1,6 +1,7 @@
 -- uses: statements
 WITH priced AS (
-    SELECT load_id, count(*) AS line_count, count(final_total) AS paid, sum(tons) AS line_tons FROM statements GROUP BY ALL
+    SELECT load_id, count(*) AS line_count, count(final_total) AS paid, sum(tons) AS line_tons
+    FROM statements GROUP BY ALL
 )
 SELECT date_trunc('month', delivery_date)::DATE AS delivery_month, count(*) AS ledger_loads,
        count(*) FILTER (line_count IS NULL) AS dropped_loads, count(*) FILTER (paid = 0) AS held_loads,

@@ -10,7 +10,8 @@ WITH best AS (
     SELECT load_id, driver_id, statement_type
     FROM loads JOIN drivers ON lower(drivers.driver_name) = lower(loads.driver_name)
 ), fuel AS (
-    SELECT load_id, id AS fsc_id, fsc_percentage FROM loads JOIN fsc_rates ON delivery_date BETWEEN start_date AND end_date
+    SELECT load_id, id AS fsc_id, fsc_percentage
+    FROM loads JOIN fsc_rates ON delivery_date BETWEEN start_date AND end_date
 ), fees AS (
     SELECT load_id, id, fee_percentage, dispatch_rates.driver_name = loads.driver_name AS personal
     FROM loads JOIN dispatch_rates USING (company_name)

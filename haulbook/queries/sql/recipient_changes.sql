@@ -1,8 +1,10 @@
 -- uses: priced_lines, rerouted_lines
 WITH old AS (
-    SELECT statement_recipient AS payee, count(*) AS line_count, sum(final_total) AS payout FROM priced_lines GROUP BY 1
+    SELECT statement_recipient AS payee, count(*) AS line_count, sum(final_total) AS payout
+    FROM priced_lines GROUP BY 1
 ), new AS (
-    SELECT statement_recipient AS payee, count(*) AS line_count, sum(final_total) AS payout FROM rerouted_lines GROUP BY 1
+    SELECT statement_recipient AS payee, count(*) AS line_count, sum(final_total) AS payout
+    FROM rerouted_lines GROUP BY 1
 )
 SELECT coalesce(old.payee, new.payee) AS statement_recipient,
        coalesce(old.line_count, 0) AS lines_before, coalesce(new.line_count, 0) AS lines_after,

@@ -20,8 +20,8 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def children(self) -> list[str]:
-        return sorted(entry.getPath().toString() for entry in self._fs.listStatus(self._path)) if self.exists() else []
+    def child_names(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

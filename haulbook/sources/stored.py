@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import lookup
-from haulbook.operators.sizing import fits_broadcast
+from haulbook.operators.sizing import fits_broadcast, spread
 from haulbook.sources.paths import SharedPath
 from haulbook.sources.schemas import TableSpec
 
-type Progress = Mapping[str, int]
+Progress = Mapping[str, int]
 
 _watchers: dict[Hashable, tuple[Collection[str], Callable[[], None]]] = {}
 
@@ -41,17 +41,21 @@ class Version:
 class StoredTable:
     """A table at `location`, as of when it was opened or last written through this object.
 
-    Without a `spec` the table takes the schema of the rows written to it. `folder_by` is a SQL
-    expression whose values get folders of their own, so that one value can be read alone.
+    Without a `spec` the table takes the schema of the rows written to it. `partition_by` is a name
+    and a SQL expression whose values get folders of their own, so that one value can be read alone.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, spec: TableSpec | None = None, folder_by: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        spec: TableSpec | None = None,
+        partition_by: tuple[str, str] | None = None,
     ):
         self.spark = spark
         self.location = SharedPath(spark, location).uri
         self.spec = spec
-        self.folder_by = folder_by
+        self.partition_by = partition_by
         self.version = Version()
         self.refresh()
 
@@ -81,17 +85,18 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._scan(self.version.paths)
 
-    def read_folder(self, value: str) -> DataFrame:
-        """Read only the files of one `folder_by` value."""
-        return self._scan([path for path in self._files() if path.split("/")[-2] == f"folder={value}"])
+    def read_partition(self, value: str) -> DataFrame:
+        """Read only the files of one `partition_by` value."""
+        name, _ = self.partition_by
+        return self._scan([path for path in self._files() if path.split("/")[-2] == f"{name}={value}"])
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and failed writes, for a retention policy to clear away."""
-        folders = SharedPath(self.spark, f"{self.location}/data").children()
+        data = f"{self.location}/data"
         in_use = {part for path in self.version.paths for part in path.split("/")}
-        names = {folder: folder.rsplit("/", 1)[1] for folder in folders}
+        unused = set(SharedPath(self.spark, data).child_names()) - in_use
         # A folder with a higher number than this version's may be a write in progress.
-        return [folder for folder, name in names.items() if name not in in_use and int(name[:10]) <= self.version.number]
+        return [f"{data}/{name}" for name in sorted(unused) if name < f"{self.version.number + 1:010d}"]
 
     def start_from(self, paths: Sequence[str], progress: Progress | None = None) -> None:
         """Begin as a copy of existing Parquet data, sharing its files. Does nothing once begun."""
@@ -117,7 +122,7 @@ class StoredTable:
         """Pass the rows of the files that hold any of `keys` through `change`; keep the other files."""
         current = self.read()
         if fits_broadcast(current) or not self.version.paths:
-            self.replace(change(current), progress)
+            self.replace(change(spread(current, keys.columns[0])), progress)
             return
         placed = current.select(*keys.columns, "_metadata.file_path")
         hits = lookup(placed, keys, keys.columns, "left_semi", null_safe=True)
@@ -153,9 +158,10 @@ class StoredTable:
         if self.spec:
             rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.spec.columns.items()))
         folder = self._new_folder()
-        if self.folder_by:
-            filed = rows.withColumn("folder", F.expr(self.folder_by)).hint("rebalance", "folder")
-            filed.write.partitionBy("folder").parquet(folder)
+        if self.partition_by:
+            name, value = self.partition_by
+            # Rebalancing splits a large partition over several tasks, where repartitioning would not.
+            rows.withColumn(name, F.expr(value)).hint("rebalance", name).write.partitionBy(name).parquet(folder)
         else:
             rows.write.parquet(folder)
         self._commit([*kept, folder], ", ".join(map(" ".join, rows.dtypes)), progress)

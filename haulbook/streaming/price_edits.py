@@ -25,8 +25,13 @@ APPLIED_EDITS = TableSpec("applied_price_edits", {"edit_id": "bigint", "price_ta
 """The edits that have decided a row, deletes included, so that an older edit cannot undo them."""
 
 
-def stream_price_edits(edits: DataFrame, checkpoint: str, database: Database, every: str | None = None) -> StreamingQuery:
-    """Merge each batch of edits into the database's price tables. Merging a batch twice changes nothing."""
+def stream_price_edits(
+    edits: DataFrame, checkpoint: str, database: Database, every: str | None = None
+) -> StreamingQuery:
+    """Merge each batch of edits into the database's price tables. Merging a batch twice changes nothing.
+
+    Give a database's edits either to this stream or to `merge_price_edits`: each keeps its own record of them.
+    """
     database.open(APPLIED_EDITS).start_from([])
 
     def handle(batch: MicroBatch) -> None:

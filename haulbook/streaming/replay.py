@@ -10,7 +10,7 @@ from haulbook.sources.schemas import TableSpec
 from haulbook.sources.scratch import scratch_folder
 from haulbook.streaming.batches import read_inbox
 
-type StreamStarter = Callable[[DataFrame, str], StreamingQuery]
+StreamStarter = Callable[[DataFrame, str], StreamingQuery]
 
 
 def replay(rows: DataFrame, spec: TableSpec, start: StreamStarter, batches: int = 3) -> None:

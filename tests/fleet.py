@@ -84,12 +84,13 @@ def correction(correction_id: int, load_id: int, **values) -> dict:
     return {"correction_id": correction_id, "corrected_at": "2025-06-01", "load_id": load_id, **values}
 
 
+UNMATCHED_NAMES = {"raw_driver_name": "kim", "raw_company_name": "ridge"}
 LOAD_ROWS = [
     load(1, 1, "2025-03-31", "2025-04-06", "quarry a > PLANT 1", "20.30"),
     load(2, 2, "2025-03-01", "2025-03-02", "Quarry A > Plant 1", "22.00"),
     load(3, 3, "2025-03-10", "2025-03-16", "Quarry A > Plant 1", "25.00"),
     load(4, 4, "2025-03-10", "2025-03-16", "Quarry A > Plant 1", "18.00"),
-    load(5, 0, "2025-03-10", "2025-03-16", "Quarry A > Plant 1", "10.00", raw_driver_name="kim", raw_company_name="ridge"),
+    load(5, 0, "2025-03-10", "2025-03-16", "Quarry A > Plant 1", "10.00", **UNMATCHED_NAMES),
     load(6, 1, "2025-03-12", "2025-03-16", "Quarry B > Plant 1", "24.00"),
     load(7, 1, "2025-04-01", "2025-04-06", "Quarry A > Plant 1", "20.00"),
     load(8, 1, "2025-03-12", "2025-03-16", "Quarry B > Plant 2", "20.00"),

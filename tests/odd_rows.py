@@ -7,7 +7,8 @@ BASE = 7_000_000_000_000
 """Above every id that the sample tables' own rows have."""
 
 FIRM = ' Odd/Ends, "24:7"\n'
-AWKWARD_TEXTS = ["", " ", " a ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\r", "#a", "\\N", "null", "007", "🚚é"]
+AWKWARD_TEXTS = ["", " ", " a ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\r"]
+AWKWARD_TEXTS += ["#a", "\\N", "null", "007", "🚚é"]
 
 _DRIVERS = [
     (BASE + 1, FIRM, "Søren Weiß", "01", None, "individual"),
@@ -30,6 +31,7 @@ _RATES = [
     (BASE + 8, "", "", None, "1.00", "per_ton", True, "2025-01-01", "2025-01-31"),
     (BASE + 9, "", "", None, "1.00", "per_ton", True, "2025-02-01", "2025-02-28"),
 ]
+_SURCHARGES = [(BASE + 1, "-3.33", "1900-01-01", "2024-12-31"), (BASE + 2, "999.99", "2025-05-12", "2025-05-12")]
 _FEES = [
     (BASE + 1, FIRM, None, "7.25", *OPEN),
     (BASE + 2, FIRM, None, "999.99", "2025-05-01", "2025-05-15"),
@@ -136,7 +138,7 @@ _PRICE_EDITS = [
 ODD_ROWS = {
     schemas.DRIVERS: _DRIVERS,
     schemas.RATES: _RATES,
-    schemas.FSC_RATES: [(BASE + 1, "-3.33", "1900-01-01", "2024-12-31"), (BASE + 2, "999.99", "2025-05-12", "2025-05-12")],
+    schemas.FSC_RATES: _SURCHARGES,
     schemas.DISPATCH_RATES: _FEES,
     schemas.LOADS: _LOADS,
     schemas.RAW_TICKETS: _TICKETS,

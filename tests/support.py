@@ -19,7 +19,7 @@ from haulbook.sources.paths import SharedPath
 from haulbook.sources.schemas import TableSpec
 from haulbook.streaming.batches import read_inbox
 
-type Rows = Iterable[Sequence | Mapping]
+Rows = Iterable[Sequence | Mapping]
 
 _TYPES = {
     "bigint": (pa.int64(), int),

@@ -30,13 +30,15 @@ def test_driver_matches_are_accurate_without_seeing_their_labels(spark, data_dir
     assert all(row.confidence is None if row.predicted_driver_id is None else 0 <= row.confidence <= 1 for row in rows)
 
     loads, drivers, corrections = read_tables(spark, data_dir, LOADS, DRIVERS, LOAD_CORRECTIONS)
-    blind = driver_matches.learn_driver_matches(loads, drivers, corrections.join(found, "load_id", "left_anti"), NEW_YEAR)
+    earlier_decisions = corrections.join(found, "load_id", "left_anti")
+    blind = driver_matches.learn_driver_matches(loads, drivers, earlier_decisions, NEW_YEAR)
     assert rows_of(blind, "load_id", "predicted_driver_id") == rows_of(found, "load_id", "predicted_driver_id")
 
 
 def test_driver_matches_without_any_decision_to_learn_from(spark):
     def queued(load_id, name, company):
-        return fleet.load(load_id, 0, "2026-02-01", None, "X > Y", "1.00", raw_driver_name=name, raw_company_name=company)
+        typed = {"raw_driver_name": name, "raw_company_name": company}
+        return fleet.load(load_id, 0, "2026-02-01", None, "X > Y", "1.00", **typed)
 
     loads = frame(spark, LOADS, [*fleet.LOAD_ROWS, queued(11, "Diaz, Rene", "delta"), queued(12, None, "")])
     tables = frame(spark, DRIVERS, fleet.DRIVER_ROWS), frame(spark, LOAD_CORRECTIONS, [])
@@ -107,7 +109,7 @@ def test_unbilled_ranges_cover_lanes_whose_rates_are_hidden(spark, data_dir):
 
 
 def test_a_misspelled_lane_is_estimated_from_the_lane_it_means(spark, database):
-    trips = [("Quarry B > Plant 2", "10.00"), ("Quarry B > Plant2", "20.00"), ("Quarry B > Harbour", "-2.00"), ("X > Y", "0")]
+    trips = [("Quarry B > Plant 2", "10"), ("Quarry B > Plant2", "20"), ("Quarry B > Harbour", "-2"), ("X > Y", "0")]
     loads = frame(spark, LOADS, [fleet.load(n, 1, "2025-05-05", None, *trip) for n, trip in enumerate(trips)])
     rates = database.read(RATES)
     model = unbilled.PriceModel.fit(loads, rates)
@@ -124,7 +126,7 @@ def test_a_misspelled_lane_is_estimated_from_the_lane_it_means(spark, database):
 def test_planted_oddities_rank_first_with_their_reason(spark):
     def routine(n: int) -> dict:
         day, driver = date(2025, 1, 1) + timedelta(n), 1 + n % 3
-        return fleet.load(n, driver, str(day), None, f"Pit {driver} > Yard", f"{10 * driver}.00", created_at=f"{day} 18:00")
+        return fleet.load(n, driver, str(day), None, f"Pit {driver} > Yard", f"{10 * driver}.00", created_at=day)
 
     # Another driver's usual weight and lane are unusual for this one.
     planted = {

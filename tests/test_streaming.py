@@ -20,7 +20,8 @@ def output(tmp_path) -> str:
 def test_ingest_remembers_numbers_across_batches(spark, database, tmp_path):
     inbox = Inbox(spark, tmp_path, RAW_TICKETS, intake.stream_ingest, database=database)
     inbox.deliver(ticket(1, "N1"), ticket(2, "N2", tons=None))
-    inbox.deliver(ticket(3, "N1", delivery_date="2030-01-01"), ticket(4, "N2", delivery_date="2001-01-01"), ticket(5, None))
+    redated, very_late = ticket(3, "N1", delivery_date="2030-01-01"), ticket(4, "N2", delivery_date="2001-01-01")
+    inbox.deliver(redated, very_late, ticket(5, None))
     inbox.replay_last_batch()
     gained = database.stored(LOADS).read().where("load_id > 10")
     assert rows_of(gained, "ticket_number", "ingest_seq") == [("N1", 1), ("N2", 4)]
@@ -51,7 +52,8 @@ def test_balances_catch_up_after_a_stop_behind_the_ledger(spark, database, tmp_p
     assert database.read(LOADS).count() == 12
 
     inbox.restart()
-    balances = rows_of(StoredTable(spark, output).read(), "statement_recipient", "tickets", "final_total", "last_delivery")
+    stored = StoredTable(spark, output).read()
+    balances = rows_of(stored, "statement_recipient", "tickets", "final_total", "last_delivery")
     assert balances == [(RIDGE, 2, "511.30", "2025-03-21")]
     assert database.read(LOADS).count() == 12
 
@@ -80,12 +82,14 @@ def test_late_price_edits_neither_overwrite_nor_revive(spark, database, tmp_path
     inbox.replay_last_batch()
 
     index = price_edits.live_prices(database).where("price_table = 'fsc_rates'")
-    assert rows_of(index, "row_id", "new_edit_id", "amount") == [(2, None, "11.00"), (3, None, "13.00"), (None, 3, "3.00")]
+    periods = rows_of(index, "row_id", "new_edit_id", "amount")
+    assert periods == [(2, None, "11.00"), (3, None, "13.00"), (None, 3, "3.00")]
     assert rows_of(database.quarantine(PRICE_EDITS).read(), "edit_id", "problem") == [(4, "amount")]
 
 
 def test_feed_health_counts_late_rows_in_their_own_hour(spark, database, tmp_path, output):
-    inbox = Inbox(spark, tmp_path, RAW_TICKETS, monitoring.stream_feed_health, drivers=database.read(DRIVERS), output=output)
+    drivers = database.read(DRIVERS)
+    inbox = Inbox(spark, tmp_path, RAW_TICKETS, monitoring.stream_feed_health, drivers=drivers, output=output)
     inbox.deliver(ticket(1, "A", submitted_at="2025-03-27 23:59"), ticket(2, "B", submitted_at="2025-03-28 00:00"))
     inbox.deliver(ticket(3, None, submitted_at="2025-03-27 23:00", driver_name="nobody"), ticket(4, "D"))
     inbox.replay_last_batch()

@@ -1,12 +1,13 @@
 """The priced ledger as a SQL view that follows its tables."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from haulbook.plans.pricing import HOUSE_COMPANIES, read_statements
+from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, statements
 from haulbook.sources.database import Database
-from haulbook.sources.schemas import BILLING_TABLES
+from haulbook.sources.schemas import DRIVERS, LOADS, PRICE_TABLES
 from haulbook.sources.stored import unwatch, watch
 
 
@@ -22,9 +23,11 @@ class StatementsView:
         self.database = database
         self.name = name
         self.exempt_companies = exempt_companies
-        self._tables = [database.stored(spec) for spec in BILLING_TABLES]
+        self._ledger = database.stored(LOADS)
+        self._book_tables = [database.stored(spec) for spec in (DRIVERS, *PRICE_TABLES)]
+        self._book = self._read_book()
         self._bind()
-        watch((database.spark, name), self._tables, self._follow)
+        watch((database.spark, name), [self._ledger, *self._book_tables], self._follow)
 
     def sql(self, text: str, **parameters: object) -> DataFrame:
         """Answer SQL over the view. Values are bound to `:name` markers and never pasted into the text."""
@@ -36,9 +39,16 @@ class StatementsView:
         self.database.spark.catalog.dropTempView(self.name)
 
     def _follow(self) -> None:
-        moved = [table.refresh() for table in self._tables]
-        if any(moved):
+        repriced = [table for table in self._book_tables if table.refresh()]
+        if repriced:
+            self._book = self._read_book()
+        if self._ledger.refresh() or repriced:
             self._bind()
 
+    def _read_book(self) -> PriceBook:
+        """A book that does not count keys: following a commit must not scan the ledger, and clients filter it."""
+        book = PriceBook.of(*(table.read() for table in self._book_tables), self.exempt_companies)
+        return replace(book.materialized(), counts_keys=False)
+
     def _bind(self) -> None:
-        read_statements(self.database, self.exempt_companies).createOrReplaceTempView(self.name)
+        statements(self._ledger.read(), self._book).createOrReplaceTempView(self.name)

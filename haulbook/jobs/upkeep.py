@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from haulbook.operators.sizing import reusable
 from haulbook.plans import edits as rules
 from haulbook.plans.review import rematch_queue
 from haulbook.session import side_by_side
@@ -64,7 +65,7 @@ def apply_load_corrections(database: Database, corrections: DataFrame) -> DataFr
     ledger = database.stored(LOADS)
     checked = materialize(rules.check_load_corrections(corrections, ledger.read(), database.read(DRIVERS)))
     quarantine_edits(database, LOAD_CORRECTIONS, checked, verdict="reason")
-    changes = rules.net_corrections(checked)
+    changes = reusable(rules.net_corrections(checked))
     _update_ledger(ledger, changes)
     return changes.select("load_id", "corrections")
 

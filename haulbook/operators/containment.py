@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import lookup
-from haulbook.operators.sizing import spread
+from haulbook.operators.sizing import reusable, spread
 
 ANCHOR_WIDTHS = (0, 1, 2, 4, 8, 12, 16)
 """Texts are indexed by their pieces of these widths. The empty piece serves the empty fragment."""
 
+PIECES_PER_ROW = 100
+"""Roughly, for names. It decides only how far a small input is spread."""
+
 
 def containment_join(fragments: DataFrame, texts: DataFrame, inside: Mapping[str, str], text_id: str) -> DataFrame:
     """Pair rows for which every `fragment column: text column` of `inside` is a containment.
@@ -20,36 +23,32 @@ def containment_join(fragments: DataFrame, texts: DataFrame, inside: Mapping[str
     its columns is rarest in `texts`, so a value that a third of them share is only searched when the
     row offers nothing better.
     """
-    index = _pieces(spread(texts, text_id, growth=100), inside.values())
-    offers = _anchors(fragments, inside)
-
-    wanted = lookup(
-        index.select("anchor", text_id),
-        offers.select("anchor").distinct(),
-        ["anchor"],
-        "left_semi",
-        spread_by=text_id,
-        growth=len(inside),
-    )
-    counts = wanted.groupBy("anchor").agg(F.expr("count(*) AS texts_with_anchor"))
+    offers = _anchors(reusable(fragments), inside)
+    # The index is many times larger than the texts, so it holds only ids until it is cut down to the anchors in use.
+    index = _pieces(spread(texts, text_id, growth=PIECES_PER_ROW), inside.values(), text_id)
+    in_use = offers.select("anchor").distinct()
+    postings = reusable(lookup(index, in_use, ["anchor"], "left_semi", spread_by=text_id, growth=len(inside)))
+
+    counts = postings.groupBy("anchor").agg(F.expr("count(*) AS texts_with_anchor"))
     probes = (
         lookup(offers, counts, ["anchor"], spread_by=", ".join(fragments.columns), growth=len(inside))
         .groupBy(*fragments.columns)
         .agg(F.expr("min_by(anchor, coalesce(texts_with_anchor, 0)) AS anchor"))
     )
+    anchored = lookup(postings, texts, [text_id], "inner")
     contained = " AND ".join(f"contains({text}, {fragment})" for fragment, text in inside.items())
-    return lookup(index, probes, ["anchor"], "inner", spread_by=text_id, where=contained).drop("anchor")
+    return lookup(anchored, probes, ["anchor"], "inner", spread_by=text_id, where=contained).drop("anchor")
 
 
-def _pieces(texts: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Each row once per distinct piece of each column, hashed as `anchor`."""
+def _pieces(texts: DataFrame, columns: Iterable[str], text_id: str) -> DataFrame:
+    """Each row's id once per distinct piece of each column, hashed as `anchor`."""
     return (
-        texts.selectExpr("*", f"posexplode(array({', '.join(columns)})) AS (_field, _text)")
+        texts.selectExpr(text_id, f"posexplode(array({', '.join(columns)})) AS (_field, _text)")
         .selectExpr("*", f"explode(array{ANCHOR_WIDTHS}) AS _width")
         .where("_width <= length(_text)")
         .selectExpr("*", "explode(sequence(1, if(_width = 0, 1, length(_text) - _width + 1))) AS _at")
         .where("instr(_text, substring(_text, _at, _width)) = _at")
-        .selectExpr(*texts.columns, "xxhash64(_field, substring(_text, _at, _width)) AS anchor")
+        .selectExpr(text_id, "xxhash64(_field, substring(_text, _at, _width)) AS anchor")
     )
 
 

@@ -47,12 +47,13 @@ def flatten_intervals(intervals: DataFrame, keys: Sequence[str], claim: str) ->
     strongest = F.expr(f"max({claim}) AS {claim}")
     group = f"PARTITION BY {', '.join(keys)}"
     stronger = f"{group}, start_date ORDER BY {claim} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    opens = f"coalesce(max(end_date) OVER ({stronger}) + 1, start_date) AS opens"
     settled = (
         intervals.where(HOLDS_A_DAY)
         .groupBy(*keys, "start_date", "end_date")
         .agg(strongest)
         .repartition(*keys)
-        .selectExpr("*", f"coalesce(max(end_date) OVER ({stronger}) + 1, start_date) AS opens", "end_date + 1 AS closes")
+        .selectExpr("*", opens, "end_date + 1 AS closes")
         .where("opens < closes")
     )
     cuts = f"sort_array(array_union(collect_set(opens) OVER ({group}), collect_set(closes) OVER ({group})))"

@@ -1,8 +1,10 @@
-"""Decisions that depend on how large a DataFrame's inputs are. None of them runs a Spark job."""
+"""Decisions that depend on how large a DataFrame's inputs are, which is known without running a job."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.sources.scratch import materialize
+
 BYTES_WORTH_A_TASK = 512 * 1024
 
 
@@ -22,6 +24,11 @@ def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
     return input_bytes(rows) * growth <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def reusable(rows: DataFrame, growth: int = 1) -> DataFrame:
+    """Prepare rows for several readers: written once, unless their inputs are cheaper to compute from again."""
+    return rows if fits_broadcast(rows, growth) else materialize(rows)
+
+
 def spread(rows: DataFrame, by: str, growth: int = 1) -> DataFrame:
     """Share out an input whose few files would leave cores idle during costly work on each row.
 

@@ -13,7 +13,7 @@ from haulbook.operators.intervals import gaps, overlaps
 from haulbook.operators.joins import Lookup, lookup, lookup_all
 from haulbook.operators.quantiles import cumulate, lower_quantile
 from haulbook.plans.edits import stack_price_tables
-from haulbook.plans.pricing import LANE, PriceBook, attach_rate, lane_rates, price_all_loads
+from haulbook.plans.pricing import LANE, LANE_KEYS, PriceBook, lane_rates, price_all_loads, rate_lookups
 from haulbook.sources.schemas import UNKNOWN, TableSpec
 from haulbook.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ TOO_HEAVY_FACTOR = 3
 
 
 def unpriced_loads(loads: DataFrame, rates: DataFrame) -> DataFrame:
-    """The loads that no rate applies to, with their lane and the `reason`."""
+    """The loads that no rate applies to, with the `reason`."""
     listed = lane_rates(rates)
     lanes = aggregate(listed, LANE, "bool_or(company_name IS NULL) AS open_to_all")
     contracts = listed.selectExpr(*LANE, "company_name", "true AS has_contract").distinct()
@@ -41,9 +41,10 @@ def unpriced_loads(loads: DataFrame, rates: DataFrame) -> DataFrame:
         "out_of_range": "open_to_all OR has_contract",
         "other_company": "true",
     }
-    unrated = attach_rate(loads, rates).where("terms IS NULL")
-    explained = lookup_all(unrated, [Lookup(lanes, LANE), Lookup(contracts, [*LANE, "company_name"])], "load_id")
-    return explained.withColumn("reason", first_label(reasons)).selectExpr(*loads.columns, *LANE, "reason")
+    lookups = [*rate_lookups(rates), Lookup(lanes, LANE), Lookup(contracts, [*LANE, "company_name"])]
+    matched = lookup_all(loads.selectExpr("*", *LANE_KEYS), lookups, "load_id")
+    unrated = matched.where("contract IS NULL AND generic IS NULL")
+    return unrated.withColumn("reason", first_label(reasons)).selectExpr(*loads.columns, "reason")
 
 
 def _price_groups(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:

@@ -106,10 +106,15 @@ def fee_lookups(dispatch_rates: DataFrame) -> list[Lookup]:
 
 @dataclass(frozen=True)
 class PriceBook:
-    """Everything besides the load itself that decides what it pays, and to whom."""
+    """Everything besides the load itself that decides what it pays, and to whom.
+
+    A book too large to broadcast first counts the keys of the loads it is given, to salt the hot ones.
+    Without `counts_keys` it reads no load until the plan runs, and leaves skew to adaptive execution.
+    """
 
     lookups: Sequence[Lookup]
     exempt_companies: Sequence[str] = HOUSE_COMPANIES
+    counts_keys: bool = True
 
     @classmethod
     def of(
@@ -161,7 +166,7 @@ def match_prices(loads: DataFrame, book: PriceBook) -> DataFrame:
     """One row per load and combination of the registry, surcharge and fee rows that apply to it."""
     keyed = spread(loads, "load_id").selectExpr("*", *LANE_KEYS, PAYEE_KEY)
     keyed = keyed.withColumn("calendar_slot", calendar_slot("delivery_date"))
-    return _choose_terms(lookup_all(keyed, book.lookups, "load_id"))
+    return _choose_terms(lookup_all(keyed, book.lookups, "load_id" if book.counts_keys else None))
 
 
 def compute_amounts(matched: DataFrame, exempt_companies: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from haulbook.functions.dates import period_label
 from haulbook.functions.parsing import parse_iso_date
 from haulbook.operators.joins import lookup
 from haulbook.operators.numbering import running_totals
+from haulbook.operators.sizing import reusable
 from haulbook.plans.statements import LINE_COLUMNS, TRUCK_PREFIX, UNNAMED_RECIPIENT, statement_lines
 from haulbook.sources.scratch import materialize
 
@@ -63,7 +64,7 @@ def answer_requests(requests: DataFrame, lines: DataFrame, truck_prefix: str = T
     """
     checked = check_requests(requests)
     wanted = aggregate(checked.where("NOT bad_dates"), WINDOW, "min(request_id) AS statement_id")
-    lines = lines.withColumnRenamed("statement_recipient", "recipient")
+    lines = reusable(lines.withColumnRenamed("statement_recipient", "recipient"))
 
     sums = exact_sum("subtotal"), exact_sum("fsc_amount")
     days = aggregate(lines, DAY, "count(*) AS line_count", *sums)

@@ -9,6 +9,7 @@ from haulbook.operators.components import connected_components
 from haulbook.operators.edit_distance import near_texts
 from haulbook.operators.joins import lookup
 from haulbook.operators.similarity import similar_names
+from haulbook.operators.sizing import reusable
 from haulbook.plans.names import resolve_names
 from haulbook.plans.pricing import attach_rate, subtotal_under
 from haulbook.sources.schemas import UNKNOWN
@@ -45,7 +46,8 @@ def rematch_queue(loads: DataFrame, drivers: DataFrame) -> DataFrame:
 def suggest_matches(loads: DataFrame, drivers: DataFrame, threshold: float = 0.5, top: int = 3) -> DataFrame:
     """For each name typed in the queue, the `top` registered names most like it by trigram similarity."""
     named = unknown_loads(loads).where("raw_driver_name IS NOT NULL")
-    typed = aggregate(named, ["raw_driver_name"], "count(*) AS loads").withColumn("words", word_set("raw_driver_name"))
+    typed = reusable(aggregate(named, ["raw_driver_name"], "count(*) AS loads"))
+    typed = typed.withColumn("words", word_set("raw_driver_name"))
     # Drivers with the same words tie for every typed name, so only the first `top` of them can rank.
     registry = (
         drivers.where(f"driver_name != '{UNKNOWN}'")

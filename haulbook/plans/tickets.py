@@ -12,7 +12,7 @@ from haulbook.functions.dates import utc_date, utc_hour
 from haulbook.functions.labels import all_labels, first_label
 from haulbook.operators.joins import lookup
 from haulbook.operators.json_rows import parse_json_rows
-from haulbook.operators.sizing import spread
+from haulbook.operators.sizing import reusable, spread
 from haulbook.plans.names import resolve_names
 from haulbook.sources.schemas import REQUIRED_TICKET_FIELDS, TICKET_FIELDS, UNKNOWN
 from haulbook.sources.scratch import materialize
@@ -64,7 +64,7 @@ def clean_loads(tickets: DataFrame, drivers: DataFrame, ledger: DataFrame) -> Da
     """
     fault = F.coalesce("problems", missing_field()) if "problems" in tickets.columns else missing_field()
     checked = tickets.withColumn("fault", fault)
-    firsts = first_tickets(checked.where("fault IS NULL"))
+    firsts = reusable(first_tickets(checked.where("fault IS NULL")))
     known = known_tickets(firsts, ledger.select("ticket_number")).selectExpr("*", "true AS in_ledger")
     claims = aggregate(
         firsts.unionByName(known, allowMissingColumns=True),

@@ -8,12 +8,16 @@ from haulbook.sources.paths import SharedPath
 from haulbook.sources.schemas import BILLING_TABLES, LEDGER, LOADS, TableSpec
 from haulbook.sources.scratch import scratch_folder
 from haulbook.sources.stored import StoredTable
+from haulbook.sources.text_files import FORMATS, read_text
 
 
 def scan_table(spark: SparkSession, spec: TableSpec, location: str) -> DataFrame:
-    """Read a stored table, or a plain Parquet file or folder."""
+    """Read a stored table, or a file or folder: CSV or JSON lines if its name ends so, otherwise Parquet."""
     if SharedPath(spark, f"{location}/_versions").exists():
         return StoredTable(spark, location, spec).read()
+    suffix = location.rstrip("/").rpartition(".")[2]
+    if suffix in FORMATS:
+        return read_text(spark, spec.ddl, location, suffix)
     return spark.read.schema(spec.ddl).parquet(location)
 
 

@@ -8,6 +8,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import Context
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote, urlsplit
 
@@ -88,7 +89,8 @@ class StoredTable:
     def read_partition(self, value: str) -> DataFrame:
         """Read only the files of one `partition_by` value."""
         name, _ = self.partition_by
-        return self._scan([path for path in self._files() if path.split("/")[-2] == f"{name}={value}"])
+        files = self._files(self.version.paths)
+        return self._scan([path for path in files if path.split("/")[-2] == f"{name}={value}"])
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and failed writes, for a retention policy to clear away."""
@@ -127,8 +129,7 @@ class StoredTable:
         placed = current.select(*keys.columns, "_metadata.file_path")
         hits = lookup(placed, keys, keys.columns, "left_semi", null_safe=True)
         touched = {_plain_uri(row.file_path) for row in hits.select("file_path").distinct().collect()}
-        kept = [path for path in self._files() if path not in touched]
-        self._write(change(self._scan(sorted(touched))), kept, progress)
+        self._write(change(self._scan(sorted(touched))), self._paths_without(touched), progress)
 
     def merge(self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all stored rows that have one of `keys` with `rows`."""
@@ -145,8 +146,16 @@ class StoredTable:
         schema = self.spec.ddl if self.spec else self.existing().version.schema
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _files(self) -> list[str]:
-        return [_plain_uri(path) for path in self.read().inputFiles()]
+    def _files(self, paths: Sequence[str]) -> list[str]:
+        return [_plain_uri(path) for path in self._scan(paths).inputFiles()]
+
+    def _paths_without(self, files: set[str]) -> list[str]:
+        """The version's paths less some files. Only the folders that hold one of them are listed file by file."""
+        ancestors = {path.rsplit("/", up)[0] for path in files for up in range(path.count("/"))}
+        listed = set(self._files([path for path in self.version.paths if path in ancestors]))
+        if not files <= listed:
+            raise RuntimeError(f"{min(files - listed)} was read from {self.location} but is not among its files.")
+        return [path for path in self.version.paths if path not in ancestors] + sorted(listed - files)
 
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/_versions/{number:010d}.json")
@@ -176,7 +185,8 @@ class StoredTable:
         self.version = version
         for locations, react in list(_watchers.values()):
             if self.location in locations:
-                react()
+                # In a context of its own, so that what it builds outlasts the writer's scratch scope.
+                Context().run(react)
 
 
 def watch(name: Hashable, tables: Collection[StoredTable], react: Callable[[], None]) -> None:
@@ -203,6 +213,6 @@ def current_edition(spark: SparkSession, location: str) -> str:
 
 
 def _plain_uri(encoded: str) -> str:
-    """One spelling for the percent-encoded file names that Spark reports in several."""
+    """A percent-encoded file name from Spark, spelled as `SharedPath.uri` spells it."""
     scheme, host, path, _, _ = urlsplit(encoded)
-    return f"{scheme}://{host}{unquote(path)}"
+    return f"{scheme}://{host}{unquote(path)}" if host else f"{scheme}:{unquote(path)}"

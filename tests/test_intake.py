@@ -1,3 +1,5 @@
+import json
+
 from haulbook.jobs.billing_cycle import run_billing_cycle
 from haulbook.jobs.intake import Intake, ingest_feed
 from haulbook.sources.schemas import DRIVERS, LOADS, RAW_TICKETS, TICKET_PAYLOADS
@@ -86,3 +88,10 @@ def test_billing_cycle_stopped_between_stages_bills_no_ticket_twice(database, tm
         ("2025-03-01", 3, 1, "706.45"),
         ("2025-04-01", 2, 0, "461.88"),
     ]
+
+
+def test_tickets_can_come_as_json_lines(database, tmp_path):
+    feed = tmp_path / "tickets.json"
+    feed.write_text(json.dumps(ticket(1, "007")) + "\n" + json.dumps(ticket(2, "7", tons=1.5)))
+    ingest_feed(database, RAW_TICKETS, str(feed))
+    assert booked(database, "ticket_number", "tons") == [("007", "20.00"), ("7", "1.50")]

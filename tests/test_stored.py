@@ -54,9 +54,20 @@ def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, at_scale, locat
     assert untouched in table.read().inputFiles()
 
 
-def test_a_sandbox_leaves_its_source_alone(database):
+def test_merge_keeps_the_other_partitions_of_a_folder(spark, at_scale, location):
+    table = StoredTable(spark, location, partition_by=("tens", "id DIV 10"))
+    table.replace(frame(spark, LAYOUT, [(1, "a"), (11, "b"), (21, "c")]))
+    untouched = table.read_partition("0").inputFiles()
+    for key in (11, 21):
+        table.merge(frame(spark, "id bigint", [(key,)]), frame(spark, LAYOUT, [(key + 20, "moved")]))
+    assert rows_of(table.read()) == [(1, "a"), (31, "moved"), (41, "moved")]
+    assert (table.read_partition("0").inputFiles(), rows_of(table.read_partition("1"))) == (untouched, [])
+    assert table.unused_folders() == []
+
+
+def test_a_sandbox_leaves_its_source_alone(database, either_scale):
     ledger = database.sandbox().stored(LOADS)
-    ledger.replace(ledger.read().where("load_id = 1"))
+    ledger.merge(ledger.read().select("load_id"), ledger.read().where("load_id = 1"))
     assert (ledger.read().count(), database.read(LOADS).count()) == (1, 10)
 
 

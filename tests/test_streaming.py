@@ -36,6 +36,12 @@ def test_dedup_keeps_its_state_through_a_replay(spark, tmp_path, output):
     assert rows_of(StoredTable(spark, output).read(), "ticket_number", "ingest_seq") == [("", 8), ("A", 9), ("a", 2)]
 
 
+def test_a_second_stream_is_not_mistaken_for_a_replay_of_the_first(spark, tmp_path, output):
+    for seq in (1, 2):
+        Inbox(spark, tmp_path / str(seq), RAW_TICKETS, intake.stream_dedup, output=output).deliver(ticket(seq, "A"))
+    assert values_of(StoredTable(spark, output).read(), "ingest_seq") == [1, 2]
+
+
 def test_dedup_emits_one_whole_input_row_per_number(spark, data_dir):
     result = streams.stream_dedup(spark, data_dir)
     offered = set(rows_of(spark.read.parquet(f"{data_dir}/raw_tickets.parquet"), *result.columns))

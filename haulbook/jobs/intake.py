@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.numbering import assign_ids
+from haulbook.operators.numbering import assign_ids, last_id
 from haulbook.plans.checks import apply_defaults
-from haulbook.plans.edits import last_id, missing_unknown_driver
+from haulbook.plans.edits import missing_unknown_driver
 from haulbook.plans.tickets import clean_loads, submitted_tickets
 from haulbook.sources.database import Database, scan_table
 from haulbook.sources.schemas import DRIVERS, LEDGER, LOADS, RAW_TICKETS, TICKET_PAYLOADS, TableSpec

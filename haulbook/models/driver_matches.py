@@ -60,7 +60,7 @@ def learn_driver_matches(loads: DataFrame, drivers: DataFrame, corrections: Data
         candidates.where(is_later).selectExpr("load_id", "driver_id", f"{chance} AS chance"),
         ["load_id"],
         "max_by(driver_id, struct(chance, -driver_id)) AS predicted_driver_id",
-        "max(chance) / greatest(sum(chance), 1D) AS confidence",
+        "round(max(chance) / greatest(sum(chance), 1D), 6) AS confidence",
     )
     return lookup(typed.where(is_later).select("load_id", "label_driver_id"), picks, ["load_id"])
 
@@ -128,5 +128,6 @@ def _fit(decided: DataFrame) -> str:
     if min(examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()) < MIN_EXAMPLES:
         return f"({' + '.join(FEATURES)}) / {len(FEATURES)}"
     model = LogisticRegression(maxIter=20, regParam=0.01, tol=1e-3).fit(examples)
-    weighted = " + ".join(f"{weight}D * {name}" for weight, name in zip(model.coefficients, FEATURES, strict=True))
-    return f"1 / (1 + exp(-({model.intercept}D + {weighted})))"
+    # Later digits depend on the order in which Spark happened to add up the gradients.
+    weighted = " + ".join(f"{weight:.4f}D * {name}" for weight, name in zip(model.coefficients, FEATURES, strict=True))
+    return f"1 / (1 + exp(-({model.intercept:.4f}D + {weighted})))"

@@ -71,7 +71,8 @@ def forecast_lane_loads(loads: DataFrame, first_week: date, weeks: int = 4, min_
         *(f"{loads_in(ahead, ahead)} AS actual_{ahead}" for ahead in range(weeks)),
     )
     coming = (
-        f"DATE '{first_week}' + {7 * ahead}, actual_{ahead}, baseline, share * {network_forecast(volume, ahead)}D"
+        f"DATE '{first_week}' + {7 * ahead}, actual_{ahead}, baseline, "
+        f"round(share * {network_forecast(volume, ahead)}D, 4)"
         for ahead in range(weeks)
     )
     return lanes.where(f"history >= {min_loads}").selectExpr(

@@ -14,37 +14,56 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.aggregates import aggregate
 from haulbook.operators.joins import Lookup, lookup_all
+from haulbook.operators.sizing import reusable
 from haulbook.plans.pricing import LANE, LANE_KEYS
 from haulbook.sources.scratch import materialize
 
-FACTORS = (("cargo",), ("driver_name",), ("driver_name", "truck_number"), (*LANE, "cargo"))
+FACTORS = {
+    "material_effect": ("cargo",),
+    "driver_effect": ("driver_name",),
+    "truck_effect": ("driver_name", "truck_number"),
+    "lane_effect": (*LANE, "cargo"),
+}
 MIN_LOADS = 3
 """A median of fewer loads could be a mistyped one."""
 
 
+def _with_keys(loads: DataFrame) -> DataFrame:
+    return loads.selectExpr("*", *LANE_KEYS, "coalesce(lower(trim(material)), '') AS cargo")
+
+
+def _median(logarithm: str) -> str:
+    """A median to four places. Rounding bounds the distinct values that Spark has to count for a group."""
+    return f"median(bigint(rint(10000 * ({logarithm})))) / 10000"
+
+
 @dataclass(frozen=True)
 class TonsModel:
     """The logarithm of a typical load, and the lookups of what each factor adds to it."""
 
     base: float
-    effects: Sequence[Lookup] = ()
+    effects: Sequence[Lookup]
 
     @classmethod
     def fit(cls, loads: DataFrame) -> "TonsModel":
-        weighed = loads.where("tons > 0")
-        model = cls(weighed.selectExpr("coalesce(approx_percentile(ln(tons), 0.5, 1000), 0D)").first()[0])
-        for number, keys in enumerate(FACTORS):
-            left_over = "approx_percentile(ln(tons) - ln(expected_tons), 0.5, 200)"
-            medians = aggregate(model.predict(weighed), keys, f"{left_over} AS effect_{number}", "count(*) AS loads")
-            effect = materialize(medians.where(f"loads >= {MIN_LOADS}").drop("loads"))
-            model = cls(model.base, [*model.effects, Lookup(effect, keys)])
-        return model
+        weighed = _with_keys(loads.where("tons > 0"))
+        base = weighed.selectExpr(f"coalesce({_median('ln(tons)')}, 0D)").first()[0]
+        described = ["load_id", *sorted({key for keys in FACTORS.values() for key in keys})]
+        rest, effects = weighed.selectExpr(*described, f"ln(tons) - ({base}D) AS unexplained"), []
+
+        for name, keys in FACTORS.items():
+            medians = aggregate(rest, keys, f"{_median('unexplained')} AS {name}", "count(*) AS loads")
+            effects.append(Lookup(materialize(medians.where(f"loads >= {MIN_LOADS}").drop("loads")), keys))
+            if len(effects) < len(FACTORS):
+                explained = lookup_all(rest, effects[-1:], "load_id")
+                rest = reusable(explained.selectExpr(*described, f"unexplained - coalesce({name}, 0D) AS unexplained"))
+        return cls(base, effects)
 
     def predict(self, loads: DataFrame) -> DataFrame:
-        """Add `expected_tons`. A load's own `tons` play no part."""
-        keyed = loads.selectExpr("*", *LANE_KEYS, "coalesce(lower(trim(material)), '') AS cargo")
-        terms = [f"{self.base}D", *(f"coalesce(effect_{number}, 0D)" for number in range(len(self.effects)))]
-        return lookup_all(keyed, self.effects, "load_id").selectExpr("*", f"exp({' + '.join(terms)}) AS expected_tons")
+        """Add `expected_tons`, to two places as on a ticket. A load's own `tons` play no part."""
+        terms = " + ".join([f"{self.base}D", *(f"coalesce({name}, 0D)" for name in FACTORS)])
+        matched = lookup_all(_with_keys(loads), self.effects, "load_id")
+        return matched.selectExpr(*loads.columns, f"round(exp({terms}), 2) AS expected_tons")
 
 
 def predict_load_tons(loads: DataFrame, first_day: date) -> DataFrame:

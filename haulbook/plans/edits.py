@@ -13,7 +13,7 @@ from haulbook.functions.aggregates import aggregate
 from haulbook.functions.labels import first_label
 from haulbook.operators.joins import Lookup, lookup, lookup_all
 from haulbook.operators.json_rows import parse_json_rows
-from haulbook.operators.numbering import assign_ids, number_rows
+from haulbook.operators.numbering import assign_ids, last_id, number_rows
 from haulbook.operators.sizing import spread
 from haulbook.plans.checks import apply_defaults, choice_tests, null_tests
 from haulbook.sources.schemas import DRIVERS, PRICE_TABLES, UNKNOWN, TableSpec
@@ -44,11 +44,6 @@ def _is_faulty(spec: TableSpec, column: str) -> str:
     return " OR ".join(filter(None, tests))
 
 
-def last_id(rows: DataFrame, column: str) -> int:
-    """The greatest id in use, or 0 in an empty table."""
-    return rows.selectExpr(f"coalesce(max({column}), 0)").first()[0]
-
-
 def check_driver_edits(edits: DataFrame) -> DataFrame:
     """Add the typed registry columns of each edit, and its first `problem` or null."""
     parsed = parse_json_rows(spread(edits, "edit_id", growth=3), "row_json", DRIVER_FIELDS, DRIVERS.defaults)

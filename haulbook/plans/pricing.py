@@ -148,6 +148,27 @@ def subtotal_under(terms: str) -> Column:
     return F.expr(cents(f"if({terms}.rate_type = 'flat', 1, tons) * {terms}.rate_per_ton"))
 
 
+def unit_rate() -> Column:
+    """The price per ton to print. A flat fee has none; a rate of no stated type is per ton."""
+    return F.expr("if(terms.rate_type = 'flat', NULL, terms.rate_per_ton)")
+
+
+def route_recipient() -> Column:
+    """Who is paid: the driver if registered as an individual, otherwise the company on the load."""
+    return F.expr("if(statement_type = 'individual', driver_name, company_name)")
+
+
+def active_dispatch_rate() -> Column:
+    """The driver's own fee, else the company's. With neither it is null, and so is the payout."""
+    return F.coalesce("driver_fee", "company_fee")
+
+
+def active_fsc_rate(exempt_companies: Sequence[str]) -> Column:
+    """The fuel index to print: 0 for exempt companies, where the rate rules it out, and in gaps of the index."""
+    exempt = F.col("company_name").isin(list(exempt_companies)) | F.expr("NOT terms.apply_fsc")
+    return F.when(exempt, F.expr("0.00")).otherwise(F.expr("coalesce(fsc_percentage, 0.00)"))
+
+
 def attach_rate(loads: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the lane, the `contract` and `generic` terms in force, and the winning `terms`; null if none."""
     offered = lookup_all(loads.selectExpr("*", *LANE_KEYS), rate_lookups(rates), "load_id")
@@ -172,30 +193,29 @@ def match_prices(loads: DataFrame, book: PriceBook) -> DataFrame:
 def compute_amounts(matched: DataFrame, exempt_companies: Sequence[str]) -> DataFrame:
     """Add the recipient, the percentages in force and the four amounts to the rows of `match_prices`.
 
-    The fee is taken from the subtotal and the surcharge together. Each amount is rounded on its own,
-    from unrounded parts, so a payout can differ by a cent from the sum of its printed parts.
+    The surcharge is paid only where the rate says so; a null flag prints the index but pays nothing.
+    The fee is taken from subtotal and surcharge together. Each amount is rounded on its own, from
+    unrounded parts, so a payout can differ by a cent from the sum of its printed parts.
     """
-    no_surcharge = F.col("company_name").isin(list(exempt_companies)) | F.expr("NOT terms.apply_fsc")
-    index = F.expr("coalesce(fsc_percentage, 0.00)")
     rated = matched.withColumns(
         {
             "is_priced": F.expr("terms IS NOT NULL AND driver_id IS NOT NULL"),
-            "statement_recipient": F.expr("if(statement_type = 'individual', driver_name, company_name)"),
-            "rate": F.expr("if(terms.rate_type = 'flat', NULL, terms.rate_per_ton)"),
+            "statement_recipient": route_recipient(),
+            "rate": unit_rate(),
             "subtotal": subtotal_under("terms"),
-            "active_dispatch_rate": F.expr("coalesce(driver_fee, company_fee)"),
-            "active_fsc_rate": F.when(no_surcharge, F.expr("0.00")).otherwise(index),
+            "active_dispatch_rate": active_dispatch_rate(),
+            "active_fsc_rate": active_fsc_rate(exempt_companies),
             "apply_fsc": F.expr("terms.apply_fsc"),
         }
     )
-    surcharge_share = "if(apply_fsc, active_fsc_rate, 0.00) * 0.01"
-    fee_share = "active_dispatch_rate * 0.01"
-    gross = f"subtotal * (1.0 + {surcharge_share})"
     return rated.selectExpr(
         "*",
-        f"if(apply_fsc, {cents(f'subtotal * ({surcharge_share})')}, 0.00) AS fsc_amount",
-        f"{cents(f'{gross} * ({fee_share})')} AS dispatch_fee_total",
-        f"{cents(f'{gross} * (1.0 - {fee_share})')} AS final_total",
+        "if(apply_fsc, subtotal * (active_fsc_rate * 0.01), 0) AS exact_surcharge",
+        "subtotal + exact_surcharge AS exact_gross",
+        "exact_gross * (active_dispatch_rate * 0.01) AS exact_fee",
+        f"{cents('exact_surcharge')} AS fsc_amount",
+        f"{cents('exact_fee')} AS dispatch_fee_total",
+        f"{cents('exact_gross - exact_fee')} AS final_total",
     )
 
 

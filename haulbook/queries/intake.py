@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.jobs.billing_cycle import run_billing_cycle
 from haulbook.jobs.intake import ingest_feed
+from haulbook.operators.numbering import last_id
 from haulbook.plans import checks, names, tickets
 from haulbook.sources.database import Database, read_tables
 from haulbook.sources.schemas import (
@@ -84,10 +85,9 @@ def ingest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     database = source.sandbox()
     ingest_feed(database, RAW_TICKETS, source.location(RAW_TICKETS))
     fields = [name for name in TICKET_FIELDS if name != "ticket_number"]
-    ledger = database.stored(LOADS).read()
-    return ledger.selectExpr(
-        "ticket_number", "load_id", "ingest_seq IS NOT NULL AS is_new", *fields, "raw_driver_name", "raw_company_name"
-    )
+    is_new = f"load_id > {last_id(source.read(LOADS), 'load_id')} AS is_new"
+    ledger = database.read(LOADS)
+    return ledger.selectExpr("ticket_number", "load_id", is_new, *fields, "raw_driver_name", "raw_company_name")
 
 
 def ingest_ticket_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

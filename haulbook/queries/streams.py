@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from haulbook.operators.numbering import last_id
 from haulbook.plans.pricing import PriceBook
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import DRIVERS, LOADS, PRICE_EDITS, RAW_TICKETS, TICKET_PAYLOADS, TableSpec
@@ -27,7 +28,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Database(spark, data_dir)
     database = source.sandbox()
     replay(source.read(RAW_TICKETS), RAW_TICKETS, partial(intake.stream_ingest, database=database))
-    gained = database.stored(LOADS).read().where("ingest_seq IS NOT NULL")
+    gained = database.stored(LOADS).read().where(f"load_id > {last_id(source.read(LOADS), 'load_id')}")
     trip = "delivery_date", "statement_date", "truck_number", "pick_up", "drop_off", "tons"
     return gained.selectExpr("ticket_number", "ingest_seq", "company_name", "driver_name", *trip)
 

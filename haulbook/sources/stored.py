@@ -38,6 +38,17 @@ class Version:
     schema: str | None = None
     progress: Progress = field(default_factory=dict)
 
+    def to_json(self, location: str) -> str:
+        """The table's own paths are kept relative to its `location`, so that it can be moved or copied."""
+        paths = [path.replace(f"{location}/", "./", 1) for path in self.paths]
+        return json.dumps(asdict(self) | {"paths": paths}, indent=1)
+
+    @classmethod
+    def from_json(cls, text: str, location: str) -> "Version":
+        saved = json.loads(text)
+        paths = [location + path[1:] if path.startswith("./") else path for path in saved["paths"]]
+        return cls(**saved | {"paths": paths})
+
 
 class StoredTable:
     """A table at `location`, as of when it was opened or last written through this object.
@@ -80,7 +91,7 @@ class StoredTable:
                 step //= 2
         if number == self.version.number:
             return False
-        self.version = Version(**json.loads(self._version_file(number).read_text()))
+        self.version = Version.from_json(self._version_file(number).read_text(), self.location)
         return True
 
     def read(self) -> DataFrame:
@@ -179,7 +190,7 @@ class StoredTable:
         schema = self.spec.ddl if self.spec else schema
         version = Version(self.version.number + 1, paths, schema, {**self.progress, **(progress or {})})
         try:
-            self._version_file(version.number).create_text(json.dumps(asdict(version), indent=1))
+            self._version_file(version.number).create_text(version.to_json(self.location))
         except FileExistsError as clash:
             raise ConcurrentWriteError(self.location) from clash
         self.version = version

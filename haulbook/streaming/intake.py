@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.aggregates import AMOUNT_SUMS, AMOUNTS, aggregate
 from haulbook.jobs.intake import Intake
-from haulbook.plans.edits import last_id
+from haulbook.operators.numbering import last_id
 from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, statements
 from haulbook.plans.tickets import submitted_tickets
 from haulbook.sources.database import Database

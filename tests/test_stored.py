@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlsplit
@@ -33,6 +34,13 @@ def test_a_write_counts_only_once_it_is_committed(spark, location):
     assert values_of(StoredTable(spark, location).read(), "id") == [1, 3]
 
 
+def test_a_copied_table_reads_its_own_files(spark, location, tmp_path):
+    StoredTable(spark, location).append(frame(spark, LAYOUT, [(1, "a")]))
+    backup = StoredTable(spark, shutil.copytree(location, str(tmp_path / "backup"))).read()
+    assert rows_of(backup) == [(1, "a")]
+    assert all("/backup/" in path for path in backup.inputFiles())
+
+
 def test_the_slower_of_two_writers_is_refused(spark, location):
     first, second = StoredTable(spark, location), StoredTable(spark, location)
     first.append(frame(spark, LAYOUT, [(1, "first")]))

@@ -1,8 +1,10 @@
 """An exact join on trigram similarity, without comparing all pairs.
 
 Each name's trigrams are ordered from rare to common. Two names that share enough of them must share
-two of their rarest, so they are joined on pairs of rare trigrams and only then compared in full
-(Wang, Li and Feng, SIGMOD 2012; the position test is from Xiao et al., WWW 2008).
+two of their rarest, so they are joined on pairs of rare trigrams (Wang, Li and Feng, SIGMOD 2012).
+Two cheap bounds on the shared trigrams, from the pair's position (Xiao et al., WWW 2008) and from a
+bitmap of all trigrams (Sandes, Teodoro and Melo, 2020), rule out most of those before they are
+shuffled and compared in full.
 """
 
 from pyspark.sql import DataFrame
@@ -34,7 +36,7 @@ def similar_names(left: DataFrame, right: DataFrame | None, threshold: float) ->
 
     def side(name: str) -> DataFrame:
         return _signatures(spread(ordered.where(f"on_{name}"), "name_id", growth=20), threshold).selectExpr(
-            "signature", f"name_id AS {name}_id", f"size AS {name}_size", f"at_most AS {name}_at_most"
+            "signature", f"name_id AS {name}_id", *(f"{part} AS {name}_{part}" for part in ("size", "bits", "at_most"))
         )
 
     def described(name: str) -> Lookup:
@@ -42,10 +44,11 @@ def similar_names(left: DataFrame, right: DataFrame | None, threshold: float) ->
         return Lookup(ordered.where(f"on_{name}").selectExpr(*columns), [f"{name}_id"], "inner")
 
     least_shared = f"{threshold / (1 + threshold)}D * (left_size + right_size) - 1e-6"
+    by_bitmap = "(left_size + right_size - bit_count(left_bits ^ right_bits)) DIV 2"
     candidates = (
         side("left")
         .join(side("right").hint("merge"), "signature")
-        .where(f"least(left_at_most, right_at_most) >= {least_shared}")
+        .where(f"least(left_at_most, right_at_most, {by_bitmap}) >= {least_shared}")
         .where("left_id < right_id" if right is None else "true")
         .select("left_id", "right_id")
         .distinct()
@@ -58,7 +61,7 @@ def similar_names(left: DataFrame, right: DataFrame | None, threshold: float) ->
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """One row per distinct name, with `grams`: its trigrams as numbers that sort by frequency."""
+    """One row per distinct name, with its trigrams as `grams`, numbers that sort by frequency, and as 64 `bits`."""
     distinct = (
         names.where("words != ''")
         .groupBy("words")
@@ -71,7 +74,7 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     return (
         pieces.join(vocabulary, "piece")
         .groupBy("words", "on_left", "on_right")
-        .agg(F.expr("sort_array(collect_list(gram)) AS grams"))
+        .agg(F.expr("sort_array(collect_list(gram)) AS grams"), F.expr("bit_or(shiftleft(1L, hash(piece))) AS bits"))
         .selectExpr("*", "size(grams) AS size", "monotonically_increasing_id() AS name_id")
     )
 
@@ -85,12 +88,13 @@ def _signatures(names: DataFrame, threshold: float) -> DataFrame:
     first_partner = f"if({singles}, i, i + 1)"
     last_partner = f"if(size <= {LONG_NAME}, least(spare + 2, size), i)"
     return (
-        names.selectExpr("name_id", "grams", "size", f"size - int(ceil({threshold} * size)) AS spare")
+        names.selectExpr("*", f"size - int(ceil({threshold} * size)) AS spare")
         .selectExpr("*", "explode(sequence(1, spare + 1)) AS i")
         .selectExpr("*", f"explode(sequence({first_partner}, {last_partner})) AS j")
         .selectExpr(
             "name_id",
             "size",
+            "bits",
             f"shiftleft({code.format('i')}, {_CODE_BITS}) + {code.format('j')} AS signature",
             "size - j + if(i = j, 1, 2) AS at_most",
         )

@@ -7,6 +7,9 @@ from haulbook.sources.scratch import materialize
 
 BYTES_WORTH_A_TASK = 512 * 1024
 
+BYTES_PER_SPLIT = 32 * 1024 * 1024
+"""Parquet splits only between row groups. A file is trusted to have one for about every so many bytes."""
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that `rows` is computed from. A source of unknown size counts as huge."""
@@ -21,12 +24,13 @@ def is_plain_scan(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
     """Whether `rows`, which has at most `growth` rows per row of its inputs, is within the broadcast limit."""
-    return input_bytes(rows) * growth <= _settings(rows).autoBroadcastJoinThreshold()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) * growth <= limit
 
 
-def reusable(rows: DataFrame, growth: int = 1) -> DataFrame:
+def reusable(rows: DataFrame) -> DataFrame:
     """Prepare rows for several readers: written once, unless their inputs are cheaper to compute from again."""
-    return rows if fits_broadcast(rows, growth) else materialize(rows)
+    return rows if fits_broadcast(rows) else materialize(rows)
 
 
 def spread(rows: DataFrame, by: str, growth: int = 1) -> DataFrame:
@@ -38,13 +42,9 @@ def spread(rows: DataFrame, by: str, growth: int = 1) -> DataFrame:
         return rows
     size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size * growth // BYTES_WORTH_A_TASK)
-    if tasks <= max(1, size // _settings(rows).filesMaxPartitionBytes()):
+    if tasks <= max(1, size // BYTES_PER_SPLIT):
         return rows
     if growth == 1:
         return rows if tasks <= len(rows.inputFiles()) else rows.repartition(tasks, by)
     # Spark would drop a repartition on a key that the rows are already grouped by.
     return rows.repartition(tasks, F.xxhash64(by))
-
-
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -13,7 +13,6 @@ from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulbook.operators.joins import lookup
 from haulbook.operators.sizing import fits_broadcast, spread
@@ -22,6 +21,9 @@ from haulbook.sources.schemas import TableSpec
 
 Progress = Mapping[str, int]
 
+_PARTS_PER_VALUE = 8
+"""In a large write, each `partition_by` value is shared between at least this many tasks, by the first column."""
+
 _watchers: dict[Hashable, tuple[Collection[str], Callable[[], None]]] = {}
 
 
@@ -180,8 +182,10 @@ class StoredTable:
         folder = self._new_folder()
         if self.partition_by:
             name, value = self.partition_by
-            # Rebalancing splits a large partition over several tasks, where repartitioning would not.
-            rows.withColumn(name, F.expr(value)).hint("rebalance", name).write.partitionBy(name).parquet(folder)
+            # Rebalancing splits a partition further if its parts are still too large for one task.
+            parts = 1 if fits_broadcast(rows) else _PARTS_PER_VALUE
+            filed = rows.selectExpr("*", f"{value} AS {name}", f"pmod(hash({rows.columns[0]}), {parts}) AS _part")
+            filed.hint("rebalance", name, "_part").drop("_part").write.partitionBy(name).parquet(folder)
         else:
             rows.write.parquet(folder)
         self._commit([*kept, folder], ", ".join(map(" ".join, rows.dtypes)), progress)

@@ -33,37 +33,22 @@ class PriceModel:
 
     @classmethod
     def fit(cls, loads: DataFrame, rates: DataFrame, coverage: float = 0.8) -> "PriceModel":
+        """Learn from each rate in use. Ranges are set to hold the share `coverage` of true prices."""
         priced = attach_rate(loads, rates).withColumn("subtotal", subtotal_under("terms"))
-        log_price = "avg(ln(subtotal) - ln(tons)) AS price"
-        months = materialize(aggregate(priced.where("subtotal > 0 AND tons > 0"), [*LANE, BY_MONTH], log_price))
-        lanes = aggregate(months, LANE, "avg(price) AS lane_price", "count(*) AS lane_months")
+        per_ton = "avg(ln(subtotal) - ln(tons)) AS price"
+        prices = materialize(aggregate(priced.where("subtotal > 0 AND tons > 0"), [*LANE, "terms.rate_id"], per_ton))
+        lanes = aggregate(prices, LANE, "avg(price) AS lane_price", "count(*) AS lane_rates")
         network = lanes.selectExpr("avg(lane_price)").first()[0]
         evidence = [Lookup(lanes, LANE)] + [
             Lookup(aggregate(lanes, [site], f"sum(lane_price) AS {site}_sum", f"count(*) AS {site}_lanes"), [site])
             for site in LANE
         ]
-
-        guesses = {
-            "lane": "try_divide(lane_price * lane_months - price, lane_months - 1)",
-            "sites": _site_price(network, own_lane_left_out=True),
-            "network": _literal(network),
-        }
-        misses = (f"'{basis}', price - ({guess})" for basis, guess in guesses.items())
-        trial = lookup_all(months, evidence, ", ".join(months.columns))
-        tail = (1 - coverage) / 2
-        errors = aggregate(
-            trial.selectExpr(stack(["basis", "error"], *misses)),
-            ["basis"],
-            "count(error) AS lane_months",
-            "expm1(approx_percentile(abs(error), 0.5)) AS median_relative_error",
-            f"exp(least(approx_percentile(error, {tail}D), 0)) AS low_factor",
-            f"exp(greatest(approx_percentile(error, {1 - tail}D), 0)) AS high_factor",
-        )
+        errors = _trial_errors(lookup_all(prices, evidence, "rate_id"), network, coverage)
         return cls(network, evidence, materialize(errors))
 
     def predict(self, lanes: DataFrame) -> DataFrame:
         """Add to rows with lane keys an `estimated_rate` per ton, its `basis`, and the factors of its range."""
-        bases = {"lane": "lane_months > 0", "sites": "lane_from_lanes > 0 OR lane_to_lanes > 0", "network": "true"}
+        bases = {"lane": "lane_rates > 0", "sites": "lane_from_lanes > 0 OR lane_to_lanes > 0", "network": "true"}
         rate = f"try_cast(exp(coalesce(lane_price, {_site_price(self.network)})) AS decimal(10,2)) AS estimated_rate"
         informed = lookup_all(lanes, self.evidence, ", ".join(lanes.columns)).withColumn("basis", first_label(bases))
         ranges = self.errors.select("basis", "low_factor", "high_factor")
@@ -71,11 +56,31 @@ class PriceModel:
         return informed.selectExpr(*lanes.columns, "basis", rate).join(F.broadcast(ranges), "basis", "left")
 
 
+def _trial_errors(informed: DataFrame, network: float | None, coverage: float) -> DataFrame:
+    """Guess every known price on each basis without its own evidence, and sum up how far off that is."""
+    guesses = {
+        "lane": "try_divide(lane_price * lane_rates - price, lane_rates - 1)",
+        "sites": _site_price(network, own_lane_left_out=True),
+        "network": _literal(network),
+    }
+    misses = stack(["basis", "error"], *(f"'{basis}', price - ({guess})" for basis, guess in guesses.items()))
+    tail = (1 - coverage) / 2
+    return aggregate(
+        informed.selectExpr(misses).where("error IS NOT NULL"),
+        ["basis"],
+        "count(*) AS rates_tried",
+        "expm1(approx_percentile(abs(error), 0.5)) AS median_relative_error",
+        f"exp(least(approx_percentile(error, {tail}D), 0)) AS low_factor",
+        f"exp(greatest(approx_percentile(error, {1 - tail}D), 0)) AS high_factor",
+    )
+
+
 def _literal(number: float | None) -> str:
     return "double(NULL)" if number is None else f"{number}D"
 
 
 def _site_price(network: float | None, own_lane_left_out: bool = False) -> str:
+    """SQL for the mean price of the lanes at either site, drawn towards the network's."""
     prices = [f"coalesce({site}_sum, 0)" for site in LANE] + [f"{PRIOR_LANES} * {_literal(network)}"]
     weights = [f"coalesce({site}_lanes, 0)" for site in LANE] + [str(PRIOR_LANES)]
     if own_lane_left_out:

@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly that, on the sample tables plus awkward rows."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +23,11 @@ def tables(data_dir, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_equals_its_sql(spark, tables, name):
+def test_query_equals_its_sql(spark, tables, capsys, name):
     expected = duckdb_over(tables).sql(sql_for(name)).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, tables).toArrow(), expected)
+    result = QUERIES[name](spark, tables)
+    assert_same_table(result.toArrow(), expected)
+
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)

@@ -1,0 +1,173 @@
+"""A conditional random field that labels each word with a language, from its spelling and its neighbours."""
+
+import sys
+import unicodedata
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+
+from haulbook.llm.chain_crf import forward_backward
+from haulbook.llm.texts import GOLDEN_RATIO, Runs, SpanHasher, changes, ranges, sums_between
+
+GRAM_LENGTHS = (1, 2, 3)
+AFFIX_LENGTHS = (2, 3, 4)
+
+_FEATURE_BITS = 17
+_MARK = 0x8000
+_WORDS_PER_STEP = 8192
+_LEARNING_RATE = 0.1
+_TRANSITION_RATE = 0.5
+
+
+def letter_codes() -> np.ndarray:
+    """A 16-bit code for each code point: 0 unless it is part of a word, the same for both cases of a letter.
+
+    Combining marks belong to words, and their codes have the top bit set.
+    """
+    codes = np.zeros(sys.maxunicode + 1, np.uint16)
+    for point in range(len(codes)):
+        kind = unicodedata.category(chr(point))[0]
+        if kind in "LM":
+            codes[point] = ord(chr(point).lower()[0]) % (_MARK - 1) + 1 + (kind == "M") * _MARK
+    return codes[: np.flatnonzero(codes)[-1] + 2]
+
+
+class Spellings:
+    """The words of some texts, and the hashed features of each distinct word. A word holds at least one letter."""
+
+    def __init__(self, texts: Sequence[str], codes: np.ndarray):
+        self.offsets = np.cumsum([0, *map(len, texts)])
+        letters = codes.take(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), mode="clip")
+        self.words = _with_a_letter(Runs.where(letters > 0, self.offsets), letters, self.offsets)
+
+        hashes = SpanHasher(letters.tobytes())(2 * self.words.starts, 2 * self.words.ends)
+        self.spelling_of, self.hashes = pd.factorize(hashes)
+        examples = np.empty(len(self.hashes), np.int64)
+        examples[self.spelling_of] = np.arange(len(self.words))
+        lengths = self.words.ends[examples] - self.words.starts[examples]
+
+        # Each distinct word is spelled out once, followed by a zero that marks its end in the n-grams.
+        self.spaced_lengths = lengths + 1
+        self.starts = np.cumsum(self.spaced_lengths) - self.spaced_lengths
+        spelled = np.zeros(self.spaced_lengths.sum(), np.uint16)
+        spelled[ranges(self.starts, lengths)] = letters[ranges(self.words.starts[examples], lengths)]
+        read = SpanHasher(spelled.tobytes()).leading
+        remaining = np.repeat(self.starts + self.spaced_lengths, self.spaced_lengths) - np.arange(len(spelled))
+
+        grams = [read(slice(0, 2 * len(spelled), 2), 2 * np.minimum(remaining, size)) for size in GRAM_LENGTHS]
+        whole_word = [self.hashes]
+        for size in AFFIX_LENGTHS:
+            taken = np.minimum(lengths, size)
+            whole_word += [read(2 * self.starts, 2 * taken), read(2 * (self.starts + lengths - taken), 2 * taken)]
+        slots = [_slots(values, kind) for kind, values in enumerate([*grams, *whole_word])]
+        self.gram_slots, self.word_slots = slots[: len(grams)], slots[len(grams) :]
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """`lexicon` holds the sorted hashes of common words, and `listed` in which languages each is common."""
+
+    languages: tuple[str, ...]
+    codes: np.ndarray
+    lexicon: np.ndarray
+    listed: np.ndarray
+    feature_weights: np.ndarray
+    lexicon_weights: np.ndarray
+    transitions: np.ndarray
+
+    def in_lexicon(self, spellings: Spellings) -> np.ndarray:
+        places = np.searchsorted(self.lexicon, spellings.hashes).clip(max=len(self.lexicon) - 1)
+        return self.listed[places] * (self.lexicon[places] == spellings.hashes)[:, None]
+
+    def scores(self, spellings: Spellings) -> np.ndarray:
+        """The log-weight of each language for each distinct word."""
+        grams = sum(self.feature_weights.take(slots, axis=0) for slots in spellings.gram_slots)
+        scores = np.add.reduceat(grams, spellings.starts, axis=0) + self.in_lexicon(spellings) @ self.lexicon_weights
+        return scores + sum(self.feature_weights.take(slots, axis=0) for slots in spellings.word_slots)
+
+    def marginals(self, spellings: Spellings) -> np.ndarray:
+        """The probability of each language for each word, given all the words of its text."""
+        scores = self.scores(spellings).take(spellings.spelling_of, axis=0)
+        return forward_backward(scores, self.transitions, changes(spellings.words.owners)).marginals()
+
+
+def fit_language_model(
+    texts: Sequence[str], labels: Sequence[str], lexicon_words: int, mean_run: int, steps: int, seed: int
+) -> LanguageModel:
+    """Maximise the likelihood of code-switched sequences, spliced from one-language `texts`, with AdaGrad."""
+    languages, numbers = np.unique(np.array(labels, object), return_inverse=True)
+    codes, count, random = letter_codes(), len(languages), np.random.default_rng(seed)
+    weights = [np.zeros((rows, count), np.float32) for rows in (1 << _FEATURE_BITS, count, count)]
+    by_language = [[texts[at] for at in np.flatnonzero(numbers == number)] for number in range(count)]
+    model = LanguageModel(tuple(languages), codes, *_lexicon(by_language, codes, lexicon_words), *weights)
+
+    squares = [np.full_like(each, 1e-2) for each in weights]
+    sizes = np.array([len(text.split()) for text in texts])
+    for _ in range(steps if count > 1 else 0):
+        drawn = random.permutation(len(texts))
+        drawn = drawn[: np.searchsorted(np.cumsum(sizes[drawn]), _WORDS_PER_STEP) + 1]
+        spellings = Spellings([texts[at] for at in drawn], codes)
+        if not len(spellings.words):
+            continue
+        order = _spliced(spellings.words, mean_run, random)
+        gradients = _gradients(model, spellings, order, numbers[drawn][spellings.words.owners[order]])
+        rates = (_LEARNING_RATE, _LEARNING_RATE, _TRANSITION_RATE)
+        for each, square, gradient, rate in zip(weights, squares, gradients, rates, strict=True):
+            square += gradient**2
+            each += rate * gradient / np.sqrt(square)
+    return model
+
+
+def _with_a_letter(runs: Runs, letters: np.ndarray, offsets: np.ndarray) -> Runs:
+    """Leave out the runs that consist of combining marks alone, such as the selector after an emoji."""
+    doubtful = np.flatnonzero(letters[runs.starts] >= _MARK)
+    lengths = runs.ends[doubtful] - runs.starts[doubtful]
+    found = sums_between(letters[ranges(runs.starts[doubtful], lengths)] < _MARK, np.cumsum([0, *lengths]))
+    starts, ends = (np.delete(each, doubtful[found == 0]) for each in (runs.starts, runs.ends))
+    return Runs(starts, ends, np.searchsorted(starts, offsets))
+
+
+def _slots(values: np.ndarray, kind: int) -> np.ndarray:
+    scattered = (values * GOLDEN_RATIO + np.uint64(kind)) * GOLDEN_RATIO
+    return (scattered >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+
+
+def _lexicon(by_language: Sequence[Sequence[str]], codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    common = []
+    for texts in by_language:
+        spellings = Spellings(texts, codes)
+        common.append(spellings.hashes[np.argsort(-np.bincount(spellings.spelling_of), kind="stable")[:size]])
+    lexicon = np.unique(np.concatenate([np.zeros(1, np.uint64), *common]))
+    listed = np.array([np.isin(lexicon, words) for words in common], np.float32)
+    return lexicon, listed.reshape(len(common), len(lexicon)).T
+
+
+def _spliced(words: Runs, mean_run: int, random: np.random.Generator) -> np.ndarray:
+    """An order of the words in which runs of about `mean_run` from different texts take turns."""
+    runs = np.cumsum(changes(words.owners) | (random.random(len(words)) < 1 / mean_run))
+    return np.argsort(random.permutation(runs[-1] + 1)[runs], kind="stable")
+
+
+def _gradients(
+    model: LanguageModel, spellings: Spellings, order: np.ndarray, labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Observed less expected counts of the hashed features, the lexicon features and the transitions."""
+    sequence = spellings.spelling_of[order]
+    beliefs = forward_backward(model.scores(spellings)[sequence], model.transitions, order == order[0])
+    observed = np.eye(len(model.languages), dtype=np.float32)[labels]
+    surprise = _sum_rows(observed - beliefs.marginals(), sequence, len(spellings.hashes))
+
+    per_letter = np.repeat(surprise, spellings.spaced_lengths, axis=0)
+    rows = np.concatenate([per_letter] * len(spellings.gram_slots) + [surprise] * len(spellings.word_slots))
+    slots = np.concatenate(spellings.gram_slots + spellings.word_slots)
+    return (
+        _sum_rows(rows, slots, len(model.feature_weights)),
+        model.in_lexicon(spellings).T @ surprise,
+        observed[:-1].T @ observed[1:] - beliefs.expected_transitions(),
+    )
+
+
+def _sum_rows(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    return np.stack([np.bincount(groups, column, count) for column in rows.T], axis=1, dtype=np.float32)

@@ -1,7 +1,6 @@
 """The priced ledger as a SQL view that follows its tables."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -46,9 +45,9 @@ class StatementsView:
             self._bind()
 
     def _read_book(self) -> PriceBook:
-        """A book that does not count keys: following a commit must not scan the ledger, and clients filter it."""
+        """The ledger's hot keys are counted with the book, so following an append to the ledger scans nothing."""
         book = PriceBook.of(*(table.read() for table in self._book_tables), self.exempt_companies)
-        return replace(book.materialized(), counts_keys=False)
+        return book.materialized().salted_for(self._ledger.read())
 
     def _bind(self) -> None:
         statements(self._ledger.read(), self._book).createOrReplaceTempView(self.name)

@@ -2,7 +2,8 @@
 
 In each pass every node joins the neighbour, or itself, with the lowest hash. Each new hash shrinks any
 graph by a constant factor, so even a long chain needs only logarithmically many passes. A node's
-neighbours are only ever aggregated, never gathered, so hubs are harmless.
+neighbours are only ever aggregated, never gathered, so hubs are harmless. The first passes rank the nodes
+by their own order, which at once settles groups that are given as links to their smallest member.
 """
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,8 @@ def _simple_edges(links: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS offer"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", lower_end)
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader"))
+    def rank(node: str) -> str:
+        return f"xxhash64({seed}, {node})" if seed else node
+
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"if({rank('a')} <= {rank('b')}, a, b) AS offer")
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, {rank('offer')}) AS leader"))

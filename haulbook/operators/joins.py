@@ -1,8 +1,8 @@
 """Joins of many rows to lookup tables whose size is not known in advance.
 
-A table is broadcast when it is measured to be within `spark.sql.autoBroadcastJoinThreshold`. Beyond
-that both sides are shuffled, and keys that hold too many rows for one task are salted. Tables whose
-keys nest share one shuffle of the rows. For large tables, building the plan runs Spark jobs.
+A table is broadcast when `fits_broadcast` measures it to be small. Beyond that both sides are shuffled,
+and keys that hold too many rows for one task are salted. They are counted in one pass for all tables,
+so for large tables, building the plan runs Spark jobs.
 """
 
 from collections.abc import Sequence
@@ -62,20 +62,32 @@ def lookup(
     return lookup_all(rows, [Lookup(table, on, how, where, null_safe, growth)], spread_by)
 
 
-def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], spread_by: str | None = None) -> DataFrame:
+def lookup_all(
+    rows: DataFrame, lookups: Sequence[Lookup], spread_by: str | None = None, hot: HotKeys | None = None
+) -> DataFrame:
     """Join several tables, in no fixed order, each on columns that `rows` has from the start.
 
     `spread_by` lists, as SQL, columns that tell apart the rows of one key; a hot key is split by
-    them. Leave it out when no key can repeat much in `rows`.
+    them. Leave it out when no key can repeat much in `rows`. Given `hot` keys, counted earlier on rows
+    like these, `rows` is read just once and may be a stream. Otherwise its key columns are read ahead,
+    which also lets tables whose keys nest share one shuffle of the rows.
     """
     steps = [step.measured() for step in lookups]
-    can_salt = spread_by is not None and not rows.isStreaming
-    large = [step for step in steps if can_salt and not step.is_small]
-
+    small, large = [step for step in steps if step.is_small], [step for step in steps if not step.is_small]
     joined = rows
-    for family in _families(large):
-        joined = _join_family(joined, family, spread_by, counted=rows)
-    return reduce(_join_by_size, (step for step in steps if step not in large), joined)
+    if large and fits_broadcast(rows):
+        joined = reduce(_join, (_cut_down(step, rows) for step in large), rows)
+    elif not large or spread_by is None or (rows.isStreaming and hot is None):
+        joined = reduce(_join, map(_shuffled, large), rows)
+    elif hot is not None:
+        for step in large:
+            joined = _join_salted(joined, [step], spread_by, hot)
+    else:
+        hot = HotKeys.among(rows, [step.on for step in large])
+        for family in _families(large):
+            present = rows.select(*family[0].on).distinct()
+            joined = _join_salted(joined, [_restated(step, present, hot) for step in family], spread_by, hot)
+    return reduce(_join, (replace(step, table=F.broadcast(step.table)) for step in small), joined)
 
 
 def _families(steps: Sequence[Lookup]) -> list[list[Lookup]]:
@@ -91,46 +103,31 @@ def _families(steps: Sequence[Lookup]) -> list[list[Lookup]]:
     return families
 
 
-def _join_family(rows: DataFrame, family: Sequence[Lookup], spread_by: str, counted: DataFrame) -> DataFrame:
-    """Join large tables with at most one shuffle of `rows`. `counted` is a cheaper source of the same keys."""
-    keys = family[0].on
-    if len(family) == 1 and not fits_broadcast(counted):
-        return _join_salted(rows, family, spread_by, HotKeys.among(counted, keys))
-
-    counts = materialize(counted.groupBy(*keys).count())
-    present = counts.drop("count")
-    if fits_broadcast(present):
-        family = [_cut_down(step, present) for step in family]
-    if large := [_restated(step, present) for step in family if not step.is_small]:
-        rows = _join_salted(rows, large, spread_by, HotKeys.among(counts, keys, "count"))
-    return reduce(_join_by_size, (step for step in family if step.is_small), rows)
-
-
-def _cut_down(step: Lookup, present: DataFrame) -> Lookup:
-    """Keep only the table rows for a few `present` keys, as of a micro-batch. They may fit a broadcast."""
-    needed = Lookup(present.select(*step.on), step.on, "left_semi", null_safe=True)
-    return replace(step, table=_join_by_size(step.table, needed)).materialized()
+def _cut_down(step: Lookup, few_rows: DataFrame) -> Lookup:
+    """Shuffle only the table rows that have a key of `few_rows`, such as a micro-batch."""
+    needed = Lookup(F.broadcast(few_rows.select(*step.on)), step.on, "left_semi", null_safe=step.null_safe)
+    return _shuffled(replace(step, table=_join(step.table, needed)))
 
 
-def _restated(step: Lookup, present: DataFrame) -> Lookup:
+def _restated(step: Lookup, present: DataFrame, hot: HotKeys) -> Lookup:
     """Key a table by all columns of `present`: Spark keeps a partitioning only between joins on equal keys."""
     keys = present.columns
     if set(step.on) == set(keys):
         table = step.table if step.null_safe else step.table.dropna(subset=keys)
     else:
-        pairing = replace(step, how="inner", where=None)
-        table = _join_salted(present, [pairing], ", ".join(keys), HotKeys.among(present, step.on))
+        table = _join_salted(present, [replace(step, how="inner", where=None)], ", ".join(keys), hot)
     return replace(step, table=table, on=keys, null_safe=True)
 
 
 def _join_salted(rows: DataFrame, steps: Sequence[Lookup], spread_by: str, hot: HotKeys) -> DataFrame:
-    # The hint stops Spark from broadcasting on an estimate, which ignores rows that explode.
-    salted = (replace(step, table=hot.repeat(step.table).hint("merge"), on=[*step.on, SALT]) for step in steps)
-    return reduce(_join, salted, hot.split(rows, spread_by)).drop(SALT)
+    keys = steps[0].on
+    salted = (_shuffled(replace(step, table=hot.repeat(step.table, keys), on=[*keys, SALT])) for step in steps)
+    return reduce(_join, salted, hot.split(rows, keys, spread_by)).drop(SALT)
 
 
-def _join_by_size(rows: DataFrame, step: Lookup) -> DataFrame:
-    return _join(rows, replace(step, table=F.broadcast(step.table)) if step.is_small else step)
+def _shuffled(step: Lookup) -> Lookup:
+    """Stop Spark from broadcasting on its estimate, which knows only the compressed size of files."""
+    return replace(step, table=step.table.hint("merge"))
 
 
 def _join(rows: DataFrame, step: Lookup) -> DataFrame:

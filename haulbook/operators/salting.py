@@ -4,11 +4,10 @@ Adaptive execution also splits skewed joins, but not in streams, not next to an
 without giving up the partitioning that a following join could reuse.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,37 +22,40 @@ PARTS_PER_PARTITION = 8
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The SQL for a row's `bucket`, and a table of the `parts` that each hot bucket needs."""
+    """Per list of key columns, SQL for the number of `parts` that a row's key is cut into."""
 
-    bucket: str
-    parts: DataFrame
+    parts: Mapping[tuple[str, ...], str]
 
     @classmethod
-    def among(cls, rows: DataFrame, keys: Sequence[str], weight: str = "1") -> "HotKeys":
-        """Count `rows`, each as `weight` of them, and give every hot key parts in proportion."""
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        shares = PARTS_PER_PARTITION * partitions
+    def among(cls, rows: DataFrame, key_lists: Iterable[Sequence[str]]) -> "HotKeys":
+        """Count `rows` by all of `key_lists` in one pass, and give every hot key parts in proportion."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares, width = PARTS_PER_PARTITION * partitions, BUCKETS_PER_PARTITION * partitions
         types = dict(rows.dtypes)
-        typed_keys = ", ".join(f"CAST({key} AS {types[key]})" for key in keys)
-        bucket = f"pmod(xxhash64({typed_keys}), {BUCKETS_PER_PARTITION * partitions}) AS _bucket"
-
-        sizes = rows.groupBy(F.expr(bucket)).agg(F.expr(f"sum({weight}) AS size"))
-        # Fewer than `shares` buckets can exceed a share, so these rows hold them all and the total.
-        largest = dict(sizes.rollup("_bucket").agg(F.expr("sum(size) AS size")).orderBy(F.desc("size")).take(shares))
+        buckets = {}
+        for keys in dict.fromkeys(map(tuple, key_lists)):
+            typed_keys = ", ".join(f"CAST({key} AS {types[key]})" for key in keys)
+            buckets[keys] = f"({len(buckets) * width} + pmod(xxhash64({typed_keys}), {width}))"
+        if not buckets:
+            return cls({})
+
+        # Every row also counts under a null bucket. Per list, fewer than `shares` buckets can exceed a share.
+        placed = rows.selectExpr(f"explode(array(NULL, {', '.join(buckets.values())})) AS bucket")
+        largest = dict(placed.groupBy("bucket").count().orderBy(F.desc("count")).take(1 + shares * len(buckets)))
         total = largest.pop(None, 0)
-        parts = {number: ceil(size * shares / total) for number, size in largest.items() if size * shares > total}
-        table = pa.table({"_bucket": pa.array(parts, pa.int64()), "_parts": pa.array(parts.values(), pa.int64())})
-        return cls(bucket, F.broadcast(spark.createDataFrame(table)))
+        hot = {bucket: ceil(size * shares / total) for bucket, size in largest.items() if size * shares > total}
+
+        parts = {}
+        for number, (keys, bucket) in enumerate(buckets.items()):
+            if own := {f"{each}L": count for each, count in hot.items() if each // width == number}:
+                entries = ", ".join(f"{each}, {count}" for each, count in own.items())
+                parts[keys] = f"if({bucket} IN ({', '.join(own)}), map({entries})[{bucket}], 1)"
+        return cls(parts)
 
-    def split(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def split(self, rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
         """Add a salt from the hash of `spread_by`, so a row goes to the same part when a lost task is repeated."""
-        return self._salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_parts, 1))")
+        return rows.withColumn(SALT, F.expr(f"pmod(xxhash64({spread_by}), {self.parts.get(tuple(keys), 1)})"))
 
-    def repeat(self, table: DataFrame) -> DataFrame:
+    def repeat(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat each row with every salt that its key has."""
-        return self._salted(table, "explode(sequence(0L, coalesce(_parts, 1) - 1))")
-
-    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        placed = rows.selectExpr("*", self.bucket).join(self.parts, "_bucket", "left")
-        return placed.selectExpr(*rows.columns, f"{salt} AS {SALT}")
+        return table.withColumn(SALT, F.expr(f"explode(sequence(0L, {self.parts.get(tuple(keys), 1)} - 1))"))

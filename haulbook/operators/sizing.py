@@ -1,6 +1,7 @@
-"""Decisions that depend on how large a DataFrame's inputs are, which is known without running a job."""
+"""Decisions that depend on how large a DataFrame's inputs are."""
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.sources.scratch import materialize
@@ -10,11 +11,16 @@ BYTES_WORTH_A_TASK = 512 * 1024
 BYTES_PER_SPLIT = 32 * 1024 * 1024
 """Parquet splits only between row groups. A file is trusted to have one for about every so many bytes."""
 
+MAX_INFLATION = 8
+"""Decoded, a broadcast table may be this many times the broadcast limit, which Spark applies to file sizes."""
+
+_decoded_sizes: dict[tuple, int] = {}
+_SIZES_REMEMBERED = 1024
+
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that `rows` is computed from. A source of unknown size counts as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+    """The stored size of everything that `rows` is computed from. A source of unknown size counts as huge."""
+    return sum(size for _, size in _sources(rows))
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
@@ -23,9 +29,16 @@ def is_plain_scan(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
-    """Whether `rows`, which has at most `growth` rows per row of its inputs, is within the broadcast limit."""
+    """Whether `rows`, which has at most `growth` rows per row of its inputs, is small enough to broadcast.
+
+    Its inputs must be within `spark.sql.autoBroadcastJoinThreshold` as stored. As a small file can decode
+    to any size, they are then read, once per application, to add up the width of all their rows.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) * growth <= limit
+    sources = _sources(rows)
+    if rows.isStreaming or sum(size for _, size in sources) * growth > limit:
+        return False
+    return sum(_decoded_bytes(rows.sparkSession, *source) for source in sources) * growth <= MAX_INFLATION * limit
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -48,3 +61,25 @@ def spread(rows: DataFrame, by: str, growth: int = 1) -> DataFrame:
         return rows if tasks <= len(rows.inputFiles()) else rows.repartition(tasks, by)
     # Spark would drop a repartition on a key that the rows are already grouped by.
     return rows.repartition(tasks, F.xxhash64(by))
+
+
+def _sources(rows: DataFrame) -> list[tuple[JavaObject, int]]:
+    plan = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = [plan.apply(i) for i in range(plan.size())]
+    return [(leaf, int(str(leaf.computeStats().sizeInBytes()))) for leaf in leaves]
+
+
+def _decoded_bytes(spark: SparkSession, source: JavaObject, stored_bytes: int) -> int:
+    """Eight bytes for every value of a source, and the length of those whose size is not fixed."""
+    if source.nodeName() != "LogicalRelation":
+        return stored_bytes
+    rows = DataFrame(spark._jsparkSession.baseRelationToDataFrame(source.relation()), spark)
+    identity = (frozenset(rows.inputFiles()), stored_bytes)
+    if (size := _decoded_sizes.get(identity)) is None:
+        varying = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
+        lengths = (f" + coalesce(octet_length(string(`{name.replace('`', '``')}`)), 0)" for name in varying)
+        size = rows.coalesce(1).selectExpr(f"sum({8 * len(rows.columns)}L{''.join(lengths)})").collect()[0][0] or 0
+        if len(_decoded_sizes) >= _SIZES_REMEMBERED:
+            _decoded_sizes.clear()
+        _decoded_sizes[identity] = size
+    return size

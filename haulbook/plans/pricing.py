@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from haulbook.operators.intervals import CALENDAR_SLOTS, by_calendar_slot, calendar_slot, flatten_intervals
 from haulbook.operators.joins import Lookup, lookup_all
+from haulbook.operators.salting import HotKeys
 from haulbook.operators.sizing import spread
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import DRIVERS, LOADS, PRICE_TABLES
@@ -108,13 +109,13 @@ def fee_lookups(dispatch_rates: DataFrame) -> list[Lookup]:
 class PriceBook:
     """Everything besides the load itself that decides what it pays, and to whom.
 
-    A book too large to broadcast first counts the keys of the loads it is given, to salt the hot ones.
-    Without `counts_keys` it reads no load until the plan runs, and leaves skew to adaptive execution.
+    A book too large to broadcast first counts the keys of the loads it is given, to salt the hot ones,
+    unless it already knows its `hot_keys`.
     """
 
     lookups: Sequence[Lookup]
     exempt_companies: Sequence[str] = HOUSE_COMPANIES
-    counts_keys: bool = True
+    hot_keys: HotKeys | None = None
 
     @classmethod
     def of(
@@ -137,6 +138,11 @@ class PriceBook:
         lookups = [step.materialized() if step.growth > 1 else step.measured() for step in self.lookups]
         return replace(self, lookups=lookups)
 
+    def salted_for(self, loads: DataFrame) -> "PriceBook":
+        """The same book with the hot keys of `loads` counted once, to price loads like them or a stream of such."""
+        large = [step.on for step in self.lookups if not step.is_small]
+        return replace(self, hot_keys=HotKeys.among(_with_keys(loads), large))
+
 
 def cents(amount: str) -> str:
     """SQL that rounds an exact amount to cents, halves away from zero."""
@@ -185,9 +191,7 @@ def price_all_loads(loads: DataFrame, book: PriceBook) -> DataFrame:
 
 def match_prices(loads: DataFrame, book: PriceBook) -> DataFrame:
     """One row per load and combination of the registry, surcharge and fee rows that apply to it."""
-    keyed = spread(loads, "load_id").selectExpr("*", *LANE_KEYS, PAYEE_KEY)
-    keyed = keyed.withColumn("calendar_slot", calendar_slot("delivery_date"))
-    return _choose_terms(lookup_all(keyed, book.lookups, "load_id" if book.counts_keys else None))
+    return _choose_terms(lookup_all(_with_keys(spread(loads, "load_id")), book.lookups, "load_id", book.hot_keys))
 
 
 def compute_amounts(matched: DataFrame, exempt_companies: Sequence[str]) -> DataFrame:
@@ -241,5 +245,9 @@ def read_statements(database: Database, exempt_companies: Sequence[str] = HOUSE_
     return statements(*ledger_and_book(database, exempt_companies))
 
 
+def _with_keys(loads: DataFrame) -> DataFrame:
+    return loads.selectExpr("*", *LANE_KEYS, PAYEE_KEY).withColumn("calendar_slot", calendar_slot("delivery_date"))
+
+
 def _choose_terms(offered: DataFrame) -> DataFrame:
     return offered.selectExpr("*", "coalesce(contract, generic) AS terms")

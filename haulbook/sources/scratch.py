@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.sources.paths import TemporaryFolder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -48,8 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     This cuts the lineage, fixes the rows for every later reader, and gives them a measured size.
+    Nothing can need the shuffle files behind them again, so Spark is told to release those at once.
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
+    setting = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(location)
+    finally:
+        if setting != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(location)

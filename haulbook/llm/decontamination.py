@@ -120,11 +120,17 @@ class BenchmarkIndex:
 
         # Merging by last words, not by ends, keeps apart two passages that meet at the border of two texts.
         first, last = merge_spans(np.concatenate(starts), np.concatenate(ends) - 1)
-        spans = structs(first_word=first, end_word=last + 1, start_byte=words.starts[first], end_byte=words.ends[last])
+        span_owners = np.searchsorted(words.first, first, "right") - 1
+        spans = structs(
+            first_word=first - words.first[span_owners],
+            end_word=last + 1 - words.first[span_owners],
+            start_byte=words.starts[first] - texts.offsets[span_owners],
+            end_byte=words.ends[last] - texts.offsets[span_owners],
+        )
         owners, items = _distinct_pairs(np.concatenate(hit_texts), self.item_of_word[np.concatenate(hit_windows)])
         return structs(
             n_words=words.per_text,
-            spans=lists(spans, np.searchsorted(words.first, first, "right") - 1, len(texts)),
+            spans=lists(spans, span_owners, len(texts)),
             items=lists(self.item_ids.take(items), owners, len(texts)),
         )
 

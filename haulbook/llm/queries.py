@@ -3,14 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.llm import quality_rules
+from haulbook.llm import mixing, quality_rules
 from haulbook.llm.additive_model import AdditiveModel
 from haulbook.llm.columns import is_held_out
 from haulbook.llm.decontamination import find_contamination
+from haulbook.llm.jaccard_join import JaccardJoin
 from haulbook.llm.language_id import identify_languages, train_language_model
 from haulbook.llm.quality_classifier import PASS_MARK, quality_score, train_quality_model
 from haulbook.llm.secret_scan import SHAPES, scan_secrets
+from haulbook.llm.suffix_dedup import remove_repeats
+from haulbook.llm.warc import read_warc, write_warc
 from haulbook.operators.sizing import spread
+from haulbook.sources.scratch import scratch_folder
+
+MIX_WEIGHTS = (3, 1, 2)
+MIX_TOTAL_SHARE = 1.5
+MIX_MAX_EPOCHS = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,6 +75,43 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", broken)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat an earlier passage, in how many spans, and a digest of the rest."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def mix_plan(documents: DataFrame) -> DataFrame:
+    """Each document's copies in a mix of one and a half times the corpus, whose sources weigh 3, 1, 2 in turn."""
+    sized = mixing.size_documents(documents)
+    targets = mixing.source_targets(sized, mixing.cyclic_weights(sized, MIX_WEIGHTS), MIX_TOTAL_SHARE, MIX_MAX_EPOCHS)
+    return mixing.plan_copies(sized, targets)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the mix takes from each document, beside its source's size and target."""
+    plan = mix_plan(read_documents(spark, data_dir))
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of distinct shingles, and the least id in its group of near duplicates."""
+    return JaccardJoin().label(read_documents(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive `pages` in scratch space, and report each page's record as it is read back."""
+    folder = scratch_folder(spark)
+    write_warc(spread(read_table(spark, data_dir, "pages"), "page_id"), folder)
+    return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its secrets counted by known shape, a digest of their spans, and all spans as kind:start:end."""
 

@@ -75,8 +75,8 @@ def lookup_all(
     steps = [step.measured() for step in lookups]
     small, large = [step for step in steps if step.is_small], [step for step in steps if not step.is_small]
     joined = rows
-    if large and fits_broadcast(rows):
-        joined = reduce(_join, (_cut_down(step, rows) for step in large), rows)
+    if large and (few_keys := _keys_if_few(rows, large)):
+        joined = reduce(_join, (_cut_down(step, few_keys) for step in large), rows)
     elif not large or spread_by is None or (rows.isStreaming and hot is None):
         joined = reduce(_join, map(_shuffled, large), rows)
     elif hot is not None:
@@ -103,9 +103,17 @@ def _families(steps: Sequence[Lookup]) -> list[list[Lookup]]:
     return families
 
 
-def _cut_down(step: Lookup, few_rows: DataFrame) -> Lookup:
-    """Shuffle only the table rows that have a key of `few_rows`, such as a micro-batch."""
-    needed = Lookup(F.broadcast(few_rows.select(*step.on)), step.on, "left_semi", null_safe=step.null_safe)
+def _keys_if_few(rows: DataFrame, steps: Sequence[Lookup]) -> DataFrame | None:
+    """The key columns of a small batch. Rows from small inputs may still be many, so they are written to see."""
+    if not fits_broadcast(rows):
+        return None
+    keys = materialize(rows.select(*dict.fromkeys(key for step in steps for key in step.on)))
+    return keys if fits_broadcast(keys) else None
+
+
+def _cut_down(step: Lookup, few_keys: DataFrame) -> Lookup:
+    """Shuffle only the table rows that have one of `few_keys`."""
+    needed = Lookup(F.broadcast(few_keys.select(*step.on)), step.on, "left_semi", null_safe=step.null_safe)
     return _shuffled(replace(step, table=_join(step.table, needed)))
 
 

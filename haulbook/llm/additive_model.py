@@ -101,7 +101,8 @@ def _boost(
     placed = [(term, term.cells(rows)) for term in terms]
     for _ in range(rounds):
         for term, cells in placed:
-            step = rate * _tree(_histogram(cells, term.table.shape, _derivatives(labels, log_odds)), depth=2)
+            histogram = _histogram(cells, term.table.shape, _derivatives(labels, log_odds))
+            step = rate * (_tree(histogram, depth=2) if len(term.features) == 1 else _pair_tree(histogram))
             term.table[...] += step
             log_odds = log_odds + step.ravel()[cells]
     return log_odds
@@ -127,6 +128,19 @@ def _tree(histogram: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate([_tree(side, depth - 1) for side in np.split(histogram, [at], axis)], axis)
 
 
+def _pair_tree(histogram: np.ndarray) -> np.ndarray:
+    """A tree of depth two whose first cut looks ahead, since one cut alone explains nothing of an interaction."""
+    at = _quadrant_gains(histogram)[:-1].max(axis=1).argmax() + 1
+    return np.concatenate([_tree(histogram[:at], depth=1), _tree(histogram[at:], depth=1)])
+
+
+def _quadrant_gains(histogram: np.ndarray) -> np.ndarray:
+    """For each cell, the gain of the four quadrants that meet at its far corner."""
+    corner = histogram.cumsum(axis=0).cumsum(axis=1)
+    beside, beneath = corner[:, -1:] - corner, corner[-1:] - corner
+    return sum(map(_gain, (corner, beside, beneath, corner[-1, -1] - corner - beside - beneath)))
+
+
 def _pairs_by_strength(
     rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, edges: Sequence[np.ndarray]
 ) -> list[Term]:
@@ -136,9 +150,7 @@ def _pairs_by_strength(
 
     def strength(pair: Term) -> float:
         cells = np.ravel_multi_index([bins[feature] for feature in pair.features], pair.table.shape)
-        corner = _histogram(cells, pair.table.shape, derivatives).cumsum(axis=0).cumsum(axis=1)
-        beside, beneath = corner[:, -1:] - corner, corner[-1:] - corner
-        return sum(map(_gain, (corner, beside, beneath, corner[-1, -1] - corner - beside - beneath))).max()
+        return _quadrant_gains(_histogram(cells, pair.table.shape, derivatives)).max()
 
     pairs = [Term.blank(features, edges) for features in combinations(range(len(edges)), 2)]
     return sorted(pairs, key=strength, reverse=True)

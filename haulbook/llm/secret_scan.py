@@ -62,7 +62,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"^[A-Z]?[a-z/_+-]+$",  # a long word, or small words joined as in a path
     r"^[A-Z/_+-]+$",  # the name of a constant
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[0-9]++(?![A-Za-z])|v(?=[0-9])|[/_+-])++$",  # words and numbers
+    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z0-9])|[0-9]++(?![A-Za-z])|v(?=[0-9])|[/_+-])++$",  # words and numbers
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # a UUID
     r"^sha(1|256|384|512)-",  # the integrity hash of a web resource
     r"(?i)example|placeholder|changeme|abcdefgh|01234567|12345678",  # documentation and alphabets

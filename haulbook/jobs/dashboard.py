@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.plans.reports import PANEL_KEYS, PANELS, dashboard_panels
 from haulbook.session import side_by_side
-from haulbook.sources.scratch import materialize
-from haulbook.sources.stored import current_edition, new_edition
+from haulbook.sources.editions import current_edition, new_edition
+from haulbook.sources.scratch import materialize, scratch_scope
 
 
+@scratch_scope()
 def refresh_dashboard(lines: DataFrame, output: str) -> DataFrame:
-    """Replace the tables at `output` with one for each panel, and return the rows of all of them.
+    """Replace `<output>/current/<panel>` for each panel, and return the rows of all of them.
 
     They come from one pass over the lines and are published together, so they always agree.
     """
@@ -22,9 +23,9 @@ def refresh_dashboard(lines: DataFrame, output: str) -> DataFrame:
             panels.where(f"panel = '{panel}'").drop(*unused).write.parquet(f"{folder}/{panel}")
 
         side_by_side(spark, write, PANELS)
-    return panels
+    return spark.read.schema(panels.schema).parquet(*(f"{current_edition(output)}/{panel}" for panel in PANELS))
 
 
 def read_panel(spark: SparkSession, output: str, panel: str) -> DataFrame:
     """The current table of one panel."""
-    return spark.read.parquet(f"{current_edition(spark, output)}/{panel}")
+    return spark.read.parquet(f"{current_edition(output)}/{panel}")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.sources.stored import current_edition, new_edition
+from haulbook.sources.editions import current_edition, new_edition
 
 log = logging.getLogger(__name__)
 
@@ -13,16 +13,16 @@ log = logging.getLogger(__name__)
 def publish_predictions(predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
     """Write `predictions` and the few rows that `evaluate` makes of them, log those, and return the former."""
     spark = predictions.sparkSession
+    read = spark.read.schema(predictions.schema).parquet
     with new_edition(spark, output) as folder:
         predictions.write.parquet(f"{folder}/predictions")
-        written = spark.read.schema(predictions.schema).parquet(f"{folder}/predictions")
-        evaluate(written).write.parquet(f"{folder}/report")
+        evaluate(read(f"{folder}/predictions")).write.parquet(f"{folder}/report")
     if log.isEnabledFor(logging.INFO):
         for row in read_report(spark, output).collect():
             log.info("Model report: %s", row.asDict())
-    return written
+    return read(f"{current_edition(output)}/predictions")
 
 
 def read_report(spark: SparkSession, output: str) -> DataFrame:
     """The report of the current predictions at `output`."""
-    return spark.read.parquet(f"{current_edition(spark, output)}/report")
+    return spark.read.parquet(f"{current_edition(output)}/report")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators.joins import lookup
 from haulbook.plans.pricing import PriceBook, statements
+from haulbook.sources.scratch import scratch_scope
 from haulbook.sources.stored import StoredTable
 
 
@@ -15,10 +16,12 @@ class PricedTable:
     def __init__(self, spark: SparkSession, location: str):
         self.table = StoredTable(spark, location, partition_by=("delivery_month", "trunc(delivery_date, 'month')"))
 
+    @scratch_scope()
     def rebuild(self, loads: DataFrame, book: PriceBook) -> None:
         """Price the whole ledger. Needed at first, and after prices or the registry change."""
         self.table.replace(statements(loads, book))
 
+    @scratch_scope()
     def refresh(self, loads: DataFrame, book: PriceBook, changed: DataFrame) -> None:
         """Price only the loads whose `load_id` is in `changed`, and swap all their lines in one commit."""
         ids = changed.select("load_id")
@@ -29,4 +32,4 @@ class PricedTable:
 
     def read_month(self, day: date) -> DataFrame:
         """The lines delivered in the month of `day`. No other month's files are opened."""
-        return self.table.read_partition(day.replace(day=1).isoformat())
+        return self.table.read_partitions([day.replace(day=1)])

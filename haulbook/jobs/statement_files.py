@@ -1,14 +1,14 @@
 """Writing statements as files.
 
-Each run publishes a complete new edition of its output folder. Readers are given only the current
-edition, so they never see half an export or lines left over from an earlier one.
+Each run replaces `<output>/current` as a whole, so its readers never see half an export or lines left
+over from an earlier one.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.functions.aggregates import AMOUNTS
+from haulbook.functions.aggregates import AMOUNTS, aggregate
 from haulbook.plans.pricing import PriceBook, statements
 from haulbook.plans.requests import Answers, answer_requests
 from haulbook.plans.statements import (
@@ -21,18 +21,23 @@ from haulbook.plans.statements import (
     within_window,
 )
 from haulbook.session import side_by_side
-from haulbook.sources.stored import current_edition, new_edition
+from haulbook.sources.editions import current_edition, new_edition
+from haulbook.sources.scratch import scratch_scope
 from haulbook.sources.text_files import read_text, write_text
 
 _HEADER = {"statement_recipient": "string", "title": "string", "period": "string"}
 _TOTALS = {"line_count": "bigint", **dict.fromkeys(AMOUNTS, "decimal(28,2)")}
 
 STATEMENT_PARTS = {"header": _HEADER, "lines": LINE_COLUMNS, "totals": _TOTALS}
-EXPORT_PARTS = {"lines": {"statement_recipient": "string", **LINE_COLUMNS}, "manifest": _HEADER | _TOTALS}
+EXPORT_PARTS = {
+    "lines": {"statement_recipient": "string", **LINE_COLUMNS},
+    "manifest": {**_HEADER, **_TOTALS, "files": "string"},
+}
 
 Layout = Mapping[str, Mapping[str, str]]
 
 
+@scratch_scope()
 def generate_statement(
     loads: DataFrame,
     book: PriceBook,
@@ -48,10 +53,13 @@ def generate_statement(
     """
     numbered = statement_lines(filter_statement(loads, book, recipient, start, end), truck_prefix)
     summary = statement_totals(numbered)
-    _publish({"header": summary, "lines": numbered.orderBy("line_no"), "totals": summary}, STATEMENT_PARTS, output)
-    return read_parts(loads.sparkSession, STATEMENT_PARTS, output)
+    spark, parts = loads.sparkSession, {"header": summary, "lines": numbered.orderBy("line_no"), "totals": summary}
+    with new_edition(spark, output) as folder:
+        side_by_side(spark, lambda name: _write_part(parts[name], STATEMENT_PARTS, name, folder), parts)
+    return read_parts(spark, STATEMENT_PARTS, output)
 
 
+@scratch_scope()
 def export_statements(
     loads: DataFrame,
     book: PriceBook,
@@ -64,14 +72,24 @@ def export_statements(
 
     Taken in order of name, the files hold each recipient's lines together and in order; a long
     statement continues in the next file. Names stay inside the files, since not all are safe as paths.
+    The manifest's `files` name those that hold a recipient's lines, in order and parted by spaces.
     """
     lines = statements(within_window(loads, start, end), book)
     numbered = statement_lines(lines.where("statement_recipient IS NOT NULL"), truck_prefix)
-    parts = {"lines": numbered.orderBy("statement_recipient", "line_no"), "manifest": statement_totals(numbered)}
-    _publish(parts, EXPORT_PARTS, output)
-    return read_parts(loads.sparkSession, EXPORT_PARTS, output)
-
-
+    spark = loads.sparkSession
+    with new_edition(spark, output) as folder:
+        _write_part(numbered.orderBy("statement_recipient", "line_no"), EXPORT_PARTS, "lines", folder)
+        files = aggregate(
+            _read_part(spark, EXPORT_PARTS, "lines", folder).select("statement_recipient", "_metadata.file_name"),
+            ["statement_recipient"],
+            "array_join(sort_array(collect_set(file_name)), ' ') AS files",
+        )
+        manifest = statement_totals(numbered).join(files.hint("merge"), "statement_recipient")
+        _write_part(manifest, EXPORT_PARTS, "manifest", folder)
+    return read_parts(spark, EXPORT_PARTS, output)
+
+
+@scratch_scope()
 def answer_statement_requests(
     requests: DataFrame, lines: DataFrame, output: str, truck_prefix: str = TRUCK_PREFIX
 ) -> Answers:
@@ -85,20 +103,18 @@ def answer_statement_requests(
 
 def read_answers(spark: SparkSession, output: str) -> Answers:
     """The current result of `answer_statement_requests`."""
-    folder = current_edition(spark, output)
+    folder = current_edition(output)
     return Answers(spark.read.parquet(f"{folder}/statuses"), spark.read.parquet(f"{folder}/lines"))
 
 
 def read_parts(spark: SparkSession, layout: Layout, output: str) -> dict[str, DataFrame]:
     """The current edition of a statement or an export, with the types of its layout."""
-    folder = current_edition(spark, output)
-    return {
-        name: read_text(spark, ", ".join(map(" ".join, columns.items())), f"{folder}/{name}")
-        for name, columns in layout.items()
-    }
+    return {name: _read_part(spark, layout, name, current_edition(output)) for name in layout}
 
 
-def _publish(parts: Mapping[str, DataFrame], layout: Layout, output: str) -> None:
-    spark = parts["lines"].sparkSession
-    with new_edition(spark, output) as folder:
-        side_by_side(spark, lambda name: write_text(parts[name].selectExpr(*layout[name]), f"{folder}/{name}"), parts)
+def _read_part(spark: SparkSession, layout: Layout, name: str, folder: str) -> DataFrame:
+    return read_text(spark, ", ".join(map(" ".join, layout[name].items())), f"{folder}/{name}")
+
+
+def _write_part(rows: DataFrame, layout: Layout, name: str, folder: str) -> None:
+    write_text(rows.selectExpr(*layout[name]), f"{folder}/{name}")

@@ -7,23 +7,30 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulbook.jobs.upkeep import MERGES
 from haulbook.operators.sizing import spread
 from haulbook.plans.checks import apply_defaults, check_table
 from haulbook.session import side_by_side
 from haulbook.sources.database import Database
-from haulbook.sources.schemas import BILLING_TABLES, TableSpec
-from haulbook.sources.scratch import materialize
-from haulbook.sources.stored import StoredTable, new_edition
-from haulbook.sources.text_files import FORMATS, MISFIT, read_text, write_text
+from haulbook.sources.editions import current_edition, new_edition
+from haulbook.sources.schemas import AS_STORED, BILLING_TABLES, TableSpec
+from haulbook.sources.scratch import materialize, scratch_scope
+from haulbook.sources.stored import StoredTable
+from haulbook.sources.text_files import FORMATS, MISFIT, csv_header, read_text, write_text
 
 
 @dataclass(frozen=True)
 class LoadedTables:
     """The rows that fit their table's types, and the `problems` found, as in `haulbook.plans.checks`."""
 
-    tables: Mapping[TableSpec, DataFrame]
+    as_stored: Mapping[TableSpec, DataFrame]
     problems: DataFrame
 
+    @property
+    def tables(self) -> Mapping[TableSpec, DataFrame]:
+        """The rows without the columns that jobs add."""
+        return {spec: rows.select(*spec.columns) for spec, rows in self.as_stored.items()}
+
 
 def dump_tables(database: Database, output: str, formats: Sequence[str] = FORMATS) -> str:
     """Publish the five tables as `<format>/<table>` folders, and return the folder that holds them."""
@@ -31,28 +38,32 @@ def dump_tables(database: Database, output: str, formats: Sequence[str] = FORMAT
 
         def dump(target: tuple[str, TableSpec]) -> None:
             file_format, spec = target
-            write_text(spread(database.read(spec), spec.id_column), f"{folder}/{file_format}/{spec.name}", file_format)
+            has_added_columns = database.open(spec).version.schema == AS_STORED[spec].ddl
+            rows = spread(database.read(AS_STORED[spec] if has_added_columns else spec), spec.id_column)
+            write_text(rows, f"{folder}/{file_format}/{spec.name}", file_format)
 
         side_by_side(database.spark, dump, product(formats, BILLING_TABLES))
-    return folder
+    return current_edition(output)
 
 
 def load_tables(spark: SparkSession, folder: str, file_format: str, report: str) -> LoadedTables:
     """Read `<folder>/<table>` for the five tables, and replace the table of problems at `report`.
 
     A file row that does not fit the declared types is reported with its text and left out. Rows that
-    break a constraint are reported and kept.
+    break a constraint are reported and kept. The columns that jobs add to a table may be absent.
     """
 
     def parse(spec: TableSpec) -> DataFrame:
+        location, stored = f"{folder}/{spec.name}", AS_STORED[spec]
+        layout = stored if file_format != "csv" or csv_header(spark, location) == list(stored.columns) else spec
         # Written out at once, because Spark checks only the columns that a query asks for.
-        return materialize(read_text(spark, spec.ddl, f"{folder}/{spec.name}", file_format, keep_misfits=True))
+        return materialize(read_text(spark, layout.ddl, location, file_format, keep_misfits=True))
 
     tables, findings = {}, []
     for spec, parsed in zip(BILLING_TABLES, side_by_side(spark, parse, BILLING_TABLES), strict=True):
         tables[spec] = parsed.where(f"{MISFIT} IS NULL").drop(MISFIT)
         misfits = parsed.where(f"{MISFIT} IS NOT NULL")
-        findings.append(check_table(tables[spec], spec))
+        findings.append(check_table(_less_streamed_additions(tables[spec]), spec))
         findings.append(misfits.selectExpr(f"'{spec.name}'", spec.id_column, "string(NULL)", MISFIT, "'misfit'"))
 
     problems = StoredTable(spark, report)
@@ -60,11 +71,22 @@ def load_tables(spark: SparkSession, folder: str, file_format: str, report: str)
     return LoadedTables(tables, problems.read())
 
 
+@scratch_scope()
 def restore_tables(database: Database, folder: str, file_format: str, report: str) -> None:
-    """Replace the database's tables with a dump's, unless loading it finds any problem."""
+    """Replace the database's tables with a dump's, unless loading it finds any problem.
+
+    The records of price edits start afresh, so that those made since the dump can be merged again.
+    """
     loaded = load_tables(database.spark, folder, file_format, report)
     if not loaded.problems.isEmpty():
         raise ValueError(f"The files at {folder} were not restored. Their problems are listed at {report}.")
-    for spec, rows in loaded.tables.items():
-        table = database.open(spec)
-        table.replace(apply_defaults(rows, table.spec))
+    for spec, rows in loaded.as_stored.items():
+        stored = AS_STORED[spec]
+        database.open(stored).replace(apply_defaults(rows, stored), {MERGES: 0})
+    streamed = database.streamed_edits()
+    streamed.replace(streamed.read().limit(0))
+
+
+def _less_streamed_additions(rows: DataFrame) -> DataFrame:
+    """Price rows that a stream added have no id yet, and were checked as edits."""
+    return rows.where("new_edit_id IS NULL") if "new_edit_id" in rows.columns else rows

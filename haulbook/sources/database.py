@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulbook.sources.buckets import BUCKETS, BucketedTable
 from haulbook.sources.paths import SharedPath
-from haulbook.sources.schemas import BILLING_TABLES, LEDGER, LOADS, TableSpec
+from haulbook.sources.schemas import BILLING_TABLES, EDIT_RECORD, LEDGER, LOADS, PRICE_TABLES, TableSpec
 from haulbook.sources.scratch import scratch_folder
 from haulbook.sources.stored import StoredTable
 from haulbook.sources.text_files import FORMATS, read_text
@@ -47,6 +48,15 @@ class Database:
         """The table that keeps the refused rows of a feed."""
         return StoredTable(self.spark, f"{self.folder}/quarantine/{feed.name}")
 
+    def merged_edits(self, spec: TableSpec) -> StoredTable:
+        """The record of the edits that batch merges have brought to a price table."""
+        return StoredTable(self.spark, f"{self.folder}/merged_edits/{spec.name}", EDIT_RECORD)
+
+    def streamed_edits(self, buckets: int = BUCKETS) -> BucketedTable:
+        """The edit that the stream of price edits last applied to each row."""
+        keys = "price_table", "row_id"
+        return BucketedTable(self.spark, f"{self.folder}/applied_price_edits", EDIT_RECORD, keys, buckets)
+
     def create(self, source: "Database | None" = None) -> "Database":
         """Create the five billing tables where they are missing: empty, or as copies of `source`.
 
@@ -57,6 +67,12 @@ class Database:
             if source and SharedPath(self.spark, location := source.location(spec)).exists():
                 origin = StoredTable(self.spark, location).version
                 paths, progress = (origin.paths if origin.number else [location]), origin.progress
+            if spec is LOADS:
+                # The ledger's marks name its own versions, which the copy counts anew.
+                progress = None
+            if progress and spec in PRICE_TABLES:
+                record = source.merged_edits(spec).version
+                self.merged_edits(spec).start_from(record.paths, record.progress)
             self.open(spec).start_from(paths, progress)
         return self
 

@@ -23,6 +23,16 @@ class SharedPath:
     def child_names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def move_to(self, location: str) -> None:
+        """Rename to a place that must not exist yet."""
+        target = SharedPath(self._spark, location)
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target.uri)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

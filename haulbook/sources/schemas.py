@@ -124,8 +124,8 @@ LOADS = TableSpec(
     defaults={"created_at": "current_timestamp()"},
 )
 
-LEDGER = LOADS.with_columns(ingest_seq="bigint")
-"""`loads` as intake stores it: each booked load also records its place in the feed it came from."""
+LEDGER = LOADS.with_columns(ingest_seq="bigint", feed="string")
+"""`loads` as intake stores it: each booked load also records the feed it came from, and its place there."""
 
 RAW_TICKETS = TableSpec(
     "raw_tickets",
@@ -179,3 +179,11 @@ PRICE_EDITS = TableSpec(
 
 PRICE_TABLES = (RATES, FSC_RATES, DISPATCH_RATES)
 BILLING_TABLES = (DRIVERS, *PRICE_TABLES, LOADS)
+
+AS_STORED = {DRIVERS: DRIVERS, LOADS: LEDGER} | {spec: spec.with_columns(new_edit_id="bigint") for spec in PRICE_TABLES}
+"""Each table with the columns that jobs add. A streamed price row without an id is known by `new_edit_id`."""
+
+EDIT_RECORD = TableSpec(
+    "edit_record", {"edit_id": "bigint", "price_table": "string", "row_id": "bigint", "merge_number": "bigint"}
+)
+"""Price edits that have been taken in, deletes included, so that none is applied twice or undone by an older one."""

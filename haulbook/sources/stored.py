@@ -6,8 +6,7 @@ names it, so readers see all of a write or none of it. Nothing is ever overwritt
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Hashable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
 from contextvars import Context
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote, urlsplit
@@ -21,6 +20,9 @@ from haulbook.sources.schemas import TableSpec
 
 Progress = Mapping[str, int]
 
+MAX_PATHS = 2048
+"""A version lists about this many folders and files at most. Beyond that, the smaller half are merged."""
+
 _PARTS_PER_VALUE = 8
 """In a large write, each `partition_by` value is shared between at least this many tasks, by the first column."""
 
@@ -33,12 +35,16 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `progress` holds the marks by which jobs know what it already includes."""
+    """One state of a table. `progress` holds the marks by which jobs know what it already includes.
+
+    If this version only added rows, they are in its last `appended` paths.
+    """
 
     number: int = 0
     paths: Sequence[str] = ()
     schema: str | None = None
     progress: Progress = field(default_factory=dict)
+    appended: int | None = None
 
     def to_json(self, location: str) -> str:
         """The table's own paths are kept relative to its `location`, so that it can be moved or copied."""
@@ -93,17 +99,24 @@ class StoredTable:
                 step //= 2
         if number == self.version.number:
             return False
-        self.version = Version.from_json(self._version_file(number).read_text(), self.location)
+        self.version = self._version(number)
         return True
 
     def read(self) -> DataFrame:
         return self._scan(self.version.paths)
 
-    def read_partition(self, value: str) -> DataFrame:
-        """Read only the files of one `partition_by` value."""
-        name, _ = self.partition_by
-        files = self._files(self.version.paths)
-        return self._scan([path for path in files if path.split("/")[-2] == f"{name}={value}"])
+    def read_partitions(self, values: Collection[object]) -> DataFrame:
+        """Read some `partition_by` values. The folders of the others are not even listed."""
+        return self._scan(self._paths_of(values))
+
+    def read_appends(self, numbers: Collection[int]) -> DataFrame:
+        """The rows that these versions appended. Those that changed or replaced rows give none."""
+        versions = [version for version in map(self._version, numbers) if version.appended]
+        return self._scan([path for version in versions for path in version.paths[-version.appended :]])
+
+    def only_grew_since(self, number: int) -> bool:
+        """Whether every version after that one was an append."""
+        return all(self._version(later).appended is not None for later in range(self.version.number, number, -1))
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and failed writes, for a retention policy to clear away."""
@@ -116,10 +129,10 @@ class StoredTable:
     def start_from(self, paths: Sequence[str], progress: Progress | None = None) -> None:
         """Begin as a copy of existing Parquet data, sharing its files. Does nothing once begun."""
         if not self.version.number:
-            self._commit([SharedPath(self.spark, path).uri for path in paths], progress=progress)
+            self._commit([SharedPath(self.spark, path).uri for path in paths], None, progress, len(paths))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        self._write(rows, self.version.paths, progress)
+        self._write(rows, self.version.paths, progress, is_append=True)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose `key` is not stored yet."""
@@ -131,18 +144,27 @@ class StoredTable:
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         self._write(rows, (), progress)
 
+    def replace_partitions(self, values: Collection[object], rows: DataFrame, progress: Progress | None = None) -> None:
+        """Replace all rows of some `partition_by` values."""
+        replaced = set(self._paths_of(values))
+        self._write(rows, [path for path in self.version.paths if path not in replaced], progress)
+
     def rewrite(
         self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], progress: Progress | None = None
     ) -> None:
-        """Pass the rows of the files that hold any of `keys` through `change`; keep the other files."""
+        """Pass the rows of the files that hold any of `keys` through `change`; keep the other files.
+
+        A small table is passed whole, and so is one with `keys` in more than `MAX_PATHS` files.
+        """
         current = self.read()
-        if fits_broadcast(current) or not self.version.paths:
-            self.replace(change(spread(current, keys.columns[0])), progress)
-            return
-        placed = current.select(*keys.columns, "_metadata.file_path")
-        hits = lookup(placed, keys, keys.columns, "left_semi", null_safe=True)
-        touched = {_plain_uri(row.file_path) for row in hits.select("file_path").distinct().collect()}
-        self._write(change(self._scan(sorted(touched))), self._paths_without(touched), progress)
+        if self.version.paths and not fits_broadcast(current):
+            placed = current.select(*keys.columns, "_metadata.file_path")
+            hits = lookup(placed, keys, keys.columns, "left_semi", null_safe=True).select("file_path").distinct()
+            touched = {_plain_uri(row.file_path) for row in hits.take(MAX_PATHS + 1)}
+            if len(touched) <= MAX_PATHS:
+                self._write(change(self._scan(sorted(touched))), self._paths_without(touched), progress)
+                return
+        self.replace(change(spread(current, keys.columns[0])), progress)
 
     def merge(self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all stored rows that have one of `keys` with `rows`."""
@@ -162,6 +184,10 @@ class StoredTable:
     def _files(self, paths: Sequence[str]) -> list[str]:
         return [_plain_uri(path) for path in self._scan(paths).inputFiles()]
 
+    def _paths_of(self, values: Collection[object]) -> list[str]:
+        folders = {f"{self.partition_by[0]}={value}" for value in values}
+        return [path for path in self.version.paths if folders.intersection(path.split("/")[-2:])]
+
     def _paths_without(self, files: set[str]) -> list[str]:
         """The version's paths less some files. Only the folders that hold one of them are listed file by file."""
         ancestors = {path.rsplit("/", up)[0] for path in files for up in range(path.count("/"))}
@@ -170,29 +196,41 @@ class StoredTable:
             raise RuntimeError(f"{min(files - listed)} was read from {self.location} but is not among its files.")
         return [path for path in self.version.paths if path not in ancestors] + sorted(listed - files)
 
+    def _version(self, number: int) -> Version:
+        return Version.from_json(self._version_file(number).read_text(), self.location)
+
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/_versions/{number:010d}.json")
 
-    def _new_folder(self) -> str:
-        return f"{self.location}/data/{self.version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
-
-    def _write(self, rows: DataFrame, kept: Sequence[str], progress: Progress | None) -> None:
+    def _write(self, rows: DataFrame, kept: Sequence[str], progress: Progress | None, is_append: bool = False) -> None:
+        if len(kept) >= MAX_PATHS:
+            by_size = sorted(kept, key=lambda path: SharedPath(self.spark, path).size(), reverse=True)
+            kept = [*by_size[: MAX_PATHS // 2], *self._write_files(self._scan(by_size[MAX_PATHS // 2 :]))]
         if self.spec:
             rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.spec.columns.items()))
-        folder = self._new_folder()
-        if self.partition_by:
-            name, value = self.partition_by
-            # Rebalancing splits a partition further if its parts are still too large for one task.
-            parts = 1 if fits_broadcast(rows) else _PARTS_PER_VALUE
-            filed = rows.selectExpr("*", f"{value} AS {name}", f"pmod(hash({rows.columns[0]}), {parts}) AS _part")
-            filed.hint("rebalance", name, "_part").drop("_part").write.partitionBy(name).parquet(folder)
-        else:
+        added = self._write_files(rows)
+        schema = ", ".join(map(" ".join, rows.dtypes))
+        self._commit([*kept, *added], schema, progress, len(added) if is_append else None)
+
+    def _write_files(self, rows: DataFrame) -> list[str]:
+        """Write to a new folder, and return it, or the folders of its `partition_by` values."""
+        folder = f"{self.location}/data/{self.version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        if not self.partition_by:
             rows.write.parquet(folder)
-        self._commit([*kept, folder], ", ".join(map(" ".join, rows.dtypes)), progress)
-
-    def _commit(self, paths: Sequence[str], schema: str | None = None, progress: Progress | None = None) -> None:
+            return [folder]
+        name, value = self.partition_by
+        # Rebalancing splits a partition further if its parts are still too large for one task.
+        parts = 1 if fits_broadcast(rows) else _PARTS_PER_VALUE
+        filed = rows.selectExpr("*", f"{value} AS {name}", f"pmod(hash({rows.columns[0]}), {parts}) AS _part")
+        filed.hint("rebalance", name, "_part").drop("_part").write.partitionBy(name).parquet(folder)
+        children = SharedPath(self.spark, folder).child_names()
+        return [f"{folder}/{child}" for child in sorted(children) if child.startswith(f"{name}=")]
+
+    def _commit(
+        self, paths: Sequence[str], schema: str | None, progress: Progress | None, appended: int | None = None
+    ) -> None:
         schema = self.spec.ddl if self.spec else schema
-        version = Version(self.version.number + 1, paths, schema, {**self.progress, **(progress or {})})
+        version = Version(self.version.number + 1, paths, schema, {**self.progress, **(progress or {})}, appended)
         try:
             self._version_file(version.number).create_text(version.to_json(self.location))
         except FileExistsError as clash:
@@ -213,20 +251,6 @@ def unwatch(name: Hashable) -> None:
     _watchers.pop(name, None)
 
 
-@contextmanager
-def new_edition(spark: SparkSession, location: str) -> Iterator[str]:
-    """Give a new folder for outputs that belong together, and make it current once all are written."""
-    editions = StoredTable(spark, location)
-    folder = editions._new_folder()
-    yield folder
-    editions._commit([folder])
-
-
-def current_edition(spark: SparkSession, location: str) -> str:
-    """The folder of the last edition that was completed at `location`."""
-    return StoredTable(spark, location).existing().version.paths[0]
-
-
 def _plain_uri(encoded: str) -> str:
     """A percent-encoded file name from Spark, spelled as `SharedPath.uri` spells it."""
     scheme, host, path, _, _ = urlsplit(encoded)

@@ -29,6 +29,11 @@ def write_text(rows: DataFrame, location: str, file_format: str = "csv") -> None
     rows.write.save(location, file_format, maxRecordsPerFile=ROWS_PER_FILE, **_OPTIONS[file_format])
 
 
+def csv_header(spark: SparkSession, location: str) -> list[str]:
+    """The column names that the CSV files at `location` begin with."""
+    return spark.read.csv(location, header=True).columns
+
+
 def read_text(
     spark: SparkSession, ddl: str, location: str, file_format: str = "csv", keep_misfits: bool = False
 ) -> DataFrame:

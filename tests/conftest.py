@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from haulbook.session import build_session
 from haulbook.sources.database import Database
 from tests import fleet
-from tests.support import settings, write_table
+from tests.support import LARGE_DATA, settings, write_table
 
 
 @pytest.fixture(scope="session")
@@ -38,8 +38,7 @@ def data_dir() -> str:
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for large data: nothing fits a broadcast, and shuffles keep all their partitions."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, LARGE_DATA):
         yield
 
 

@@ -3,6 +3,7 @@
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -21,6 +22,8 @@ from haulbook.streaming.batches import read_inbox
 
 Rows = Iterable[Sequence | Mapping]
 
+LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _TYPES = {
     "bigint": (pa.int64(), int),
     "string": (pa.string(), str),
@@ -103,6 +106,16 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def in_background(compute: Callable[[str], object], names: Iterable[str]) -> Iterator[dict[str, Future]]:
+    """Compute a result per name, several at a time: one small Spark query leaves most cores idle."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(compute, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def stopped_before_commit(table: str) -> Iterator[None]:
     """Expect the block to fail: after writing the data of `table`, but before committing it."""

@@ -3,6 +3,7 @@
 import csv
 from contextlib import closing
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlsplit
 
 import pytest
@@ -14,13 +15,15 @@ from haulbook.jobs.table_files import dump_tables, load_tables, restore_tables
 from haulbook.plans.pricing import STATEMENT_COLUMNS, ledger_and_book, read_statements
 from haulbook.plans.reports import dashboard_filter
 from haulbook.plans.statements import filter_statement
-from haulbook.sources.schemas import BILLING_TABLES, LEDGER, LOADS, RATES, STATEMENT_REQUESTS
-from haulbook.sources.scratch import materialize
-from haulbook.sources.stored import StoredTable, current_edition, unwatch
+from haulbook.queries.pricing import publish_statements
+from haulbook.sources.paths import SharedPath
+from haulbook.sources.schemas import BILLING_TABLES, LEDGER, LOADS, RATES, RAW_TICKETS, STATEMENT_REQUESTS
+from haulbook.sources.scratch import materialize, scratch_folder
+from haulbook.sources.stored import StoredTable, unwatch
 from haulbook.sources.text_files import FORMATS
 from tests.fleet import RIDGE, load
 from tests.odd_rows import AWKWARD_TEXTS
-from tests.support import frame, rows_of, stopped_before_commit, values_of
+from tests.support import frame, rows_of, values_of, write_table
 
 
 @pytest.fixture
@@ -73,20 +76,23 @@ def test_a_window_needs_both_bounds_on_screen_and_in_print(ledger, lines):
 
 
 def test_export_files_are_in_order_and_replace_the_earlier_export(spark, ledger, output, at_scale):
-    statement_files.export_statements(*ledger, output)
+    manifest = statement_files.export_statements(*ledger, output)["manifest"]
     printed = []
-    for path in sorted(local(current_edition(spark, output)).glob("lines/*.csv")):
+    for path in sorted(local(output).glob("current/lines/*.csv")):
         with path.open(newline="") as file:
-            printed += [(row["statement_recipient"], int(row["line_no"])) for row in csv.DictReader(file)]
+            printed += [(row["statement_recipient"], int(row["line_no"]), path.name) for row in csv.DictReader(file)]
     assert len(printed) == 9
     assert printed == sorted(printed)
+    listed = rows_of(manifest, "statement_recipient", "explode(split(files, ' '))")
+    assert listed == sorted({(recipient, name) for recipient, _, name in printed})
 
-    with stopped_before_commit("output"):
+    with patch.object(SharedPath, "move_to", side_effect=OSError("power cut")), pytest.raises(OSError):
         statement_files.export_statements(*ledger, output, "2025-04-01", "2025-04-30")
     assert statement_files.read_parts(spark, statement_files.EXPORT_PARTS, output)["lines"].count() == 9
 
     april = statement_files.export_statements(*ledger, output, "2025-04-01", "2025-04-30")
     assert values_of(april["lines"], "load_id") == [1, 7]
+    assert values_of(spark.read.csv(f"{output}/current/lines", header=True), "load_id") == ["1", "7"]
     manifest = rows_of(april["manifest"], "title", "period", "line_count", "subtotal")
     assert manifest == [("RIDGE HAULERS, LLC", "04/06/2025 to 04/06/2025", 2, "470.71")]
 
@@ -165,3 +171,17 @@ def test_bad_file_rows_are_reported_and_block_a_restore(spark, database, output,
         (7, "misfit", "7,high,2025-01-01,2025-01-31"),
         (8, "misfit", "8,1.00"),
     ]
+
+
+def test_trying_out_a_view_leaves_the_published_one_alone(spark, database):
+    write_table(Path(database.folder), RAW_TICKETS, [])
+    with closing(StatementsView(database)):
+        publish_statements(spark, database.folder)
+        assert spark.table("statements").count() == 9
+
+
+def test_a_job_leaves_no_scratch_table_behind(spark, ledger, output):
+    scratch = local(scratch_folder(spark)).parent
+    before = set(scratch.iterdir())
+    parts = statement_files.generate_statement(*ledger, output, RIDGE)
+    assert set(scratch.iterdir()) == before and parts["lines"].count() == 4

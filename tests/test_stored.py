@@ -1,6 +1,6 @@
 import shutil
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlsplit
 
 import pytest
@@ -65,14 +65,23 @@ def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, at_scale, locat
 def test_merge_keeps_the_other_partitions_of_a_folder(spark, at_scale, location):
     table = StoredTable(spark, location, partition_by=("tens", "id DIV 10"))
     table.replace(frame(spark, LAYOUT, [(1, "a"), (11, "b"), (21, "c")]))
-    untouched = table.read_partition("0").inputFiles()
+    untouched = table.read_partitions([0]).inputFiles()
     for key in (11, 21):
         table.merge(frame(spark, "id bigint", [(key,)]), frame(spark, LAYOUT, [(key + 20, "moved")]))
     assert rows_of(table.read()) == [(1, "a"), (31, "moved"), (41, "moved")]
-    assert (table.read_partition("0").inputFiles(), rows_of(table.read_partition("1"))) == (untouched, [])
+    assert (table.read_partitions([0]).inputFiles(), rows_of(table.read_partitions([1]))) == (untouched, [])
     assert table.unused_folders() == []
 
 
+def test_many_appends_are_merged_so_that_a_version_lists_few_paths(spark, location):
+    table = StoredTable(spark, location)
+    with patch("haulbook.sources.stored.MAX_PATHS", 4):
+        for number in range(7):
+            table.append(frame(spark, LAYOUT, [(number, "x")]))
+    assert len(table.version.paths) <= 4 and values_of(table.read(), "id") == [*range(7)]
+    assert values_of(table.read_appends([2, 7]), "id") == [1, 6] and table.only_grew_since(1)
+
+
 def test_a_sandbox_leaves_its_source_alone(database, either_scale):
     ledger = database.sandbox().stored(LOADS)
     ledger.merge(ledger.read().select("load_id"), ledger.read().where("load_id = 1"))

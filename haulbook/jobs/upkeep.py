@@ -1,7 +1,12 @@
 """Merging the office's edits into the stored registry, price tables and ledger."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from haulbook.functions.aggregates import aggregate
+from haulbook.operators.joins import lookup
 from haulbook.operators.sizing import reusable
 from haulbook.plans import edits as rules
 from haulbook.plans.review import rematch_queue
@@ -16,10 +21,11 @@ from haulbook.sources.schemas import (
     PRICE_TABLES,
     TableSpec,
 )
-from haulbook.sources.scratch import materialize
+from haulbook.sources.scratch import materialize, scratch_scope
 from haulbook.sources.stored import StoredTable
 
-_LAST_EDIT = "last_edit_id"
+MERGES = "merges"
+"""The mark of a price table, and of its record of edits, that counts the merges it includes."""
 
 
 def quarantine_edits(database: Database, feed: TableSpec, checked: DataFrame, verdict: str = "problem") -> None:
@@ -28,6 +34,7 @@ def quarantine_edits(database: Database, feed: TableSpec, checked: DataFrame, ve
     database.quarantine(feed).append_new(refused, feed.id_column)
 
 
+@scratch_scope()
 def merge_driver_edits(database: Database, edits: DataFrame) -> None:
     """Upsert registry edits by name. Running the same edits again changes nothing."""
     registry = database.stored(DRIVERS)
@@ -36,28 +43,31 @@ def merge_driver_edits(database: Database, edits: DataFrame) -> None:
     registry.replace(rules.apply_driver_edits(registry.read(), checked))
 
 
+@scratch_scope()
 def merge_price_edits(database: Database, edits: DataFrame) -> None:
-    """Merge edits into the three price tables. Batches must come in order of `edit_id`.
+    """Merge edits into the three price tables. Batches may come in any order, and more than once.
 
-    Adding a row twice would repeat loads. So each table is committed together with the last edit
-    that it includes, and skips that and earlier ones from then on.
+    Adding a row twice would repeat loads, so every merged edit is recorded and skipped from then on.
+    A late edit is applied unless a later one has decided its row; then it is quarantined as `superseded`.
     """
     tables = {spec: database.stored(spec) for spec in PRICE_TABLES}
-    checked = materialize(rules.check_price_edits(edits))
+    records = {spec: _record_as_of(table, database.merged_edits(spec)) for spec, table in tables.items()}
+    merged_before = reduce(DataFrame.union, (record.read() for record in records.values()))
+    checked = materialize(_unless_merged(rules.check_price_edits(edits), merged_before))
     quarantine_edits(database, PRICE_EDITS, checked)
 
     pending = checked.where("problem IS NULL")
-    for spec, table in tables.items():
-        if _LAST_EDIT in table.progress:
-            pending = pending.where(f"price_table != '{spec.name}' OR edit_id > {table.progress[_LAST_EDIT]}")
-    last_edits = dict(pending.groupBy("price_table").max("edit_id").collect())
+    edited = {name for (name,) in pending.select("price_table").distinct().collect()}
     prices = rules.stack_price_tables({spec: table.read() for spec, table in tables.items()})
     merged = rules.apply_price_edits(prices, pending)
 
     def store(spec: TableSpec) -> None:
-        tables[spec].replace(rules.unstack_price_table(merged, spec), {_LAST_EDIT: last_edits[spec.name]})
+        mark = {MERGES: tables[spec].progress.get(MERGES, 0) + 1}
+        own = pending.where(f"price_table = '{spec.name}'")
+        records[spec].append(own.selectExpr("*", f"{mark[MERGES]} AS merge_number"), mark)
+        tables[spec].replace(rules.unstack_price_table(merged, spec), mark)
 
-    side_by_side(database.spark, store, [spec for spec in tables if spec.name in last_edits])
+    side_by_side(database.spark, store, [spec for spec in tables if spec.name in edited])
 
 
 def apply_load_corrections(database: Database, corrections: DataFrame) -> DataFrame:
@@ -79,5 +89,20 @@ def release_unknown_loads(database: Database) -> DataFrame:
     return answers
 
 
+def _record_as_of(table: StoredTable, record: StoredTable) -> StoredTable:
+    """Strike from a record the merges that its table lacks, as one that failed or was undone by a restore."""
+    merges = table.progress.get(MERGES, 0)
+    if record.progress.get(MERGES, 0) > merges:
+        record.replace(record.read().where(f"merge_number <= {merges}"), {MERGES: merges})
+    return record
+
+
+def _unless_merged(checked: DataFrame, record: DataFrame) -> DataFrame:
+    fresh = lookup(checked, record.select("edit_id", "price_table"), ["edit_id", "price_table"], "left_anti")
+    decided = aggregate(record, rules.PRICE_KEY, "max(edit_id) AS decided_by")
+    problem = F.expr("coalesce(problem, if(decided_by > edit_id, 'superseded', NULL))")
+    return lookup(fresh, decided, rules.PRICE_KEY, spread_by="edit_id").withColumn("problem", problem).drop("decided_by")
+
+
 def _update_ledger(ledger: StoredTable, changes: DataFrame) -> None:
     ledger.rewrite(changes.select("load_id"), lambda loads: rules.update_loads(loads, changes))

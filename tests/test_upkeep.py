@@ -2,6 +2,7 @@ from datetime import date
 
 from haulbook.jobs import upkeep
 from haulbook.jobs.priced_table import PricedTable
+from haulbook.jobs.table_files import dump_tables, restore_tables
 from haulbook.plans.pricing import PriceBook, read_statements
 from haulbook.sources.schemas import DRIVER_EDITS, DRIVERS, FSC_RATES, LOAD_CORRECTIONS, LOADS, PRICE_EDITS, RATES
 from tests.fleet import RIDGE, correction, driver_edit, price_edit
@@ -56,6 +57,25 @@ def test_price_edits_stopped_between_tables_are_applied_once(spark, database):
     assert rows_of(database.quarantine(PRICE_EDITS).read(), "edit_id", "problem") == [(5, "amount")]
 
 
+def test_a_late_price_edit_is_applied_or_visibly_refused(spark, database):
+    upkeep.merge_price_edits(database, frame(spark, PRICE_EDITS, [price_edit(10, "fsc_rates", 1, fsc_percentage=10)]))
+    late = [price_edit(5, "fsc_rates", 2, fsc_percentage=5), price_edit(6, "fsc_rates", 1, fsc_percentage=6)]
+    upkeep.merge_price_edits(database, frame(spark, PRICE_EDITS, late))
+    assert rows_of(database.read(FSC_RATES), "id", "fsc_percentage") == [(1, "10.00"), (2, "5.00")]
+    assert rows_of(database.quarantine(PRICE_EDITS).read(), "edit_id", "problem") == [(6, "superseded")]
+
+
+def test_a_copy_remembers_merged_price_edits_and_a_restore_forgets_them(spark, database, tmp_path):
+    edits = frame(spark, PRICE_EDITS, [price_edit(1, "fsc_rates", None, fsc_percentage=9)])
+    dump = dump_tables(database, str(tmp_path / "dump"), ["json"])
+    upkeep.merge_price_edits(database, edits)
+    copy = database.sandbox()
+    restore_tables(database, f"{dump}/json", "json", str(tmp_path / "report"))
+    for books in (copy, database):
+        upkeep.merge_price_edits(books, edits)
+        assert values_of(books.read(FSC_RATES), "id") == [1, 2, 3]
+
+
 def test_corrections_reach_the_ledger_and_the_priced_table(spark, database, tmp_path):
     rows = [
         correction(1, 10, pick_up="Quarry A", tons="1.00"),

@@ -9,19 +9,21 @@ from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, priced_lines
 from haulbook.plans.statements import monthly_payouts
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import LOADS, TICKET_PAYLOADS
+from haulbook.sources.scratch import scratch_scope
 from haulbook.sources.stored import StoredTable
 
 
+@scratch_scope()
 def run_billing_cycle(
     database: Database, feed: str, output: str, exempt_companies: Sequence[str] = HOUSE_COMPANIES
 ) -> DataFrame:
     """Book the submissions at `feed`, price the grown ledger, and replace the payout table at `output`.
 
     Payouts are computed from the stored ledger alone, so a run that stopped after booking is
-    completed by running it again. `new_lines` counts the lines of loads that came through intake.
+    completed by running it again. `new_lines` counts the lines of loads that came as submissions.
     """
     ingest_feed(database, TICKET_PAYLOADS, feed)
-    ledger = database.stored(LOADS).read().selectExpr("*", "ingest_seq IS NOT NULL AS is_new")
+    ledger = database.stored(LOADS).read().selectExpr("*", f"feed <=> '{TICKET_PAYLOADS.name}' AS is_new")
     payouts = StoredTable(database.spark, output)
     payouts.replace(monthly_payouts(priced_lines(ledger, PriceBook.read(database, exempt_companies))))
     return payouts.read()

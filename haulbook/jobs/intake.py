@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from haulbook.operators.numbering import assign_ids, last_id
 from haulbook.plans.checks import apply_defaults
 from haulbook.plans.edits import missing_unknown_driver
+from haulbook.plans.names import Registry
 from haulbook.plans.tickets import clean_loads, submitted_tickets
 from haulbook.sources.database import Database, scan_table
 from haulbook.sources.schemas import DRIVERS, LEDGER, LOADS, RAW_TICKETS, TICKET_PAYLOADS, TableSpec
@@ -21,43 +22,52 @@ from haulbook.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
-MAX_ID_SPAN = 2**44
-"""A batch whose sequence numbers lie closer together than this takes its load ids from them, unsorted."""
-
+_LAST_ID = "last_load_id"
+_LAST_ID_AS_OF = "last_load_id_version"
 _FALLBACK_ID = "fallback_driver_id"
 
 
 @dataclass(frozen=True)
 class Intake:
-    """The three stored tables that booking a ticket involves."""
+    """The three stored tables that booking a ticket involves, and the `feed` that its load is credited to."""
 
     registry: StoredTable
     ledger: StoredTable
     quarantine: StoredTable
+    feed: TableSpec = RAW_TICKETS
 
     @classmethod
-    def at(cls, spark: SparkSession, registry: str, ledger: str, quarantine: str) -> "Intake":
+    def at(cls, spark: SparkSession, registry: str, ledger: str, quarantine: str, feed: TableSpec) -> "Intake":
         return cls(
             StoredTable(spark, registry, DRIVERS).existing(),
             StoredTable(spark, ledger, LEDGER).existing(),
             StoredTable(spark, quarantine),
+            feed,
         )
 
     @classmethod
     def of(cls, database: Database, feed: TableSpec) -> "Intake":
-        return cls(database.stored(DRIVERS), database.stored(LOADS), database.quarantine(feed))
+        return cls(database.stored(DRIVERS), database.stored(LOADS), database.quarantine(feed), feed)
 
-    def admit(self, tickets: DataFrame) -> DataFrame:
-        """Append a batch's accepted tickets, quarantine its rejected ones, and return every outcome."""
+    def refresh(self) -> None:
         for table in (self.registry, self.ledger, self.quarantine):
             table.refresh()
-        outcomes = materialize(clean_loads(tickets, self._matchable_drivers(), self.ledger.read()))
+
+    def admit(self, tickets: DataFrame) -> DataFrame:
+        """Append a batch's accepted tickets, quarantine its rejected ones, and return every outcome."""
+        self.refresh()
+        return self.book(tickets, Registry.of(self.matchable_drivers()), self.ledger.read())
+
+    def book(self, tickets: DataFrame, drivers: Registry, booked: DataFrame) -> DataFrame:
+        """Like `admit`, for a caller that knows the `drivers` and the `booked` ticket numbers as last refreshed.
+
+        New loads get the consecutive ids after the ledger's last, in order of arrival.
+        """
+        outcomes = materialize(clean_loads(tickets, drivers, booked))
         tally = outcomes.selectExpr(
             "count(*) AS offered",
             "count_if(outcome = 'accepted') AS accepted",
             "count_if(outcome = 'rejected') AS rejected",
-            "min(ingest_seq) AS first_seq",
-            "max(ingest_seq) AS last_seq",
         ).first()
 
         if tally.rejected:
@@ -66,8 +76,10 @@ class Intake:
             self.quarantine.append_new(rejected.selectExpr(*tickets.columns, "reason"), "ingest_seq")
         self._add_fallback_driver()
         if tally.accepted:
-            accepted = self._with_load_ids(outcomes.where("outcome = 'accepted'"), tally.first_seq, tally.last_seq)
-            self.ledger.append(apply_defaults(accepted, LEDGER))
+            after = last_load_id(self.ledger)
+            accepted = outcomes.where("outcome = 'accepted'").withColumn("feed", F.lit(self.feed.name))
+            marks = {_LAST_ID: after + tally.accepted, _LAST_ID_AS_OF: self.ledger.version.number + 1}
+            self.ledger.append(apply_defaults(assign_ids(accepted, "load_id", ["ingest_seq"], after), LEDGER), marks)
         log.info("Of %d tickets, %d were accepted and %d rejected.", tally.offered, tally.accepted, tally.rejected)
         return outcomes
 
@@ -76,27 +88,27 @@ class Intake:
         if row := fallback.first():
             self.registry.append(fallback, {_FALLBACK_ID: row.driver_id})
 
-    def _matchable_drivers(self) -> DataFrame:
+    def matchable_drivers(self) -> DataFrame:
         """The registry without a fallback row that intake added, which must not change how later batches match."""
         drivers, added = self.registry.read(), self.registry.progress.get(_FALLBACK_ID)
         return drivers if added is None else drivers.where(f"driver_id != {added}")
 
-    def _with_load_ids(self, accepted: DataFrame, first_seq: int, last_seq: int) -> DataFrame:
-        """Ids above every stored one that rise with `ingest_seq`. They may have gaps."""
-        after = last_id(self.ledger.read(), "load_id")
-        if last_seq - first_seq < MAX_ID_SPAN:
-            return accepted.selectExpr("*", f"ingest_seq - ({first_seq}L) + ({after + 1}L) AS load_id")
-        return assign_ids(accepted, "load_id", ["ingest_seq"], after)
+
+def last_load_id(ledger: StoredTable) -> int:
+    """The ledger's greatest id. Intake commits it with its rows, so it is searched only after another job's write."""
+    if ledger.progress.get(_LAST_ID_AS_OF) == ledger.version.number:
+        return ledger.progress[_LAST_ID]
+    return last_id(ledger.read(), "load_id")
 
 
 def ingest_tickets(spark: SparkSession, feed: str, registry: str, ledger: str, quarantine: str) -> DataFrame:
     """Book the typed tickets at `feed`, and return each one's outcome."""
-    return Intake.at(spark, registry, ledger, quarantine).admit(scan_table(spark, RAW_TICKETS, feed))
+    return Intake.at(spark, registry, ledger, quarantine, RAW_TICKETS).admit(scan_table(spark, RAW_TICKETS, feed))
 
 
 def ingest_payloads(spark: SparkSession, feed: str, registry: str, ledger: str, quarantine: str) -> DataFrame:
     """Book the form submissions at `feed`, and return each one's outcome under its id as `ingest_seq`."""
-    intake = Intake.at(spark, registry, ledger, quarantine)
+    intake = Intake.at(spark, registry, ledger, quarantine, TICKET_PAYLOADS)
     return intake.admit(submitted_tickets(scan_table(spark, TICKET_PAYLOADS, feed)))
 
 

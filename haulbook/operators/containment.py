@@ -15,17 +15,19 @@ PIECES_PER_ROW = 100
 """Roughly, for names. It decides only how far a small input is spread."""
 
 
-def containment_join(fragments: DataFrame, texts: DataFrame, inside: Mapping[str, str], text_id: str) -> DataFrame:
+def containment_join(
+    fragments: DataFrame, texts: DataFrame, inside: Mapping[str, str], text_id: str, index: DataFrame | None = None
+) -> DataFrame:
     """Pair rows for which every `fragment column: text column` of `inside` is a containment.
 
     The rows of `fragments` must be distinct and have no nulls. Each is joined on one anchor, a piece
     that every matching text must have, and then tested in full. It uses the anchor of whichever of
     its columns is rarest in `texts`, so a value that a third of them share is only searched when the
-    row offers nothing better.
+    row offers nothing better. To join the same texts repeatedly, pass their stored `piece_index`.
     """
     offers = _anchors(reusable(fragments), inside)
     # The index is many times larger than the texts, so it holds only ids until it is cut down to the anchors in use.
-    index = _pieces(spread(texts, text_id, growth=PIECES_PER_ROW), inside.values(), text_id)
+    index = piece_index(texts, inside.values(), text_id) if index is None else index
     in_use = offers.select("anchor").distinct()
     postings = reusable(lookup(index, in_use, ["anchor"], "left_semi", spread_by=text_id, growth=len(inside)))
 
@@ -40,10 +42,11 @@ def containment_join(fragments: DataFrame, texts: DataFrame, inside: Mapping[str
     return lookup(anchored, probes, ["anchor"], "inner", spread_by=text_id, where=contained).drop("anchor")
 
 
-def _pieces(texts: DataFrame, columns: Iterable[str], text_id: str) -> DataFrame:
+def piece_index(texts: DataFrame, columns: Iterable[str], text_id: str) -> DataFrame:
     """Each row's id once per distinct piece of each column, hashed as `anchor`."""
     return (
-        texts.selectExpr(text_id, f"posexplode(array({', '.join(columns)})) AS (_field, _text)")
+        spread(texts, text_id, growth=PIECES_PER_ROW)
+        .selectExpr(text_id, f"posexplode(array({', '.join(columns)})) AS (_field, _text)")
         .selectExpr("*", f"explode(array{ANCHOR_WIDTHS}) AS _width")
         .where("_width <= length(_text)")
         .selectExpr("*", "explode(sequence(1, if(_width = 0, 1, length(_text) - _width + 1))) AS _at")

@@ -5,18 +5,23 @@ name's. So a fragment matches, while a misspelling or an extra word does not. Ac
 the typed side only; `fold_registry` folds both.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.aggregates import aggregate
 from haulbook.functions.text import name_key
-from haulbook.operators.containment import containment_join
-from haulbook.operators.joins import lookup
+from haulbook.operators.containment import containment_join, piece_index
+from haulbook.operators.joins import Lookup, lookup, lookup_all
 from haulbook.sources.schemas import UNKNOWN
 from haulbook.sources.scratch import materialize
 
 TYPED_KEYS = ("driver_key", "company_key")
 
+_SEARCHED_IN = {"fragment": "person", "company_key": "firm"}
+
 _NO_NAME = "?"
 """The key of a null name. No registry key contains it, whereas all contain the empty key."""
 
@@ -27,29 +32,49 @@ def normalize_names(tickets: DataFrame) -> DataFrame:
     return tickets.withColumns({name: F.coalesce(key, F.lit(_NO_NAME)) for name, key in zip(TYPED_KEYS, keys)})
 
 
-def _candidates(typed: DataFrame, drivers: DataFrame, fold_registry: bool = False) -> DataFrame:
-    """Join distinct typed keys to every driver, active or not, whose keys contain both."""
-    registry = drivers.select("driver_id", "driver_name", "company_name").withColumns(
-        {"exact_key": name_key("driver_name", fold_registry), "firm": F.lower(name_key("company_name", fold_registry))}
-    )
-    return containment_join(
-        typed.selectExpr("*", "lower(driver_key) AS fragment"),
-        registry.selectExpr("*", "lower(exact_key) AS person"),
-        {"fragment": "person", "company_key": "firm"},
-        text_id="driver_id",
-    )
+@dataclass(frozen=True)
+class Registry:
+    """All drivers, active or not, with their match keys, and once it is `indexed`, the pieces of these keys."""
+
+    entries: DataFrame
+    index: DataFrame | None = None
 
+    @classmethod
+    def of(cls, drivers: "DataFrame | Registry", fold: bool = False) -> "Registry":
+        if isinstance(drivers, Registry):
+            return drivers
+        keys = {"exact_key": name_key("driver_name", fold), "firm": F.lower(name_key("company_name", fold))}
+        entries = drivers.select("driver_id", "driver_name", "company_name").withColumns(keys)
+        return cls(entries.selectExpr("*", "lower(exact_key) AS person"))
 
-def best_matches(normalized: DataFrame, drivers: DataFrame, fold_registry: bool = False) -> DataFrame:
+    def indexed(self) -> "Registry":
+        """The same registry with its keys and index written once, for matching many batches."""
+        entries = materialize(self.entries)
+        return Registry(entries, materialize(piece_index(entries, _SEARCHED_IN.values(), "driver_id")))
+
+    def candidates(self, typed: DataFrame) -> DataFrame:
+        """Join distinct typed keys to every driver whose keys contain both."""
+        fragments = typed.selectExpr("*", "lower(driver_key) AS fragment")
+        return containment_join(fragments, self.entries, _SEARCHED_IN, "driver_id", self.index)
+
+
+def best_matches(normalized: DataFrame, drivers: DataFrame | Registry, fold_registry: bool = False) -> DataFrame:
     """The `winner` per pair of typed keys: an exact name, else the shortest, else the first registered."""
     preference = "driver_key != exact_key AS inexact, length(driver_name) AS width, driver_id"
-    candidates = _candidates(normalized.select(*TYPED_KEYS).distinct(), drivers, fold_registry)
+    candidates = Registry.of(drivers, fold_registry).candidates(normalized.select(*TYPED_KEYS).distinct())
     return aggregate(candidates, TYPED_KEYS, f"min(struct({preference}, driver_name, company_name)) AS winner")
 
 
-def _with_winner(rows: DataFrame, drivers: DataFrame, row_id: str, fold_registry: bool = False) -> DataFrame:
+def _with_winner(
+    rows: DataFrame,
+    drivers: DataFrame | Registry,
+    row_id: str,
+    fold_registry: bool = False,
+    along_with: Sequence[Lookup] = (),
+) -> DataFrame:
     normalized = normalize_names(rows)
-    return lookup(normalized, best_matches(normalized, drivers, fold_registry), TYPED_KEYS, spread_by=row_id)
+    winners = Lookup(best_matches(normalized, drivers, fold_registry), TYPED_KEYS)
+    return lookup_all(normalized, [winners, *along_with], row_id)
 
 
 def _or_unknown(name: str) -> str:
@@ -57,14 +82,20 @@ def _or_unknown(name: str) -> str:
 
 
 def resolve_names(
-    tickets: DataFrame, drivers: DataFrame, row_id: str = "ingest_seq", fold_registry: bool = False
+    tickets: DataFrame,
+    drivers: DataFrame | Registry,
+    row_id: str = "ingest_seq",
+    fold_registry: bool = False,
+    along_with: Sequence[Lookup] = (),
 ) -> DataFrame:
     """Replace both typed names with the best registry entry's, or with `Unknown`, and add its `driver_id`.
 
-    The typed text is kept as `raw_driver_name` and `raw_company_name`.
+    The typed text is kept as `raw_driver_name` and `raw_company_name`. Other lookups of the tickets can
+    be done `along_with` this one, so that hot keys are counted once, on the tickets as they came.
     """
-    others = [name for name in tickets.columns if name not in ("driver_name", "company_name")]
-    return _with_winner(tickets, drivers, row_id, fold_registry).selectExpr(
+    matched = _with_winner(tickets, drivers, row_id, fold_registry, along_with)
+    others = [name for name in matched.columns if name not in ("driver_name", "company_name", "winner", *TYPED_KEYS)]
+    return matched.selectExpr(
         *others,
         "winner.driver_id",
         f"{_or_unknown('winner.driver_name')} AS driver_name",
@@ -79,7 +110,8 @@ def match_candidates(tickets: DataFrame, drivers: DataFrame) -> DataFrame:
     typed = aggregate(
         normalize_names(tickets), ["lower(driver_key) AS driver_key", "company_key"], "count(*) AS tickets"
     )
-    pairs = materialize(_candidates(typed, drivers).select(*TYPED_KEYS, "driver_id", "driver_name", "tickets"))
+    pairs = Registry.of(drivers).candidates(typed)
+    pairs = materialize(pairs.select(*TYPED_KEYS, "driver_id", "driver_name", "tickets"))
     sizes = aggregate(pairs, TYPED_KEYS, "count(*) AS candidates")
     return lookup(pairs, sizes, TYPED_KEYS, "inner", spread_by="driver_id")
 

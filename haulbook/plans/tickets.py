@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from haulbook.functions.aggregates import aggregate
 from haulbook.functions.dates import utc_date, utc_hour
 from haulbook.functions.labels import all_labels, first_label
-from haulbook.operators.joins import lookup
+from haulbook.operators.joins import Lookup, lookup
 from haulbook.operators.json_rows import parse_json_rows
 from haulbook.operators.sizing import reusable, spread
-from haulbook.plans.names import resolve_names
+from haulbook.plans.names import Registry, resolve_names
 from haulbook.sources.schemas import REQUIRED_TICKET_FIELDS, TICKET_FIELDS, UNKNOWN
 from haulbook.sources.scratch import materialize
 
@@ -56,7 +56,7 @@ def known_tickets(numbers: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup(ledger, numbers.select("ticket_number"), ["ticket_number"], "left_semi")
 
 
-def clean_loads(tickets: DataFrame, drivers: DataFrame, ledger: DataFrame) -> DataFrame:
+def clean_loads(tickets: DataFrame, drivers: DataFrame | Registry, ledger: DataFrame) -> DataFrame:
     """Each ticket as the ledger would book it, with its `outcome` and the `reason` if it is not accepted.
 
     Names are resolved, and a ticket without a statement date is accounted on its delivery date.
@@ -79,7 +79,7 @@ def clean_loads(tickets: DataFrame, drivers: DataFrame, ledger: DataFrame) -> Da
         "outcome": first_label(outcomes),
         "reason": F.coalesce("fault", first_label(repeats)),
     }
-    claimed = lookup(resolve_names(checked, drivers), claims, ["ticket_number"], spread_by="ingest_seq")
+    claimed = resolve_names(checked, drivers, along_with=[Lookup(claims, ["ticket_number"])])
     return claimed.withColumns(verdict).drop("fault", "first_seq", "in_ledger")
 
 
@@ -112,7 +112,7 @@ def dropped_resubmissions(tickets: DataFrame, drivers: DataFrame, ledger: DataFr
     )
 
 
-def feed_health(tickets: DataFrame, drivers: DataFrame) -> DataFrame:
+def feed_health(tickets: DataFrame, drivers: DataFrame | Registry) -> DataFrame:
     """Per UTC hour of submission, the tickets that are incomplete, match nobody, or were sent in overdue."""
     resolved = resolve_names(tickets.where("submitted_at IS NOT NULL"), drivers).withColumns(
         {"hour_start": utc_hour("submitted_at"), "sent_on": utc_date("submitted_at"), "missing": missing_field()}

@@ -2,6 +2,7 @@ import json
 
 from haulbook.jobs.billing_cycle import run_billing_cycle
 from haulbook.jobs.intake import Intake, ingest_feed
+from haulbook.jobs.table_files import dump_tables, restore_tables
 from haulbook.sources.schemas import DRIVERS, LOADS, RAW_TICKETS, TICKET_PAYLOADS
 from tests.fleet import RIDGE, submission, ticket
 from tests.support import frame, rows_of, stopped_before_commit, values_of, write_table
@@ -95,3 +96,13 @@ def test_tickets_can_come_as_json_lines(database, tmp_path):
     feed.write_text(json.dumps(ticket(1, "007")) + "\n" + json.dumps(ticket(2, "7", tons=1.5)))
     ingest_feed(database, RAW_TICKETS, str(feed))
     assert booked(database, "ticket_number", "tons") == [("007", "20.00"), ("7", "1.50")]
+
+
+def test_typed_tickets_are_no_new_lines_of_the_cycle_and_a_dump_keeps_their_origin(spark, database, tmp_path):
+    ingest_feed(database, RAW_TICKETS, write_table(tmp_path, RAW_TICKETS, [ticket(70, "typed")]))
+    payouts = run_billing_cycle(database, write_table(tmp_path, TICKET_PAYLOADS, []), str(tmp_path / "payouts"))
+    assert rows_of(payouts, "sum(line_count)", "sum(new_lines)") == [(10, 0)]
+
+    dump = dump_tables(database, str(tmp_path / "dump"), ["csv"])
+    restore_tables(database, f"{dump}/csv", "csv", str(tmp_path / "report"))
+    assert booked(database, "load_id", "feed", "ingest_seq") == [(11, "raw_tickets", 70)]

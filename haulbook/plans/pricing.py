@@ -31,6 +31,9 @@ PAYEE_KEY = "lower(driver_name) AS payee"
 IN_FORCE = "delivery_date BETWEEN _from AND _to"
 VALID_DATES = ("start_date AS _from", "end_date AS _to")
 
+PRICED_BY = ("load_id", "company_name", "driver_name", "delivery_date", "pick_up", "drop_off", "tons")
+"""All that pricing reads of a load."""
+
 STATEMENT_COLUMNS = (
     "load_id",
     "company_name",
@@ -141,7 +144,7 @@ class PriceBook:
     def salted_for(self, loads: DataFrame) -> "PriceBook":
         """The same book with the hot keys of `loads` counted once, to price loads like them or a stream of such."""
         large = [step.on for step in self.lookups if not step.is_small]
-        return replace(self, hot_keys=HotKeys.among(_with_keys(loads), large))
+        return replace(self, hot_keys=HotKeys.among(with_price_keys(loads), large))
 
 
 def cents(amount: str) -> str:
@@ -189,9 +192,15 @@ def price_all_loads(loads: DataFrame, book: PriceBook) -> DataFrame:
     return compute_amounts(match_prices(loads, book), book.exempt_companies)
 
 
+def with_price_keys(loads: DataFrame) -> DataFrame:
+    """Add the columns on which a price book's lookups join."""
+    return loads.selectExpr("*", *LANE_KEYS, PAYEE_KEY).withColumn("calendar_slot", calendar_slot("delivery_date"))
+
+
 def match_prices(loads: DataFrame, book: PriceBook) -> DataFrame:
     """One row per load and combination of the registry, surcharge and fee rows that apply to it."""
-    return _choose_terms(lookup_all(_with_keys(spread(loads, "load_id")), book.lookups, "load_id", book.hot_keys))
+    keyed = with_price_keys(spread(loads, "load_id"))
+    return _choose_terms(lookup_all(keyed, book.lookups, "load_id", book.hot_keys))
 
 
 def compute_amounts(matched: DataFrame, exempt_companies: Sequence[str]) -> DataFrame:
@@ -245,9 +254,5 @@ def read_statements(database: Database, exempt_companies: Sequence[str] = HOUSE_
     return statements(*ledger_and_book(database, exempt_companies))
 
 
-def _with_keys(loads: DataFrame) -> DataFrame:
-    return loads.selectExpr("*", *LANE_KEYS, PAYEE_KEY).withColumn("calendar_slot", calendar_slot("delivery_date"))
-
-
 def _choose_terms(offered: DataFrame) -> DataFrame:
     return offered.selectExpr("*", "coalesce(contract, generic) AS terms")

@@ -13,16 +13,25 @@ from haulbook.sources.schemas import TableSpec
 from haulbook.sources.scratch import materialize, scratch_scope
 from haulbook.sources.stored import Progress, StoredTable
 
+_NEVER_TOO_OLD = "36500d"
+"""Without a long `maxFileAge`, Spark skips files that are a week older than the newest one."""
+
 
 def read_inbox(spark: SparkSession, spec: TableSpec, inbox: str, max_bytes: str | None = None) -> DataFrame:
     """Stream the Parquet files that arrive anywhere under `inbox`, at most `max_bytes` per batch."""
-    # Without a long `maxFileAge`, Spark skips files that are a week older than the newest one.
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    options = {"recursiveFileLookup": True, "maxFileAge": _NEVER_TOO_OLD}
     if max_bytes:
         options["maxBytesPerTrigger"] = max_bytes
     return spark.readStream.schema(spec.ddl).options(**options).parquet(inbox)
 
 
+def read_commits(table: StoredTable) -> DataFrame:
+    """Stream the `number` of each version of a stored table, as it is committed."""
+    options = {"wholetext": True, "pathGlobFilter": "*.json", "maxFileAge": _NEVER_TOO_OLD, "maxFilesPerTrigger": 1000}
+    files = table.spark.readStream.options(**options).format("text").load(f"{table.location}/_versions")
+    return files.selectExpr("bigint(substring_index(_metadata.file_name, '.', 1)) AS number")
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """One batch of a stream. After a failure Spark offers the same rows under the same number again."""
@@ -61,15 +70,23 @@ def add_totals(
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[MicroBatch], object], every: str | None = None
+    source: DataFrame | StoredTable, checkpoint: str, handle: Callable[[MicroBatch], object], every: str | None = None
 ) -> StreamingQuery:
-    """Start a stream from its saved progress. It polls at the interval `every`, or else drains its input and ends."""
+    """Start a stream from its saved progress. It polls at the interval `every`, or else drains its input and ends.
+
+    A stored table gives the rows that it was created with and then those of each committed append, each row once.
+    Files that a correction rewrote, or a failed job left behind, give none.
+    """
+    follows_table = isinstance(source, StoredTable)
 
     def run(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if follows_table:
+            rows = source.read_appends([commit.number for commit in rows.collect()])
         with scratch_scope():
             handle(MicroBatch(rows, f"stream {stream_id}", number))
 
+    stream = read_commits(source) if follows_table else source
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(run).start()
 

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.aggregates import AMOUNT_SUMS, AMOUNTS, aggregate
-from haulbook.jobs.intake import Intake
-from haulbook.operators.numbering import last_id
+from haulbook.jobs.intake import Intake, last_load_id
 from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, statements
 from haulbook.plans.tickets import submitted_tickets
+from haulbook.sources.buckets import BUCKETS
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import RAW_TICKETS, TICKET_PAYLOADS, TableSpec
 from haulbook.sources.stored import StoredTable
 from haulbook.streaming.batches import MicroBatch, add_totals, first_arrivals, for_each_batch
+from haulbook.streaming.booking import StreamIntake
 
 BALANCES = TableSpec(
     "balances",
@@ -28,10 +29,12 @@ BALANCES = TableSpec(
 _LAST_LOAD = "last_load_id"
 
 
-def stream_ingest(tickets: DataFrame, checkpoint: str, database: Database, every: str | None = None) -> StreamingQuery:
+def stream_ingest(
+    tickets: DataFrame, checkpoint: str, database: Database, every: str | None = None, buckets: int = BUCKETS
+) -> StreamingQuery:
     """Book a stream of typed tickets. The ledger is the job's memory, so a replayed batch adds nothing."""
-    intake = Intake.of(database, RAW_TICKETS)
-    return for_each_batch(tickets, checkpoint, lambda batch: intake.admit(batch.rows), every)
+    booking = StreamIntake(Intake.of(database, RAW_TICKETS), f"{checkpoint}/ticket_numbers", buckets)
+    return for_each_batch(tickets, checkpoint, lambda batch: booking.admit(batch.rows), every)
 
 
 def stream_dedup(tickets: DataFrame, checkpoint: str, output: str, every: str | None = None) -> StreamingQuery:
@@ -48,6 +51,7 @@ def stream_balances(
     output: str,
     exempt_companies: Sequence[str] = HOUSE_COMPANIES,
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Book a stream of form submissions, and keep in `output` what each recipient has earned since it began.
 
@@ -55,12 +59,13 @@ def stream_balances(
     include, and take in all later ones. A stop between the two writes is thus made good on restart.
     """
     intake = Intake.of(database, TICKET_PAYLOADS)
+    booking = StreamIntake(intake, f"{checkpoint}/ticket_numbers", buckets)
     balances = StoredTable(database.spark, output, BALANCES)
     if not balances.version.number:
-        balances.start_from([], {_LAST_LOAD: last_id(intake.ledger.read(), "load_id")})
+        balances.start_from([], {_LAST_LOAD: last_load_id(intake.ledger)})
 
     def handle(batch: MicroBatch) -> None:
-        intake.admit(submitted_tickets(batch.rows))
+        booking.admit(submitted_tickets(batch.rows))
         _catch_up(balances, intake.ledger.read(), PriceBook.read(database, exempt_companies))
 
     return for_each_batch(payloads, checkpoint, handle, every)

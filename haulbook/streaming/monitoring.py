@@ -6,24 +6,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.aggregates import aggregate
 from haulbook.functions.parsing import json_members
-from haulbook.operators.joins import lookup
+from haulbook.plans.names import Registry
 from haulbook.plans.tickets import feed_health
+from haulbook.sources.buckets import BUCKETS, BucketedTable
+from haulbook.sources.schemas import TableSpec
+from haulbook.sources.scratch import materialize
 from haulbook.sources.stored import StoredTable
 from haulbook.streaming.batches import MicroBatch, add_totals, first_arrivals, for_each_batch
 
 BURST_GAP_SECONDS = 600
 
+BURSTS = TableSpec(
+    "bursts", {"ticket_number": "string", "first_at": "timestamp", "last_at": "timestamp", "submissions": "bigint"}
+)
+_SLOTS = BURSTS.with_columns(slot="bigint")
+_COMBINED = ("min(first_at) AS first_at", "max(last_at) AS last_at", "sum(submissions) AS submissions")
+
 
 def stream_feed_health(
     tickets: DataFrame, checkpoint: str, drivers: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep hourly counts of all, incomplete, unmatched and overdue tickets. No hour ever closes."""
-    hours = StoredTable(tickets.sparkSession, output)
+    hours, registry = StoredTable(tickets.sparkSession, output), Registry.of(drivers).indexed()
     combine = [f"sum({name}) AS {name}" for name in ("tickets", "incomplete", "unmatched", "overdue")]
 
     def handle(batch: MicroBatch) -> None:
         if not batch.is_in(hours):
-            add_totals(hours, feed_health(batch.rows, drivers), ["hour_start"], combine, batch.progress)
+            add_totals(hours, feed_health(batch.rows, registry), ["hour_start"], combine, batch.progress)
 
     return for_each_batch(tickets, checkpoint, handle, every)
 
@@ -34,23 +43,29 @@ def stream_retry_bursts(
     output: str,
     gap_seconds: int = BURST_GAP_SECONDS,
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep in `output` the runs of separate submissions that carry one ticket number, at most a gap apart.
 
     A late submission can join two old bursts, so none is ever closed. Submissions are stored as
-    counts per time slot beside the checkpoint, and a number's bursts are rebuilt whenever it recurs.
+    counts per time slot beside the checkpoint, in `buckets` folders by ticket number. A batch reads
+    and rewrites the slots and the bursts of its own buckets only.
     """
-    bursts = StoredTable(payloads.sparkSession, output)
-    slots = StoredTable(payloads.sparkSession, f"{checkpoint}/slots")
+    bursts, slots = (
+        BucketedTable(payloads.sparkSession, location, spec, ["ticket_number"], buckets)
+        for location, spec in ((output, BURSTS), (f"{checkpoint}/slots", _SLOTS))
+    )
     numbered = payloads.select(
         "submission_id", "received_at", F.inline(F.array(json_members("payload", ["ticket_number"])))
     ).where("ticket_number != ''")
 
     def handle(batch: MicroBatch) -> None:
-        batch.append_to(slots, _slots(batch.rows, gap_seconds).withColumn("batch", F.lit(batch.number)))
-        touched = slots.read().where(f"batch = {batch.number}").select("ticket_number").distinct()
-        history = lookup(slots.read(), touched, ["ticket_number"], "left_semi", spread_by="slot, batch")
-        bursts.merge(touched, _bursts(history, gap_seconds))
+        arrived = materialize(_slots(batch.rows, gap_seconds))
+        touched = slots.buckets_of(arrived)
+        if not batch.is_in(slots):
+            both = slots.read_partitions(touched).unionByName(arrived)
+            slots.replace_partitions(touched, aggregate(both, ["ticket_number", "slot"], *_COMBINED), batch.progress)
+        bursts.replace_partitions(touched, _bursts(slots.read_partitions(touched), gap_seconds))
 
     return for_each_batch(first_arrivals(numbered, "submission_id"), checkpoint, handle, every)
 
@@ -67,12 +82,8 @@ def _slots(submissions: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def _bursts(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    combine = "min(first_at) AS first_at", "max(last_at) AS last_at", "sum(submissions) AS submissions"
     in_time = "(PARTITION BY ticket_number ORDER BY slot)"
     pause = f"unix_micros(first_at) - unix_micros(lag(last_at) OVER {in_time})"
-    numbered = (
-        aggregate(slots, ["ticket_number", "slot"], *combine)
-        .selectExpr("*", f"{pause} > {gap_seconds * 1_000_000} AS breaks")
-        .selectExpr("*", f"count_if(breaks) OVER {in_time} AS burst")
-    )
-    return aggregate(numbered, ["ticket_number", "burst"], *combine).where("submissions > 1").drop("burst")
+    marked = slots.selectExpr("*", f"{pause} > {gap_seconds * 1_000_000} AS breaks")
+    numbered = marked.selectExpr("*", f"count_if(breaks) OVER {in_time} AS burst")
+    return aggregate(numbered, ["ticket_number", "burst"], *_COMBINED).where("submissions > 1")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from haulbook.functions.aggregates import aggregate
 from haulbook.jobs.upkeep import quarantine_edits
 from haulbook.operators.joins import lookup
 from haulbook.plans.edits import (
@@ -13,32 +14,32 @@ from haulbook.plans.edits import (
     unstack_price_table,
 )
 from haulbook.session import side_by_side
+from haulbook.sources.buckets import BUCKETS
 from haulbook.sources.database import Database
-from haulbook.sources.schemas import PRICE_EDITS, PRICE_TABLES, TableSpec
+from haulbook.sources.schemas import AS_STORED, PRICE_EDITS, PRICE_TABLES, TableSpec
 from haulbook.sources.scratch import materialize
 from haulbook.streaming.batches import MicroBatch, for_each_batch
 
-LIVE_PRICE_TABLES = tuple(spec.with_columns(new_edit_id="bigint") for spec in PRICE_TABLES)
+LIVE_PRICE_TABLES = tuple(AS_STORED[spec] for spec in PRICE_TABLES)
 """A row added without an id is known by its edit: an edit still to come may claim any id given to it now."""
 
-APPLIED_EDITS = TableSpec("applied_price_edits", {"edit_id": "bigint", "price_table": "string", "row_id": "bigint"})
-"""The edits that have decided a row, deletes included, so that an older edit cannot undo them."""
-
 
 def stream_price_edits(
-    edits: DataFrame, checkpoint: str, database: Database, every: str | None = None
+    edits: DataFrame, checkpoint: str, database: Database, every: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Merge each batch of edits into the database's price tables. Merging a batch twice changes nothing.
 
     Give a database's edits either to this stream or to `merge_price_edits`: each keeps its own record of them.
+    The stream's has one row per edited price row, in `buckets` folders, of which a batch reads only its own.
     """
-    database.open(APPLIED_EDITS).start_from([])
 
     def handle(batch: MicroBatch) -> None:
-        applied = database.stored(APPLIED_EDITS)
+        applied = database.streamed_edits(buckets)
         checked = materialize(check_price_edits(batch.rows))
         quarantine_edits(database, PRICE_EDITS, checked)
-        changes = materialize(_effective_edits(checked.where("problem IS NULL"), applied.read()))
+        touched = applied.buckets_of(checked.where("problem IS NULL AND row_id IS NOT NULL"))
+        earlier = applied.read_partitions(touched)
+        changes = materialize(_effective_edits(checked.where("problem IS NULL"), earlier))
         edited = {row.price_table for row in changes.select("price_table").distinct().collect()}
 
         def merge(spec: TableSpec) -> None:
@@ -47,7 +48,9 @@ def stream_price_edits(
             database.stored(spec).merge(keys, rows)
 
         side_by_side(database.spark, merge, [spec for spec in LIVE_PRICE_TABLES if spec.name in edited])
-        batch.append_to(applied, changes.where("row_id IS NOT NULL"))
+        both = earlier.unionByName(changes.where("row_id IS NOT NULL"), allowMissingColumns=True)
+        latest = aggregate(both, PRICE_KEY, "max(edit_id) AS edit_id", f"{batch.number} AS merge_number")
+        applied.replace_partitions(touched, latest)
 
     return for_each_batch(edits, checkpoint, handle, every)
 

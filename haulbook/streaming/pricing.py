@@ -1,37 +1,58 @@
 """Pricing loads as they arrive.
 
 Lines keep the prices of the book that the stream was started with. Unlike the statements view, they
-do not follow later edits.
+do not follow later edits or corrections. `loads` is a stream, or the stored ledger, whose appends are followed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.plans.pricing import PriceBook, priced_lines, statements
+from haulbook.operators.sizing import fits_broadcast
+from haulbook.plans.pricing import PRICED_BY, STATEMENT_COLUMNS, PriceBook, priced_lines
 from haulbook.plans.reports import PANEL_KEYS, ROLLED_UP_TOTALS, panel_totals
 from haulbook.sources.stored import StoredTable
 from haulbook.streaming.batches import MicroBatch, add_totals, for_each_batch
 
 
 def stream_statements(
-    loads: DataFrame, checkpoint: str, book: PriceBook, output: str, every: str | None = None
+    loads: DataFrame | StoredTable, checkpoint: str, book: PriceBook, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the statement lines of arriving loads to `output`, each priced by its delivery date."""
-    book, lines = book.materialized(), StoredTable(loads.sparkSession, output)
-    return for_each_batch(loads, checkpoint, lambda batch: batch.append_to(lines, statements(batch.rows, book)), every)
+    pricing = _LivePricing(book)
+
+    def handle(batch: MicroBatch) -> None:
+        lines = StoredTable(batch.rows.sparkSession, output)
+        if not batch.is_in(lines):
+            lines.append(pricing.lines(batch.rows).selectExpr(*STATEMENT_COLUMNS), batch.progress)
+
+    return for_each_batch(loads, checkpoint, handle, every)
 
 
 def stream_scorecards(
-    loads: DataFrame, checkpoint: str, book: PriceBook, output: str, every: str | None = None
+    loads: DataFrame | StoredTable, checkpoint: str, book: PriceBook, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the scorecard, month and route panels in `output` current. No month ever closes."""
-    book, panels = book.materialized(), StoredTable(loads.sparkSession, output)
+    pricing = _LivePricing(book)
 
     def handle(batch: MicroBatch) -> None:
+        panels = StoredTable(batch.rows.sparkSession, output)
         if not batch.is_in(panels):
-            totals = panel_totals(priced_lines(batch.rows, book))
-            add_totals(panels, totals, PANEL_KEYS, ROLLED_UP_TOTALS, batch.progress)
+            add_totals(panels, panel_totals(pricing.lines(batch.rows)), PANEL_KEYS, ROLLED_UP_TOTALS, batch.progress)
+
+    if isinstance(loads, DataFrame):
+        # Spark cannot prune a stream's columns by what the batch function goes on to use.
+        loads = loads.select(*PRICED_BY)
+    return for_each_batch(loads, checkpoint, handle, every)
+
+
+class _LivePricing:
+    """Prices batch after batch. Hot keys are counted once, in the first batch that is large enough to need salt."""
+
+    def __init__(self, book: PriceBook):
+        self._book = book.materialized()
 
-    # Spark cannot prune a stream's columns by what the batch function goes on to use.
-    needed = loads.select("load_id", "company_name", "driver_name", "delivery_date", "pick_up", "drop_off", "tons")
-    return for_each_batch(needed, checkpoint, handle, every)
+    def lines(self, loads: DataFrame) -> DataFrame:
+        is_large = not all(step.is_small for step in self._book.lookups)
+        if is_large and self._book.hot_keys is None and not fits_broadcast(loads):
+            self._book = self._book.salted_for(loads)
+        return priced_lines(loads, self._book)

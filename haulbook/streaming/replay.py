@@ -1,11 +1,11 @@
 """Feeding a stored table to a streaming job in several batches, to backfill it or to try it out."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from haulbook.sources.paths import SharedPath
 from haulbook.sources.schemas import TableSpec
 from haulbook.sources.scratch import scratch_folder
 from haulbook.streaming.batches import read_inbox
@@ -19,12 +19,17 @@ def replay(rows: DataFrame, spec: TableSpec, start: StreamStarter, batches: int
     The job is started for each delivery and drains it, so every batch resumes from saved progress.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder, inbox = scratch_folder(spark), scratch_folder(spark)
+    outbox = f"{folder}/outbox"
     shares = ", ".join(f"{part / batches}D" for part in range(1, batches + 1))
     cuts = rows.selectExpr(f"approx_percentile({spec.id_column}, array({shares}), 100)").first()[0] or []
 
-    for after, through in pairwise([None, *sorted(set(cuts[:-1])), None]):
-        delivery = rows if after is None else rows.where(f"{spec.id_column} > {after}")
-        delivery = delivery if through is None else delivery.where(f"{spec.id_column} <= {through}")
-        delivery.write.mode("append").parquet(f"{folder}/inbox")
-        start(read_inbox(spark, spec, f"{folder}/inbox"), f"{folder}/progress").awaitTermination()
+    delivery = " + ".join(["0", *(f"if({spec.id_column} > {cut}, 1, 0)" for cut in cuts[:-1])])
+    rows.selectExpr("*", f"{delivery} AS delivery").write.partitionBy("delivery").parquet(outbox)
+    if not cuts:
+        # An empty table is still delivered, as one empty batch.
+        rows.limit(0).write.mode("ignore").parquet(f"{outbox}/delivery=0")
+    for number in range(batches):
+        if (files := SharedPath(spark, f"{outbox}/delivery={number}")).exists():
+            files.move_to(f"{inbox}/{number}")
+            start(read_inbox(spark, spec, inbox), f"{folder}/progress").awaitTermination()

@@ -1,15 +1,19 @@
 """Each streaming job across restarts, replayed batches and late arrivals."""
 
+from unittest.mock import patch
+
 import pytest
 
+from haulbook.jobs.intake import Intake
+from haulbook.jobs.upkeep import apply_load_corrections
 from haulbook.plans.pricing import PriceBook, read_statements
 from haulbook.plans.reports import panel_totals
 from haulbook.queries import streams
-from haulbook.sources.schemas import DRIVERS, LOADS, PRICE_EDITS, RAW_TICKETS, TICKET_PAYLOADS
+from haulbook.sources.schemas import DRIVERS, LOAD_CORRECTIONS, LOADS, PRICE_EDITS, RAW_TICKETS, TICKET_PAYLOADS
 from haulbook.sources.stored import StoredTable
-from haulbook.streaming import intake, monitoring, price_edits, pricing
-from tests.fleet import LOAD_ROWS, RIDGE, price_edit, submission, ticket
-from tests.support import Inbox, rows_of, stopped_before_commit, values_of
+from haulbook.streaming import booking, intake, monitoring, price_edits, pricing
+from tests.fleet import LOAD_ROWS, RIDGE, correction, price_edit, submission, ticket
+from tests.support import Inbox, frame, rows_of, stopped_before_commit, values_of
 
 
 @pytest.fixture
@@ -117,3 +121,41 @@ def test_a_late_submission_joins_two_bursts(spark, tmp_path, output):
     inbox.deliver(sent(1, "10:00"), sent(6, "10:20"))
     inbox.replay_last_batch()
     assert bursts() == [("10:00", "10:31", 5)]
+
+
+def test_later_batches_read_neither_the_old_ledger_nor_the_registry_anew(spark, database, tmp_path):
+    stream = booking.StreamIntake(Intake.of(database, RAW_TICKETS), str(tmp_path / "numbers"), buckets=64)
+    old_ledger = set(database.read(LOADS).inputFiles())
+
+    def admit(*numbers: str) -> list[str]:
+        tickets = frame(spark, RAW_TICKETS, [ticket(seq, number) for seq, number in enumerate(numbers)])
+        return values_of(stream.admit(tickets).where("outcome = 'accepted'"), "ticket_number")
+
+    with patch.object(Intake, "book", autospec=True, side_effect=Intake.book) as book:
+        assert admit("T1", "N1") == ["N1"]
+        with patch("haulbook.jobs.intake.last_id", side_effect=AssertionError("The ledger was searched.")):
+            assert admit("T2", "N1", "N2") == ["N2"]
+    (_, _, first_registry, _), (_, _, second_registry, known) = (call.args for call in book.call_args_list)
+    assert second_registry is first_registry
+    assert old_ledger.isdisjoint(known.inputFiles()) and known.count() < 5
+
+    with patch.object(booking, "UNFILED_APPENDS", 1):
+        assert admit("N1", "N2", "N3") == ["N3"]
+    ledger = database.stored(LOADS)
+    ledger.replace(ledger.read().where("ticket_number != 'T1'"))
+    assert admit("T1", "T2", "N3") == ["T1"]
+
+
+def test_following_the_ledger_prices_each_committed_load_once(spark, database, tmp_path):
+    def priced() -> list[int]:
+        folders = str(tmp_path / "progress"), str(tmp_path / "lines")
+        job = pricing.stream_statements(database.stored(LOADS), folders[0], PriceBook.read(database), folders[1])
+        job.awaitTermination()
+        return values_of(StoredTable(spark, folders[1]).read(), "load_id")
+
+    assert priced() == [*range(1, 10)]
+    with stopped_before_commit("loads"):
+        database.stored(LOADS).append(database.stored(LOADS).read())
+    Intake.of(database, RAW_TICKETS).admit(frame(spark, RAW_TICKETS, [ticket(1, "N1")]))
+    apply_load_corrections(database, frame(spark, LOAD_CORRECTIONS, [correction(1, 2, tons="1.00")]))
+    assert priced() == [*range(1, 10), 11]

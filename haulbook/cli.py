@@ -17,13 +17,16 @@ from haulbook.jobs.billing_cycle import run_billing_cycle
 from haulbook.jobs.dashboard import refresh_dashboard
 from haulbook.jobs.intake import ingest_feed
 from haulbook.jobs.priced_table import PricedTable
-from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, read_statements
+from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, read_statements, statements
+from haulbook.plans.reports import DATE_COLUMNS, dashboard_filter
 from haulbook.plans.statements import TRUCK_PREFIX
 from haulbook.queries.catalog import QUERIES
 from haulbook.session import build_session
 from haulbook.sources import schemas
+from haulbook.sources.buckets import BUCKETS
 from haulbook.sources.database import Database, scan_table
-from haulbook.sources.stored import StoredTable, current_edition
+from haulbook.sources.editions import current_edition
+from haulbook.sources.stored import StoredTable
 from haulbook.sources.text_files import FORMATS
 from haulbook.streaming import intake, monitoring, price_edits, pricing
 from haulbook.streaming.batches import read_inbox
@@ -38,7 +41,13 @@ STREAMS = {
     "feed-health": (schemas.RAW_TICKETS, monitoring.stream_feed_health),
     "retry-bursts": (schemas.TICKET_PAYLOADS, monitoring.stream_retry_bursts),
 }
-_CHOICES = {"query_name": list(QUERIES), "stream_name": list(STREAMS), "file_format": FORMATS}
+_CHOICES = {
+    "query_name": list(QUERIES),
+    "stream_name": list(STREAMS),
+    "live_name": [name for name, (feed, _) in STREAMS.items() if feed is schemas.LOADS],
+    "file_format": FORMATS,
+    "date_column": DATE_COLUMNS,
+}
 _commands: list[Callable[..., None]] = []
 
 
@@ -140,7 +149,7 @@ def statement(
 ) -> None:
     """Write one recipient's statement as CSV, and print its folder."""
     statement_files.generate_statement(run.loads(), run.book(), output, recipient, start, end, truck_prefix)
-    print(current_edition(run.database.spark, output))
+    print(current_edition(output))
 
 
 @command
@@ -149,7 +158,7 @@ def export(
 ) -> None:
     """Write all recipients' statements as CSV, and print their folder."""
     statement_files.export_statements(run.loads(), run.book(), output, start, end, truck_prefix)
-    print(current_edition(run.database.spark, output))
+    print(current_edition(output))
 
 
 @command
@@ -160,9 +169,12 @@ def answer_requests(run: Run, feed: str, output: str, truck_prefix: str = TRUCK_
 
 
 @command
-def dashboard(run: Run, output: str) -> None:
-    """Replace the dashboard's panel tables."""
-    refresh_dashboard(run.lines(), output)
+def dashboard(
+    run: Run, output: str, start: str | None = None, end: str | None = None, date_column: str = "statement_date"
+) -> None:
+    """Replace the dashboard's panel tables, for all dates or for a window."""
+    loads = dashboard_filter(run.loads(), None, start, end, date_column)
+    refresh_dashboard(statements(loads, run.book()), output)
 
 
 @command
@@ -185,9 +197,15 @@ def sql(run: Run, text: str, bind: Sequence[str] = (), output: str | None = None
 
 
 @command
-def query(run: Run, query_name: str, output: str | None = None) -> None:
+def query(
+    run: Run, query_name: str, output: str | None = None, start: str | None = None, end: str | None = None
+) -> None:
     """Show or store the result of a named query. The database is not changed."""
-    run.deliver(QUERIES[query_name](run.database.spark, run.database.folder), output)
+    exempt = None if run.exempt_companies == HOUSE_COMPANIES else run.exempt_companies
+    given = {name: value for name, value in {"exempt_companies": exempt, "start": start, "end": end}.items() if value}
+    if refused := given.keys() - inspect.signature(QUERIES[query_name]).parameters.keys():
+        raise SystemExit(f"The query {query_name} does not take {', '.join(sorted(refused))}.")
+    run.deliver(QUERIES[query_name](run.database.spark, run.database.folder, **given), output)
 
 
 @command
@@ -199,6 +217,7 @@ def stream(
     output: str | None = None,
     every: str | None = None,
     max_bytes: str | None = None,
+    buckets: str = str(BUCKETS),
 ) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     feed, job = STREAMS[stream_name]
@@ -209,11 +228,19 @@ def stream(
         "exempt_companies": run.exempt_companies,
         "output": output or f"{run.database.folder}/live/{stream_name}",
         "every": every,
+        "buckets": int(buckets),
     }
     needed = {name: value for name, value in available.items() if name in inspect.signature(job).parameters}
     job(read_inbox(run.database.spark, feed, inbox, max_bytes), checkpoint, **needed).awaitTermination()
 
 
+@command
+def follow(run: Run, live_name: str, checkpoint: str, output: str, every: str | None = None) -> None:
+    """Keep statement lines or dashboard panels up to date with the loads that are booked into the ledger."""
+    _, job = STREAMS[live_name]
+    job(run.database.stored(schemas.LOADS), checkpoint, run.book(), output, every).awaitTermination()
+
+
 @command
 def unused(run: Run) -> None:
     """List the data folders that the billing tables no longer use. Nothing is deleted."""

@@ -3,6 +3,7 @@
 Each returns null for text that it does not accept. Patterns are written as raw SQL strings.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,7 +16,9 @@ _DECIMAL = r"r'^[+-]?[0-9]+(\.[0-9]+)?\z'"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*[,\]}}])'
-_END_MARK = "haulbook_end_of_text"
+
+_END_MARK = f"end_{secrets.token_hex(16)}"
+"""Drawn anew in each process, so that no sender can put it into a text."""
 
 
 def parse_iso_date(text: str) -> Column:

@@ -36,13 +36,16 @@ def statements(spark: SparkSession, data_dir: str, exempt_companies: Sequence[st
     return read_statements(Database(spark, data_dir), exempt_companies)
 
 
-def publish_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly lines and payouts as the published SQL view shows them before and after booking the typed tickets."""
+def publish_statements(spark: SparkSession, data_dir: str, view_name: str = "sandbox_statements") -> DataFrame:
+    """Monthly lines and payouts as a published SQL view shows them before and after booking the typed tickets.
+
+    The view `view_name` exists only while the query is built.
+    """
     source = Database(spark, data_dir)
     database = source.sandbox()
     # Intake gets a registry of its own, so that only the ledger changes under the view.
     intake = Intake(source.sandbox().stored(DRIVERS), database.stored(LOADS), database.quarantine(RAW_TICKETS))
-    with closing(StatementsView(database)) as view:
+    with closing(StatementsView(database, view_name)) as view:
         before = materialize(view.sql(_MONTHLY_PAYOUTS, view=view.name, is_after=False))
         intake.admit(source.read(RAW_TICKETS))
         after = view.sql(_MONTHLY_PAYOUTS, view=view.name, is_after=True)

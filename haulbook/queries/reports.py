@@ -1,4 +1,7 @@
-"""Queries behind the management dashboard."""
+"""Queries behind the management dashboard.
+
+The panels take a window from `start` through `end` on `date_column`. As for statements, it needs both bounds.
+"""
 
 from collections.abc import Sequence
 
@@ -13,9 +16,22 @@ from haulbook.sources.schemas import DRIVERS, LOADS
 from haulbook.sources.scratch import scratch_folder
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def _lines_within(spark: SparkSession, data_dir: str, start: Bound, end: Bound, date_column: str) -> DataFrame:
+    loads, book = pricing.ledger_and_book(Database(spark, data_dir))
+    return pricing.statements(reports.dashboard_filter(loads, None, start, end, date_column), book)
+
+
+def refresh_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: Bound = None,
+    end: Bound = None,
+    date_column: str = "statement_date",
+) -> DataFrame:
     """Write the scorecard, month and route panels, overall and per company, and return them."""
-    return dashboard.refresh_dashboard(statements(spark, data_dir), output or scratch_folder(spark))
+    lines = _lines_within(spark, data_dir, start, end, date_column)
+    return dashboard.refresh_dashboard(lines, output or scratch_folder(spark))
 
 
 def dashboard_filter(
@@ -32,14 +48,18 @@ def dashboard_filter(
     return reports.action_rows(pricing.statements(chosen, book))
 
 
-def scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecards(
+    spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, date_column: str = "statement_date"
+) -> DataFrame:
     """The executive counters: loads, tons, subtotal, surcharge, fees and net payout."""
-    return reports.scorecards(statements(spark, data_dir))
+    return reports.scorecards(_lines_within(spark, data_dir, start, end, date_column))
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(
+    spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, date_column: str = "statement_date"
+) -> DataFrame:
     """Trips and money per delivery month, with the change from the month before."""
-    return reports.monthly_trend(statements(spark, data_dir))
+    return reports.monthly_trend(_lines_within(spark, data_dir, start, end, date_column))
 
 
 def company_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +72,18 @@ def rolling_company_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rolling_company_revenue(statements(spark, data_dir))
 
 
-def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_performance(
+    spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, date_column: str = "statement_date"
+) -> DataFrame:
     """Trips, carriers, weight and money for every lane."""
-    return reports.route_performance(statements(spark, data_dir))
+    return reports.route_performance(_lines_within(spark, data_dir, start, end, date_column))
 
 
-def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_routes(
+    spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, date_column: str = "statement_date"
+) -> DataFrame:
     """The ten lanes that carry the most weight, overall and for each company."""
-    return reports.top_routes(statements(spark, data_dir))
+    return reports.top_routes(_lines_within(spark, data_dir, start, end, date_column))
 
 
 def revenue_pools(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,6 @@ def reload_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def reload(file_format: str) -> DataFrame:
         loaded = load_tables(spark, f"{dump}/{file_format}", file_format, report=scratch_folder(spark))
-        return loaded.tables[LOADS].selectExpr(f"'{file_format}' AS file_format", "*")
+        return loaded.tables[LOADS].selectExpr(f"'{file_format}' AS file_format", *LOADS.columns)
 
     return reduce(DataFrame.union, side_by_side(spark, reload, FORMATS))

@@ -1,3 +1,5 @@
+import pytest
+
 from haulbook.cli import main
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import DRIVER_EDITS, LOADS, PRICE_EDITS, RAW_TICKETS
@@ -35,3 +37,11 @@ def test_dump_and_restore_into_a_new_database(spark, database, tmp_path, capsys)
     folder = capsys.readouterr().out.strip()
     main([str(tmp_path / "copy"), "restore", folder, str(tmp_path / "report"), "--file-format", "json"])
     assert rows_of(Database(spark, str(tmp_path / "copy")).read(LOADS)) == rows_of(database.read(LOADS))
+
+
+def test_a_query_takes_the_exempt_companies_or_refuses_them(spark, database, tmp_path):
+    main(["--exempt", RIDGE, database.folder, "query", "statements", "--output", str(tmp_path / "lines")])
+    lines = StoredTable(spark, str(tmp_path / "lines")).read().where("load_id IN (2, 3)")
+    assert rows_of(lines, "company_name", "active_fsc_rate") == [("House Fleet", "12.50"), (RIDGE, "0.00")]
+    with pytest.raises(SystemExit, match="exempt_companies"):
+        main(["--exempt", RIDGE, database.folder, "query", "rank_rates"])

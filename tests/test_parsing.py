@@ -81,3 +81,9 @@ def test_constraint_report_lists_kept_and_broken_constraints(spark):
         ("loads", "ticket_number", "repeated", 11, 1, 1),
     ]
     assert ("rates", "rate_type", "not_allowed", 6, 0, None) in report
+
+
+def test_text_after_the_object_cannot_pass_for_the_end_of_the_payload(spark):
+    # A forged payload, made up for the test.
+    forged = '{"material":"x"}, {"haulbook_end_of_text": true}] junk'
+    assert rows_of(parse_tickets(frame(spark, TICKET_PAYLOADS, [(1, "2025-01-01", forged)])), "problems") == [("payload",)]

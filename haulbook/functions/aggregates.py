@@ -9,11 +9,8 @@ AMOUNTS = ("subtotal", "fsc_amount", "dispatch_fee_total", "final_total")
 
 
 def exact_sum(column: str, digits: int = 28) -> str:
-    """SQL for the sum of a two-place decimal, under the column's own name.
-
-    It is added up in whole hundredths, which is exact up to 9e16 and much faster than wide decimals.
-    """
-    return f"CAST(sum(bigint({column} * 100)) * 0.01 AS decimal({digits},2)) AS {column}"
+    """SQL for the sum of a two-place decimal, under the column's own name."""
+    return f"CAST(sum({column}) AS decimal({digits},2)) AS {column}"
 
 
 AMOUNT_SUMS = tuple(map(exact_sum, AMOUNTS))

@@ -47,9 +47,13 @@ def action_rows(lines: DataFrame) -> DataFrame:
 
 
 def scorecards(lines: DataFrame) -> DataFrame:
-    """The executive counters, as one row."""
-    counts = "count(*) AS loads", "count(DISTINCT load_id) AS distinct_loads"
-    return aggregate(lines, [], *counts, TONS_SUM, *AMOUNT_SUMS)
+    """The executive counters, as one row.
+
+    Loads are told apart by one bit each in a word per 64 ids, so no row is shuffled for each of them.
+    """
+    words = aggregate(lines, ["shiftright(load_id, 6)"], "bit_or(shiftleft(1L, int(load_id & 63))) AS seen", *TOTALS)
+    counts = "coalesce(sum(loads), 0) AS loads", "coalesce(sum(bit_count(seen)), 0) AS distinct_loads"
+    return aggregate(words, [], *counts, TONS_SUM, *AMOUNT_SUMS)
 
 
 def panel_totals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:

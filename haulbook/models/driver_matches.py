@@ -32,9 +32,6 @@ CLUES = {
 }
 FEATURES = (*CLUES, "name_likeness", "same_firm", "same_truck")
 
-MIN_EXAMPLES = 10
-"""With fewer right or wrong candidates to learn from, all features are weighed equally."""
-
 
 def office_decisions(corrections: DataFrame, drivers: DataFrame) -> DataFrame:
     """Per load, `label_driver_id`: the registered driver that its corrections named last."""
@@ -47,6 +44,7 @@ def learn_driver_matches(loads: DataFrame, drivers: DataFrame, corrections: Data
     """Learn from decided loads delivered before `first_day`, and name a driver for each later queued load.
 
     Decisions on the later loads are returned beside the predictions, and play no part in them.
+    Without both a right and a wrong candidate to learn from, `learned` is false and no driver is named.
     """
     is_later = F.col("delivery_date") >= first_day
     queue = lookup(unknown_loads(loads), office_decisions(corrections, drivers), ["load_id"])
@@ -56,18 +54,21 @@ def learn_driver_matches(loads: DataFrame, drivers: DataFrame, corrections: Data
     candidates = materialize(_candidates(typed, loads, drivers))
 
     chance = _fit(candidates.where(~is_later).where("label_driver_id IS NOT NULL"))
+    rated = candidates.where(is_later).selectExpr("load_id", "driver_id", f"double({chance or 'NULL'}) AS chance")
     picks = aggregate(
-        candidates.where(is_later).selectExpr("load_id", "driver_id", f"{chance} AS chance"),
+        rated.where("chance IS NOT NULL"),
         ["load_id"],
         "max_by(driver_id, struct(chance, -driver_id)) AS predicted_driver_id",
         "round(max(chance) / greatest(sum(chance), 1D), 6) AS confidence",
     )
-    return lookup(typed.where(is_later).select("load_id", "label_driver_id"), picks, ["load_id"])
+    asked = typed.where(is_later).select("load_id", "label_driver_id")
+    return lookup(asked, picks, ["load_id"]).withColumn("learned", F.lit(chance is not None))
 
 
 def match_accuracy(predictions: DataFrame) -> DataFrame:
-    """The share of held-out decisions that were predicted. No opinion counts as wrong."""
+    """The share of held-out decisions that were predicted, if anything was learned. No opinion counts as wrong."""
     return predictions.selectExpr(
+        "bool_or(learned) AS learned",
         "count(*) AS loads",
         "count(label_driver_id) AS labelled",
         "count_if(predicted_driver_id = label_driver_id) AS correct",
@@ -120,13 +121,13 @@ def _candidates(typed: DataFrame, loads: DataFrame, drivers: DataFrame) -> DataF
     ).selectExpr("load_id", "delivery_date", "label_driver_id", "driver_id", *FEATURES)
 
 
-def _fit(decided: DataFrame) -> str:
-    """SQL for the chance that a candidate is the right driver."""
+def _fit(decided: DataFrame) -> str | None:
+    """SQL for the chance that a candidate is the right driver, or None if nothing can be learned."""
     examples = decided.select(
         array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("double(driver_id = label_driver_id) AS label")
     )
-    if min(examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()) < MIN_EXAMPLES:
-        return f"({' + '.join(FEATURES)}) / {len(FEATURES)}"
+    if not all(examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()):
+        return None
     model = LogisticRegression(maxIter=20, regParam=0.01, tol=1e-3).fit(examples)
     # Later digits depend on the order in which Spark happened to add up the gradients.
     weighted = " + ".join(f"{weight:.4f}D * {name}" for weight, name in zip(model.coefficients, FEATURES, strict=True))

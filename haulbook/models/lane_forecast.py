@@ -19,12 +19,11 @@ HALF_LIVES = (2, 8, 32)
 """The paces to choose from: weeks after which a load counts half."""
 
 WEEKS_PER_YEAR = 52
-MEMORY_WEEKS = 3 * WEEKS_PER_YEAR
 RECENT_WEEKS = range(-4, 0)
 MAX_SEASONAL_SWING = 2.0
 
 
-def network_forecast(volume: Mapping[int, int], week: int) -> float:
+def network_forecast(volume: Mapping[int, int], week: int, max_swing: float = MAX_SEASONAL_SWING) -> float:
     """All lanes' loads in a coming `week`, from their `volume` in past weeks, which count back from -1."""
     level = fmean(volume.get(past, 0) for past in RECENT_WEEKS)
     level_then = [volume.get(past - WEEKS_PER_YEAR, 0) for past in RECENT_WEEKS]
@@ -32,28 +31,30 @@ def network_forecast(volume: Mapping[int, int], week: int) -> float:
     # A few loads with a mistyped year do not make a last year.
     if min(level_then + followed_by) <= level / 10:
         return level
-    return level * min(max(fmean(followed_by) / fmean(level_then), 1 / MAX_SEASONAL_SWING), MAX_SEASONAL_SWING)
+    return level * min(max(fmean(followed_by) / fmean(level_then), 1 / max_swing), max_swing)
 
 
-def forecast_lane_loads(loads: DataFrame, first_week: date, weeks: int = 4, min_loads: int = 20) -> DataFrame:
+def forecast_lane_loads(
+    loads: DataFrame, first_week: date, weeks: int = 4, min_loads: int = 20, max_swing: float = MAX_SEASONAL_SWING
+) -> DataFrame:
     """Forecast each lane with `min_loads` deliveries before the Monday `first_week`, from those alone.
 
     Beside each forecast stand the loads that the ledger has for the week, and the naive baseline:
-    the loads of the last week before the forecast.
+    the loads of the last week before the forecast. The season changes the volume by `max_swing` times at most.
     """
     if first_week.weekday() != 0:
         raise ValueError("Weeks start on a Monday.")
     week = f"int(floor(datediff(delivery_date, DATE '{first_week}') / 7)) AS week"
     weekly = materialize(aggregate(loads, [*BY_LANE, week], "count(*) AS loads"))
-    remembered = weekly.where(f"week BETWEEN {-MEMORY_WEEKS} AND -1")
-    volume = dict(aggregate(remembered, ["week"], "sum(loads)").collect())
+    # One row per calendar week.
+    volume = dict(aggregate(weekly.where("week < 0"), ["week"], "sum(loads)").collect())
 
     def loads_in(first: int, last: int) -> str:
         return f"sum(if(week BETWEEN {first} AND {last}, loads, 0))"
 
     def share(half_life: int, before: int) -> str:
         whole = sum(count * 2 ** (past / half_life) for past, count in volume.items() if past < before)
-        faded = f"if(week BETWEEN {-MEMORY_WEEKS} AND {before - 1}, loads * pow(2, week / {half_life}), 0)"
+        faded = f"if(week < {before}, loads * pow(2, week / {half_life}), 0)"
         return f"sum({faded}) / {whole or 1}D"
 
     held_out = sum(volume.get(past, 0) for past in range(-weeks, 0))
@@ -72,7 +73,7 @@ def forecast_lane_loads(loads: DataFrame, first_week: date, weeks: int = 4, min_
     )
     coming = (
         f"DATE '{first_week}' + {7 * ahead}, actual_{ahead}, baseline, "
-        f"round(share * {network_forecast(volume, ahead)}D, 4)"
+        f"round(share * {network_forecast(volume, ahead, max_swing)}D, 4)"
         for ahead in range(weeks)
     )
     return lanes.where(f"history >= {min_loads}").selectExpr(

@@ -45,7 +45,7 @@ class TonsModel:
     effects: Sequence[Lookup]
 
     @classmethod
-    def fit(cls, loads: DataFrame) -> "TonsModel":
+    def fit(cls, loads: DataFrame, min_loads: int = MIN_LOADS) -> "TonsModel":
         weighed = _with_keys(loads.where("tons > 0"))
         base = weighed.selectExpr(f"coalesce({_median('ln(tons)')}, 0D)").first()[0]
         described = ["load_id", *sorted({key for keys in FACTORS.values() for key in keys})]
@@ -53,7 +53,7 @@ class TonsModel:
 
         for name, keys in FACTORS.items():
             medians = aggregate(rest, keys, f"{_median('unexplained')} AS {name}", "count(*) AS loads")
-            effects.append(Lookup(materialize(medians.where(f"loads >= {MIN_LOADS}").drop("loads")), keys))
+            effects.append(Lookup(materialize(medians.where(f"loads >= {min_loads}").drop("loads")), keys))
             if len(effects) < len(FACTORS):
                 explained = lookup_all(rest, effects[-1:], "load_id")
                 rest = reusable(explained.selectExpr(*described, f"unexplained - coalesce({name}, 0D) AS unexplained"))

@@ -18,7 +18,8 @@ def learn_driver_matches(
     """The likely driver of each queued load from `first_day` on, learned from the office's earlier decisions."""
     tables = read_tables(spark, data_dir, LOADS, DRIVERS, LOAD_CORRECTIONS)
     predictions = driver_matches.learn_driver_matches(*tables, first_day)
-    return publish_predictions(predictions, driver_matches.match_accuracy, output or scratch_folder(spark))
+    published = publish_predictions(predictions, driver_matches.match_accuracy, output or scratch_folder(spark))
+    return published.drop("learned")
 
 
 def forecast_lane_loads(

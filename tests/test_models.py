@@ -3,6 +3,7 @@
 import math
 from datetime import date, timedelta
 from statistics import median
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +141,18 @@ def test_planted_oddities_rank_first_with_their_reason(spark):
     assert rows_of(ranked.agg(F.count_distinct("audit_rank"), F.max("audit_rank"))) == [(304, 304)]
     top = rows_of(ranked.where("audit_rank <= 4"), "load_id", "main_reason")
     assert top == [(row["load_id"], reason) for reason, row in planted.items()]
+
+
+def test_loads_of_four_years_ago_reach_the_forecast(spark):
+    days = {"Old > Lane": "2022-01-03", "New > Lane": "2026-04-27"}
+    rows = [fleet.load(n, 1, day, None, lane, "1") for lane, day in days.items() for n in range(20)]
+    with patch.object(lane_forecast, "HALF_LIVES", (32,)):
+        forecasts = lane_forecast.forecast_lane_loads(frame(spark, LOADS, rows), date(2026, 5, 4))
+    assert rows_of(forecasts.where("pick_up = 'old'"), "bool_and(forecast_loads > 0)") == [(True,)]
+
+
+def test_without_decisions_no_driver_is_named_and_the_report_says_so(spark, database):
+    tables = database.read(LOADS), database.read(DRIVERS), frame(spark, LOAD_CORRECTIONS, [])
+    found = driver_matches.learn_driver_matches(*tables, date(2025, 1, 1))
+    assert rows_of(found, "load_id", "predicted_driver_id") == [(5, None)]
+    assert rows_of(driver_matches.match_accuracy(found), "learned") == [(False,)]

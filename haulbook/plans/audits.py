@@ -93,37 +93,45 @@ def reconcile_payouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def held_payouts(lines: DataFrame) -> DataFrame:
-    """Per company, the lines that cannot be paid for want of a price or of a fee agreement, and their dates."""
-    return aggregate(
-        lines.where("final_total IS NULL"),
-        ["company_name", "if(subtotal IS NULL, 'no_price', 'no_fee') AS cause"],
-        "count(*) AS line_count",
-        TONS_SUM,
-        "CAST(sum(subtotal + fsc_amount) AS decimal(28,2)) AS gross_held",
-        "min(delivery_date) AS first_delivery",
-        "max(delivery_date) AS last_delivery",
+def held_payouts(lines: DataFrame, dispatch_rates: DataFrame) -> DataFrame:
+    """Per company, the `priced_lines` that cannot be paid, grouped by the one price row that would release them.
+
+    `no_price` rows name the `rate_id` that lacks a price; their worth is unknown. A `no_fee` row stands for one
+    gap between the company's agreements, so a fee from its first through its last delivery overlaps none of them.
+    """
+    keys = ["company_name", "cause", "rate_id"]
+    sums = TONS_SUM, "CAST(sum(gross_held) AS decimal(28,2)) AS gross_held"
+    held = lines.where("final_total IS NULL").selectExpr(
+        "company_name",
+        "if(subtotal IS NULL, 'no_price', 'no_fee') AS cause",
+        "if(subtotal IS NULL, terms.rate_id, NULL) AS rate_id",
+        "delivery_date AS day",
+        "tons",
+        "subtotal + fsc_amount AS gross_held",
     )
+    daily = aggregate(held, [*keys, "day"], "count(*) AS line_count", *sums)
+    agreements = dispatch_rates.where("driver_name IS NULL AND start_date <= end_date")
+    starts = agreements.selectExpr("company_name", "start_date AS day").distinct()
+    gap = "if(cause = 'no_fee', count_if(cause IS NULL) OVER (PARTITION BY company_name ORDER BY day), 0) AS gap"
+    in_gaps = daily.unionByName(starts, allowMissingColumns=True).selectExpr("*", gap).where("cause IS NOT NULL")
+    days = "min(day) AS first_delivery", "max(day) AS last_delivery"
+    return aggregate(in_gaps, [*keys, "gap"], "sum(line_count) AS line_count", *sums, *days).drop("gap")
 
 
 def double_billing_causes(lines: DataFrame) -> DataFrame:
-    """The clashing registry, surcharge or fee rows that repeat loads, with the payout made again through each.
+    """The repeated loads among `priced_lines`, grouped by all the registry, surcharge and fee rows that clash.
 
-    `lines` are `priced_lines`. A clash is named by the lowest and highest id that apply to a load, and
-    a load with several clashes counts under each.
+    Each of `REPEATING_ROWS` lists its clashing ids, or is null. A load counts in one row only, so
+    `paid_again` adds up to the repeated payouts of `reconcile_payouts`.
     """
-    loads = aggregate(
-        lines,
-        ["load_id"],
-        "count(*) - 1 AS extra_lines",
-        "sum(final_total) - max(final_total) AS paid_again",
-        *(f"{end}({source}) AS {end}_{source}" for source in REPEATING_ROWS.values() for end in ("min", "max")),
-    ).where("extra_lines > 0")
-    causes = (f"'{cause}', min_{source}, max_{source}" for cause, source in REPEATING_ROWS.items())
-    clashes = loads.selectExpr("*", stack(["cause", "first_id", "last_id"], *causes))
+    clashes = (
+        f"if(min({source}) < max({source}), array_join(sort_array(collect_set({source})), ','), NULL) AS {cause}"
+        for cause, source in REPEATING_ROWS.items()
+    )
+    excess = "count(*) - 1 AS extra_lines", "sum(final_total) - max(final_total) AS paid_again"
     return aggregate(
-        clashes.where("first_id < last_id"),
-        ["cause", "first_id", "last_id"],
+        aggregate(lines, ["load_id"], *excess, *clashes).where("extra_lines > 0"),
+        list(REPEATING_ROWS),
         "count(*) AS loads",
         "sum(extra_lines) AS extra_lines",
         "CAST(sum(paid_again) AS decimal(28,2)) AS paid_again",

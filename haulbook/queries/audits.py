@@ -6,7 +6,7 @@ from haulbook.plans import audits, checks, lanes, review
 from haulbook.plans.pricing import ledger_and_book, priced_lines
 from haulbook.queries.pricing import statements
 from haulbook.sources.database import Database, read_tables
-from haulbook.sources.schemas import BILLING_TABLES, DRIVERS, LOADS, PRICE_TABLES, RATES
+from haulbook.sources.schemas import BILLING_TABLES, DISPATCH_RATES, DRIVERS, LOADS, PRICE_TABLES, RATES
 
 
 def unpriced_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def reconcile_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def held_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money held per company because a price or a fee agreement is missing, and the dates to cover."""
-    return audits.held_payouts(statements(spark, data_dir))
+    database = Database(spark, data_dir)
+    return audits.held_payouts(priced_lines(*ledger_and_book(database)), database.read(DISPATCH_RATES))
 
 
 def double_billing_causes(spark: SparkSession, data_dir: str) -> DataFrame:

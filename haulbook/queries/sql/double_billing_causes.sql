@@ -1,17 +1,17 @@
 -- uses: priced_lines
-WITH sources AS (
-    SELECT load_id, final_total,
-           unnest(['driver_twins', 'surcharge_overlap', 'driver_fee_overlap', 'company_fee_overlap']) AS cause,
-           unnest([driver_id, fsc_id, driver_fee_id, company_fee_id]) AS id
+WITH repeated AS (
+    SELECT count(*) - 1 AS extra, sum(final_total) - max(final_total) AS again,
+           [list(driver_id), list(fsc_id), list(driver_fee_id), list(company_fee_id)] AS sources
     FROM priced_lines
-), clashes AS (
-    SELECT cause, min(id) AS first_id, max(id) AS last_id, count(*) - 1 AS extra,
-           sum(final_total) - max(final_total) AS again
-    FROM sources
-    GROUP BY load_id, cause
-    HAVING count(DISTINCT id) > 1
+    GROUP BY load_id
+    HAVING count(*) > 1
+), named AS (
+    SELECT *, [if(list_unique(ids) > 1, array_to_string(list_sort(list_distinct(ids)), ','), NULL)
+               FOR ids IN sources] AS clashes
+    FROM repeated
 )
-SELECT cause, first_id, last_id, count(*) AS loads, sum(extra)::BIGINT AS extra_lines,
+SELECT clashes[1] AS driver_twins, clashes[2] AS surcharge_overlap, clashes[3] AS driver_fee_overlap,
+       clashes[4] AS company_fee_overlap, count(*) AS loads, sum(extra)::BIGINT AS extra_lines,
        sum(again)::DECIMAL(28, 2) AS paid_again
-FROM clashes
+FROM named
 GROUP BY ALL

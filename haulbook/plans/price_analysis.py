@@ -1,5 +1,8 @@
 """Explaining prices: which rows produced a line, which rates matter, and what a change costs."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from haulbook.functions.aggregates import aggregate
@@ -10,6 +13,7 @@ from haulbook.plans.pricing import (
     IN_FORCE,
     LANE,
     LANE_KEYS,
+    PRICED_BY,
     VALID_DATES,
     PriceBook,
     attach_rate,
@@ -18,7 +22,9 @@ from haulbook.plans.pricing import (
     subtotal_under,
     surcharge_lookup,
     winning_rates,
+    with_price_keys,
 )
+from haulbook.sources.scratch import materialize
 
 RATE_GROUP = (*LANE, "company_name")
 # A load is offered its own company's rates and the generic ones, whose company is null.
@@ -138,27 +144,49 @@ def fuel_surcharge_by_period(loads: DataFrame, fsc_rates: DataFrame, book: Price
     )
 
 
-def _differences(loads: DataFrame, before: PriceBook, after: PriceBook, by: list[str]) -> DataFrame:
-    old = priced_lines(loads, before).selectExpr(*by, "final_total", "false AS is_after")
-    new = priced_lines(loads, after).selectExpr(*by, "final_total", "true AS is_after")
-    compared = aggregate(
-        old.union(new),
-        by,
-        "count_if(NOT is_after) AS lines_before",
-        "count_if(is_after) AS lines_after",
-        "sum(final_total) FILTER (WHERE NOT is_after) AS payout_before",
-        "sum(final_total) FILTER (WHERE is_after) AS payout_after",
-    )
-    return compared.where("lines_before != lines_after OR payout_before IS DISTINCT FROM payout_after").selectExpr(
-        "*", "CAST(coalesce(payout_after, 0) - coalesce(payout_before, 0) AS decimal(28,2)) AS adjustment"
-    )
+def touched_loads(loads: DataFrame, before: PriceBook, after: PriceBook) -> DataFrame:
+    """The loads whose key and date fall among the rows in which two books differ. No other's price can change."""
+    changes = []
+    for number, (old, new) in enumerate(zip(before.lookups, after.lookups, strict=True)):
+        signed = old.table.selectExpr("*", "-1 AS side").union(new.table.selectExpr("*", "1"))
+        differing = aggregate(signed, old.table.columns, "sum(side) AS net").where("net != 0")
+        days = ("min(_from) AS _from", "max(_to) AS _to") if old.where else ()
+        changes.append(replace(old, table=aggregate(differing, old.on, f"count(*) AS changes_{number}", *days)))
+    is_touched = " OR ".join(f"changes_{number} > 0" for number in range(len(changes)))
+    return lookup_all(with_price_keys(loads), changes, "load_id").where(is_touched).select(*loads.columns)
 
 
 def repricing_adjustments(loads: DataFrame, before: PriceBook, after: PriceBook) -> DataFrame:
     """The loads whose lines or payout differ between two price books, with the back pay or clawback."""
-    return _differences(loads, before, after, by=["load_id", "company_name", "driver_name", "statement_date"])
+    touched = materialize(touched_loads(loads.select(*PRICED_BY, "statement_date"), before, after))
+    by = ["load_id", "company_name", "driver_name", "statement_date"]
+    return _differences(by, (priced_lines(touched, before), 1, 0), (priced_lines(touched, after), 0, 1))
 
 
 def recipient_changes(loads: DataFrame, before: PriceBook, after: PriceBook) -> DataFrame:
-    """The recipients whose lines or payout differ between two price books, with the amount that moves."""
-    return _differences(loads, before, after, by=["statement_recipient"])
+    """The recipients whose lines or payout differ between two price books, with the amount that moves.
+
+    The ledger is priced once, for the totals. The old lines of the touched loads are then swapped for new ones.
+    """
+    touched = materialize(touched_loads(loads.select(*PRICED_BY), before, after))
+    swap = (priced_lines(touched, before), 0, -1), (priced_lines(touched, after), 0, 1)
+    return _differences(["statement_recipient"], (priced_lines(loads, before), 1, 1), *swap)
+
+
+def _differences(by: list[str], *parts: tuple[DataFrame, int, int]) -> DataFrame:
+    """Compare two sums of lines. Each part says how often its lines count before, and how often after."""
+    weighted = (
+        lines.selectExpr(*by, "final_total", f"{before} AS before", f"{after} AS after")
+        for lines, before, after in parts
+    )
+    sides = "before", "after"
+    payouts = (
+        f"if(sum({side}) FILTER (WHERE final_total IS NOT NULL) > 0, "
+        f"CAST(sum({side} * final_total) AS decimal(28,2)), NULL) AS payout_{side}"
+        for side in sides
+    )
+    line_counts = (f"sum({side}) AS lines_{side}" for side in sides)
+    compared = aggregate(reduce(DataFrame.union, weighted), by, *line_counts, *payouts)
+    return compared.where("lines_before != lines_after OR payout_before IS DISTINCT FROM payout_after").selectExpr(
+        "*", "CAST(coalesce(payout_after, 0) - coalesce(payout_before, 0) AS decimal(28,2)) AS adjustment"
+    )

@@ -4,10 +4,20 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from haulbook.operators.sizing import input_bytes
 from haulbook.plans import audits, reports
-from haulbook.plans.pricing import STATEMENT_COLUMNS, PriceBook, ledger_and_book, statements, surcharge_lookup
+from haulbook.plans.price_analysis import touched_loads
+from haulbook.plans.pricing import (
+    STATEMENT_COLUMNS,
+    PriceBook,
+    ledger_and_book,
+    priced_lines,
+    statements,
+    surcharge_lookup,
+)
 from haulbook.plans.statements import filter_statement
+from haulbook.queries import reports as panels
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import DISPATCH_RATES, DRIVERS, FSC_RATES, LOADS, RATES
+from haulbook.sources.scratch import materialize
 from haulbook.streaming.batches import read_inbox
 from tests import fleet
 from tests.fleet import RIDGE
@@ -127,3 +137,56 @@ def test_a_stream_can_be_priced_without_a_batch_sink(spark, tmp_path):
     writer = lines.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
     writer.start(str(tmp_path / "lines")).awaitTermination()
     assert rows_of(spark.read.parquet(str(tmp_path / "lines"))) == rows_of(priced(spark))
+
+
+def test_the_largest_legal_lines_sum_exactly(spark, database):
+    most = "99999999.99"
+    database.stored(RATES).append(frame(spark, RATES, [(9, "A", "B", None, most, "per_ton", False, *fleet.OPEN)]))
+    loads = frame(spark, LOADS, [fleet.load(n, 3, "2025-03-10", None, "A > B", most) for n in range(-5, 5)])
+    totals = reports.scorecards(statements(loads, PriceBook.read(database)))
+    assert rows_of(totals, "distinct_loads", "final_total") == [(10, "99999999980000000.00")]
+
+
+def test_a_load_with_several_clashes_counts_once_and_names_every_row(spark, database):
+    database.stored(FSC_RATES).append(frame(spark, FSC_RATES, [(n, n, "2025-03-01", "2025-03-01") for n in (5, 30)]))
+    march_fee = (4, RIDGE, None, 9, "2025-03-01", "2025-03-31")
+    database.stored(DISPATCH_RATES).append(frame(spark, DISPATCH_RATES, [march_fee]))
+    lines = materialize(priced_lines(*ledger_and_book(database)))
+    causes = audits.double_billing_causes(lines)
+    clashes = rows_of(causes, "surcharge_overlap", "company_fee_overlap", "loads")
+    assert clashes == [("1,5,30", "1,4", 1), (None, "1,4", 4)]
+    repeated = audits.reconcile_payouts(lines).where("issue = 'repeated'")
+    assert values_of(causes, "sum(paid_again)") == values_of(repeated, "sum(amount)")
+
+
+def test_adding_the_fees_that_held_payouts_asks_for_doubles_no_load(spark, database):
+    fees = database.stored(DISPATCH_RATES)
+    fees.replace(frame(spark, DISPATCH_RATES, [(1, RIDGE, None, 8, "2025-03-31", "2025-03-31")]))
+    held = materialize(audits.held_payouts(priced_lines(*ledger_and_book(database)), fees.read()))
+    assert rows_of(held.where("cause = 'no_price'"), "rate_id", "line_count") == [(6, 1)]
+
+    wanted = rows_of(held.where("cause = 'no_fee'"), "company_name", "first_delivery", "last_delivery")
+    fees.append(frame(spark, DISPATCH_RATES, [(n, firm, None, 8, *days) for n, (firm, *days) in enumerate(wanted, 2)]))
+    paid = statements(*ledger_and_book(database)).where("final_total IS NOT NULL")
+    assert values_of(paid, "load_id") == [*range(1, 9)]
+
+
+def test_only_loads_within_a_changed_row_are_priced_again(database):
+    drivers, rates, *others = (database.read(spec) for spec in (DRIVERS, RATES, FSC_RATES, DISPATCH_RATES))
+    after = PriceBook.of(drivers.where("driver_id != 3"), rates.where("rate_id != 2"), *others)
+    assert values_of(touched_loads(*ledger_and_book(database), after), "load_id") == [3, 7]
+
+
+def test_filtered_panels_add_up_to_the_statements_of_their_window(spark, database):
+    for panel in (panels.scorecards, panels.monthly_trend, panels.route_performance):
+        april = panel(spark, database.folder, "2025-04-01", "2025-04-30")
+        assert rows_of(april, "sum(loads)", "sum(subtotal)") == [(2, "470.71")]
+
+
+def test_a_book_that_knows_its_hot_keys_salts_without_reading_ahead(database, at_scale, capsys):
+    loads, book = ledger_and_book(database)
+    lines = statements(loads, book.materialized().salted_for(loads))
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ReadSchema: struct<load_id") == 1 and "map(keys" in plan
+    assert values_of(lines, "load_id") == [*range(1, 10)]

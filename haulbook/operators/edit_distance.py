@@ -3,41 +3,64 @@
 A text is cut into a fixed number of segments. `d` edits can spoil only `d` of them, and move the
 others by a few places. So two near texts agree on everything outside some `d` segments, and are
 joined on a hash of that remainder. The number of keys per text does not depend on its length.
+
+Very many texts can share a remainder, as sites with a long common prefix do. Those that are near then
+differ by `d` edits in the spoiled segments alone, so these are cut up and keyed in the same way again.
 """
 
 from collections.abc import Iterable
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
+from haulbook.operators.joins import lookup
 from haulbook.operators.sizing import spread
+from haulbook.sources.scratch import materialize
 
 SEGMENTS = {1: 12, 2: 8}
 """Segments per text for each supported distance: more give fewer false pairs, and more keys."""
 
+CROWD = 128
+"""A key that more texts of the right side share is split, until its spoiled segments are single characters."""
+
 
 def near_texts(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
     """All `left_text`, `right_text` within `max_distance` edits, equal ones too, with their `distance`.
 
     Both inputs have a column `text`. The left side gets more keys, so give it the fewer texts.
     """
-    if max_distance not in SEGMENTS:
+    pairs = candidate_pairs(left, right, max_distance).distinct()
+    distance = f"levenshtein(left_text, right_text, {max_distance}) AS distance"
+    return pairs.selectExpr("*", distance).where("distance >= 0")
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, edits: int) -> DataFrame:
+    """A `left_text` and a `right_text` for every key that they share. All near pairs are among them."""
+    if edits not in SEGMENTS:
         raise ValueError(f"The distance must be one of {sorted(SEGMENTS)}.")
-    typed = _remainders(left, max_distance, length_changes=(-1, 0, 1)).withColumnRenamed("text", "left_text")
-    known = _remainders(right, max_distance, length_changes=(0,)).withColumnRenamed("text", "right_text")
-    return (
-        typed.join(known.hint("merge"), "remainder")
-        .select("left_text", "right_text")
-        .distinct()
-        .selectExpr("*", f"levenshtein(left_text, right_text, {max_distance}) AS distance")
-        .where("distance >= 0")
+    typed, known = (
+        side.selectExpr(f"text AS {name}", "0L AS context", "text")
+        for side, name in ((left, "left_text"), (right, "right_text"))
     )
+    pairs = []
+    while True:
+        typed, known = _remainders(typed, edits, (-1, 0, 1)), materialize(_remainders(known, edits, (0,)))
+        sizes = known.where(f"length(text) > {edits}").groupBy("context").count()
+        crowded = materialize(sizes.where(f"count > {CROWD}").select("context"))
+        settled = lookup(known, crowded, ["context"], "left_anti", spread_by="right_text").drop("text")
+        joined = lookup(typed.drop("text"), settled, ["context"], "inner", spread_by="left_text")
+        pairs.append(joined.drop("context"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, pairs)
+        typed, known = (lookup(side, crowded, ["context"], "left_semi", spread_by="text") for side in (typed, known))
+        typed = materialize(typed)
 
 
 def _remainders(texts: DataFrame, edits: int, length_changes: tuple[int, ...]) -> DataFrame:
-    """Hash each text without `edits` of its segments.
+    """Hash each `text` without `edits` of its segments into a new `context`, and make those segments the new `text`.
 
-    There is a hash for each choice of the `spoiled` segments and of how much each has `grown`. The
+    There is a row for each choice of the `spoiled` segments and of how much each has `grown`. The
     segments are cut as in a text of the `original` length, before those edits.
     """
     segments = SEGMENTS[edits]
@@ -56,11 +79,19 @@ def _remainders(texts: DataFrame, edits: int, length_changes: tuple[int, ...]) -
         f"substring(text, {start} + {shift} + 1, {end} - {start})"
         for start, end, shift in zip(starts, ends, shifts, strict=True)
     ]
+    left_out = [
+        f"substring(text, {end} + {shift} + 1, {start} - {end} + grown[{n}])"
+        for n, (end, shift, start) in enumerate(zip(ends, shifts, starts[1:], strict=False))
+    ]
     return (
-        spread(texts.select("text").distinct(), "text", growth=50)
-        .selectExpr("text", f"{each_of(product(length_changes, repeat=edits))} AS grown")
+        spread(texts.distinct(), "text", growth=50)
+        .selectExpr("*", f"{each_of(product(length_changes, repeat=edits))} AS grown")
         .selectExpr("*", f"bigint(length(text) - ({shifts[-1]})) AS original")
         .where("original >= 0")
         .selectExpr("*", f"{each_of(combinations(range(segments), edits))} AS spoiled")
-        .selectExpr("text", f"xxhash64(original, spoiled, {', '.join(kept)}) AS remainder")
+        .selectExpr(
+            texts.columns[0],
+            f"xxhash64(context, original, spoiled, {', '.join(kept)}) AS context",
+            f"concat({', '.join(left_out)}) AS text",
+        )
     )

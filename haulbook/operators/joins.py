@@ -76,7 +76,7 @@ def lookup_all(
     small, large = [step for step in steps if step.is_small], [step for step in steps if not step.is_small]
     joined = rows
     if large and (few_keys := _keys_if_few(rows, large)):
-        joined = reduce(_join, (_cut_down(step, few_keys) for step in large), rows)
+        joined = reduce(_join, (_by_size(_cut_down(step, few_keys)) for step in large), rows)
     elif not large or spread_by is None or (rows.isStreaming and hot is None):
         joined = reduce(_join, map(_shuffled, large), rows)
     elif hot is not None:
@@ -87,7 +87,7 @@ def lookup_all(
         for family in _families(large):
             present = rows.select(*family[0].on).distinct()
             joined = _join_salted(joined, [_restated(step, present, hot) for step in family], spread_by, hot)
-    return reduce(_join, (replace(step, table=F.broadcast(step.table)) for step in small), joined)
+    return reduce(_join, map(_by_size, small), joined)
 
 
 def _families(steps: Sequence[Lookup]) -> list[list[Lookup]]:
@@ -112,9 +112,9 @@ def _keys_if_few(rows: DataFrame, steps: Sequence[Lookup]) -> DataFrame | None:
 
 
 def _cut_down(step: Lookup, few_keys: DataFrame) -> Lookup:
-    """Shuffle only the table rows that have one of `few_keys`."""
+    """Keep only the table rows that have one of `few_keys`. They may fit a broadcast."""
     needed = Lookup(F.broadcast(few_keys.select(*step.on)), step.on, "left_semi", null_safe=step.null_safe)
-    return _shuffled(replace(step, table=_join(step.table, needed)))
+    return replace(step, table=_join(step.table, needed)).materialized()
 
 
 def _restated(step: Lookup, present: DataFrame, hot: HotKeys) -> Lookup:
@@ -133,6 +133,10 @@ def _join_salted(rows: DataFrame, steps: Sequence[Lookup], spread_by: str, hot:
     return reduce(_join, salted, hot.split(rows, keys, spread_by)).drop(SALT)
 
 
+def _by_size(step: Lookup) -> Lookup:
+    return replace(step, table=F.broadcast(step.table)) if step.is_small else _shuffled(step)
+
+
 def _shuffled(step: Lookup) -> Lookup:
     """Stop Spark from broadcasting on its estimate, which knows only the compressed size of files."""
     return replace(step, table=step.table.hint("merge"))

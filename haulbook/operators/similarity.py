@@ -4,20 +4,24 @@ Each name's trigrams are ordered from rare to common. Two names that share enoug
 two of their rarest, so they are joined on pairs of rare trigrams (Wang, Li and Feng, SIGMOD 2012).
 Two cheap bounds on the shared trigrams, from the pair's position (Xiao et al., WWW 2008) and from a
 bitmap of all trigrams (Sandes, Teodoro and Melo, 2020), rule out most of those before they are
-shuffled and compared in full.
+shuffled and compared in full. A pair that very many names have is lengthened by a third trigram, and
+what is still frequent then is salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.text import jaccard, trigrams
-from haulbook.operators.joins import Lookup, lookup_all
+from haulbook.operators.joins import Lookup, lookup, lookup_all
 from haulbook.operators.sizing import spread
 from haulbook.sources.scratch import materialize
 
 LONG_NAME = 64
 """Names with more trigrams have too many pairs of them, and are joined on single trigrams."""
 
+CROWD = 256
+"""A pair of trigrams that more names of the right side are joined on is lengthened."""
+
 _CODE_BITS = 24
 
 
@@ -34,8 +38,14 @@ def similar_names(left: DataFrame, right: DataFrame | None, threshold: float) ->
         names = names.union(right.selectExpr("words", "false", "true"))
     ordered = materialize(_rarest_first(names))
 
+    def paired(name: str) -> DataFrame:
+        return _signatures(spread(ordered.where(f"on_{name}"), "name_id", growth=20), threshold)
+
+    sizes = paired("right").where("i < j").groupBy("signature").count()
+    crowded = materialize(sizes.where(f"count > {CROWD}").selectExpr("signature", "true AS is_crowded"))
+
     def side(name: str) -> DataFrame:
-        return _signatures(spread(ordered.where(f"on_{name}"), "name_id", growth=20), threshold).selectExpr(
+        return _lengthened(lookup(paired(name), crowded, ["signature"], spread_by="name_id"), threshold).selectExpr(
             "signature", f"name_id AS {name}_id", *(f"{part} AS {name}_{part}" for part in ("size", "bits", "at_most"))
         )
 
@@ -45,14 +55,12 @@ def similar_names(left: DataFrame, right: DataFrame | None, threshold: float) ->
 
     least_shared = f"{threshold / (1 + threshold)}D * (left_size + right_size) - 1e-6"
     by_bitmap = "(left_size + right_size - bit_count(left_bits ^ right_bits)) DIV 2"
-    candidates = (
-        side("left")
-        .join(side("right").hint("merge"), "signature")
-        .where(f"least(left_at_most, right_at_most, {by_bitmap}) >= {least_shared}")
-        .where("left_id < right_id" if right is None else "true")
-        .select("left_id", "right_id")
-        .distinct()
-    )
+    possible = f"least(left_at_most, right_at_most, {by_bitmap}) >= {least_shared}"
+    if right is None:
+        possible += " AND left_id < right_id"
+    keyed = materialize(side("right"))
+    pairs = lookup(side("left"), keyed, ["signature"], "inner", spread_by="left_id", where=possible)
+    candidates = materialize(pairs.select("left_id", "right_id").distinct())
     return (
         lookup_all(candidates, [described("left"), described("right")], "left_id, right_id")
         .select("left_words", "right_words", jaccard("left_grams", "right_grams").alias("similarity"))
@@ -80,8 +88,7 @@ def _rarest_first(names: DataFrame) -> DataFrame:
 
 
 def _signatures(names: DataFrame, threshold: float) -> DataFrame:
-    """Each name's join keys. `at_most` bounds the shared trigrams if the key holds the rarest of them."""
-    code = f"(grams[{{}} - 1] & {2**_CODE_BITS - 1})"
+    """Each name's join keys, made of its trigrams at the places `i` and `j`."""
     # A single trigram is written as a pair with itself. It serves names that may match a long name,
     # and names so short that one shared trigram is enough.
     singles = f"size > {threshold} * {LONG_NAME} OR {threshold} * size <= 1"
@@ -91,11 +98,24 @@ def _signatures(names: DataFrame, threshold: float) -> DataFrame:
         names.selectExpr("*", f"size - int(ceil({threshold} * size)) AS spare")
         .selectExpr("*", "explode(sequence(1, spare + 1)) AS i")
         .selectExpr("*", f"explode(sequence({first_partner}, {last_partner})) AS j")
-        .selectExpr(
-            "name_id",
-            "size",
-            "bits",
-            f"shiftleft({code.format('i')}, {_CODE_BITS}) + {code.format('j')} AS signature",
-            "size - j + if(i = j, 1, 2) AS at_most",
-        )
+        .selectExpr("*", f"shiftleft({_code('i')}, {_CODE_BITS}) + {_code('j')} AS signature")
+    )
+
+
+def _lengthened(signatures: DataFrame, threshold: float) -> DataFrame:
+    """Add a trigram `k` to each crowded pair. A name for which two shared trigrams may be enough also keeps the pair.
+
+    `at_most` bounds the shared trigrams if the key holds the rarest of them.
+    """
+    first, last = f"if(is_crowded AND {threshold} * size > 2, j + 1, j)", "if(is_crowded, least(spare + 3, size), j)"
+    return signatures.selectExpr("*", f"explode(sequence({first}, {last})) AS k").selectExpr(
+        "name_id",
+        "size",
+        "bits",
+        f"if(k = j, signature, xxhash64(signature, {_code('k')})) AS signature",
+        "size - k + 1 + int(i < j) + int(j < k) AS at_most",
     )
+
+
+def _code(place: str) -> str:
+    return f"(grams[{place} - 1] & {2**_CODE_BITS - 1})"

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import accumulate, combinations, groupby, product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from haulbook.operators import intervals
 from haulbook.operators.components import connected_components
 from haulbook.operators.containment import containment_join
-from haulbook.operators.edit_distance import near_texts
+from haulbook.operators.edit_distance import candidate_pairs, near_texts
 from haulbook.operators.joins import lookup
 from haulbook.operators.numbering import assign_ids, number_rows, rank_rows, running_totals
 from haulbook.operators.similarity import similar_names
 from haulbook.operators.sizing import fits_broadcast
+from haulbook.sources.scratch import materialize
 from tests.support import frame, rows_of, settings, values_of
 
 
@@ -134,8 +136,10 @@ def test_containment_join(spark, either_scale, draw):
     assert rows_of(found, "x", "y", "id") == sorted(expected)
 
 
-@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.7])
-def test_similar_names(spark, draw, threshold):
+@pytest.mark.parametrize(("threshold", "crowd"), [(0.2, 256), (0.5, 256), (0.7, 256), (0.2, 1), (0.5, 0)])
+def test_similar_names(spark, draw, monkeypatch, threshold, crowd):
+    monkeypatch.setattr("haulbook.operators.similarity.CROWD", crowd)
+
     def name(word_count: int) -> str:
         return " ".join(random_text(draw, 6, "abcdefg") for _ in range(word_count))
 
@@ -179,3 +183,28 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, draw):
         groups[component].add(node)
     assert sorted(groups.values(), key=min) == [set(chain), set(hub), {2000, 2001}]
     assert all(component in nodes for component, nodes in groups.items())
+
+
+def test_a_small_file_that_decodes_to_a_large_table_is_not_broadcast(spark, capsys):
+    table = materialize(spark.range(5_000_000).selectExpr("id DIV 1000 AS key", "repeat('x', 55) AS text"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert not fits_broadcast(table)
+        lookup(table.select("key"), table, ["key"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("edits", [1, 2])
+def test_splitting_crowded_keys_loses_no_near_pair(spark, edits):
+    draw = random.Random(edits)
+    texts = frame(spark, "text string", {("pit no. " + "".join(draw.choices("abc", k=n % 5)),) for n in range(150)})
+    every_pair = texts.toDF("a").crossJoin(texts.toDF("b")).selectExpr("*", "levenshtein(a, b) AS distance")
+    with patch("haulbook.operators.edit_distance.CROWD", 2):
+        assert rows_of(near_texts(texts, texts, edits)) == rows_of(every_pair.where(f"distance <= {edits}"))
+
+
+def test_sites_with_a_long_common_prefix_are_not_all_paired(spark):
+    count, prefix = 500, "North County Quarry " * 3
+    typed, known = (
+        spark.range(count).selectExpr(f"'{prefix}' || left(md5(id || '{side}'), 8) AS text") for side in "ab"
+    )
+    assert candidate_pairs(typed, known, 2).count() < 10 * count

@@ -1,5 +1,7 @@
 """Refreshing the tables behind the dashboard."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.plans.reports import PANEL_KEYS, PANELS, dashboard_panels
@@ -23,7 +25,8 @@ def refresh_dashboard(lines: DataFrame, output: str) -> DataFrame:
             panels.where(f"panel = '{panel}'").drop(*unused).write.parquet(f"{folder}/{panel}")
 
         side_by_side(spark, write, PANELS)
-    return spark.read.schema(panels.schema).parquet(*(f"{current_edition(output)}/{panel}" for panel in PANELS))
+    written = (read_panel(spark, output, panel).selectExpr("*", f"'{panel}' AS panel") for panel in PANELS)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), written).select(*panels.columns)
 
 
 def read_panel(spark: SparkSession, output: str, panel: str) -> DataFrame:

@@ -101,7 +101,8 @@ def _unless_merged(checked: DataFrame, record: DataFrame) -> DataFrame:
     fresh = lookup(checked, record.select("edit_id", "price_table"), ["edit_id", "price_table"], "left_anti")
     decided = aggregate(record, rules.PRICE_KEY, "max(edit_id) AS decided_by")
     problem = F.expr("coalesce(problem, if(decided_by > edit_id, 'superseded', NULL))")
-    return lookup(fresh, decided, rules.PRICE_KEY, spread_by="edit_id").withColumn("problem", problem).drop("decided_by")
+    judged = lookup(fresh, decided, rules.PRICE_KEY, spread_by="edit_id")
+    return judged.withColumn("problem", problem).drop("decided_by")
 
 
 def _update_ledger(ledger: StoredTable, changes: DataFrame) -> None:

@@ -1,4 +1,4 @@
--- New loads are numbered after the old ones by their distance from the batch's first ticket.
+-- New loads are numbered after the old ones, in order of arrival.
 -- uses: accepted_tickets
 SELECT ticket_number, load_id, is_new, company_name, driver_name, delivery_date, truck_number, material, pick_up,
        drop_off, tons, ticket_image_url, statement_date, raw_driver_name, raw_company_name
@@ -6,7 +6,6 @@ FROM (
     SELECT *, false AS is_new FROM loads
     UNION ALL BY NAME
     SELECT *, true AS is_new,
-           ingest_seq - (SELECT min(ingest_seq) FROM raw_tickets) + (SELECT coalesce(max(load_id), 0) + 1 FROM loads)
-           AS load_id
+           row_number() OVER (ORDER BY ingest_seq) + (SELECT coalesce(max(load_id), 0) FROM loads) AS load_id
     FROM accepted_tickets
 )

@@ -86,4 +86,5 @@ def test_constraint_report_lists_kept_and_broken_constraints(spark):
 def test_text_after_the_object_cannot_pass_for_the_end_of_the_payload(spark):
     # A forged payload, made up for the test.
     forged = '{"material":"x"}, {"haulbook_end_of_text": true}] junk'
-    assert rows_of(parse_tickets(frame(spark, TICKET_PAYLOADS, [(1, "2025-01-01", forged)])), "problems") == [("payload",)]
+    parsed = parse_tickets(frame(spark, TICKET_PAYLOADS, [(1, "2025-01-01", forged)]))
+    assert rows_of(parsed, "problems") == [("payload",)]

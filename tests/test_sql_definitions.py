@@ -1,15 +1,21 @@
 """Every query that has a SQL definition returns exactly that, on the sample tables plus awkward rows."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from haulbook.queries.catalog import QUERIES
 from haulbook.queries.sql_definitions import has_sql, sql_for
 from tests.odd_rows import ODD_ROWS
-from tests.support import arrow_table, assert_same_table, duckdb_over
+from tests.support import arrow_table, assert_same_table, duckdb_over, in_background
+
+DEFINED = [name for name in QUERIES if has_sql(name)]
 
 
 @pytest.fixture(scope="module")
@@ -22,12 +28,27 @@ def tables(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_equals_its_sql(spark, tables, capsys, name):
+@pytest.fixture(scope="module")
+def results(spark, tables) -> Iterator[dict[str, Future]]:
+    """Each query's rows. Its plan is checked, and so is that of every table that it writes on the way."""
+    write_parquet = DataFrameWriter.parquet
+
+    def checked(rows: DataFrame) -> DataFrame:
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        return rows
+
+    def checked_write(writer: DataFrameWriter, path: str) -> None:
+        checked(writer._df)
+        write_parquet(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", checked_write):
+        with in_background(lambda name: checked(QUERIES[name](spark, tables)).toArrow(), DEFINED) as running:
+            yield running
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_equals_its_sql(tables, results, name):
     expected = duckdb_over(tables).sql(sql_for(name)).to_arrow_table()
     assert expected.num_rows > 0
-    result = QUERIES[name](spark, tables)
-    assert_same_table(result.toArrow(), expected)
-
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+    assert_same_table(results[name].result(), expected)

@@ -15,7 +15,8 @@ from tests.support import frame
 EVENTS = "conv_id bigint, seq bigint, turn bigint, kind string, role string, text string"
 TEMPLATE = ChatTemplate()
 
-hostile_texts = st.lists(st.sampled_from([*TEMPLATE.controls, *"\\<[/]é\n", "/s>", "s>", "INST]", "SYS>>"])).map("".join)
+FRAGMENTS = [*TEMPLATE.controls, *"\\<[/]é\n", "/s>", "s>", "INST]", "SYS>>"]
+hostile_texts = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def replay(events: list[tuple]) -> list[tuple]:

@@ -57,7 +57,9 @@ def test_the_query_equals_its_sql(spark, data_dir):
     assert_same_table(queries.near_duplicate_groups(spark, data_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(tile_bytes=12_000), JaccardJoin(Fraction(3, 5), 2, 30_000)])
+@pytest.mark.parametrize(
+    "join", [JaccardJoin(), JaccardJoin(tile_bytes=12_000), JaccardJoin(Fraction(3, 5), 2, tile_bytes=30_000)]
+)
 def test_it_equals_brute_force_on_odd_rows_with_large_tiles_or_small(spark, join):
     rows = drifting_copies(500) + odd_rows() + [(9100, prose("same id", 70).upper()), (None, prose("twice", 80))]
     assert_same_rows(tuples(join.label(documents(spark, rows))), brute_force(rows, join))

@@ -4,7 +4,7 @@ import pytest
 
 from haulbook.llm import mixing, queries
 from tests.llm.corpus import assert_same_rows, documents, odd_rows, tuples
-from tests.support import frame, settings
+from tests.support import LARGE_DATA, frame, settings
 
 
 def test_every_source_comes_within_one_document_of_its_target(spark, data_dir):
@@ -36,7 +36,7 @@ def test_odd_rows_are_planned_alike_under_any_partitioning_and_emitted_as_planne
         return mixing.plan_copies(sized, mixing.source_targets(sized, weights, 1.5, 2), seed=5)
 
     plan = planned(corpus)
-    with settings(spark, {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, LARGE_DATA | {"spark.sql.shuffle.partitions": "5"}):
         assert_same_rows(tuples(planned(corpus.repartition(3))), tuples(plan))
 
     expected = Counter()

@@ -49,7 +49,8 @@ def test_thresholds_follow_the_source_and_small_sources_follow_their_language(sp
     rows += [(300, markup(300), None, "books"), (301, markup(301), None, "tiny"), (302, markup(302), "xx", "tiny")]
     corpus = documents(spark, rows)
     verdicts = judge_documents(corpus)
-    assert sorted(tuples(verdicts.where("NOT kept"), "doc_id", "broken_rules")) == [(n, ["symbols"]) for n in (300, 301)]
+    rejected = sorted(tuples(verdicts.where("NOT kept"), "doc_id", "broken_rules"))
+    assert rejected == [(n, ["symbols"]) for n in (300, 301)]
     kept = keep_passing(corpus, verdicts)
     assert kept.columns == corpus.columns and kept.count() == len(rows) - 2
 

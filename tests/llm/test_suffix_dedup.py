@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from itertools import pairwise
 from os.path import commonprefix
 from unittest.mock import patch
 
@@ -34,7 +35,8 @@ def patchwork(count: int, width: int) -> list[tuple]:
     draw = random.Random(width)
     texts = [prose(0, 200), "ab" * 400, "\x00" * 300, "abc" * 50 + "é" * 200]
     for n in range(count):
-        pieces = [text[draw.randrange(len(text)) :][: draw.randint(width - 9, 2 * width)] for text in draw.sample(texts, 4)]
+        tails = [text[draw.randrange(len(text)) :] for text in draw.sample(texts, 4)]
+        pieces = [tail[: draw.randint(width - 9, 2 * width)] for tail in tails]
         texts.append(draw.choice(["", "x", prose(n, 3)]).join(pieces))
     return list(zip(draw.sample(range(-500, 500), len(texts)), texts, strict=True))
 
@@ -42,7 +44,7 @@ def patchwork(count: int, width: int) -> list[tuple]:
 @given(st.lists(st.lists(st.text("\x00ab", min_size=4, max_size=4).map(str.encode)).map(sorted), max_size=9))
 def test_the_loser_tree_sorts_and_reports_common_prefixes(runs):
     def entries(strings: list[bytes]) -> list[tuple]:
-        return [(len(commonprefix([before, one])), one, 0) for before, one in zip([b"", *strings], strings, strict=False)]
+        return [(len(commonprefix([before, one])), one, 0) for before, one in pairwise([b"", *strings])]
 
     assert list(merge_runs([iter(entries(run)) for run in runs])) == entries(sorted(sum(runs, [])))
 

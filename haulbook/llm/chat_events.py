@@ -41,7 +41,8 @@ def format_conversations(
     An event that is repeated in full was delivered twice and counts once. Events that tie on `seq` apply by
     turn, kind, role and text, and those without a `seq` last. Events without a turn, or of an unknown or null
     kind, change no message. A null text is empty. A null role keeps the message's, which is empty at first.
-    Events without a `conv_id` form one conversation. Other columns are ignored.
+    Events without a `conv_id` form one conversation. Texts are never shortened, other columns are ignored, and
+    an empty log gives no rows.
     """
     seq = f"coalesce(seq, {2**63 - 1}) AS seq"
     placed = events.where(F.col("kind").isin(*KINDS) & F.col("turn").isNotNull()).selectExpr(

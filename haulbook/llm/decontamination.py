@@ -48,8 +48,9 @@ def find_contamination(
     The benchmark is broadcast in blocks of at most `block_bytes` plus one item, and the corpus is read
     once per block. With a single block nothing is shuffled. Spans from different blocks may overlap.
 
-    Every row is judged by its own text, whether its id is repeated or null. A null text has no words.
-    Items that share an id are listed once; an item without an id hits words but is not listed.
+    Every row is judged by its own whole text, whether its id is repeated or null. A null or empty text has no
+    words. Items that share an id are listed once; an item without an id hits words but is not listed. An empty
+    benchmark hits nothing, and an empty corpus gives no rows. Other columns pass through under any name.
     """
     context = documents.sparkSession.sparkContext
     text_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

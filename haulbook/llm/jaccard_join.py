@@ -42,7 +42,10 @@ class JaccardJoin:
 
     Words are parted by ASCII whitespace, with A to Z in lower case. A text with fewer words is one shingle. A
     null text, or one without words, links with nothing. Rows that share a `doc_id` are one document, linked
-    through any of their texts. A row without an id is in no group. A tile holds about `tile_bytes` of text.
+    through any of their texts. A row without an id is in no group. A pair exactly at the threshold is linked.
+    Texts of any length count whole, other columns play no part, and an empty table has no groups.
+
+    A tile holds about `tile_bytes` of text.
     """
 
     threshold: Fraction = Fraction(4, 5)

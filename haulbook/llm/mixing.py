@@ -64,7 +64,8 @@ def plan_copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
     """Add to each sized row its source's `source_size` and `target`, and its number of `copies`.
 
     The same rows and seed give the same plan under any partitioning. A null source is a source like any other.
-    Repeated rows and rows without an id each count as a document. One without words gets no copy.
+    Repeated rows and rows without an id each count as a document. One without words gets no copy, and a very
+    long one is taken whole or not at all. Ties in size are broken by a hash. An empty table gives an empty plan.
     """
     expected = f"CAST(if(size > 0, target / source_size, 0) AS {_COPIES}) AS expected"
     rated = lookup(sized, targets, ["source"], "inner", spread_by="row_hash", null_safe=True).selectExpr("*", expected)
@@ -78,7 +79,7 @@ def plan_copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
 def emit_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Repeat each row of `documents` as often as `plan` says, and add or replace `copy`, which counts from 1.
 
-    Rows that are equal in all columns are numbered together. The texts are shuffled once.
+    Rows that are equal in all columns are numbered together. Other columns pass through. The texts are shuffled once.
     """
     key, planned = unused_name(documents, "row_key"), unused_name(documents, "planned_copies")
     wanted = plan.where("copies > 0").groupBy(F.struct("doc_id", "row_hash").alias(key))

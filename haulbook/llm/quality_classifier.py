@@ -40,12 +40,16 @@ def train_quality_model(
 
 
 def quality_score(model: AdditiveModel, text: Column | str = "text") -> Column:
-    """The probability that a whole text is good. A null text is scored as the empty one, and equal texts alike."""
+    """The probability that a text, read whole however long, is good. Null scores as empty, and equal texts alike."""
     return text_function(lambda texts: pa.array(model.probability(measure(texts))), pa.float64())(text)
 
 
 def keep_good_documents(documents: DataFrame, model: AdditiveModel, pass_mark: float = PASS_MARK) -> DataFrame:
-    """The rows, repeated ones too, whose score reaches `pass_mark`, with all their columns. Nothing is shuffled."""
+    """The rows whose score reaches or equals `pass_mark`, with all their columns, whatever these are called.
+
+    Each row is judged by its text alone, so repeated rows and null ids make no difference, and an empty table
+    stays empty. Nothing is shuffled.
+    """
     return documents.where(quality_score(model) >= pass_mark)
 
 

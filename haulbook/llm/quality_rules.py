@@ -129,7 +129,8 @@ def judge_documents(documents: DataFrame, rules: Sequence[Rule] = RULES, **fence
     The base rule comes first: a document needs `MIN_WORDS` words, at most `MAX_REPEAT_PERCENT` of them
     repeated. So null and empty texts fail. A null language or source is a group like any other. Every row,
     repeated or without an id, is counted and judged, and a signal exactly on a fence passes. Other columns
-    are ignored. The texts are read once and never shuffled. `fences` go to `learn_thresholds`.
+    are ignored, and an empty table gives no rows. The texts are read once, whole, and never shuffled.
+    `fences` go to `learn_thresholds`.
     """
     measured = materialize(measure_documents(documents))
     thresholds = learn_thresholds(materialize(sketch_signals(measured, rules)), rules, **fences)

@@ -104,7 +104,8 @@ def secret_spans(
 def scan_secrets(documents: DataFrame, name: str = "secrets", **rules: Sequence) -> DataFrame:
     """Add or replace `name`, the `secret_spans` of `text` under `rules`.
 
-    Each row is scanned alone and whole, whatever its other columns hold, and nothing is shuffled.
+    Each row, repeated or not, is scanned alone and whole, however long its text. A null or empty text has no
+    spans, and an empty table gives no rows. Other columns pass through unread, and nothing is shuffled.
     """
     return documents.withColumn(name, secret_spans(text_or_empty(), **rules))
 

@@ -59,7 +59,8 @@ def write_warc(
     a task that is lost or run twice does no harm. With `gzip_level` None the files are not compressed.
 
     A null html is empty, and a null url `about:blank`. Every row gets a record. Rows that tie for the least id
-    are all responses; a null id counts as the greatest. Other columns are ignored.
+    are all responses; a null id counts as the greatest. Payloads are never truncated, other columns are ignored,
+    and an empty table writes no file.
     """
     target = SharedPath(pages.sparkSession, folder)
     if target.child_names():

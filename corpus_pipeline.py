@@ -3,6 +3,10 @@
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
 `TABLES` is a folder with `documents.parquet`, `labels.parquet` and `benchmark.parquet`.
+
+Every stage reads texts whole, takes a null text as empty, and turns an empty table into an empty one. Further columns
+pass through under any name, except that `n_chars` and `copy` are set anew. Repeated rows and ids are judged alike
+in every stage but that for near duplicates, which keeps one of them. A null source is a source of its own.
 """
 
 import sys

@@ -90,7 +90,7 @@ class _SuffixSort:
         partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(ceil(total_bytes / bucket_bytes), min(partitions, fan_out), 2)
         exchanges = ceil(log(buckets) / log(fan_out) - 1e-9)
-        bytes_per_record = 2 * layout.offsets // 3
+        bytes_per_record = layout.offsets // 2
         crowd = max(total_bytes // bytes_per_record // buckets, _SMALLEST_CROWD)
         crowded = _crowded_cores(texts, layout, crowd)
         return cls(layout, ceil(buckets ** (1 / exchanges)), exchanges, bucket_bytes // bytes_per_record, crowded)

@@ -1,8 +1,8 @@
 """Sorted runs of sampled suffixes: sampling them, front-coding them, merging them, and reading repeats off them.
 
-A *window* is any `width` consecutive bytes of a document. Each window picks an *anchor* within its first half,
-by its own content alone (the mod-minimizer of Groot Koerkamp and Pibiri, WABI 2024), so equal windows pick the
-same offset, and some thirty neighbouring windows the same anchor. Only the suffixes at anchors are sorted. Each
+A *window* is any `width` consecutive bytes of a document. Each window picks an *anchor* in its first three
+quarters, by its own content alone (winnowing; Schleimer, Wilkerson and Aiken, SIGMOD 2003), so equal windows pick
+the same offset, and many neighbouring windows the same anchor. Only the suffixes at anchors are sorted. Each
 is cut off where its last window ends, and carries the bytes back to where its first window starts. Thus every
 window of the corpus is spelled out in exactly one *record*, and no repeat can be missed.
 """
@@ -24,23 +24,23 @@ SPAN = np.dtype([("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("end"
 
 @dataclass(frozen=True)
 class Layout:
-    """A record's sort key: the suffix, the bytes before it backwards, and the least and greatest window offset."""
+    """A record's sort key: the suffix, the bytes before it, and the least and greatest window offset."""
 
     width: int
 
     def __post_init__(self) -> None:
-        if not 16 <= self.width <= 500:
-            raise ValueError("Repeats must be from 16 to 500 bytes long.")
+        if not 32 <= self.width <= 340:
+            raise ValueError("Repeats must be from 32 to 340 bytes long.")
 
     @property
     def offsets(self) -> int:
         """An anchor is less than this far from its window's start."""
-        return (self.width - 6) // 2
+        return self.width - self.core + 1
 
     @property
     def core(self) -> int:
         """The bytes from the anchor on that all its windows hold."""
-        return self.width - self.offsets + 1
+        return self.width // 4
 
     @property
     def key_bytes(self) -> int:
@@ -87,7 +87,7 @@ class Records:
         width, least = self.layout.width, self.keys[:, -2].astype(np.int64)
         counts = self.keys[:, -1] - least + 1
         owners, offsets = np.repeat(np.arange(len(self)), counts), ranges(least, counts)
-        spelled = np.hstack([self.keys[:, -3 : width - 1 : -1], self.keys[:, :width]])
+        spelled = np.hstack([self.keys[:, width:-2], self.keys[:, :width]])
         keys, places = np.zeros((len(owners), self.layout.key_bytes), np.uint8), self.places[owners]
         keys[:, :width] = sliding_window_view(spelled, width, axis=1)[owners, self.layout.offsets - 1 - offsets]
         keys[:, width] = 1
@@ -119,7 +119,7 @@ def sample_suffixes(layout: Layout, data: bytes, offsets: np.ndarray, documents:
     around = sliding_window_view(np.frombuffer(bytes(reach) + data + bytes(width), np.uint8), reach + width)[at]
     keys = np.empty((len(at), layout.key_bytes), np.uint8)
     keys[:, :width] = around[:, reach:] * (np.arange(width, dtype=np.int16) < width - least[:, None])
-    keys[:, width:-2] = around[:, reach - 1 :: -1] * (np.arange(reach, dtype=np.int16) < greatest[:, None])
+    keys[:, width:-2] = around[:, :reach] * (np.arange(reach, 0, -1, dtype=np.int16) <= greatest[:, None])
     keys[:, -2], keys[:, -1] = least, greatest
     places = documents[owners]
     places["anchor"] = at - offsets[owners]
@@ -127,18 +127,16 @@ def sample_suffixes(layout: Layout, data: bytes, offsets: np.ndarray, documents:
 
 
 def _anchors(layout: Layout, data: bytes) -> np.ndarray:
-    """Per window: its start plus, modulo `layout.offsets`, the offset of its short gram with the lowest hash."""
-    choices = 2 * layout.offsets
-    gram = layout.width - choices + 1
-    grams = SpanHasher(data).leading(slice(0, max(len(data) - gram + 1, 0)), gram)
+    """Per window, the first of its `layout.offsets` places at which eight bytes have the lowest hash."""
+    choices = layout.offsets
+    grams = SpanHasher(data).leading(slice(0, max(len(data) - layout.core + 1, 0)), 8)
     # Hash and place share one positive double, whose minimum numpy takes faster than that of a 64-bit integer.
     ranked = (grams * GOLDEN_RATIO >> np.uint64(35) | np.uint64(1 << 29)) << np.uint64(32)
     lowest, covered = (ranked | np.arange(len(grams), dtype=np.uint64)).view(np.float64), 1
     while covered < choices:
         step = min(covered, choices - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    places = lowest.view(np.int64).astype(np.int32)
-    return places - (places - np.arange(len(places), dtype=np.int32) >= layout.offsets) * np.int32(layout.offsets)
+    return lowest.view(np.int64).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -205,7 +203,7 @@ class Run:
         for offset in range(layout.offsets):
             if offset:
                 reaching = np.flatnonzero(last_offsets >= offset)
-                extended = same_before[reaching] << 8 | records.keys[reaching, layout.width + offset - 1]
+                extended = same_before[reaching] << 8 | records.keys[reaching, -2 - offset]
                 same_before[reaching] = pd.factorize(extended)[0]
             same_after = np.cumsum(shared < layout.width - offset)
             holders = np.flatnonzero((first_offsets <= offset) & (offset <= last_offsets))

@@ -79,12 +79,10 @@ def lookup_all(
         joined = reduce(_join, (_by_size(_cut_down(step, few_keys)) for step in large), rows)
     elif not large or spread_by is None or (rows.isStreaming and hot is None):
         joined = reduce(_join, map(_shuffled, large), rows)
-    elif hot is not None:
-        for step in large:
-            joined = _join_salted(joined, [step], spread_by, hot)
     else:
-        hot = HotKeys.among(rows, [step.on for step in large])
-        for family in _families(large):
+        families = [[step] for step in large] if hot else _families(large)
+        hot = hot or HotKeys.among(rows, [step.on for step in large])
+        for family in families:
             present = rows.select(*family[0].on).distinct()
             joined = _join_salted(joined, [_restated(step, present, hot) for step in family], spread_by, hot)
     return reduce(_join, map(_by_size, small), joined)

@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm.language_model import LanguageModel, Spellings, fit_language_model
@@ -28,21 +28,25 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a word-labelling model to the `text` and `lang` of `documents`.
 
-    The sample is bounded: `examples_per_language` documents of each language and `max_examples` in all,
-    drawn by the hash of their text, each giving a passage of `example_chars` from a random place.
-    (Up to 1,000 per language, Spark draws within each task before it shuffles.)
+    The sample is bounded: about `examples_per_language` documents of each language and `max_examples` in
+    all, drawn by the hash of their text, each giving a passage of `example_chars` from a random place.
     The `lexicon_words` commonest words of a language are its lexicon. Training takes `steps` batches in
     which the language changes about every `mean_run` words.
 
     Rows with a null `lang`, or a text without letters, teach nothing.
     """
+    labelled = documents.where("lang IS NOT NULL").select("lang", "text")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
+    lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
     draw = F.xxhash64("text", F.lit(seed))
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - example_chars + 1, F.lit(1)))
-    passages = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", draw.alias("draw"), F.substring("text", start.cast("int"), example_chars).cast("binary").alias("text")
+    passages = lettered.join(F.broadcast(sizes), "lang").select(
+        ((draw / 2.0**64 + 0.5) * F.col("count")).alias("rank"),
+        "lang",
+        F.substring("text", start.cast("int"), example_chars).cast("binary").alias("text"),
     )
-    ranked = passages.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    sample = ranked.where(F.col("rank") <= examples_per_language).orderBy("rank", "lang").take(max_examples)
+    drawn = passages.where(F.col("rank") <= examples_per_language).distinct()
+    sample = drawn.orderBy("rank", "lang").take(max_examples)
     texts = [row.text.decode(errors="replace") for row in sample]
     return fit_language_model(texts, [row.lang for row in sample], lexicon_words, mean_run, steps, seed)
 

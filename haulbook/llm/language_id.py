@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.language_model import LanguageModel, Spellings, fit_language_model
+from haulbook.llm.language_tagger import LanguageTagger, Spellings, fit_tagger
 from haulbook.llm.texts import Texts, changes, lists, structs, text_function
 
 UNDETERMINED = "und"
@@ -16,7 +16,7 @@ _SPAN = pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _LABEL = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
 
 
-def train_language_model(
+def train_tagger(
     documents: DataFrame,
     examples_per_language: int = 500,
     max_examples: int = 20_000,
@@ -25,7 +25,7 @@ def train_language_model(
     mean_run: int = 20,
     steps: int = 40,
     seed: int = 0,
-) -> LanguageModel:
+) -> LanguageTagger:
     """Fit a word-labelling model to the `text` and `lang` of `documents`.
 
     The sample is bounded: about `examples_per_language` documents of each language and `max_examples` in
@@ -48,10 +48,10 @@ def train_language_model(
     drawn = passages.where(F.col("rank") <= examples_per_language).distinct()
     sample = drawn.orderBy("rank", "lang").take(max_examples)
     texts = [row.text.decode(errors="replace") for row in sample]
-    return fit_language_model(texts, [row.lang for row in sample], lexicon_words, mean_run, steps, seed)
+    return fit_tagger(texts, [row.lang for row in sample], lexicon_words, mean_run, steps, seed)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, name: str = "language") -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageTagger, name: str = "language") -> DataFrame:
     """Label every word of each `text`, and add or replace the struct `name`:
 
     lang   the language with the most expected words; of two with as many, the first by name
@@ -66,7 +66,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, name: str = "
     return documents.withColumn(name, text_function(lambda texts: _label(texts, shared.value), _LABEL)("text"))
 
 
-def _label(texts: Texts, model: LanguageModel) -> pa.StructArray:
+def _label(texts: Texts, model: LanguageTagger) -> pa.StructArray:
     decoded = [texts.data[start:end].decode(errors="replace") for start, end in pairwise(texts.offsets.tolist())]
     spellings = Spellings(decoded, model.codes)
     words, owners = spellings.words, spellings.words.owners

@@ -66,7 +66,7 @@ class Spellings:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageTagger:
     """`lexicon` holds the sorted hashes of common words, and `listed` in which languages each is common."""
 
     languages: tuple[str, ...]
@@ -93,15 +93,15 @@ class LanguageModel:
         return forward_backward(scores, self.transitions, changes(spellings.words.owners)).marginals()
 
 
-def fit_language_model(
+def fit_tagger(
     texts: Sequence[str], labels: Sequence[str], lexicon_words: int, mean_run: int, steps: int, seed: int
-) -> LanguageModel:
+) -> LanguageTagger:
     """Maximise the likelihood of code-switched sequences, spliced from one-language `texts`, with AdaGrad."""
     languages, numbers = np.unique(np.array(labels, object), return_inverse=True)
     codes, count, random = letter_codes(), len(languages), np.random.default_rng(seed)
     weights = [np.zeros((rows, count), np.float32) for rows in (1 << _FEATURE_BITS, count, count)]
     by_language = [[texts[at] for at in np.flatnonzero(numbers == number)] for number in range(count)]
-    model = LanguageModel(tuple(languages), codes, *_lexicon(by_language, codes, lexicon_words), *weights)
+    model = LanguageTagger(tuple(languages), codes, *_lexicon(by_language, codes, lexicon_words), *weights)
 
     squares = [np.full_like(each, 1e-2) for each in weights]
     sizes = np.array([len(text.split()) for text in texts])
@@ -151,7 +151,7 @@ def _spliced(words: Runs, mean_run: int, random: np.random.Generator) -> np.ndar
 
 
 def _gradients(
-    model: LanguageModel, spellings: Spellings, order: np.ndarray, labels: np.ndarray
+    model: LanguageTagger, spellings: Spellings, order: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Observed less expected counts of the hashed features, the lexicon features and the transitions."""
     sequence = spellings.spelling_of[order]

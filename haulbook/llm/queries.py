@@ -8,7 +8,7 @@ from haulbook.llm.additive_model import AdditiveModel
 from haulbook.llm.columns import is_held_out
 from haulbook.llm.decontamination import find_contamination
 from haulbook.llm.jaccard_join import JaccardJoin
-from haulbook.llm.language_id import identify_languages, train_language_model
+from haulbook.llm.language_id import identify_languages, train_tagger
 from haulbook.llm.quality_classifier import PASS_MARK, quality_score, train_quality_model
 from haulbook.llm.secret_scan import SHAPES, scan_secrets
 from haulbook.llm.suffix_dedup import remove_repeats
@@ -59,7 +59,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language, that language's share of its words, and how often the language changes."""
     documents = read_documents(spark, data_dir)
-    return identify_languages(documents, train_language_model(documents.where(~is_held_out()))).select(
+    return identify_languages(documents, train_tagger(documents.where(~is_held_out()))).select(
         "doc_id",
         is_held_out().alias("held_out"),
         F.col("language.lang").alias("lang_pred"),

@@ -5,7 +5,7 @@ import pytest
 
 from haulbook.llm import queries
 from haulbook.llm.chain_crf import forward_backward
-from haulbook.llm.language_id import identify_languages, train_language_model
+from haulbook.llm.language_id import identify_languages, train_tagger
 from tests.llm.corpus import documents, odd_rows, prose, sample_table, tuples
 
 # Made-up languages. The first two share the word "no".
@@ -42,7 +42,7 @@ def test_held_out_documents_get_their_language(spark, data_dir):
 
 def test_code_switched_and_odd_texts(spark):
     examples = [(n, prose(n, 100, syllables), lang) for n in range(10) for lang, syllables in SYLLABLES.items()]
-    model = train_language_model(documents(spark, [*examples, *odd_rows(), (50, "123", "zz"), (51, None, "zz")]))
+    model = train_tagger(documents(spark, [*examples, *odd_rows(), (50, "123", "zz"), (51, None, "zz")]))
     assert model.languages == ("aa", "bb", "cc")
 
     parts = ["kalo mika no lomi mimi", "türsch no einsch schtür", "ДАНЕТ проско скода нетпро дада пропро"]
@@ -61,6 +61,6 @@ def test_code_switched_and_odd_texts(spark):
 
 
 def test_a_model_that_learned_nothing_leaves_all_undetermined(spark):
-    model = train_language_model(documents(spark, []))
+    model = train_tagger(documents(spark, []))
     assert tuples(identify_languages(documents(spark, [(1, "words")]), model), "language.lang") == [("und",)]
     assert identify_languages(documents(spark, []), model).collect() == []

@@ -73,9 +73,9 @@ def _decoded_bytes(spark: SparkSession, source: JavaObject, stored_bytes: int) -
     """Eight bytes for every value of a source, and the length of those whose size is not fixed."""
     if source.nodeName() != "LogicalRelation":
         return stored_bytes
-    rows = DataFrame(spark._jsparkSession.baseRelationToDataFrame(source.relation()), spark)
-    identity = (frozenset(rows.inputFiles()), stored_bytes)
+    identity = (source.semanticHash(), stored_bytes)
     if (size := _decoded_sizes.get(identity)) is None:
+        rows = DataFrame(spark._jsparkSession.baseRelationToDataFrame(source.relation()), spark)
         varying = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
         lengths = (f" + coalesce(octet_length(string(`{name.replace('`', '``')}`)), 0)" for name in varying)
         size = rows.coalesce(1).selectExpr(f"sum({8 * len(rows.columns)}L{''.join(lengths)})").collect()[0][0] or 0

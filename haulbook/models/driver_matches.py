@@ -44,7 +44,7 @@ def learn_driver_matches(loads: DataFrame, drivers: DataFrame, corrections: Data
     """Learn from decided loads delivered before `first_day`, and name a driver for each later queued load.
 
     Decisions on the later loads are returned beside the predictions, and play no part in them.
-    Without both a right and a wrong candidate to learn from, `learned` is false and no driver is named.
+    Without both a right and a wrong candidate to learn from, `learned` is false and all features weigh the same.
     """
     is_later = F.col("delivery_date") >= first_day
     queue = lookup(unknown_loads(loads), office_decisions(corrections, drivers), ["load_id"])
@@ -54,9 +54,9 @@ def learn_driver_matches(loads: DataFrame, drivers: DataFrame, corrections: Data
     candidates = materialize(_candidates(typed, loads, drivers))
 
     chance = _fit(candidates.where(~is_later).where("label_driver_id IS NOT NULL"))
-    rated = candidates.where(is_later).selectExpr("load_id", "driver_id", f"double({chance or 'NULL'}) AS chance")
+    unweighted = f"({' + '.join(FEATURES)}) / {len(FEATURES)}"
     picks = aggregate(
-        rated.where("chance IS NOT NULL"),
+        candidates.where(is_later).selectExpr("load_id", "driver_id", f"{chance or unweighted} AS chance"),
         ["load_id"],
         "max_by(driver_id, struct(chance, -driver_id)) AS predicted_driver_id",
         "round(max(chance) / greatest(sum(chance), 1D), 6) AS confidence",

@@ -18,7 +18,7 @@ from haulbook.plans.statements import filter_statement
 from haulbook.queries.pricing import publish_statements
 from haulbook.sources.paths import SharedPath
 from haulbook.sources.schemas import BILLING_TABLES, LEDGER, LOADS, RATES, RAW_TICKETS, STATEMENT_REQUESTS
-from haulbook.sources.scratch import materialize, scratch_folder
+from haulbook.sources.scratch import materialize
 from haulbook.sources.stored import StoredTable, unwatch
 from haulbook.sources.text_files import FORMATS
 from tests.fleet import RIDGE, load
@@ -180,8 +180,7 @@ def test_trying_out_a_view_leaves_the_published_one_alone(spark, database):
         assert spark.table("statements").count() == 9
 
 
-def test_a_job_leaves_no_scratch_table_behind(spark, ledger, output):
-    scratch = local(scratch_folder(spark)).parent
-    before = set(scratch.iterdir())
-    parts = statement_files.generate_statement(*ledger, output, RIDGE)
-    assert set(scratch.iterdir()) == before and parts["lines"].count() == 4
+def test_a_job_leaves_no_scratch_table_behind(ledger, output, tmp_path):
+    with patch("haulbook.sources.scratch._checkpoint_folder", return_value=str(tmp_path / "scratch")):
+        parts = statement_files.generate_statement(*ledger, output, RIDGE)
+    assert list((tmp_path / "scratch").iterdir()) == [] and parts["lines"].count() == 4

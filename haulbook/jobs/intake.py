@@ -78,8 +78,9 @@ class Intake:
         if tally.accepted:
             after = last_load_id(self.ledger)
             accepted = outcomes.where("outcome = 'accepted'").withColumn("feed", F.lit(self.feed.name))
+            new_loads = assign_ids(apply_defaults(accepted, LEDGER).drop("load_id"), "load_id", ["ingest_seq"], after)
             marks = {_LAST_ID: after + tally.accepted, _LAST_ID_AS_OF: self.ledger.version.number + 1}
-            self.ledger.append(apply_defaults(assign_ids(accepted, "load_id", ["ingest_seq"], after), LEDGER), marks)
+            self.ledger.append(new_loads, marks)
         log.info("Of %d tickets, %d were accepted and %d rejected.", tally.offered, tally.accepted, tally.rejected)
         return outcomes
 

@@ -5,6 +5,7 @@ instead, so that a large group spans many, and carry each group's count from sli
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from haulbook.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_PLACES_PER_SLICE = 2**33
+"""`monotonically_increasing_id` counts a partition's rows in its low 33 bits."""
+
 
 def _sorted_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Sort and write the rows with their slice and place, so that no retry can move them."""
@@ -56,7 +60,12 @@ def last_id(rows: DataFrame, column: str) -> int:
 
 def assign_ids(rows: DataFrame, name: str, order: Order, after: int) -> DataFrame:
     """Give new rows the consecutive ids that follow `after`."""
-    return number_rows(rows, [], order, name).withColumn(name, F.expr(f"{name} + {after}L"))
+    placed = _sorted_slices(rows, [], order)
+    # One row per shuffle partition.
+    sizes = dict(placed.groupBy("sort_slice").count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1)
+    first_id = f"array({', '.join(f'{first}L' for first in firsts)})[sort_slice]"
+    return placed.selectExpr(*rows.columns, f"{first_id} + sort_place % {_PLACES_PER_SLICE} AS {name}")
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, str]) -> DataFrame:

@@ -12,7 +12,7 @@ from haulbook.plans.tickets import submitted_tickets
 from haulbook.sources.buckets import BUCKETS
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import RAW_TICKETS, TICKET_PAYLOADS, TableSpec
-from haulbook.sources.stored import StoredTable
+from haulbook.sources.stored import Progress, StoredTable
 from haulbook.streaming.batches import MicroBatch, add_totals, first_arrivals, for_each_batch
 from haulbook.streaming.booking import StreamIntake
 
@@ -27,6 +27,7 @@ BALANCES = TableSpec(
     },
 )
 _LAST_LOAD = "last_load_id"
+_LEDGER_VERSION = "ledger_version"
 
 
 def stream_ingest(
@@ -62,20 +63,26 @@ def stream_balances(
     booking = StreamIntake(intake, f"{checkpoint}/ticket_numbers", buckets)
     balances = StoredTable(database.spark, output, BALANCES)
     if not balances.version.number:
-        balances.start_from([], {_LAST_LOAD: last_load_id(intake.ledger)})
+        balances.start_from([], _marks(intake.ledger))
 
     def handle(batch: MicroBatch) -> None:
         booking.admit(submitted_tickets(batch.rows))
-        _catch_up(balances, intake.ledger.read(), PriceBook.read(database, exempt_companies))
+        _catch_up(balances, intake.ledger, PriceBook.read(database, exempt_companies))
 
     return for_each_batch(payloads, checkpoint, handle, every)
 
 
-def _catch_up(balances: StoredTable, ledger: DataFrame, book: PriceBook) -> None:
-    unpaid = ledger.where(f"load_id > {balances.progress[_LAST_LOAD]}")
-    newest = unpaid.selectExpr("max(load_id)").first()[0]
-    if newest is None:
+def _marks(ledger: StoredTable) -> Progress:
+    return {_LAST_LOAD: last_load_id(ledger), _LEDGER_VERSION: ledger.version.number}
+
+
+def _catch_up(balances: StoredTable, ledger: StoredTable, book: PriceBook) -> None:
+    seen = balances.progress[_LEDGER_VERSION]
+    if seen == ledger.version.number:
         return
+    newer = range(seen + 1, ledger.version.number + 1)
+    recent = ledger.read_appends(newer) if ledger.only_grew_since(seen) else ledger.read()
+    unpaid = recent.where(f"load_id > {balances.progress[_LAST_LOAD]}")
     # A ticket number is booked only once, so distinct counts of separate batches can be added.
     earned = aggregate(
         statements(unpaid, book),
@@ -86,4 +93,4 @@ def _catch_up(balances: StoredTable, ledger: DataFrame, book: PriceBook) -> None
         "max(delivery_date) AS last_delivery",
     )
     combine = ["sum(tickets) AS tickets", "sum(line_count) AS line_count", "max(last_delivery) AS last_delivery"]
-    add_totals(balances, earned, ["statement_recipient"], [*combine, *AMOUNT_SUMS], {_LAST_LOAD: newest})
+    add_totals(balances, earned, ["statement_recipient"], [*combine, *AMOUNT_SUMS], _marks(ledger))

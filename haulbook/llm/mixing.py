@@ -81,8 +81,9 @@ def emit_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
     Rows that are equal in all columns are numbered together. Other columns pass through. The texts are shuffled once.
     """
-    key, planned = unused_name(documents, "row_key"), unused_name(documents, "planned_copies")
-    wanted = plan.where("copies > 0").groupBy(F.struct("doc_id", "row_hash").alias(key))
-    keyed = documents.withColumn(key, F.struct("doc_id", row_hash(documents).alias("row_hash")))
-    joined = keyed.dropDuplicates([key]).join(wanted.agg(F.sum("copies").alias(planned)).hint("merge"), key)
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), planned))).drop(key, planned)
+    id_key, row_key, planned = (unused_name(documents, name) for name in ("id_key", "row_key", "planned_copies"))
+    wanted = plan.where("copies > 0").groupBy(F.xxhash64("doc_id").alias(id_key), F.col("row_hash").alias(row_key))
+    keyed = documents.withColumns({id_key: F.xxhash64("doc_id"), row_key: row_hash(documents)})
+    distinct = keyed.dropDuplicates([id_key, row_key])
+    joined = distinct.join(wanted.agg(F.sum("copies").alias(planned)).hint("merge"), [id_key, row_key])
+    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), planned))).drop(id_key, row_key, planned)

@@ -49,6 +49,12 @@ def test_odd_rows_are_planned_alike_under_any_partitioning_and_emitted_as_planne
     assert Counter(doc_id for doc_id, *_ in copies) == +expected and len(set(copies)) == len(copies)
 
 
+def test_emitting_shuffles_the_texts_once(spark, data_dir, capsys):
+    corpus = queries.read_table(spark, data_dir, "documents")
+    mixing.emit_copies(corpus, mixing.size_documents(corpus).selectExpr("*", "size % 3 AS copies")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_empty_table(spark):
     nothing = documents(spark, [])
     assert mixing.emit_copies(nothing, queries.mix_plan(nothing)).collect() == []

@@ -198,8 +198,17 @@ def _tiles_for(chosen: Column, capacity: int) -> Column:
 
 
 def _first_tiles(placed: DataFrame, large: DataFrame) -> DataFrame:
-    """Put each member into one tile of its neighbourhood, and the leader and a few others into all."""
+    """Put each member into one tile of its neighbourhood, and the leader and a few others into all.
+
+    Those are copied in two steps, so that no single task has to serve every tile of a huge neighbourhood.
+    """
     sized = lookup(placed, large, ["leader"], spread_by="doc_id").fillna({"tiles": 1})
-    everywhere = f"doc_id = leader OR pmod(xxhash64(doc_id), {_SHARED_PART_OF_TILE} * tiles) = 0"
-    tiles = f"if({everywhere}, sequence(0L, tiles - 1), array(pmod(xxhash64(doc_id), tiles)))"
-    return sized.selectExpr("*", "doc_id AS group", f"explode({tiles}) AS tile")
+    shared = F.expr(f"tiles > 1 AND (doc_id = leader OR pmod(xxhash64(doc_id), {_SHARED_PART_OF_TILE} * tiles) = 0)")
+    copied = (
+        sized.where(shared)
+        .selectExpr("*", "explode(sequence(0L, tiles - 1, ceil(sqrt(tiles)))) AS first_tile")
+        .repartition("doc_id", "first_tile")
+        .withColumn("tile", F.expr("explode(sequence(first_tile, least(first_tile + ceil(sqrt(tiles)), tiles) - 1))"))
+    )
+    single = sized.where(~shared).withColumn("tile", F.expr("pmod(xxhash64(doc_id), tiles)"))
+    return single.unionByName(copied.drop("first_tile")).withColumn("group", F.col("doc_id"))

@@ -7,19 +7,25 @@ from decimal import Decimal
 import pytest
 
 from haulbook.queries.catalog import QUERIES
+from haulbook.sources.stored import StoredTable
 from tests.support import LARGE_DATA, in_background, rows_of, settings, write_table
 from tests.worked_books import REPORTS, TABLES
 
 LINES, PAYOUT, FEES = 9, Decimal("799.20"), Decimal("88.80")
 
 
-@pytest.fixture(scope="module", params=[{}, LARGE_DATA], ids=["small", "large"])
-def results(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
+@pytest.fixture(scope="module")
+def books(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("books")
     for spec, rows in TABLES.items():
         write_table(folder, spec, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=[{}, LARGE_DATA], ids=["small", "large"])
+def results(request, spark, books) -> Iterator[dict[str, Future]]:
     with settings(spark, request.param):
-        with in_background(lambda name: rows_of(QUERIES[name](spark, str(folder))), REPORTS) as running:
+        with in_background(lambda name: rows_of(QUERIES[name](spark, books)), REPORTS) as running:
             yield running
 
 
@@ -45,3 +51,13 @@ def test_the_reports_add_up_to_the_same_totals(results):
     assert {total("revenue_pools", 7, level=level) for level in ("total", "company", "recipient")} == {PAYOUT}
     assert {total("profit_margin", 3, level=level) for level in ("company", "material", "month")} == {FEES}
     assert total("recipient_changes", 5) == 0
+
+
+def test_the_checks_write_each_violation(spark, books, tmp_path, either_scale):
+    def written(name: str) -> list[tuple]:
+        QUERIES[name](spark, books, output=str(tmp_path / name))
+        return rows_of(StoredTable(spark, str(tmp_path / name)).read(), "row_id", "column_name", "value", "reason")
+
+    assert written("check_required") == [(5, "ticket_number", None, "null")]
+    typed = {1: "ann lee", 2: "ann lee", 4: "rene", 5: "LEE"}
+    assert written("check_foreign_key") == [(seq, "driver_name", name, "unregistered") for seq, name in typed.items()]

@@ -1,8 +1,9 @@
 """Refreshing the tables behind the dashboard."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulbook.plans.reports import PANEL_KEYS, PANELS, dashboard_panels
 from haulbook.session import side_by_side
@@ -25,8 +26,9 @@ def refresh_dashboard(lines: DataFrame, output: str) -> DataFrame:
             panels.where(f"panel = '{panel}'").drop(*unused).write.parquet(f"{folder}/{panel}")
 
         side_by_side(spark, write, PANELS)
-    written = (read_panel(spark, output, panel).selectExpr("*", f"'{panel}' AS panel") for panel in PANELS)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), written).select(*panels.columns)
+    read = spark.read.schema(panels.schema).parquet
+    written = (read(f"{current_edition(output)}/{panel}").withColumn("panel", F.lit(panel)) for panel in PANELS)
+    return reduce(DataFrame.union, written)
 
 
 def read_panel(spark: SparkSession, output: str, panel: str) -> DataFrame:

@@ -17,6 +17,7 @@ from haulbook.operators.intervals import CALENDAR_SLOTS, by_calendar_slot, calen
 from haulbook.operators.joins import Lookup, lookup_all
 from haulbook.operators.salting import HotKeys
 from haulbook.operators.sizing import spread
+from haulbook.session import side_by_side
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import DRIVERS, LOADS, PRICE_TABLES
 
@@ -138,8 +139,11 @@ class PriceBook:
 
     def materialized(self) -> "PriceBook":
         """The same book with its derived tables computed once, for pricing many batches."""
-        lookups = [step.materialized() if step.growth > 1 else step.measured() for step in self.lookups]
-        return replace(self, lookups=lookups)
+
+        def prepare(step: Lookup) -> Lookup:
+            return step.materialized() if step.growth > 1 else step.measured()
+
+        return replace(self, lookups=side_by_side(self.lookups[0].table.sparkSession, prepare, self.lookups))
 
     def salted_for(self, loads: DataFrame) -> "PriceBook":
         """The same book with the hot keys of `loads` counted once, to price loads like them or a stream of such."""

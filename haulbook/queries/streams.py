@@ -48,13 +48,13 @@ def stream_tickets_to_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement lines of loads that are priced as they reach the ledger."""
     source = Database(spark, data_dir)
-    return _final_output(source, LOADS, pricing.stream_statements, book=PriceBook.read(source))
+    return _final_output(source, LOADS, pricing.stream_statements, book=PriceBook.read(source).materialized())
 
 
 def stream_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard, month and route panels, kept live while loads arrive."""
     source = Database(spark, data_dir)
-    return _final_output(source, LOADS, pricing.stream_scorecards, book=PriceBook.read(source))
+    return _final_output(source, LOADS, pricing.stream_scorecards, book=PriceBook.read(source).materialized())
 
 
 def stream_price_edits(spark: SparkSession, data_dir: str) -> DataFrame:

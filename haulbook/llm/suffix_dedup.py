@@ -34,6 +34,9 @@ MIN_BYTES = 100
 BUCKET_BYTES = 6 << 20
 FAN_OUT = 512
 
+_TASKS_PER_PARTITION = 4
+"""Runs are larger than the texts for which the session's shuffle partitions are sized."""
+
 _PIECE_BYTES = 128 << 10
 _SAMPLED_PER_CROWD = 64
 _SMALLEST_CROWD = 1_000
@@ -87,8 +90,7 @@ class _SuffixSort:
 
     @classmethod
     def plan(cls, texts: DataFrame, layout: Layout, total_bytes: int, bucket_bytes: int, fan_out: int) -> "_SuffixSort":
-        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(ceil(total_bytes / bucket_bytes), min(partitions, fan_out), 2)
+        buckets = max(ceil(total_bytes / bucket_bytes), min(_shuffle_partitions(texts), fan_out), 2)
         exchanges = ceil(log(buckets) / log(fan_out) - 1e-9)
         bytes_per_record = layout.offsets // 2
         crowd = max(total_bytes // bytes_per_record // buckets, _SMALLEST_CROWD)
@@ -97,9 +99,10 @@ class _SuffixSort:
 
     def repeats(self, texts: DataFrame) -> DataFrame:
         """`doc_id`, `variant` and `span`, which holds a start in its high half and an end in its low half."""
+        tasks = min(self.fan**self.exchanges, _TASKS_PER_PARTITION * _shuffle_partitions(texts))
 
         def exchange(runs: DataFrame) -> DataFrame:
-            return runs.repartition(self.fan**self.exchanges, "bucket", "lane").sortWithinPartitions("bucket", "lane")
+            return runs.repartition(tasks, "bucket", "lane").sortWithinPartitions("bucket", "lane")
 
         runs = map_batches(texts, self._first_runs, _RUN_COLUMNS)
         for done in range(1, self.exchanges):
@@ -145,6 +148,10 @@ class _SuffixSort:
             yield int(buckets[chosen[0]]), lane, *Run.sort(records[chosen], carried).pack()
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _sampled(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
     """The records of all texts, piece by piece, so that the longest text needs no more working memory."""
     for batch in batches:

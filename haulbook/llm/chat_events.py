@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from haulbook.llm.chat_template import ChatTemplate, Turn
 from haulbook.llm.row_batches import map_rows
+from haulbook.operators.joins import lookup
 from haulbook.operators.numbering import number_rows
+from haulbook.sources.scratch import materialize
 
 KINDS = ("message", "edit", "regenerate", "delta", "delete")
 """Events with the same `seq` and `turn` apply in this order."""
@@ -34,9 +36,9 @@ _DISCARD_PART = "discard part"
 def format_conversations(
     events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """One row per conversation and part: `conv_id`, `part`, the formatted `text` and its `loss_spans`.
+    """One row per conversation and part: `conv_id`, `part`, the formatted `text`, its `loss_spans`, and `n_parts`.
 
-    A conversation is its parts' texts in order. Spans count code points within their part, ends exclusive.
+    A conversation is its `n_parts` texts in order. Spans count code points within their part, ends exclusive.
 
     An event that is repeated in full was delivered twice and counts once. Events that tie on `seq` apply by
     turn, kind, role and text, and those without a `seq` last. Events without a turn, or of an unknown or null
@@ -49,23 +51,32 @@ def format_conversations(
         "conv_id", f"turn div {turns_per_part} AS part", seq, "turn", "kind", "role", "text"
     )
     order = ["seq", "turn", F.array_position(F.lit(list(KINDS)), F.col("kind")), "role", "text"]
-    logs = placed.withColumn("is_start", F.lit(True)).unionByName(_notices(placed), allowMissingColumns=True)
+    logs = placed.unionByName(_notices(placed), allowMissingColumns=True)
     logs = logs.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
-    columns = "part bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
+    columns = "part bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>, n_parts bigint"
     return map_rows(logs, partial(_format_parts, template), f"conv_id {dict(logs.dtypes)['conv_id']}, {columns}")
 
 
 def turns_as_events(turns: DataFrame) -> DataFrame:
     """A log with one `message` per row of a table of finished turns (conv_id, turn, role, text).
 
-    Every row is a turn of its own, also a repeated one. Rows are renumbered from 1 in the order of `turn`,
-    with ties by role and text, and null turns last.
+    Every row is a turn of its own, also a repeated one. A conversation whose turns do not count up from 0 or 1
+    is renumbered from 1 in the order of `turn`, with ties by role and text, and null turns last. Only the texts
+    of those conversations are sorted for that.
     """
     rows = turns.select("conv_id", "turn", "role", "text")
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    return number_rows(rows, ["conv_id"], order, "seq").selectExpr(
-        "conv_id", "seq", "seq AS turn", "'message' AS kind", "role", "text"
-    )
+    counts_up = "count(DISTINCT turn) = count(*) AND min(turn) IN (0, 1) AND max(turn) = count(*) - int(min(turn) = 0)"
+    checked = rows.groupBy("conv_id").agg(F.expr(counts_up).alias("counts_up"))
+    irregular = materialize(checked.where("NOT counts_up").select("conv_id"))
+
+    def chosen(how: str) -> DataFrame:
+        return lookup(rows, irregular, ["conv_id"], how, spread_by="turn, text", null_safe=True)
+
+    numbered = chosen("left_anti").withColumn("seq", F.col("turn").cast("long"))
+    if not irregular.isEmpty():
+        order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
+        numbered = numbered.unionByName(number_rows(chosen("left_semi"), ["conv_id"], order, "seq"))
+    return numbered.selectExpr("conv_id", "seq", "seq AS turn", "'message' AS kind", "role", "text")
 
 
 def audit_formatted(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -75,11 +86,12 @@ def audit_formatted(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -
     loss_chars, loss_sha256  the unescaped text under the loss mask
     formatted_chars          its length as formatted
 
-    A digest is sequential, so a conversation's parts stream through one task, one at a time.
+    A conversation of one part is read where it lies. A digest is sequential, so the parts of a longer one are
+    shuffled and stream through one task, one at a time.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    gathered = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return map_rows(
-        ordered.select("conv_id", "text", "loss_spans"),
+        parts.where("n_parts = 1").union(gathered).select("conv_id", "text", "loss_spans"),
         partial(_audit, template),
         f"conv_id {dict(parts.dtypes)['conv_id']}, n_turns bigint, turns_sha256 string, "
         "loss_chars bigint, loss_sha256 string, formatted_chars bigint",
@@ -87,31 +99,33 @@ def audit_formatted(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -
 
 
 def _notices(events: DataFrame) -> DataFrame:
-    """Tell each part but a conversation's first that it is not the start, and when an earlier part discarded it."""
+    """Tell each of several parts how many they are, whether it is the first, and when an earlier one discarded it."""
     regenerated = events.groupBy("conv_id", "part").agg(F.expr("max(seq) FILTER (WHERE kind = 'regenerate') AS seq"))
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    conversation = Window.partitionBy("conv_id")
+    earlier = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     last = F.max("seq").over(earlier)
+    n_parts, is_start = F.count("*").over(conversation), F.count("*").over(earlier) == 0
     return regenerated.select(
         "conv_id",
         "part",
         last.alias("seq"),
         F.when(last.isNotNull(), _DISCARD_PART).alias("kind"),
-        (F.count("*").over(earlier) == 0).alias("is_start"),
-    ).where("NOT is_start")
+        F.struct(n_parts.alias("n_parts"), is_start.alias("is_start")).alias("notice"),
+    ).where("notice.n_parts > 1")
 
 
 def _format_parts(template: ChatTemplate, events: Iterable[tuple]) -> Iterator[tuple]:
     for (conv_id, part), log in groupby(events, itemgetter(0, 1)):
-        turns, is_start = _fold(event for event, _ in groupby(log))
-        yield conv_id, part, *template.render(turns, is_start)
+        turns, place = _fold(event for event, _ in groupby(log))
+        yield conv_id, part, *template.render(turns, place["is_start"]), place["n_parts"]
 
 
-def _fold(events: Iterable[tuple]) -> tuple[list[Turn], bool]:
+def _fold(events: Iterable[tuple]) -> tuple[list[Turn], dict]:
     """Apply the sorted events of one part. Only the messages as they stand are held, never their history."""
     messages: dict[int, tuple[str, list[str]]] = {}
-    starts_conversation = True
-    for *_, turn, kind, role, text, is_start in events:
-        starts_conversation &= is_start
+    place = {"n_parts": 1, "is_start": True}
+    for *_, turn, kind, role, text, notice in events:
+        place = notice or place
         if kind == _DISCARD_PART:
             messages.clear()
         elif kind == "delete":
@@ -124,7 +138,7 @@ def _fold(events: Iterable[tuple]) -> tuple[list[Turn], bool]:
                 pieces = []
             pieces.append(text or "")
             messages[turn] = (old_role if role is None else role, pieces)
-    return [(role, "".join(pieces)) for _, (role, pieces) in sorted(messages.items())], starts_conversation
+    return [(role, "".join(pieces)) for _, (role, pieces) in sorted(messages.items())], place
 
 
 def _audit(template: ChatTemplate, parts: Iterable[tuple]) -> Iterator[tuple]:

@@ -13,6 +13,7 @@ from tests.llm.corpus import prose, tuples, with_clashing_columns
 from tests.support import frame
 
 EVENTS = "conv_id bigint, seq bigint, turn bigint, kind string, role string, text string"
+TURNS = "conv_id bigint, turn bigint, role string, text string"
 TEMPLATE = ChatTemplate()
 
 FRAGMENTS = [*TEMPLATE.controls, *"\\<[/]é\n", "/s>", "s>", "INST]", "SYS>>"]
@@ -67,7 +68,7 @@ def test_deltas_edits_and_regenerations_fold_into_the_final_messages(spark):
         (1, 9, 1, None, None, "no kind"),
     ]
     formatted = format_conversations(with_clashing_columns(frame(spark, EVENTS, reversed(log))))
-    assert tuples(formatted) == [(1, 0, "<s>[INST]Hello <\\/s>[/INST][REPLY]Hi!</s>", [{"start": 34, "end": 37}])]
+    assert tuples(formatted) == [(1, 0, "<s>[INST]Hello <\\/s>[/INST][REPLY]Hi!</s>", [{"start": 34, "end": 37}], 1)]
 
 
 def test_cutting_conversations_into_parts_changes_nothing(spark, at_scale):
@@ -81,8 +82,9 @@ def test_cutting_conversations_into_parts_changes_nothing(spark, at_scale):
         ]
     parts = format_conversations(frame(spark, EVENTS, sum(logs.values(), [])), turns_per_part=2)
     texts = dict.fromkeys(logs, "")
-    for conv_id, _, text, _ in sorted(tuples(parts), key=lambda row: row[1]):
+    for conv_id, _, text, _, n_parts in sorted(tuples(parts), key=lambda row: row[1]):
         texts[conv_id] += text
+        assert n_parts == len({int(event[2] / 2) for event in logs[conv_id]})
     assert texts == {conv_id: TEMPLATE.render(replay(log))[0] for conv_id, log in logs.items()}
 
 
@@ -90,7 +92,7 @@ def test_a_table_of_turns_with_nulls_repeats_and_a_long_text_is_read_back_whole(
     long = prose("long", 100_000)
     rows = [(0, None, "a"), (1, "assistant", "é[INST]"), (1, "assistant", "é[INST]"), (1, "user", None)]
     rows.append((None, "assistant", long))
-    table = frame(spark, "conv_id bigint, turn bigint, role string, text string", [(4, *row) for row in rows[::-1]])
+    table = frame(spark, TURNS, [(4, *row) for row in rows[::-1]])
     (audit,) = audit_formatted(format_conversations(turns_as_events(table), turns_per_part=2)).collect()
     turns = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in rows)
     assert (audit.n_turns, audit.turns_sha256) == (5, hashlib.sha256(turns.encode()).hexdigest())
@@ -98,5 +100,20 @@ def test_a_table_of_turns_with_nulls_repeats_and_a_long_text_is_read_back_whole(
     assert (audit.loss_chars, audit.loss_sha256) == (len(trained), hashlib.sha256(trained.encode()).hexdigest())
 
 
+def test_only_conversations_that_do_not_count_up_are_renumbered(spark, either_scale):
+    given = {1: [0, 1, 2], 2: [1, 2, 3], 3: [0, 0, 2], 4: [-(2**63), 5, 2**63 - 1], 5: [None], 6: [0], None: [0, 2]}
+    rows = [(conv_id, turn, "user", str(at)) for conv_id, turns in given.items() for at, turn in enumerate(turns)]
+    events = turns_as_events(frame(spark, TURNS, rows[::-1]))
+    expected = {(conv_id, text): int(text) + (conv_id not in (1, 6)) for conv_id, _, _, text in rows}
+    assert {(event.conv_id, event.text): event.turn for event in events.collect()} == expected
+
+    audits = audit_formatted(format_conversations(events, turns_per_part=2)).collect()
+    assert len(audits) == len(given)
+    for audit in audits:
+        spelled = "".join(f"user\n{at}\n" for at in range(len(given[audit.conv_id])))
+        assert audit.turns_sha256 == hashlib.sha256(spelled.encode()).hexdigest()
+
+
 def test_empty_table(spark):
     assert audit_formatted(format_conversations(frame(spark, EVENTS, []))).collect() == []
+    assert turns_as_events(frame(spark, TURNS, [])).collect() == []

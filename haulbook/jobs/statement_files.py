@@ -9,20 +9,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.aggregates import AMOUNTS, aggregate
+from haulbook.operators.numbering import sort_and_number
 from haulbook.plans.pricing import PriceBook, statements
 from haulbook.plans.requests import Answers, answer_requests
 from haulbook.plans.statements import (
     LINE_COLUMNS,
+    LINE_ORDER,
     TRUCK_PREFIX,
     Bound,
     filter_statement,
-    statement_lines,
+    lay_out_lines,
     statement_totals,
     within_window,
 )
 from haulbook.session import side_by_side
 from haulbook.sources.editions import current_edition, new_edition
-from haulbook.sources.scratch import scratch_scope
+from haulbook.sources.scratch import materialize, scratch_scope
 from haulbook.sources.text_files import read_text, write_text
 
 _HEADER = {"statement_recipient": "string", "title": "string", "period": "string"}
@@ -51,9 +53,9 @@ def generate_statement(
 
     A recipient without lines gets three empty parts.
     """
-    numbered = statement_lines(filter_statement(loads, book, recipient, start, end), truck_prefix)
-    summary = statement_totals(numbered)
-    spark, parts = loads.sparkSession, {"header": summary, "lines": numbered.orderBy("line_no"), "totals": summary}
+    lines = materialize(lay_out_lines(filter_statement(loads, book, recipient, start, end), truck_prefix))
+    summary = statement_totals(lines)
+    spark, parts = loads.sparkSession, {"header": summary, "lines": _in_print_order(lines), "totals": summary}
     with new_edition(spark, output) as folder:
         side_by_side(spark, lambda name: _write_part(parts[name], STATEMENT_PARTS, name, folder), parts)
     return read_parts(spark, STATEMENT_PARTS, output)
@@ -74,17 +76,17 @@ def export_statements(
     statement continues in the next file. Names stay inside the files, since not all are safe as paths.
     The manifest's `files` name those that hold a recipient's lines, in order and parted by spaces.
     """
-    lines = statements(within_window(loads, start, end), book)
-    numbered = statement_lines(lines.where("statement_recipient IS NOT NULL"), truck_prefix)
+    priced = statements(within_window(loads, start, end), book)
+    lines = materialize(lay_out_lines(priced.where("statement_recipient IS NOT NULL"), truck_prefix))
     spark = loads.sparkSession
     with new_edition(spark, output) as folder:
-        _write_part(numbered.orderBy("statement_recipient", "line_no"), EXPORT_PARTS, "lines", folder)
+        _write_part(_in_print_order(lines), EXPORT_PARTS, "lines", folder)
         files = aggregate(
             _read_part(spark, EXPORT_PARTS, "lines", folder).select("statement_recipient", "_metadata.file_name"),
             ["statement_recipient"],
             "array_join(sort_array(collect_set(file_name)), ' ') AS files",
         )
-        manifest = statement_totals(numbered).join(files.hint("merge"), "statement_recipient")
+        manifest = statement_totals(lines).join(files.hint("merge"), "statement_recipient")
         _write_part(manifest, EXPORT_PARTS, "manifest", folder)
     return read_parts(spark, EXPORT_PARTS, output)
 
@@ -112,6 +114,10 @@ def read_parts(spark: SparkSession, layout: Layout, output: str) -> dict[str, Da
     return {name: _read_part(spark, layout, name, current_edition(output)) for name in layout}
 
 
+def _in_print_order(lines: DataFrame) -> DataFrame:
+    return sort_and_number(lines, "statement_recipient", LINE_ORDER, "line_no")
+
+
 def _read_part(spark: SparkSession, layout: Layout, name: str, folder: str) -> DataFrame:
     return read_text(spark, ", ".join(map(" ".join, layout[name].items())), f"{folder}/{name}")
 

@@ -6,11 +6,14 @@ instead, so that a large group spans many, and carry each group's count from sli
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from haulbook.operators.joins import lookup
+from haulbook.operators.sizing import BYTES_WORTH_A_TASK, input_bytes
 from haulbook.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -18,6 +21,8 @@ Order = Sequence[Column | str]
 _PLACES_PER_SLICE = 2**33
 """`monotonically_increasing_id` counts a partition's rows in its low 33 bits."""
 
+_SAMPLED_PER_SLICE = 60
+
 
 def _sorted_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Sort and write the rows with their slice and place, so that no retry can move them."""
@@ -42,6 +47,51 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return shifted.selectExpr(*rows.columns, f"sort_place + sort_shift AS {name}")
 
 
+def sort_and_number(table: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Sort a written table by `key` and `order`, and add `name`, which counts from 1 within each `key`.
+
+    Unlike with `number_rows`, the result's partitions are in order and each is sorted, so it can go straight
+    to files. The rows are shuffled and sorted once; only their sort columns are read ahead.
+    """
+    types = dict(table.dtypes)
+    # Python's dates end at the year 9999, so borders hold day numbers.
+    place = F.struct(*(F.unix_date(each).alias(each) if types[each] == "date" else each for each in (key, *order)))
+    places = table.select(place.alias("place")).select("place.*")
+    borders = _slice_borders(places)
+    listed = F.array(*(F.struct(*map(F.lit, border)).cast(places.schema) for border in borders))
+    listed = listed.cast(ArrayType(places.schema))
+
+    def bisect(low: Column, step: Column) -> Column:
+        return F.when(F.get(listed, low + step - 1) <= place, low + step).otherwise(low)
+
+    steps = [2**power for power in reversed(range(max(len(borders), 1).bit_length()))]
+    sliced, own = table.withColumn("sort_slice", F.aggregate(F.lit(steps), F.lit(0), bisect)), F.col("sort_slice")
+    began_earlier, goes_on = (F.col(key).eqNullSafe(F.get(listed, border)[key]) for border in (own - 1, own))
+
+    # One row per slice: how much it holds of the group that crosses its upper border.
+    unfinished = dict(sliced.groupBy(own).agg(F.count_if(goes_on)).collect()) if borders else {}
+    carried = [0]
+    for number, border in enumerate(borders):
+        spans_slice = number > 0 and border[key] == borders[number - 1][key]
+        carried.append(unfinished.get(number, 0) + (carried[-1] if spans_slice else 0))
+
+    before = F.when(began_earlier, F.lit(carried)[own]).otherwise(0).cast("long")
+    within = F.row_number().over(Window.partitionBy(own, key).orderBy(*order))
+    return sliced.repartitionById(len(carried), own).select(*table.columns, (before + within).alias(name))
+
+
+def _slice_borders(places: DataFrame) -> list[Row]:
+    """Sorted rows that cut a table into even slices, one per shuffle partition at most, from a sample of each."""
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(partitions, ceil(input_bytes(places) / BYTES_WORTH_A_TASK))
+    if slices <= 1:
+        return []
+    wanted = _SAMPLED_PER_SLICE * slices
+    sample = places.sample(wanted / max(places.count(), wanted), seed=0)
+    drawn = sample.agg(F.sort_array(F.collect_list(F.struct("*")))).first()[0]
+    return [drawn[len(drawn) * number // slices] for number in range(1, slices)] if drawn else []
+
+
 def rank_rows(rows: DataFrame, keys: Sequence[str], value: str, tie_break: str, name: str) -> DataFrame:
     """Add `name`: 1 plus the number of rows in the group with a greater `value`.
 

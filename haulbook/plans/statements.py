@@ -33,6 +33,8 @@ LINE_COLUMNS = {
 }
 """A statement line as it is printed."""
 
+LINE_ORDER = ("delivery_date", "load_id", "fsc_fraction")
+
 Bound = date | str | None
 
 
@@ -56,18 +58,21 @@ def filter_statement(
 def statement_lines(
     lines: DataFrame, truck_prefix: str = TRUCK_PREFIX, by: Sequence[str] = ("statement_recipient",)
 ) -> DataFrame:
-    """Lay out and number each statement's lines, oldest delivery first.
+    """Lay out and number each statement's lines, oldest delivery first."""
+    return number_rows(lay_out_lines(lines, truck_prefix, by), by, LINE_ORDER, "line_no")
+
 
-    Besides the printed columns, the result keeps those that `statement_totals` needs.
-    """
+def lay_out_lines(
+    lines: DataFrame, truck_prefix: str = TRUCK_PREFIX, by: Sequence[str] = ("statement_recipient",)
+) -> DataFrame:
+    """The printed columns of each line but its number, and those that `statement_totals` needs."""
     printed = [name for name in LINE_COLUMNS if name != "line_no"]
-    laid_out = lines.withColumns(
+    return lines.withColumns(
         {
             "truck": F.concat(F.lit(truck_prefix), "truck_number"),
             "fsc_fraction": F.expr("CAST(active_fsc_rate * 0.01 AS decimal(7,4))"),
         }
     ).selectExpr(*by, *printed, "statement_date", "dispatch_fee_total", "final_total")
-    return number_rows(laid_out, by, ["delivery_date", "load_id", "fsc_fraction"], "line_no")
 
 
 def statement_totals(lines: DataFrame) -> DataFrame:

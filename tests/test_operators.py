@@ -9,12 +9,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from haulbook.operators import intervals
+from haulbook.operators import intervals, numbering
 from haulbook.operators.components import connected_components
 from haulbook.operators.containment import containment_join
 from haulbook.operators.edit_distance import candidate_pairs, near_texts
 from haulbook.operators.joins import lookup
-from haulbook.operators.numbering import assign_ids, number_rows, rank_rows, running_totals
+from haulbook.operators.numbering import assign_ids, number_rows, rank_rows, running_totals, sort_and_number
 from haulbook.operators.similarity import similar_names
 from haulbook.operators.sizing import fits_broadcast
 from haulbook.sources.scratch import materialize
@@ -91,6 +91,22 @@ def test_numbers_ranks_and_totals_carry_across_slices(spark, at_scale, draw):
     assert rows_of(assign_ids(table, "n", ["id"], after=-5), "id", "n") == [(n, n - 4) for n in range(400)]
 
 
+@pytest.mark.parametrize("count", [0, 3, 2000])
+def test_rows_are_put_in_order_and_numbered_by_one_shuffle_and_one_sort(spark, draw, count):
+    rows = [(skewed_key(draw), draw.choice([None, 5, draw.randrange(-(10**7), 10**7)])) for _ in range(count)]
+    table = frame(spark, "key string, days bigint", rows).selectExpr("key", "date_from_unix_date(int(days)) AS day")
+    with patch.object(numbering, "BYTES_WORTH_A_TASK", 1):
+        numbered = sort_and_number(materialize(table), "key", ["day"], "n")
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
+
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    expected = [(*row, n) for _, group in groupby(rows, lambda row: row[0]) for n, row in enumerate(group, 1)]
+    found = numbered.selectExpr("key", "unix_date(day)", "n", "spark_partition_id() AS task").collect()
+    assert [row[:3] for row in found] == expected
+    assert count < 100 or len({row.task for row in found if row.key == "hot"}) >= 3
+
+
 def test_interval_operators(spark, draw):
     def day(offset: int) -> str:
         return str(date(1969, 12, 1) + timedelta(offset))

@@ -12,6 +12,7 @@ from haulbook.jobs import statement_files
 from haulbook.jobs.dashboard import read_panel, refresh_dashboard
 from haulbook.jobs.statements_view import StatementsView
 from haulbook.jobs.table_files import dump_tables, load_tables, restore_tables
+from haulbook.operators import numbering
 from haulbook.plans.pricing import STATEMENT_COLUMNS, ledger_and_book, read_statements
 from haulbook.plans.reports import dashboard_filter
 from haulbook.plans.statements import filter_statement
@@ -76,12 +77,14 @@ def test_a_window_needs_both_bounds_on_screen_and_in_print(ledger, lines):
 
 
 def test_export_files_are_in_order_and_replace_the_earlier_export(spark, ledger, output, at_scale):
-    manifest = statement_files.export_statements(*ledger, output)["manifest"]
+    with patch.object(numbering, "BYTES_WORTH_A_TASK", 1):
+        manifest = statement_files.export_statements(*ledger, output)["manifest"]
     printed = []
     for path in sorted(local(output).glob("current/lines/*.csv")):
         with path.open(newline="") as file:
             printed += [(row["statement_recipient"], int(row["line_no"]), path.name) for row in csv.DictReader(file)]
     assert len(printed) == 9
+    assert len({name for *_, name in printed}) > 3
     assert printed == sorted(printed)
     listed = rows_of(manifest, "statement_recipient", "explode(split(files, ' '))")
     assert listed == sorted({(recipient, name) for recipient, _, name in printed})

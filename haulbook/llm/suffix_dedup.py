@@ -3,7 +3,8 @@
 1. Each task samples the suffixes of its texts (see `suffix_runs`), deals them to buckets by their first bytes,
    and sends every bucket a sorted, front-coded run. Equal records are settled at once and sent only once.
 2. A bucket's runs are merged with a loser tree. With more buckets than `fan_out`, runs would be too short to
-   code well, so they reach their bucket in several exchanges, being merged and split again in each.
+   code well, so they reach their bucket in several exchanges, being merged and split again in each. The buckets
+   are then sorted in as many waves, one after another, so that the disks never hold more than one copy of all runs.
 3. The merged run's common prefixes tell the repeated spans, which are joined to the texts and cut out.
 
 Where one passage continues in very many ways, its records all differ but share a bucket. A sample finds such
@@ -12,9 +13,9 @@ crowded prefixes, and their records are sent as single windows, each dealt by al
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-from math import ceil, log
+from functools import partial, reduce
+from itertools import count, groupby
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -56,7 +57,8 @@ def remove_repeats(
     character, so `kept` is binary. A task holds the suffixes of about `bucket_bytes` of text at a time.
 
     A null text is empty. A null id counts as the greatest. Different texts with one id are ordered by their
-    hash. Rows with the same id and text are one document, and each gets its result.
+    hash. Rows with the same id and text are one document, and each gets its result. Texts of any length count
+    whole, other columns pass through under any name, and an empty table gives no rows.
     """
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     total_bytes, ids_repeat = documents.agg(
@@ -66,9 +68,8 @@ def remove_repeats(
     texts = documents.select(doc_id.alias("doc_id"), variant.alias("variant"), "text")
 
     found = unused_name(documents, "found")
-    spans = _SuffixSort.plan(texts, Layout(min_bytes), total_bytes, bucket_bytes, fan_out).repeats(texts)
-    by_document = spans.repartition("doc_id", "variant").groupBy("doc_id", "variant")
-    by_document = materialize(by_document.agg(F.collect_list("span").alias("spans"))).select(F.struct("*").alias(found))
+    sort = _SuffixSort.plan(texts, Layout(min_bytes), total_bytes, bucket_bytes, fan_out)
+    by_document = sort.repeats(texts).select(F.struct("*").alias(found))
     own_spans = (doc_id == F.col(found)["doc_id"]) & (variant == F.col(found)["variant"])
     cut = F.arrow_udf(_cut, from_arrow_type(_CUT))(F.col("text").cast("binary"), F.col(found)["spans"])
     joined = documents.join(by_document.hint("merge"), own_spans, "left").withColumn(found, cut)
@@ -79,7 +80,8 @@ def remove_repeats(
 class _SuffixSort:
     """Records reach one of `fan ** exchanges` buckets by the digits of a hash, one digit per exchange.
 
-    Until the last exchange, a bucket is shared between as many lanes as it has final buckets.
+    Until the last exchange, a bucket is shared between as many lanes as it has final buckets. One more digit
+    picks the record's wave. There is a wave per exchange, and its shuffle files are released before the next starts.
     """
 
     layout: Layout
@@ -91,31 +93,44 @@ class _SuffixSort:
     @classmethod
     def plan(cls, texts: DataFrame, layout: Layout, total_bytes: int, bucket_bytes: int, fan_out: int) -> "_SuffixSort":
         buckets = max(ceil(total_bytes / bucket_bytes), min(_shuffle_partitions(texts), fan_out), 2)
-        exchanges = ceil(log(buckets) / log(fan_out) - 1e-9)
+        exchanges = next(levels for levels in count(1) if levels * fan_out**levels >= buckets)
+        fan = ceil((buckets / exchanges) ** (1 / exchanges))
         bytes_per_record = layout.offsets // 2
         crowd = max(total_bytes // bytes_per_record // buckets, _SMALLEST_CROWD)
         crowded = _crowded_cores(texts, layout, crowd)
-        return cls(layout, ceil(buckets ** (1 / exchanges)), exchanges, bucket_bytes // bytes_per_record, crowded)
+        return cls(layout, fan, exchanges, bucket_bytes // bytes_per_record, crowded)
 
     def repeats(self, texts: DataFrame) -> DataFrame:
-        """`doc_id`, `variant` and `span`, which holds a start in its high half and an end in its low half."""
+        """`doc_id`, `variant` and its `spans`, each with a start in its high half and an end in its low half."""
+        first, *others = (materialize(self._repeats_in(wave, texts)) for wave in range(self.exchanges))
+        if not others:
+            return first
+        by_document = reduce(DataFrame.union, others, first).groupBy("doc_id", "variant")
+        return by_document.agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+    def _repeats_in(self, wave: int, texts: DataFrame) -> DataFrame:
         tasks = min(self.fan**self.exchanges, _TASKS_PER_PARTITION * _shuffle_partitions(texts))
 
         def exchange(runs: DataFrame) -> DataFrame:
             return runs.repartition(tasks, "bucket", "lane").sortWithinPartitions("bucket", "lane")
 
-        runs = map_batches(texts, self._first_runs, _RUN_COLUMNS)
+        runs = map_batches(texts, partial(self._first_runs, wave=wave), _RUN_COLUMNS)
         for done in range(1, self.exchanges):
             runs = map_rows(exchange(runs), partial(self._next_runs, done=done), _RUN_COLUMNS)
-        return exchange(runs).mapInArrow(self._read_repeats, "doc_id bigint, variant bigint, span bigint")
+        spans = exchange(runs).mapInArrow(self._read_repeats, "doc_id bigint, variant bigint, span bigint")
+        by_document = spans.repartition("doc_id", "variant").groupBy("doc_id", "variant")
+        return by_document.agg(F.collect_list("span").alias("spans"))
 
-    def _first_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def _first_runs(self, batches: Iterable[pa.RecordBatch], wave: int) -> Iterator[tuple]:
         block, held = [], 0
         for records in _sampled(self.layout, batches):
             if len(self.crowded_cores):
                 cores = records.hashes(self.layout.core)
                 crowded = self.crowded_cores.take(np.searchsorted(self.crowded_cores, cores), mode="clip") == cores
                 records = Records.concatenate([records[~crowded], records[crowded].windows()])
+            if self.exchanges > 1:
+                waves = records.routes() // np.uint64(self.fan**self.exchanges) % np.uint64(self.exchanges)
+                records = records[waves == wave]
             block.append(records)
             held += len(records)
             if held >= self.block_records:

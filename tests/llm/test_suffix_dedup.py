@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from haulbook.llm import queries, suffix_dedup
 from haulbook.llm.loser_tree import merge_runs
 from haulbook.llm.suffix_dedup import remove_repeats
+from haulbook.llm.suffix_runs import Layout
 from tests.llm.corpus import assert_same_rows, documents, odd_rows, prose, sample_table, tuples
 
 
@@ -75,5 +76,15 @@ def test_a_passage_that_continues_in_many_ways_is_dealt_out_by_windows(spark):
     assert_same_rows(tuples(cut, "doc_id", "removed", "kept"), brute_force(rows))
 
 
+@pytest.mark.parametrize(("gigabytes", "waves"), [(1, 1), (30, 2), (3_000, 2), (100_000, 3)])
+def test_the_waves_together_have_a_bucket_for_every_share_of_the_text(spark, gigabytes, waves):
+    total, share = gigabytes * 10**9, suffix_dedup.BUCKET_BYTES
+    with patch.object(suffix_dedup, "_crowded_cores"):
+        sort = suffix_dedup._SuffixSort.plan(documents(spark, []), Layout(100), total, share, suffix_dedup.FAN_OUT)
+    assert sort.exchanges == waves
+    assert sort.fan <= suffix_dedup.FAN_OUT
+    assert total <= waves * sort.fan**waves * share < 1.1 * total
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.numbering import assign_ids, last_id
+from haulbook.operators.numbering import last_id, sort_and_number
 from haulbook.plans.checks import apply_defaults
 from haulbook.plans.edits import missing_unknown_driver
 from haulbook.plans.names import Registry
@@ -78,7 +78,8 @@ class Intake:
         if tally.accepted:
             after = last_load_id(self.ledger)
             accepted = outcomes.where("outcome = 'accepted'").withColumn("feed", F.lit(self.feed.name))
-            new_loads = assign_ids(apply_defaults(accepted, LEDGER).drop("load_id"), "load_id", ["ingest_seq"], after)
+            arrivals = sort_and_number(apply_defaults(accepted, LEDGER), "feed", ["ingest_seq"], "arrival")
+            new_loads = arrivals.withColumn("load_id", after + F.col("arrival"))
             marks = {_LAST_ID: after + tally.accepted, _LAST_ID_AS_OF: self.ledger.version.number + 1}
             self.ledger.append(new_loads, marks)
         log.info("Of %d tickets, %d were accepted and %d rejected.", tally.offered, tally.accepted, tally.rejected)

@@ -46,14 +46,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     This cuts the lineage, fixes the rows for every later reader, and gives them a measured size.
     Nothing can need the shuffle files behind them again, so Spark is told to release those at once.
+    An empty `folder`, taken before a `scratch_scope` began, lets the table outlast that scope.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
+    location = f"{folder or scratch_folder(spark)}/rows"
     setting = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:

@@ -21,7 +21,7 @@ from haulbook.llm.quality_classifier import keep_good_documents
 from haulbook.llm.queries import mix_plan, quality_model, read_documents, read_table
 from haulbook.llm.secret_scan import redact_secrets
 from haulbook.session import build_session
-from haulbook.sources.scratch import materialize
+from haulbook.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each one's result is written to the checkpoint folder and read by the next."""
+    """Apply the stages to `documents`. Each one's result is written to the checkpoint folder and read by the next.
+
+    A stage's own working tables are removed as soon as its result is written.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = scratch_folder(spark)
+        with scratch_scope():
+            docs = materialize(stage(spark, docs, sf_dir), result)
     return docs
 
 

@@ -1,11 +1,13 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from haulbook.llm import queries
-from haulbook.sources.scratch import materialize
-from tests.llm.corpus import documents, odd_rows, sample_table, tuples
+from haulbook.sources.scratch import materialize, scratch_folder
+from tests.llm.corpus import assert_same_rows, documents, odd_rows, sample_table, tuples
 
 
 def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(spark, data_dir):
@@ -34,12 +36,28 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(spark
 
 
 def test_the_mix_of_the_sample_corpus(spark, data_dir):
+    scratch = Path(urlsplit(scratch_folder(spark)).path).parent
+    earlier = set(scratch.iterdir())
     mixed = tuples(corpus_pipeline.run(spark, data_dir), "doc_id", "text")
+    assert len(set(scratch.iterdir()) - earlier) == len(corpus_pipeline.STAGES)
     copies = Counter(doc_id for doc_id, _ in mixed)
     assert set(copies.values()) == {1, 2} and len({text for _, text in mixed}) == len(copies)
     assert len(copies) > 0.6 * queries.read_documents(spark, data_dir).count()
 
 
+def test_every_stage_takes_odd_rows_that_no_earlier_stage_has_removed(spark, data_dir):
+    rows = odd_rows()
+    docs = materialize(documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long")))
+    results = {name: tuples(stage(spark, docs, data_dir), "doc_id", "text") for name, stage in corpus_pipeline.STAGES}
+
+    assert set(results["quality_classifier"]) <= set(rows)
+    assert set(results["near_duplicates"]) <= set(rows)
+    assert_same_rows([row[:1] for row in results["near_duplicates"]], {row[:1] for row in rows})
+    assert_same_rows(results["decontamination"], rows)
+    assert_same_rows(results["secret_scan"], rows)
+    assert set(results["source_mix"]) == {(doc_id, text) for doc_id, text in rows if (text or "").split()}
+
+
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), data_dir).collect() == []

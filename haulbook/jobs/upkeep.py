@@ -106,4 +106,5 @@ def _unless_merged(checked: DataFrame, record: DataFrame) -> DataFrame:
 
 
 def _update_ledger(ledger: StoredTable, changes: DataFrame) -> None:
-    ledger.rewrite(changes.select("load_id"), lambda loads: rules.update_loads(loads, changes))
+    ids = changes.select("load_id")
+    ledger.rewrite(ids, lambda loads: rules.update_loads(loads, changes), intact=["ticket_number"])

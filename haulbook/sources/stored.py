@@ -37,7 +37,8 @@ class ConcurrentWriteError(RuntimeError):
 class Version:
     """One state of a table. `progress` holds the marks by which jobs know what it already includes.
 
-    If this version only added rows, they are in its last `appended` paths.
+    If this version only added rows, they are in its last `appended` paths. If it only altered rows, the
+    columns that it names as `intact` are as before.
     """
 
     number: int = 0
@@ -45,6 +46,11 @@ class Version:
     schema: str | None = None
     progress: Progress = field(default_factory=dict)
     appended: int | None = None
+    intact: Sequence[str] = ()
+
+    @property
+    def appended_paths(self) -> Sequence[str]:
+        return self.paths[-self.appended :] if self.appended else ()
 
     def to_json(self, location: str) -> str:
         """The table's own paths are kept relative to its `location`, so that it can be moved or copied."""
@@ -111,12 +117,17 @@ class StoredTable:
 
     def read_appends(self, numbers: Collection[int]) -> DataFrame:
         """The rows that these versions appended. Those that changed or replaced rows give none."""
-        versions = [version for version in map(self._version, numbers) if version.appended]
-        return self._scan([path for version in versions for path in version.paths[-version.appended :]])
+        return self._scan([path for number in numbers for path in self._version(number).appended_paths])
+
+    def only_grew_since(self, number: int, column: str | None = None) -> bool:
+        """Whether every version after that one left `column` intact, or was an append whose files are still there."""
+
+        def grew(version: Version) -> bool:
+            if version.appended is None:
+                return column in version.intact
+            return all(SharedPath(self.spark, path).exists() for path in version.appended_paths)
 
-    def only_grew_since(self, number: int) -> bool:
-        """Whether every version after that one was an append."""
-        return all(self._version(later).appended is not None for later in range(self.version.number, number, -1))
+        return all(grew(self._version(later)) for later in range(self.version.number, number, -1))
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and failed writes, for a retention policy to clear away."""
@@ -150,11 +161,16 @@ class StoredTable:
         self._write(rows, [path for path in self.version.paths if path not in replaced], progress)
 
     def rewrite(
-        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], progress: Progress | None = None
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        progress: Progress | None = None,
+        intact: Sequence[str] = (),
     ) -> None:
         """Pass the rows of the files that hold any of `keys` through `change`; keep the other files.
 
         A small table is passed whole, and so is one with `keys` in more than `MAX_PATHS` files.
+        If `change` keeps every row, `intact` may name columns that it leaves alone, so that copies of them stay valid.
         """
         current = self.read()
         if self.version.paths and not fits_broadcast(current):
@@ -162,9 +178,9 @@ class StoredTable:
             hits = lookup(placed, keys, keys.columns, "left_semi", null_safe=True).select("file_path").distinct()
             touched = {_plain_uri(row.file_path) for row in hits.take(MAX_PATHS + 1)}
             if len(touched) <= MAX_PATHS:
-                self._write(change(self._scan(sorted(touched))), self._paths_without(touched), progress)
+                self._write(change(self._scan(sorted(touched))), self._paths_without(touched), progress, intact)
                 return
-        self.replace(change(spread(current, keys.columns[0])), progress)
+        self._write(change(spread(current, keys.columns[0])), (), progress, intact)
 
     def merge(self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all stored rows that have one of `keys` with `rows`."""
@@ -202,7 +218,14 @@ class StoredTable:
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/_versions/{number:010d}.json")
 
-    def _write(self, rows: DataFrame, kept: Sequence[str], progress: Progress | None, is_append: bool = False) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        kept: Sequence[str],
+        progress: Progress | None,
+        intact: Sequence[str] = (),
+        is_append: bool = False,
+    ) -> None:
         if len(kept) >= MAX_PATHS:
             by_size = sorted(kept, key=lambda path: SharedPath(self.spark, path).size(), reverse=True)
             kept = [*by_size[: MAX_PATHS // 2], *self._write_files(self._scan(by_size[MAX_PATHS // 2 :]))]
@@ -210,7 +233,7 @@ class StoredTable:
             rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.spec.columns.items()))
         added = self._write_files(rows)
         schema = ", ".join(map(" ".join, rows.dtypes))
-        self._commit([*kept, *added], schema, progress, len(added) if is_append else None)
+        self._commit([*kept, *added], schema, progress, len(added) if is_append else None, intact)
 
     def _write_files(self, rows: DataFrame) -> list[str]:
         """Write to a new folder, and return it, or the folders of its `partition_by` values."""
@@ -227,10 +250,16 @@ class StoredTable:
         return [f"{folder}/{child}" for child in sorted(children) if child.startswith(f"{name}=")]
 
     def _commit(
-        self, paths: Sequence[str], schema: str | None, progress: Progress | None, appended: int | None = None
+        self,
+        paths: Sequence[str],
+        schema: str | None,
+        progress: Progress | None,
+        appended: int | None = None,
+        intact: Sequence[str] = (),
     ) -> None:
         schema = self.spec.ddl if self.spec else schema
-        version = Version(self.version.number + 1, paths, schema, {**self.progress, **(progress or {})}, appended)
+        marks = {**self.progress, **(progress or {})}
+        version = Version(self.version.number + 1, paths, schema, marks, appended, intact)
         try:
             self._version_file(version.number).create_text(version.to_json(self.location))
         except FileExistsError as clash:

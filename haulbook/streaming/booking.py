@@ -21,7 +21,8 @@ class StreamIntake:
     """An `Intake` that indexes the registry once per version, and files the ledger's ticket numbers in buckets.
 
     The ledger stays the only record of what is billed. The buckets at `location` merely copy it as of a
-    version that they name, so a stop between any two writes loses nothing.
+    version that they name, so a stop between any two writes loses nothing. Corrections change no ticket number
+    and leave that copy valid; after a restore it is made anew.
     """
 
     def __init__(self, intake: Intake, location: str, buckets: int):
@@ -44,7 +45,7 @@ class StreamIntake:
         """Some of the ledger's ticket numbers, among them all that `tickets` carry."""
         ledger, numbers = self.intake.ledger, self._numbers
         filed, up_to_date = numbers.progress.get(_FILED_VERSION, 0), {_FILED_VERSION: ledger.version.number}
-        if not filed or not ledger.only_grew_since(filed):
+        if not filed or not ledger.only_grew_since(filed, "ticket_number"):
             numbers.replace(ledger.read(), up_to_date)
         elif len(self._unfiled()) > UNFILED_APPENDS:
             numbers.append(ledger.read_appends(self._unfiled()), up_to_date)

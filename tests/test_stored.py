@@ -82,6 +82,16 @@ def test_many_appends_are_merged_so_that_a_version_lists_few_paths(spark, locati
     assert values_of(table.read_appends([2, 7]), "id") == [1, 6] and table.only_grew_since(1)
 
 
+def test_appends_are_followed_past_a_rewrite_only_for_its_intact_columns_and_while_their_files_last(spark, location):
+    table = StoredTable(spark, location)
+    for number in range(2):
+        table.append(frame(spark, LAYOUT, [(number, "x")]))
+    table.rewrite(frame(spark, "id bigint", [(1,)]), lambda rows: rows.replace("x", "y"), intact=["id"])
+    assert [table.only_grew_since(1, column) for column in ("id", "note", None)] == [True, False, False]
+    with patch("haulbook.sources.paths.SharedPath.exists", return_value=False):
+        assert not table.only_grew_since(1, "id")
+
+
 def test_a_sandbox_leaves_its_source_alone(database, either_scale):
     ledger = database.sandbox().stored(LOADS)
     ledger.merge(ledger.read().select("load_id"), ledger.read().where("load_id = 1"))

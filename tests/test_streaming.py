@@ -9,6 +9,7 @@ from haulbook.jobs.upkeep import apply_load_corrections
 from haulbook.plans.pricing import PriceBook, read_statements
 from haulbook.plans.reports import panel_totals
 from haulbook.queries import streams
+from haulbook.sources.buckets import BucketedTable
 from haulbook.sources.schemas import DRIVERS, LOAD_CORRECTIONS, LOADS, PRICE_EDITS, RAW_TICKETS, TICKET_PAYLOADS
 from haulbook.sources.stored import StoredTable
 from haulbook.streaming import booking, intake, monitoring, price_edits, pricing
@@ -32,6 +33,23 @@ def test_ingest_remembers_numbers_across_batches(spark, database, tmp_path):
     assert values_of(database.quarantine(RAW_TICKETS).read(), "ingest_seq") == [2, 5]
 
 
+def test_ticket_numbers_are_filed_anew_after_a_restore_but_not_after_a_correction(spark, database, tmp_path):
+    inbox = Inbox(spark, tmp_path, RAW_TICKETS, intake.stream_ingest, database=database)
+    at_first = database.stored(LOADS).read()
+    inbox.deliver(ticket(1, "N1"))
+    with patch.object(BucketedTable, "replace", autospec=True, side_effect=BucketedTable.replace) as filed_anew:
+        apply_load_corrections(database, frame(spark, LOAD_CORRECTIONS, [correction(1, 11, tons=5)]))
+        inbox.deliver(ticket(2, "N1"), ticket(3, "N2", tons=7))
+        gained = database.read(LOADS).where("load_id > 10")
+        assert rows_of(gained, "ticket_number", "tons") == [("N1", "5.00"), ("N2", "7.00")]
+        assert filed_anew.call_count == 0
+
+        database.stored(LOADS).replace(at_first)
+        inbox.deliver(ticket(4, "N1"))
+        assert values_of(database.stored(LOADS).read().where("load_id > 10"), "ingest_seq") == [4]
+        assert filed_anew.call_count == 1
+
+
 def test_dedup_keeps_its_state_through_a_replay(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path, RAW_TICKETS, intake.stream_dedup, output=output)
     inbox.deliver(ticket(9, "A", submitted_at="2030-01-01"), ticket(8, ""), ticket(7, None))

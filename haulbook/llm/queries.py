@@ -7,7 +7,9 @@ from haulbook.llm import mixing, quality_rules
 from haulbook.llm.additive_model import AdditiveModel
 from haulbook.llm.columns import is_held_out
 from haulbook.llm.decontamination import find_contamination
+from haulbook.llm.importance_resampling import ImportanceResampler
 from haulbook.llm.jaccard_join import JaccardJoin
+from haulbook.llm.kneser_ney import score_texts, train_ngram_model
 from haulbook.llm.language_id import identify_languages, train_tagger
 from haulbook.llm.quality_classifier import PASS_MARK, quality_score, train_quality_model
 from haulbook.llm.secret_scan import SHAPES, scan_secrets
@@ -128,3 +130,25 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability and perplexity under a trigram model of the four fifths not held out."""
+    documents, held_out = read_documents(spark, data_dir), is_held_out(folds=5, fold=1)
+    model = train_ngram_model(documents.where(~held_out), scratch_folder(spark))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "likelihood.n_tokens",
+        "likelihood.n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "likelihood.base_score",
+        "likelihood.score",
+        "likelihood.perplexity",
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards the benchmark, and its rank in a draw of one in twenty."""
+    drawn = ImportanceResampler().draw(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -104,14 +104,16 @@ def flat_bytes(column: pa.Array) -> tuple[memoryview, np.ndarray]:
     return memoryview(data or b"")[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_function(kernel: Callable[[Texts], pa.Array], result: pa.DataType) -> Callable[[Column | str], Column]:
+def text_function(
+    kernel: Callable[[Texts], pa.Array], result: pa.DataType, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
     """Make a column function of a `kernel` that gives one value per text.
 
     It is declared nondeterministic only so that Spark does not evaluate it a second time for a filter.
     """
 
     def apply(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts).cast(result) for texts in Texts.slices(column)])
+        return pa.concat_arrays([kernel(texts).cast(result) for texts in Texts.slices(column, slice_bytes)])
 
     return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()
 
@@ -170,7 +172,7 @@ class SpanHasher:
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         lengths = ends - starts
-        hashes = mix(self.leading(starts, lengths) + lengths.astype(np.uint64) * GOLDEN_RATIO)
+        hashes = mix(mix(self.leading(starts, lengths)) + lengths.astype(np.uint64) * GOLDEN_RATIO)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONGEST_VECTOR_SPAN, 8):
             if not len(longer):

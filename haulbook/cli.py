@@ -9,27 +9,31 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from haulbook.jobs import statement_files, table_files, upkeep
+from haulbook.jobs import closing, clustering, delivery, restatements, statement_files, table_files, upkeep
 from haulbook.jobs.billing_cycle import run_billing_cycle
-from haulbook.jobs.dashboard import refresh_dashboard
-from haulbook.jobs.intake import ingest_feed
+from haulbook.jobs.dashboard import answer_windows, refresh_dashboard, request_for
+from haulbook.jobs.intake import ingest_feed, replay_booking_history
 from haulbook.jobs.priced_table import PricedTable
+from haulbook.jobs.repair import repair_double_billing
 from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, read_statements, statements
 from haulbook.plans.reports import DATE_COLUMNS, dashboard_filter
+from haulbook.plans.restatements import OfficeWork
 from haulbook.plans.statements import TRUCK_PREFIX
 from haulbook.queries.catalog import QUERIES
 from haulbook.session import build_session
 from haulbook.sources import schemas
 from haulbook.sources.buckets import BUCKETS
-from haulbook.sources.database import Database, scan_table
+from haulbook.sources.database import Database, read_tables, scan_table
 from haulbook.sources.editions import current_edition
 from haulbook.sources.stored import StoredTable
 from haulbook.sources.text_files import FORMATS
 from haulbook.streaming import intake, monitoring, price_edits, pricing
 from haulbook.streaming.batches import read_inbox
+from haulbook.streaming.priced_table import stream_ledger_changes, stream_repricing
 
 STREAMS = {
     "tickets": (schemas.RAW_TICKETS, intake.stream_ingest),
@@ -106,6 +110,40 @@ def billing_cycle(run: Run, feed: str, output: str) -> None:
     run_billing_cycle(run.database, feed, output, run.exempt_companies)
 
 
+@command
+def replay_history(run: Run, opening_drivers: str, driver_edits: str, payloads: str) -> None:
+    """Book past form submissions against the registry as it stood when each arrived."""
+    specs = schemas.DRIVERS, schemas.DRIVER_EDITS, schemas.TICKET_PAYLOADS
+    replay_booking_history(run.database, *map(run.feed, specs, (opening_drivers, driver_edits, payloads)))
+
+
+@command
+def close(run: Run, feeds: str, output: str) -> None:
+    """Apply the edits, corrections and tickets in a folder of feeds, and explain each recipient's change in pay."""
+    pending = dict(zip(closing.FEEDS, read_tables(run.database.spark, feeds, *closing.FEEDS), strict=True))
+    closing.close_books(run.database, pending, output, run.exempt_companies)
+
+
+@command
+def repair(run: Run, output: str) -> None:
+    """Merge twin drivers and cut overlapping surcharges and fees, so that no load is paid twice."""
+    repair_double_billing(run.database, output, run.exempt_companies)
+
+
+@command
+def restate(run: Run, feeds: str, output: str) -> None:
+    """Journal, month by month, how late loads and the corrections and edits in a folder restate the payouts."""
+    specs = schemas.LOAD_CORRECTIONS, schemas.DRIVER_EDITS, schemas.PRICE_EDITS
+    work = OfficeWork(*read_tables(run.database.spark, feeds, *specs))
+    restatements.publish_restatements(run.database, work, output, run.exempt_companies)
+
+
+@command
+def balances(run: Run, journal: str, month_end: str, output: str | None = None) -> None:
+    """Show or store all balances as they stood at a month end, from a journal of restatements."""
+    run.deliver(restatements.balances_as_of(run.database.spark, journal, date.fromisoformat(month_end)), output)
+
+
 @command
 def merge_drivers(run: Run, feed: str) -> None:
     """Merge edits into the registry."""
@@ -149,7 +187,7 @@ def statement(
 ) -> None:
     """Write one recipient's statement as CSV, and print its folder."""
     statement_files.generate_statement(run.loads(), run.book(), output, recipient, start, end, truck_prefix)
-    print(current_edition(output))
+    print(current_edition(run.database.spark, output))
 
 
 @command
@@ -158,7 +196,22 @@ def export(
 ) -> None:
     """Write all recipients' statements as CSV, and print their folder."""
     statement_files.export_statements(run.loads(), run.book(), output, start, end, truck_prefix)
-    print(current_edition(output))
+    print(current_edition(run.database.spark, output))
+
+
+@command
+def deliver(
+    run: Run, output: str, start: str | None = None, end: str | None = None, truck_prefix: str = TRUCK_PREFIX
+) -> None:
+    """Write a statement document for each recipient, and a manifest of them."""
+    delivery.deliver_statements(run.loads(), run.book(), output, start, end, truck_prefix)
+
+
+@command
+def fetch(run: Run, delivered: str, recipient: str) -> None:
+    """Show the beginning of one recipient's delivered statement, and its totals."""
+    for part in delivery.fetch_statement(run.database.spark, delivered, recipient).values():
+        run.deliver(part, None)
 
 
 @command
@@ -177,6 +230,20 @@ def dashboard(
     refresh_dashboard(statements(loads, run.book()), output)
 
 
+@command
+def windows(
+    run: Run,
+    output: str,
+    requests: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    companies: Sequence[str] = (),
+) -> None:
+    """Write the dashboard's panels for every window in a feed of requests, or else for the one given."""
+    asked = run.feed(schemas.STATEMENT_REQUESTS, requests) if requests else request_for(run.database.spark, start, end)
+    answer_windows(asked, run.loads(), run.book(), output, companies or None)
+
+
 @command
 def dump(run: Run, output: str, file_format: str = "csv") -> None:
     """Write the billing tables as text files, and print their folder."""
@@ -241,6 +308,41 @@ def follow(run: Run, live_name: str, checkpoint: str, output: str, every: str |
     job(run.database.stored(schemas.LOADS), checkpoint, run.book(), output, every).awaitTermination()
 
 
+@command
+def follow_ledger(run: Run, checkpoint: str, output: str, every: str | None = None) -> None:
+    """Keep a priced table up to date with the ledger, its corrections included."""
+    stream_ledger_changes(run.database, checkpoint, output, run.exempt_companies, every).awaitTermination()
+
+
+@command
+def follow_edits(
+    run: Run, price_inbox: str, driver_inbox: str, checkpoint: str, output: str, every: str | None = None
+) -> None:
+    """Merge the price and registry edits that arrive in two folders, and keep a priced table up to date with them."""
+    inboxes = (schemas.PRICE_EDITS, price_inbox), (schemas.DRIVER_EDITS, driver_inbox)
+    edits = (read_inbox(run.database.spark, *inbox) for inbox in inboxes)
+    stream_repricing(*edits, checkpoint, run.database, output, run.exempt_companies, every).awaitTermination()
+
+
+@command
+def cluster(run: Run, rows_per_file: str = str(clustering.ROWS_PER_FILE)) -> None:
+    """Sort the ledger's files by month and company, and print its layout before and after."""
+    print(*clustering.cluster_ledger(run.database.stored(schemas.LOADS), int(rows_per_file)), sep="\n")
+
+
+@command
+def company_month(run: Run, company: str, day: str, output: str | None = None) -> None:
+    """Show or store one company's loads in the statement month of a day, reading only the files that may hold them."""
+    run.deliver(clustering.read_company_month(run.database.stored(schemas.LOADS), company, day), output)
+
+
+@command
+def compact(run: Run) -> None:
+    """Merge the small files that streams and small batches have left in the billing tables."""
+    for spec in schemas.BILLING_TABLES:
+        clustering.merge_small_files(run.database.stored(schemas.AS_STORED[spec]))
+
+
 @command
 def unused(run: Run) -> None:
     """List the data folders that the billing tables no longer use. Nothing is deleted."""

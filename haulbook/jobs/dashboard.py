@@ -1,13 +1,18 @@
 """Refreshing the tables behind the dashboard."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.plans.reports import PANEL_KEYS, PANELS, dashboard_panels
+from haulbook.plans.pricing import PriceBook, statements
+from haulbook.plans.reports import PANEL_KEYS, PANELS, dashboard_filter, dashboard_panels
+from haulbook.plans.requests import check_requests
+from haulbook.plans.statements import Bound
+from haulbook.plans.windows import chosen_windows, in_any_window, window_panels
 from haulbook.session import side_by_side
-from haulbook.sources.editions import current_edition, new_edition
+from haulbook.sources.editions import current_edition, new_edition, write_parts
 from haulbook.sources.scratch import materialize, scratch_scope
 
 
@@ -26,11 +31,35 @@ def refresh_dashboard(lines: DataFrame, output: str) -> DataFrame:
             panels.where(f"panel = '{panel}'").drop(*unused).write.parquet(f"{folder}/{panel}")
 
         side_by_side(spark, write, PANELS)
-    read = spark.read.schema(panels.schema).parquet
-    written = (read(f"{current_edition(output)}/{panel}").withColumn("panel", F.lit(panel)) for panel in PANELS)
+    read, current = spark.read.schema(panels.schema).parquet, current_edition(spark, output)
+    written = (read(f"{current}/{panel}").withColumn("panel", F.lit(panel)) for panel in PANELS)
     return reduce(DataFrame.union, written)
 
 
 def read_panel(spark: SparkSession, output: str, panel: str) -> DataFrame:
     """The current table of one panel."""
-    return spark.read.parquet(f"{current_edition(output)}/{panel}")
+    return spark.read.parquet(f"{current_edition(spark, output)}/{panel}")
+
+
+@scratch_scope()
+def answer_windows(
+    requests: DataFrame, loads: DataFrame, book: PriceBook, output: str, companies: Sequence[str] | None = None
+) -> DataFrame:
+    """Publish the `panels` of every window that the requests chose, for all or some companies, and return them.
+
+    The loads are priced once, so all windows show the same state of the ledger. Requests whose dates are not real
+    give no window, and are listed in `refused`.
+    """
+    spark, windows = loads.sparkSession, materialize(chosen_windows(requests))
+    lines = statements(in_any_window(dashboard_filter(loads, companies), windows), book)
+    refused = check_requests(requests).where("bad_dates").selectExpr("request_id", "'bad_dates' AS reason")
+    with new_edition(spark, output) as folder:
+        write_parts(folder, panels=window_panels(lines, windows), refused=refused)
+    return read_panel(spark, output, "panels")
+
+
+def request_for(spark: SparkSession, start: Bound, end: Bound) -> DataFrame:
+    """A request for one window, as `answer_windows` takes them."""
+    bounds = {name: F.lit(bound).cast("string") for name, bound in (("start_date", start), ("end_date", end))}
+    asked = "id AS request_id", "current_timestamp() AS requested_at", "string(NULL) AS statement_recipient"
+    return spark.range(1).selectExpr(*asked).withColumns(bounds)

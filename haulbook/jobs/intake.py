@@ -10,10 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.jobs.upkeep import merge_driver_edits
 from haulbook.operators.numbering import last_id, sort_and_number
 from haulbook.plans.checks import apply_defaults
-from haulbook.plans.edits import missing_unknown_driver
+from haulbook.plans.edits import check_driver_edits, missing_unknown_driver
 from haulbook.plans.names import Registry
+from haulbook.plans.registry_history import RegistryHistory
 from haulbook.plans.tickets import clean_loads, submitted_tickets
 from haulbook.sources.database import Database, scan_table
 from haulbook.sources.schemas import DRIVERS, LEDGER, LOADS, RAW_TICKETS, TICKET_PAYLOADS, TableSpec
@@ -58,7 +60,7 @@ class Intake:
         self.refresh()
         return self.book(tickets, Registry.of(self.matchable_drivers()), self.ledger.read())
 
-    def book(self, tickets: DataFrame, drivers: Registry, booked: DataFrame) -> DataFrame:
+    def book(self, tickets: DataFrame, drivers: Registry | RegistryHistory, booked: DataFrame) -> DataFrame:
         """Like `admit`, for a caller that knows the `drivers` and the `booked` ticket numbers as last refreshed.
 
         New loads get the consecutive ids after the ledger's last, in order of arrival.
@@ -119,3 +121,17 @@ def ingest_feed(database: Database, spec: TableSpec, feed: str) -> DataFrame:
     ingest = {RAW_TICKETS: ingest_tickets, TICKET_PAYLOADS: ingest_payloads}[spec]
     quarantine = database.quarantine(spec).location
     return ingest(database.spark, feed, database.location(DRIVERS), database.location(LOADS), quarantine)
+
+
+def replay_booking_history(
+    database: Database, opening_drivers: DataFrame, driver_edits: DataFrame, payloads: DataFrame
+) -> DataFrame:
+    """Book past submissions under the names that live intake would have found, and return every outcome.
+
+    Each meets `opening_drivers` with the `driver_edits` made by its time. The stored registry gets all the edits
+    first, so that every booked driver exists. A second replay finds the tickets booked, and changes nothing.
+    """
+    history = RegistryHistory.of(opening_drivers, materialize(check_driver_edits(driver_edits)))
+    merge_driver_edits(database, driver_edits)
+    intake = Intake.of(database, TICKET_PAYLOADS)
+    return intake.book(submitted_tickets(payloads, "received_at"), history, intake.ledger.read())

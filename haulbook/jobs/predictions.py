@@ -20,9 +20,9 @@ def publish_predictions(predictions: DataFrame, evaluate: Callable[[DataFrame],
     if log.isEnabledFor(logging.INFO):
         for row in read_report(spark, output).collect():
             log.info("Model report: %s", row.asDict())
-    return read(f"{current_edition(output)}/predictions")
+    return read(f"{current_edition(spark, output)}/predictions")
 
 
 def read_report(spark: SparkSession, output: str) -> DataFrame:
     """The report of the current predictions at `output`."""
-    return spark.read.parquet(f"{current_edition(output)}/report")
+    return spark.read.parquet(f"{current_edition(spark, output)}/report")

@@ -1,31 +1,68 @@
 """A stored table of statement lines, filed by delivery month, for readers that cannot wait for pricing."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators.joins import lookup
-from haulbook.plans.pricing import PriceBook, statements
-from haulbook.sources.scratch import scratch_scope
+from haulbook.plans.edits import ensure_unknown_driver
+from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, statements
+from haulbook.plans.repricing import BOOK_TABLES, changed_loads
+from haulbook.sources.changes import is_recorded
+from haulbook.sources.database import Database, Snapshot
+from haulbook.sources.schemas import BILLING_TABLES, DRIVERS, LOADS, PRICE_TABLES
+from haulbook.sources.scratch import KeptResult, materialize, scratch_scope
 from haulbook.sources.stored import StoredTable
 
+_MONTH = "trunc(delivery_date, 'month')"
+_NO_STATE = {spec.name: 0 for spec in BILLING_TABLES}
+
 
 class PricedTable:
     """The priced ledger at `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, partition_by=("delivery_month", "trunc(delivery_date, 'month')"))
+        self.table = StoredTable(spark, location, partition_by=("delivery_month", _MONTH))
+        self._book: KeptResult[PriceBook] = KeptResult()
 
     @scratch_scope()
     def rebuild(self, loads: DataFrame, book: PriceBook) -> None:
-        """Price the whole ledger. Needed at first, and after prices or the registry change."""
-        self.table.replace(statements(loads, book))
+        """Price the whole ledger."""
+        self.table.replace(statements(loads, book), _NO_STATE)
 
     @scratch_scope()
     def refresh(self, loads: DataFrame, book: PriceBook, changed: DataFrame) -> None:
         """Price only the loads whose `load_id` is in `changed`, and swap all their lines in one commit."""
         ids = changed.select("load_id")
-        self.table.existing().merge(ids, statements(lookup(loads, ids, ["load_id"], "left_semi"), book))
+        self.table.existing().merge(ids, statements(lookup(loads, ids, ["load_id"], "left_semi"), book), _NO_STATE)
+
+    @scratch_scope()
+    def catch_up(self, database: Database, exempt_companies: Sequence[str] = HOUSE_COMPANIES) -> None:
+        """Bring the table to the database's present state, pricing only the loads that a change alters or reaches.
+
+        The lines are committed together with the versions of the five tables that they reflect. So a stop at any
+        point is made good by the next call, and a call with nothing new does nothing. The whole ledger is priced at
+        first, and when the way from the last state is lost, as after a restore. Unmatched loads are priced even
+        if the registry lacks the driver `Unknown`.
+        """
+        self.table.refresh()
+        now = database.snapshot()
+        then = Snapshot(database.spark, database.folder, {name: self.table.progress.get(name, 0) for name in _NO_STATE})
+        if then.versions == now.versions:
+            return
+        prices = now.folder, *map(now.version_of, BOOK_TABLES), *exempt_companies
+        book = self._book.get(prices, lambda: _book_with_fallback(now, exempt_companies))
+        if not _can_be_followed(then, now):
+            self.table.replace(statements(now.read(LOADS), book), now.versions)
+            return
+
+        changed = materialize(changed_loads(then, now, with_fallback=True))
+        retracted, lines = changed.where("sign < 0"), statements(changed.where("sign > 0"), book)
+        if months := [month for (month,) in retracted.selectExpr(f"string({_MONTH})").distinct().collect()]:
+            self.table.merge(retracted.select("load_id"), lines, now.versions, within=months)
+        else:
+            self.table.append(lines, now.versions)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -33,3 +70,16 @@ class PricedTable:
     def read_month(self, day: date) -> DataFrame:
         """The lines delivered in the month of `day`. No other month's files are opened."""
         return self.table.read_partitions([day.replace(day=1)])
+
+
+def _book_with_fallback(state: Snapshot, exempt_companies: Sequence[str]) -> PriceBook:
+    drivers = ensure_unknown_driver(state.read(DRIVERS))
+    return PriceBook.of(drivers, *map(state.read, PRICE_TABLES), exempt_companies).materialized()
+
+
+def _can_be_followed(then: Snapshot, now: Snapshot) -> bool:
+    if not 0 < then.version_of(LOADS) <= now.version_of(LOADS):
+        return False
+    edited = (spec for spec in BOOK_TABLES if then.version_of(spec) != now.version_of(spec))
+    has_feed = is_recorded(now.stored(LOADS), then.version_of(LOADS), now.version_of(LOADS))
+    return has_feed and all(map(then.is_readable, edited))

@@ -105,13 +105,13 @@ def answer_statement_requests(
 
 def read_answers(spark: SparkSession, output: str) -> Answers:
     """The current result of `answer_statement_requests`."""
-    folder = current_edition(output)
+    folder = current_edition(spark, output)
     return Answers(spark.read.parquet(f"{folder}/statuses"), spark.read.parquet(f"{folder}/lines"))
 
 
 def read_parts(spark: SparkSession, layout: Layout, output: str) -> dict[str, DataFrame]:
     """The current edition of a statement or an export, with the types of its layout."""
-    return {name: _read_part(spark, layout, name, current_edition(output)) for name in layout}
+    return {name: _read_part(spark, layout, name, current_edition(spark, output)) for name in layout}
 
 
 def _in_print_order(lines: DataFrame) -> DataFrame:

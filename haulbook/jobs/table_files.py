@@ -7,7 +7,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.jobs.upkeep import MERGES
+from haulbook.jobs.upkeep import LAST_NAMED_ID, MERGES
 from haulbook.operators.sizing import spread
 from haulbook.plans.checks import apply_defaults, check_table
 from haulbook.session import side_by_side
@@ -43,7 +43,7 @@ def dump_tables(database: Database, output: str, formats: Sequence[str] = FORMAT
             write_text(rows, f"{folder}/{file_format}/{spec.name}", file_format)
 
         side_by_side(database.spark, dump, product(formats, BILLING_TABLES))
-    return current_edition(output)
+    return current_edition(database.spark, output)
 
 
 def load_tables(spark: SparkSession, folder: str, file_format: str, report: str) -> LoadedTables:
@@ -63,7 +63,7 @@ def load_tables(spark: SparkSession, folder: str, file_format: str, report: str)
     for spec, parsed in zip(BILLING_TABLES, side_by_side(spark, parse, BILLING_TABLES), strict=True):
         tables[spec] = parsed.where(f"{MISFIT} IS NULL").drop(MISFIT)
         misfits = parsed.where(f"{MISFIT} IS NOT NULL")
-        findings.append(check_table(_less_streamed_additions(tables[spec]), spec))
+        findings.append(check_table(tables[spec], spec))
         findings.append(misfits.selectExpr(f"'{spec.name}'", spec.id_column, "string(NULL)", MISFIT, "'misfit'"))
 
     problems = StoredTable(spark, report)
@@ -76,17 +76,11 @@ def restore_tables(database: Database, folder: str, file_format: str, report: st
     """Replace the database's tables with a dump's, unless loading it finds any problem.
 
     The records of price edits start afresh, so that those made since the dump can be merged again.
+    To stream them again, give the stream a new checkpoint.
     """
     loaded = load_tables(database.spark, folder, file_format, report)
     if not loaded.problems.isEmpty():
         raise ValueError(f"The files at {folder} were not restored. Their problems are listed at {report}.")
     for spec, rows in loaded.as_stored.items():
         stored = AS_STORED[spec]
-        database.open(stored).replace(apply_defaults(rows, stored), {MERGES: 0})
-    streamed = database.streamed_edits()
-    streamed.replace(streamed.read().limit(0))
-
-
-def _less_streamed_additions(rows: DataFrame) -> DataFrame:
-    """Price rows that a stream added have no id yet, and were checked as edits."""
-    return rows.where("new_edit_id IS NULL") if "new_edit_id" in rows.columns else rows
+        database.open(stored).replace(apply_defaults(rows, stored), {MERGES: 0, LAST_NAMED_ID: None})

@@ -1,5 +1,6 @@
 """Merging the office's edits into the stored registry, price tables and ledger."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,10 @@ from haulbook.operators.sizing import reusable
 from haulbook.plans import edits as rules
 from haulbook.plans.review import rematch_queue
 from haulbook.session import side_by_side
+from haulbook.sources.changes import net, signed
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import (
+    AS_STORED,
     DRIVER_EDITS,
     DRIVERS,
     LOAD_CORRECTIONS,
@@ -27,6 +30,9 @@ from haulbook.sources.stored import StoredTable
 MERGES = "merges"
 """The mark of a price table, and of its record of edits, that counts the merges it includes."""
 
+LAST_NAMED_ID = "last_named_id"
+"""The mark of a price table with the greatest id that it was given or that a streamed edit named."""
+
 
 def quarantine_edits(database: Database, feed: TableSpec, checked: DataFrame, verdict: str = "problem") -> None:
     """Keep the refused rows of a feed as they came, with the `verdict` column that says why. Each is kept once."""
@@ -34,10 +40,21 @@ def quarantine_edits(database: Database, feed: TableSpec, checked: DataFrame, ve
     database.quarantine(feed).append_new(refused, feed.id_column)
 
 
+def refusals(database: Database, feeds: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The rows of these feeds that are in quarantine, as their `source`, `row_id` and `reason`."""
+    found = database.spark.range(0).selectExpr("'' AS source", "id AS row_id", "'' AS reason")
+    for feed, rows in feeds.items():
+        if (quarantine := database.quarantine(feed)).version.number:
+            kept = quarantine.read().withColumnsRenamed({"ingest_seq": feed.id_column, "problem": "reason"})
+            refused = lookup(kept, rows.select(feed.id_column), [feed.id_column], "left_semi")
+            found = found.union(refused.selectExpr(f"'{feed.name}'", feed.id_column, "reason"))
+    return found
+
+
 @scratch_scope()
 def merge_driver_edits(database: Database, edits: DataFrame) -> None:
-    """Upsert registry edits by name. Running the same edits again changes nothing."""
-    registry = database.stored(DRIVERS)
+    """Upsert registry edits by name. An edit that comes again, or after a later one, changes nothing."""
+    registry = database.stored(AS_STORED[DRIVERS])
     checked = materialize(rules.check_driver_edits(edits))
     quarantine_edits(database, DRIVER_EDITS, checked)
     registry.replace(rules.apply_driver_edits(registry.read(), checked))
@@ -76,7 +93,7 @@ def apply_load_corrections(database: Database, corrections: DataFrame) -> DataFr
     checked = materialize(rules.check_load_corrections(corrections, ledger.read(), database.read(DRIVERS)))
     quarantine_edits(database, LOAD_CORRECTIONS, checked, verdict="reason")
     changes = reusable(rules.net_corrections(checked))
-    _update_ledger(ledger, changes)
+    update_ledger(ledger, changes)
     return changes.select("load_id", "corrections")
 
 
@@ -85,10 +102,21 @@ def release_unknown_loads(database: Database) -> DataFrame:
     ledger = database.stored(LOADS)
     answers = materialize(rematch_queue(ledger.read(), database.read(DRIVERS)))
     names = "driver_name AS new_driver_name", "company_name AS new_company_name"
-    _update_ledger(ledger, answers.where("released").selectExpr("load_id", *names))
+    update_ledger(ledger, answers.where("released").selectExpr("load_id", *names))
     return answers
 
 
+def update_ledger(ledger: StoredTable, changes: DataFrame) -> None:
+    """Set the `new_` fields given per `load_id`. The loads that this really alters go into the ledger's change feed."""
+    ids = changes.select("load_id")
+
+    def record(loads: DataFrame) -> DataFrame:
+        named = materialize(lookup(loads, ids, ["load_id"], "left_semi"))
+        return net(signed(named, rules.update_loads(named, changes)))
+
+    ledger.rewrite(ids, lambda loads: rules.update_loads(loads, changes), intact=["ticket_number"], record=record)
+
+
 def _record_as_of(table: StoredTable, record: StoredTable) -> StoredTable:
     """Strike from a record the merges that its table lacks, as one that failed or was undone by a restore."""
     merges = table.progress.get(MERGES, 0)
@@ -103,8 +131,3 @@ def _unless_merged(checked: DataFrame, record: DataFrame) -> DataFrame:
     problem = F.expr("coalesce(problem, if(decided_by > edit_id, 'superseded', NULL))")
     judged = lookup(fresh, decided, rules.PRICE_KEY, spread_by="edit_id")
     return judged.withColumn("problem", problem).drop("decided_by")
-
-
-def _update_ledger(ledger: StoredTable, changes: DataFrame) -> None:
-    ids = changes.select("load_id")
-    ledger.rewrite(ids, lambda loads: rules.update_loads(loads, changes), intact=["ticket_number"])

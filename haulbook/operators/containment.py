@@ -1,16 +1,21 @@
 """An exact join on "this text contains that one", without comparing all pairs."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import lookup
 from haulbook.operators.sizing import reusable, spread
+from haulbook.sources.scratch import materialize
 
 ANCHOR_WIDTHS = (0, 1, 2, 4, 8, 12, 16)
 """Texts are indexed by their pieces of these widths. The empty piece serves the empty fragment."""
 
+PROBE_DEPTHS = (16, 1000)
+"""Up to 1,000, Spark cuts each group down in every task before it shuffles it."""
+
 PIECES_PER_ROW = 100
 """Roughly, for names. It decides only how far a small input is spread."""
 
@@ -25,21 +30,49 @@ def containment_join(
     its columns is rarest in `texts`, so a value that a third of them share is only searched when the
     row offers nothing better. To join the same texts repeatedly, pass their stored `piece_index`.
     """
-    offers = _anchors(reusable(fragments), inside)
-    # The index is many times larger than the texts, so it holds only ids until it is cut down to the anchors in use.
     index = piece_index(texts, inside.values(), text_id) if index is None else index
-    in_use = offers.select("anchor").distinct()
-    postings = reusable(lookup(index, in_use, ["anchor"], "left_semi", spread_by=text_id, growth=len(inside)))
+    probes, anchored = _rarest_anchors(_anchors(reusable(fragments), inside), texts, index, text_id, len(inside))
+    contained = " AND ".join(_containments(inside))
+    paired = lookup(anchored, probes.drop("texts"), ["anchor"], "inner", spread_by=text_id, where=contained)
+    return paired.drop("anchor")
 
-    counts = postings.groupBy("anchor").agg(F.expr("count(*) AS texts_with_anchor"))
-    probes = (
-        lookup(offers, counts, ["anchor"], spread_by=", ".join(fragments.columns), growth=len(inside))
-        .groupBy(*fragments.columns)
-        .agg(F.expr("min_by(anchor, coalesce(texts_with_anchor, 0)) AS anchor"))
-    )
-    anchored = lookup(postings, texts, [text_id], "inner")
-    contained = " AND ".join(f"contains({text}, {fragment})" for fragment, text in inside.items())
-    return lookup(anchored, probes, ["anchor"], "inner", spread_by=text_id, where=contained).drop("anchor")
+
+def first_containing(
+    fragments: DataFrame,
+    texts: DataFrame,
+    inside: Mapping[str, str],
+    equal: tuple[str, str],
+    text_id: str,
+    preference: str,
+    index: DataFrame | None = None,
+) -> DataFrame:
+    """Like `containment_join`, but each row of `fragments` gets only the least `preference` among its texts.
+
+    `equal` is a further pair of a fragment and a text column, which must be equal unless the former is null.
+    An anchor's texts are tried in order of preference, a few at first and more in each round. A row leaves as soon
+    as one fits. So a fragment that is inside nearly every text meets only the first few.
+    """
+    wanted, fragments = f"xxhash64(-1, {equal[0]}) AS anchor", materialize(fragments)
+    offers = _anchors(fragments, inside).union(fragments.where(f"{equal[0]} IS NOT NULL").selectExpr("*", wanted))
+    pieces = piece_index(texts, inside.values(), text_id) if index is None else index
+    index = pieces.union(texts.selectExpr(text_id, f"xxhash64(-1, {equal[1]})"))
+    probes, anchored = _rarest_anchors(offers, texts, index, text_id, len(inside) + 1)
+    probes, anchored = materialize(probes), materialize(anchored)
+
+    fits = " AND ".join([*_containments(inside), f"({equal[0]} IS NULL OR {equal[0]} = {equal[1]})"])
+    place = f"row_number() OVER (PARTITION BY anchor ORDER BY {preference}) AS place"
+    found = []
+    for depth in (*PROBE_DEPTHS, None):
+        tried = anchored.selectExpr("*", place).where(f"place <= {depth}") if depth else anchored
+        paired = lookup(probes, tried, ["anchor"], "inner", spread_by=", ".join(fragments.columns), where=fits)
+        found.append(materialize(paired.groupBy(*fragments.columns).agg(F.min(preference).alias(preference))))
+        if not depth:
+            break
+        probes = lookup(probes.where(f"texts > {depth}"), found[-1], fragments.columns, "left_anti", null_safe=True)
+        if (probes := materialize(probes)).isEmpty():
+            break
+        anchored = lookup(anchored, probes.select("anchor").distinct(), ["anchor"], "left_semi", spread_by=text_id)
+    return reduce(DataFrame.union, found)
 
 
 def piece_index(texts: DataFrame, columns: Iterable[str], text_id: str) -> DataFrame:
@@ -55,6 +88,25 @@ def piece_index(texts: DataFrame, columns: Iterable[str], text_id: str) -> DataF
     )
 
 
+def _containments(inside: Mapping[str, str]) -> list[str]:
+    return [f"contains({text}, {fragment})" for fragment, text in inside.items()]
+
+
+def _rarest_anchors(
+    offers: DataFrame, texts: DataFrame, index: DataFrame, text_id: str, offers_per_row: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row with the `anchor` on offer that the fewest `texts` have, and each text under every offered anchor."""
+    own = [name for name in offers.columns if name != "anchor"]
+    # The index is many times larger than the texts, so it holds only ids until it is cut down to the anchors in use.
+    in_use = offers.select("anchor").distinct()
+    postings = reusable(lookup(index, in_use, ["anchor"], "left_semi", spread_by=text_id, growth=offers_per_row))
+
+    counts = postings.groupBy("anchor").agg(F.expr("count(*) AS texts"))
+    counted = lookup(offers, counts, ["anchor"], spread_by=", ".join(own), growth=offers_per_row).fillna({"texts": 0})
+    probes = counted.groupBy(*own).agg(F.expr("min_by(anchor, texts) AS anchor"), F.expr("min(texts) AS texts"))
+    return probes, lookup(postings, texts, [text_id], "inner")
+
+
 def _anchors(fragments: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Each row once per column, with the widest indexed piece that the column's value offers."""
     widest = " ".join(f"WHEN length(_text) >= {width} THEN {width}" for width in reversed(ANCHOR_WIDTHS))

@@ -4,7 +4,7 @@ A window function sends a whole group to one task. These operators sort all rows
 instead, so that a large group spans many, and carry each group's count from slice to slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 
@@ -120,14 +120,30 @@ def assign_ids(rows: DataFrame, name: str, order: Order, after: int) -> DataFram
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, str]) -> DataFrame:
     """For each `name: column` of `totals`, add the column's sum over the group up to and with this row."""
+    return _running(rows, keys, order, totals, F.sum, lambda own, before: F.coalesce(own + before, own, before))
+
+
+def running_maxima(rows: DataFrame, keys: Sequence[str], order: Order, maxima: Mapping[str, str]) -> DataFrame:
+    """For each `name: column` of `maxima`, add the column's greatest value in the group up to and with this row."""
+    return _running(rows, keys, order, maxima, F.max, F.greatest)
+
+
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    results: Mapping[str, str],
+    fold: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     placed = _sorted_slices(rows, keys, order)
-    sums = placed.groupBy("sort_slice", *keys).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
-    carried = sums.select(
-        "sort_slice", *keys, *(F.sum(name).over(_earlier_slices(keys)).alias(f"{name}_before") for name in totals)
-    ).dropna(how="all", subset=[f"{name}_before" for name in totals])
+    folded = placed.groupBy("sort_slice", *keys).agg(*(fold(column).alias(name) for name, column in results.items()))
+    carried = folded.select(
+        "sort_slice", *keys, *(fold(name).over(_earlier_slices(keys)).alias(f"{name}_before") for name in results)
+    ).dropna(how="all", subset=[f"{name}_before" for name in results])
 
     so_far = Window.partitionBy("sort_slice", *keys).orderBy("sort_place")
-    within = placed.withColumns({name: F.sum(column).over(so_far) for name, column in totals.items()})
-    return lookup(within, carried, ["sort_slice", *keys], null_safe=True).selectExpr(
-        *rows.columns, *(f"coalesce({name} + {name}_before, {name}, {name}_before) AS {name}" for name in totals)
+    within = placed.withColumns({name: fold(column).over(so_far) for name, column in results.items()})
+    return lookup(within, carried, ["sort_slice", *keys], null_safe=True).select(
+        *rows.columns, *(combine(F.col(name), F.col(f"{name}_before")).alias(name) for name in results)
     )

@@ -16,7 +16,7 @@ from haulbook.operators.json_rows import parse_json_rows
 from haulbook.operators.numbering import assign_ids, last_id, number_rows
 from haulbook.operators.sizing import spread
 from haulbook.plans.checks import apply_defaults, choice_tests, null_tests
-from haulbook.sources.schemas import DRIVERS, PRICE_TABLES, UNKNOWN, TableSpec
+from haulbook.sources.schemas import AS_STORED, DRIVERS, PRICE_TABLES, UNKNOWN, TableSpec
 
 DRIVER_FIELDS = {name: kind for name, kind in DRIVERS.columns.items() if name != DRIVERS.id_column}
 
@@ -62,25 +62,29 @@ def missing_unknown_driver(drivers: DataFrame) -> DataFrame:
 
 def ensure_unknown_driver(drivers: DataFrame) -> DataFrame:
     """The registry with the fallback driver, without whom unmatched loads could not be priced."""
-    return drivers.unionByName(missing_unknown_driver(drivers))
+    return drivers.unionByName(missing_unknown_driver(drivers), allowMissingColumns=True)
 
 
 def apply_driver_edits(drivers: DataFrame, checked: DataFrame) -> DataFrame:
-    """The registry after upserting valid edits by exact name. New names get ids in order of first mention."""
+    """The registry after upserting valid edits by exact name. New names get ids in order of first mention.
+
+    A registry with the column `last_edit_id` keeps there the edit that decided each driver, which no older one undoes.
+    """
     details = [name for name in DRIVER_FIELDS if name != "driver_name"]
     latest = aggregate(
         checked.where("problem IS NULL"),
         ["driver_name"],
-        f"max_by(struct({', '.join(details)}), edit_id) AS edited",
+        f"max_by(struct({', '.join(details)}, edit_id AS last_edit_id), edit_id) AS edited",
         "min(edit_id) AS first_edit_id",
     )
-    known = lookup(drivers, latest, ["driver_name"]).withColumns(
-        {name: F.expr(f"if(edited IS NULL, {name}, edited.{name})") for name in details}
+    stays = "edited IS NULL OR edited.last_edit_id < last_edit_id"
+    known = lookup(apply_defaults(drivers, AS_STORED[DRIVERS]), latest, ["driver_name"]).withColumns(
+        {name: F.expr(f"if({stays}, {name}, edited.{name})") for name in (*details, "last_edit_id")}
     )
     newcomers = lookup(latest, drivers.select("driver_name"), ["driver_name"], "left_anti")
     added = assign_ids(newcomers, "driver_id", ["first_edit_id"], after=last_id(drivers, "driver_id"))
-    merged = known.selectExpr(*DRIVERS.columns).unionByName(added.select("driver_id", "driver_name", "edited.*"))
-    return ensure_unknown_driver(merged)
+    parts = known, added.select("driver_id", "driver_name", "edited.*")
+    return ensure_unknown_driver(reduce(DataFrame.union, (part.select(*drivers.columns) for part in parts)))
 
 
 def _shared_names(spec: TableSpec) -> dict[str, str]:

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.aggregates import aggregate
 from haulbook.functions.text import name_key
-from haulbook.operators.containment import containment_join, piece_index
+from haulbook.operators.containment import containment_join, first_containing, piece_index
 from haulbook.operators.joins import Lookup, lookup, lookup_all
+from haulbook.operators.sizing import fits_broadcast
 from haulbook.sources.schemas import UNKNOWN
 from haulbook.sources.scratch import materialize
 
 TYPED_KEYS = ("driver_key", "company_key")
 
+_FRAGMENT = "lower(driver_key) AS fragment"
 _SEARCHED_IN = {"fragment": "person", "company_key": "firm"}
 
 _NO_NAME = "?"
@@ -32,37 +34,59 @@ def normalize_names(tickets: DataFrame) -> DataFrame:
     return tickets.withColumns({name: F.coalesce(key, F.lit(_NO_NAME)) for name, key in zip(TYPED_KEYS, keys)})
 
 
+def with_match_keys(drivers: DataFrame, fold: bool = False) -> DataFrame:
+    """Add the keys of registry entries: `exact_key` and, in lower case, `person` and `firm`."""
+    keys = {"exact_key": name_key("driver_name", fold), "firm": F.lower(name_key("company_name", fold))}
+    return drivers.withColumns(keys).selectExpr("*", "lower(exact_key) AS person")
+
+
 @dataclass(frozen=True)
 class Registry:
     """All drivers, active or not, with their match keys, and once it is `indexed`, the pieces of these keys."""
 
     entries: DataFrame
     index: DataFrame | None = None
+    entry_id: str = "driver_id"
 
     @classmethod
     def of(cls, drivers: "DataFrame | Registry", fold: bool = False) -> "Registry":
         if isinstance(drivers, Registry):
             return drivers
-        keys = {"exact_key": name_key("driver_name", fold), "firm": F.lower(name_key("company_name", fold))}
-        entries = drivers.select("driver_id", "driver_name", "company_name").withColumns(keys)
-        return cls(entries.selectExpr("*", "lower(exact_key) AS person"))
+        return cls(with_match_keys(drivers.select("driver_id", "driver_name", "company_name"), fold))
 
     def indexed(self) -> "Registry":
         """The same registry with its keys and index written once, for matching many batches."""
         entries = materialize(self.entries)
-        return Registry(entries, materialize(piece_index(entries, _SEARCHED_IN.values(), "driver_id")))
+        return Registry(entries, materialize(piece_index(entries, _SEARCHED_IN.values(), self.entry_id)), self.entry_id)
 
     def candidates(self, typed: DataFrame) -> DataFrame:
         """Join distinct typed keys to every driver whose keys contain both."""
-        fragments = typed.selectExpr("*", "lower(driver_key) AS fragment")
-        return containment_join(fragments, self.entries, _SEARCHED_IN, "driver_id", self.index)
+        fragments = typed.selectExpr("*", _FRAGMENT)
+        return containment_join(fragments, self.entries, _SEARCHED_IN, self.entry_id, self.index)
+
+    def best(self, typed: DataFrame) -> DataFrame:
+        """The `winner` of distinct typed keys: an exact name, else the shortest, else the first registered.
+
+        A small registry lists all candidates. A large one is asked twice, for the first exact name and for the first
+        of any, and stops at each.
+        """
+        order = "length(driver_name) AS width, driver_id, driver_name, company_name"
+        if fits_broadcast(self.entries):
+            found = self.candidates(typed).selectExpr("*", f"struct(driver_key != exact_key, {order}) AS offer")
+        else:
+            asked = typed.selectExpr("*", _FRAGMENT, "explode(array(driver_key, NULL)) AS exactly")
+            entries, exact = self.entries.selectExpr("*", f"struct({order}) AS entry"), ("exactly", "exact_key")
+            firsts = first_containing(asked, entries, _SEARCHED_IN, exact, self.entry_id, "entry", self.index)
+            found = firsts.selectExpr("*", "struct(exactly IS NULL, entry.*) AS offer")
+        return aggregate(found, TYPED_KEYS, "min(offer) AS winner")
+
+    def resolve(self, tickets: DataFrame, along_with: Sequence[Lookup] = ()) -> DataFrame:
+        return resolve_names(tickets, self, along_with=along_with)
 
 
 def best_matches(normalized: DataFrame, drivers: DataFrame | Registry, fold_registry: bool = False) -> DataFrame:
-    """The `winner` per pair of typed keys: an exact name, else the shortest, else the first registered."""
-    preference = "driver_key != exact_key AS inexact, length(driver_name) AS width, driver_id"
-    candidates = Registry.of(drivers, fold_registry).candidates(normalized.select(*TYPED_KEYS).distinct())
-    return aggregate(candidates, TYPED_KEYS, f"min(struct({preference}, driver_name, company_name)) AS winner")
+    """The `winner` per pair of typed keys."""
+    return Registry.of(drivers, fold_registry).best(normalized.select(*TYPED_KEYS).distinct())
 
 
 def _with_winner(
@@ -93,7 +117,11 @@ def resolve_names(
     The typed text is kept as `raw_driver_name` and `raw_company_name`. Other lookups of the tickets can
     be done `along_with` this one, so that hot keys are counted once, on the tickets as they came.
     """
-    matched = _with_winner(tickets, drivers, row_id, fold_registry, along_with)
+    return booked_to_winner(_with_winner(tickets, drivers, row_id, fold_registry, along_with))
+
+
+def booked_to_winner(matched: DataFrame) -> DataFrame:
+    """Give each ticket the id and the names of its `winner`, and keep those that were typed."""
     others = [name for name in matched.columns if name not in ("driver_name", "company_name", "winner", *TYPED_KEYS)]
     return matched.selectExpr(
         *others,

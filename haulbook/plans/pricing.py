@@ -59,48 +59,49 @@ STATEMENT_COLUMNS = (
 )
 
 
-def lane_rates(rates: DataFrame) -> DataFrame:
+def lane_rates(rates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Rates by lane, with their `terms` as a struct. Of two rates for one company the greater terms win."""
     terms = "struct(start_date, rate_id, rate_per_ton, rate_type, apply_fsc) AS terms"
-    return rates.selectExpr(*LANE_KEYS, "company_name", "start_date", "end_date", terms)
+    return rates.selectExpr(*per, *LANE_KEYS, "company_name", "start_date", "end_date", terms)
 
 
-def winning_rates(rates: DataFrame) -> DataFrame:
+def winning_rates(rates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The terms in force per lane and company, in spans of days that do not overlap."""
-    return flatten_intervals(lane_rates(rates), [*LANE, "company_name"], "terms")
+    return flatten_intervals(lane_rates(rates, per), [*per, *LANE, "company_name"], "terms")
 
 
-def rate_lookups(rates: DataFrame) -> list[Lookup]:
+def rate_lookups(rates: DataFrame, per: Sequence[str] = ()) -> list[Lookup]:
     """Lookups of a load's `contract` and `generic` terms.
 
     They are separate so that a load never meets other companies' contracts on a busy lane.
     """
-    contracts = winning_rates(rates.where("company_name IS NOT NULL"))
-    generic = winning_rates(rates.where("company_name IS NULL"))
+    contracts = winning_rates(rates.where("company_name IS NOT NULL"), per)
+    generic = winning_rates(rates.where("company_name IS NULL"), per)
     return [
-        Lookup(spans.selectExpr(*keys, *VALID_DATES, f"terms AS {name}"), keys, where=IN_FORCE, growth=2)
+        Lookup(spans.selectExpr(*per, *keys, *VALID_DATES, f"terms AS {name}"), [*per, *keys], where=IN_FORCE, growth=2)
         for name, spans, keys in (("contract", contracts, (*LANE, "company_name")), ("generic", generic, LANE))
     ]
 
 
-def driver_lookup(drivers: DataFrame) -> Lookup:
+def driver_lookup(drivers: DataFrame, per: Sequence[str] = ()) -> Lookup:
     """Lookup of every registry row with the load's driver name, in any case."""
-    return Lookup(drivers.selectExpr(PAYEE_KEY, "driver_id", "statement_type"), ["payee"])
+    return Lookup(drivers.selectExpr(*per, PAYEE_KEY, "driver_id", "statement_type"), [*per, "payee"])
 
 
-def surcharge_lookup(fsc_rates: DataFrame) -> Lookup:
+def surcharge_lookup(fsc_rates: DataFrame, per: Sequence[str] = ()) -> Lookup:
     """Lookup of every index period that holds the delivery date."""
-    periods = by_calendar_slot(fsc_rates).selectExpr("calendar_slot", *VALID_DATES, "id AS fsc_id", "fsc_percentage")
-    return Lookup(periods, ["calendar_slot"], where=IN_FORCE, growth=CALENDAR_SLOTS)
+    keys = [*per, "calendar_slot"]
+    periods = by_calendar_slot(fsc_rates).selectExpr(*keys, *VALID_DATES, "id AS fsc_id", "fsc_percentage")
+    return Lookup(periods, keys, where=IN_FORCE, growth=CALENDAR_SLOTS)
 
 
-def fee_lookups(dispatch_rates: DataFrame) -> list[Lookup]:
+def fee_lookups(dispatch_rates: DataFrame, per: Sequence[str] = ()) -> list[Lookup]:
     """Lookups of the fees agreed for the driver within the company, and for the whole company."""
     fees = dispatch_rates.selectExpr("*", PAYEE_KEY)
 
     def level(name: str, rows: DataFrame, *keys: str) -> Lookup:
-        agreed = rows.selectExpr(*keys, *VALID_DATES, f"id AS {name}_id", f"fee_percentage AS {name}")
-        return Lookup(agreed, keys, where=IN_FORCE)
+        agreed = rows.selectExpr(*per, *keys, *VALID_DATES, f"id AS {name}_id", f"fee_percentage AS {name}")
+        return Lookup(agreed, [*per, *keys], where=IN_FORCE)
 
     # The payee follows from the driver's name. As a key it lets the registry lookup share this one's shuffle.
     return [
@@ -129,9 +130,11 @@ class PriceBook:
         fsc_rates: DataFrame,
         dispatch_rates: DataFrame,
         exempt_companies: Sequence[str] = HOUSE_COMPANIES,
+        per: Sequence[str] = (),
     ) -> "PriceBook":
-        lookups = [driver_lookup(drivers), *fee_lookups(dispatch_rates), *rate_lookups(rates)]
-        return cls([*lookups, surcharge_lookup(fsc_rates)], exempt_companies)
+        """Tables that hold several states tell them apart by the columns `per`, and each load names its own."""
+        lookups = [driver_lookup(drivers, per), *fee_lookups(dispatch_rates, per), *rate_lookups(rates, per)]
+        return cls([*lookups, surcharge_lookup(fsc_rates, per)], exempt_companies)
 
     @classmethod
     def read(cls, database: Database, exempt_companies: Sequence[str] = HOUSE_COMPANIES) -> "PriceBook":

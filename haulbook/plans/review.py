@@ -8,6 +8,7 @@ from haulbook.functions.text import name_key, word_set
 from haulbook.operators.components import connected_components
 from haulbook.operators.edit_distance import near_texts
 from haulbook.operators.joins import lookup
+from haulbook.operators.minhash import probably_similar_names
 from haulbook.operators.similarity import similar_names
 from haulbook.operators.sizing import reusable
 from haulbook.plans.names import resolve_names
@@ -68,11 +69,15 @@ def suggest_matches(loads: DataFrame, drivers: DataFrame, threshold: float = 0.5
     )
 
 
-def similar_drivers(drivers: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Pairs of registry entries whose names are alike enough to be one person."""
+def similar_drivers(drivers: DataFrame, threshold: float = 0.7, exact: bool = True) -> DataFrame:
+    """Pairs of registry entries whose names are alike enough to be one person.
+
+    Unless `exact`, a rare pair near the threshold is missed, and the work grows little faster than the registry.
+    """
     registry = drivers.select("driver_id", "company_name", word_set("driver_name").alias("words")).where("words != ''")
     namesakes = aggregate(registry, ["words"], "count(*) AS entries").where("entries > 1")
-    alike = similar_names(registry, None, threshold).union(namesakes.selectExpr("words", "words", "1D"))
+    pairs = similar_names(registry, None, threshold) if exact else probably_similar_names(registry, threshold)
+    alike = pairs.union(namesakes.selectExpr("words", "words", "1D"))
 
     def entries(side: str) -> DataFrame:
         return registry.toDF(f"{side}_id", f"{side}_company", f"{side}_words")

@@ -14,6 +14,7 @@ from haulbook.operators.joins import Lookup, lookup
 from haulbook.operators.json_rows import parse_json_rows
 from haulbook.operators.sizing import reusable, spread
 from haulbook.plans.names import Registry, resolve_names
+from haulbook.plans.registry_history import RegistryHistory
 from haulbook.sources.schemas import REQUIRED_TICKET_FIELDS, TICKET_FIELDS, UNKNOWN
 from haulbook.sources.scratch import materialize
 
@@ -25,8 +26,8 @@ def missing_field() -> Column:
     return first_label({name: f"{name} IS NULL" for name in REQUIRED_TICKET_FIELDS})
 
 
-def parse_tickets(payloads: DataFrame) -> DataFrame:
-    """One typed row per submission, however often it was delivered.
+def parse_tickets(payloads: DataFrame, *kept: str) -> DataFrame:
+    """One typed row per submission, however often it was delivered, with any `kept` columns of the feed.
 
     `problems` lists the fields that do not parse, or is `payload` for text that is no JSON object.
     The `payload` itself is kept only where the ticket will be rejected, for the quarantine.
@@ -38,12 +39,12 @@ def parse_tickets(payloads: DataFrame) -> DataFrame:
         }
     )
     evidence = "if(problems IS NULL AND missing IS NULL, NULL, payload) AS payload"
-    return parsed.selectExpr("submission_id", *TICKET_FIELDS, "problems", evidence).distinct()
+    return parsed.selectExpr("submission_id", *TICKET_FIELDS, "problems", evidence, *kept).distinct()
 
 
-def submitted_tickets(payloads: DataFrame) -> DataFrame:
+def submitted_tickets(payloads: DataFrame, *kept: str) -> DataFrame:
     """Parse submissions, once, into a batch for `clean_loads`. The submission id is the arrival order."""
-    return materialize(parse_tickets(payloads).withColumnRenamed("submission_id", "ingest_seq"))
+    return materialize(parse_tickets(payloads, *kept).withColumnRenamed("submission_id", "ingest_seq"))
 
 
 def first_tickets(tickets: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def known_tickets(numbers: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup(ledger, numbers.select("ticket_number"), ["ticket_number"], "left_semi")
 
 
-def clean_loads(tickets: DataFrame, drivers: DataFrame | Registry, ledger: DataFrame) -> DataFrame:
+def clean_loads(tickets: DataFrame, drivers: DataFrame | Registry | RegistryHistory, ledger: DataFrame) -> DataFrame:
     """Each ticket as the ledger would book it, with its `outcome` and the `reason` if it is not accepted.
 
     Names are resolved, and a ticket without a statement date is accounted on its delivery date.
@@ -79,7 +80,8 @@ def clean_loads(tickets: DataFrame, drivers: DataFrame | Registry, ledger: DataF
         "outcome": first_label(outcomes),
         "reason": F.coalesce("fault", first_label(repeats)),
     }
-    claimed = resolve_names(checked, drivers, along_with=[Lookup(claims, ["ticket_number"])])
+    registry = Registry.of(drivers) if isinstance(drivers, DataFrame) else drivers
+    claimed = registry.resolve(checked, along_with=[Lookup(claims, ["ticket_number"])])
     return claimed.withColumns(verdict).drop("fault", "first_seq", "in_ledger")
 
 

@@ -88,6 +88,11 @@ def unknown_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.unknown_name_groups(*read_tables(spark, data_dir, LOADS))
 
 
-def approx_similar_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry entries that may be one person registered twice. No similar pair is missed."""
     return review.similar_drivers(*read_tables(spark, data_dir, DRIVERS))
+
+
+def approx_similar_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly all of `similar_drivers`, and no other pair, found by MinHash for registries too large for that."""
+    return review.similar_drivers(*read_tables(spark, data_dir, DRIVERS), exact=False)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulbook.jobs import intake
 from haulbook.jobs.billing_cycle import run_billing_cycle
 from haulbook.jobs.intake import ingest_feed
 from haulbook.operators.numbering import last_id
@@ -9,6 +10,7 @@ from haulbook.plans import checks, names, tickets
 from haulbook.sources.database import Database, read_tables
 from haulbook.sources.schemas import (
     DISPATCH_RATES,
+    DRIVER_EDITS,
     DRIVERS,
     LOAD_CORRECTIONS,
     LOADS,
@@ -109,3 +111,13 @@ def tickets_to_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each recipient is owed per statement month once the form submissions are booked and priced."""
     source = Database(spark, data_dir)
     return run_billing_cycle(source.sandbox(), source.location(TICKET_PAYLOADS), scratch_folder(spark))
+
+
+def replay_booking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who each accepted submission is booked to by the registry as it stood on arrival, and after which edit."""
+    source = Database(spark, data_dir)
+    history = read_tables(spark, data_dir, DRIVERS, DRIVER_EDITS, TICKET_PAYLOADS)
+    accepted = intake.replay_booking_history(source.sandbox(), *history).where("outcome = 'accepted'")
+    return accepted.selectExpr(
+        "ingest_seq AS submission_id", "ticket_number", "driver_id", "driver_name", "company_name", "edit_id"
+    )

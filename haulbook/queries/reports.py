@@ -12,7 +12,7 @@ from haulbook.plans import lanes, pricing, reports, sketches
 from haulbook.plans.statements import Bound
 from haulbook.queries.pricing import statements
 from haulbook.sources.database import Database, read_tables
-from haulbook.sources.schemas import DRIVERS, LOADS
+from haulbook.sources.schemas import DRIVERS, LOADS, STATEMENT_REQUESTS
 from haulbook.sources.scratch import scratch_folder
 
 
@@ -34,6 +34,15 @@ def refresh_dashboard(
     return dashboard.refresh_dashboard(lines, output or scratch_folder(spark))
 
 
+def answer_dashboard_windows(
+    spark: SparkSession, data_dir: str, companies: Sequence[str] | None = None, output: str | None = None
+) -> DataFrame:
+    """Write the scorecard, month and route panels for every window that a statement request chose, and return them."""
+    database, output = Database(spark, data_dir), output or scratch_folder(spark)
+    requests = database.read(STATEMENT_REQUESTS)
+    return dashboard.answer_windows(requests, *pricing.ledger_and_book(database), output, companies)
+
+
 def dashboard_filter(
     spark: SparkSession,
     data_dir: str,

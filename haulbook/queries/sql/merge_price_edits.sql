@@ -1,6 +1,2 @@
 -- uses: stream_price_edits
-WITH last_ids AS (SELECT price_table, coalesce(max(row_id), 0) AS last_id FROM price_row_versions GROUP BY ALL)
-SELECT price_table,
-       coalesce(row_id, last_id + row_number() OVER (PARTITION BY price_table, row_id ORDER BY new_edit_id)) AS row_id,
-       pick_up, drop_off, company_name, driver_name, amount, rate_type, apply_fsc, start_date, end_date
-FROM stream_price_edits JOIN last_ids USING (price_table)
+SELECT * EXCLUDE (new_edit_id) FROM stream_price_edits

@@ -38,6 +38,7 @@ def _definition(name: str) -> tuple[str, list[str]]:
     if variant := re.search(r"^-- same as: (\w+) with (.+)$", text, re.MULTILINE):
         swaps = dict(swap.split(" = ") for swap in variant[2].split(", "))
         inputs = ", ".join(f"{table} AS (FROM {stand_in})" for table, stand_in in swaps.items())
-        return f"WITH {inputs} FROM (\n{_definition(variant[1])[0]})\n", list(swaps.values())
+        original, needed = _definition(variant[1])
+        return f"WITH {inputs} FROM (\n{original})\n", [*sorted(set(needed) - set(swaps)), *swaps.values()]
     used = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     return text, used[1].split(", ") if used else []

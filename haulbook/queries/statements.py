@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.jobs import statement_files
+from haulbook.jobs import delivery, statement_files
+from haulbook.jobs.restatements import publish_restatements
 from haulbook.plans import requests
 from haulbook.plans import statements as rules
 from haulbook.plans.pricing import ledger_and_book, priced_lines
+from haulbook.plans.restatements import OfficeWork
 from haulbook.plans.statements import TRUCK_PREFIX, Bound
 from haulbook.queries.pricing import statements
 from haulbook.sources.database import Database, read_tables
-from haulbook.sources.schemas import STATEMENT_REQUESTS
+from haulbook.sources.schemas import DRIVER_EDITS, LOAD_CORRECTIONS, PRICE_EDITS, STATEMENT_REQUESTS
 from haulbook.sources.scratch import scratch_folder
 
 
@@ -50,6 +52,20 @@ def export_statements(
     return statement_files.export_statements(loads, book, output, start, end, truck_prefix)["lines"]
 
 
+def deliver_statements(
+    spark: SparkSession,
+    data_dir: str,
+    start: Bound = "2025-01-01",
+    end: Bound = "2025-12-31",
+    truck_prefix: str = TRUCK_PREFIX,
+    output: str | None = None,
+) -> DataFrame:
+    """Write a document for each recipient, and return its location and what it holds, as read back."""
+    output = output or scratch_folder(spark)
+    delivery.deliver_statements(*ledger_and_book(Database(spark, data_dir)), output, start, end, truck_prefix)
+    return delivery.read_back(spark, output)
+
+
 def answer_statement_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the statement for every dashboard request, and return each request's status, header and totals."""
     (asked,) = read_tables(spark, data_dir, STATEMENT_REQUESTS)
@@ -78,3 +94,9 @@ def stale_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recipient, the lines that no requested statement covers and those that several do."""
     return requests.statement_coverage(*read_tables(spark, data_dir, STATEMENT_REQUESTS), statements(spark, data_dir))
+
+
+def payout_restatements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How late tickets, corrections and backdated edits restated each recipient's months, book month by book month."""
+    work = OfficeWork(*read_tables(spark, data_dir, LOAD_CORRECTIONS, DRIVER_EDITS, PRICE_EDITS))
+    return publish_restatements(Database(spark, data_dir), work, output or scratch_folder(spark))

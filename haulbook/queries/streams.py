@@ -6,20 +6,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from haulbook.functions.aggregates import AMOUNTS
+from haulbook.jobs.intake import Intake
+from haulbook.jobs.priced_table import PricedTable
+from haulbook.jobs.upkeep import apply_load_corrections
 from haulbook.operators.numbering import last_id
+from haulbook.plans.edits import check_load_corrections
 from haulbook.plans.pricing import PriceBook
 from haulbook.sources.database import Database
-from haulbook.sources.schemas import DRIVERS, LOADS, PRICE_EDITS, RAW_TICKETS, TICKET_PAYLOADS, TableSpec
-from haulbook.sources.scratch import scratch_folder
+from haulbook.sources.schemas import (
+    DRIVER_EDITS,
+    DRIVERS,
+    LOAD_CORRECTIONS,
+    LOADS,
+    PRICE_EDITS,
+    RAW_TICKETS,
+    TICKET_PAYLOADS,
+    TableSpec,
+)
+from haulbook.sources.scratch import materialize, scratch_folder, scratch_scope
 from haulbook.sources.stored import StoredTable
-from haulbook.streaming import intake, monitoring, price_edits, pricing
-from haulbook.streaming.replay import replay
+from haulbook.streaming import intake, monitoring, price_edits, priced_table, pricing
+from haulbook.streaming.replay import in_batches, replay
+
+_PARTIES_AND_DATES = ("company_name", "driver_name", "statement_recipient", "delivery_date", "statement_date")
 
 
 def _final_output(source: Database, feed: TableSpec, job: Callable[..., StreamingQuery], **arguments) -> DataFrame:
     """Replay a feed through a job that keeps an `output` table, and read that table."""
     output = scratch_folder(source.spark)
-    replay(source.read(feed), feed, partial(job, output=output, **arguments))
+    replay({feed: source.read(feed)}, partial(job, output=output, **arguments))
     return StoredTable(source.spark, output).read()
 
 
@@ -27,7 +43,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads that the ledger gains when the typed tickets arrive as a stream."""
     source = Database(spark, data_dir)
     database = source.sandbox()
-    replay(source.read(RAW_TICKETS), RAW_TICKETS, partial(intake.stream_ingest, database=database))
+    replay({RAW_TICKETS: source.read(RAW_TICKETS)}, partial(intake.stream_ingest, database=database))
     gained = database.stored(LOADS).read().where(f"load_id > {last_id(source.read(LOADS), 'load_id')}")
     trip = "delivery_date", "statement_date", "truck_number", "pick_up", "drop_off", "tons"
     return gained.selectExpr("ticket_number", "ingest_seq", "company_name", "driver_name", *trip)
@@ -61,7 +77,7 @@ def stream_price_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price tables after their edits have arrived as a stream."""
     source = Database(spark, data_dir)
     database = source.sandbox()
-    replay(source.read(PRICE_EDITS), PRICE_EDITS, partial(price_edits.stream_price_edits, database=database))
+    replay({PRICE_EDITS: source.read(PRICE_EDITS)}, partial(price_edits.stream_price_edits, database=database))
     return price_edits.live_prices(database)
 
 
@@ -74,3 +90,35 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of submissions with one ticket number, which betray a webhook loop."""
     return _final_output(Database(spark, data_dir), TICKET_PAYLOADS, monitoring.stream_retry_bursts)
+
+
+def stream_ledger_changes(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """A priced table that has followed the ledger while `batches` of tickets, and of corrections, took turns on it."""
+    source = Database(spark, data_dir)
+    database, checkpoint, output = source.sandbox(), scratch_folder(spark), scratch_folder(spark)
+    # Judged beforehand, as a correction of a load that does not exist must not hit a new one with its id.
+    checked = check_load_corrections(source.read(LOAD_CORRECTIONS), source.read(LOADS), source.read(DRIVERS))
+    corrections = in_batches(materialize(checked.where("reason IS NULL").drop("reason")), LOAD_CORRECTIONS, batches)
+
+    def follow() -> None:
+        priced_table.stream_ledger_changes(database, checkpoint, output).awaitTermination()
+
+    follow()
+    for tickets, fixes in zip(in_batches(source.read(RAW_TICKETS), RAW_TICKETS, batches), corrections, strict=True):
+        with scratch_scope():
+            Intake.of(database, RAW_TICKETS).admit(tickets)
+            follow()
+            apply_load_corrections(database, fixes)
+            follow()
+    is_new = f"load_id > {last_id(source.read(LOADS), 'load_id')} AS is_new"
+    lines = PricedTable(spark, output).read()
+    return lines.selectExpr("ticket_number", is_new, *_PARTIES_AND_DATES, "pick_up", "drop_off", "tons", *AMOUNTS)
+
+
+def stream_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A priced table that was kept current, by repricing the loads reached, while price and registry edits arrived."""
+    source, output = Database(spark, data_dir), scratch_folder(spark)
+    feeds = {feed: source.read(feed) for feed in (PRICE_EDITS, DRIVER_EDITS)}
+    replay(feeds, partial(priced_table.stream_repricing, database=source.sandbox(), output=output))
+    terms = "rate", "subtotal", "active_dispatch_rate", "active_fsc_rate"
+    return PricedTable(spark, output).read().select("load_id", *_PARTIES_AND_DATES, *terms, *AMOUNTS[1:])

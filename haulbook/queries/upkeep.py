@@ -5,17 +5,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.aggregates import AMOUNTS
-from haulbook.jobs import upkeep
+from haulbook.jobs import closing, clustering, repair, upkeep
 from haulbook.jobs.priced_table import PricedTable
 from haulbook.jobs.table_files import dump_tables, load_tables
 from haulbook.operators.joins import lookup
 from haulbook.plans import edits
+from haulbook.plans.checks import apply_defaults
 from haulbook.plans.pricing import PriceBook
 from haulbook.session import side_by_side
 from haulbook.sources.database import Database, read_tables
-from haulbook.sources.schemas import DRIVER_EDITS, DRIVERS, LOAD_CORRECTIONS, LOADS, PRICE_EDITS, PRICE_TABLES
+from haulbook.sources.schemas import DRIVER_EDITS, DRIVERS, LEDGER, LOAD_CORRECTIONS, LOADS, PRICE_EDITS, PRICE_TABLES
 from haulbook.sources.scratch import scratch_folder
 from haulbook.sources.text_files import FORMATS
+from haulbook.streaming.replay import in_batches
 
 
 def check_driver_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +90,28 @@ def reload_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
         return loaded.tables[LOADS].selectExpr(f"'{file_format}' AS file_format", *LOADS.columns)
 
     return reduce(DataFrame.union, side_by_side(spark, reload, FORMATS))
+
+
+def close_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recipient's payout before and after all pending edits, corrections and tickets, and each stage's share."""
+    source = Database(spark, data_dir)
+    feeds = {feed: source.read(feed) for feed in closing.FEEDS}
+    return closing.close_books(source.sandbox(), feeds, scratch_folder(spark))
+
+
+def repair_double_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load's one line after twin drivers are merged and overlapping fees cut, and the change in its payout."""
+    return repair.repair_double_billing(Database(spark, data_dir).sandbox(), scratch_folder(spark))
+
+
+def cluster_ledger(spark: SparkSession, data_dir: str, appends: int = 8) -> DataFrame:
+    """The ledger, with each load's file, after it has grown by many appends and been sorted by month and company.
+
+    A file holds a tenth of the loads at most, within the bounds of 1,000 and the usual size of a file.
+    """
+    (loads,) = read_tables(spark, data_dir, LOADS)
+    ledger = Database(spark, scratch_folder(spark)).open(LOADS)
+    for batch in in_batches(loads, LOADS, appends):
+        ledger.append(apply_defaults(batch, LEDGER))
+    clustering.cluster_ledger(ledger, min(max(loads.count() // 10, 1000), clustering.ROWS_PER_FILE))
+    return ledger.read().selectExpr(*LOADS.columns, "substring_index(_metadata.file_path, '/', -3) AS location")

@@ -1,6 +1,4 @@
-"""Stored tables that are filed by the hash of a key, so that a batch reads only the buckets of its own keys."""
-
-from collections.abc import Sequence
+"""A stored set of keys that a batch can ask about without reading it all."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,21 +6,46 @@ from haulbook.sources.schemas import TableSpec
 from haulbook.sources.stored import StoredTable
 
 BUCKETS = 32
-"""Enough for small books. Choose many more than a batch has keys, so that most buckets stay unread."""
+"""Enough for most books. With many more than a batch has keys, even most Bloom filters stay unread."""
+
+MOST_PROBES = 20_000
+"""A batch with more keys would pass too many filters to gain by them, and reads its buckets whole."""
 
 _BUCKET_COUNT = "buckets"
 
 
-class BucketedTable(StoredTable):
-    """A table in `buckets` folders by `keys`. It keeps the number that it was created with."""
+class KeyFile(StoredTable):
+    """Text keys in `buckets` folders by their hash. It keeps the number that it was created with.
+
+    Each row group of `keys_per_filter` keys has a Parquet Bloom filter on the hash. A new key passes one in a
+    million of them, so a batch decodes little but the row groups that hold its repeats.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, spec: TableSpec, keys: Sequence[str], buckets: int = BUCKETS
+        self, spark: SparkSession, location: str, key: str, buckets: int = BUCKETS, keys_per_filter: int = 12_500
     ):
-        super().__init__(spark, location, spec)
+        super().__init__(spark, location, TableSpec("keys", {key: "string", "digest": "bigint"}))
         self.start_from([], {_BUCKET_COUNT: buckets})
-        self.partition_by = ("bucket", f"pmod(xxhash64({', '.join(keys)}), {self.progress[_BUCKET_COUNT]})")
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that the keys of `rows` belong to."""
-        return [bucket for (bucket,) in rows.selectExpr(self.partition_by[1]).distinct().collect()]
+        self.partition_by = ("bucket", f"pmod(digest, {self.progress[_BUCKET_COUNT]})")
+        self.write_options = {
+            "parquet.enable.dictionary": False,
+            "parquet.block.row.count.limit": keys_per_filter,
+            "parquet.bloom.filter.enabled#digest": True,
+            "parquet.bloom.filter.expected.ndv#digest": keys_per_filter,
+            "parquet.bloom.filter.fpp#digest": 1e-6,
+        }
+
+    def entries(self, rows: DataFrame) -> DataFrame:
+        """The keys of `rows` as they are stored."""
+        return rows.selectExpr(self.spec.id_column, f"xxhash64({self.spec.id_column}) AS digest")
+
+    def probe(self, rows: DataFrame) -> DataFrame:
+        """Stored keys, among them all that `rows` have. A join on the key itself must confirm them."""
+        digests = self.entries(rows).selectExpr("digest", f"{self.partition_by[1]} AS bucket").distinct()
+        sought = digests.take(MOST_PROBES + 1)
+        if len(sought) > MOST_PROBES:
+            found = self.read_partitions([bucket for (bucket,) in digests.select("bucket").distinct().collect()])
+        else:
+            listed = ", ".join(f"{row.digest}L" for row in sought) or "NULL"
+            found = self.read_partitions({row.bucket for row in sought}).where(f"digest IN ({listed})")
+        return found.select(self.spec.id_column)

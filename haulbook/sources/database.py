@@ -1,10 +1,10 @@
 """Finding and reading the billing tables, always with their declared types."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.sources.buckets import BUCKETS, BucketedTable
 from haulbook.sources.paths import SharedPath
 from haulbook.sources.schemas import BILLING_TABLES, EDIT_RECORD, LEDGER, LOADS, PRICE_TABLES, TableSpec
 from haulbook.sources.scratch import scratch_folder
@@ -52,10 +52,10 @@ class Database:
         """The record of the edits that batch merges have brought to a price table."""
         return StoredTable(self.spark, f"{self.folder}/merged_edits/{spec.name}", EDIT_RECORD)
 
-    def streamed_edits(self, buckets: int = BUCKETS) -> BucketedTable:
-        """The edit that the stream of price edits last applied to each row."""
-        keys = "price_table", "row_id"
-        return BucketedTable(self.spark, f"{self.folder}/applied_price_edits", EDIT_RECORD, keys, buckets)
+    def snapshot(self) -> "Snapshot":
+        """The five stored tables as they are now."""
+        versions = {spec.name: self.stored(spec).version.number for spec in BILLING_TABLES}
+        return Snapshot(self.spark, self.folder, versions)
 
     def create(self, source: "Database | None" = None) -> "Database":
         """Create the five billing tables where they are missing: empty, or as copies of `source`.
@@ -65,8 +65,9 @@ class Database:
         for spec in BILLING_TABLES:
             paths, progress = (), None
             if source and SharedPath(self.spark, location := source.location(spec)).exists():
-                origin = StoredTable(self.spark, location).version
-                paths, progress = (origin.paths if origin.number else [location]), origin.progress
+                origin = StoredTable(self.spark, location)
+                shared = origin.files() if origin.version.replaced else origin.version.paths
+                paths, progress = (shared if origin.version.number else [location]), origin.progress
             if spec is LOADS:
                 # The ledger's marks name its own versions, which the copy counts anew.
                 progress = None
@@ -81,6 +82,24 @@ class Database:
         return Database(self.spark, scratch_folder(self.spark)).create(source=self)
 
 
+@dataclass(frozen=True)
+class Snapshot(Database):
+    """A database whose billing tables are read at fixed `versions`, whatever is written to them later."""
+
+    versions: Mapping[str, int]
+
+    def version_of(self, spec: TableSpec) -> int:
+        return self.versions[spec.name]
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return StoredTable(self.spark, self.location(spec), spec).read(self.version_of(spec))
+
+    def is_readable(self, spec: TableSpec) -> bool:
+        """False once a retention policy has cleared files of the table's version."""
+        version = self.open(spec).version_at(self.version_of(spec))
+        return all(SharedPath(self.spark, path).exists() for path in version.paths)
+
+
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
     """Read several tables of the database at `folder`."""
     return [Database(spark, folder).read(spec) for spec in specs]

@@ -1,7 +1,8 @@
 """Outputs that are replaced as a whole, such as an export or the dashboard's tables.
 
-`<location>/current` always holds the latest complete run, as plain files for any reader. A run is written
-under `_editions/` and then renamed into place. The run before it moves to `_editions/`; nothing is deleted.
+`<location>/current` holds the latest complete run, as plain files for any reader. A run is written under
+`_editions/`, and renamed to `next` once it is whole. Then the run before it moves to `_editions/`, and `next` takes
+its place. A stop in between leaves only `next`, which `current_edition` falls back to. Nothing is deleted.
 """
 
 import uuid
@@ -9,22 +10,44 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from haulbook.session import side_by_side
 from haulbook.sources.paths import SharedPath
 
+CURRENT = "current"
+_NEXT = "next"
+
 
 @contextmanager
 def new_edition(spark: SparkSession, location: str) -> Iterator[str]:
     """Give a new folder for outputs that belong together, and make it the current one once all are written."""
-    draft = f"{location}/_editions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    draft = _unused_folder(location)
     yield draft
-    current = SharedPath(spark, current_edition(location))
-    if current.exists():
-        current.move_to(f"{draft}-predecessor")
-    SharedPath(spark, draft).move_to(current.uri)
+    _promote_next(spark, location)
+    SharedPath(spark, draft).move_to(f"{location}/{_NEXT}")
+    _promote_next(spark, location)
+
+
+def write_parts(folder: str, **parts: DataFrame) -> None:
+    """Write each table as Parquet to `<folder>/<its name>`, all at the same time."""
+    spark = next(iter(parts.values())).sparkSession
+    side_by_side(spark, lambda name: parts[name].write.parquet(f"{folder}/{name}"), parts)
+
+
+def current_edition(spark: SparkSession, location: str) -> str:
+    """The folder of the last edition that was published at `location`."""
+    current, waiting = f"{location}/{CURRENT}", f"{location}/{_NEXT}"
+    return current if SharedPath(spark, current).exists() or not SharedPath(spark, waiting).exists() else waiting
+
+
+def _promote_next(spark: SparkSession, location: str) -> None:
+    current, waiting = (SharedPath(spark, f"{location}/{name}") for name in (CURRENT, _NEXT))
+    if waiting.exists():
+        if current.exists():
+            current.move_to(_unused_folder(location))
+        waiting.move_to(current.uri)
 
 
-def current_edition(location: str) -> str:
-    """The folder of the last edition that was completed at `location`."""
-    return f"{location}/current"
+def _unused_folder(location: str) -> str:
+    return f"{location}/_editions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"

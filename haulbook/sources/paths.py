@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,14 @@ class TemporaryFolder(SharedPath):
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+def plain_uri(encoded: str) -> str:
+    """A percent-encoded file name from Spark, spelled as `SharedPath.uri` spells it."""
+    scheme, host, path, _, _ = urlsplit(encoded)
+    return f"{scheme}://{host}{unquote(path)}" if host else f"{scheme}:{unquote(path)}"
+
+
+def with_ancestors(paths: Iterable[str]) -> set[str]:
+    """The paths, and all the folders that they lie in."""
+    return {path.rsplit("/", up)[0] for path in paths for up in range(path.count("/"))}

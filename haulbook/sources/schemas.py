@@ -180,8 +180,10 @@ PRICE_EDITS = TableSpec(
 PRICE_TABLES = (RATES, FSC_RATES, DISPATCH_RATES)
 BILLING_TABLES = (DRIVERS, *PRICE_TABLES, LOADS)
 
-AS_STORED = {DRIVERS: DRIVERS, LOADS: LEDGER} | {spec: spec.with_columns(new_edit_id="bigint") for spec in PRICE_TABLES}
-"""Each table with the columns that jobs add. A streamed price row without an id is known by `new_edit_id`."""
+AS_STORED = {DRIVERS: DRIVERS.with_columns(last_edit_id="bigint"), LOADS: LEDGER} | {
+    spec: spec.with_columns(new_edit_id="bigint") for spec in PRICE_TABLES
+}
+"""Each table with the columns that jobs add: the edit that last decided a driver, or that added a streamed price."""
 
 EDIT_RECORD = TableSpec(
     "edit_record", {"edit_id": "bigint", "price_table": "string", "row_id": "bigint", "merge_number": "bigint"}

@@ -1,9 +1,12 @@
 """Working space in the cluster's checkpoint folder, where results outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+import threading
+from collections import Counter
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +14,11 @@ from haulbook.sources.paths import TemporaryFolder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Result = TypeVar("Result")
+
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_folders", default=None)
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = threading.Lock()
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -46,6 +53,27 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+class KeptResult(Generic[Result]):
+    """Something built on scratch tables that serves batch after batch. They are removed when it is built anew."""
+
+    def __init__(self) -> None:
+        self._results: dict[Hashable, Result] = {}
+        self._folders: list[TemporaryFolder] = []
+
+    def get(self, key: Hashable, build: Callable[[], Result]) -> Result:
+        """The result as last built, unless that was for another `key`."""
+        if key not in self._results:
+            self._results.clear()
+            while self._folders:
+                self._folders.pop().remove()
+            token = _made_in_scope.set(self._folders)
+            try:
+                self._results[key] = build()
+            finally:
+                _made_in_scope.reset(token)
+        return self._results[key]
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
@@ -55,11 +83,25 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{folder or scratch_folder(spark)}/rows"
-    setting = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         rows.write.parquet(location)
-    finally:
-        if setting != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's. Of several threads, the first switches it on and the last off."""
+    with _writers_lock:
+        is_ours = spark in _writers or spark.conf.get(_RELEASE_SHUFFLES) != "true"
+        if is_ours:
+            _writers[spark] += 1
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            if is_ours:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.set(_RELEASE_SHUFFLES, "false")

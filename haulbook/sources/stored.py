@@ -6,22 +6,19 @@ names it, so readers see all of a write or none of it. Nothing is ever overwritt
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterable, Mapping, Sequence
 from contextvars import Context
 from dataclasses import asdict, dataclass, field
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators.joins import lookup
 from haulbook.operators.sizing import fits_broadcast, spread
-from haulbook.sources.paths import SharedPath
+from haulbook.sources.paths import SharedPath, plain_uri, with_ancestors
 from haulbook.sources.schemas import TableSpec
 
-Progress = Mapping[str, int]
-
-MAX_PATHS = 2048
-"""A version lists about this many folders and files at most. Beyond that, the smaller half are merged."""
+Progress = Mapping[str, int | None]
+Change = Callable[[DataFrame], DataFrame]
 
 _PARTS_PER_VALUE = 8
 """In a large write, each `partition_by` value is shared between at least this many tasks, by the first column."""
@@ -35,17 +32,19 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `progress` holds the marks by which jobs know what it already includes.
+    """One state of a table: the files in `paths` but those `replaced`. Jobs mark in `progress` what it includes.
 
-    If this version only added rows, they are in its last `appended` paths. If it only altered rows, the
-    columns that it names as `intact` are as before.
+    If this version only added rows, they are in its last `appended` paths. If it only altered rows, `updates` may
+    hold their old and new forms, and the columns that it names as `intact` are as before.
     """
 
     number: int = 0
     paths: Sequence[str] = ()
     schema: str | None = None
     progress: Progress = field(default_factory=dict)
+    replaced: Sequence[str] = ()
     appended: int | None = None
+    updates: Sequence[str] = ()
     intact: Sequence[str] = ()
 
     @property
@@ -54,14 +53,11 @@ class Version:
 
     def to_json(self, location: str) -> str:
         """The table's own paths are kept relative to its `location`, so that it can be moved or copied."""
-        paths = [path.replace(f"{location}/", "./", 1) for path in self.paths]
-        return json.dumps(asdict(self) | {"paths": paths}, indent=1)
+        return json.dumps(asdict(self), indent=1).replace(json.dumps(f"{location}/")[:-1], '"./')
 
     @classmethod
     def from_json(cls, text: str, location: str) -> "Version":
-        saved = json.loads(text)
-        paths = [location + path[1:] if path.startswith("./") else path for path in saved["paths"]]
-        return cls(**saved | {"paths": paths})
+        return cls(**json.loads(text.replace('"./', json.dumps(f"{location}/")[:-1])))
 
 
 class StoredTable:
@@ -71,6 +67,8 @@ class StoredTable:
     and a SQL expression whose values get folders of their own, so that one value can be read alone.
     """
 
+    write_options: Mapping[str, object] = {}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -105,29 +103,28 @@ class StoredTable:
                 step //= 2
         if number == self.version.number:
             return False
-        self.version = self._version(number)
+        self.version = self.version_at(number)
         return True
 
-    def read(self) -> DataFrame:
-        return self._scan(self.version.paths)
+    def version_at(self, number: int) -> Version:
+        return Version.from_json(self._version_file(number).read_text(), self.location)
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of this version, or of an earlier one while its files last."""
+        version = self.version if number in (None, self.version.number) else self.version_at(number)
+        return self.scan(self._without(version.paths, version.replaced))
 
     def read_partitions(self, values: Collection[object]) -> DataFrame:
         """Read some `partition_by` values. The folders of the others are not even listed."""
-        return self._scan(self._paths_of(values))
-
-    def read_appends(self, numbers: Collection[int]) -> DataFrame:
-        """The rows that these versions appended. Those that changed or replaced rows give none."""
-        return self._scan([path for number in numbers for path in self._version(number).appended_paths])
-
-    def only_grew_since(self, number: int, column: str | None = None) -> bool:
-        """Whether every version after that one left `column` intact, or was an append whose files are still there."""
+        return self.scan(self._without(self._paths_of(values), self.version.replaced))
 
-        def grew(version: Version) -> bool:
-            if version.appended is None:
-                return column in version.intact
-            return all(SharedPath(self.spark, path).exists() for path in version.appended_paths)
+    def scan(self, paths: Iterable[str], *more_columns: str) -> DataFrame:
+        schema = ", ".join([self.spec.ddl if self.spec else self.existing().version.schema, *more_columns])
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-        return all(grew(self._version(later)) for later in range(self.version.number, number, -1))
+    def files(self, paths: Iterable[str] | None = None) -> list[str]:
+        """The files that count, in some of the version's paths or in all."""
+        return sorted(_files_of(self.scan(self.version.paths if paths is None else paths)) - set(self.version.replaced))
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and failed writes, for a retention policy to clear away."""
@@ -140,10 +137,11 @@ class StoredTable:
     def start_from(self, paths: Sequence[str], progress: Progress | None = None) -> None:
         """Begin as a copy of existing Parquet data, sharing its files. Does nothing once begun."""
         if not self.version.number:
-            self._commit([SharedPath(self.spark, path).uri for path in paths], None, progress, len(paths))
+            self._commit([SharedPath(self.spark, path).uri for path in paths], None, progress, appended=len(paths))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        self._write(rows, self.version.paths, progress, is_append=True)
+        added = self._write(rows)
+        self._commit([*self.version.paths, *added], rows, progress, appended=len(added))
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose `key` is not stored yet."""
@@ -153,113 +151,96 @@ class StoredTable:
         self.append(rows)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        self._write(rows, (), progress)
+        self._commit(self._write(rows), rows, progress)
 
-    def replace_partitions(self, values: Collection[object], rows: DataFrame, progress: Progress | None = None) -> None:
-        """Replace all rows of some `partition_by` values."""
-        replaced = set(self._paths_of(values))
-        self._write(rows, [path for path in self.version.paths if path not in replaced], progress)
+    def reorganize(self, paths: Collection[str], rows: DataFrame, verify: Callable, **options: object) -> None:
+        """Replace some paths with the same `rows` in new files, unless `verify` raises on reading those."""
+        added, given_up = self._write(rows, **options), set(paths)
+        verify(self.scan(added))
+        self._commit([*(path for path in self.version.paths if path not in given_up), *added], rows, None, appended=0)
 
     def rewrite(
         self,
         keys: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
+        change: Change,
         progress: Progress | None = None,
         intact: Sequence[str] = (),
+        record: Change | None = None,
+        within: Collection[object] | None = None,
     ) -> None:
         """Pass the rows of the files that hold any of `keys` through `change`; keep the other files.
 
-        A small table is passed whole, and so is one with `keys` in more than `MAX_PATHS` files.
+        The keys are sought only `within` some `partition_by` values, if given. What is small is passed whole.
         If `change` keeps every row, `intact` may name columns that it leaves alone, so that copies of them stay valid.
+        `record` makes of the same rows their entry in the change feed.
         """
-        current = self.read()
-        if self.version.paths and not fits_broadcast(current):
-            placed = current.select(*keys.columns, "_metadata.file_path")
+        rows = self.read() if within is None else self.read_partitions(within)
+        if fits_broadcast(rows):
+            touched, rows = _files_of(rows), spread(rows, keys.columns[0])
+        else:
+            placed = rows.select(*keys.columns, "_metadata.file_path")
             hits = lookup(placed, keys, keys.columns, "left_semi", null_safe=True).select("file_path").distinct()
-            touched = {_plain_uri(row.file_path) for row in hits.take(MAX_PATHS + 1)}
-            if len(touched) <= MAX_PATHS:
-                self._write(change(self._scan(sorted(touched))), self._paths_without(touched), progress, intact)
-                return
-        self._write(change(spread(current, keys.columns[0])), (), progress, intact)
-
-    def merge(self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None) -> None:
+            touched = {plain_uri(path) for (path,) in hits.collect()}
+            if strays := touched - _files_of(rows):
+                raise RuntimeError(f"{min(strays)} was read from {self.location} but is not among its files.")
+            rows = self.scan(sorted(touched))
+
+        updates = [self._new_folder()] if record else []
+        if record:
+            record(rows).write.parquet(*updates)
+        in_use = with_ancestors(self._without(self.version.paths, touched.union(self.version.replaced)))
+        kept, rows = [path for path in self.version.paths if path in in_use], change(rows)
+        self._commit([*kept, *self._write(rows)], rows, progress, touched, updates=updates, intact=intact)
+
+    def merge(self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None, **search: object) -> None:
         """Replace all stored rows that have one of `keys` with `rows`."""
 
         def swap(stored: DataFrame) -> DataFrame:
             return lookup(stored, keys, keys.columns, "left_anti", null_safe=True).unionByName(rows)
 
         if self.version.paths:
-            self.rewrite(keys, swap, progress)
+            self.rewrite(keys, swap, progress, **search)
         else:
             self.replace(rows, progress)
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        schema = self.spec.ddl if self.spec else self.existing().version.schema
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
-
-    def _files(self, paths: Sequence[str]) -> list[str]:
-        return [_plain_uri(path) for path in self._scan(paths).inputFiles()]
-
     def _paths_of(self, values: Collection[object]) -> list[str]:
         folders = {f"{self.partition_by[0]}={value}" for value in values}
         return [path for path in self.version.paths if folders.intersection(path.split("/")[-2:])]
 
-    def _paths_without(self, files: set[str]) -> list[str]:
-        """The version's paths less some files. Only the folders that hold one of them are listed file by file."""
-        ancestors = {path.rsplit("/", up)[0] for path in files for up in range(path.count("/"))}
-        listed = set(self._files([path for path in self.version.paths if path in ancestors]))
-        if not files <= listed:
-            raise RuntimeError(f"{min(files - listed)} was read from {self.location} but is not among its files.")
-        return [path for path in self.version.paths if path not in ancestors] + sorted(listed - files)
-
-    def _version(self, number: int) -> Version:
-        return Version.from_json(self._version_file(number).read_text(), self.location)
+    def _without(self, paths: Sequence[str], files: Collection[str]) -> Sequence[str]:
+        """Paths less some files. Only the folders that hold one of them are listed file by file."""
+        holders = with_ancestors(files).intersection(paths)
+        return sorted(set(paths) - holders | _files_of(self.scan(holders)).difference(files)) if holders else paths
 
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/_versions/{number:010d}.json")
 
-    def _write(
-        self,
-        rows: DataFrame,
-        kept: Sequence[str],
-        progress: Progress | None,
-        intact: Sequence[str] = (),
-        is_append: bool = False,
-    ) -> None:
-        if len(kept) >= MAX_PATHS:
-            by_size = sorted(kept, key=lambda path: SharedPath(self.spark, path).size(), reverse=True)
-            kept = [*by_size[: MAX_PATHS // 2], *self._write_files(self._scan(by_size[MAX_PATHS // 2 :]))]
-        if self.spec:
-            rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.spec.columns.items()))
-        added = self._write_files(rows)
-        schema = ", ".join(map(" ".join, rows.dtypes))
-        self._commit([*kept, *added], schema, progress, len(added) if is_append else None, intact)
+    def _new_folder(self) -> str:
+        return f"{self.location}/data/{self.version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _write_files(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, **options: object) -> list[str]:
         """Write to a new folder, and return it, or the folders of its `partition_by` values."""
-        folder = f"{self.location}/data/{self.version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        folder, options = self._new_folder(), {**self.write_options, **options}
+        if self.spec:
+            rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.spec.columns.items()))
         if not self.partition_by:
-            rows.write.parquet(folder)
+            rows.write.options(**options).parquet(folder)
             return [folder]
         name, value = self.partition_by
         # Rebalancing splits a partition further if its parts are still too large for one task.
         parts = 1 if fits_broadcast(rows) else _PARTS_PER_VALUE
         filed = rows.selectExpr("*", f"{value} AS {name}", f"pmod(hash({rows.columns[0]}), {parts}) AS _part")
-        filed.hint("rebalance", name, "_part").drop("_part").write.partitionBy(name).parquet(folder)
+        filed.hint("rebalance", name, "_part").drop("_part").write.options(**options).partitionBy(name).parquet(folder)
         children = SharedPath(self.spark, folder).child_names()
         return [f"{folder}/{child}" for child in sorted(children) if child.startswith(f"{name}=")]
 
     def _commit(
-        self,
-        paths: Sequence[str],
-        schema: str | None,
-        progress: Progress | None,
-        appended: int | None = None,
-        intact: Sequence[str] = (),
+        self, paths: Sequence[str], rows: DataFrame | None, marks: Progress | None, replaced: Iterable[str] = (), **how
     ) -> None:
-        schema = self.spec.ddl if self.spec else schema
-        marks = {**self.progress, **(progress or {})}
-        version = Version(self.version.number + 1, paths, schema, marks, appended, intact)
+        schema = self.spec.ddl if self.spec else None if rows is None else ", ".join(map(" ".join, rows.dtypes))
+        listed = set(paths)
+        replaced = sorted(file for file in {*self.version.replaced, *replaced} if with_ancestors([file]) & listed)
+        version = Version(self.version.number + 1, paths, schema, {**self.progress, **(marks or {})}, replaced, **how)
         try:
             self._version_file(version.number).create_text(version.to_json(self.location))
         except FileExistsError as clash:
@@ -280,7 +261,5 @@ def unwatch(name: Hashable) -> None:
     _watchers.pop(name, None)
 
 
-def _plain_uri(encoded: str) -> str:
-    """A percent-encoded file name from Spark, spelled as `SharedPath.uri` spells it."""
-    scheme, host, path, _, _ = urlsplit(encoded)
-    return f"{scheme}://{host}{unquote(path)}" if host else f"{scheme}:{unquote(path)}"
+def _files_of(scan: DataFrame) -> set[str]:
+    return set(map(plain_uri, scan.inputFiles()))

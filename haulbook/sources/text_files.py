@@ -24,9 +24,9 @@ _OPTIONS = {
 }
 
 
-def write_text(rows: DataFrame, location: str, file_format: str = "csv") -> None:
+def write_text(rows: DataFrame, location: str, file_format: str = "csv", partition_by: list[str] | None = None) -> None:
     """Write to a new folder. In CSV, null is an empty field and empty text is `""`."""
-    rows.write.save(location, file_format, maxRecordsPerFile=ROWS_PER_FILE, **_OPTIONS[file_format])
+    rows.write.save(location, file_format, None, partition_by, maxRecordsPerFile=ROWS_PER_FILE, **_OPTIONS[file_format])
 
 
 def csv_header(spark: SparkSession, location: str) -> list[str]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.aggregates import aggregate
+from haulbook.sources.changes import read_appends
 from haulbook.sources.schemas import TableSpec
 from haulbook.sources.scratch import materialize, scratch_scope
 from haulbook.sources.stored import Progress, StoredTable
@@ -70,7 +71,11 @@ def add_totals(
 
 
 def for_each_batch(
-    source: DataFrame | StoredTable, checkpoint: str, handle: Callable[[MicroBatch], object], every: str | None = None
+    source: DataFrame | StoredTable,
+    checkpoint: str,
+    handle: Callable[[MicroBatch], object],
+    every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream from its saved progress. It polls at the interval `every`, or else drains its input and ends.
 
@@ -82,13 +87,14 @@ def for_each_batch(
     def run(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if follows_table:
-            rows = source.read_appends([commit.number for commit in rows.collect()])
+            rows = read_appends(source, [commit.number for commit in rows.collect()])
         with scratch_scope():
             handle(MicroBatch(rows, f"stream {stream_id}", number))
 
     stream = read_commits(source) if follows_table else source
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(run).start()
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).foreachBatch(run).start()
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

@@ -1,34 +1,31 @@
 """Booking one micro-batch after another, at a cost that follows the batch and not the ledger."""
 
-from contextvars import Context
-
 from pyspark.sql import DataFrame
 
 from haulbook.jobs.intake import Intake
 from haulbook.plans.names import Registry
-from haulbook.sources.buckets import BucketedTable
-from haulbook.sources.schemas import TableSpec
-
-TICKET_NUMBERS = TableSpec("ticket_numbers", {"ticket_number": "string"})
+from haulbook.sources.buckets import KeyFile
+from haulbook.sources.changes import only_grew_since, read_appends
+from haulbook.sources.scratch import KeptResult
 
 UNFILED_APPENDS = 32
 """The ledger's latest appends are searched as they are. When there are more than these, they are filed."""
 
-_FILED_VERSION = "ledger_version"
+_FILED_VERSION = "filed_ledger_version"
 
 
 class StreamIntake:
-    """An `Intake` that indexes the registry once per version, and files the ledger's ticket numbers in buckets.
+    """An `Intake` that indexes the registry once per version, and keeps the ledger's ticket numbers in a `KeyFile`.
 
-    The ledger stays the only record of what is billed. The buckets at `location` merely copy it as of a
-    version that they name, so a stop between any two writes loses nothing. Corrections change no ticket number
+    The ledger stays the only record of what is billed. The file at `location` merely copies it as of a
+    version that it names, so a stop between any two writes loses nothing. Corrections change no ticket number
     and leave that copy valid; after a restore it is made anew.
     """
 
     def __init__(self, intake: Intake, location: str, buckets: int):
         self.intake = intake
-        self._numbers = BucketedTable(intake.ledger.spark, location, TICKET_NUMBERS, ["ticket_number"], buckets)
-        self._registries: dict[int, Registry] = {}
+        self._numbers = KeyFile(intake.ledger.spark, location, "ticket_number", buckets)
+        self._indexed: KeptResult[Registry] = KeptResult()
 
     def admit(self, tickets: DataFrame) -> DataFrame:
         self.intake.refresh()
@@ -36,21 +33,18 @@ class StreamIntake:
 
     def _registry(self) -> Registry:
         version = self.intake.registry.version.number
-        if version not in self._registries:
-            # In a context of its own, so that the index outlasts the batch's scratch scope.
-            self._registries = {version: Context().run(Registry.of(self.intake.matchable_drivers()).indexed)}
-        return self._registries[version]
+        return self._indexed.get(version, lambda: Registry.of(self.intake.matchable_drivers()).indexed())
 
     def _booked_numbers(self, tickets: DataFrame) -> DataFrame:
         """Some of the ledger's ticket numbers, among them all that `tickets` carry."""
         ledger, numbers = self.intake.ledger, self._numbers
         filed, up_to_date = numbers.progress.get(_FILED_VERSION, 0), {_FILED_VERSION: ledger.version.number}
-        if not filed or not ledger.only_grew_since(filed, "ticket_number"):
-            numbers.replace(ledger.read(), up_to_date)
+        if not filed or not only_grew_since(ledger, filed, "ticket_number"):
+            numbers.replace(numbers.entries(ledger.read()), up_to_date)
         elif len(self._unfiled()) > UNFILED_APPENDS:
-            numbers.append(ledger.read_appends(self._unfiled()), up_to_date)
-        recent = ledger.read_appends(self._unfiled()).select("ticket_number")
-        return numbers.read_partitions(numbers.buckets_of(tickets)).union(recent)
+            numbers.append(numbers.entries(read_appends(ledger, self._unfiled())), up_to_date)
+        recent = read_appends(ledger, self._unfiled()).select("ticket_number")
+        return numbers.probe(tickets).union(recent)
 
     def _unfiled(self) -> range:
         return range(self._numbers.progress[_FILED_VERSION] + 1, self.intake.ledger.version.number + 1)

@@ -10,6 +10,7 @@ from haulbook.jobs.intake import Intake, last_load_id
 from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, statements
 from haulbook.plans.tickets import submitted_tickets
 from haulbook.sources.buckets import BUCKETS
+from haulbook.sources.changes import only_grew_since, read_appends
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import RAW_TICKETS, TICKET_PAYLOADS, TableSpec
 from haulbook.sources.stored import Progress, StoredTable
@@ -81,7 +82,7 @@ def _catch_up(balances: StoredTable, ledger: StoredTable, book: PriceBook) -> No
     if seen == ledger.version.number:
         return
     newer = range(seen + 1, ledger.version.number + 1)
-    recent = ledger.read_appends(newer) if ledger.only_grew_since(seen) else ledger.read()
+    recent = read_appends(ledger, newer) if only_grew_since(ledger, seen) else ledger.read()
     unpaid = recent.where(f"load_id > {balances.progress[_LAST_LOAD]}")
     # A ticket number is booked only once, so distinct counts of separate batches can be added.
     earned = aggregate(

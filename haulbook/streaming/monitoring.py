@@ -4,23 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.functions.aggregates import aggregate
 from haulbook.functions.parsing import json_members
 from haulbook.plans.names import Registry
 from haulbook.plans.tickets import feed_health
-from haulbook.sources.buckets import BUCKETS, BucketedTable
 from haulbook.sources.schemas import TableSpec
 from haulbook.sources.scratch import materialize
 from haulbook.sources.stored import StoredTable
 from haulbook.streaming.batches import MicroBatch, add_totals, first_arrivals, for_each_batch
+from haulbook.streaming.sessions import session_changes
 
 BURST_GAP_SECONDS = 600
 
 BURSTS = TableSpec(
     "bursts", {"ticket_number": "string", "first_at": "timestamp", "last_at": "timestamp", "submissions": "bigint"}
 )
-_SLOTS = BURSTS.with_columns(slot="bigint")
-_COMBINED = ("min(first_at) AS first_at", "max(last_at) AS last_at", "sum(submissions) AS submissions")
 
 
 def stream_feed_health(
@@ -38,52 +35,29 @@ def stream_feed_health(
 
 
 def stream_retry_bursts(
-    payloads: DataFrame,
-    checkpoint: str,
-    output: str,
-    gap_seconds: int = BURST_GAP_SECONDS,
-    every: str | None = None,
-    buckets: int = BUCKETS,
+    payloads: DataFrame, checkpoint: str, output: str, gap_seconds: int = BURST_GAP_SECONDS, every: str | None = None
 ) -> StreamingQuery:
     """Keep in `output` the runs of separate submissions that carry one ticket number, at most a gap apart.
 
-    A late submission can join two old bursts, so none is ever closed. Submissions are stored as
-    counts per time slot beside the checkpoint, in `buckets` folders by ticket number. A batch reads
-    and rewrites the slots and the bursts of its own buckets only.
+    A late submission can join two old bursts, so none is ever closed. Spark's state store holds each number's runs.
+    A batch appends its new bursts, and rewrites only the files of those that it has changed.
     """
-    bursts, slots = (
-        BucketedTable(payloads.sparkSession, location, spec, ["ticket_number"], buckets)
-        for location, spec in ((output, BURSTS), (f"{checkpoint}/slots", _SLOTS))
-    )
+    bursts = StoredTable(payloads.sparkSession, output, BURSTS)
     numbered = payloads.select(
         "submission_id", "received_at", F.inline(F.array(json_members("payload", ["ticket_number"])))
     ).where("ticket_number != ''")
 
     def handle(batch: MicroBatch) -> None:
-        arrived = materialize(_slots(batch.rows, gap_seconds))
-        touched = slots.buckets_of(arrived)
-        if not batch.is_in(slots):
-            both = slots.read_partitions(touched).unionByName(arrived)
-            slots.replace_partitions(touched, aggregate(both, ["ticket_number", "slot"], *_COMBINED), batch.progress)
-        bursts.replace_partitions(touched, _bursts(slots.read_partitions(touched), gap_seconds))
-
-    return for_each_batch(first_arrivals(numbered, "submission_id"), checkpoint, handle, every)
-
-
-def _slots(submissions: DataFrame, gap_seconds: int) -> DataFrame:
-    """Count submissions in slots one gap long. Those within a slot always belong to one burst."""
-    return aggregate(
-        submissions,
-        ["ticket_number", f"floor(unix_seconds(received_at) / {gap_seconds}) AS slot"],
-        "min(received_at) AS first_at",
-        "max(received_at) AS last_at",
-        "count(*) AS submissions",
-    )
-
-
-def _bursts(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    in_time = "(PARTITION BY ticket_number ORDER BY slot)"
-    pause = f"unix_micros(first_at) - unix_micros(lag(last_at) OVER {in_time})"
-    marked = slots.selectExpr("*", f"{pause} > {gap_seconds * 1_000_000} AS breaks")
-    numbered = marked.selectExpr("*", f"count_if(breaks) OVER {in_time} AS burst")
-    return aggregate(numbered, ["ticket_number", "burst"], *_COMBINED).where("submissions > 1")
+        # Computed even if it is a replay, or the steps before it would not save their state.
+        changes = materialize(batch.rows.withColumnRenamed("events", "submissions"))
+        if batch.is_in(bursts):
+            return
+        retracted, added = changes.where("sign < 0"), changes.where("sign > 0").drop("sign")
+        if retracted.isEmpty():
+            bursts.append(added, batch.progress)
+        else:
+            bursts.merge(retracted.select("ticket_number", "first_at"), added, batch.progress)
+
+    arrivals = first_arrivals(numbered, "submission_id")
+    runs = session_changes(arrivals, "ticket_number", "received_at", gap_seconds, least_events=2)
+    return for_each_batch(runs, checkpoint, handle, every)

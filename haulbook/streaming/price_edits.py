@@ -4,55 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.aggregates import aggregate
-from haulbook.jobs.upkeep import quarantine_edits
-from haulbook.operators.joins import lookup
-from haulbook.plans.edits import (
-    PRICE_KEY,
-    check_price_edits,
-    deciding_price_edits,
-    stack_price_tables,
-    unstack_price_table,
-)
+from haulbook.jobs.upkeep import LAST_NAMED_ID, quarantine_edits
+from haulbook.operators.numbering import assign_ids
+from haulbook.plans.edits import check_price_edits, stack_price_tables, unstack_price_table
 from haulbook.session import side_by_side
-from haulbook.sources.buckets import BUCKETS
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import AS_STORED, PRICE_EDITS, PRICE_TABLES, TableSpec
 from haulbook.sources.scratch import materialize
+from haulbook.sources.stored import StoredTable
 from haulbook.streaming.batches import MicroBatch, for_each_batch
 
 LIVE_PRICE_TABLES = tuple(AS_STORED[spec] for spec in PRICE_TABLES)
-"""A row added without an id is known by its edit: an edit still to come may claim any id given to it now."""
 
 
 def stream_price_edits(
-    edits: DataFrame, checkpoint: str, database: Database, every: str | None = None, buckets: int = BUCKETS
+    edits: DataFrame, checkpoint: str, database: Database, every: str | None = None
 ) -> StreamingQuery:
     """Merge each batch of edits into the database's price tables. Merging a batch twice changes nothing.
 
-    Give a database's edits either to this stream or to `merge_price_edits`: each keeps its own record of them.
-    The stream's has one row per edited price row, in `buckets` folders, of which a batch reads only its own.
+    After every batch the tables are what `merge_price_edits` makes of all edits so far, ids included. Give a
+    database's edits either to this stream or to that job: each keeps its own record of them.
     """
 
     def handle(batch: MicroBatch) -> None:
-        applied = database.streamed_edits(buckets)
-        checked = materialize(check_price_edits(batch.rows))
-        quarantine_edits(database, PRICE_EDITS, checked)
-        touched = applied.buckets_of(checked.where("problem IS NULL AND row_id IS NOT NULL"))
-        earlier = applied.read_partitions(touched)
-        changes = materialize(_effective_edits(checked.where("problem IS NULL"), earlier))
-        edited = {row.price_table for row in changes.select("price_table").distinct().collect()}
+        merge_deciding_edits(database, materialize(batch.rows))
 
-        def merge(spec: TableSpec) -> None:
-            keys = unstack_price_table(changes, spec, "new_edit_id").select(spec.id_column, "new_edit_id")
-            rows = unstack_price_table(changes.where("edit_type = 'upsert'"), spec, "new_edit_id")
-            database.stored(spec).merge(keys, rows)
-
-        side_by_side(database.spark, merge, [spec for spec in LIVE_PRICE_TABLES if spec.name in edited])
-        both = earlier.unionByName(changes.where("row_id IS NOT NULL"), allowMissingColumns=True)
-        latest = aggregate(both, PRICE_KEY, "max(edit_id) AS edit_id", f"{batch.number} AS merge_number")
-        applied.replace_partitions(touched, latest)
-
-    return for_each_batch(edits, checkpoint, handle, every)
+    return for_each_batch(deciding_edits(edits), checkpoint, handle, every, mode="update")
 
 
 def live_prices(database: Database) -> DataFrame:
@@ -60,9 +37,54 @@ def live_prices(database: Database) -> DataFrame:
     return stack_price_tables({spec: database.read(spec) for spec in LIVE_PRICE_TABLES}, "new_edit_id")
 
 
-def _effective_edits(valid: DataFrame, applied: DataFrame) -> DataFrame:
-    """The batch's additions, and its latest edit of each row unless a later one was applied before."""
-    earlier_batches = applied.selectExpr(*PRICE_KEY, "edit_id AS _applied")
-    deciding = lookup(deciding_price_edits(valid), earlier_batches, PRICE_KEY, "left_anti", where="_applied > edit_id")
-    additions = valid.where("row_id IS NULL").selectExpr(*deciding.columns, "edit_id AS new_edit_id")
-    return deciding.unionByName(additions, allowMissingColumns=True)
+def deciding_edits(edits: DataFrame) -> DataFrame:
+    """A stream, for update mode, of the checked edits. Each that names a row gives way to that row's highest so far.
+
+    Spark's state store remembers those, so a batch looks up its own rows and reads no other history.
+    """
+    checked = check_price_edits(edits)
+    names_a_row = "problem IS NULL AND row_id IS NOT NULL"
+    subject = f"if({names_a_row}, price_table, NULL) AS edited_table", f"if({names_a_row}, row_id, edit_id) AS subject"
+    latest = f"max_by(struct({', '.join(checked.columns)}), edit_id) AS edit"
+    return aggregate(checked, subject, latest).select("edit.*")
+
+
+def merge_deciding_edits(database: Database, edits: DataFrame) -> None:
+    """Apply a written batch of `deciding_edits`, with one commit per table, and quarantine the invalid ones."""
+    valid = edits.where("problem IS NULL")
+    named = dict(aggregate(valid, ["price_table"], "max(row_id)").collect())
+
+    def store(spec: TableSpec) -> None:
+        if spec is PRICE_EDITS:
+            quarantine_edits(database, spec, edits)
+        else:
+            own = unstack_price_table(valid, spec, "edit_id", "edit_type")
+            _merge_table(database.stored(spec), own, named[spec.name])
+
+    side_by_side(database.spark, store, [PRICE_EDITS, *(spec for spec in LIVE_PRICE_TABLES if spec.name in named)])
+
+
+def _merge_table(table: StoredTable, edits: DataFrame, greatest_named: int | None) -> None:
+    """Rows added without an id are known by `new_edit_id`, and numbered in its order after every given or named id.
+
+    An edit may still name one of those numbers. It then means another row, and the added ones move up.
+    """
+    key, stored = table.spec.id_column, table.read()
+    greatest_kept = stored.where("new_edit_id IS NULL").selectExpr(f"max({key})").first()[0]
+    known = [each for each in (table.progress.get(LAST_NAMED_ID), greatest_kept, greatest_named) if each is not None]
+
+    named = edits.where(f"{key} IS NOT NULL").selectExpr("*", "bigint(NULL) AS new_edit_id")
+    offered = edits.where(f"{key} IS NULL").withColumnRenamed("edit_id", "new_edit_id").select(*stored.columns)
+    values = ", ".join(name for name in stored.columns if name != key)
+    additions = aggregate(
+        stored.where("new_edit_id IS NOT NULL").union(offered),
+        ["new_edit_id"],
+        f"max({key}) AS old_id",
+        f"max(struct({values})) AS row",
+    )
+    numbered = assign_ids(additions, key, ["new_edit_id"], after=max(known, default=0))
+    moved = numbered.where(f"{key} IS DISTINCT FROM old_id")
+
+    keys = named.select(key, "new_edit_id").union(moved.select("old_id", "new_edit_id"))
+    rows = named.where("edit_type = 'upsert'").select(*stored.columns).unionByName(moved.select(key, "row.*"))
+    table.merge(keys, rows, {LAST_NAMED_ID: max(known, default=None)})

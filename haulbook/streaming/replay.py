@@ -1,6 +1,6 @@
-"""Feeding a stored table to a streaming job in several batches, to backfill it or to try it out."""
+"""Feeding stored tables to a job in several batches, to backfill it or to try it out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,26 +10,38 @@ from haulbook.sources.schemas import TableSpec
 from haulbook.sources.scratch import scratch_folder
 from haulbook.streaming.batches import read_inbox
 
-StreamStarter = Callable[[DataFrame, str], StreamingQuery]
 
+def in_batches(rows: DataFrame, spec: TableSpec, batches: int) -> list[DataFrame]:
+    """All of `rows` in consecutive, about equal ranges of their id. Some may be empty."""
+    number = _batch_number(_cuts(rows, spec, batches), spec)
+    return [rows.where(f"{number} = {batch}") for batch in range(batches)]
 
-def replay(rows: DataFrame, spec: TableSpec, start: StreamStarter, batches: int = 3) -> None:
-    """Deliver all of `rows` as files, in about equal ranges of their id, to the job `start(stream, checkpoint)`.
+
+def replay(feeds: Mapping[TableSpec, DataFrame], start: Callable[..., StreamingQuery], batches: int = 3) -> None:
+    """Deliver all rows of the `feeds` as files, in about equal ranges of their id, to `start(*streams, checkpoint)`.
 
     The job is started for each delivery and drains it, so every batch resumes from saved progress.
     """
-    spark = rows.sparkSession
-    folder, inbox = scratch_folder(spark), scratch_folder(spark)
-    outbox = f"{folder}/outbox"
+    spark = next(iter(feeds.values())).sparkSession
+    folder, inboxes = scratch_folder(spark), {spec: scratch_folder(spark) for spec in feeds}
+    for spec, rows in feeds.items():
+        cuts, outbox = _cuts(rows, spec, batches), f"{folder}/{spec.name}"
+        rows.selectExpr("*", f"{_batch_number(cuts, spec)} AS delivery").write.partitionBy("delivery").parquet(outbox)
+        if not cuts:
+            # An empty table is still delivered, as one empty batch.
+            rows.limit(0).write.mode("ignore").parquet(f"{outbox}/delivery=0")
+    for number in range(batches):
+        deliveries = {spec: SharedPath(spark, f"{folder}/{spec.name}/delivery={number}") for spec in feeds}
+        if due := [spec for spec in feeds if deliveries[spec].exists()]:
+            for spec in due:
+                deliveries[spec].move_to(f"{inboxes[spec]}/{number}")
+            start(*(read_inbox(spark, *each) for each in inboxes.items()), f"{folder}/progress").awaitTermination()
+
+
+def _cuts(rows: DataFrame, spec: TableSpec, batches: int) -> list[int]:
     shares = ", ".join(f"{part / batches}D" for part in range(1, batches + 1))
-    cuts = rows.selectExpr(f"approx_percentile({spec.id_column}, array({shares}), 100)").first()[0] or []
+    return rows.selectExpr(f"approx_percentile({spec.id_column}, array({shares}), 100)").first()[0] or []
 
-    delivery = " + ".join(["0", *(f"if({spec.id_column} > {cut}, 1, 0)" for cut in cuts[:-1])])
-    rows.selectExpr("*", f"{delivery} AS delivery").write.partitionBy("delivery").parquet(outbox)
-    if not cuts:
-        # An empty table is still delivered, as one empty batch.
-        rows.limit(0).write.mode("ignore").parquet(f"{outbox}/delivery=0")
-    for number in range(batches):
-        if (files := SharedPath(spark, f"{outbox}/delivery={number}")).exists():
-            files.move_to(f"{inbox}/{number}")
-            start(read_inbox(spark, spec, inbox), f"{folder}/progress").awaitTermination()
+
+def _batch_number(cuts: list[int], spec: TableSpec) -> str:
+    return " + ".join(["0", *(f"if({spec.id_column} > {cut}, 1, 0)" for cut in cuts[:-1])])

@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.llm.language_tagger import LanguageTagger, Spellings, fit_tagger
@@ -20,7 +20,6 @@ def train_tagger(
     documents: DataFrame,
     examples_per_language: int = 500,
     max_examples: int = 20_000,
-    example_chars: int = 1_000,
     lexicon_words: int = 200,
     mean_run: int = 20,
     steps: int = 40,
@@ -28,25 +27,20 @@ def train_tagger(
 ) -> LanguageTagger:
     """Fit a word-labelling model to the `text` and `lang` of `documents`.
 
-    The sample is bounded: about `examples_per_language` documents of each language and `max_examples` in
-    all, drawn by the hash of their text, each giving a passage of `example_chars` from a random place.
-    The `lexicon_words` commonest words of a language are its lexicon. Training takes `steps` batches in
-    which the language changes about every `mean_run` words.
+    The sample is bounded in rows: up to `examples_per_language` distinct texts of each language, drawn by their hash,
+    and `max_examples` in all, taken from the languages in turn. Each is learned from whole. The `lexicon_words`
+    commonest words of a language are its lexicon. Training takes `steps` batches in which the language changes about
+    every `mean_run` words.
 
-    Rows with a null `lang`, or a text without letters, teach nothing.
+    Repeated texts count once. Rows with a null `lang`, or a text without letters, teach nothing, and an empty table
+    gives a model of no language. Other columns play no part.
     """
-    labelled = documents.where("lang IS NOT NULL").select("lang", "text")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
-    lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64("text", F.lit(seed))
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - example_chars + 1, F.lit(1)))
-    passages = lettered.join(F.broadcast(sizes), "lang").select(
-        ((draw / 2.0**64 + 0.5) * F.col("count")).alias("rank"),
-        "lang",
-        F.substring("text", start.cast("int"), example_chars).cast("binary").alias("text"),
-    )
-    drawn = passages.where(F.col("rank") <= examples_per_language).distinct()
-    sample = drawn.orderBy("rank", "lang").take(max_examples)
+    labelled = documents.where("lang IS NOT NULL").select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("draw"))
+    draws = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "draw").distinct()
+    ranked = draws.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    drawn = ranked.where(F.col("rank") <= examples_per_language).orderBy("rank", "lang").limit(max_examples)
+    examples = labelled.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw")
+    sample = sorted(examples.agg(F.min(F.col("text").cast("binary")).alias("text")).collect())
     texts = [row.text.decode(errors="replace") for row in sample]
     return fit_tagger(texts, [row.lang for row in sample], lexicon_words, mean_run, steps, seed)
 
@@ -59,8 +53,8 @@ def identify_languages(documents: DataFrame, model: LanguageTagger, name: str =
     spans  the runs of words of one likeliest language, in code points, ends exclusive
 
     A text that is null or has no letter is `und` with score 0, as is every text under a model that learned
-    no language. Only `text` is read, row by row, and nothing is shuffled. The model's size depends on the
-    number of languages alone.
+    no language. Only `text` is read, row by row and whole, so repeated rows are labelled alike, other columns pass
+    through, an empty table stays empty, and nothing is shuffled. The model's size depends on its languages alone.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return documents.withColumn(name, text_function(lambda texts: _label(texts, shared.value), _LABEL)("text"))

@@ -34,16 +34,31 @@ def letter_codes() -> np.ndarray:
     return codes[: np.flatnonzero(codes)[-1] + 2]
 
 
-class Spellings:
-    """The words of some texts, and the hashed features of each distinct word. A word holds at least one letter."""
+class Words:
+    """The `words` of some texts, and the `hashes` of the distinct ones. A word holds at least one letter."""
 
     def __init__(self, texts: Sequence[str], codes: np.ndarray):
         self.offsets = np.cumsum([0, *map(len, texts)])
-        letters = codes.take(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), mode="clip")
-        self.words = _with_a_letter(Runs.where(letters > 0, self.offsets), letters, self.offsets)
+        self.joined = "".join(texts)
+        self.letters = codes.take(np.frombuffer(self.joined.encode("utf-32-le"), np.uint32), mode="clip")
+        self.words = _with_a_letter(Runs.where(self.letters > 0, self.offsets), self.letters, self.offsets)
 
-        hashes = SpanHasher(letters.tobytes())(2 * self.words.starts, 2 * self.words.ends)
+        hashes = SpanHasher(self.letters.tobytes())(2 * self.words.starts, 2 * self.words.ends)
         self.spelling_of, self.hashes = pd.factorize(hashes)
+
+    def passage(self, length: int, random: np.random.Generator) -> str:
+        """Up to `length` consecutive words from a random place in a random text, so long texts weigh no more."""
+        text = random.choice(np.flatnonzero(self.words.per_text))
+        first, end = self.words.first[text : text + 2]
+        start = random.integers(first, max(end - length, first) + 1)
+        return self.joined[self.words.starts[start] : self.words.ends[min(start + length, end) - 1]]
+
+
+class Spellings(Words):
+    """Words with the hashed features of each distinct one."""
+
+    def __init__(self, texts: Sequence[str], codes: np.ndarray):
+        super().__init__(texts, codes)
         examples = np.empty(len(self.hashes), np.int64)
         examples[self.spelling_of] = np.arange(len(self.words))
         lengths = self.words.ends[examples] - self.words.starts[examples]
@@ -52,7 +67,7 @@ class Spellings:
         self.spaced_lengths = lengths + 1
         self.starts = np.cumsum(self.spaced_lengths) - self.spaced_lengths
         spelled = np.zeros(self.spaced_lengths.sum(), np.uint16)
-        spelled[ranges(self.starts, lengths)] = letters[ranges(self.words.starts[examples], lengths)]
+        spelled[ranges(self.starts, lengths)] = self.letters[ranges(self.words.starts[examples], lengths)]
         read = SpanHasher(spelled.tobytes()).leading
         remaining = np.repeat(self.starts + self.spaced_lengths, self.spaced_lengths) - np.arange(len(spelled))
 
@@ -100,19 +115,15 @@ def fit_tagger(
     languages, numbers = np.unique(np.array(labels, object), return_inverse=True)
     codes, count, random = letter_codes(), len(languages), np.random.default_rng(seed)
     weights = [np.zeros((rows, count), np.float32) for rows in (1 << _FEATURE_BITS, count, count)]
-    by_language = [[texts[at] for at in np.flatnonzero(numbers == number)] for number in range(count)]
-    model = LanguageTagger(tuple(languages), codes, *_lexicon(by_language, codes, lexicon_words), *weights)
+    by_language = [Words([texts[at] for at in np.flatnonzero(numbers == each)], codes) for each in range(count)]
+    model = LanguageTagger(tuple(languages), codes, *_lexicon(by_language, lexicon_words), *weights)
 
     squares = [np.full_like(each, 1e-2) for each in weights]
-    sizes = np.array([len(text.split()) for text in texts])
-    for _ in range(steps if count > 1 else 0):
-        drawn = random.permutation(len(texts))
-        drawn = drawn[: np.searchsorted(np.cumsum(sizes[drawn]), _WORDS_PER_STEP) + 1]
-        spellings = Spellings([texts[at] for at in drawn], codes)
-        if not len(spellings.words):
-            continue
-        order = _spliced(spellings.words, mean_run, random)
-        gradients = _gradients(model, spellings, order, numbers[drawn][spellings.words.owners[order]])
+    spoken = [number for number, examples in enumerate(by_language) if len(examples.words)]
+    for _ in range(steps if len(spoken) > 1 else 0):
+        turns = random.choice(spoken, max(_WORDS_PER_STEP // mean_run, len(spoken)))
+        spellings = Spellings([by_language[at].passage(random.geometric(1 / mean_run), random) for at in turns], codes)
+        gradients = _gradients(model, spellings, turns[spellings.words.owners])
         rates = (_LEARNING_RATE, _LEARNING_RATE, _TRANSITION_RATE)
         for each, square, gradient, rate in zip(weights, squares, gradients, rates, strict=True):
             square += gradient**2
@@ -134,28 +145,19 @@ def _slots(values: np.ndarray, kind: int) -> np.ndarray:
     return (scattered >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
 
 
-def _lexicon(by_language: Sequence[Sequence[str]], codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    common = []
-    for texts in by_language:
-        spellings = Spellings(texts, codes)
-        common.append(spellings.hashes[np.argsort(-np.bincount(spellings.spelling_of), kind="stable")[:size]])
+def _lexicon(by_language: Sequence[Words], size: int) -> tuple[np.ndarray, np.ndarray]:
+    common = [each.hashes[np.argsort(-np.bincount(each.spelling_of), kind="stable")[:size]] for each in by_language]
     lexicon = np.unique(np.concatenate([np.zeros(1, np.uint64), *common]))
     listed = np.array([np.isin(lexicon, words) for words in common], np.float32)
     return lexicon, listed.reshape(len(common), len(lexicon)).T
 
 
-def _spliced(words: Runs, mean_run: int, random: np.random.Generator) -> np.ndarray:
-    """An order of the words in which runs of about `mean_run` from different texts take turns."""
-    runs = np.cumsum(changes(words.owners) | (random.random(len(words)) < 1 / mean_run))
-    return np.argsort(random.permutation(runs[-1] + 1)[runs], kind="stable")
-
-
 def _gradients(
-    model: LanguageTagger, spellings: Spellings, order: np.ndarray, labels: np.ndarray
+    model: LanguageTagger, spellings: Spellings, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Observed less expected counts of the hashed features, the lexicon features and the transitions."""
-    sequence = spellings.spelling_of[order]
-    beliefs = forward_backward(model.scores(spellings)[sequence], model.transitions, order == order[0])
+    """Observed less expected counts of hashed features, lexicon features and transitions, with all words in a row."""
+    sequence = spellings.spelling_of
+    beliefs = forward_backward(model.scores(spellings)[sequence], model.transitions, np.arange(len(sequence)) == 0)
     observed = np.eye(len(model.languages), dtype=np.float32)[labels]
     surprise = _sum_rows(observed - beliefs.marginals(), sequence, len(spellings.hashes))
 

@@ -1,6 +1,9 @@
+import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from haulbook.llm import queries
@@ -60,6 +63,36 @@ def test_code_switched_and_odd_texts(spark):
     assert by_id[9006]["lang"] in model.languages
 
 
+def test_a_language_is_learned_from_few_repeated_texts_and_from_words_far_into_them(spark):
+    numbers = "12 345 " * 2000
+    rare = [(n, f"{numbers}{prose(n % 2, 30, SYLLABLES['cc'])} {numbers}", "cc") for n in range(600)]
+    common = [(n, prose(n, 40, SYLLABLES["aa"]), "aa") for n in range(600, 640)]
+    model = train_tagger(documents(spark, rare + common), examples_per_language=5)
+    unseen = [(1, prose("new", 20, SYLLABLES["cc"])), (2, prose("new", 20, SYLLABLES["aa"]))]
+    assert tuples(identify_languages(documents(spark, unseen), model), "language.lang") == [("cc",), ("aa",)]
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    held_out = [zlib.crc32(str(n).encode()) % 4 == 2 for n in range(40)]
+    langs = ["aa", "bb"] * 20
+    columns = {"doc_id": range(40), "text": [prose(n, 30, SYLLABLES[lang]) for n, lang in enumerate(langs)]}
+
+    def predictions(name: str, labels: list[str]) -> list[tuple]:
+        (tmp_path / name).mkdir()
+        pq.write_table(pa.table(columns | {"lang": labels}), tmp_path / name / "documents.parquet")
+        return sorted(tuples(queries.document_languages(spark, str(tmp_path / name))))
+
+    honest = predictions("honest", langs)
+    assert [row[1:3] for row in honest] == list(zip(held_out, langs, strict=True))
+    assert predictions("mislabelled", ["zz" if hidden else lang for hidden, lang in zip(held_out, langs)]) == honest
+
+
+def test_of_equally_likely_languages_the_first_by_name_wins(spark):
+    untrained = train_tagger(documents(spark, [(1, "one", "bb"), (2, "two", "aa")]), steps=0)
+    labelled = identify_languages(documents(spark, [(1, "three words here")]), untrained)
+    assert tuples(labelled, "language.lang", "language.score") == [("aa", 0.5)]
+
+
 def test_a_model_that_learned_nothing_leaves_all_undetermined(spark):
     model = train_tagger(documents(spark, []))
     assert tuples(identify_languages(documents(spark, [(1, "words")]), model), "language.lang") == [("und",)]

@@ -18,16 +18,17 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from math import ceil
 from string import punctuation
 from urllib.parse import quote
 
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm.columns import text_or_empty
 from haulbook.llm.row_batches import map_rows
+from haulbook.llm.task_files import BUFFER_BYTES, locate, new_file
 from haulbook.llm.warc_records import BLANK_LINE, Archive, Record, encode_record, parse_fields
 from haulbook.operators.joins import lookup
 from haulbook.sources.paths import SharedPath
@@ -42,7 +43,8 @@ RECORD_COLUMNS = (
     "payload binary, payload_bytes bigint, payload_digest string"
 )
 
-_BUFFER_BYTES = 1 << 20
+_LEAST_SPLITS = 4
+"""Of the largest file, so that no task is left alone with it."""
 
 
 def write_warc(
@@ -79,27 +81,34 @@ def write_warc(
     return materialize(map_rows(rows, write, "path string, records bigint"))
 
 
-def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None) -> DataFrame:
     """The records of all `.warc` and `.warc.gz` files in `folder`, in `RECORD_COLUMNS`.
 
     `payload` is the block less its HTTP header. `payload_digest` is its SHA-1 in base 32. A revisit holds no
     payload, and reports the size and digest that its headers state. Where a file's chain of records breaks,
     one row of the type `damaged` gives the offset, and the rest of that file is not read.
+
+    Unless `split_bytes` is given, splits are small enough to give every core one, and `SPLIT_BYTES` at most.
     """
     if not SharedPath(spark, folder).child_names():
         return spark.createDataFrame([], RECORD_COLUMNS)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    count, total, largest = files.where("length > 0").selectExpr("count(*)", "sum(length)", "max(length)").first()
+    if not count:
+        return spark.createDataFrame([], RECORD_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = split_bytes or min(SPLIT_BYTES, ceil(largest / _LEAST_SPLITS), ceil(total / cores))
     splits = files.where("length > 0").selectExpr(
         "path", "length", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS offset"
     )
-    count, last_offset = splits.agg(F.count("*"), F.coalesce(F.max("offset"), F.lit(0))).first()
 
     def dealt_out(starts: DataFrame) -> DataFrame:
         end = f"least(length, (offset div {split_bytes} + 1) * {split_bytes})"
-        return starts.repartition(max(count, 1), "path", "offset").selectExpr("path", "length", "offset", end)
+        tasks = max(ceil(total / SPLIT_BYTES), min(count, _LEAST_SPLITS * cores), cores)
+        return starts.repartition(tasks, "path", "offset").selectExpr("path", "length", "offset", end)
 
     exits = materialize(map_rows(dealt_out(splits), _scan_splits, "path string, offset bigint, target bigint"))
-    entries = _reachable(splits.where("offset = 0"), exits, steps=last_offset // split_bytes)
+    entries = _reachable(splits.where("offset = 0"), exits, steps=(largest - 1) // split_bytes)
     return map_rows(dealt_out(entries), _read_splits, RECORD_COLUMNS)
 
 
@@ -157,14 +166,11 @@ def _write_file(folder: str, date: str, gzip_level: int | None, pages: Iterator[
     if (first := next(pages, None)) is None:
         return
     name = f"part-{TaskContext.get().partitionId():05}.warc" + ("" if gzip_level is None else ".gz")
-    store, location = _locate(folder)
-    store.create_dir(location)
-    draft, records = f"{location}/_{uuid.uuid4().hex}.draft", 0
-    with store.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as file:
+    records = 0
+    with new_file(f"{folder}/{name}") as file:
         for page in chain([first], pages):
             file.write(encode_record(*_page_record(date, *page), gzip_level))
             records += 1
-    store.move(draft, f"{location}/{name}")
     yield f"{folder}/{name}", records
 
 
@@ -196,11 +202,6 @@ def _sha1(payload: bytes) -> str:
 
 @contextmanager
 def _open_archive(path: str, length: int) -> Iterator[Archive]:
-    store, location = _locate(path)
-    with io.BufferedReader(store.open_input_file(location), _BUFFER_BYTES) as file:
+    store, location = locate(path)
+    with io.BufferedReader(store.open_input_file(location), BUFFER_BYTES) as file:
         yield Archive(file, length)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Resolve a qualified Hadoop path, which unlike a URI has nothing escaped."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))

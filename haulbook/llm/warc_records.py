@@ -1,5 +1,6 @@
 """Single records of the WARC 1.1 format (ISO 28500), plain or as one gzip member each."""
 
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -13,8 +14,8 @@ BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
 _READ_BYTES = 1 << 13
 _SCAN_BYTES = 1 << 20
-_LONGEST_HEADER = 1 << 24
-_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
+_FIELD_LINE = re.compile(rb"([ \t]|[^:\s]+:).*\r\n")
 
 
 @dataclass(frozen=True)
@@ -59,48 +60,40 @@ class Archive:
                     yield low + found.start(), parsed[1]
 
     def read(self, offset: int, with_block: bool = True) -> tuple[Record, int] | None:
-        """The record at `offset` and the offset of its successor, or None if no whole record is there."""
+        """The record at `offset` and the offset of its successor, or None if no whole record is there.
+
+        Neither header nor block has a greatest length, and leaving out the block changes no verdict.
+        """
         self._file.seek(offset)
-        return self._read_member(with_block) if self._is_gzip else self._read_plain(offset, with_block)
-
-    def _read_plain(self, offset: int, with_block: bool) -> tuple[Record, int] | None:
-        start = self._file.read(_READ_BYTES // 8)
-        while BLANK_LINE not in start and len(start) < _LONGEST_HEADER and _VERSION_LINE.match(start):
-            if not (more := self._file.read(len(start))):
-                break
-            start += more
-        if not (header := _parse_header(start)):
-            return None
-        fields, block_start, block_end = header
-        if offset + block_end + len(BLANK_LINE) > self._size:
-            return None
-        self._file.seek(offset + (block_start if with_block else block_end))
-        block = self._file.read(block_end - block_start) if with_block else b""
-        is_closed = self._file.read(len(BLANK_LINE)) == BLANK_LINE
-        return (Record(fields, block), self._file.tell()) if is_closed else None
+        if not self._is_gzip:
+            record = _parse_record(self._file, self._size, with_block)
+            return record and (record, self._file.tell())
 
-    def _read_member(self, with_block: bool) -> tuple[Record, int] | None:
-        member, content = zlib.decompressobj(_GZIP), bytearray()
+        member, content = zlib.decompressobj(_GZIP), io.BytesIO()
         try:
             while not member.eof and (data := self._file.read(_READ_BYTES)):
-                inflated = member.decompress(data)
-                if with_block or len(content) < _LONGEST_HEADER:
-                    content += inflated
+                content.write(member.decompress(data))
         except zlib.error:
             return None
-        if not member.eof or not (header := _parse_header(content)):
-            return None
-        fields, block_start, block_end = header
-        if with_block and content[block_end:] != BLANK_LINE:
-            return None
-        return Record(fields, bytes(content[block_start:block_end])), self._file.tell() - len(member.unused_data)
+        size = content.tell()
+        content.seek(0)
+        record = _parse_record(content, size, with_block) if member.eof else None
+        return (record, self._file.tell() - len(member.unused_data)) if record and content.tell() == size else None
 
 
-def _parse_header(start: bytes) -> tuple[dict[str, str], int, int] | None:
-    """The fields of a record that begins with `start`, and where its block starts and ends."""
-    header_end = start.find(BLANK_LINE)
-    if header_end < 0 or not _VERSION_LINE.match(start):
+def _parse_record(stream: BinaryIO, size: int, with_block: bool) -> Record | None:
+    """Read a record from where a stream of `size` bytes stands, and leave it at the record's end."""
+    lines = [stream.read(len(_VERSION_LINES[0]))]
+    if lines[0] not in _VERSION_LINES:
+        return None
+    while _FIELD_LINE.fullmatch(line := stream.readline()):
+        lines.append(line)
+    fields = parse_fields(b"".join(lines).removesuffix(b"\r\n"))
+    if line != b"\r\n" or not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+        return None
+    block_end = stream.tell() + int(fields["content-length"])
+    if block_end + len(BLANK_LINE) > size:
         return None
-    fields, block_start = parse_fields(start[:header_end]), header_end + len(BLANK_LINE)
-    length = fields.get("content-length", "")
-    return (fields, block_start, block_start + int(length)) if re.fullmatch("[0-9]{1,18}", length) else None
+    block = stream.read(block_end - stream.tell()) if with_block else b""
+    stream.seek(block_end)
+    return Record(fields, block) if stream.read(len(BLANK_LINE)) == BLANK_LINE else None

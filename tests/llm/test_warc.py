@@ -1,10 +1,11 @@
 import gzip
 import hashlib
 from base64 import b32encode
+from unittest.mock import patch
 
 import pytest
 
-from haulbook.llm import queries
+from haulbook.llm import queries, warc
 from haulbook.llm.warc import read_warc, write_warc
 from haulbook.llm.warc_records import encode_record
 from tests.llm.corpus import assert_same_rows, prose, sample_table, tuples, with_clashing_columns
@@ -63,6 +64,20 @@ def test_foreign_files_with_nested_gzip_members_and_a_broken_end(spark, tmp_path
     assert_same_rows(tuples(read_warc(spark, str(tmp_path), split_bytes=500), "record_type", "payload"), expected)
 
 
+@pytest.mark.parametrize("gzip_level", [None, 1])
+def test_a_huge_header_hides_no_later_record(spark, tmp_path, gzip_level):
+    uris = ["a", "x" * (17 << 20), *(prose(n, 50).replace("\n", " ") for n in range(600))]
+    records = (encode_record({"Page-ID": n, "WARC-Target-URI": uri}, b"", gzip_level) for n, uri in enumerate(uris))
+    (tmp_path / "huge.warc").write_bytes(b"".join(records))
+    assert sorted(tuples(read_warc(spark, str(tmp_path)), "page_id", "length(url)")) == list(enumerate(map(len, uris)))
+
+
+def test_even_a_small_file_is_read_through_its_chain_of_candidates(spark, tmp_path):
+    (tmp_path / "small.warc").write_bytes(b"".join(encode_record({"Page-ID": n}, b"", None) for n in range(100)))
+    with patch.object(warc, "_scan_splits", lambda splits: ()):
+        assert read_warc(spark, str(tmp_path)).count() <= 26
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warc(frame(spark, PAGES, []), str(tmp_path / "crawl")).collect() == []
     assert read_warc(spark, str(tmp_path / "crawl")).collect() == []

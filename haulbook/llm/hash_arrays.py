@@ -6,9 +6,10 @@ again. A look-up so touches three or four pages, and all tasks on a machine shar
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,34 +17,36 @@ from pyarrow import fs
 from pyspark import SparkFiles
 
 from haulbook.llm.task_files import locate, new_file
+from haulbook.llm.texts import changes
 
-_ENTRIES_PER_BUCKET = 8
+_ENTRIES_PER_BUCKET = 16
+_SMALL_COUNTS = 8
 
 
 @dataclass(frozen=True)
 class HashArrays:
     """A table of `columns` counts per hash, in `folder`. Of a hash, `tail_bits` are stored beside its bucket.
 
-    With 32 of them, one in 500 million look-ups of an absent hash finds another's counts. With 64, none does.
+    With 32 of them, one in 250 million look-ups of an absent hash finds another's counts. With 64, none does.
     """
 
     folder: str
     shards: int
     columns: int
+    count_type: str = "uint64"
     tail_bits: int = 32
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """As Spark's `pmod` of the hashes taken as longs."""
         return (hashes.view(np.int64) % self.shards).astype(np.min_scalar_type(self.shards))
 
-    def write_shard(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
-        """Store distinct `hashes`, with a row of `counts` each. Rows repeat, so an entry holds only a row's code."""
+    def write_shard(self, shard: int, hashes: np.ndarray, counts: Sequence[np.ndarray]) -> None:
+        """Store ascending `hashes` with columns of `counts`. Their rows repeat, so an entry holds only a row's code."""
         bits = (len(hashes) // _ENTRIES_PER_BUCKET).bit_length()
         buckets, tails = self._split(hashes, bits)
-        order = np.argsort(buckets.view(np.uint64) << np.uint64(self.tail_bits) | tails)
         starts = np.concatenate([[0], np.bincount(buckets, minlength=1 << bits).cumsum()])
         codes, kinds = _encode_rows(counts)
-        arrays = starts.astype(np.int32), tails[order], codes[order], kinds.ravel()
+        arrays = starts.astype(np.int32), tails, codes, kinds.astype(self.count_type).ravel()
         as_one_row = [pa.ListArray.from_arrays([0, len(each)], each) for each in arrays]
         stored = pa.record_batch(as_one_row, ["starts", "tails", "codes", "kinds"])
         with new_file(self._path(shard)) as file, pa.ipc.new_file(file, stored.schema) as writer:
@@ -53,7 +56,7 @@ class HashArrays:
         """A row of counts per hash, zeros for one that is absent. One shard is mapped at a time."""
         homes = self.shard_of(hashes)
         order = np.argsort(homes, kind="stable")
-        sought, found = hashes[order], np.zeros((len(hashes), self.columns), np.int64)
+        sought, found = hashes[order], np.zeros((len(hashes), self.columns), self.count_type)
         ends = np.bincount(homes).cumsum().tolist()
         for shard, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
             if start < end:
@@ -65,7 +68,7 @@ class HashArrays:
     def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct rows of counts, and how many entries have each."""
         with self._mapped(shard) as (_, _, codes, kinds):
-            return kinds.copy(), np.bincount(codes, minlength=len(kinds))
+            return kinds.astype(np.int64), np.bincount(codes, minlength=len(kinds))
 
     def _search(self, shard: int, hashes: np.ndarray, found: np.ndarray) -> None:
         with self._mapped(shard) as (starts, stored, codes, kinds):
@@ -80,7 +83,8 @@ class HashArrays:
             found[hits] = kinds.take(codes.take(at[hits]), axis=0)
 
     def _split(self, hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        return (hashes >> np.uint64(64 - bucket_bits)).view(np.int64), hashes.astype(f"uint{self.tail_bits}")
+        tails = hashes << bucket_bits >> 64 - self.tail_bits
+        return (hashes >> 64 - bucket_bits).view(np.int64), tails.astype(f"uint{self.tail_bits}")
 
     def _path(self, shard: int) -> str:
         return f"{self.folder}/{shard:06}.arrow"
@@ -92,16 +96,21 @@ class HashArrays:
             yield *index, kinds.reshape(-1, self.columns)
 
 
-def _encode_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's place among the distinct rows, and those rows."""
-    codes, kinds = np.zeros(len(rows), np.int64), 1
-    for column in rows.T:
-        values = pa.array(column).dictionary_encode()
-        joint = pa.array(codes * len(values.dictionary) + values.indices.to_numpy()).dictionary_encode()
-        codes, kinds = joint.indices.to_numpy().astype(np.int64), len(joint.dictionary)
-    examples = np.zeros(kinds, np.int64)
-    examples[codes] = np.arange(len(rows))
-    return codes.astype(np.min_scalar_type(kinds)), rows[examples].astype(np.int64)
+def _encode_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's place among the distinct rows, and those rows. Nearly all are of small counts, and need no sort."""
+    slots = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        slots = slots * _SMALL_COUNTS + column.astype(np.int64)
+    large = np.flatnonzero(reduce(np.maximum, columns) >= _SMALL_COUNTS)
+    large = large[np.lexsort([column[large] for column in columns])]
+    differs = reduce(np.logical_or, (changes(column[large]) for column in columns))
+    slots[large] = _SMALL_COUNTS ** len(columns) + differs.cumsum()
+
+    examples = np.full(slots.max(initial=0) + 1, -1)
+    examples[slots] = np.arange(len(slots))
+    in_use = examples >= 0
+    codes = (in_use.cumsum() - 1).astype(np.min_scalar_type(in_use.sum())).take(slots)
+    return codes, np.column_stack([column[examples[in_use]].astype(np.uint64) for column in columns])
 
 
 def _mappable(path: str) -> str:

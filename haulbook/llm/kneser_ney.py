@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm.hash_arrays import HashArrays
-from haulbook.llm.ngram_counts import GramCounter, Grams, gram_hashes
+from haulbook.llm.ngram_counts import GramCounter, Sightings, gram_hashes
 from haulbook.llm.row_batches import map_batches, map_rows
 from haulbook.llm.texts import NOT_WHITESPACE, SpanHasher, Texts, structs, text_function
 from haulbook.sources.paths import SharedPath
@@ -51,11 +51,12 @@ class ModelFiles:
     order: int
     word_shards: int
     gram_shards: int
+    count_type: str
 
     @property
     def words(self) -> HashArrays:
         """Per word: its number, which is the smaller the commoner it is, and its count."""
-        return HashArrays(f"{self.folder}/words", self.word_shards, columns=2, tail_bits=64)
+        return HashArrays(f"{self.folder}/words", self.word_shards, 2, self.count_type, tail_bits=64)
 
     def grams(self, order: int) -> HashArrays:
         """Per n-gram: its count, which below the model's order is that of its distinct left extensions.
@@ -64,7 +65,7 @@ class ModelFiles:
         are 1, 2, and more.
         """
         shards = self.word_shards if order == 1 else self.gram_shards
-        return HashArrays(f"{self.folder}/{order}-grams", shards, columns=1 if order == self.order else 5)
+        return HashArrays(f"{self.folder}/{order}-grams", shards, 1 if order == self.order else 5, self.count_type)
 
 
 @dataclass(frozen=True)
@@ -84,18 +85,17 @@ class NgramModel:
 
     def score(self, texts: Texts) -> pa.StructArray:
         tokens = _Tokens(texts, self.files.words)
-        chances = np.full(len(tokens.numbers), 1 / (self.vocabulary + 1))
-        contexts = np.array([self.empty_context])
-        for order, discounts in enumerate(self.discounts, 1):
-            # The n-gram of start marks alone comes last. It is the context of each text's first token.
-            grams = (np.append(numbers, _START) for numbers in tokens.grams(order))
-            found = _look_up_distinct(self.files.grams(order), gram_hashes(grams))
-            counts, totals = found[:-1, 0], contexts[:, 0]
-            kept = counts - np.array([0, *discounts]).take(counts, mode="clip")
-            set_aside = sum(discount * contexts[:, place] for place, discount in enumerate(discounts, 1))
-            chances = np.where(totals > 0, (kept + set_aside * chances) / np.maximum(totals, 1), chances)
-            contexts = np.roll(found[:-1, 1:], 1, axis=0)
+        # Single words are worked out once each. The n-gram of start marks alone is looked up last: it is the
+        # context of each text's first token.
+        found = self.files.grams(1).look_up(gram_hashes([np.insert(tokens.numbers, len(tokens.numbers), _START)]))
+        chances = self._interpolate(1, found[:-1, 0], np.array([self.empty_context]), 1 / (self.vocabulary + 1))
+        chances, found = chances.take(tokens.words), found.take(np.append(tokens.words, -1), axis=0)
+        for order in range(2, self.files.order + 1):
+            contexts = np.roll(found, 1, axis=0)[:-1, 1:]
             contexts[tokens.firsts] = found[-1, 1:]
+            grams = [np.insert(numbers, len(numbers), _START) for numbers in tokens.grams(order)]
+            found = self.files.grams(order).look_up(gram_hashes(grams))
+            chances = self._interpolate(order, found[:-1, 0], contexts, chances)
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, tokens.firsts)
@@ -104,12 +104,21 @@ class NgramModel:
         scores = per_text(np.log10(chances))
         return structs(
             n_tokens=tokens.per_text,
-            n_known=per_text(tokens.counts > 0),
-            base_score=per_text(base),
+            n_known=per_text((tokens.counts > 0).take(tokens.words)),
+            base_score=per_text(base.take(tokens.words)),
             score=scores,
             perplexity=10 ** (-scores / tokens.per_text),
         )
 
+    def _interpolate(
+        self, order: int, counts: np.ndarray, contexts: np.ndarray, shorter: np.ndarray | float
+    ) -> np.ndarray:
+        """The chances of n-grams: their discounted counts, and their share of what their contexts set aside."""
+        discounts, totals = self.discounts[order - 1], contexts[:, 0]
+        kept = counts - np.array([0, *discounts]).take(counts.astype(np.int64), mode="clip")
+        set_aside = sum(discount * contexts[:, place] for place, discount in enumerate(discounts, 1))
+        return np.where(totals > 0, (kept + set_aside * shorter) / np.maximum(totals, 1), shorter)
+
 
 @scratch_scope()
 def train_ngram_model(
@@ -126,17 +135,20 @@ def train_ngram_model(
     if target.child_names():
         raise FileExistsError(f"{target.uri} is not empty")
     texts = documents.select("text")
-    per_task = texts.mapInArrow(_count_words, "hash bigint, count bigint")
-    words = materialize(per_task.groupBy("hash").agg(F.sum("count").alias("count")))
-    vocabulary, tokens = words.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    with scratch_scope():
+        per_task = texts.mapInArrow(_count_words, "hash bigint, count bigint")
+        words = materialize(per_task.groupBy("hash").agg(F.sum("count").alias("count")))
+        vocabulary, tokens = words.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+        word_shards, gram_shards = (max(ceil(size / shard_entries), 1) for size in (vocabulary, tokens))
+        count_type = np.min_scalar_type(max(tokens, vocabulary * word_shards + _FIRST_WORD)).name
+        files = ModelFiles(target.uri, order, word_shards, gram_shards, count_type)
+        _store_words(words, files.words)
 
-    files = ModelFiles(target.uri, order, *(max(ceil(size / shard_entries), 1) for size in (vocabulary, tokens)))
-    _store_words(words, files.words)
     counters = [GramCounter(files.grams(each), each, shard_entries, fan_out) for each in range(order, 0, -1)]
     blocks = counters[0].deal(texts, partial(_longest_grams, files))
     for longer, shorter in zip(counters, counters[1:], strict=False):
         blocks = shorter.deal(blocks, partial(_store_and_hand_down, longer))
-    materialize(map_batches(blocks, lambda own: [(len(counters[-1].store(own)),)], "entries bigint"))
+    materialize(map_batches(blocks, lambda own: [(len(counters[-1].store(own)[1]),)], "entries bigint"))
 
     tallies = _tally_counts(spark, files)
     total, ones, twos, *more = tallies[0]
@@ -161,16 +173,18 @@ def score_texts(documents: DataFrame, model: NgramModel, name: str = "likelihood
 
 
 class _Tokens:
-    """The `numbers` and training `counts` of the tokens of some texts, and where each text's first one is."""
+    """The tokens of some texts, as places among their distinct `words`, which have `numbers` and training `counts`."""
 
-    def __init__(self, texts: Texts, words: HashArrays):
+    def __init__(self, texts: Texts, table: HashArrays):
         hashes, self.per_text = _token_hashes(texts)
         self.firsts = self.per_text.cumsum() - self.per_text
-        self.numbers, self.counts = _look_up_distinct(words, hashes).T.copy()
+        encoded = pa.array(hashes).dictionary_encode()
+        self.words = encoded.indices.to_numpy().astype(np.int64)
+        self.numbers, self.counts = table.look_up(encoded.dictionary.to_numpy()).T.copy()
 
     def grams(self, order: int) -> list[np.ndarray]:
         """Position by position, the n-gram that ends at each token."""
-        words = [self.numbers]
+        words = [self.numbers.take(self.words)]
         for _ in range(order - 1):
             words.insert(0, np.roll(words[0], 1))
             words[0][self.firsts] = _START
@@ -183,11 +197,6 @@ def _token_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(SpanHasher(texts.data)(words.starts, words.ends), words.first[1:], _END_HASH), words.per_text + 1
 
 
-def _look_up_distinct(table: HashArrays, hashes: np.ndarray) -> np.ndarray:
-    encoded = pa.array(hashes).dictionary_encode()
-    return table.look_up(encoded.dictionary.to_numpy()).take(encoded.indices.to_numpy(), axis=0)
-
-
 def _text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Texts]:
     return (texts for batch in batches for texts in Texts.slices(batch["text"], _BYTES_AT_ONCE))
 
@@ -202,31 +211,24 @@ def _store_words(words: DataFrame, table: HashArrays) -> None:
 
     def store(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         shard, own = TaskContext.get().partitionId(), pa.Table.from_batches(list(batches)).drop_null()
-        ranked = own.sort_by([("count", "descending"), ("hash", "ascending")])
-        numbers = _FIRST_WORD + shard + np.arange(len(ranked)) * table.shards
-        counts = np.column_stack([numbers, ranked["count"].to_numpy()])
-        table.write_shard(shard, ranked["hash"].to_numpy().view(np.uint64), counts)
-        yield (len(ranked),)
+        hashes, counts = own["hash"].to_numpy().view(np.uint64), own["count"].to_numpy()
+        order = np.argsort(hashes)
+        ranks = pc.rank(-counts[order], tiebreaker="first").to_numpy() - 1
+        table.write_shard(shard, hashes[order], [_FIRST_WORD + shard + ranks * table.shards, counts[order]])
+        yield (len(own),)
 
     roll_call = words.sparkSession.range(0, table.shards, numPartitions=1).selectExpr("id", "NULL")
     dealt = words.union(roll_call).repartitionById(table.shards, F.pmod("hash", table.shards).cast("int"))
     materialize(map_batches(dealt, store, "entries bigint"))
 
 
-def _longest_grams(files: ModelFiles, batches: Iterable[pa.RecordBatch]) -> Iterator[Grams]:
-    for texts in _text_slices(batches):
-        words = _Tokens(texts, files.words).grams(files.order)
-        yield Grams(files.order, np.stack([*words, np.ones_like(words[0])]))
-
-
-def _store_and_hand_down(counter: GramCounter, blocks: Iterator[pa.RecordBatch]) -> Iterator[Grams]:
-    grams = counter.store(blocks)
-    # An n-gram without a count is a context of start marks, which no token ever completes.
-    occurs = grams.counts[0] > 0
-    words, counts = grams.words[:, occurs], grams.counts[0][occurs]
-    nothing = np.zeros_like(counts)
-    yield Grams(grams.order - 1, np.stack([*words[1:], nothing + 1, *[nothing] * 4]))
-    yield Grams(grams.order - 1, np.stack([*words[:-1], nothing, counts, counts == 1, counts == 2, counts > 2]))
+def _longest_grams(files: ModelFiles, batches: Iterable[pa.RecordBatch]) -> Iterator[Sightings]:
+    return (Sightings.once(_Tokens(texts, files.words).grams(files.order)) for texts in _text_slices(batches))
+
+
+def _store_and_hand_down(counter: GramCounter, blocks: Iterator[pa.RecordBatch]) -> list[Sightings]:
+    words, counts = counter.store(blocks)
+    return [Sightings.once(words[1:]), Sightings.once(words[:-1], roles=counts)]
 
 
 def _tally_counts(spark: SparkSession, files: ModelFiles) -> list[tuple[int, ...]]:

@@ -6,6 +6,8 @@ So neither a frequent n-gram nor a frequent context can crowd a task.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,45 +19,60 @@ from haulbook.llm.row_batches import map_batches, to_rows
 from haulbook.llm.texts import GOLDEN_RATIO, changes, mix
 
 _BLOCKS = "target int, size int, data binary"
+_LEAST_HASH_BITS = 12
 
 
-def gram_hashes(words: Iterable[np.ndarray]) -> np.ndarray:
+def gram_hashes(words: Sequence[np.ndarray]) -> np.ndarray:
     """One hash per n-gram, from an array of word numbers per position."""
-    hashes = np.uint64(0)
+    hashes = np.zeros(len(words[0]), np.uint64)
     for numbers in words:
-        hashes = mix(hashes + numbers.view(np.uint64) * GOLDEN_RATIO)
-    return hashes
+        hashes += numbers
+        hashes *= GOLDEN_RATIO
+        hashes ^= hashes >> np.uint64(32)
+    return mix(hashes)
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
 
 
 @dataclass(frozen=True)
-class Grams:
-    """N-grams as the columns of a matrix: `order` rows of word numbers, then rows of counts that can be added up."""
+class Sightings:
+    """How many `times` each n-gram was seen in a `role`: 0 as itself, or `c` as the context of one with that count.
 
-    order: int
-    matrix: np.ndarray
+    `words` has an array of word numbers per position. All arrays are unsigned, and as narrow as they can be.
+    """
 
-    def __len__(self) -> int:
-        return self.matrix.shape[1]
+    words: Sequence[np.ndarray]
+    roles: np.ndarray
+    times: np.ndarray
 
-    @property
-    def words(self) -> np.ndarray:
-        return self.matrix[: self.order]
+    @classmethod
+    def once(cls, words: Sequence[np.ndarray], roles: np.ndarray | None = None) -> "Sightings":
+        times = np.ones(len(words[0]), np.uint8)
+        return cls(words, times - 1 if roles is None else narrowed(roles), times)
 
-    @property
-    def counts(self) -> np.ndarray:
-        return self.matrix[self.order :]
+    @classmethod
+    def of_columns(cls, columns: Iterable[np.ndarray]) -> "Sightings":
+        *words, roles, times = columns
+        return cls(words, roles, times)
 
     @classmethod
-    def summed(cls, parts: Sequence["Grams"]) -> tuple["Grams", np.ndarray]:
-        """The distinct n-grams of all `parts` with the sums of their counts, and their hashes."""
-        whole = cls(parts[0].order, np.concatenate([part.matrix for part in parts], axis=1))
-        hashes = gram_hashes(whole.words)
-        order = _sorting_order(hashes)
-        hashes = hashes.take(order)
-        firsts = np.flatnonzero(changes(hashes))
-        running = whole.counts.take(order, axis=1).cumsum(axis=1)
-        sums = np.diff(running.take(np.roll(firsts, -1) - 1, axis=1), axis=1, prepend=0)
-        return cls(whole.order, np.concatenate([whole.words.take(order[firsts], axis=1), sums])), hashes[firsts]
+    def joined(cls, parts: Iterable["Sightings"]) -> "Sightings":
+        return cls.of_columns(map(np.concatenate, zip(*(part.columns for part in parts), strict=True)))
+
+    @property
+    def columns(self) -> list[np.ndarray]:
+        return [*self.words, self.roles, self.times]
+
+    def __len__(self) -> int:
+        return len(self.times)
+
+    def summed_in(self, order: np.ndarray) -> tuple["Sightings", np.ndarray]:
+        """The sightings in an `order`, equal neighbours added up, and the places in it of those that are left."""
+        *keys, times = (column.take(order) for column in self.columns)
+        firsts = np.flatnonzero(reduce(np.logical_or, map(changes, keys)))
+        return Sightings.of_columns([*(key.take(firsts) for key in keys), narrowed(_run_sums(times, firsts))]), firsts
 
 
 @dataclass(frozen=True)
@@ -71,39 +88,47 @@ class GramCounter:
     capacity: int
     fan_out: int
 
-    def deal(self, rows: DataFrame, grams_in: Callable[[Iterator[pa.RecordBatch]], Iterable[Grams]]) -> DataFrame:
-        """The n-grams that `grams_in` finds in each partition of `rows`, as blocks in one partition per shard."""
+    def deal(self, rows: DataFrame, sight: Callable[[Iterator[pa.RecordBatch]], Iterable[Sightings]]) -> DataFrame:
+        """What `sight` finds in each partition of `rows`, as blocks in one partition per shard."""
         span = 1
         while span * self.fan_out < self.table.shards:
             span *= self.fan_out
         while span:
-            rows, grams_in, span = self._step(rows, grams_in, span), self.unpack, span // self.fan_out
+            rows, sight, span = self._step(rows, sight, span), self._receive, span // self.fan_out
         return rows
 
-    def store(self, blocks: Iterator[pa.RecordBatch]) -> Grams:
-        """Add up the blocks of this task's shard, write it, and return its n-grams."""
-        held, size = [Grams(self.order, np.zeros((self.order + self.table.columns, 0), np.int64))], 0
-        for part in self.unpack(blocks):
-            held.append(part)
-            size += len(part)
-            if size >= 2 * max(self.capacity, len(held[0])):
-                held, size = [Grams.summed(held)[0]], 0
-        grams, hashes = Grams.summed(held)
-        self.table.write_shard(TaskContext.get().partitionId(), hashes, grams.counts.T)
-        return grams
-
-    def unpack(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[Grams]:
-        rows = self.order + self.table.columns
+    def store(self, blocks: Iterator[pa.RecordBatch]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Add up the blocks of this task's shard and write it. Returns the words and counts of the n-grams that occur.
+
+        The table gets each n-gram's count. If it has more columns, they describe the n-gram as a context: the sum of
+        its followers' counts, and how many of those are 1, 2, and more.
+        """
+        seen = Sightings.once([np.zeros(0, np.uint8)] * self.order)
+        for bundle in self._receive(blocks):
+            seen = Sightings.joined([seen.summed_in(_sorting_order(gram_hashes(seen.columns[:-1]))[0])[0], bundle])
+        order, hashes = _sorting_order(gram_hashes(seen.words))
+        firsts, roles, times = np.flatnonzero(changes(hashes)), seen.roles.take(order), seen.times.take(order)
+        weights = [roles == 0, roles.astype(np.uint64), roles == 1, roles == 2, roles > 2][: self.table.columns]
+        counts = [narrowed(_run_sums(times * weight, firsts)) for weight in weights]
+        self.table.write_shard(TaskContext.get().partitionId(), hashes.take(firsts), counts)
+
+        occurring = np.flatnonzero(counts[0])
+        examples = order.take(firsts.take(occurring))
+        return [numbers.take(examples) for numbers in seen.words], counts[0].take(occurring)
+
+    def _receive(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[Sightings]:
+        held, count = [], 0
         for _, size, data in to_rows(blocks):
-            if not size:
-                continue
-            widths = np.frombuffer(data, np.uint8, rows)
-            planes = np.frombuffer(pa.decompress(data[rows:], size * int(widths.sum()), "zstd"), np.uint8)
-            octets = np.zeros((rows, size, 8), np.uint8)
-            octets.transpose(0, 2, 1)[np.arange(8) < widths[:, None]] = planes.reshape(-1, size)
-            yield Grams(self.order, octets.view("<i8")[:, :, 0])
-
-    def _step(self, rows: DataFrame, grams_in: Callable[..., Iterable[Grams]], span: int) -> DataFrame:
+            if size:
+                held.append(_unpack(size, data, self.order + 2))
+                count += size
+            if count >= 2 * self.capacity:
+                yield Sightings.joined(held)
+                held, count = [], 0
+        if held:
+            yield Sightings.joined(held)
+
+    def _step(self, rows: DataFrame, sight: Callable[..., Iterable[Sightings]], span: int) -> DataFrame:
         """Send each n-gram to one of the `span` tasks around its shard.
 
         The path depends on the n-gram and the partition alone, so a task that is run again sends the same counts.
@@ -112,9 +137,9 @@ class GramCounter:
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             lane = TaskContext.get().partitionId() % span
-            for parts in _bundles(grams_in(batches), self.capacity):
-                grams, hashes = Grams.summed(parts)
-                for group, size, data in _pack(grams, self.table.shard_of(hashes) // span):
+            for seen in filter(len, sight(batches)):
+                hashes = gram_hashes(seen.words)
+                for group, size, data in _pack(seen, hashes, self.table.shard_of(hashes) // span):
                     yield group * span + lane, size, data
 
         # An empty block for every task, as Spark skips the Python side of a partition without rows.
@@ -122,35 +147,55 @@ class GramCounter:
         return map_batches(rows, send, _BLOCKS).union(roll_call).repartitionById(tasks, "target")
 
 
-def _bundles(parts: Iterable[Grams], capacity: int) -> Iterator[list[Grams]]:
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part)
-        if size >= capacity:
-            yield held
-            held, size = [], 0
-    if size:
-        yield held
-
-
-def _pack(grams: Grams, groups: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-    """A block per group. Each byte of each row is compressed apart, since the higher ones are mostly zero."""
-    order = np.argsort(groups, kind="stable")
-    widths = [(int(row.max()).bit_length() + 7) // 8 for row in grams.matrix]
-    planes = []
-    for row, width in zip(grams.matrix, widths, strict=True):
-        dealt = row.astype(np.min_scalar_type(row.max())).take(order)
-        planes += [(dealt >> 8 * place).astype(np.uint8) for place in range(width)]
-    codec, ends = pa.Codec("zstd", 1), np.bincount(groups).cumsum().tolist()
-    for group, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
-        if start < end:
-            frames = (codec.compress(plane[start:end], asbytes=True) for plane in planes)
-            yield group, end - start, bytes(widths) + b"".join(frames)
-
-
-def _sorting_order(hashes: np.ndarray) -> np.ndarray:
-    """As `argsort`, but several times faster: each place rides along in the low bits of its hash."""
+def _pack(seen: Sightings, hashes: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """A block per group, sorted by first word so that only its steps are stored. Each byte place is packed apart."""
+    # One sort of plain numbers orders by group, first word and hash, and carries each sighting's place along.
+    place_bits, group_shift = len(seen).bit_length(), 63 - int(groups.max()).bit_length()
+    word_bits = min(int(seen.words[0].max()).bit_length(), group_shift - place_bits - _LEAST_HASH_BITS)
+    keys = (hashes + seen.roles * GOLDEN_RATIO) >> 64 - group_shift + word_bits + place_bits << place_bits
+    keys |= np.arange(len(seen), dtype=np.uint64)
+    keys |= (seen.words[0] & np.uint64((1 << word_bits) - 1)) << group_shift - word_bits
+    keys |= groups.astype(np.uint64) << group_shift
+    keys.sort()
+    summed, firsts = seen.summed_in((keys & (1 << place_bits) - 1).view(np.int64))
+
+    groups = keys.take(firsts) >> group_shift
+    starts, (leading, *others) = np.flatnonzero(changes(groups)), summed.columns
+    steps = leading - np.roll(leading, 1)
+    steps[starts] = leading[starts]
+    widths = [(int(column.max()).bit_length() + 7) // 8 for column in (steps | leading, *others)]
+    columns = zip((steps, *others), widths, strict=True)
+    planes = [(column >> 8 * place).astype(np.uint8) for column, width in columns for place in range(width)]
+
+    codec, ends = pa.Codec("zstd", 1), [*starts[1:].tolist(), len(summed)]
+    for group, start, end in zip(groups[starts].tolist(), starts.tolist(), ends, strict=True):
+        frames = (codec.compress(plane[start:end], asbytes=True) for plane in planes)
+        yield group, end - start, bytes(widths) + b"".join(frames)
+
+
+def _unpack(size: int, data: bytes, columns: int) -> Sightings:
+    widths = data[:columns]
+    planes = iter(np.frombuffer(pa.decompress(data[columns:], size * sum(widths), "zstd"), np.uint8).reshape(-1, size))
+
+    def column(width: int) -> np.ndarray:
+        values = np.zeros(size, np.min_scalar_type(256**width - 1))
+        for place, plane in enumerate(islice(planes, width)):
+            values |= plane.astype(values.dtype) << 8 * place
+        return values
+
+    steps, *others = map(column, widths)
+    return Sightings.of_columns([steps.cumsum(dtype=steps.dtype), *others])
+
+
+def _run_sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The sum of `values` from each of `firsts` up to the next."""
+    return np.diff(values.cumsum(dtype=np.uint64).take(np.roll(firsts, -1) - 1), prepend=np.uint64(0))
+
+
+def _sorting_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As `argsort`, with the sorted hashes, but faster: each place rides along in the low bits of its hash."""
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
-    nearly = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
-    return nearly.take(np.argsort(hashes.take(nearly), kind="stable"))
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    nearly_sorted = hashes.take(order)
+    mended = np.argsort(nearly_sorted, kind="stable")
+    return order.take(mended), nearly_sorted.take(mended)

@@ -125,7 +125,8 @@ def test_hash_arrays_find_what_they_hold_also_on_a_store_that_cannot_be_mapped(s
     table = HashArrays(tmp_path.as_uri(), shards=3, columns=2, tail_bits=tail_bits)
     for shard in range(3):
         own = np.flatnonzero(table.shard_of(hashes[:30_000]) == shard)
-        table.write_shard(shard, hashes[own], counts[own])
+        own = own[np.argsort(hashes[own])]
+        table.write_shard(shard, hashes[own], counts[own].T)
     assert (table.look_up(hashes) == counts).all()
 
     remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())

@@ -17,6 +17,7 @@ from haulbook.plans.edits import check_driver_edits, missing_unknown_driver
 from haulbook.plans.names import Registry
 from haulbook.plans.registry_history import RegistryHistory
 from haulbook.plans.tickets import clean_loads, submitted_tickets
+from haulbook.session import side_by_side
 from haulbook.sources.database import Database, scan_table
 from haulbook.sources.schemas import DRIVERS, LEDGER, LOADS, RAW_TICKETS, TICKET_PAYLOADS, TableSpec
 from haulbook.sources.scratch import materialize
@@ -72,18 +73,21 @@ class Intake:
             "count_if(outcome = 'rejected') AS rejected",
         ).first()
 
-        if tally.rejected:
-            as_typed = {"driver_name": F.col("raw_driver_name"), "company_name": F.col("raw_company_name")}
-            rejected = outcomes.where("outcome = 'rejected'").withColumns(as_typed)
-            self.quarantine.append_new(rejected.selectExpr(*tickets.columns, "reason"), "ingest_seq")
-        self._add_fallback_driver()
-        if tally.accepted:
-            after = last_load_id(self.ledger)
+        def quarantine() -> None:
+            if tally.rejected:
+                as_typed = {"driver_name": F.col("raw_driver_name"), "company_name": F.col("raw_company_name")}
+                rejected = outcomes.where("outcome = 'rejected'").withColumns(as_typed)
+                self.quarantine.append_new(rejected.selectExpr(*tickets.columns, "reason"), "ingest_seq")
+
+        def number_arrivals() -> DataFrame:
             accepted = outcomes.where("outcome = 'accepted'").withColumn("feed", F.lit(self.feed.name))
-            arrivals = sort_and_number(apply_defaults(accepted, LEDGER), "feed", ["ingest_seq"], "arrival")
-            new_loads = arrivals.withColumn("load_id", after + F.col("arrival"))
+            return sort_and_number(apply_defaults(accepted, LEDGER), "feed", ["ingest_seq"], "arrival", tally.accepted)
+
+        steps = number_arrivals, lambda: last_load_id(self.ledger), quarantine, self._add_fallback_driver
+        arrivals, after, *_ = side_by_side(tickets.sparkSession, lambda step: step(), steps)
+        if tally.accepted:
             marks = {_LAST_ID: after + tally.accepted, _LAST_ID_AS_OF: self.ledger.version.number + 1}
-            self.ledger.append(new_loads, marks)
+            self.ledger.append(arrivals.withColumn("load_id", after + F.col("arrival")), marks)
         log.info("Of %d tickets, %d were accepted and %d rejected.", tally.offered, tally.accepted, tally.rejected)
         return outcomes
 

@@ -47,17 +47,18 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return shifted.selectExpr(*rows.columns, f"sort_place + sort_shift AS {name}")
 
 
-def sort_and_number(table: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+def sort_and_number(table: DataFrame, key: str, order: Sequence[str], name: str, rows: int | None = None) -> DataFrame:
     """Sort a written table by `key` and `order`, and add `name`, which counts from 1 within each `key`.
 
     Unlike with `number_rows`, the result's partitions are in order and each is sorted, so it can go straight
-    to files. The rows are shuffled and sorted once; only their sort columns are read ahead.
+    to files. The rows are shuffled and sorted once; only their sort columns are read ahead. Give the number of
+    `rows` if it is known.
     """
     types = dict(table.dtypes)
     # Python's dates end at the year 9999, so borders hold day numbers.
     place = F.struct(*(F.unix_date(each).alias(each) if types[each] == "date" else each for each in (key, *order)))
     places = table.select(place.alias("place")).select("place.*")
-    borders = _slice_borders(places)
+    borders = _slice_borders(places, rows)
     listed = F.array(*(F.struct(*map(F.lit, border)).cast(places.schema) for border in borders))
     listed = listed.cast(ArrayType(places.schema))
 
@@ -80,14 +81,14 @@ def sort_and_number(table: DataFrame, key: str, order: Sequence[str], name: str)
     return sliced.repartitionById(len(carried), own).select(*table.columns, (before + within).alias(name))
 
 
-def _slice_borders(places: DataFrame) -> list[Row]:
+def _slice_borders(places: DataFrame, rows: int | None) -> list[Row]:
     """Sorted rows that cut a table into even slices, one per shuffle partition at most, from a sample of each."""
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(partitions, ceil(input_bytes(places) / BYTES_WORTH_A_TASK))
     if slices <= 1:
         return []
     wanted = _SAMPLED_PER_SLICE * slices
-    sample = places.sample(wanted / max(places.count(), wanted), seed=0)
+    sample = places.sample(wanted / max(places.count() if rows is None else rows, wanted), seed=0)
     drawn = sample.agg(F.sort_array(F.collect_list(F.struct("*")))).first()[0]
     return [drawn[len(drawn) * number // slices] for number in range(1, slices)] if drawn else []
 

@@ -24,6 +24,9 @@ TYPED_KEYS = ("driver_key", "company_key")
 _FRAGMENT = "lower(driver_key) AS fragment"
 _SEARCHED_IN = {"fragment": "person", "company_key": "firm"}
 
+_VAGUE_NAMES = 16
+"""A registry counts as small while this many lists of all its drivers would still fit a broadcast."""
+
 _NO_NAME = "?"
 """The key of a null name. No registry key contains it, whereas all contain the empty key."""
 
@@ -71,7 +74,7 @@ class Registry:
         of any, and stops at each.
         """
         order = "length(driver_name) AS width, driver_id, driver_name, company_name"
-        if fits_broadcast(self.entries):
+        if fits_broadcast(self.entries, _VAGUE_NAMES):
             found = self.candidates(typed).selectExpr("*", f"struct(driver_key != exact_key, {order}) AS offer")
         else:
             asked = typed.selectExpr("*", _FRAGMENT, "explode(array(driver_key, NULL)) AS exactly")

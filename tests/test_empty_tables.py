@@ -1,10 +1,13 @@
 """On a new database, the jobs that count, learn or loop before they build their plan still finish."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future
+
 import pytest
 
 from haulbook.queries.catalog import QUERIES
 from tests.odd_rows import ODD_ROWS
-from tests.support import write_table
+from tests.support import in_background, write_table
 
 EAGER_QUERIES = [
     "ingest_loads",
@@ -15,6 +18,16 @@ EAGER_QUERIES = [
     "approx_heavy_hitters",
     "stream_tickets_to_payouts",
     "stream_retry_bursts",
+    "stream_ledger_changes",
+    "stream_repricing",
+    "deliver_statements",
+    "replay_booking_history",
+    "answer_dashboard_windows",
+    "close_books",
+    "repair_double_billing",
+    "payout_restatements",
+    "cluster_ledger",
+    "approx_similar_drivers",
     "learn_driver_matches",
     "forecast_lane_loads",
     "predict_load_tons",
@@ -31,9 +44,15 @@ def empty_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_tables) -> Iterator[dict[str, Future]]:
+    with in_background(lambda name: QUERIES[name](spark, empty_tables).collect(), EAGER_QUERIES) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", EAGER_QUERIES)
-def test_no_input_gives_no_rows(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+def test_no_input_gives_no_rows(results, name):
+    assert results[name].result() == []
 
 
 def test_no_rows_break_no_constraint(spark, empty_tables):

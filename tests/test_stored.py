@@ -5,9 +5,11 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from haulbook.jobs.clustering import merge_small_files
+from haulbook.sources.changes import only_grew_since, read_appends
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import LOADS
-from haulbook.sources.scratch import materialize, scratch_folder, scratch_scope
+from haulbook.sources.scratch import KeptResult, materialize, scratch_folder, scratch_scope
 from haulbook.sources.stored import ConcurrentWriteError, StoredTable
 from tests.support import frame, rows_of, stopped_before_commit, values_of
 
@@ -73,13 +75,28 @@ def test_merge_keeps_the_other_partitions_of_a_folder(spark, at_scale, location)
     assert table.unused_folders() == []
 
 
-def test_many_appends_are_merged_so_that_a_version_lists_few_paths(spark, location):
+def test_one_changed_row_rewrites_one_file_of_many(spark, at_scale, location, tmp_path):
     table = StoredTable(spark, location)
-    with patch("haulbook.sources.stored.MAX_PATHS", 4):
-        for number in range(7):
-            table.append(frame(spark, LAYOUT, [(number, "x")]))
-    assert len(table.version.paths) <= 4 and values_of(table.read(), "id") == [*range(7)]
-    assert values_of(table.read_appends([2, 7]), "id") == [1, 6] and table.only_grew_since(1)
+    table.append(spark.range(0, 40, numPartitions=20).selectExpr("id", "'x' AS note"))
+    before = set(table.files())
+    for key in (7, 30):
+        table.merge(frame(spark, "id bigint", [(key,)]), frame(spark, LAYOUT, [(key, "new")]))
+    assert (len(before - set(table.files())), len(table.version.replaced), len(table.version.paths)) == (2, 2, 3)
+
+    backup = StoredTable(spark, shutil.copytree(location, str(tmp_path / "backup")))
+    assert rows_of(backup.read()) == [(key, "new" if key in (7, 30) else "x") for key in range(40)]
+
+
+def test_many_appends_can_be_merged_so_that_a_version_lists_few_paths(spark, location):
+    table = StoredTable(spark, location)
+    table.append(spark.range(7, 5000).selectExpr("id", "sha2(string(id), 256) AS note"))
+    (large,) = table.version.paths
+    for number in range(7):
+        table.append(frame(spark, LAYOUT, [(number, "x")]))
+    merge_small_files(table, small_bytes=50_000)
+    assert len(table.version.paths) == 2 and large in table.version.paths
+    assert values_of(table.read(), "id") == [*range(5000)]
+    assert values_of(read_appends(table, [3, 8, 9]), "id") == [1, 6] and only_grew_since(table, 1)
 
 
 def test_appends_are_followed_past_a_rewrite_only_for_its_intact_columns_and_while_their_files_last(spark, location):
@@ -87,9 +104,9 @@ def test_appends_are_followed_past_a_rewrite_only_for_its_intact_columns_and_whi
     for number in range(2):
         table.append(frame(spark, LAYOUT, [(number, "x")]))
     table.rewrite(frame(spark, "id bigint", [(1,)]), lambda rows: rows.replace("x", "y"), intact=["id"])
-    assert [table.only_grew_since(1, column) for column in ("id", "note", None)] == [True, False, False]
+    assert [only_grew_since(table, 1, column) for column in ("id", "note", None)] == [True, False, False]
     with patch("haulbook.sources.paths.SharedPath.exists", return_value=False):
-        assert not table.only_grew_since(1, "id")
+        assert not only_grew_since(table, 1, "id")
 
 
 def test_a_sandbox_leaves_its_source_alone(database, either_scale):
@@ -112,6 +129,15 @@ def test_scratch_scope_removes_only_its_own_folders(spark):
     assert outside.count() == 3
 
 
+def test_a_kept_result_outlasts_its_scope_until_it_is_built_anew(spark):
+    kept = KeptResult()
+    with scratch_scope():
+        first, again = (kept.get(1, lambda: Path(urlsplit(scratch_folder(spark)).path)) for _ in range(2))
+    assert first is again and first.is_dir()
+    kept.get(2, lambda: None)
+    assert not first.exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

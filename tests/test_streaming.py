@@ -5,12 +5,20 @@ from unittest.mock import patch
 import pytest
 
 from haulbook.jobs.intake import Intake
-from haulbook.jobs.upkeep import apply_load_corrections
+from haulbook.jobs.upkeep import apply_load_corrections, merge_price_edits
 from haulbook.plans.pricing import PriceBook, read_statements
 from haulbook.plans.reports import panel_totals
 from haulbook.queries import streams
-from haulbook.sources.buckets import BucketedTable
-from haulbook.sources.schemas import DRIVERS, LOAD_CORRECTIONS, LOADS, PRICE_EDITS, RAW_TICKETS, TICKET_PAYLOADS
+from haulbook.sources.buckets import KeyFile
+from haulbook.sources.schemas import (
+    DRIVERS,
+    FSC_RATES,
+    LOAD_CORRECTIONS,
+    LOADS,
+    PRICE_EDITS,
+    RAW_TICKETS,
+    TICKET_PAYLOADS,
+)
 from haulbook.sources.stored import StoredTable
 from haulbook.streaming import booking, intake, monitoring, price_edits, pricing
 from tests.fleet import LOAD_ROWS, RIDGE, correction, price_edit, submission, ticket
@@ -37,7 +45,7 @@ def test_ticket_numbers_are_filed_anew_after_a_restore_but_not_after_a_correctio
     inbox = Inbox(spark, tmp_path, RAW_TICKETS, intake.stream_ingest, database=database)
     at_first = database.stored(LOADS).read()
     inbox.deliver(ticket(1, "N1"))
-    with patch.object(BucketedTable, "replace", autospec=True, side_effect=BucketedTable.replace) as filed_anew:
+    with patch.object(KeyFile, "replace", autospec=True, side_effect=KeyFile.replace) as filed_anew:
         apply_load_corrections(database, frame(spark, LOAD_CORRECTIONS, [correction(1, 11, tons=5)]))
         inbox.deliver(ticket(2, "N1"), ticket(3, "N2", tons=7))
         gained = database.read(LOADS).where("load_id > 10")
@@ -104,17 +112,33 @@ def test_late_price_edits_neither_overwrite_nor_revive(spark, database, tmp_path
     inbox = Inbox(spark, tmp_path, PRICE_EDITS, price_edits.stream_price_edits, database=database)
     inbox.deliver(fuel(10, 1), fuel(11, 2, fsc_percentage=11), fuel(12, 3, fsc_percentage=12))
     late = [fuel(n, n, fsc_percentage=n) for n in (1, 2)] + [fuel(3, None, fsc_percentage=3), fuel(4, 4, start_date="")]
-    with stopped_before_commit("applied_price_edits"):
+    with stopped_before_commit("price_edits"):
         inbox.deliver(*late, fuel(13, 3, fsc_percentage=13))
     inbox.restart()
     inbox.replay_last_batch()
 
     index = price_edits.live_prices(database).where("price_table = 'fsc_rates'")
     periods = rows_of(index, "row_id", "new_edit_id", "amount")
-    assert periods == [(2, None, "11.00"), (3, None, "13.00"), (None, 3, "3.00")]
+    assert periods == [(2, None, "11.00"), (3, None, "13.00"), (4, 3, "3.00")]
     assert rows_of(database.quarantine(PRICE_EDITS).read(), "edit_id", "problem") == [(4, "amount")]
 
 
+def test_streamed_prices_get_the_ids_of_a_batch_merge_in_any_order(spark, database, tmp_path):
+    def fuel(edit_id, row_id, percentage=None):
+        return price_edit(edit_id, "fsc_rates", row_id, **({"fsc_percentage": percentage} if percentage else {}))
+
+    # The first addition gets the id 3 for a while. The edits that name 3 and 4 later on mean other rows.
+    batches = [[fuel(7, None, 7), fuel(8, 2)], [fuel(5, None, 5), fuel(6, 3, 6)], [fuel(1, 4), fuel(9, None, 9)]]
+    merged = database.sandbox()
+    merge_price_edits(merged, frame(spark, PRICE_EDITS, [edit for batch in batches for edit in batch]))
+
+    inbox = Inbox(spark, tmp_path, PRICE_EDITS, price_edits.stream_price_edits, database=database)
+    for batch, ids in zip(batches, ([1, 3], [1, 3, 4, 5], [1, 3, 5, 6, 7]), strict=True):
+        inbox.deliver(*batch)
+        assert values_of(database.read(FSC_RATES), "id") == ids
+    assert rows_of(database.read(FSC_RATES)) == rows_of(merged.read(FSC_RATES))
+
+
 def test_feed_health_counts_late_rows_in_their_own_hour(spark, database, tmp_path, output):
     drivers = database.read(DRIVERS)
     inbox = Inbox(spark, tmp_path, RAW_TICKETS, monitoring.stream_feed_health, drivers=drivers, output=output)
@@ -140,6 +164,11 @@ def test_a_late_submission_joins_two_bursts(spark, tmp_path, output):
     inbox.replay_last_batch()
     assert bursts() == [("10:00", "10:31", 5)]
 
+    earlier = set(StoredTable(spark, output).files())
+    inbox.deliver(sent(7, "10:45"))
+    assert bursts() == [("10:00", "10:31", 5), ("10:41", "10:45", 2)]
+    assert earlier < set(StoredTable(spark, output).files())
+
 
 def test_later_batches_read_neither_the_old_ledger_nor_the_registry_anew(spark, database, tmp_path):
     stream = booking.StreamIntake(Intake.of(database, RAW_TICKETS), str(tmp_path / "numbers"), buckets=64)

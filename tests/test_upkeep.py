@@ -36,6 +36,13 @@ def test_registry_edits_can_be_merged_again_and_release_queued_loads(spark, data
     assert rows_of(released, "driver_name", "company_name", "raw_driver_name") == [("Kim Lee", RIDGE, "kim")]
 
 
+def test_an_older_registry_edit_does_not_undo_a_later_one(spark, database):
+    for edit_id, company in ((5, "Old"), (10, "New"), (5, "Old")):
+        edit = driver_edit(edit_id, driver_name="Li Chen", company_name=company)
+        upkeep.merge_driver_edits(database, frame(spark, DRIVER_EDITS, [edit]))
+    assert values_of(database.read(DRIVERS).where("driver_id = 4"), "company_name") == ["New"]
+
+
 def test_price_edits_stopped_between_tables_are_applied_once(spark, database):
     rows = [
         price_edit(1, "rates", None, pick_up="Pit", drop_off="Yard", rate_per_ton="7.755"),

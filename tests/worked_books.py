@@ -293,5 +293,6 @@ REPORTS = {
     "unknown_name_groups": """
         annle  | 2 | annle | 2 | 3
         annlea | 1 | annle | 2 | 3""",
+    "similar_drivers": "1 | 4 | 1 | False",
     "approx_similar_drivers": "1 | 4 | 1 | False",
 }

@@ -1,4 +1,6 @@
 from collections import Counter, defaultdict
+from fractions import Fraction
+from math import floor
 
 import pytest
 
@@ -18,6 +20,17 @@ def test_every_source_comes_within_one_document_of_its_target(spark, data_dir):
         assert sum(sizes) == source_size and abs(sum(taken) - target) <= max(sizes)
 
 
+def test_the_copies_equal_a_walk_along_each_source(spark):
+    corpus = documents(spark, [(n, "w " * (n % 9), None, "abc"[n % 7 % 3]) for n in range(200)])
+    draws = "xxhash64(0, doc_id)", "pmod(xxhash64(0, source), 1000000000)"
+    plan = sorted(tuples(queries.mix_plan(corpus), "source", "size", *draws, "target / source_size", "copies"))
+    reached = {}
+    for source, size, _, offset, rate, copies in plan:
+        before = reached.get(source, Fraction(offset, 10**9))
+        reached[source] = before + Fraction(rate) * (size > 0)
+        assert copies == floor(reached[source]) - floor(before)
+
+
 def test_the_excess_of_capped_sources_is_shared_out_again(spark):
     # Weights 3, 1, 2, 3 share 1,500 words. "B" is capped at once, and null only after it gains from that.
     sizes = {"B": 20, "a": 400, "é": 300, None: 280}

@@ -1,4 +1,8 @@
+import zlib
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from haulbook.llm import queries
 from haulbook.llm.additive_model import Boosting, fit_additive_model
@@ -23,6 +27,21 @@ def test_held_out_documents_are_judged_right(spark, data_dir):
     assert len(right) > 50 and np.mean(right) >= 0.97
 
 
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    held_out = [zlib.crc32(str(n).encode()) % 4 == 2 for n in range(60)]
+    corpus = pa.table({"doc_id": range(60), "text": [junk(n) if n % 2 else prose(n, 80) for n in range(60)]})
+
+    def scores(name: str, quality: list[int]) -> list[tuple]:
+        (tmp_path / name).mkdir()
+        pq.write_table(corpus, tmp_path / name / "documents.parquet")
+        pq.write_table(pa.table({"doc_id": range(60), "quality": quality}), tmp_path / name / "labels.parquet")
+        return sorted(tuples(queries.quality_scores(spark, str(tmp_path / name))))
+
+    honest = scores("honest", [n % 2 for n in range(60)])
+    assert [(row[1], row[3]) for row in honest] == [(held_out[n], n % 2) for n in range(60)]
+    assert scores("flipped", [n % 2 ^ held_out[n] for n in range(60)]) == honest
+
+
 def test_only_pair_tables_can_learn_an_interaction():
     rows = np.random.default_rng(0).normal(size=(4000, 4))
     labels = ((rows[:, 1] > 0.3) ^ (rows[:, 3] > -0.2)).astype(float)
@@ -52,4 +71,5 @@ def test_the_labels_decide_what_is_good_and_odd_rows_get_a_score(spark):
 def test_without_labels_every_score_is_one_half(spark):
     model = train_quality_model(documents(spark, []), frame(spark, LABELS, []))
     assert tuples(documents(spark, [(1, "text")]).select(quality_score(model))) == [(0.5,)]
+    assert keep_good_documents(documents(spark, [(1, "text")]), model, pass_mark=0.5).count() == 1
     assert keep_good_documents(documents(spark, []), model).count() == 0

@@ -6,9 +6,8 @@ again. A look-up so touches three or four pages, and all tasks on a machine shar
 
 import os
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -21,6 +20,8 @@ from haulbook.llm.texts import changes
 
 _ENTRIES_PER_BUCKET = 16
 _SMALL_COUNTS = 8
+_MOST_MAPS = 10_000
+"""Per table. Linux allows a process about 65,000 by default."""
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ class HashArrays:
     columns: int
     count_type: str = "uint64"
     tail_bits: int = 32
+    _maps: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """As Spark's `pmod` of the hashes taken as longs."""
@@ -53,10 +55,10 @@ class HashArrays:
             writer.write_batch(stored)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """A row of counts per hash, zeros for one that is absent. One shard is mapped at a time."""
+        """A row of counts per hash, zeros for one that is absent."""
         homes = self.shard_of(hashes)
         order = np.argsort(homes, kind="stable")
-        sought, found = hashes[order], np.zeros((len(hashes), self.columns), self.count_type)
+        sought, found = hashes.take(order), np.zeros((len(hashes), self.columns), self.count_type)
         ends = np.bincount(homes).cumsum().tolist()
         for shard, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
             if start < end:
@@ -67,20 +69,21 @@ class HashArrays:
 
     def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct rows of counts, and how many entries have each."""
-        with self._mapped(shard) as (_, _, codes, kinds):
-            return kinds.astype(np.int64), np.bincount(codes, minlength=len(kinds))
+        _, _, codes, kinds = self._mapped(shard)
+        return kinds.astype(np.int64), np.bincount(codes, minlength=len(kinds))
 
     def _search(self, shard: int, hashes: np.ndarray, found: np.ndarray) -> None:
-        with self._mapped(shard) as (starts, stored, codes, kinds):
-            if not len(stored):
-                return
-            buckets, tails = self._split(hashes, (len(starts) - 2).bit_length())
-            at, last = starts.take(buckets).astype(np.int64), starts[1:].take(buckets).astype(np.int64) - 1
-            for power in reversed(range(int((last - at).max()).bit_length())):
-                probe = np.minimum(at + (1 << power), last)
-                at = np.where((stored.take(probe) <= tails) & (at <= last), probe, at)
-            hits = np.flatnonzero((stored.take(at, mode="clip") == tails) & (at <= last))
-            found[hits] = kinds.take(codes.take(at[hits]), axis=0)
+        starts, stored, codes, kinds = self._mapped(shard)
+        if not len(stored):
+            return
+        buckets, tails = self._split(hashes, (len(starts) - 2).bit_length())
+        first, last = starts.take(buckets).astype(np.int64), starts[1:].take(buckets).astype(np.int64) - 1
+        at = first
+        for power in reversed(range(int((last - first).max()).bit_length())):
+            probe = np.minimum(at + (1 << power), last)
+            at = at + (probe - at) * (stored.take(probe) <= tails)
+        kinds.take(codes.take(at, mode="clip"), axis=0, out=found, mode="clip")
+        found *= ((stored.take(at, mode="clip") == tails) & (first <= last))[:, None]
 
     def _split(self, hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
         tails = hashes << bucket_bits >> 64 - self.tail_bits
@@ -89,11 +92,15 @@ class HashArrays:
     def _path(self, shard: int) -> str:
         return f"{self.folder}/{shard:06}.arrow"
 
-    @contextmanager
-    def _mapped(self, shard: int) -> Iterator[tuple[np.ndarray, ...]]:
-        with pa.memory_map(_mappable(self._path(shard))) as file:
-            *index, kinds = (column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns)
-            yield *index, kinds.reshape(-1, self.columns)
+    def _mapped(self, shard: int) -> tuple[np.ndarray, ...]:
+        """A shard's arrays. They stay mapped while this object lasts, which on an executor is one task."""
+        if shard not in self._maps:
+            if len(self._maps) >= _MOST_MAPS:
+                self._maps.popitem()
+            with pa.memory_map(_mappable(self._path(shard))) as file:
+                *index, kinds = (column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns)
+            self._maps[shard] = *index, kinds.reshape(-1, self.columns)
+        return self._maps[shard]
 
 
 def _encode_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ context of a text's first words. A word is known by a 64-bit hash. No n-gram is
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 from math import ceil
 
 import numpy as np
@@ -53,19 +53,24 @@ class ModelFiles:
     gram_shards: int
     count_type: str
 
-    @property
+    @cached_property
     def words(self) -> HashArrays:
         """Per word: its number, which is the smaller the commoner it is, and its count."""
         return HashArrays(f"{self.folder}/words", self.word_shards, 2, self.count_type, tail_bits=64)
 
-    def grams(self, order: int) -> HashArrays:
-        """Per n-gram: its count, which below the model's order is that of its distinct left extensions.
+    @cached_property
+    def grams(self) -> dict[int, HashArrays]:
+        """By order, per n-gram: its count, which below the model's order is that of its distinct left extensions.
 
         A shorter one also describes itself as a context: the sum of its followers' counts, and how many of those
         are 1, 2, and more.
         """
-        shards = self.word_shards if order == 1 else self.gram_shards
-        return HashArrays(f"{self.folder}/{order}-grams", shards, 1 if order == self.order else 5, self.count_type)
+
+        def table(order: int) -> HashArrays:
+            shards = self.word_shards if order == 1 else self.gram_shards
+            return HashArrays(f"{self.folder}/{order}-grams", shards, 1 if order == self.order else 5, self.count_type)
+
+        return {order: table(order) for order in range(1, self.order + 1)}
 
 
 @dataclass(frozen=True)
@@ -87,14 +92,14 @@ class NgramModel:
         tokens = _Tokens(texts, self.files.words)
         # Single words are worked out once each. The n-gram of start marks alone is looked up last: it is the
         # context of each text's first token.
-        found = self.files.grams(1).look_up(gram_hashes([np.insert(tokens.numbers, len(tokens.numbers), _START)]))
+        found = self.files.grams[1].look_up(gram_hashes([np.insert(tokens.numbers, len(tokens.numbers), _START)]))
         chances = self._interpolate(1, found[:-1, 0], np.array([self.empty_context]), 1 / (self.vocabulary + 1))
         chances, found = chances.take(tokens.words), found.take(np.append(tokens.words, -1), axis=0)
         for order in range(2, self.files.order + 1):
             contexts = np.roll(found, 1, axis=0)[:-1, 1:]
             contexts[tokens.firsts] = found[-1, 1:]
             grams = [np.insert(numbers, len(numbers), _START) for numbers in tokens.grams(order)]
-            found = self.files.grams(order).look_up(gram_hashes(grams))
+            found = self.files.grams[order].look_up(gram_hashes(grams))
             chances = self._interpolate(order, found[:-1, 0], contexts, chances)
 
         def per_text(values: np.ndarray) -> np.ndarray:
@@ -144,7 +149,7 @@ def train_ngram_model(
         files = ModelFiles(target.uri, order, word_shards, gram_shards, count_type)
         _store_words(words, files.words)
 
-    counters = [GramCounter(files.grams(each), each, shard_entries, fan_out) for each in range(order, 0, -1)]
+    counters = [GramCounter(files.grams[each], each, shard_entries, fan_out) for each in range(order, 0, -1)]
     blocks = counters[0].deal(texts, partial(_longest_grams, files))
     for longer, shorter in zip(counters, counters[1:], strict=False):
         blocks = shorter.deal(blocks, partial(_store_and_hand_down, longer))
@@ -237,8 +242,8 @@ def _tally_counts(spark: SparkSession, files: ModelFiles) -> list[tuple[int, ...
     def tally(shards: Iterable[tuple]) -> Iterator[tuple]:
         for (shard,) in shards:
             for order in range(1, files.order + 1):
-                if shard < files.grams(order).shards:
-                    kinds, entries = files.grams(order).tally(shard)
+                if shard < files.grams[order].shards:
+                    kinds, entries = files.grams[order].tally(shard)
                     by_count = [int(entries[kinds[:, 0].clip(max=5) == count].sum()) for count in range(1, 6)]
                     yield order, int(kinds[:, 0] @ entries), *by_count
 

@@ -2,6 +2,7 @@ import math
 import shutil
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
@@ -131,4 +132,4 @@ def test_hash_arrays_find_what_they_hold_also_on_a_store_that_cannot_be_mapped(s
 
     remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     with patch.object(hash_arrays, "locate", lambda path: (remote, path.rpartition("/")[2])):
-        assert (table.look_up(hashes) == counts).all()
+        assert (replace(table).look_up(hashes) == counts).all()

@@ -337,8 +337,10 @@ def company_month(run: Run, company: str, day: str, output: str | None = None) -
 
 
 @command
-def compact(run: Run) -> None:
-    """Merge the small files that streams and small batches have left in the billing tables."""
+def compact(run: Run, priced_table: str | None = None) -> None:
+    """Merge the small files that streams have left in the billing tables, and in a priced table if one is given."""
+    if priced_table:
+        clustering.merge_small_files(PricedTable(run.database.spark, priced_table).table.existing())
     for spec in schemas.BILLING_TABLES:
         clustering.merge_small_files(run.database.stored(schemas.AS_STORED[spec]))
 

@@ -1,7 +1,7 @@
 """Matching typed names against the registry as it stood when each ticket arrived.
 
 The registry is never rebuilt for an instant. Names are searched once, among all the companies that each driver ever
-had. A temporal join then asks which of those entries were true at a ticket's time.
+had. A temporal join then asks which company each candidate had at a ticket's time.
 """
 
 from collections.abc import Sequence
@@ -45,22 +45,23 @@ class RegistryHistory:
         contenders = materialize(self.contenders(asked.select(*TYPED_KEYS).distinct()))
         offers = lookup(asked, contenders, TYPED_KEYS, "inner", spread_by="ingest_seq", where="first_at <= asked_at")
 
-        states = self.versions.selectExpr("driver_id", "since", "struct(edit_id, company_name) AS state")
+        keyed = with_match_keys(self.versions)
+        states = keyed.selectExpr("driver_id", "since", "struct(edit_id, company_name, firm) AS state")
         seen = as_of_join(materialize(offers), states, ["driver_id"], "asked_at", "since", "state", "ingest_seq")
-        winner = "max_by(struct(driver_id, driver_name, company_name, state.edit_id), merit) AS winner"
-        winners = materialize(aggregate(seen.where("state.company_name = company_name"), ["ingest_seq"], winner))
+        winner = "max_by(struct(driver_id, driver_name, state.company_name, state.edit_id), merit) AS winner"
+        winners = materialize(aggregate(seen.where("contains(state.firm, company_key)"), ["ingest_seq"], winner))
         matched = lookup_all(tickets, [Lookup(winners, ["ingest_seq"]), *along_with], "ingest_seq")
         return booked_to_winner(matched.selectExpr("*", "winner.edit_id"))
 
     def contenders(self, typed: DataFrame) -> DataFrame:
-        """The entries that match each pair of typed keys and may ever win it.
+        """The drivers who match each pair of typed keys at some time, and may ever win it.
 
-        One cannot if, before it first held, a better one had settled for good. That leaves few even for a blank name.
+        One cannot if a better one has settled for good before they first match. That leaves few even for a blank name.
         """
         merit = "struct(driver_key = exact_key AS exact, -length(driver_name) AS brevity, ~driver_id AS age) AS merit"
         found = Registry(materialize(self._entries()), entry_id="entry_id").candidates(typed)
-        entry = "driver_id", "driver_name", "company_name", "first_at", "settled_at"
-        candidates = materialize(found.selectExpr(*TYPED_KEYS, *entry, merit))
+        times = "min(first_at) AS first_at", "min(settled_at) AS settled_at"
+        candidates = materialize(aggregate(found, [*TYPED_KEYS, "driver_id", "driver_name", merit], *times))
         settled = candidates.where("settled_at IS NOT NULL").selectExpr(*TYPED_KEYS, "settled_at", "merit AS rival")
         rivalled = as_of_join(candidates, settled, TYPED_KEYS, "first_at", "settled_at", "rival", "driver_id")
         return rivalled.where("rival IS NULL OR merit >= rival").drop("rival", "settled_at")

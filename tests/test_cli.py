@@ -1,6 +1,10 @@
+from datetime import date
+
 import pytest
 
 from haulbook.cli import main
+from haulbook.jobs.dashboard import read_panel
+from haulbook.jobs.priced_table import PricedTable
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import DRIVER_EDITS, LOADS, PRICE_EDITS, RAW_TICKETS
 from haulbook.sources.stored import StoredTable
@@ -45,3 +49,20 @@ def test_a_query_takes_the_exempt_companies_or_refuses_them(spark, database, tmp
     assert rows_of(lines, "company_name", "active_fsc_rate") == [("House Fleet", "12.50"), (RIDGE, "0.00")]
     with pytest.raises(SystemExit, match="exempt_companies"):
         main(["--exempt", RIDGE, database.folder, "query", "rank_rates"])
+
+
+def test_documents_windows_and_a_live_table_from_a_clustered_ledger(spark, database, tmp_path, capsys):
+    def run(*arguments: object) -> str:
+        main([database.folder, *map(str, arguments)])
+        return capsys.readouterr().out
+
+    assert "share_read" in run("cluster", "--rows-per-file", 4)
+    assert "T3" in run("company-month", "House Fleet", "2025-03-01")
+    run("deliver", tmp_path / "documents")
+    assert "HOUSE FLEET" in run("fetch", tmp_path / "documents", "House Fleet")
+    run("windows", tmp_path / "windows", "--companies", "House Fleet")
+    assert rows_of(read_panel(spark, str(tmp_path / "windows"), "panels"), "final_total") == [("250.00",)] * 3
+
+    run("follow-ledger", tmp_path / "progress", tmp_path / "priced")
+    run("compact", "--priced-table", tmp_path / "priced")
+    assert rows_of(PricedTable(spark, str(tmp_path / "priced")).read_month(date(2025, 4, 1)), "load_id") == [(7,)]

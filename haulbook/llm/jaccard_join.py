@@ -2,7 +2,7 @@
 
 1. Documents are joined per size band on blocks of their parity sketches, of which similar ones must share one
    (see `parity_sketch`). The buckets with the same least member form a *neighbourhood*, so every similar pair
-   lies within some neighbourhood. No pair is ever listed.
+   lies within some neighbourhood. Those that overlap much are merged. No pair is ever listed.
 2. Neighbourhoods are cut into tiles of bounded size. A task verifies a tile and returns only a spanning forest.
 3. That settles a neighbourhood of one tile. In a larger one, the tiles share a few members, through which a big
    group of copies comes together. Whoever is left outside that group, and has enough shingles in common with
@@ -31,6 +31,7 @@ from haulbook.sources.scratch import materialize
 _SAMPLED_SHARE = 0.01
 _LEAST_HOT_COUNT = 4
 _MOST_HOT_KEYS = 200_000
+_MERGE_ROUNDS = 2
 _SMALLEST_WEIGHT = 4096
 _SHARED_PART_OF_TILE = 16
 _SECOND_TILE_FACTOR = 4
@@ -71,7 +72,7 @@ class JaccardJoin:
     def groups(self, documents: DataFrame) -> DataFrame:
         """`doc_id` and `component_id` of the documents that are linked to another."""
         texts = documents.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
-        members = materialize(texts.join(materialize(self._neighbourhoods(texts)).hint("merge"), "doc_id"))
+        members = materialize(texts.join(self.neighbourhoods(texts).hint("merge"), "doc_id"))
         weight = F.greatest(F.octet_length("text"), F.lit(_SMALLEST_WEIGHT)).alias("weight")
         placed = members.select("doc_id", "text", weight, F.explode("leaders").alias("leader"))
         sizes = placed.groupBy("leader").agg(_tiles_for(F.lit(True), self.tile_bytes).alias("tiles"))
@@ -87,7 +88,21 @@ class JaccardJoin:
         labelled = lookup(components, least, ["component"], "inner", spread_by="node")
         return labelled.selectExpr("node AS doc_id", "component_id")
 
-    def _neighbourhoods(self, texts: DataFrame) -> DataFrame:
+    def neighbourhoods(self, texts: DataFrame) -> DataFrame:
+        """Per `doc_id`, the `leaders` of its neighbourhoods, to each of which its text will be copied.
+
+        In a chain of small revisions, a text shares buckets with scores of leaders. Neighbourhoods that have the same
+        member of least hash are therefore merged under it, which leaves about three, and parts no pair.
+        """
+        led = materialize(self._bucket_leaders(texts))
+        for seed in range(_MERGE_ROUNDS):
+            members = led.select("doc_id", F.explode("leaders").alias("leader"))
+            hubs = members.groupBy("leader").agg(F.min_by("doc_id", F.xxhash64(F.lit(seed), "doc_id")).alias("hub"))
+            merged = lookup(members, materialize(hubs), ["leader"], "inner", spread_by="doc_id")
+            led = materialize(merged.groupBy("doc_id").agg(F.collect_set("hub").alias("leaders")))
+        return led
+
+    def _bucket_leaders(self, texts: DataFrame) -> DataFrame:
         """The `leaders` of the buckets that each document shares with others, less its most crowded ones.
 
         A sample finds up to `_MOST_HOT_KEYS` frequent keys. It also gives their leaders, so that their holders

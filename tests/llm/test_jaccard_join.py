@@ -1,14 +1,17 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from haulbook.llm import queries
 from haulbook.llm.jaccard_join import JaccardJoin
-from haulbook.llm.parity_sketch import block_keys, greatest_difference, spare_keys
+from haulbook.llm.parity_sketch import block_keys, greatest_difference, shingle_sets, spare_keys
 from haulbook.llm.sql_definitions import NEAR_DUPLICATE_GROUPS
+from haulbook.llm.texts import Texts
 from tests.llm.corpus import assert_same_rows, documents, odd_rows, prose, tuples
 from tests.support import assert_same_table, duckdb_over
 
@@ -52,6 +55,12 @@ def test_sets_at_the_threshold_share_more_keys_than_they_may_withdraw(threshold)
             assert len(set(keys) & set(dict(block_keys(larger, threshold))[band])) > spare_keys(band, threshold)
 
 
+def test_a_difference_in_bytes_does_not_make_up_for_one_in_length():
+    words = [bytes.fromhex("777d6c7f217b61"), bytes.fromhex("6201220068012a62")]
+    one, other = shingle_sets(Texts.of(pa.array(words)), 5)
+    assert one.tolist() != other.tolist()
+
+
 def test_the_query_equals_its_sql(spark, data_dir):
     expected = duckdb_over(data_dir).sql(NEAR_DUPLICATE_GROUPS).to_arrow_table()
     assert_same_table(queries.near_duplicate_groups(spark, data_dir).toArrow(), expected)
@@ -75,5 +84,22 @@ def test_a_huge_group_of_copies_and_a_crowd_around_one_passage(spark, at_scale):
     assert_same_rows(tuples(kept, "doc_id"), [(n,) for n in (0, *range(2000, 3500), *range(9000, 9009), None)])
 
 
+def test_a_chain_of_revisions_is_one_group_and_its_texts_are_copied_few_times(spark):
+    draw, words, rows = random.Random(0), prose("draft", 2000).split(), []
+    for n in range(300):
+        for at in draw.sample(range(2000), 3):
+            words[at] = f"r{n}"
+        rows.append((n, " ".join(words)))
+    corpus, merge, merged = documents(spark, rows), JaccardJoin.neighbourhoods, []
+
+    def noted(join: JaccardJoin, texts):
+        merged.append(merge(join, texts))
+        return merged[-1]
+
+    with patch.object(JaccardJoin, "neighbourhoods", noted):
+        assert sorted(tuples(JaccardJoin().groups(corpus))) == [(n, 0) for n in range(300)]
+    assert tuples(merged[0], "avg(size(leaders))") < [(4,)]
+
+
 def test_empty_table(spark):
     assert JaccardJoin().label(documents(spark, [])).collect() == []

@@ -2,7 +2,8 @@
 
 The known shapes are always reported. Beyond them, every long run of one character class is a candidate.
 Unless an allow-list explains it, a window slides along it, and the run is reported if some window's Shannon
-entropy is as high as that of random characters. A step updates two counts, whatever the window's length.
+entropy is as high as that of random characters. A step updates two counts, whatever the window's length, and the
+window stops soon after its first find, so even a huge encoded blob costs little.
 """
 
 import re
@@ -70,6 +71,8 @@ ALLOW_LIST = (
 
 MASK = "[SECRET]"
 
+_WINDOWS_PER_PIECE = 128
+_ROUNDING = 1e-9
 _NO_SPANS = "CAST(array() AS array<struct<start: int, end: int, kind: string>>)"
 
 
@@ -90,7 +93,7 @@ def secret_spans(
         return _matches(text, shape, lambda secret: F.length(secret) >= shape.min_chars)
 
     def random_looking(each: CharacterClass) -> Column:
-        return _matches(text, each.runs, lambda run: ~run.rlike(allowed) & (peak_entropy(run, each) >= each.min_bits))
+        return _matches(text, each.runs, lambda run: ~run.rlike(allowed) & looks_random(run, each))
 
     found = [F.expr(_NO_SPANS), *map(shaped, shapes)]
     if classes:
@@ -119,6 +122,17 @@ def redact_secrets(documents: DataFrame, mask: str = MASK, **rules: Sequence) ->
     return documents.withColumn("text", redacted)
 
 
+def looks_random(run: Column, characters: CharacterClass) -> Column:
+    """Whether some window of a run of the class has `min_bits` of entropy or more.
+
+    The first window mostly tells. Else the run is cut into overlapping pieces, which are tried until one has such.
+    """
+    window = characters.window
+    overlapping = f"(?=(.{{{window},{window + _WINDOWS_PER_PIECE - 1}}})).{{1,{_WINDOWS_PER_PIECE}}}"
+    pieces = F.array_prepend(F.regexp_extract_all(run, F.lit(overlapping), 1), F.substring(run, 1, window))
+    return F.exists(pieces, lambda piece: peak_entropy(piece, characters) >= characters.min_bits - _ROUNDING)
+
+
 def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     """The highest entropy in bits of any window of a run of the class, which must be at least one window long.
 

@@ -7,10 +7,11 @@ from collections import Counter
 from math import log2
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from haulbook.llm import queries
-from haulbook.llm.secret_scan import CHARACTER_CLASSES, peak_entropy, redact_secrets, scan_secrets
+from haulbook.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, peak_entropy, redact_secrets, scan_secrets
 from tests.llm.corpus import assert_same_rows, documents, odd_rows, sample_table, tuples
 
 RULES = (
@@ -31,14 +32,32 @@ def known_shapes(text: str | None) -> list[dict]:
     return sorted(found, key=lambda span: span["start"])
 
 
+def entropy(window: str) -> float:
+    return -sum(count / len(window) * log2(count / len(window)) for count in Counter(window).values())
+
+
+def all_spans(text: str | None) -> list[dict]:
+    found = known_shapes(text)
+    for each in CHARACTER_CLASSES:
+        for run in re.finditer(f"[{re.escape(each.alphabet)}]{{{each.window},}}", text or ""):
+            windows = (run[0][at : at + each.window] for at in range(len(run[0]) - each.window + 1))
+            is_allowed = any(regex.search(pattern, run[0]) for pattern in ALLOW_LIST)
+            if not is_allowed and any(round(entropy(window), 9) >= each.min_bits for window in windows):
+                found.append({"start": run.start(), "end": run.end(), "kind": each.kind})
+    return sorted(found, key=lambda span: span["start"])
+
+
+def listed(spans: list[dict]) -> str:
+    return ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
+
+
 def test_the_query_equals_brute_force(spark, data_dir):
     expected = []
     for doc_id, text in tuples(sample_table(data_dir, "documents"), "doc_id", "text"):
         spans = known_shapes(text)
-        listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
         counts = [sum(span["kind"] == kind for span in spans) for kind, *_ in RULES]
-        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), bool(spans)))
-    assert_same_rows(tuples(queries.secret_findings(spark, data_dir), "* EXCEPT (spans)", "spans != ''"), expected)
+        expected.append((doc_id, *counts, hashlib.sha256(listed(spans).encode()).hexdigest(), listed(all_spans(text))))
+    assert_same_rows(tuples(queries.secret_findings(spark, data_dir)), expected)
 
 
 def test_known_shapes_equal_brute_force_on_odd_rows(spark):
@@ -55,10 +74,6 @@ def test_known_shapes_equal_brute_force_on_odd_rows(spark):
 def test_incremental_entropy_equals_counting_every_window(spark, characters):
     draw, width = random.Random(1), characters.window
     runs = ["".join(draw.choices(characters.alphabet[-n:], k=width + 7 * (n - 1))) for n in range(1, 30)]
-
-    def entropy(window: str) -> float:
-        return -sum(count / width * log2(count / width) for count in Counter(window).values())
-
     found = dict(tuples(documents(spark, enumerate(runs)).select("text", peak_entropy(F.col("text"), characters))))
     expected = {run: max(entropy(run[at : at + width]) for at in range(len(run) - width + 1)) for run in runs}
     assert found == pytest.approx(expected, abs=1e-9)
@@ -80,6 +95,16 @@ def test_entropy_finds_keys_in_padding_and_the_allow_list_spares_lookalikes(spar
     assert scan_secrets(corpus, allow_list=()).where("size(secrets) = 0").count() == 0
 
 
+def test_one_random_window_is_found_anywhere_in_a_long_run(spark):
+    # Just random enough: with a character less and one more of the padding, it is not.
+    window = "q8Zr3Lm3LmAAAV0xTb7K"
+    texts = ["A" * start + window + "A" * rest for start in (0, 1, 108, 109, 127, 128, 129, 256) for rest in (0, 300)]
+    texts += ["A" * 200 + window[:-1] + "A" * 200, "A1b" * 4000, RANDOM_KEY * 40_000, "00011122233344455566A6AA"]
+    expected = [(n, all_spans(text)) for n, text in enumerate(texts)]
+    assert [bool(spans) for _, spans in expected] == [True] * 16 + [False, False, True, True]
+    assert_same_rows(tuples(scan_secrets(documents(spark, enumerate(texts))), "doc_id", "secrets"), expected)
+
+
 def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
     cases = {
         f'é token = "{"7be0" * 10}"\ufeff😀 and {RANDOM_KEY}': 'é token = "[SECRET]"\ufeff😀 and [SECRET]',

@@ -4,11 +4,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm.language_tagger import LanguageTagger, Spellings, fit_tagger
 from haulbook.llm.texts import Texts, changes, lists, structs, text_function
+from haulbook.operators.joins import lookup
+from haulbook.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -27,7 +29,7 @@ def train_tagger(
 ) -> LanguageTagger:
     """Fit a word-labelling model to the `text` and `lang` of `documents`.
 
-    The sample is bounded in rows: up to `examples_per_language` distinct texts of each language, drawn by their hash,
+    The sample is bounded in rows: about `examples_per_language` distinct texts of each language, drawn by their hash,
     and `max_examples` in all, taken from the languages in turn. Each is learned from whole. The `lexicon_words`
     commonest words of a language are its lexicon. Training takes `steps` batches in which the language changes about
     every `mean_run` words.
@@ -36,8 +38,11 @@ def train_tagger(
     gives a model of no language. Other columns play no part.
     """
     labelled = documents.where("lang IS NOT NULL").select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("draw"))
-    draws = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "draw").distinct()
-    ranked = draws.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    draws = materialize(labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "draw").distinct())
+    sizes = draws.groupBy("lang").agg(F.count("*").alias("texts"), F.min("draw").alias("first_draw"))
+    # A hash tells about where a text ranks among those of its language, without a sort. The first is always taken.
+    rank = F.when(F.col("draw") == F.col("first_draw"), 0).otherwise((F.col("draw") / 2.0**64 + 0.5) * F.col("texts"))
+    ranked = lookup(draws, sizes, ["lang"], "inner", spread_by="draw").select("lang", "draw", rank.alias("rank"))
     drawn = ranked.where(F.col("rank") <= examples_per_language).orderBy("rank", "lang").limit(max_examples)
     examples = labelled.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw")
     sample = sorted(examples.agg(F.min(F.col("text").cast("binary")).alias("text")).collect())

@@ -31,6 +31,7 @@ KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
 TURNS_PER_PART = 1024
 _DISCARD_PART = "discard part"
+_FIGURES = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
 
 def format_conversations(
@@ -86,16 +87,14 @@ def audit_formatted(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -
     loss_chars, loss_sha256  the unescaped text under the loss mask
     formatted_chars          its length as formatted
 
-    A conversation of one part is read where it lies. A digest is sequential, so the parts of a longer one are
-    shuffled and stream through one task, one at a time.
+    `parts` is computed once. A conversation of one part is read where it lies, and only its figures move. A digest
+    is sequential, so the parts of a longer one are shuffled and stream through one task, one at a time.
     """
-    gathered = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_rows(
-        parts.where("n_parts = 1").union(gathered).select("conv_id", "text", "loss_spans"),
-        partial(_audit, template),
-        f"conv_id {dict(parts.dtypes)['conv_id']}, n_turns bigint, turns_sha256 string, "
-        "loss_chars bigint, loss_sha256 string, formatted_chars bigint",
-    )
+    rows = parts.select("conv_id", "text", "loss_spans", "part", "n_parts")
+    carried = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes[:-1])
+    begun = map_rows(rows, partial(_audit_short, template), f"{carried}, figures struct<{_FIGURES}>")
+    gathered = begun.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_rows(gathered, partial(_audit_long, template), f"conv_id {dict(rows.dtypes)['conv_id']}, {_FIGURES}")
 
 
 def _notices(events: DataFrame) -> DataFrame:
@@ -141,17 +140,30 @@ def _fold(events: Iterable[tuple]) -> tuple[list[Turn], dict]:
     return [(role, "".join(pieces)) for _, (role, pieces) in sorted(messages.items())], place
 
 
-def _audit(template: ChatTemplate, parts: Iterable[tuple]) -> Iterator[tuple]:
-    for conv_id, conversation in groupby(parts, itemgetter(0)):
-        turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-        turns = loss_chars = formatted_chars = 0
-        for _, formatted, loss_spans in conversation:
-            formatted_chars += len(formatted)
-            for role, text in template.parse(formatted):
-                turns += 1
-                turns_digest.update(f"{role}\n{text}\n".encode())
-            for span in loss_spans:
-                trained = template.unescape(formatted[span["start"] : span["end"]])
-                loss_chars += len(trained)
-                loss_digest.update(trained.encode())
-        yield conv_id, turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
+def _audit_short(template: ChatTemplate, parts: Iterable[tuple]) -> Iterator[tuple]:
+    """Replace the text of each conversation of one part with its figures."""
+    for conv_id, formatted, loss_spans, part, n_parts in parts:
+        if n_parts == 1:
+            yield conv_id, None, None, part, _audit(template, [(formatted, loss_spans)])
+        else:
+            yield conv_id, formatted, loss_spans, part, None
+
+
+def _audit_long(template: ChatTemplate, parts: Iterable[tuple]) -> Iterator[tuple]:
+    for (conv_id, figures), conversation in groupby(parts, itemgetter(0, -1)):
+        yield conv_id, *(figures.values() if figures else _audit(template, map(itemgetter(1, 2), conversation)))
+
+
+def _audit(template: ChatTemplate, parts: Iterable[tuple]) -> tuple:
+    turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
+    turns = loss_chars = formatted_chars = 0
+    for formatted, loss_spans in parts:
+        formatted_chars += len(formatted)
+        for role, text in template.parse(formatted):
+            turns += 1
+            turns_digest.update(f"{role}\n{text}\n".encode())
+        for span in loss_spans:
+            trained = template.unescape(formatted[span["start"] : span["end"]])
+            loss_chars += len(trained)
+            loss_digest.update(trained.encode())
+    return turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars

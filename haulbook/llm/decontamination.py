@@ -6,27 +6,33 @@ A document's word is *hit* if it lies inside an occurrence of any window.
 """
 
 import string
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.llm.columns import unused_name
 from haulbook.llm.texts import Texts, byte_class, lists, merge_spans, ranges, structs, text_function
-from haulbook.llm.wu_manber import Patterns, WordString
+from haulbook.llm.window_screen import PatternBatch, Screen, bucket_keys
+from haulbook.llm.wu_manber import Patterns, WordString, in_parts
+from haulbook.operators.joins import lookup
+from haulbook.operators.sizing import fits_broadcast, spread
 from haulbook.sources.scratch import materialize
 
 WORD_BYTES = byte_class((string.ascii_lowercase + string.digits).encode() + bytes(range(0x80, 0x100)))
 WINDOW_WORDS = 13
 MAX_HIT_PERCENT = 5
-BLOCK_BYTES = 8 << 20
+INDEX_BYTES = 8 << 20
+SCREEN_BYTES = 128 << 20
 
+_SCREEN_BYTES_PER_WINDOW = 8
 _SPAN = pa.struct(dict.fromkeys(("first_word", "end_word", "start_byte", "end_byte"), pa.int64()))
+_WINDOWS = "bucket bigint, spelling binary, width int, item_id string"
 _FOUND = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN), "items": pa.list_(pa.string())})
 
 
@@ -36,7 +42,8 @@ def find_contamination(
     name: str = "contamination",
     window_words: int = WINDOW_WORDS,
     max_hit_percent: int = MAX_HIT_PERCENT,
-    block_bytes: int = BLOCK_BYTES,
+    index_bytes: int = INDEX_BYTES,
+    screen_bytes: int = SCREEN_BYTES,
 ) -> DataFrame:
     """Search `documents` (doc_id, text) for `benchmark` (item_id, text), and add or replace the struct `name`:
 
@@ -45,43 +52,33 @@ def find_contamination(
     items           the ids of the items that occur, as strings, sorted
     contaminated    whether some words, and at least `max_hit_percent` of all, are hit
 
-    The benchmark is broadcast in blocks of at most `block_bytes` plus one item, and the corpus is read
-    once per block. With a single block nothing is shuffled. Spans from different blocks may overlap.
+    A benchmark of at most `index_bytes` is broadcast. The corpus is then read once, and nothing is shuffled.
+    Of a larger one only a `Screen` of at most `screen_bytes` is broadcast. One scan joins the places that pass it
+    to the benchmark's windows, and a second attaches the findings. Both ways give the same result.
 
     Every row is judged by its own whole text, whether its id is repeated or null. A null or empty text has no
     words. Items that share an id are listed once; an item without an id hits words but is not listed. An empty
     benchmark hits nothing, and an empty corpus gives no rows. Other columns pass through under any name.
     """
-    context = documents.sparkSession.sparkContext
-    text_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    blocks = _blocks(benchmark, block_bytes)
-    index = context.broadcast(BenchmarkIndex(next(blocks), window_words))
-    earlier_passes = []
-    for block in blocks:
-        found = documents.select(text_key.alias("key"), _search(index).alias("found")).select("key", "found.*")
-        earlier_passes.append(materialize(found.where(F.size("spans") > 0)))
-        index.destroy()
-        index = context.broadcast(BenchmarkIndex(block, window_words))
-
-    last, earlier = unused_name(documents, "last_pass"), unused_name(documents, "earlier_passes")
-    searched = documents.withColumn(last, _search(index))
-    spans, items = F.col(last)["spans"], F.col(last)["items"]
-    if earlier_passes:
-        gathered = (F.flatten(F.collect_set(field)).alias(field) for field in ("spans", "items"))
-        hits = reduce(DataFrame.union, earlier_passes).groupBy("key").agg(*gathered)
-        searched = searched.join(hits.select(F.struct("*").alias(earlier)), text_key == F.col(earlier)["key"], "left")
-        spans = F.concat(spans, F.coalesce(F.col(earlier)["spans"], F.array()))
-        items = F.concat(items, F.coalesce(F.col(earlier)["items"], F.array()))
-
-    n_words, n_hit = F.col(last)["n_words"], _covered_words(F.sort_array(spans))
+    items = benchmark.where("text != ''").selectExpr("string(item_id) AS item_id", "binary(text) AS text")
+    size = items.selectExpr("sum(bigint(length(text)) + coalesce(octet_length(item_id), 0))").first()[0] or 0
+    found = unused_name(documents, "found")
+    if size <= index_bytes:
+        index = documents.sparkSession.sparkContext.broadcast(BenchmarkIndex(items.toArrow(), window_words))
+        searched = documents.withColumn(found, text_function(lambda texts: index.value.search(texts), _FOUND)("text"))
+    else:
+        searched = _search_by_join(documents, spread(items, "text"), found, window_words, screen_bytes)
+
+    n_words, spans = F.col(found)["n_words"], F.col(found)["spans"]
+    n_hit = F.aggregate(spans, F.expr("0L"), lambda total, span: total + span["end_word"] - span["first_word"])
     report = F.struct(
         n_words.alias("n_words"),
         n_hit.alias("n_hit"),
-        F.sort_array(spans).alias("spans"),
-        F.sort_array(F.array_distinct(F.array_compact(items))).alias("items"),
+        spans.alias("spans"),
+        F.sort_array(F.array_distinct(F.array_compact(F.col(found)["items"]))).alias("items"),
         ((n_hit > 0) & (100 * n_hit >= max_hit_percent * n_words)).alias("contaminated"),
     )
-    return searched.withColumn(name, report).drop(last, earlier)
+    return searched.withColumn(name, report).drop(*{found} - {name})
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
@@ -93,22 +90,15 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **rule: int) -
 class BenchmarkIndex:
     """Search tables for the distinct windows of some items, and the items that hold each window."""
 
-    def __init__(self, items: Sequence[Row], window_words: int):
-        texts = Texts.of(pa.array([item.text for item in items], pa.binary())).lower()
-        source = WordString(texts.data, texts.runs(WORD_BYTES))
-        self.item_ids = pa.array([item.item_id for item in items], pa.string())
+    def __init__(self, items: pa.Table, window_words: int):
+        source = _words(Texts.of(items["text"].combine_chunks()))
+        self.item_ids = items["item_id"].combine_chunks()
         self.item_of_word = source.words.owners.astype(np.int32)
-
-        windows = defaultdict(list)
-        for first, count in zip(source.words.first[:-1].tolist(), source.words.per_text.tolist(), strict=True):
-            if width := min(count, window_words):
-                windows[width].append(np.arange(first, first + count - width + 1))
-        self.tables = [_WindowTable(source, np.concatenate(firsts), width) for width, firsts in windows.items()]
+        self.tables = [_WindowTable(source, firsts, width) for firsts, width in _windows(source, window_words)]
 
     def search(self, texts: Texts) -> pa.StructArray:
-        texts = texts.lower()
-        words = texts.runs(WORD_BYTES)
-        text = WordString(texts.data, words)
+        text = _words(texts)
+        words = text.words
         starts, ends, hit_texts, hit_windows = ([np.empty(0, np.int64)] for _ in range(4))
         for table in self.tables:
             places, patterns = table.patterns.search(text)
@@ -121,17 +111,11 @@ class BenchmarkIndex:
 
         # Merging by last words, not by ends, keeps apart two passages that meet at the border of two texts.
         first, last = merge_spans(np.concatenate(starts), np.concatenate(ends) - 1)
-        span_owners = np.searchsorted(words.first, first, "right") - 1
-        spans = structs(
-            first_word=first - words.first[span_owners],
-            end_word=last + 1 - words.first[span_owners],
-            start_byte=words.starts[first] - texts.offsets[span_owners],
-            end_byte=words.ends[last] - texts.offsets[span_owners],
-        )
+        span_owners, spans = _locate(texts, text, first, last)
         owners, items = _distinct_pairs(np.concatenate(hit_texts), self.item_of_word[np.concatenate(hit_windows)])
         return structs(
             n_words=words.per_text,
-            spans=lists(spans, span_owners, len(texts)),
+            spans=lists(structs(**spans), span_owners, len(texts)),
             items=lists(self.item_ids.take(items), owners, len(texts)),
         )
 
@@ -140,10 +124,10 @@ class _WindowTable:
     """Windows of one width. Equal ones are one pattern, so a template that all items share is compared once."""
 
     def __init__(self, source: WordString, firsts: np.ndarray, width: int):
-        hashes = np.concatenate([source.hash_blocks(some, width) for some in _in_parts(firsts)])
+        hashes = np.concatenate([source.hash_blocks(some, width) for some in in_parts(firsts)])
         _, earliest, groups = np.unique(hashes, return_index=True, return_inverse=True)
         twins = firsts[earliest[groups]]
-        pairs = zip(_in_parts(firsts), _in_parts(twins), strict=True)
+        pairs = zip(in_parts(firsts), in_parts(twins), strict=True)
         equal = np.concatenate([source.equals(some, source, others, width) for some, others in pairs])
         patterns = np.where(equal, twins, firsts)
         order = np.argsort(patterns, kind="stable")
@@ -157,35 +141,111 @@ class _WindowTable:
         return counts, self._windows[ranges(low, counts)]
 
 
-def _in_parts(values: np.ndarray, size: int = 8192) -> list[np.ndarray]:
-    return np.split(values, range(size, len(values), size))
-
-
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.unique(left << 32 | right), 1 << 32)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """Stream the items in blocks, of which there is always at least one."""
-    items = benchmark.where("text != ''").selectExpr("string(item_id) AS item_id", "binary(text) AS text")
-    block, size = [], 0
-    for item in items.toLocalIterator():
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text)
-    yield block
+def _words(texts: Texts) -> WordString:
+    lowered = texts.lower()
+    return WordString(lowered.data, lowered.runs(WORD_BYTES))
+
+
+def _windows(items: WordString, window_words: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The first words of all windows of each width, and that width."""
+    counts = items.words.per_text
+    widths = np.minimum(counts, window_words)
+    for width in np.unique(widths[widths > 0]).tolist():
+        chosen = np.flatnonzero(widths == width)
+        yield ranges(items.words.first[chosen], counts[chosen] - width + 1), width
+
+
+def _locate(texts: Texts, text: WordString, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, dict]:
+    """For passages from a `first` to a `last` word of a batch: their texts, and their spans within those."""
+    words = text.words
+    owners = np.searchsorted(words.first, first, "right") - 1
+    return owners, {
+        "first_word": first - words.first[owners],
+        "end_word": last + 1 - words.first[owners],
+        "start_byte": words.starts[first] - texts.offsets[owners],
+        "end_byte": words.ends[last] - texts.offsets[owners],
+    }
+
+
+def _search_by_join(
+    documents: DataFrame, items: DataFrame, name: str, window_words: int, screen_bytes: int
+) -> DataFrame:
+    """Add what `BenchmarkIndex.search` would find, with the buckets in a table that no task holds whole."""
+    windows = materialize(items.mapInArrow(partial(_window_rows, window_words), _WINDOWS).distinct())
+    widths = dict(windows.groupBy("width").count().collect())
+    size = min(_SCREEN_BYTES_PER_WINDOW * sum(widths.values()), screen_bytes)
+    screen = documents.sparkSession.sparkContext.broadcast(Screen.build(items, partial(_patterns, window_words), size))
+
+    text_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = documents.select(text_key.alias("text_key"), "text")
+    places = ", ".join(f"{field} bigint" for field in _SPAN.names)
+    columns = f"text_key {dict(keyed.dtypes)['text_key']}, bucket bigint, spelling binary, {places}"
+    passing = materialize(keyed.mapInArrow(partial(_passing_rows, screen, list(widths)), columns))
+    findings = materialize(_findings(passing, windows).select(F.struct("*").alias(name)))
+
+    sized = F.broadcast(findings) if fits_broadcast(findings) else findings.hint("merge")
+    n_words = text_function(lambda texts: pa.array(texts.lower().runs(WORD_BYTES).per_text), pa.int64())("text")
+    listed = (F.coalesce(F.col(name)[field], F.array()).alias(field) for field in ("spans", "items"))
+    joined = documents.join(sized, text_key == F.col(name)["text_key"], "left")
+    return joined.withColumn(name, F.struct(n_words.alias("n_words"), *listed))
+
+
+def _findings(passing: DataFrame, windows: DataFrame) -> DataFrame:
+    """Compare each place with the windows of its bucket. Per text that has a match: its `spans` and `items`."""
+    same_window = ["bucket", "spelling"]
+    confirmed = lookup(passing, windows, same_window, "left_semi", spread_by="text_key, first_word")
+    matched = materialize(confirmed.distinct())
+
+    along = Window.partitionBy("text_key").orderBy("first_word", "end_word")
+    reached = F.max("end_word").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    passages = (
+        matched.withColumn("opens", F.col("first_word") >= F.coalesce(reached, F.lit(0)))
+        .withColumn("passage", F.count_if("opens").over(along))
+        .groupBy("text_key", "passage")
+        .agg(*(pick(field).alias(field) for pick, field in zip((F.min, F.max) * 2, _SPAN.names, strict=True)))
+    )
+    spans = passages.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct(*_SPAN.names))).alias("spans"))
+
+    quoted = matched.select("text_key", *same_window).distinct()
+    items = lookup(quoted, windows, same_window, "inner", spread_by="text_key")
+    return spans.join(items.groupBy("text_key").agg(F.collect_set("item_id").alias("items")), "text_key")
+
+
+def _sliced(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    done = 0
+    for texts in Texts.slices(batch["text"]):
+        yield batch.slice(done, len(texts)), texts
+        done += len(texts)
+
+
+def _patterns(window_words: int, items: pa.RecordBatch) -> Iterator[PatternBatch]:
+    for source in map(_words, Texts.slices(items["text"])):
+        for firsts, width in _windows(source, window_words):
+            yield from ((source, some, width) for some in in_parts(firsts))
+
 
+def _window_rows(window_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for items, texts in chain.from_iterable(map(_sliced, batches)):
+        source = _words(texts)
+        owners = source.words.owners
+        for firsts, width in _windows(source, window_words):
+            for some in in_parts(firsts):
+                holders = {"width": np.full(len(some), width, np.int32), "item_id": items["item_id"].take(owners[some])}
+                yield pa.record_batch(_spelled(source, some, width) | holders)
 
-def _search(index: Broadcast) -> Column:
-    return text_function(lambda texts: index.value.search(texts), _FOUND)("text")
 
+def _passing_rows(screen: Broadcast, widths: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, texts in chain.from_iterable(map(_sliced, batches)):
+        text = _words(texts)
+        for width in widths:
+            for some in filter(len, in_parts(screen.value.passing(text, width))):
+                owners, spans = _locate(texts, text, some, some + width - 1)
+                yield pa.record_batch({"text_key": rows["text_key"].take(owners)} | _spelled(text, some, width) | spans)
 
-def _covered_words(sorted_spans: Column) -> Column:
-    def cover(so_far: Column, span: Column) -> Column:
-        end = F.greatest(so_far["end"], span["end_word"])
-        fresh = end - F.greatest(so_far["end"], span["first_word"])
-        return F.struct((so_far["words"] + fresh).alias("words"), end.alias("end"))
 
-    return F.aggregate(sorted_spans, F.expr("named_struct('words', 0L, 'end', 0L)"), cover)["words"]
+def _spelled(words: WordString, firsts: np.ndarray, width: int) -> dict:
+    return {"bucket": bucket_keys(words, firsts, width), "spelling": words.spellings(firsts, width)}

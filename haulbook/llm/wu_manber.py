@@ -5,9 +5,11 @@ pattern could end. Where that is nowhere, the patterns that end with this block,
 one, are compared with the text byte by byte. Many cursors move at once, each along its own lane of words.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from haulbook.llm.texts import GOLDEN_RATIO, Runs, SpanHasher, mix, ranges, sums_between
 
@@ -45,6 +47,15 @@ class WordString:
         bounds = np.concatenate([[0], np.cumsum(lengths)])[::width]
         return as_long.reshape(-1, width).all(axis=1) & (sums_between(differing, bounds) == 0)
 
+    def spellings(self, firsts: np.ndarray, width: int) -> pa.Array:
+        """The `width` words from each of `firsts` on, with a space after each word."""
+        places = (firsts[:, None] + np.arange(width)).ravel()
+        lengths = self.words.ends[places] - self.words.starts[places]
+        spelled = np.insert(self._spell(places, lengths), np.cumsum(lengths), ord(" "))
+        offsets = np.concatenate([[0], np.cumsum(lengths + 1)[width - 1 :: width]])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(spelled)]
+        return pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary())
+
     def _spell(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.frombuffer(self.data, np.uint8)[ranges(self.words.starts[places], lengths)]
 
@@ -76,10 +87,7 @@ class Patterns:
 
     def search(self, text: WordString) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence that lies within one text: the place of its first word, and its pattern."""
-        starts = self._possible_starts(text)
-        text_ends = text.words.first[np.searchsorted(text.words.first, starts, "right")]
-        starts = starts[starts + self.width <= text_ends]
-
+        starts = possible_starts(text, self.width, lambda blocks: self.shifts[blocks % np.uint64(len(self.shifts))])
         keys = _bucket_keys(text, starts, self.width)
         low = np.searchsorted(self.bucket_keys, keys)
         sizes = np.searchsorted(self.bucket_keys, keys, "right") - low
@@ -91,20 +99,27 @@ class Patterns:
             confirmed[some] = text.equals(starts[some], self.source, patterns[some], self.width)
         return starts[confirmed], patterns[confirmed]
 
-    def _possible_starts(self, text: WordString) -> np.ndarray:
-        block = min(BLOCK_WORDS, self.width)
-        alignments = len(text.words) - self.width + 1
-        cursors = np.arange(0, alignments, _LANE_WORDS)
-        lane_ends = np.minimum(cursors + _LANE_WORDS, alignments)
-        stops = [cursors[:0]]
-        while len(cursors):
-            last_blocks = text.hash_blocks(cursors + self.width - block, block)
-            shifts = self.shifts[last_blocks % np.uint64(len(self.shifts))]
-            stops.append(cursors[shifts == 0])
-            cursors = cursors + np.maximum(shifts, 1)
-            moving = cursors < lane_ends
-            cursors, lane_ends = cursors[moving], lane_ends[moving]
-        return np.concatenate(stops)
+
+def possible_starts(text: WordString, width: int, shifts_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The places from which `width` words lie within one text and end with a block whose hash has no shift."""
+    block = min(BLOCK_WORDS, width)
+    alignments = len(text.words) - width + 1
+    cursors = np.arange(0, alignments, _LANE_WORDS)
+    lane_ends = np.minimum(cursors + _LANE_WORDS, alignments)
+    stops = [cursors[:0]]
+    while len(cursors):
+        shifts = shifts_of(text.hash_blocks(cursors + width - block, block))
+        stops.append(cursors[shifts == 0])
+        cursors = cursors + np.maximum(shifts, 1)
+        moving = cursors < lane_ends
+        cursors, lane_ends = cursors[moving], lane_ends[moving]
+    starts = np.concatenate(stops)
+    return starts[starts + width <= text.words.first[np.searchsorted(text.words.first, starts, "right")]]
+
+
+def in_parts(places: np.ndarray) -> list[np.ndarray]:
+    """Cut `places` into at least one part, each short enough to hash or spell all its windows at once."""
+    return np.split(places, range(_COMPARED_AT_ONCE, len(places), _COMPARED_AT_ONCE))
 
 
 def _bucket_keys(words: WordString, firsts: np.ndarray, width: int) -> np.ndarray:

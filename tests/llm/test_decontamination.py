@@ -1,15 +1,21 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from haulbook.llm import queries
 from haulbook.llm.decontamination import drop_contaminated, find_contamination
 from haulbook.llm.sql_definitions import BENCHMARK_OVERLAP
+from haulbook.llm.texts import NOT_WHITESPACE, Texts
+from haulbook.llm.window_screen import Screen
+from haulbook.llm.wu_manber import WordString
 from tests.llm.corpus import assert_same_rows, documents, odd_rows, prose, tuples, with_clashing_columns
 from tests.support import assert_same_table, duckdb_over, frame
 
 BENCHMARK = "item_id bigint, text string"
+JOINED = {"index_bytes": 0}
 
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
@@ -36,8 +42,8 @@ def test_the_query_equals_its_sql(spark, data_dir):
     assert_same_table(queries.benchmark_overlap(spark, data_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 1500])
-def test_it_equals_brute_force_on_odd_rows_in_one_block_or_several(spark, block_bytes):
+@pytest.mark.parametrize("limits", [{}, JOINED, JOINED | {"screen_bytes": 4}], ids=["broadcast", "joined", "saturated"])
+def test_it_equals_brute_force_on_odd_rows(spark, limits):
     draw = random.Random(1)
     template = prose("template", 15)
     items = [(n, f"{template} {prose(n, draw.randint(1, 30))}") for n in range(8, 20)]
@@ -48,11 +54,39 @@ def test_it_equals_brute_force_on_odd_rows_in_one_block_or_several(spark, block_
         rows.append((n, " ".join([prose(-n, draw.randint(1, 400))] * (n % 3) + quoted).replace("k", "K")))
 
     benchmark = with_clashing_columns(frame(spark, BENCHMARK, items))
-    found = find_contamination(documents(spark, rows), benchmark, block_bytes=block_bytes)
+    found = find_contamination(documents(spark, rows), benchmark, **limits)
     actual = tuples(found.select("doc_id", "contamination.*").drop("spans"))
     assert_same_rows(actual, [(doc_id, *brute_force(text, items)) for doc_id, text in rows])
 
 
+def test_a_joined_benchmark_gives_the_same_reports_from_two_scans(spark, data_dir, at_scale):
+    corpus, benchmark = (queries.read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    joined = find_contamination(corpus.mapInArrow(count_rows, corpus.schema), benchmark, **JOINED)
+    expected = tuples(find_contamination(corpus, benchmark), "doc_id", "contamination")
+    assert_same_rows(tuples(joined, "doc_id", "contamination"), expected)
+    assert any(report["spans"] for _, report in expected)
+    assert rows_read.value == 2 * len(expected)
+
+
+@pytest.mark.parametrize("width", [1, 13, 300])
+def test_a_screen_passes_its_own_patterns_and_few_others(width):
+    def numbered_words(first: int) -> WordString:
+        texts = Texts.of(pa.array([" ".join(map(str, range(first, first + 5000)))]))
+        return WordString(texts.data, texts.runs(NOT_WHITESPACE))
+
+    screen, firsts = Screen.empty(8 * 5000), np.arange(0, 5000 - width, 7)
+    screen.add(numbered_words(0), firsts, width)
+    assert set(firsts) <= set(screen.passing(numbered_words(0), width))
+    assert len(screen.passing(numbered_words(5000), width)) <= 5
+
+
 def test_spans_locate_the_passage_within_its_own_text(spark):
     corpus = documents(spark, [(1, "nothing here at all"), (2, "Été: the Answer, again")]).coalesce(1)
     found = find_contamination(corpus, frame(spark, BENCHMARK, [(7, "the answer")])).where("doc_id = 2")
@@ -65,6 +99,8 @@ def test_a_twentieth_of_the_words_is_contamination(spark):
     assert kept.columns == corpus.columns and sorted(tuples(kept, "doc_id")) == [(2,), (3,)]
 
 
-def test_empty_tables(spark):
-    assert drop_contaminated(documents(spark, [(1, "text")]), frame(spark, BENCHMARK, [])).count() == 1
-    assert drop_contaminated(documents(spark, []), frame(spark, BENCHMARK, [(1, "text")])).count() == 0
+@pytest.mark.parametrize("limits", [{}, JOINED], ids=["broadcast", "joined"])
+def test_empty_tables(spark, limits):
+    for items in ([], [(1, "?!")]):
+        assert drop_contaminated(documents(spark, [(1, "text")]), frame(spark, BENCHMARK, items), **limits).count() == 1
+    assert drop_contaminated(documents(spark, []), frame(spark, BENCHMARK, [(1, "text")]), **limits).count() == 0

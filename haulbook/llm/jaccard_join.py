@@ -190,14 +190,14 @@ class JaccardJoin:
         def with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in batches:
                 sets = (each for some in Texts.slices(batch["text"]) for each in self._sets(some))
-                yield from ((*row, each) for row, each in zip(to_rows([batch.drop_columns("text")]), sets, strict=True))
+                yield from ((*row, each) for row, each in zip(to_rows([batch]), sets, strict=True))
 
         def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             for _, tile in groupby(with_sets(batches), itemgetter(0, 1)):
-                _, _, groups, sets = zip(*tile, strict=True)
-                yield from spanning_links(sets, groups, self.threshold)
+                _, _, groups, texts, sets = zip(*tile, strict=True)
+                yield from spanning_links(sets, texts, groups, self.shingle_words, self.threshold)
 
-        dealt = tiles.select("leader", "tile", "group", "text").repartition("leader", "tile")
+        dealt = tiles.selectExpr("leader", "tile", "group", "binary(text) AS text").repartition("leader", "tile")
         return map_batches(dealt.sortWithinPartitions("leader", "tile"), verify, "a bigint, b bigint")
 
     def _sets(self, texts: Texts) -> list[np.ndarray]:

@@ -2,6 +2,7 @@
 number of places in which the sketches differ is at most the size of the sets' symmetric difference.
 
 A shingle is known by a 64-bit hash. Two sets of a million shingles each confuse one pair with odds of 1 in 10^7.
+As words can be made to collide, a link is kept only if it also holds on the words themselves.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,6 +10,8 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from haulbook.llm.texts import GOLDEN_RATIO, NOT_WHITESPACE, SpanHasher, Texts, changes, hash_windows
 
@@ -63,8 +66,25 @@ def spare_keys(band: int, threshold: Fraction) -> int:
     return greatest_difference(1 << band, threshold) // 4
 
 
-def spanning_links(sets: Sequence[np.ndarray], groups: Sequence[int], threshold: Fraction) -> set[tuple[int, int]]:
-    """Unite the `groups` that hold similar sets, and link each to the least group that it was united with.
+def similar_in_words(one: bytes, other: bytes, width: int, threshold: Fraction) -> bool:
+    """Whether two texts that have words reach the `threshold`, with no shingle taken for another of the same hash."""
+    if one == other:
+        return True
+    both = pa.array([one.lower().strip(), other.lower().strip()], pa.large_binary()).view(pa.large_string())
+    words = pc.ascii_split_whitespace(both)
+    numbers = np.split(words.flatten().dictionary_encode().indices.to_numpy(), [len(words[0])])
+    padded = (np.concatenate([each, np.full(max(width - len(each), 0), -1, each.dtype)]) for each in numbers)
+    own, theirs = (np.lib.stride_tricks.sliding_window_view(each, width) for each in padded)
+    runs = np.ascontiguousarray(np.concatenate([own, theirs]))
+    shingles = pa.Array.from_buffers(pa.binary(runs[0].nbytes), len(runs), [None, pa.py_buffer(runs)])
+    union, *sizes = (len(some.unique()) for some in (shingles, shingles[: len(own)], shingles[len(own) :]))
+    return sum(sizes) - union >= threshold * union
+
+
+def spanning_links(
+    sets: Sequence[np.ndarray], texts: Sequence[bytes], groups: Sequence[int], width: int, threshold: Fraction
+) -> set[tuple[int, int]]:
+    """Unite the `groups` that hold similar `texts`, and link each to the least group that it was united with.
 
     Two sets are compared only while their groups are apart, nearest first, and only if the Hamming distance of
     their sketches allows it. These sketches are finer than those of the join: a shingle flips a single bit.
@@ -90,7 +110,8 @@ def spanning_links(sets: Sequence[np.ndarray], groups: Sequence[int], threshold:
         while len(others):
             other, others = others[0], others[1:]
             common = np.count_nonzero(sets[at].take(sets[at].searchsorted(sets[other]), mode="clip") == sets[other])
-            if common * bottom >= (sizes[at] + sizes[other] - common) * top:
+            alike = common * bottom >= (sizes[at] + sizes[other] - common) * top
+            if alike and similar_in_words(texts[order[at]], texts[order[other]], width, threshold):
                 kept, dissolved = sorted((united[at], united[other]))
                 united[united == dissolved] = kept
                 others = others[united[others] != kept]

@@ -6,10 +6,19 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from haulbook.llm import queries
 from haulbook.llm.jaccard_join import JaccardJoin
-from haulbook.llm.parity_sketch import block_keys, greatest_difference, shingle_sets, spare_keys
+from haulbook.llm.parity_sketch import (
+    block_keys,
+    greatest_difference,
+    shingle_sets,
+    similar_in_words,
+    spanning_links,
+    spare_keys,
+)
 from haulbook.llm.sql_definitions import NEAR_DUPLICATE_GROUPS
 from haulbook.llm.texts import Texts
 from tests.llm.corpus import assert_same_rows, documents, odd_rows, prose, tuples
@@ -61,6 +70,17 @@ def test_a_difference_in_bytes_does_not_make_up_for_one_in_length():
     assert one.tolist() != other.tolist()
 
 
+def test_texts_whose_hashes_collide_stay_apart():
+    colliding = [np.array([7], np.uint64)] * 3
+    assert spanning_links(colliding, [b"one", b"other", b" ONE"], [1, 2, 3], 5, Fraction(4, 5)) == {(3, 1)}
+
+
+@given(*[st.text("aAé\x1c  \n\x0b").map("{}a".format)] * 2, st.integers(1, 3), st.fractions(Fraction(1, 9), 1))
+def test_the_check_on_words_equals_brute_force(one, other, width, threshold):
+    linked = brute_force([(1, one), (2, other)], JaccardJoin(threshold, width))[1][2] == 1
+    assert similar_in_words(one.encode(), other.encode(), width, threshold) == linked
+
+
 def test_the_query_equals_its_sql(spark, data_dir):
     expected = duckdb_over(data_dir).sql(NEAR_DUPLICATE_GROUPS).to_arrow_table()
     assert_same_table(queries.near_duplicate_groups(spark, data_dir).toArrow(), expected)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from haulbook.llm.quality_features import FEATURES, measure
 from haulbook.llm.texts import Texts, text_function
+from haulbook.sources.scratch import materialize
 
 PASS_MARK = 0.7
 
@@ -25,7 +26,11 @@ def train_quality_model(
     """
     draw = F.xxhash64("doc_id")
     targets = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("target"))
-    drawn = targets.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(draw).limit(max_examples)
+    labelled = materialize(targets.join(documents.select("doc_id"), "doc_id", "left_semi"))
+    # Only about twice the examples lie below this hash, so no more reach the one task that takes the least.
+    count = max(labelled.count(), 1)
+    highest = (2**64 - 1) * min(2 * max_examples + 100, count) // count - 2**63
+    drawn = labelled.where(draw <= highest).orderBy(draw).limit(max_examples)
     features = text_function(_feature_lists, pa.list_(pa.float32()))
     examples = (
         documents.select("doc_id", "text")

@@ -1,12 +1,13 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from math import ceil, log
 
 import numpy as np
 import pytest
 
 from haulbook.llm import quantile_sketch, queries
-from haulbook.llm.quality_rules import COUNTS, judge_documents, keep_passing, measure_documents
+from haulbook.llm.quality_rules import COUNTS, Rule, apply_thresholds, judge_documents, keep_passing, measure_documents
 from tests.llm.corpus import assert_same_rows, documents, odd_rows, prose, sample_table, tuples
 
 
@@ -21,10 +22,46 @@ def brute_force(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def kept_by_brute_force(rows: list[tuple]) -> list[tuple]:
+    """Fences from fully sorted signals, whose quartiles are rounded as a sketch's buckets round them."""
+    growth = (1 + quantile_sketch.ACCURACY) / (1 - quantile_sketch.ACCURACY)
+    signals, peers = {}, defaultdict(list)
+    for doc_id, text, lang, source in rows:
+        words, chars, symbols, duplicates, repeats, failed = brute_force(text)
+        if not failed:
+            lines = sum(bool(line.encode().split()) for line in text.split("\n"))
+            signals[doc_id] = chars / words, symbols / words, duplicates / lines, repeats / words
+            peers[lang].append(signals[doc_id])
+            peers[lang, source].append(signals[doc_id])
+
+    @np.vectorize
+    def rounded(value: float) -> float:
+        return 2 * growth ** ceil(log(value, growth)) / (growth + 1) if value else 0.0
+
+    def passes(own: tuple, group: list[tuple]) -> bool:
+        lower, upper = rounded(np.quantile(group, [0.25, 0.75], axis=0, method="inverted_cdf"))
+        margin = 3 * np.maximum(upper - lower, [0.5, 0.03, 0.1, 0.1])
+        return bool(own[0] >= (lower - margin)[0] and all(own <= upper + margin))
+
+    def peers_of(lang: str, source: str) -> list[tuple]:
+        return peers[lang, source] if len(peers[lang, source]) >= 30 else peers[lang]
+
+    return [(n, n in signals and passes(signals[n], peers_of(*group))) for n, _, *group in rows]
+
+
+def test_a_signal_exactly_on_a_fence_passes(spark):
+    measured = measure_documents(documents(spark, [(words, prose(words, words)) for words in (59, 60, 70, 71)]))
+    fences = spark.sql("SELECT string(NULL) lang, string(NULL) source, named_struct('low', 60D, 'high', 70D) length")
+    verdicts = apply_thresholds(measured, fences, [Rule("length", "n_words", 1, two_sided=True)])
+    assert sorted(tuples(verdicts.where("kept"), "doc_id")) == [(60,), (70,)]
+
+
 def test_the_query_counts_right_and_separates_junk_from_prose(spark, data_dir):
     verdicts = queries.rule_verdicts(spark, data_dir).toArrow()
     texts = tuples(sample_table(data_dir, "documents"), "doc_id", "text")
     assert_same_rows(tuples(verdicts, "doc_id", *COUNTS, "base_failed"), [(n, *brute_force(text)) for n, text in texts])
+    rows = tuples(sample_table(data_dir, "documents"), "doc_id", "text", "lang", "source")
+    assert_same_rows(tuples(verdicts, "doc_id", "kept"), kept_by_brute_force(rows))
 
     labels = dict(tuples(sample_table(data_dir, "labels"), "doc_id", "quality"))
     judged = tuples(verdicts, "doc_id", "base_failed", "kept")

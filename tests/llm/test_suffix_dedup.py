@@ -66,6 +66,12 @@ def test_it_equals_brute_force_on_odd_rows_in_one_exchange_or_several(spark, wid
     assert_same_rows(tuples(cut, "doc_id", "removed", "kept"), brute_force(rows, width))
 
 
+def test_of_two_texts_with_one_id_that_with_the_lower_hash_keeps_their_passage(spark):
+    corpus = documents(spark, [(n, f"{start}{prose(n, 40)}") for n in range(8) for start in "ab"])
+    ranked = sorted(tuples(remove_repeats(corpus), "doc_id", "xxhash64(text)", "size(removed)"))
+    assert [spans for *_, spans in ranked] == [0, 1] * 8
+
+
 def test_a_passage_that_continues_in_many_ways_is_dealt_out_by_windows(spark):
     passage = prose("shared", 30)
     rows = [(n, f"{prose(n, 6)} {passage} {prose(-n, 6)}") for n in range(3000)]

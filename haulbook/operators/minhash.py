@@ -3,6 +3,9 @@
 Two names agree in a min-hash as often as they are similar. Names that agree in all the min-hashes of some *band* are
 compared in full, so no pair is false and only recall is left to chance. Bands get longer as the names get more, which
 keeps the dissimilar pairs in a band about as many as the names. More bands then restore the recall.
+
+Each name also carries a bitmap of its trigrams. Every bit in which two bitmaps differ stands for a trigram that only
+one name has. The join itself drops the pairs with too many of those, so strangers are neither shuffled nor compared.
 """
 
 import random
@@ -49,22 +52,29 @@ class Banding:
             missed += chance * (1 - comb(equal, self.length) / comb(MIN_HASHES, self.length)) ** self.bands
         return 1 - missed
 
-    def meetings(self, names: DataFrame) -> DataFrame:
-        """A `left_id` and a greater `right_id` for every band that two of the `names` (name_id, grams) share."""
+    def meetings(self, names: DataFrame, threshold: float) -> DataFrame:
+        """A `left_id` and a greater `right_id` for every band that two of the `names` (name_id, grams) share.
+
+        Pairs whose bitmaps prove them less similar than `threshold` are left out.
+        """
         draw = random.Random(0)
         bands = [tuple(draw.sample(range(MIN_HASHES), self.length)) for _ in range(self.bands)]
         listed = ", ".join(f"array({', '.join(map(str, band))})" for band in bands)
         least = f"transform(sequence(1, {MIN_HASHES}), seed -> array_min(transform(codes, code -> hash(code, seed))))"
         chosen = ", ".join(f"least[band[{place}]]" for place in range(self.length))
+        bitmap = "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, code))"
+        traits = f"struct({least} AS least, size(codes) AS size, {bitmap} AS bits)"
         keyed = materialize(
             spread(names, "name_id", growth=MIN_HASHES)
             .selectExpr("name_id", "explode(array(transform(grams, gram -> hash(gram)))) AS codes")
-            .selectExpr("name_id", f"explode(array({least})) AS least")
+            .selectExpr("name_id", f"inline(array({traits}))")
             .selectExpr("*", f"explode(array({listed})) AS band")
-            .selectExpr(f"xxhash64(band, {chosen}) AS key", "name_id")
+            .selectExpr(f"xxhash64(band, {chosen}) AS key", "name_id", "size", "bits")
         )
-        left, right = keyed.toDF("key", "left_id"), keyed.toDF("key", "right_id")
-        return lookup(left, right, ["key"], "inner", spread_by="left_id", where="left_id < right_id").drop("key")
+        left, right = (keyed.toDF("key", f"{side}_id", f"{side}_size", f"{side}_bits") for side in ("left", "right"))
+        most_unshared = f"{(1 - threshold) / (1 + threshold)}D * (left_size + right_size) + 1e-6"
+        possible = f"left_id < right_id AND bit_count(left_bits ^ right_bits) <= {most_unshared}"
+        return lookup(left, right, ["key"], "inner", spread_by="left_id", where=possible).select("left_id", "right_id")
 
 
 def probably_similar_names(names: DataFrame, threshold: float, recall: float = 0.995) -> DataFrame:
@@ -74,7 +84,8 @@ def probably_similar_names(names: DataFrame, threshold: float, recall: float = 0
     """
     distinct = names.where("words != ''").select("words").distinct()
     named = materialize(distinct.withColumns({"grams": trigrams("words"), "name_id": F.monotonically_increasing_id()}))
-    candidates = materialize(Banding.suited_to(named.count(), threshold, recall).meetings(named).distinct())
+    banding = Banding.suited_to(named.count(), threshold, recall)
+    candidates = materialize(banding.meetings(named, threshold).distinct())
 
     def described(side: str) -> Lookup:
         return Lookup(named.toDF(f"{side}_words", f"{side}_grams", f"{side}_id"), [f"{side}_id"], "inner")

@@ -33,7 +33,7 @@ from haulbook.sources.stored import StoredTable
 from haulbook.sources.text_files import FORMATS
 from haulbook.streaming import intake, monitoring, price_edits, pricing
 from haulbook.streaming.batches import read_inbox
-from haulbook.streaming.priced_table import stream_ledger_changes, stream_repricing
+from haulbook.streaming.priced_table import stream_dashboard_changes, stream_ledger_changes, stream_repricing
 
 STREAMS = {
     "tickets": (schemas.RAW_TICKETS, intake.stream_ingest),
@@ -314,6 +314,12 @@ def follow_ledger(run: Run, checkpoint: str, output: str, every: str | None = No
     stream_ledger_changes(run.database, checkpoint, output, run.exempt_companies, every).awaitTermination()
 
 
+@command
+def follow_dashboard(run: Run, checkpoint: str, output: str, every: str | None = None) -> None:
+    """Keep the dashboard's panels up to date with new loads, corrections, and edits of the registry and prices."""
+    stream_dashboard_changes(run.database, checkpoint, output, run.exempt_companies, every).awaitTermination()
+
+
 @command
 def follow_edits(
     run: Run, price_inbox: str, driver_inbox: str, checkpoint: str, output: str, every: str | None = None

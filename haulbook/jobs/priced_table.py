@@ -46,14 +46,12 @@ class PricedTable:
         first, and when the way from the last state is lost, as after a restore. Unmatched loads are priced even
         if the registry lacks the driver `Unknown`.
         """
-        self.table.refresh()
-        now = database.snapshot()
-        then = Snapshot(database.spark, database.folder, {name: self.table.progress.get(name, 0) for name in _NO_STATE})
+        then, now = reflected_state(self.table, database), database.snapshot()
         if then.versions == now.versions:
             return
         prices = now.folder, *map(now.version_of, BOOK_TABLES), *exempt_companies
-        book = self._book.get(prices, lambda: _book_with_fallback(now, exempt_companies))
-        if not _can_be_followed(then, now):
+        book = self._book.get(prices, lambda: book_with_fallback(now, exempt_companies))
+        if not can_be_followed(then, now):
             self.table.replace(statements(now.read(LOADS), book), now.versions)
             return
 
@@ -72,12 +70,20 @@ class PricedTable:
         return self.table.read_partitions([day.replace(day=1)])
 
 
-def _book_with_fallback(state: Snapshot, exempt_companies: Sequence[str]) -> PriceBook:
+def reflected_state(table: StoredTable, database: Database) -> Snapshot:
+    """The state of `database` whose versions were last committed with `table`."""
+    table.refresh()
+    return Snapshot(database.spark, database.folder, {name: table.progress.get(name, 0) for name in _NO_STATE})
+
+
+def book_with_fallback(state: Snapshot, exempt_companies: Sequence[str]) -> PriceBook:
+    """A state's prices, ready for many batches, with the driver `Unknown` even if the registry lacks it."""
     drivers = ensure_unknown_driver(state.read(DRIVERS))
     return PriceBook.of(drivers, *map(state.read, PRICE_TABLES), exempt_companies).materialized()
 
 
-def _can_be_followed(then: Snapshot, now: Snapshot) -> bool:
+def can_be_followed(then: Snapshot, now: Snapshot) -> bool:
+    """Whether the ledger's change feed and the earlier registry and prices are still there."""
     if not 0 < then.version_of(LOADS) <= now.version_of(LOADS):
         return False
     edited = (spec for spec in BOOK_TABLES if then.version_of(spec) != now.version_of(spec))

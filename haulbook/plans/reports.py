@@ -24,6 +24,7 @@ PANELS = {"scorecard": (), "month": ("delivery_month",), "route": ("pick_up", "d
 """The dashboard's panels, and what each is grouped by."""
 
 PANEL_KEYS = ("panel", "delivery_month", "pick_up", "drop_off")
+DASHBOARD_KEYS = ("panel", "all_companies", "company_name", "delivery_month", "pick_up", "drop_off")
 DATE_COLUMNS = ("statement_date", "delivery_date")
 
 
@@ -74,10 +75,10 @@ def _also_overall(by_company: DataFrame) -> DataFrame:
     return by_company.selectExpr(stack(["all_companies", "company_name"], "false, company_name", "true, NULL"), *others)
 
 
-def dashboard_panels(lines: DataFrame) -> DataFrame:
+def dashboard_panels(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The panels for every choice of the company filter, and for no choice."""
-    keys = ["panel", "all_companies", "company_name", "delivery_month", "pick_up", "drop_off"]
-    return aggregate(_also_overall(panel_totals(lines, per=["company_name"])), keys, *ROLLED_UP_TOTALS)
+    by_company = panel_totals(lines, per=["company_name", *per])
+    return aggregate(_also_overall(by_company), [*DASHBOARD_KEYS, *per], *ROLLED_UP_TOTALS)
 
 
 def month_over_month(monthly: DataFrame, measures: Sequence[str], per: Sequence[str] = ()) -> DataFrame:

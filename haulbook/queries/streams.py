@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.aggregates import AMOUNTS
 from haulbook.jobs.intake import Intake
+from haulbook.jobs.live_dashboard import LiveDashboard
 from haulbook.jobs.priced_table import PricedTable
 from haulbook.jobs.upkeep import apply_load_corrections
 from haulbook.operators.numbering import last_id
@@ -92,16 +93,15 @@ def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_output(Database(spark, data_dir), TICKET_PAYLOADS, monitoring.stream_retry_bursts)
 
 
-def stream_ledger_changes(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """A priced table that has followed the ledger while `batches` of tickets, and of corrections, took turns on it."""
-    source = Database(spark, data_dir)
-    database, checkpoint, output = source.sandbox(), scratch_folder(spark), scratch_folder(spark)
+def _follow_changes(source: Database, job: Callable[..., StreamingQuery], batches: int) -> str:
+    """Let `batches` of tickets and of corrections take turns on a copy of the books. Return the output of `job`."""
+    database, checkpoint, output = source.sandbox(), scratch_folder(source.spark), scratch_folder(source.spark)
     # Judged beforehand, as a correction of a load that does not exist must not hit a new one with its id.
     checked = check_load_corrections(source.read(LOAD_CORRECTIONS), source.read(LOADS), source.read(DRIVERS))
     corrections = in_batches(materialize(checked.where("reason IS NULL").drop("reason")), LOAD_CORRECTIONS, batches)
 
     def follow() -> None:
-        priced_table.stream_ledger_changes(database, checkpoint, output).awaitTermination()
+        job(database, checkpoint, output).awaitTermination()
 
     follow()
     for tickets, fixes in zip(in_batches(source.read(RAW_TICKETS), RAW_TICKETS, batches), corrections, strict=True):
@@ -110,11 +110,24 @@ def stream_ledger_changes(spark: SparkSession, data_dir: str, batches: int = 2)
             follow()
             apply_load_corrections(database, fixes)
             follow()
+    return output
+
+
+def stream_ledger_changes(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """A priced table that has followed the ledger while `batches` of tickets, and of corrections, took turns on it."""
+    source = Database(spark, data_dir)
+    output = _follow_changes(source, priced_table.stream_ledger_changes, batches)
     is_new = f"load_id > {last_id(source.read(LOADS), 'load_id')} AS is_new"
     lines = PricedTable(spark, output).read()
     return lines.selectExpr("ticket_number", is_new, *_PARTIES_AND_DATES, "pick_up", "drop_off", "tons", *AMOUNTS)
 
 
+def stream_dashboard_changes(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
+    """The dashboard's panels, overall and per company, after following new tickets and then corrections."""
+    output = _follow_changes(Database(spark, data_dir), priced_table.stream_dashboard_changes, batches)
+    return LiveDashboard(spark, output).read()
+
+
 def stream_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A priced table that was kept current, by repricing the loads reached, while price and registry edits arrived."""
     source, output = Database(spark, data_dir), scratch_folder(spark)

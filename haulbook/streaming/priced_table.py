@@ -1,16 +1,18 @@
-"""Keeping a stored table of priced loads live while the ledger, the registry and the prices change."""
+"""Keeping priced loads and dashboard panels live while the ledger, the registry and the prices change."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from haulbook.jobs.live_dashboard import LiveDashboard
 from haulbook.jobs.priced_table import PricedTable
 from haulbook.jobs.upkeep import merge_driver_edits
 from haulbook.plans.pricing import HOUSE_COMPANIES
 from haulbook.session import side_by_side
 from haulbook.sources.database import Database
-from haulbook.sources.schemas import DRIVER_EDITS, LOADS
+from haulbook.sources.schemas import BILLING_TABLES, DRIVER_EDITS, LOADS
 from haulbook.sources.scratch import materialize
 from haulbook.streaming.batches import MicroBatch, for_each_batch, read_commits
 from haulbook.streaming.price_edits import deciding_edits, merge_deciding_edits
@@ -33,6 +35,19 @@ def stream_ledger_changes(
     return for_each_batch(commits, checkpoint, lambda _: priced.catch_up(database, exempt_companies), every)
 
 
+def stream_dashboard_changes(
+    database: Database,
+    checkpoint: str,
+    output: str,
+    exempt_companies: Sequence[str] = HOUSE_COMPANIES,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Follow the commits of all five tables into the `LiveDashboard` at `output`, whichever job makes them."""
+    dashboard = LiveDashboard(database.spark, output)
+    commits = reduce(DataFrame.union, (read_commits(database.stored(spec)) for spec in BILLING_TABLES))
+    return for_each_batch(commits, checkpoint, lambda _: dashboard.catch_up(database, exempt_companies), every)
+
+
 def stream_repricing(
     price_edits: DataFrame,
     driver_edits: DataFrame,

@@ -2,7 +2,7 @@
 
 Lines keep the prices of the book that the stream was started with. Unlike the statements view, they
 do not follow later edits or corrections. `loads` is a stream, or the stored ledger, whose appends are followed.
-For lines that follow every change, see `priced_table`.
+For lines and panels that follow every change, see `priced_table`.
 """
 
 from pyspark.sql import DataFrame

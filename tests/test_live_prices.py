@@ -1,4 +1,4 @@
-"""A priced table that follows the ledger's change feed, and edits of the registry and the prices."""
+"""A priced table and a dashboard that follow the ledger's change feed, and edits of the registry and the prices."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,16 +6,27 @@ from unittest.mock import patch
 
 import pytest
 
-from haulbook.jobs import priced_table
+from haulbook.jobs import live_dashboard, priced_table
 from haulbook.jobs.clustering import merge_small_files
 from haulbook.jobs.intake import Intake
+from haulbook.jobs.live_dashboard import LiveDashboard
 from haulbook.jobs.priced_table import PricedTable
 from haulbook.jobs.upkeep import apply_load_corrections
 from haulbook.plans.pricing import read_statements, statements
+from haulbook.plans.reports import dashboard_panels
 from haulbook.sources.changes import is_recorded, read_changes
-from haulbook.sources.schemas import DRIVER_EDITS, DRIVERS, LOAD_CORRECTIONS, LOADS, PRICE_EDITS, RATES, RAW_TICKETS
+from haulbook.sources.schemas import (
+    DISPATCH_RATES,
+    DRIVER_EDITS,
+    DRIVERS,
+    LOAD_CORRECTIONS,
+    LOADS,
+    PRICE_EDITS,
+    RATES,
+    RAW_TICKETS,
+)
 from haulbook.streaming.batches import read_inbox
-from haulbook.streaming.priced_table import stream_ledger_changes, stream_repricing
+from haulbook.streaming.priced_table import stream_dashboard_changes, stream_ledger_changes, stream_repricing
 from tests.fleet import RIDGE, correction, driver_edit, price_edit, ticket
 from tests.support import frame, rows_of, stopped_before_commit, values_of, write_table
 
@@ -26,15 +37,15 @@ def output(tmp_path) -> str:
 
 
 @contextmanager
-def loads_priced() -> Iterator[list[int]]:
-    """Collect the ids of the loads that a priced table prices."""
+def loads_priced(job=priced_table) -> Iterator[list[int]]:
+    """Collect the ids of the loads that a job prices."""
     ids: list[int] = []
 
     def counted(loads, book):
         ids.extend(values_of(loads, "load_id"))
         return statements(loads, book)
 
-    with patch.object(priced_table, "statements", counted):
+    with patch.object(job, "statements", counted):
         yield ids
 
 
@@ -83,6 +94,26 @@ def test_lines_follow_appends_and_corrections_through_failed_writes_and_restarts
     assert rows_of(PricedTable(spark, output).read()) == expected
 
 
+def test_panels_retract_corrected_loads_and_lapsed_fees_across_stops(spark, database, tmp_path, output):
+    def follow() -> list[int]:
+        with loads_priced(live_dashboard) as ids:
+            stream_dashboard_changes(database, str(tmp_path / "progress"), output).awaitTermination()
+        assert rows_of(LiveDashboard(spark, output).read()) == rows_of(dashboard_panels(read_statements(database)))
+        return ids
+
+    LiveDashboard(spark, output).catch_up(database)
+    fixes = [correction(1, 10, pick_up="Quarry A"), correction(2, 7, drop_off="Nowhere"), correction(3, 2, tons=5)]
+    apply_load_corrections(database, frame(spark, LOAD_CORRECTIONS, fixes))
+    with stopped_before_commit("priced"):
+        follow()
+    assert follow() == [2, 7, 10] * 2
+
+    database.stored(DISPATCH_RATES).replace(database.read(DISPATCH_RATES).limit(0))
+    follow()
+    assert set(values_of(LiveDashboard(spark, output).read(), "final_total")) == {None}
+    assert follow() == []
+
+
 def test_edits_reprice_only_the_loads_they_reach_also_after_a_stop(spark, database, tmp_path, output):
     def deliver(name: str, prices: list, drivers: list) -> None:
         write_table(tmp_path / "prices", PRICE_EDITS, prices, name)

@@ -19,6 +19,7 @@ from haulbook.jobs.dashboard import answer_windows, refresh_dashboard, request_f
 from haulbook.jobs.intake import ingest_feed, replay_booking_history
 from haulbook.jobs.priced_table import PricedTable
 from haulbook.jobs.repair import repair_double_billing
+from haulbook.jobs.statement_archive import StatementArchive
 from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, read_statements, statements
 from haulbook.plans.reports import DATE_COLUMNS, dashboard_filter
 from haulbook.plans.restatements import OfficeWork
@@ -214,6 +215,23 @@ def fetch(run: Run, delivered: str, recipient: str) -> None:
         run.deliver(part, None)
 
 
+@command
+def reissue(
+    run: Run, archive: str, start: str | None = None, end: str | None = None, truck_prefix: str = TRUCK_PREFIX
+) -> None:
+    """Add to an archive the statements that changed since their last revision, and show who gets one."""
+    kept = StatementArchive(run.database.spark, archive)
+    if issue := kept.catch_up(run.database, start, end, truck_prefix, run.exempt_companies):
+        run.deliver(kept.register().where(f"issue = {issue}"), None)
+
+
+@command
+def amendments(run: Run, archive: str, recipient: str, revision: str | None = None, output: str | None = None) -> None:
+    """Show or store the lines that a revision of a recipient's statement withdrew and added; by default the latest."""
+    kept = StatementArchive(run.database.spark, archive)
+    run.deliver(kept.amendments(recipient, int(revision) if revision else None), output)
+
+
 @command
 def answer_requests(run: Run, feed: str, output: str, truck_prefix: str = TRUCK_PREFIX) -> None:
     """Write a status and a statement for every dashboard request."""

@@ -45,18 +45,30 @@ def deliver_statements(
 
     It has each recipient's header and totals, and the `location` of its document inside `output`.
     """
+    lines = materialize(printed_lines(loads, book, start, end, truck_prefix))
+    with new_edition(loads.sparkSession, output) as folder:
+        write_documents(lines, folder)
+    return read_manifest(loads.sparkSession, output)
+
+
+def printed_lines(loads: DataFrame, book: PriceBook, start: Bound, end: Bound, truck_prefix: str) -> DataFrame:
+    """The lines of a window that have a recipient, laid out but not yet numbered."""
     priced = statements(within_window(loads, start, end), book).where("statement_recipient IS NOT NULL")
-    lines = materialize(lay_out_lines(priced, truck_prefix))
+    return lay_out_lines(priced, truck_prefix)
+
+
+def write_documents(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the documents of a written table of `printed_lines` to a new folder, and return their manifest."""
     summaries = materialize(statement_totals(lines))
     records = sort_and_number(_records(lines, summaries), "statement_recipient", ["section", *LINE_ORDER], "place")
     filed = _with_folders(records).withColumn("line_no", F.expr("if(record = 'line', place - 1, NULL)"))
 
     listed = "statement_recipient", _location(), "title", "period", *STATEMENT_PARTS["totals"]
-    with new_edition(loads.sparkSession, output) as folder:
-        in_order = filed.sortWithinPartitions(*_FOLDERS, "place").select(*DOCUMENT_COLUMNS, *_FOLDERS)
-        write_text(in_order, f"{folder}/documents", partition_by=_FOLDERS)
-        _with_folders(summaries).select(*listed).orderBy("statement_recipient").write.parquet(f"{folder}/manifest")
-    return read_manifest(loads.sparkSession, output)
+    in_order = filed.sortWithinPartitions(*_FOLDERS, "place").select(*DOCUMENT_COLUMNS, *_FOLDERS)
+    write_text(in_order, f"{folder}/documents", partition_by=_FOLDERS)
+    manifest = _with_folders(summaries).select(*listed)
+    manifest.orderBy("statement_recipient").write.parquet(f"{folder}/manifest")
+    return lines.sparkSession.read.schema(manifest.schema).parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, output: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.jobs import delivery, statement_files
+from haulbook.jobs import delivery, statement_files, upkeep
 from haulbook.jobs.restatements import publish_restatements
+from haulbook.jobs.statement_archive import StatementArchive
 from haulbook.plans import requests
 from haulbook.plans import statements as rules
 from haulbook.plans.pricing import ledger_and_book, priced_lines
@@ -66,6 +67,20 @@ def deliver_statements(
     return delivery.read_back(spark, output)
 
 
+def reissue_statements(
+    spark: SparkSession, data_dir: str, start: Bound = "2026-01-01", end: Bound = "2026-06-30"
+) -> DataFrame:
+    """Every revision of a window's statements: as first issued, after the corrections, and after the price edits."""
+    source = Database(spark, data_dir)
+    database, archive = source.sandbox(), StatementArchive(spark, scratch_folder(spark))
+    archive.catch_up(database, start, end)
+    upkeep.apply_load_corrections(database, source.read(LOAD_CORRECTIONS))
+    archive.catch_up(database, start, end)
+    upkeep.merge_price_edits(database, source.read(PRICE_EDITS))
+    archive.catch_up(database, start, end)
+    return archive.register().drop("location")
+
+
 def answer_statement_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the statement for every dashboard request, and return each request's status, header and totals."""
     (asked,) = read_tables(spark, data_dir, STATEMENT_REQUESTS)

@@ -21,6 +21,7 @@ EAGER_QUERIES = [
     "stream_ledger_changes",
     "stream_repricing",
     "deliver_statements",
+    "reissue_statements",
     "replay_booking_history",
     "answer_dashboard_windows",
     "close_books",

@@ -150,10 +150,10 @@ def train_ngram_model(
         _store_words(words, files.words)
 
     counters = [GramCounter(files.grams[each], each, shard_entries, fan_out) for each in range(order, 0, -1)]
-    blocks = counters[0].deal(texts, partial(_longest_grams, files))
+    sent = counters[0].send(texts, partial(_longest_grams, files))
     for longer, shorter in zip(counters, counters[1:], strict=False):
-        blocks = shorter.deal(blocks, partial(_store_and_hand_down, longer))
-    materialize(map_batches(blocks, lambda own: [(len(counters[-1].store(own)[1]),)], "entries bigint"))
+        sent = longer.gather(sent, partial(shorter.send, sight=partial(_store_and_hand_down, longer)))
+    materialize(counters[-1].gather(sent, partial(_store_shortest, counters[-1])))
 
     tallies = _tally_counts(spark, files)
     total, ones, twos, *more = tallies[0]
@@ -236,6 +236,10 @@ def _store_and_hand_down(counter: GramCounter, blocks: Iterator[pa.RecordBatch])
     return [Sightings.once(words[1:]), Sightings.once(words[:-1], roles=counts)]
 
 
+def _store_shortest(counter: GramCounter, blocks: DataFrame) -> DataFrame:
+    return map_batches(blocks, lambda own: [(len(counter.store(own)[1]),)], "entries bigint")
+
+
 def _tally_counts(spark: SparkSession, files: ModelFiles) -> list[tuple[int, ...]]:
     """Per order, shortest first: the sum of all counts, and how many are 1, 2, 3, 4, and more."""
 

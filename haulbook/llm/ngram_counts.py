@@ -7,7 +7,7 @@ So neither a frequent n-gram nor a frequent context can crowd a task.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from haulbook.llm.hash_arrays import HashArrays
 from haulbook.llm.row_batches import map_batches, to_rows
 from haulbook.llm.texts import GOLDEN_RATIO, changes, mix
+from haulbook.sources.scratch import materialize
 
 _BLOCKS = "target int, size int, data binary"
 _LEAST_HASH_BITS = 12
@@ -81,6 +82,7 @@ class GramCounter:
 
     A task holds about `capacity` of them and deals to at most `fan_out` others, so that blocks stay long enough
     to compress. More shards than that are reached in several steps, each of which adds up what has met so far.
+    The shards are then filled in as many waves, one after the other, so that the steps take no more disk than one.
     """
 
     table: HashArrays
@@ -88,23 +90,35 @@ class GramCounter:
     capacity: int
     fan_out: int
 
-    def deal(self, rows: DataFrame, sight: Callable[[Iterator[pa.RecordBatch]], Iterable[Sightings]]) -> DataFrame:
-        """What `sight` finds in each partition of `rows`, as blocks in one partition per shard."""
-        span = 1
-        while span * self.fan_out < self.table.shards:
-            span *= self.fan_out
-        while span:
-            rows, sight, span = self._step(rows, sight, span), self._receive, span // self.fan_out
-        return rows
+    def send(self, rows: DataFrame, sight: Callable[[Iterator[pa.RecordBatch]], Iterable[Sightings]]) -> DataFrame:
+        """What `sight` finds in each partition of `rows`, as blocks that are addressed for their first step."""
+        return self._addressed(rows, sight, self._spans[0])
+
+    def gather(self, sent: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What `work` makes of the `sent` blocks when it is given them in one partition per shard."""
+        widest, *narrower = self._spans
+        if not narrower:
+            return work(self._exchanged(sent, widest, "true"))
+        results = []
+        for wave in range(len(self._spans)):
+            in_wave = f"target DIV {widest} % {len(self._spans)} = {wave}"
+            blocks = self._exchanged(sent, widest, in_wave)
+            for span in narrower:
+                blocks = self._exchanged(self._addressed(blocks, self._receive, span), span, in_wave)
+            results.append(materialize(work(blocks)))
+        return reduce(DataFrame.union, results)
 
     def store(self, blocks: Iterator[pa.RecordBatch]) -> tuple[list[np.ndarray], np.ndarray]:
         """Add up the blocks of this task's shard and write it. Returns the words and counts of the n-grams that occur.
 
         The table gets each n-gram's count. If it has more columns, they describe the n-gram as a context: the sum of
-        its followers' counts, and how many of those are 1, 2, and more.
+        its followers' counts, and how many of those are 1, 2, and more. A task that gets no block at all belongs to
+        another wave, and leaves its shard alone.
         """
         seen = Sightings.once([np.zeros(0, np.uint8)] * self.order)
-        for bundle in self._receive(blocks):
+        if (first := next(filter(len, blocks), None)) is None:
+            return seen.words, seen.times
+        for bundle in self._receive(chain([first], blocks)):
             seen = Sightings.joined([seen.summed_in(_sorting_order(gram_hashes(seen.columns[:-1]))[0])[0], bundle])
         order, hashes = _sorting_order(gram_hashes(seen.words))
         firsts, roles, times = np.flatnonzero(changes(hashes)), seen.roles.take(order), seen.times.take(order)
@@ -128,23 +142,34 @@ class GramCounter:
         if held:
             yield Sightings.joined(held)
 
-    def _step(self, rows: DataFrame, sight: Callable[..., Iterable[Sightings]], span: int) -> DataFrame:
-        """Send each n-gram to one of the `span` tasks around its shard.
+    @property
+    def _spans(self) -> list[int]:
+        """Per step, among how many tasks the n-grams of a shard still lie after it."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.table.shards:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def _addressed(self, rows: DataFrame, sight: Callable[..., Iterable[Sightings]], span: int) -> DataFrame:
+        """Address each n-gram to one of the `span` tasks around its shard.
 
         The path depends on the n-gram and the partition alone, so a task that is run again sends the same counts.
         """
-        tasks = -(-self.table.shards // span) * span
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        def address(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             lane = TaskContext.get().partitionId() % span
             for seen in filter(len, sight(batches)):
                 hashes = gram_hashes(seen.words)
                 for group, size, data in _pack(seen, hashes, self.table.shard_of(hashes) // span):
                     yield group * span + lane, size, data
 
-        # An empty block for every task, as Spark skips the Python side of a partition without rows.
-        roll_call = rows.sparkSession.range(0, tasks, numPartitions=1).selectExpr("int(id)", "0", "X''")
-        return map_batches(rows, send, _BLOCKS).union(roll_call).repartitionById(tasks, "target")
+        return map_batches(rows, address, _BLOCKS)
+
+    def _exchanged(self, blocks: DataFrame, span: int, in_wave: str) -> DataFrame:
+        tasks = -(-self.table.shards // span) * span
+        # An empty block for every task of the wave, so that a shard without n-grams is written too.
+        roll_call = blocks.sparkSession.range(0, tasks, numPartitions=1).selectExpr("int(id)", "0", "X''")
+        return blocks.union(roll_call).where(in_wave).repartitionById(tasks, "target")
 
 
 def _pack(seen: Sightings, hashes: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, int, bytes]]:

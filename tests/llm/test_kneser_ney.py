@@ -102,6 +102,13 @@ def test_one_very_long_text_of_one_word_leaves_most_shards_empty(spark, tmp_path
     assert_scores_like(PlainModel(["again " * 100_000], 3), score_texts(corpus, model))
 
 
+def test_a_later_wave_leaves_the_shards_of_an_earlier_one_whole(spark, tmp_path):
+    rows = [(n, prose(n, 100)) for n in range(20)]
+    model = train_ngram_model(documents(spark, rows), str(tmp_path), order=2, shard_entries=300, fan_out=2)
+    assert model.files.gram_shards > 4
+    assert_scores_like(PlainModel([text for _, text in rows], 2), score_texts(documents(spark, rows), model))
+
+
 def test_a_model_is_loaded_from_a_copy_and_never_overwritten(spark, tmp_path):
     corpus = documents(spark, [(1, "a b a c"), (2, "a b")])
     train_ngram_model(corpus, str(tmp_path / "model"))

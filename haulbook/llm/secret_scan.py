@@ -81,16 +81,20 @@ def secret_spans(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """The `start`, `end` and `kind` of every secret in a text, in code points from 0, ends exclusive.
 
     Spans are ordered by start, then by kind as given. Those of one kind never overlap; those of different
     kinds may. The allow-list holds for entropy findings only. A null text has no spans.
+
+    A span holds the secret alone, as is right for masking it. With `whole_matches` it holds all that its shape
+    matched, such as the `token = ` before a value.
     """
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
     def shaped(shape: Shape) -> Column:
-        return _matches(text, shape, lambda secret: F.length(secret) >= shape.min_chars)
+        return _matches(text, shape, lambda secret: F.length(secret) >= shape.min_chars, whole_matches)
 
     def random_looking(each: CharacterClass) -> Column:
         return _matches(text, each.runs, lambda run: ~run.rlike(allowed) & looks_random(run, each))
@@ -104,7 +108,7 @@ def secret_spans(
     return F.array_sort(F.concat(*found), lambda left, right: left["start"] - right["start"])
 
 
-def scan_secrets(documents: DataFrame, name: str = "secrets", **rules: Sequence) -> DataFrame:
+def scan_secrets(documents: DataFrame, name: str = "secrets", **rules: Sequence | bool) -> DataFrame:
     """Add or replace `name`, the `secret_spans` of `text` under `rules`.
 
     Each row, repeated or not, is scanned alone and whole, however long its text. A null or empty text has no
@@ -165,8 +169,8 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     return bind(F.transform(F.split(run, ""), lambda each: F.instr(F.lit(characters.alphabet), each)), slide_along)
 
 
-def _matches(text: Column, shape: Shape, is_secret: Callable[[Column], Column]) -> Column:
-    """The spans of the leftmost, non-overlapping matches whose group `is_secret`.
+def _matches(text: Column, shape: Shape, is_secret: Callable[[Column], Column], whole_matches: bool = False) -> Column:
+    """The spans of the leftmost, non-overlapping matches whose group `is_secret`: of that group, or `whole_matches`.
 
     Spark tells the text of matches but not their places, so the lengths of matches and gaps are summed up.
     """
@@ -175,12 +179,16 @@ def _matches(text: Column, shape: Shape, is_secret: Callable[[Column], Column])
         whole = F.regexp_extract_all(text, F.lit(shape.pattern), 0) if shape.group else secrets
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(secrets))
         ends = running(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)), add)
-        located = F.array_compact(F.zip_with(secrets, ends, span_if_secret))
+        lengths = F.zip_with(secrets, whole if whole_matches else secrets, length_if_secret)
+        located = F.array_compact(F.zip_with(lengths, ends, span_of))
         return F.when(F.size(secrets) > 0, located).otherwise(F.expr(_NO_SPANS))
 
-    def span_if_secret(secret: Column, end: Column) -> Column:
-        span = F.struct((end - F.length(secret)).alias("start"), end.alias("end"), F.lit(shape.kind).alias("kind"))
-        return F.when(is_secret(secret), span)
+    def length_if_secret(secret: Column, reported: Column) -> Column:
+        return F.when(is_secret(secret), F.length(reported))
+
+    def span_of(length: Column, end: Column) -> Column:
+        span = F.struct((end - length).alias("start"), end.alias("end"), F.lit(shape.kind).alias("kind"))
+        return F.when(length.isNotNull(), span)
 
     return bind(F.regexp_extract_all(text, F.lit(shape.pattern), shape.group), spans_of)
 

@@ -22,9 +22,9 @@ RULES = (
 RANDOM_KEY = "q8Zr3LmV0xTb7KpW2nYc5HdJ"
 
 
-def known_shapes(text: str | None) -> list[dict]:
+def known_shapes(text: str | None, whole_matches: bool = False) -> list[dict]:
     found = [
-        {"start": match.start(group), "end": match.end(group), "kind": kind}
+        {"start": match.start(0 if whole_matches else group), "end": match.end(group), "kind": kind}
         for kind, pattern, group, length in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -36,8 +36,8 @@ def entropy(window: str) -> float:
     return -sum(count / len(window) * log2(count / len(window)) for count in Counter(window).values())
 
 
-def all_spans(text: str | None) -> list[dict]:
-    found = known_shapes(text)
+def all_spans(text: str | None, whole_matches: bool = False) -> list[dict]:
+    found = known_shapes(text, whole_matches)
     for each in CHARACTER_CLASSES:
         for run in re.finditer(f"[{re.escape(each.alphabet)}]{{{each.window},}}", text or ""):
             windows = (run[0][at : at + each.window] for at in range(len(run[0]) - each.window + 1))
@@ -54,12 +54,27 @@ def listed(spans: list[dict]) -> str:
 def test_the_query_equals_brute_force(spark, data_dir):
     expected = []
     for doc_id, text in tuples(sample_table(data_dir, "documents"), "doc_id", "text"):
-        spans = known_shapes(text)
+        spans, found = known_shapes(text, whole_matches=True), all_spans(text, whole_matches=True)
         counts = [sum(span["kind"] == kind for span in spans) for kind, *_ in RULES]
-        expected.append((doc_id, *counts, hashlib.sha256(listed(spans).encode()).hexdigest(), listed(all_spans(text))))
+        expected.append((doc_id, *counts, hashlib.sha256(listed(spans).encode()).hexdigest(), listed(found)))
     assert_same_rows(tuples(queries.secret_findings(spark, data_dir)), expected)
 
 
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    cases = {
+        '😀 Token = "aaaabbbb"': ((1, 0, 0), "assign:2:19"),
+        f"secret={'a' * 32} AKIA{'A' * 12}": ((1, 1, 1), "assign:0:39,hex:7:39,access:40:56"),
+        "password = short": ((0, 0, 0), ""),
+        None: ((0, 0, 0), ""),
+    }
+    documents(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (counts, spans) in enumerate(cases.values())
+    ]
+    assert_same_rows(tuples(queries.secret_findings(spark, str(tmp_path))), expected)
+
+
 def test_known_shapes_equal_brute_force_on_odd_rows(spark):
     draw = random.Random(0)
     pieces = ["token", "API_KEY", "paſſword", "Secret", "=", " : ", '"', "😀", " ", "AKIA", "Z9Z9Z9", "ab12" * 4, "x"]

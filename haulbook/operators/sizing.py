@@ -28,7 +28,7 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().analyzed().nodeName() in ("LogicalRelation", "LocalRelation")
 
 
-def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+def fits_broadcast(rows: DataFrame, growth: float = 1) -> bool:
     """Whether `rows`, which has at most `growth` rows per row of its inputs, is small enough to broadcast.
 
     Its inputs must be within `spark.sql.autoBroadcastJoinThreshold` as stored. As a small file can decode

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from haulbook.operators.intervals import by_calendar_slot, calendar_slot, covered_runs
 from haulbook.operators.joins import lookup
+from haulbook.operators.sieve import Sieve
 from haulbook.plans.edits import ensure_unknown_driver
 from haulbook.sources.changes import net, read_changes, signed
 from haulbook.sources.database import Snapshot
@@ -88,7 +89,7 @@ def changed_loads(before: Snapshot, after: Snapshot, with_fallback: bool = False
     if since != until:
         moved = materialize(moved)
         reached = lookup(reached, moved.select("load_id"), ["load_id"], "left_anti")
-    unmoved = lookup(after.read(LOADS), materialize(reached), ["load_id"], "left_semi")
+    unmoved = Sieve(after.read(LOADS), materialize(reached)).matching()
     return moved.union(unmoved.selectExpr("*", "explode(array(-1L, 1L))"))
 
 

@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators.joins import lookup
+from haulbook.operators.sieve import Sieve
 from haulbook.operators.sizing import fits_broadcast, spread
 from haulbook.sources.paths import SharedPath, plain_uri, with_ancestors
 from haulbook.sources.schemas import TableSpec
@@ -167,15 +168,17 @@ class StoredTable:
         intact: Sequence[str] = (),
         record: Change | None = None,
         within: Collection[object] | None = None,
+        add: Change | None = None,
     ) -> None:
         """Pass the rows of the files that hold any of `keys` through `change`; keep the other files.
 
         The keys are sought only `within` some `partition_by` values, if given. What is small is passed whole.
         If `change` keeps every row, `intact` may name columns that it leaves alone, so that copies of them stay valid.
-        `record` makes of the same rows their entry in the change feed.
+        `record` makes of the same rows their entry in the change feed. If `change` only drops rows, `add` may make
+        those that take their place. Of a large table, only these are then shuffled into their partitions.
         """
         rows = self.read() if within is None else self.read_partitions(within)
-        if fits_broadcast(rows):
+        if is_small := fits_broadcast(rows):
             touched, rows = _files_of(rows), spread(rows, keys.columns[0])
         else:
             placed = rows.select(*keys.columns, "_metadata.file_path")
@@ -189,17 +192,24 @@ class StoredTable:
         if record:
             record(rows).write.parquet(*updates)
         in_use = with_ancestors(self._without(self.version.paths, touched.union(self.version.replaced)))
+        added = add(rows) if add else None
         kept, rows = [path for path in self.version.paths if path in in_use], change(rows)
-        self._commit([*kept, *self._write(rows)], rows, progress, touched, updates=updates, intact=intact)
+        if added is None:
+            written = self._write(rows)
+        elif not is_small and dict(added.dtypes) == dict(rows.dtypes):
+            written = self._write(added.select(rows.columns), staying=rows)
+        else:
+            written = self._write(rows := rows.unionByName(added))
+        self._commit([*kept, *written], rows, progress, touched, updates=updates, intact=intact)
 
     def merge(self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None, **search: object) -> None:
         """Replace all stored rows that have one of `keys` with `rows`."""
 
-        def swap(stored: DataFrame) -> DataFrame:
-            return lookup(stored, keys, keys.columns, "left_anti", null_safe=True).unionByName(rows)
+        def without_keys(stored: DataFrame) -> DataFrame:
+            return Sieve(stored, keys, null_safe=True).others()
 
         if self.version.paths:
-            self.rewrite(keys, swap, progress, **search)
+            self.rewrite(keys, without_keys, progress, add=lambda _: rows, **search)
         else:
             self.replace(rows, progress)
 
@@ -218,19 +228,27 @@ class StoredTable:
     def _new_folder(self) -> str:
         return f"{self.location}/data/{self.version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, rows: DataFrame, **options: object) -> list[str]:
-        """Write to a new folder, and return it, or the folders of its `partition_by` values."""
+    def _write(self, rows: DataFrame, staying: DataFrame | None = None, **options: object) -> list[str]:
+        """Write to a new folder, and return it, or the folders of its `partition_by` values.
+
+        Rows that are `staying` come straight from the table's files, so they join the others without a shuffle.
+        """
         folder, options = self._new_folder(), {**self.write_options, **options}
-        if self.spec:
-            rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.spec.columns.items()))
+        typed = [f"CAST({name} AS {kind})" for name, kind in self.spec.columns.items()] if self.spec else ["*"]
+        rows = rows.selectExpr(*typed)
         if not self.partition_by:
             rows.write.options(**options).parquet(folder)
+            if staying is not None:
+                staying.selectExpr(*typed).write.options(**options).mode("append").parquet(folder)
             return [folder]
         name, value = self.partition_by
         # Rebalancing splits a partition further if its parts are still too large for one task.
         parts = 1 if fits_broadcast(rows) else _PARTS_PER_VALUE
         filed = rows.selectExpr("*", f"{value} AS {name}", f"pmod(hash({rows.columns[0]}), {parts}) AS _part")
         filed.hint("rebalance", name, "_part").drop("_part").write.options(**options).partitionBy(name).parquet(folder)
+        if staying is not None:
+            refiled = staying.selectExpr(*typed).selectExpr("*", f"{value} AS {name}")
+            refiled.write.options(**options).mode("append").partitionBy(name).parquet(folder)
         children = SharedPath(self.spark, folder).child_names()
         return [f"{folder}/{child}" for child in sorted(children) if child.startswith(f"{name}=")]
 

@@ -7,7 +7,7 @@ hold an edit.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.aggregates import aggregate, stack
 from haulbook.functions.dates import utc_date
-from haulbook.operators.joins import lookup
+from haulbook.operators.joins import Lookup, lookup
 from haulbook.operators.numbering import assign_ids, last_id
 from haulbook.plans import edits as rules
 from haulbook.plans.edits import CORRECTABLE
@@ -63,7 +63,8 @@ def restatements(
     steady = materialize(_cut(lookup(spans, cuts, _SPAN)).withColumn("epoch", epochs.of_month("since")))
 
     states = _by_table(*(materialize(epochs.spelled_out(versions)) for versions in (registry, prices)), "epoch")
-    return _journal(priced_lines(steady, PriceBook.of(*states.values(), exempt_companies, per=["epoch"])))
+    book = PriceBook.of(*states.values(), exempt_companies, per=["epoch"])
+    return _journal(priced_lines(steady, replace(book, lookups=[*map(_across_epochs, book.lookups)]).materialized()))
 
 
 def balances(journal: DataFrame) -> DataFrame:
@@ -93,8 +94,12 @@ class _Epochs:
         )
         latest = aggregate(offers, [*keys, "epoch"], f"max(struct(edit_id, edit_type, {', '.join(values)})) AS row")
         in_time = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY epoch)"
+        # An edit that leaves the `values` as they were begins no new state, so no load is priced again for it.
+        state = f"struct({', '.join(f'row.{name}' for name in ('edit_type', *values))})"
+        decided = latest.selectExpr(*keys, "epoch", f"max(row) {in_time} AS row")
+        changes = decided.selectExpr("*", f"lag({state}) {in_time} <=> {state} AS is_repeat").where("NOT is_repeat")
         until = f"lead(epoch, 1, {len(self.months) + 1}) {in_time} AS until"
-        states = latest.selectExpr(*keys, "epoch AS since", until, f"max(row) {in_time} AS row")
+        states = changes.selectExpr(*keys, "epoch AS since", until, "row")
         return states.where("row.edit_type IS DISTINCT FROM 'delete'").select(*keys, "since", "until", "row.*")
 
     def spelled_out(self, versions: DataFrame) -> DataFrame:
@@ -140,6 +145,19 @@ def _by_table(registry: DataFrame, prices: DataFrame, extra: str) -> dict[TableS
     return {DRIVERS: registry} | {spec: rules.unstack_price_table(prices, spec, extra) for spec in PRICE_TABLES}
 
 
+def _across_epochs(step: Lookup) -> Lookup:
+    """The same lookup with each row once, beside the list of its epochs. Rows that repeat within an epoch still do.
+
+    The table then grows with the edits and not with the months, and all spans of a load have the same join keys.
+    """
+    values = [name for name in step.table.columns if name != "epoch"]
+    counted = aggregate(step.table.repartition(*values), [*values, "epoch"], "count(*) AS _copies")
+    listed = aggregate(counted, [*values, "_copies"], "sort_array(collect_list(epoch)) AS _epochs")
+    table = listed.withColumn("_copies", F.expr("explode(sequence(1, _copies))")).drop("_copies")
+    in_force = f"array_contains(_epochs, epoch) AND ({step.where or 'true'})"
+    return replace(step, table=table, on=[key for key in step.on if key != "epoch"], where=in_force)
+
+
 def _fix_spans(corrections: DataFrame, drivers: DataFrame, driver_edits: DataFrame, first_month: Column) -> DataFrame:
     """Per corrected load, the spans of months with the `new_` values then in force. The first span may have none."""
     mentions = driver_edits.select("driver_name", "month").union(drivers.select("driver_name", first_month))

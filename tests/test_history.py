@@ -11,9 +11,11 @@ import pytest
 
 from haulbook.jobs.intake import replay_booking_history
 from haulbook.jobs.restatements import balances_as_of, read_restatements
+from haulbook.operators.joins import Lookup, lookup_all
 from haulbook.operators.temporal import as_of_join
 from haulbook.plans.edits import check_driver_edits
 from haulbook.plans.registry_history import RegistryHistory
+from haulbook.plans.restatements import _across_epochs
 from haulbook.queries.sql_definitions import sql_for
 from haulbook.queries.statements import payout_restatements
 from haulbook.sources.schemas import DRIVER_EDITS, DRIVERS, LOAD_CORRECTIONS, LOADS, PRICE_EDITS, TICKET_PAYLOADS
@@ -162,3 +164,11 @@ def test_restatements_worked_by_hand(spark, tmp_path):
     ]
     assert rows_of(balances_as_of(spark, output, date(2025, 6, 30))) == [("House Fleet", "2025-03-01", 2, "620.00")]
     assert values_of(read_restatements(spark, output, date(2025, 5, 31)), "payout_change") == ["20.00"]
+
+
+def test_a_price_row_is_kept_once_for_all_its_epochs_and_twins_still_repeat(spark):
+    rows = [*((epoch, "ana", "company") for epoch in range(50)), (7, "ana", "company"), (50, "ana", None)]
+    step = _across_epochs(Lookup(frame(spark, "epoch bigint, payee string, kind string", rows), ["epoch", "payee"]))
+    assert step.table.count() == 4
+    spans = frame(spark, "epoch bigint, payee string", [(epoch, "ana") for epoch in range(51)])
+    assert rows_of(lookup_all(spans, [step])) == sorted(rows)

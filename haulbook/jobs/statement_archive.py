@@ -15,6 +15,7 @@ from haulbook.functions.aggregates import AMOUNTS, aggregate
 from haulbook.jobs.delivery import fetch_statement, printed_lines, write_documents
 from haulbook.jobs.priced_table import can_be_followed, reflected_state
 from haulbook.operators.joins import Lookup, lookup, lookup_all
+from haulbook.operators.sieve import Sieve
 from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook
 from haulbook.plans.repricing import changed_loads
 from haulbook.plans.statements import LINE_ORDER, TRUCK_PREFIX, Bound
@@ -113,10 +114,10 @@ class StatementArchive:
         added = lines.selectExpr("*", "1L AS sign")
         if not self.issues:
             return added
-        printed = self.journal.read().drop("issue")
+        printed = self.journal.read()
         if changed is not None:
-            printed = lookup(printed, changed.select("load_id"), ["load_id"], "left_semi")
-        return net(printed.withColumn("sign", -F.col("sign")).unionByName(added))
+            printed = Sieve(printed, changed.select("load_id")).matching()
+        return net(printed.drop("issue").withColumn("sign", -F.col("sign")).unionByName(added))
 
     def _write_issue(self, issue: int, amended: DataFrame) -> None:
         tallies = materialize(
@@ -128,16 +129,23 @@ class StatementArchive:
                 "coalesce(sum(sign * final_total), 0) AS payout_change",
             )
         )
-        lines = amended.drop("sign")
-        if self.issues:
-            printed = self.journal.read().drop("issue")
-            theirs = lookup(printed, tallies.select(*_RECIPIENT), _RECIPIENT, "left_semi", spread_by="load_id")
-            standing = net(theirs.unionByName(amended))
-            lines = materialize(standing.withColumn("sign", F.expr("explode(sequence(1, sign))")).drop("sign"))
+        lines = self._standing_lines(amended, tallies.select(*_RECIPIENT)) if self.issues else amended.drop("sign")
         with new_edition(self.spark, self._folder(issue)) as folder:
             manifest = write_documents(lines, folder)
             self._revisions(issue, tallies, manifest).orderBy(*_RECIPIENT).write.parquet(f"{folder}/register")
 
+    def _standing_lines(self, amended: DataFrame, recipients: DataFrame) -> DataFrame:
+        """The lines of `recipients` once the journal is `amended`. Only loads that ever lost a line need netting."""
+
+        def theirs(lines: DataFrame) -> DataFrame:
+            return lookup(lines.drop("issue"), recipients, _RECIPIENT, "left_semi", spread_by="load_id")
+
+        printed = self.journal.read()
+        withdrawals = printed.drop("issue").unionByName(amended).where("sign < 0")
+        sieve = Sieve(printed, withdrawals.select("load_id"), null_safe=True)
+        standing = theirs(sieve.others()).unionByName(net(theirs(sieve.matching()).unionByName(amended)))
+        return materialize(standing.withColumn("sign", F.expr("explode(sequence(1, sign))")).drop("sign"))
+
     def _revisions(self, issue: int, tallies: DataFrame, manifest: DataFrame) -> DataFrame:
         last = aggregate(self.register(), _RECIPIENT, "max(revision) AS last", "max_by(line_count, revision) AS had")
         described = lookup_all(tallies, [Lookup(manifest, _RECIPIENT), Lookup(last, _RECIPIENT)]).withColumns(

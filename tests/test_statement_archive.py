@@ -92,3 +92,19 @@ def test_an_edit_that_repeats_a_line_prints_it_twice(spark, database, tmp_path):
     assert archive.catch_up(database, *window) == 2
     assert rows_of(archive.register().where("issue = 2"), *OUTLINE) == [("Jose Munoz Jr.", 2, "revised", 1, 0, 2)]
     assert rows_of(archive.fetch("Jose Munoz Jr.")["lines"], "line_no", "load_id") == [(1, 2), (2, 2)]
+
+
+def test_a_revision_nets_only_the_loads_that_lost_a_line(spark, database, tmp_path):
+    archive = StatementArchive(spark, str(tmp_path / "archive"))
+    archive.catch_up(database, *MARCH)
+    correct(database, correction(1, 5, company_name="House Fleet", driver_name="Ana Pena"))
+    netted, net = set(), statement_archive.net
+
+    def noting_loads(lines):
+        netted.update(values_of(lines, "load_id"))
+        return net(lines)
+
+    with patch.object(statement_archive, "net", noting_loads):
+        archive.catch_up(database, *MARCH)
+    assert netted == {5}
+    assert values_of(archive.fetch("House Fleet")["lines"], "load_id") == [3, 5]

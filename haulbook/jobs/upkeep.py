@@ -1,14 +1,15 @@
 """Merging the office's edits into the stored registry, price tables and ledger."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.aggregates import aggregate
 from haulbook.operators.joins import lookup
-from haulbook.operators.sizing import reusable
+from haulbook.operators.sieve import Sieve
+from haulbook.operators.sizing import fits_broadcast, reusable
 from haulbook.plans import edits as rules
 from haulbook.plans.review import rematch_queue
 from haulbook.session import side_by_side
@@ -110,11 +111,22 @@ def update_ledger(ledger: StoredTable, changes: DataFrame) -> None:
     """Set the `new_` fields given per `load_id`. The loads that this really alters go into the ledger's change feed."""
     ids = changes.select("load_id")
 
-    def record(loads: DataFrame) -> DataFrame:
-        named = materialize(lookup(loads, ids, ["load_id"], "left_semi"))
-        return net(signed(named, rules.update_loads(named, changes)))
+    @cache
+    def sieve(loads: DataFrame) -> Sieve:
+        return Sieve(loads, ids)
 
-    ledger.rewrite(ids, lambda loads: rules.update_loads(loads, changes), intact=["ticket_number"], record=record)
+    @cache
+    def named(loads: DataFrame) -> DataFrame:
+        return materialize(sieve(loads).matching())
+
+    def corrected(loads: DataFrame) -> DataFrame:
+        return rules.update_loads(named(loads), changes)
+
+    feed = {"intact": ["ticket_number"], "record": lambda loads: net(signed(named(loads), corrected(loads)))}
+    if fits_broadcast(changes):
+        ledger.rewrite(ids, lambda loads: rules.update_loads(loads, changes), **feed)
+    else:
+        ledger.rewrite(ids, lambda loads: sieve(loads).others(), add=corrected, **feed)
 
 
 def _record_as_of(table: StoredTable, record: StoredTable) -> StoredTable:

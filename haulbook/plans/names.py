@@ -70,19 +70,30 @@ class Registry:
     def best(self, typed: DataFrame) -> DataFrame:
         """The `winner` of distinct typed keys: an exact name, else the shortest, else the first registered.
 
-        A small registry lists all candidates. A large one is asked twice, for the first exact name and for the first
-        of any, and stops at each.
+        A small registry lists all candidates. In a large one, most keys are settled by the first driver of exactly
+        that name. The others ask for the first of any name, and for the first exact one if there are several.
         """
         order = "length(driver_name) AS width, driver_id, driver_name, company_name"
         if fits_broadcast(self.entries, _VAGUE_NAMES):
             found = self.candidates(typed).selectExpr("*", f"struct(driver_key != exact_key, {order}) AS offer")
         else:
-            asked = typed.selectExpr("*", _FRAGMENT, "explode(array(driver_key, NULL)) AS exactly")
-            entries, exact = self.entries.selectExpr("*", f"struct({order}) AS entry"), ("exactly", "exact_key")
-            firsts = first_containing(asked, entries, _SEARCHED_IN, exact, self.entry_id, "entry", self.index)
-            found = firsts.selectExpr("*", "struct(exactly IS NULL, entry.*) AS offer")
+            found = self._first_offers(typed, self.entries.selectExpr("*", f"struct({order}) AS entry"))
         return aggregate(found, TYPED_KEYS, "min(offer) AS winner")
 
+    def _first_offers(self, typed: DataFrame, entries: DataFrame) -> DataFrame:
+        summary = "count(*) AS namesakes", "min(struct(entry, firm)) AS leader"
+        by_name = aggregate(entries.dropna(subset=self.entry_id), ["exact_key AS driver_key"], *summary)
+        tried = lookup(materialize(typed), by_name, ["driver_key"], spread_by="company_key")
+        fitting = "if(contains(leader.firm, company_key), leader.entry, NULL) AS entry"
+        tried = materialize(tried.selectExpr(*TYPED_KEYS, "namesakes", fitting))
+        settled = tried.where("entry IS NOT NULL").selectExpr(*TYPED_KEYS, "driver_key AS exactly", "entry")
+
+        wishes = "explode(if(namesakes > 1, array(driver_key, NULL), array(NULL))) AS exactly"
+        asked, exact = tried.where("entry IS NULL").selectExpr(*TYPED_KEYS, _FRAGMENT, wishes), ("exactly", "exact_key")
+        searched = first_containing(asked, entries, _SEARCHED_IN, exact, self.entry_id, "entry", self.index)
+        found = settled.union(searched.select(*settled.columns))
+        return found.selectExpr("*", "struct(exactly IS NULL, entry.*) AS offer")
+
     def resolve(self, tickets: DataFrame, along_with: Sequence[Lookup] = ()) -> DataFrame:
         return resolve_names(tickets, self, along_with=along_with)
 

@@ -1,8 +1,10 @@
 import re
 import sys
 import unicodedata
+from unittest.mock import patch
 
 from haulbook.functions.text import LIGATURES, STROKED_LETTERS, name_key
+from haulbook.plans import names
 from haulbook.plans.names import resolve_names, unreachable_drivers
 from haulbook.sources.schemas import DRIVERS
 from tests import fleet
@@ -52,3 +54,15 @@ def test_folding_agrees_with_unicode_decomposition_for_every_character(spark):
     expected = [re.sub("[^A-Za-z0-9]", "", unicodedata.normalize("NFD", text).translate(spelled_out)) for text in texts]
     keys = frame(spark, "id bigint, text string", enumerate(texts)).select("id", name_key("text", fold=True))
     assert rows_of(keys) == list(enumerate(expected))
+
+
+def test_a_large_registry_is_searched_only_for_names_that_their_first_namesake_does_not_settle(spark):
+    rows = [(1, "Al Ray", "Ridge"), (2, "Al-Ray", "Delta"), (3, "Sal Ray", "Mesa"), (4, "alray", "Ridge Delta")]
+    drivers = frame(spark, "driver_id bigint, driver_name string, company_name string", rows)
+    keys = [("AlRay", "delta"), ("AlRay", "mesa"), ("AlRay", "ridge"), ("Ray", "ridge"), ("SalRay", "")]
+    typed = frame(spark, "driver_key string, company_key string", keys)
+    searching = patch.object(names, "first_containing", wraps=names.first_containing)
+    with patch.object(names, "fits_broadcast", return_value=False), searching as search:
+        winners = rows_of(names.Registry.of(drivers).best(typed), *names.TYPED_KEYS, "winner.driver_id")
+    assert winners == [(*key, driver_id) for key, driver_id in zip(keys, [2, 3, 1, 4, 3], strict=True)]
+    assert set(rows_of(search.call_args.args[0], *names.TYPED_KEYS)) == {keys[0], keys[1], keys[3]}

@@ -19,7 +19,7 @@ from haulbook.plans.pricing import PriceBook, statements
 from haulbook.plans.statements import LINE_ORDER, TRUCK_PREFIX, Bound, lay_out_lines, statement_totals, within_window
 from haulbook.sources.editions import CURRENT, current_edition, new_edition
 from haulbook.sources.scratch import materialize, scratch_scope
-from haulbook.sources.text_files import read_text, write_text
+from haulbook.sources.text_files import read_text, write_csv_folders
 
 RECORDS = {"header": "header", "lines": "line", "totals": "totals"}
 """The parts of a statement, in order, and what the first column of their records says."""
@@ -65,7 +65,7 @@ def write_documents(lines: DataFrame, folder: str) -> DataFrame:
 
     listed = "statement_recipient", _location(), "title", "period", *STATEMENT_PARTS["totals"]
     in_order = filed.sortWithinPartitions(*_FOLDERS, "place").select(*DOCUMENT_COLUMNS, *_FOLDERS)
-    write_text(in_order, f"{folder}/documents", partition_by=_FOLDERS)
+    write_csv_folders(in_order, f"{folder}/documents", _FOLDERS)
     manifest = _with_folders(summaries).select(*listed)
     manifest.orderBy("statement_recipient").write.parquet(f"{folder}/manifest")
     return lines.sparkSession.read.schema(manifest.schema).parquet(f"{folder}/manifest")

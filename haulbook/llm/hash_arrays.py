@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from haulbook.llm.task_files import locate, new_file
 from haulbook.llm.texts import changes
+from haulbook.sources.task_files import locate, new_file
 
 _ENTRIES_PER_BUCKET = 16
 _SMALL_COUNTS = 8

@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 from haulbook.llm.columns import text_or_empty
 from haulbook.llm.row_batches import map_rows
-from haulbook.llm.task_files import BUFFER_BYTES, locate, new_file
 from haulbook.llm.warc_records import BLANK_LINE, Archive, Record, encode_record, parse_fields
 from haulbook.operators.joins import lookup
 from haulbook.sources.paths import SharedPath
 from haulbook.sources.scratch import materialize
+from haulbook.sources.task_files import BUFFER_BYTES, locate, new_file
 
 SPLIT_BYTES = 32 << 20
 DAMAGED = "damaged"

@@ -1,8 +1,18 @@
 """CSV and JSON lines that lose nothing: not a line break, an outer space, or null as against empty."""
 
 import uuid
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from haulbook.sources.paths import SharedPath
+from haulbook.sources.task_files import new_file
 
 FORMATS = ("csv", "json")
 MISFIT = "misfit_text"
@@ -29,6 +39,40 @@ def write_text(rows: DataFrame, location: str, file_format: str = "csv", partiti
     rows.write.save(location, file_format, None, partition_by, maxRecordsPerFile=ROWS_PER_FILE, **_OPTIONS[file_format])
 
 
+def write_csv_folders(rows: DataFrame, location: str, folders: list[str]) -> None:
+    """Like `write_text`, for very many small `folders`, whose values must be safe as names and sorted in each task.
+
+    On a mounted file system, Hadoop sets the permissions of every file, checksum and folder, often by starting a
+    process, and then moves them into place one at a time. There, tasks write their files straight to their places.
+    So a failed job leaves some behind: `location` should be published only afterwards.
+    """
+    target = SharedPath(rows.sparkSession, location)
+    if not target.uri.startswith("file:"):
+        write_text(rows, location, partition_by=folders)
+        return
+    # Makes the folder even if there are no rows, and refuses one that exists.
+    write_text(rows.limit(0), location, partition_by=folders)
+    columns = [name for name in rows.columns if name not in folders]
+    folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in folders))
+    options = {name: str(value) for name, value in _OPTIONS["csv"].items()}
+    line = F.concat(F.to_csv(F.struct(*columns), options), F.lit("\n")).cast("binary")
+    write = partial(_write_folders, target.uri, f"{','.join(columns)}\n".encode())
+    written = rows.select(folder.alias("folder"), line.alias("line")).mapInArrow(write, "folder string")
+    written.write.format("noop").mode("append").save()
+
+
+def _write_folders(location: str, header: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    task = TaskContext.get().partitionId()
+    for folder, own in groupby(rows, itemgetter(0)):
+        lines = map(itemgetter(1), own)
+        for number, first in enumerate(lines):
+            with new_file(f"{location}/{folder}/part-{task:05}-c{number:03}.csv") as file:
+                file.write(header + first)
+                file.writelines(islice(lines, ROWS_PER_FILE - 1))
+    yield from ()
+
+
 def csv_header(spark: SparkSession, location: str) -> list[str]:
     """The column names that the CSV files at `location` begin with."""
     return spark.read.csv(location, header=True).columns

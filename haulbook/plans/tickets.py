@@ -48,8 +48,8 @@ def submitted_tickets(payloads: DataFrame, *kept: str) -> DataFrame:
 
 
 def first_tickets(tickets: DataFrame) -> DataFrame:
-    """Each ticket number with `first_seq`, its first arrival in the batch."""
-    return aggregate(tickets, ["ticket_number"], "min(ingest_seq) AS first_seq")
+    """Each ticket number with `first_seq`, its first arrival in the batch, and the count of its `arrivals`."""
+    return aggregate(tickets, ["ticket_number"], "min(ingest_seq) AS first_seq", "count(*) AS arrivals")
 
 
 def known_tickets(numbers: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -57,6 +57,18 @@ def known_tickets(numbers: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup(ledger, numbers.select("ticket_number"), ["ticket_number"], "left_semi")
 
 
+def contested_numbers(tickets: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The numbers that a batch repeats, with their `first_seq`, and those that are `in_ledger`. Most are neither."""
+    firsts = reusable(first_tickets(tickets))
+    known = known_tickets(firsts, ledger.select("ticket_number")).selectExpr("*", "true AS in_ledger")
+    return aggregate(
+        firsts.unionByName(known, allowMissingColumns=True).where("in_ledger OR arrivals > 1"),
+        ["ticket_number"],
+        "min(first_seq) AS first_seq",
+        "bool_or(in_ledger) AS in_ledger",
+    )
+
+
 def clean_loads(tickets: DataFrame, drivers: DataFrame | Registry | RegistryHistory, ledger: DataFrame) -> DataFrame:
     """Each ticket as the ledger would book it, with its `outcome` and the `reason` if it is not accepted.
 
@@ -65,14 +77,7 @@ def clean_loads(tickets: DataFrame, drivers: DataFrame | Registry | RegistryHist
     """
     fault = F.coalesce("problems", missing_field()) if "problems" in tickets.columns else missing_field()
     checked = tickets.withColumn("fault", fault)
-    firsts = reusable(first_tickets(checked.where("fault IS NULL")))
-    known = known_tickets(firsts, ledger.select("ticket_number")).selectExpr("*", "true AS in_ledger")
-    claims = aggregate(
-        firsts.unionByName(known, allowMissingColumns=True),
-        ["ticket_number"],
-        "min(first_seq) AS first_seq",
-        "bool_or(in_ledger) AS in_ledger",
-    )
+    claims = contested_numbers(checked.where("fault IS NULL"), ledger)
     repeats = {"ledger": "in_ledger", "batch": "first_seq < ingest_seq"}
     outcomes = {"rejected": "fault IS NOT NULL", "duplicate": " OR ".join(repeats.values()), "accepted": "true"}
     verdict = {

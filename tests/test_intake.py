@@ -3,6 +3,7 @@ import json
 from haulbook.jobs.billing_cycle import run_billing_cycle
 from haulbook.jobs.intake import Intake, ingest_feed
 from haulbook.jobs.table_files import dump_tables, restore_tables
+from haulbook.plans.tickets import contested_numbers
 from haulbook.sources.schemas import DRIVERS, LOADS, RAW_TICKETS, TICKET_PAYLOADS
 from tests.fleet import RIDGE, submission, ticket
 from tests.support import frame, rows_of, stopped_before_commit, values_of, write_table
@@ -106,3 +107,9 @@ def test_typed_tickets_are_no_new_lines_of_the_cycle_and_a_dump_keeps_their_orig
     dump = dump_tables(database, str(tmp_path / "dump"), ["csv"])
     restore_tables(database, f"{dump}/csv", "csv", str(tmp_path / "report"))
     assert booked(database, "load_id", "feed", "ingest_seq") == [(11, "raw_tickets", 70)]
+
+
+def test_only_repeated_and_booked_numbers_are_joined_back_to_a_batch(spark):
+    batch = frame(spark, "ingest_seq bigint, ticket_number string", enumerate(["new", "twice", "booked", "twice"]))
+    ledger = frame(spark, "ticket_number string", [("booked",), ("other",)])
+    assert rows_of(contested_numbers(batch, ledger)) == [("booked", None, True), ("twice", 1, None)]

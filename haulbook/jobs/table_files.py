@@ -32,15 +32,18 @@ class LoadedTables:
         return {spec: rows.select(*spec.columns) for spec, rows in self.as_stored.items()}
 
 
-def dump_tables(database: Database, output: str, formats: Sequence[str] = FORMATS) -> str:
-    """Publish the five tables as `<format>/<table>` folders, and return the folder that holds them."""
+def dump_tables(database: Database, output: str, formats: Sequence[str] = FORMATS, gzip: bool = True) -> str:
+    """Publish the five tables as `<format>/<table>` folders, and return the folder that holds them.
+
+    As plain text the ledger takes many times its stored size, so the files are compressed unless `gzip` is false.
+    """
     with new_edition(database.spark, output) as folder:
 
         def dump(target: tuple[str, TableSpec]) -> None:
             file_format, spec = target
             has_added_columns = database.open(spec).version.schema == AS_STORED[spec].ddl
             rows = spread(database.read(AS_STORED[spec] if has_added_columns else spec), spec.id_column)
-            write_text(rows, f"{folder}/{file_format}/{spec.name}", file_format)
+            write_text(rows, f"{folder}/{file_format}/{spec.name}", file_format, gzip=gzip)
 
         side_by_side(database.spark, dump, product(formats, BILLING_TABLES))
     return current_edition(database.spark, output)

@@ -17,7 +17,7 @@ from haulbook.sources.task_files import new_file
 FORMATS = ("csv", "json")
 MISFIT = "misfit_text"
 ROWS_PER_FILE = 1_000_000
-"""CSV with line breaks inside values cannot be split on reading, so no file may grow large."""
+"""Neither gzip nor CSV with line breaks inside values can be split on reading, so no file may grow large."""
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXXXX"
 _OPTIONS = {
@@ -32,11 +32,15 @@ _OPTIONS = {
     },
     "json": {"timestampFormat": _MICROSECONDS},
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_text(rows: DataFrame, location: str, file_format: str = "csv", partition_by: list[str] | None = None) -> None:
+def write_text(
+    rows: DataFrame, location: str, file_format: str = "csv", partition_by: list[str] | None = None, gzip: bool = False
+) -> None:
     """Write to a new folder. In CSV, null is an empty field and empty text is `""`."""
-    rows.write.save(location, file_format, None, partition_by, maxRecordsPerFile=ROWS_PER_FILE, **_OPTIONS[file_format])
+    options = _OPTIONS[file_format] | (_GZIP if gzip else {})
+    rows.write.save(location, file_format, None, partition_by, maxRecordsPerFile=ROWS_PER_FILE, **options)
 
 
 def write_csv_folders(rows: DataFrame, location: str, folders: list[str]) -> None:

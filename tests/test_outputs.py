@@ -187,3 +187,9 @@ def test_a_job_leaves_no_scratch_table_behind(ledger, output, tmp_path):
     with patch("haulbook.sources.scratch._checkpoint_folder", return_value=str(tmp_path / "scratch")):
         parts = statement_files.generate_statement(*ledger, output, RIDGE)
     assert list((tmp_path / "scratch").iterdir()) == [] and parts["lines"].count() == 4
+
+
+@pytest.mark.parametrize(("options", "suffix"), [({}, ".gz"), ({"gzip": False}, ".json")])
+def test_a_dump_is_compressed_unless_plain_text_is_asked_for(database, output, options, suffix):
+    folder = local(dump_tables(database, output, ["json"], **options))
+    assert {file.suffix for file in folder.glob("json/*/part-*")} == {suffix}

@@ -60,4 +60,4 @@ def stream_retry_bursts(
 
     arrivals = first_arrivals(numbered, "submission_id")
     runs = session_changes(arrivals, "ticket_number", "received_at", gap_seconds, least_events=2)
-    return for_each_batch(runs, checkpoint, handle, every)
+    return for_each_batch(runs, checkpoint, handle, every, mode="update")

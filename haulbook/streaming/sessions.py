@@ -6,17 +6,16 @@ These emit only what a batch changes, however late its events are.
 
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-Session = tuple[int, int, int]
-"""The microseconds of its first and last event, and the number of its events."""
+from haulbook.functions.aggregates import aggregate
 
 _FIELDS = ("began", "reached", "events")
 _SESSIONS = ", ".join(["key string", *(f"{name} bigint" for name in _FIELDS)])
-_STATE = ", ".join(f"{name} array<bigint>" for name in _FIELDS)
+
+_BATCH = "unix_micros(current_timestamp())"
+"""Spark fixes this time for each batch, and keeps it when the batch is replayed."""
 
 
 def session_changes(events: DataFrame, key: str, time: str, gap_seconds: int, least_events: int = 1) -> DataFrame:
@@ -24,7 +23,8 @@ def session_changes(events: DataFrame, key: str, time: str, gap_seconds: int, le
 
     A session is a run of at least `least_events` events of one text `key` that are at most a gap apart. It has
     `first_at`, `last_at` and `events`. Events are counted per gap-long slot before they are shuffled, so a flood
-    of one key does not land on one task, and the key's state is bounded by the clock.
+    of one key does not land on one task, and the key's state holds those counts, not its events. The stream must be
+    written in update mode.
     """
     gap = gap_seconds * 1_000_000
 
@@ -34,31 +34,33 @@ def session_changes(events: DataFrame, key: str, time: str, gap_seconds: int, le
             counted = slots.aggregate([("micros", "min"), ("micros", "max"), ("micros", "count")])
             yield from counted.drop_columns("slot").rename_columns(["key", *_FIELDS]).to_batches()
 
-    def update(group: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = list(zip(*state.get, strict=True)) if state.exists else []
-        arrived = (tuple(slot[1:]) for slots in arrivals for slot in slots.to_numpy().tolist())
-        after = _joined([*before, *arrived], gap)
-        state.update(tuple(map(list, zip(*after, strict=True))))
-
-        old, new = ({each for each in sessions if each[2] >= least_events} for sessions in (before, after))
-        if old != new:
-            changes = [(*group, *each, 1 if each in new else -1) for each in old ^ new]
-            yield pd.DataFrame(changes, columns=["key", *_FIELDS, "sign"])
-
     timed = events.selectExpr(f"{key} AS key", f"unix_micros({time}) AS micros")
     slots = timed.selectExpr("*", f"micros - pmod(micros, {max(gap, 1)}) AS slot").mapInArrow(count_slots, _SESSIONS)
-    changes = slots.groupBy("key").applyInPandasWithState(
-        update, f"{_SESSIONS}, sign int", _STATE, "append", GroupStateTimeout.NoTimeout
+    stamped = slots.selectExpr("key", f"struct({', '.join(_FIELDS)}, {_BATCH} AS batch) AS piece")
+    history = aggregate(stamped, ["key"], "sort_array(collect_list(piece)) AS pieces", "sum(piece.events) AS total")
+    sessions = (
+        history.where(f"total >= {least_events}")
+        .selectExpr("key", "pieces", f"filter(pieces, piece -> piece.batch != {_BATCH}) AS earlier")
+        .selectExpr("key", *(f"{_joined(name, gap, least_events)} AS {name}" for name in ("earlier", "pieces")))
     )
+    signed = "explode(map(-1, array_except(earlier, pieces), 1, array_except(pieces, earlier))) AS (sign, changed)"
+    changes = sessions.selectExpr("key", signed).selectExpr("key", "inline(changed)", "sign")
     ends = "timestamp_micros(began) AS first_at", "timestamp_micros(reached) AS last_at"
     return changes.selectExpr(f"key AS {key}", *ends, "events", "sign")
 
 
-def _joined(pieces: Iterable[Session], gap: int) -> list[Session]:
-    sessions: list[Session] = []
-    for began, reached, events in sorted(pieces):
-        if sessions and began - sessions[-1][1] <= gap:
-            earlier = sessions.pop()
-            began, reached, events = earlier[0], max(earlier[1], reached), earlier[2] + events
-        sessions.append((began, reached, events))
-    return sessions
+def _joined(pieces: str, gap: int, least_events: int) -> str:
+    """SQL for the sessions that a sorted array of pieces forms."""
+    alone = "named_struct('began', piece.began, 'reached', piece.reached, 'events', piece.events)"
+    longer = (
+        "named_struct('began', run.open.began, 'reached', greatest(run.open.reached, piece.reached), "
+        "'events', run.open.events + piece.events)"
+    )
+    closed = f"if(run.open.events >= {least_events}, concat(run.closed, array(run.open)), run.closed)"
+    step = (
+        f"if(piece.began - run.open.reached <= {gap}, "
+        f"named_struct('closed', run.closed, 'open', {longer}), named_struct('closed', {closed}, 'open', {alone}))"
+    )
+    session = f"struct<{', '.join(f'{name}: bigint' for name in _FIELDS)}>"
+    start = f"CAST(struct(array(), NULL) AS struct<closed: array<{session}>, open: {session}>)"
+    return f"aggregate({pieces}, {start}, (run, piece) -> {step}, run -> {closed})"

@@ -21,6 +21,8 @@ from haulbook.sources.schemas import (
 )
 from haulbook.sources.stored import StoredTable
 from haulbook.streaming import booking, intake, monitoring, price_edits, pricing
+from haulbook.streaming.batches import read_inbox
+from haulbook.streaming.sessions import session_changes
 from tests.fleet import LOAD_ROWS, RIDGE, correction, price_edit, submission, ticket
 from tests.support import Inbox, frame, rows_of, stopped_before_commit, values_of
 
@@ -206,3 +208,8 @@ def test_following_the_ledger_prices_each_committed_load_once(spark, database, t
     Intake.of(database, RAW_TICKETS).admit(frame(spark, RAW_TICKETS, [ticket(1, "N1")]))
     apply_load_corrections(database, frame(spark, LOAD_CORRECTIONS, [correction(1, 2, tons="1.00")]))
     assert priced() == [*range(1, 10), 11]
+
+
+def test_sessions_call_no_python_function_per_key(spark, tmp_path):
+    changes = session_changes(read_inbox(spark, TICKET_PAYLOADS, str(tmp_path)), "payload", "received_at", 600)
+    assert "FlatMapGroups" not in changes._jdf.queryExecution().analyzed().toString()

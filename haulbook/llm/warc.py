@@ -122,7 +122,7 @@ def _reachable(roots: DataFrame, jumps: DataFrame, steps: int) -> DataFrame:
     reached = roots
     for done in range(steps.bit_length()):
         if done:
-            landings = jumps.select("path", F.col("target").alias("offset")).union(roots.select("path", "offset"))
+            landings = jumps.select("path", F.col("target").alias("offset")).union(reached.select("path", "offset"))
             jumps = materialize(follow(jumps.join(landings.hint("merge"), ["path", "offset"], "left_semi"), "target"))
         reached = materialize(reached.union(follow(reached, "offset").where("offset < length")))
     return reached

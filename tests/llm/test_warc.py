@@ -78,6 +78,13 @@ def test_even_a_small_file_is_read_through_its_chain_of_candidates(spark, tmp_pa
         assert read_warc(spark, str(tmp_path)).count() <= 26
 
 
+def test_no_split_of_a_long_chain_is_lost(spark, tmp_path):
+    archive = b"".join(encode_record({"Page-ID": n}, b"", None) for n in range(100))
+    (tmp_path / "long.warc").write_bytes(archive)
+    records = read_warc(spark, str(tmp_path), split_bytes=len(archive) // 15)
+    assert sorted(tuples(records, "page_id")) == [(n,) for n in range(100)]
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warc(frame(spark, PAGES, []), str(tmp_path / "crawl")).collect() == []
     assert read_warc(spark, str(tmp_path / "crawl")).collect() == []

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import lookup
+from haulbook.operators.joins import Lookup, lookup, lookup_all
+from haulbook.operators.screen import having_keys
 from haulbook.operators.sizing import reusable, spread
 from haulbook.sources.scratch import materialize
 
@@ -31,7 +32,9 @@ def containment_join(
     row offers nothing better. To join the same texts repeatedly, pass their stored `piece_index`.
     """
     index = piece_index(texts, inside.values(), text_id) if index is None else index
-    probes, anchored = _rarest_anchors(_anchors(reusable(fragments), inside), texts, index, text_id, len(inside))
+    offers = _anchors(reusable(fragments), inside)
+    postings = reusable(_postings(offers, index, text_id, len(inside)))
+    probes, anchored = _rarest_anchors(offers, postings, len(inside)), lookup(postings, texts, [text_id], "inner")
     contained = " AND ".join(_containments(inside))
     paired = lookup(anchored, probes.drop("texts"), ["anchor"], "inner", spread_by=text_id, where=contained)
     return paired.drop("anchor")
@@ -50,20 +53,25 @@ def first_containing(
 
     `equal` is a further pair of a fragment and a text column, which must be equal unless the former is null.
     An anchor's texts are tried in order of preference, a few at first and more in each round. A row leaves as soon
-    as one fits. So a fragment that is inside nearly every text meets only the first few.
+    as one fits. So a fragment that is inside nearly every text meets only the first few. Texts are fetched and
+    ranked only under the anchors that the remaining rows chose; of the other anchors, only ids are counted.
     """
     wanted, fragments = f"xxhash64(-1, {equal[0]}) AS anchor", materialize(fragments)
     offers = _anchors(fragments, inside).union(fragments.where(f"{equal[0]} IS NOT NULL").selectExpr("*", wanted))
     pieces = piece_index(texts, inside.values(), text_id) if index is None else index
     index = pieces.union(texts.selectExpr(text_id, f"xxhash64(-1, {equal[1]})"))
-    probes, anchored = _rarest_anchors(offers, texts, index, text_id, len(inside) + 1)
-    probes, anchored = materialize(probes), materialize(anchored)
+    postings = materialize(_postings(offers, index, text_id, len(inside) + 1))
+    probes = materialize(_rarest_anchors(offers, postings, len(inside) + 1).where("texts > 0"))
+    compared = dict.fromkeys([text_id, *inside.values(), equal[1], preference])
+    by_id = Lookup(texts.select(*compared), [text_id], "inner").measured()
 
     fits = " AND ".join([*_containments(inside), f"({equal[0]} IS NULL OR {equal[0]} = {equal[1]})"])
     place = f"row_number() OVER (PARTITION BY anchor ORDER BY {preference}) AS place"
     found = []
     for depth in (*PROBE_DEPTHS, None):
-        tried = anchored.selectExpr("*", place).where(f"place <= {depth}") if depth else anchored
+        chosen = lookup(postings, probes.select("anchor").distinct(), ["anchor"], "left_semi", spread_by=text_id)
+        anchored = lookup_all(chosen, [by_id])
+        tried = materialize(anchored.selectExpr("*", place).where(f"place <= {depth}") if depth else anchored)
         paired = lookup(probes, tried, ["anchor"], "inner", spread_by=", ".join(fragments.columns), where=fits)
         found.append(materialize(paired.groupBy(*fragments.columns).agg(F.min(preference).alias(preference))))
         if not depth:
@@ -71,7 +79,6 @@ def first_containing(
         probes = lookup(probes.where(f"texts > {depth}"), found[-1], fragments.columns, "left_anti", null_safe=True)
         if (probes := materialize(probes)).isEmpty():
             break
-        anchored = lookup(anchored, probes.select("anchor").distinct(), ["anchor"], "left_semi", spread_by=text_id)
     return reduce(DataFrame.union, found)
 
 
@@ -92,19 +99,17 @@ def _containments(inside: Mapping[str, str]) -> list[str]:
     return [f"contains({text}, {fragment})" for fragment, text in inside.items()]
 
 
-def _rarest_anchors(
-    offers: DataFrame, texts: DataFrame, index: DataFrame, text_id: str, offers_per_row: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row with the `anchor` on offer that the fewest `texts` have, and each text under every offered anchor."""
-    own = [name for name in offers.columns if name != "anchor"]
-    # The index is many times larger than the texts, so it holds only ids until it is cut down to the anchors in use.
-    in_use = offers.select("anchor").distinct()
-    postings = reusable(lookup(index, in_use, ["anchor"], "left_semi", spread_by=text_id, growth=offers_per_row))
+def _postings(offers: DataFrame, index: DataFrame, text_id: str, offers_per_row: int) -> DataFrame:
+    """The ids under every offered anchor. The index is many times larger than the texts, so it holds nothing more."""
+    return having_keys(index, offers.select("anchor").distinct(), spread_by=text_id, growth=offers_per_row)
+
 
+def _rarest_anchors(offers: DataFrame, postings: DataFrame, offers_per_row: int) -> DataFrame:
+    """Each row with the `anchor` on offer that the fewest `texts` have."""
+    own = [name for name in offers.columns if name != "anchor"]
     counts = postings.groupBy("anchor").agg(F.expr("count(*) AS texts"))
     counted = lookup(offers, counts, ["anchor"], spread_by=", ".join(own), growth=offers_per_row).fillna({"texts": 0})
-    probes = counted.groupBy(*own).agg(F.expr("min_by(anchor, texts) AS anchor"), F.expr("min(texts) AS texts"))
-    return probes, lookup(postings, texts, [text_id], "inner")
+    return counted.groupBy(*own).agg(F.expr("min_by(anchor, texts) AS anchor"), F.expr("min(texts) AS texts"))
 
 
 def _anchors(fragments: DataFrame, columns: Iterable[str]) -> DataFrame:

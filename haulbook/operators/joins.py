@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.salting import SALT, HotKeys
-from haulbook.operators.sizing import fits_broadcast, is_plain_scan
+from haulbook.operators.sizing import fits_broadcast, input_bytes, is_plain_scan
 from haulbook.sources.scratch import materialize
 
+_WORTH_CUTTING = 4
+"""Cutting tables down to a batch's keys takes several jobs. That pays only if they are this many times its size."""
+
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
@@ -103,7 +106,7 @@ def _families(steps: Sequence[Lookup]) -> list[list[Lookup]]:
 
 def _keys_if_few(rows: DataFrame, steps: Sequence[Lookup]) -> DataFrame | None:
     """The key columns of a small batch. Rows from small inputs may still be many, so they are written to see."""
-    if not fits_broadcast(rows):
+    if _WORTH_CUTTING * input_bytes(rows) > sum(input_bytes(step.table) for step in steps) or not fits_broadcast(rows):
         return None
     keys = materialize(rows.select(*dict.fromkeys(key for step in steps for key in step.on)))
     return keys if fits_broadcast(keys) else None

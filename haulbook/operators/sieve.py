@@ -12,17 +12,14 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.aggregates import aggregate
 from haulbook.operators.joins import Lookup, lookup_all
+from haulbook.operators.screen import BITMAP_WEIGHT, WORDS_PER_BLOCK, in_blocks
 from haulbook.operators.sizing import fits_broadcast
 from haulbook.sources.scratch import materialize
 
-_WORDS_PER_BLOCK = 64
-_BLOCK = f"_place div {64 * _WORDS_PER_BLOCK} AS _block"
-_WORD = f"int(_place div 64 % {_WORDS_PER_BLOCK})"
+_BLOCK = f"_place div {64 * WORDS_PER_BLOCK} AS _block"
+_WORD = f"int(_place div 64 % {WORDS_PER_BLOCK})"
 _BIT = "shiftleft(1L, int(_place % 64))"
 
-_BITMAP_WEIGHT = 0.25
-"""Unlike other tables, bitmaps do not grow when decoded, so only this share of their size counts for a broadcast."""
-
 
 @dataclass(frozen=True, eq=False)
 class Sieve:
@@ -43,7 +40,7 @@ class Sieve:
         return self._part("left_anti")
 
     def _part(self, how: str) -> DataFrame:
-        if fits_broadcast(self._keys) or fits_broadcast(self.rows) or not fits_broadcast(self._hits, _BITMAP_WEIGHT):
+        if fits_broadcast(self._keys) or fits_broadcast(self.rows) or not fits_broadcast(self._hits, BITMAP_WEIGHT):
             return self._by_key(self.rows, how, self.spread_by)
         is_hit = F.expr(f"_file = _hit_file AND _block = _hit_block AND (_words[{_WORD}] & {_BIT}) != 0")
         return self._placed.selectExpr("*", _BLOCK).join(F.broadcast(self._hits), is_hit, how).select(self.rows.columns)
@@ -64,6 +61,5 @@ class Sieve:
         narrow = self._placed.select(*self.keys.columns, "_file", "_place")
         found = self._by_key(narrow, "left_semi", self.spread_by and "_place")
         words = aggregate(found, ["_file", _BLOCK, f"{_WORD} AS _word"], f"bit_or({_BIT}) AS _bits")
-        blocks = aggregate(words, ["_file", "_block"], "map_from_entries(collect_list(struct(_word, _bits))) AS _set")
-        spelled_out = f"transform(sequence(0, {_WORDS_PER_BLOCK - 1}), word -> coalesce(_set[word], 0)) AS _words"
-        return materialize(blocks.selectExpr("_file AS _hit_file", "_block AS _hit_block", spelled_out))
+        blocks = in_blocks(words, "_file", "_block")
+        return materialize(blocks.selectExpr("_file AS _hit_file", "_block AS _hit_block", "_words"))

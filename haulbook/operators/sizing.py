@@ -28,13 +28,18 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().analyzed().nodeName() in ("LogicalRelation", "LocalRelation")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame, growth: float = 1) -> bool:
     """Whether `rows`, which has at most `growth` rows per row of its inputs, is small enough to broadcast.
 
     Its inputs must be within `spark.sql.autoBroadcastJoinThreshold` as stored. As a small file can decode
     to any size, they are then read, once per application, to add up the width of all their rows.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(rows.sparkSession)
     sources = _sources(rows)
     if rows.isStreaming or sum(size for _, size in sources) * growth > limit:
         return False
@@ -78,7 +83,8 @@ def _decoded_bytes(spark: SparkSession, source: JavaObject, stored_bytes: int) -
         rows = DataFrame(spark._jsparkSession.baseRelationToDataFrame(source.relation()), spark)
         varying = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
         lengths = (f" + coalesce(octet_length(string(`{name.replace('`', '``')}`)), 0)" for name in varying)
-        size = rows.coalesce(1).selectExpr(f"sum({8 * len(rows.columns)}L{''.join(lengths)})").collect()[0][0] or 0
+        rows = rows if stored_bytes > 2 * BYTES_WORTH_A_TASK else rows.coalesce(1)
+        size = rows.selectExpr(f"sum({8 * len(rows.columns)}L{''.join(lengths)})").collect()[0][0] or 0
         if len(_decoded_sizes) >= _SIZES_REMEMBERED:
             _decoded_sizes.clear()
         _decoded_sizes[identity] = size

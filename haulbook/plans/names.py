@@ -16,6 +16,7 @@ from haulbook.functions.text import name_key
 from haulbook.operators.containment import containment_join, first_containing, piece_index
 from haulbook.operators.joins import Lookup, lookup, lookup_all
 from haulbook.operators.sizing import fits_broadcast
+from haulbook.session import side_by_side
 from haulbook.sources.schemas import UNKNOWN
 from haulbook.sources.scratch import materialize
 
@@ -111,8 +112,13 @@ def _with_winner(
     along_with: Sequence[Lookup] = (),
 ) -> DataFrame:
     normalized = normalize_names(rows)
-    winners = Lookup(best_matches(normalized, drivers, fold_registry), TYPED_KEYS)
-    return lookup_all(normalized, [winners, *along_with], row_id)
+
+    def winners() -> Lookup:
+        return Lookup(best_matches(normalized, drivers, fold_registry), TYPED_KEYS).measured()
+
+    # The search for names is a chain of small jobs, which leaves room for the other tables.
+    steps = winners, *(other.measured for other in along_with)
+    return lookup_all(normalized, side_by_side(rows.sparkSession, lambda step: step(), steps), row_id)
 
 
 def _or_unknown(name: str) -> str:

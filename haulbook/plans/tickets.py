@@ -12,6 +12,7 @@ from haulbook.functions.dates import utc_date, utc_hour
 from haulbook.functions.labels import all_labels, first_label
 from haulbook.operators.joins import Lookup, lookup
 from haulbook.operators.json_rows import parse_json_rows
+from haulbook.operators.screen import having_keys
 from haulbook.operators.sizing import reusable, spread
 from haulbook.plans.names import Registry, resolve_names
 from haulbook.plans.registry_history import RegistryHistory
@@ -53,8 +54,8 @@ def first_tickets(tickets: DataFrame) -> DataFrame:
 
 
 def known_tickets(numbers: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger rows that carry one of the distinct `numbers`. A small batch does not shuffle the ledger."""
-    return lookup(ledger, numbers.select("ticket_number"), ["ticket_number"], "left_semi")
+    """The ledger rows that carry one of the distinct `numbers`. Few of the others, if any, are shuffled."""
+    return having_keys(ledger, numbers.select("ticket_number"))
 
 
 def contested_numbers(tickets: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from haulbook.jobs.intake import Intake
 from haulbook.plans.names import Registry
-from haulbook.sources.buckets import KeyFile
+from haulbook.sources.buckets import MOST_PROBES, KeyFile
 from haulbook.sources.changes import only_grew_since, read_appends
 from haulbook.sources.scratch import KeptResult
 
@@ -20,16 +20,25 @@ class StreamIntake:
     The ledger stays the only record of what is billed. The file at `location` merely copies it as of a
     version that it names, so a stop between any two writes loses nothing. Corrections change no ticket number
     and leave that copy valid; after a restore it is made anew.
+
+    A batch of more than `MOST_PROBES` tickets would read that whole copy, so it is checked against the ledger itself.
+    Nor is the registry's index written for such a batch, unless the batch before it met the same registry.
     """
 
     def __init__(self, intake: Intake, location: str, buckets: int):
         self.intake = intake
         self._numbers = KeyFile(intake.ledger.spark, location, "ticket_number", buckets)
         self._indexed: KeptResult[Registry] = KeptResult()
+        self._last_registry: int | None = None
 
     def admit(self, tickets: DataFrame) -> DataFrame:
         self.intake.refresh()
-        return self.intake.book(tickets, self._registry(), self._booked_numbers(tickets))
+        met_before = self._last_registry == self.intake.registry.version.number
+        self._last_registry = self.intake.registry.version.number
+        if tickets.count() <= MOST_PROBES:
+            return self.intake.book(tickets, self._registry(), self._booked_numbers(tickets))
+        registry = self._registry() if met_before else Registry.of(self.intake.matchable_drivers())
+        return self.intake.book(tickets, registry, self.intake.ledger.read())
 
     def _registry(self) -> Registry:
         version = self.intake.registry.version.number

@@ -8,11 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from haulbook.functions.aggregates import AMOUNT_SUMS, AMOUNTS, aggregate
 from haulbook.jobs.intake import Intake, last_load_id
 from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, statements
+from haulbook.plans.repricing import BOOK_TABLES
 from haulbook.plans.tickets import submitted_tickets
+from haulbook.session import side_by_side
 from haulbook.sources.buckets import BUCKETS
 from haulbook.sources.changes import only_grew_since, read_appends
 from haulbook.sources.database import Database
 from haulbook.sources.schemas import RAW_TICKETS, TICKET_PAYLOADS, TableSpec
+from haulbook.sources.scratch import KeptResult
 from haulbook.sources.stored import Progress, StoredTable
 from haulbook.streaming.batches import MicroBatch, add_totals, first_arrivals, for_each_batch
 from haulbook.streaming.booking import StreamIntake
@@ -59,6 +62,7 @@ def stream_balances(
 
     Balances are not fed from the batch but from the ledger: they record the last load that they
     include, and take in all later ones. A stop between the two writes is thus made good on restart.
+    The prices are prepared while a batch is booked, and kept until one of their tables changes.
     """
     intake = Intake.of(database, TICKET_PAYLOADS)
     booking = StreamIntake(intake, f"{checkpoint}/ticket_numbers", buckets)
@@ -66,9 +70,20 @@ def stream_balances(
     if not balances.version.number:
         balances.start_from([], _marks(intake.ledger))
 
-    def handle(batch: MicroBatch) -> None:
+    book: KeptResult[PriceBook] = KeptResult()
+
+    def prices(batch: MicroBatch) -> PriceBook:
+        versions = tuple(database.open(spec).version.number for spec in BOOK_TABLES)
+        # A plain Parquet table has no version that would tell of a change.
+        state = versions if all(versions) else (*versions, batch.number)
+        return book.get(state, lambda: PriceBook.read(database, exempt_companies).materialized())
+
+    def admit(batch: MicroBatch) -> None:
         booking.admit(submitted_tickets(batch.rows))
-        _catch_up(balances, intake.ledger, PriceBook.read(database, exempt_companies))
+
+    def handle(batch: MicroBatch) -> None:
+        side_by_side(database.spark, lambda step: step(batch), (admit, prices))
+        _catch_up(balances, intake.ledger, prices(batch))
 
     return for_each_batch(payloads, checkpoint, handle, every)
 

@@ -106,6 +106,22 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended, the number of rows that each of its stages wrote to a shuffle."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    tag = uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    for job in context.statusTracker().getJobIdsForTag(tag):
+        stages = spark.sparkContext.statusTracker().getJobInfo(job).stageIds
+        counts.extend(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def in_background(compute: Callable[[str], object], names: Iterable[str]) -> Iterator[dict[str, Future]]:
     """Compute a result per name, several at a time: one small Spark query leaves most cores idle."""

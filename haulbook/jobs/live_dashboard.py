@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.aggregates import AMOUNTS, aggregate
 from haulbook.jobs.priced_table import book_with_fallback, can_be_followed, reflected_state
+from haulbook.operators.sizing import fits_broadcast
 from haulbook.plans.pricing import HOUSE_COMPANIES, PriceBook, statements
 from haulbook.plans.reports import DASHBOARD_KEYS, ROLLED_UP_TOTALS, dashboard_panels
 from haulbook.plans.repricing import BOOK_TABLES, changed_loads
+from haulbook.sources.changes import only_grew_since
 from haulbook.sources.database import Database, Snapshot
 from haulbook.sources.schemas import LOADS
 from haulbook.sources.scratch import KeptResult, materialize, scratch_scope
@@ -41,7 +43,7 @@ class LiveDashboard:
             prices = state.folder, *map(state.version_of, BOOK_TABLES), *exempt_companies
             lines = statements(loads, self._book.get(prices, lambda: book_with_fallback(state, exempt_companies)))
             blanks = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(_SUMMED))
-            return materialize(dashboard_panels(lines.selectExpr("*", f"{blanks} AS blanks"), per=["blanks"]))
+            return dashboard_panels(lines.selectExpr("*", f"{blanks} AS blanks"), per=["blanks"])
 
         then, now = reflected_state(self.table, database), database.snapshot()
         if then.versions == now.versions:
@@ -50,15 +52,29 @@ class LiveDashboard:
             self.table.replace(totals(now.read(LOADS), now), now.versions)
             return
 
-        changed = materialize(changed_loads(then, now, with_fallback=True))
-        negated = (f"-{name} AS {name}" for name in ("loads", *_SUMMED))
-        lost = totals(changed.where("sign < 0"), then).selectExpr(*_KEYS, *negated)
-        moves = lost.unionByName(totals(changed.where("sign > 0"), now))
+        changed = changed_loads(then, now, with_fallback=True)
+        if _only_gained_loads(then, now):
+            moves = materialize(totals(changed, now))
+        else:
+            changed = materialize(changed)
+            negated = (f"-{name} AS {name}" for name in ("loads", *_SUMMED))
+            lost = materialize(totals(changed.where("sign < 0"), then)).selectExpr(*_KEYS, *negated)
+            moves = lost.unionByName(materialize(totals(changed.where("sign > 0"), now)))
 
         def apply(stored: DataFrame) -> DataFrame:
             return aggregate(stored.unionByName(moves), _KEYS, *ROLLED_UP_TOTALS).where("loads != 0")
 
-        self.table.rewrite(moves.select(*_KEYS), apply, now.versions)
+        if fits_broadcast(moves):
+            self.table.rewrite(moves.select(*_KEYS), apply, now.versions)
+        else:
+            # Totals are spread over the files by hash, so a search for this many would spare hardly a file.
+            self.table.replace(apply(self.table.read()), now.versions)
 
     def read(self) -> DataFrame:
         return aggregate(self.table.read(), DASHBOARD_KEYS, *ROLLED_UP_TOTALS)
+
+
+def _only_gained_loads(then: Snapshot, now: Snapshot) -> bool:
+    """Whether there is nothing to take back, so that the change is just the ledger's new files."""
+    same_prices = all(then.version_of(spec) == now.version_of(spec) for spec in BOOK_TABLES)
+    return same_prices and only_grew_since(now.stored(LOADS), then.version_of(LOADS))

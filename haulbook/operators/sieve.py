@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.aggregates import aggregate
 from haulbook.operators.joins import Lookup, lookup_all
-from haulbook.operators.screen import BITMAP_WEIGHT, WORDS_PER_BLOCK, in_blocks
+from haulbook.operators.screen import BITMAP_WEIGHT, WORDS_PER_BLOCK, having_keys, in_blocks
 from haulbook.operators.sizing import fits_broadcast
 from haulbook.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ class Sieve:
     @cached_property
     def _hits(self) -> DataFrame:
         narrow = self._placed.select(*self.keys.columns, "_file", "_place")
-        found = self._by_key(narrow, "left_semi", self.spread_by and "_place")
+        found = having_keys(narrow, self._keys, self.spread_by and "_place", self.null_safe)
         words = aggregate(found, ["_file", _BLOCK, f"{_WORD} AS _word"], f"bit_or({_BIT}) AS _bits")
         blocks = in_blocks(words, "_file", "_block")
         return materialize(blocks.selectExpr("_file AS _hit_file", "_block AS _hit_block", "_words"))

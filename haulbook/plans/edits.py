@@ -14,6 +14,7 @@ from haulbook.functions.labels import first_label
 from haulbook.operators.joins import Lookup, lookup, lookup_all
 from haulbook.operators.json_rows import parse_json_rows
 from haulbook.operators.numbering import assign_ids, last_id, number_rows
+from haulbook.operators.screen import having_keys
 from haulbook.operators.sizing import spread
 from haulbook.plans.checks import apply_defaults, choice_tests, null_tests
 from haulbook.sources.schemas import AS_STORED, DRIVERS, PRICE_TABLES, UNKNOWN, TableSpec
@@ -158,7 +159,7 @@ def apply_price_edits(prices: DataFrame, checked: DataFrame) -> DataFrame:
 def check_load_corrections(corrections: DataFrame, loads: DataFrame, drivers: DataFrame) -> DataFrame:
     """Add the `reason` why a correction is refused, or null: its load or its driver does not exist."""
     named = corrections.select("load_id").distinct()
-    found = lookup(loads.select("load_id"), named, ["load_id"], "left_semi").selectExpr("*", "true AS has_load")
+    found = having_keys(loads.select("load_id"), named).selectExpr("*", "true AS has_load")
     registered = drivers.selectExpr("driver_name", "true AS has_driver").distinct()
     faults = {
         "unknown_load": "has_load IS NULL",

@@ -59,6 +59,11 @@ def scorecards(lines: DataFrame) -> DataFrame:
 
 def panel_totals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """All three panels from one pass over the lines. The scorecard is summed from the months."""
+    return aggregate(_panel_parts(lines, per), [*per, *PANEL_KEYS], *ROLLED_UP_TOTALS)
+
+
+def _panel_parts(lines: DataFrame, per: Sequence[str]) -> DataFrame:
+    """The totals of the routes and the months, and those of each month again as its part of the scorecard."""
     keys, measures = [*per, *PANEL_KEYS], ["tons", *AMOUNTS]
     month = "'month', trunc(delivery_date, 'month'), NULL, NULL"
     route = "'route', NULL, lower(pick_up), lower(drop_off)"
@@ -66,7 +71,7 @@ def panel_totals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
     itself, scorecard = ", ".join(PANEL_KEYS), "if(panel = 'month', 'scorecard', NULL), NULL, NULL, NULL"
     stacked = detailed.selectExpr(*per, "loads", *measures, stack(PANEL_KEYS, itself, scorecard))
-    return aggregate(stacked.where("panel IS NOT NULL"), keys, *ROLLED_UP_TOTALS)
+    return stacked.where("panel IS NOT NULL")
 
 
 def _also_overall(by_company: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def _also_overall(by_company: DataFrame) -> DataFrame:
 
 def dashboard_panels(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The panels for every choice of the company filter, and for no choice."""
-    by_company = panel_totals(lines, per=["company_name", *per])
+    by_company = _panel_parts(lines, per=["company_name", *per])
     return aggregate(_also_overall(by_company), [*DASHBOARD_KEYS, *per], *ROLLED_UP_TOTALS)
 
 

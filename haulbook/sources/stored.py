@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators.joins import lookup
+from haulbook.operators.screen import having_keys
 from haulbook.operators.sieve import Sieve
 from haulbook.operators.sizing import fits_broadcast, spread
 from haulbook.sources.paths import SharedPath, plain_uri, with_ancestors
@@ -182,7 +183,7 @@ class StoredTable:
             touched, rows = _files_of(rows), spread(rows, keys.columns[0])
         else:
             placed = rows.select(*keys.columns, "_metadata.file_path")
-            hits = lookup(placed, keys, keys.columns, "left_semi", null_safe=True).select("file_path").distinct()
+            hits = having_keys(placed, keys, null_safe=True).select("file_path").distinct()
             touched = {plain_uri(path) for (path,) in hits.collect()}
             if strays := touched - _files_of(rows):
                 raise RuntimeError(f"{min(strays)} was read from {self.location} but is not among its files.")

@@ -117,8 +117,10 @@ def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
     finally:
         spark.sparkContext.removeJobTag(tag)
     context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
     for job in context.statusTracker().getJobIdsForTag(tag):
-        stages = spark.sparkContext.statusTracker().getJobInfo(job).stageIds
+        # In a long session Spark soon forgets skipped stages, which wrote nothing.
+        stages = filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
         counts.extend(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
